@@ -1,0 +1,191 @@
+"""Starting coordinates for parsed molecules.
+
+Spark derives a spring for every bond, bond angle and pair across a double bond. The atoms start on
+a random walk along their bonds and relax under the springs, a soft repulsion and the hand of each
+stereocentre. They do so in four dimensions, where tangles slip apart, while the fourth is slowly
+squeezed out. The result is a plausible geometry to start a calculation from, not an energy minimum.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from chemledger.chemistry.elements import radius_sql
+from chemledger.operators.forces import sum_on_atoms
+from chemledger.scaling.pairs import Pairs, index_ranges, map_groups
+from chemledger.schemas import ATOMS
+
+_BOND_STIFFNESS, _ANGLE_STIFFNESS, _CONTACT_STIFFNESS = 1.0, 0.35, 0.2
+# Atoms without a spring repel within the sum of their covalent radii plus this, in Å.
+_CONTACT_GAP = 1.4
+# Bonds shorten by this much, in Å, times the logarithm of their order.
+_SHORTENING = 0.29
+# The least triple product, in Å^3, of three bonds of a stereocentre that has the right hand.
+_CHIRAL_VOLUME = 1.2
+_STAGES, _STEPS_PER_STAGE = 10, 15
+_RATE, _MOMENTUM, _MAX_MOVE = 0.3, 0.8, 0.4
+_CONTACT_MARGIN = 0.6
+# A molecule that ends with a spring or a contact pulling harder than this is tangled.
+_TANGLED, _ATTEMPTS = 0.14, 4
+
+
+def embed_conformers(atoms: DataFrame) -> DataFrame:
+    """Rows for the atoms table from the sound molecules of ``parse_atoms``.
+
+    The coordinates depend on a molecule's SMILES alone.
+    """
+    sprung = _with_springs(atoms.where("fault IS NULL")).selectExpr(
+        "mol_id",
+        "atom_idx",
+        "atomic_number",
+        "radius",
+        "coalesce(anchor, 0) AS anchor",
+        "if(size(bonds) IN (3, 4), turn, 0) AS turn",
+        "if(turn != 0 AND size(bonds) IN (3, 4), slice(bonds.to, -3, 3), array()) AS tripod",
+        f"array({', '.join(f'xxhash64(atom_idx, {axis}) / pow(2, 63)' for axis in range(4))}) draw",
+        *(f"springs.{name}" for name in ("a", "b", "length", "stiffness")),
+    )
+    return map_groups(sprung, "mol_id", "atom_idx", _kernel, ATOMS.schema)
+
+
+def _spring(a: str, b: str, length: str, stiffness: float) -> str:
+    return f"struct({a} AS a, {b} AS b, {length} AS length, {stiffness}D AS stiffness)"
+
+
+def _with_springs(atoms: DataFrame) -> DataFrame:
+    """Adds each atom's ``springs``: its bonds, the angles at it and those over its double bond."""
+    length = f"radius + {radius_sql('bond.atomic_number')} - {_SHORTENING} * ln(bond.order)"
+    extra_bonds = "aggregate(bonds, 0D, (extra, bond) -> extra + bond.order - 1)"
+    cosine = f"""CASE WHEN size(bonds) = 2 AND {extra_bonds} >= 2 AND atomic_number < 10 THEN -1D
+        WHEN aromatic AND atomic_number > 10 THEN 0D
+        WHEN size(bonds) < 4 AND {extra_bonds} > 0 AND atomic_number < 10 THEN -0.5D
+        ELSE -1 / 3 END"""
+    # An open-chain double bond is flat. Unless marked otherwise, its first neighbours are trans.
+    flat = "size(doubles) = 1 AND NOT get(doubles, 0).in_ring AND cosine = -0.5"
+    side = """coalesce(nullif(get(others, 0).side, 0), -nullif(get(others, 1).side, 0),
+        if(atom_idx < partner, 1, -1)) * (1 - 2 * k)"""
+    far_end = """lead(wings) OVER (
+        PARTITION BY mol_id, least(atom_idx, partner), greatest(atom_idx, partner) ORDER BY atom_idx)"""
+
+    bonds = f"""transform(filter(arms, p -> p.to > atom_idx),
+        p -> {_spring("atom_idx", "p.to", "p.length", _BOND_STIFFNESS)})"""
+    third_side = "sqrt(pow(p.length, 2) + pow(q.length, 2) - 2 * p.length * q.length * cosine)"
+    angles = f"""flatten(transform(filter(arms, p -> size(arms) <= 4), (p, k) ->
+        transform(slice(arms, 1, k), q -> {_spring("p.to", "q.to", third_side, _ANGLE_STIFFNESS)})))"""
+    span = "hypot(get(doubles, 0).length + p.along + q.along, p.across - q.across)"
+    across = f"""flatten(transform(coalesce(far_wings, array()),
+        p -> transform(wings, q -> {_spring("p.to", "q.to", span, _ANGLE_STIFFNESS)})))"""
+    return (
+        atoms.selectExpr("*", f"{radius_sql('atomic_number')} AS radius", f"{cosine} AS cosine")
+        .selectExpr(
+            "*",
+            f"""transform(bonds, bond -> struct(bond.to AS to, bond.order AS order,
+                bond.in_ring AS in_ring, bond.side AS side, {length} AS length)) AS arms""",
+        )
+        .selectExpr(
+            "*",
+            "filter(arms, p -> p.order = 2) AS doubles",
+            "filter(arms, p -> p.order != 2) AS others",
+        )
+        .selectExpr("*", f"if({flat}, get(doubles, 0).to, NULL) AS partner")
+        .selectExpr(
+            "*",
+            f"""if(partner IS NULL, NULL, transform(others, (p, k) -> struct(p.to AS to,
+                p.length / 2 AS along, p.length * sqrt(0.75) * {side} AS across))) AS wings""",
+        )
+        .selectExpr("*", f"{far_end} AS far_wings")
+        .selectExpr("*", f"concat({bonds}, {angles}, {across}) AS springs")
+    )
+
+
+def _random_walk(atoms: Pairs, first: np.ndarray, attempt: int) -> np.ndarray:
+    """4 x atoms: each atom a bond's length from its anchor, the steps summed by doubling."""
+    step = np.sin((attempt + 1) * np.pi * atoms.items("draw")[1].reshape(-1, 4).T)
+    place = 1.5 * step / np.linalg.norm(step, axis=0)
+    place[:, atoms.starts] = 0
+    anchor = first + atoms["anchor"]
+    while (anchor != first).any():
+        place, anchor = place + place[:, anchor], anchor[anchor]
+    return place
+
+
+def _contacts(atoms: Pairs, place: np.ndarray, sprung: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The pairs without a spring that nearly touch, found by a sweep along the first axis."""
+    radius = atoms["radius"]
+    reach = radius + np.maximum.reduceat(radius, atoms.starts)[atoms.unit] + _CONTACT_GAP
+    line = place[0] + atoms.unit * (np.ptp(place[0]) + reach.max() + 1)
+    order = np.argsort(line)
+    ends = np.searchsorted(line[order], (line + reach + _CONTACT_MARGIN)[order])
+    a, b = (order[row] for row in index_ranges(np.arange(1, atoms.size + 1), ends))
+    touch = radius[a] + radius[b] + _CONTACT_GAP
+    apart = np.linalg.norm(place.take(a, axis=1) - place.take(b, axis=1), axis=0)
+    keep = np.flatnonzero(apart < touch + _CONTACT_MARGIN)
+    keep = keep[~np.isin(_pair_ids(a[keep], b[keep]), sprung)]
+    return a[keep], b[keep], touch[keep]
+
+
+def _pair_ids(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (np.minimum(a, b) << 32) + np.maximum(a, b)
+
+
+def _turn_stereocentres(
+    force: np.ndarray, place: np.ndarray, centres: np.ndarray, legs: np.ndarray, hands: np.ndarray
+) -> None:
+    """Adds the forces that push a flat or inverted stereocentre towards its written hand."""
+    arms = (place[:3, legs] - place[:3, centres, None]).transpose(1, 2, 0)
+    normals = np.cross(np.roll(arms, -1, axis=1), np.roll(arms, -2, axis=1)) * hands[:, None, None]
+    lacking = np.clip(_CHIRAL_VOLUME - (arms[:, 0] * normals[:, 0]).sum(axis=1), 0, 2)
+    push = 0.1 * lacking[:, None, None] * normals
+    np.add.at(force[:3].T, legs, push)
+    force[:3, centres] -= push.sum(axis=1).T
+
+
+def _relax(atoms: Pairs, attempt: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Positions, and for each atom its molecule's worst strain. Tangled molecules start anew."""
+    first = atoms.starts[atoms.unit]
+    owner, length = atoms.items("length")
+    stiffness = atoms.items("stiffness")[1]
+    a, b = (first[owner] + atoms.items(end)[1] for end in "ab")
+    # In a small ring two atoms can have several springs; the stiffest counts.
+    stiffest = np.argsort(-stiffness, kind="stable")
+    sprung, kept = np.unique(_pair_ids(a, b)[stiffest], return_index=True)
+    *springs, stiffness = (column[stiffest[kept]] for column in (a, b, length, stiffness))
+    centres = np.flatnonzero(atoms["turn"])
+    legs = first[centres, None] + atoms.items("tripod")[1].reshape(-1, 3)
+    hands = -atoms["turn"][centres]
+
+    place = _random_walk(atoms, first, attempt)
+    move = np.zeros_like(place)
+    for squeeze in np.linspace(0, 1, _STAGES) ** 4:
+        a, b, length = map(np.concatenate, zip(springs, _contacts(atoms, place, sprung)))
+        for _ in range(_STEPS_PER_STAGE):
+            offset = place.take(a, axis=1) - place.take(b, axis=1)
+            distance = np.sqrt(np.einsum("ij,ij->j", offset, offset) + 1e-12)
+            push = length - distance
+            push[: len(sprung)] *= stiffness
+            push[len(sprung) :] = _CONTACT_STIFFNESS * np.maximum(push[len(sprung) :], 0)
+            force = sum_on_atoms(atoms.size, a, b, offset * (push / distance))
+            force[3] -= squeeze * place[3]
+            _turn_stereocentres(force, place, centres, legs, hands)
+            move = np.clip(_MOMENTUM * move + _RATE * force, -_MAX_MOVE, _MAX_MOVE)
+            place += move
+
+    worst = np.zeros(len(atoms.starts))
+    np.maximum.at(worst, atoms.unit[a], np.abs(push))
+    strain = worst[atoms.unit]
+    rows = np.flatnonzero(strain > _TANGLED)
+    if len(rows) and attempt + 1 < _ATTEMPTS:
+        starts = np.flatnonzero(np.diff(atoms.unit[rows], prepend=-1))
+        other, other_strain = _relax(Pairs(atoms.rows.take(rows), starts), attempt + 1)
+        better = other_strain < strain[rows]
+        place[:, rows[better]], strain[rows[better]] = other[:, better], other_strain[better]
+    return place, strain
+
+
+def _kernel(chunks: Iterator[Pairs]) -> Iterator[dict]:
+    for atoms in chunks:
+        unchanged = {name: atoms[name] for name in ("mol_id", "atom_idx", "atomic_number")}
+        yield unchanged | dict(zip("xyz", _relax(atoms)[0].round(4)))

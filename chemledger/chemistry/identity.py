@@ -1,0 +1,117 @@
+"""A structure key that all spellings of a molecule share.
+
+Atoms start with a colour for what they are, and take on their neighbours' colours until that tells
+no more of them apart (Morgan, 1965). Ties between ring atoms are then broken one at a time, after
+which the colours fix the whole graph. Bond orders are left out, as hydrogens imply them, so
+aromatic and Kekulé spellings agree. Tautomers count as different molecules.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import combinations
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from chemledger.scaling.components import smallest_linked
+from chemledger.scaling.pairs import Pairs, map_groups
+
+
+def structure_keys(atoms: DataFrame) -> DataFrame:
+    """(mol_id, skeleton, stereo) for the sound molecules of ``parse_atoms``.
+
+    Stereoisomers share the ``skeleton`` and differ in ``stereo``, which is null without a marked
+    stereocentre or double bond whose neighbours differ. Cis and trans across a ring are not seen.
+    """
+    coloured = atoms.where("fault IS NULL").selectExpr(
+        "mol_id",
+        "atom_idx",
+        "turn",
+        "xxhash64(atomic_number, coalesce(isotope, 0), if(size(bonds) = 0, charge, 0)) AS colour",
+        *(f"bonds.{name}" for name in ("to", "order", "in_ring", "side")),
+    )
+    schema = "mol_id bigint, high bigint, low bigint, stereo bigint"
+    return map_groups(coloured, "mol_id", "atom_idx", _kernel, schema).selectExpr(
+        "mol_id",
+        "format_string('%016x%016x', high, low) AS skeleton",
+        "if(stereo = 0, NULL, format_string('%016x', stereo)) AS stereo",
+    )
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 hash of each value."""
+    x = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> 27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> 31)
+
+
+class _Graphs:
+    """The bonds of some molecules, once from each end, in the order of their atoms' lists."""
+
+    def __init__(self, atoms: Pairs):
+        self.atoms = atoms
+        self.source, to = atoms.items("to")
+        self.target = atoms.starts[atoms.unit[self.source]] + to
+        self.edges = np.searchsorted(self.source, np.arange(atoms.size + 1))
+
+    def per_atom(self, values: np.ndarray) -> np.ndarray:
+        """Sums one value a bond over the bonds of each atom."""
+        return np.diff(np.cumsum(np.insert(values, 0, 0))[self.edges])
+
+    def classes(self, colour: np.ndarray) -> np.ndarray:
+        """For each atom, how many atoms of its molecule have its colour."""
+        apart = colour + _scramble(self.atoms.unit)
+        _, which, sizes = np.unique(apart, return_inverse=True, return_counts=True)
+        return sizes[which]
+
+    def refine(self, colour: np.ndarray, active: np.ndarray) -> np.ndarray:
+        """Recolours each active molecule until its own classes stop splitting."""
+        sizes = self.classes(colour)
+        while active.any():
+            mixed = _scramble(colour + self.per_atom(_scramble(colour)[self.target]))
+            colour = np.where(active[self.atoms.unit], mixed, colour)
+            sizes, before = self.classes(colour), sizes
+            active = np.logical_or.reduceat(sizes < before, self.atoms.starts)
+        return colour
+
+    def hands(self, colour: np.ndarray) -> np.ndarray:
+        """Each stereocentre's turn with its neighbours in colour order; 0 if two are alike."""
+        turn, seen = self.atoms["turn"].astype(np.int64), colour[self.target]
+        for i, j in combinations(range(4), 2):
+            atom = np.flatnonzero((turn != 0) & (np.diff(self.edges) > j))
+            a, b = seen[self.edges[atom] + i], seen[self.edges[atom] + j]
+            turn[atom] *= (a < b).astype(np.int64) - (a > b)
+        return turn
+
+    def configurations(self, colour: np.ndarray) -> np.ndarray:
+        """At both ends of a double bond, 1 if its higher-coloured neighbours are cis, -1 if trans."""
+        double = self.atoms.items("order")[1] == 2
+        seen = np.where(double, 0, colour[self.target])
+        rival = self.per_atom(seen)[self.source] - seen
+        leads = (seen > rival).astype(np.int64) - (seen < rival)
+        lean = np.sign(self.per_atom(self.atoms.items("side")[1] * leads))
+        return lean * self.per_atom(double * lean[self.target])
+
+
+def _kernel(chunks: Iterator[Pairs]) -> Iterator[dict]:
+    for atoms in chunks:
+        graphs, everyone = _Graphs(atoms), np.ones(len(atoms.starts), dtype=bool)
+        in_ring = atoms.items("in_ring")[1]
+        system = smallest_linked(atoms.size, graphs.source[in_ring], graphs.target[in_ring])
+        system_size = np.bincount(system)[system]
+
+        colour = graphs.refine(_scramble(atoms["colour"]) + _scramble(system_size), everyone)
+        marks = 3 * graphs.hands(colour) + graphs.configurations(colour)
+        stereo = graphs.refine(colour + _scramble(marks), everyone)
+        stereo *= np.logical_or.reduceat(marks != 0, atoms.starts)[atoms.unit]
+        while len(tied := np.flatnonzero((graphs.classes(colour) > 1) & (system_size > 1))):
+            tied = tied[np.lexsort((colour[tied], atoms.unit[tied]))]
+            molecules, lowest = np.unique(atoms.unit[tied], return_index=True)
+            colour[tied[lowest]] += 1
+            colour = graphs.refine(colour, np.isin(np.arange(len(everyone)), molecules))
+
+        parts = dict(high=colour, low=_scramble(colour), stereo=stereo)
+        sums = {name: np.add.reduceat(p, atoms.starts).view(np.int64) for name, p in parts.items()}
+        yield dict(mol_id=atoms["mol_id"][atoms.starts], **sums)

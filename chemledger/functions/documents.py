@@ -28,13 +28,13 @@ def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def with_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Adds the declared fields of ``text`` as a struct; null unless it is just one JSON object."""
     parsed = _parse_before_marker(rows, text, f"struct<{schema}, _end variant>", '{"_end":0}')
-    return _keep_whole(parsed, name, "_parsed.items[1]._end IS NOT NULL")
+    return _keep_whole(parsed, name, "get(_parsed.items, 1)._end IS NOT NULL")
 
 
 def with_array(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Adds the entries of ``text`` as variants; null unless it is just one JSON array."""
     parsed = _parse_before_marker(rows, text, "array<variant>", '["_end"]')
-    return _keep_whole(parsed, name, "string(get(_parsed.items[1], 0)) = '_end'")
+    return _keep_whole(parsed, name, "string(get(get(_parsed.items, 1), 0)) = '_end'")
 
 
 def _parse_before_marker(rows: DataFrame, text: Column, item: str, marker: str) -> DataFrame:
@@ -51,7 +51,8 @@ def _parse_before_marker(rows: DataFrame, text: Column, item: str, marker: str)
 
 def _keep_whole(rows: DataFrame, name: str, marker_reached: str) -> DataFrame:
     whole = f"_parsed._corrupt IS NULL AND size(_parsed.items) = 2 AND {marker_reached}"
-    return rows.withColumn(name, F.expr(f"if({whole}, _parsed.items[0], NULL)")).drop("_parsed")
+    value = F.expr(f"if({whole}, get(_parsed.items, 0), NULL)")
+    return rows.withColumn(name, value).drop("_parsed")
 
 
 def _has_foreign_infinity(text: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chemledger.functions.numbers import within_unit
 from chemledger.operators.statistics import finite_rows
-from chemledger.scaling.pairs import Pairs, by_group_size, map_groups, map_tiles
+from chemledger.scaling.pairs import Pairs, by_group_size, map_groups, map_tiles, spread_by
 
 _PAIR = ["prop_a", "prop_b"]
 _MOMENTS = (
@@ -37,7 +37,7 @@ def all_pair_correlations(properties: DataFrame, min_cases: int = 3) -> DataFram
         return rows.groupBy(calculation, name).agg(F.max("property_value").alias("value"))
 
     def whole(rows: DataFrame) -> DataFrame:
-        values = largest(rows.repartition(calculation))
+        values = largest(spread_by(rows, calculation))
         return map_groups(values, calculation, name, _moment_kernel, _MOMENTS)
 
     def by_tiles(rows: DataFrame) -> DataFrame:

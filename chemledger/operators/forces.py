@@ -60,14 +60,10 @@ def repulsion_steps(
     return by_group_size(atoms, "mol_id", small=in_tasks, large=by_tiles)
 
 
-def sum_on_atoms(pairs: Pairs, on_first: np.ndarray) -> np.ndarray:
-    """Adds up 3 x pairs of forces that act on the first atom and, reversed, on the second."""
-    return np.stack(
-        [
-            np.bincount(pairs.first, part, pairs.size) - np.bincount(pairs.second, part, pairs.size)
-            for part in on_first
-        ]
-    )
+def sum_on_atoms(size: int, a: np.ndarray, b: np.ndarray, forces: np.ndarray) -> np.ndarray:
+    """Adds up axes x pairs of forces that act on the atoms ``a`` and, reversed, on ``b``."""
+    sums = [np.bincount(a, part, size) - np.bincount(b, part, size) for part in forces]
+    return np.array(sums, dtype=float)
 
 
 def _forces(pairs: Pairs, xyz: np.ndarray, min_dist: float, ignore_below: float) -> np.ndarray:
@@ -75,7 +71,7 @@ def _forces(pairs: Pairs, xyz: np.ndarray, min_dist: float, ignore_below: float)
     offset, distance = separations(pairs, xyz)
     distance[(distance == 0) | (distance < ignore_below)] = np.inf
     strength = charge[pairs.first] * charge[pairs.second] / np.maximum(distance, min_dist) ** 2
-    return sum_on_atoms(pairs, offset * (strength / distance))
+    return sum_on_atoms(pairs.size, pairs.first, pairs.second, offset * (strength / distance))
 
 
 def _force_kernel(chunks: Iterator[Pairs], min_dist: float, ignore_below: float) -> Iterator[dict]:

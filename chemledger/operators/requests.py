@@ -50,7 +50,7 @@ def with_parameters(molecules: DataFrame) -> DataFrame:
 def build_requests(molecules: DataFrame, structures: DataFrame) -> DataFrame:
     """The body to post for each molecule with a structure, beside its id, run and batch.
 
-    The lattice is a JSON null rather than a missing field, as a molecule has no periodic cell.
+    The lattice is null, as a molecule has no periodic cell.
     """
     return (
         with_parameters(molecules.select("mol_id", "run_id", "batch_no", "smiles", "calc_type"))
@@ -59,7 +59,7 @@ def build_requests(molecules: DataFrame, structures: DataFrame) -> DataFrame:
             "mol_id",
             "batch_no",
             """struct(
-                struct(symbols AS elements, positions, parse_json('null') AS lattice) AS molecule,
+                struct(symbols AS elements, positions, string(NULL) AS lattice) AS molecule,
                 struct(calc_type AS type, parameters) AS calculation,
                 struct(smiles, inchi, formula) AS metadata
             ) AS request""",

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chemledger.scaling.pairs import index_ranges
 from chemledger.session import materialize, shuffle_partitions
 
 # The search shifts points by up to this much, so that a crowd of equal ones can be cut like any
@@ -153,14 +154,12 @@ def _search(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray
     tree = KdTree(points, max(len(points) // max(_LEAF_POINTS, k), 1).bit_length() - 1)
     leaf = tree.home(points)
     by_leaf = np.argsort(leaf, kind="stable")
-    sizes = np.bincount(leaf, minlength=1 << tree.depth)
-    starts = np.cumsum(sizes) - sizes
+    edges = np.searchsorted(leaf[by_leaf], np.arange((1 << tree.depth) + 1))
 
     def closest(some: np.ndarray, reach: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, ...]:
         query, leaves = tree.reached(some, reach)
-        counts = sizes[leaves]
-        shift = np.repeat(starts[leaves] - np.cumsum(counts) + counts, counts)
-        query, point = np.repeat(query, counts), by_leaf[shift + np.arange(len(shift))]
+        visit, place = index_ranges(edges[leaves], edges[leaves + 1])
+        query, point = query[visit], by_leaf[place]
         distance = np.linalg.norm(some[query] - points[point], axis=1)
         near = np.flatnonzero(distance <= limit[query])
         near = near[np.lexsort((distance[near], query[near]))]

@@ -8,6 +8,7 @@ a task's work by itself. Each unordered pair of members falls in exactly one til
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,34 +20,61 @@ from pyspark.sql.types import StructType
 from chemledger.scaling.joins import broadcast_if_small, join_groups
 from chemledger.session import materialize, shuffle_partitions
 
-# A visiting member pairs with the residents of its cell or tile, but not with other visitors.
+# A visiting member pairs with the residents of its cell, but not with other visitors.
 VISITOR = "_visitor"
+# In a tile of one block all members pair up. In a tile of two, the left ones pair with the right.
+_SIDE, _BOTH, _LEFT, _RIGHT = "_side", 0, 1, 2
 
 WHOLE_GROUP_LIMIT = 2048
 BLOCK_SIZE = 512
 _PAIRS_PER_CHUNK = 1 << 16
 
 
+def index_ranges(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(i, j) for every i and every j from ``begin[i]`` up to ``end[i]``."""
+    counts = end - begin
+    i = np.repeat(np.arange(len(counts)), counts)
+    return i, np.arange(len(i)) + np.repeat(end - np.cumsum(counts), counts)
+
+
 class Pairs:
     """Some whole groups or tiles, called units, and the row numbers of their pairs.
 
-    ``first`` rises and is less than ``second``. In a whole group, rows are in member order.
+    A row pairs with the rows from its ``begin`` up to the end of its unit. A whole group is in
+    member order. The pairs are listed only if a kernel asks for them.
     """
 
-    def __init__(self, rows: pa.RecordBatch, starts: np.ndarray, partners: np.ndarray):
+    def __init__(self, rows: pa.RecordBatch, starts: np.ndarray, begin: np.ndarray | None = None):
         self.rows = rows
         self.size = rows.num_rows
         self.starts = starts
         self.unit = np.repeat(np.arange(len(starts)), np.diff(starts, append=self.size))
-        row = np.arange(self.size)
-        self.first = np.repeat(row, partners)
-        shift = np.cumsum(partners) - partners - row - 1
-        self.second = np.arange(len(self.first)) - np.repeat(shift, partners)
+        self._begin = np.arange(1, self.size + 1) if begin is None else begin
+
+    @cached_property
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        return index_ranges(self._begin, np.append(self.starts[1:], self.size)[self.unit])
+
+    @property
+    def first(self) -> np.ndarray:
+        """The earlier row of each pair, in rising order."""
+        return self._pairs[0]
+
+    @property
+    def second(self) -> np.ndarray:
+        """The later row of each pair."""
+        return self._pairs[1]
 
     def __getitem__(self, column: str) -> np.ndarray:
         """A column as NumPy, with NaN for a null number."""
         return self.rows[column].to_numpy(zero_copy_only=False)
 
+    def items(self, column: str) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the value of every item in a column of arrays."""
+        lists = self.rows[column]
+        row = np.repeat(np.arange(self.size), lists.value_lengths().to_numpy())
+        return row, lists.flatten().to_numpy(zero_copy_only=False)
+
     def per_unit(self, reduce: np.ufunc, values: np.ndarray, empty: float) -> np.ndarray:
         """Reduces one value a pair to one a unit; a unit without pairs gets ``empty``."""
         offsets = np.searchsorted(self.first, self.starts)
@@ -76,9 +104,8 @@ def by_group_size(
 
 
 def map_groups(rows: DataFrame, group: str, member: str, kernel: Kernel, schema: str) -> DataFrame:
-    """Runs a kernel over whole groups, which ``by_group_size`` must have found small."""
-    gathered = rows.repartition(group).sortWithinPartitions(group, member)
-    return _run(gathered, [group], kernel, schema)
+    """Runs a kernel over whole groups. If it looks at their pairs, they must be small ones."""
+    return _run(rows, [group], [member], kernel, schema)
 
 
 def map_tiles(
@@ -105,16 +132,20 @@ def map_tiles(
         .selectExpr(
             *(name for name in rows.columns if name != VISITOR),
             "least(_block, _partner) * (_home + _away) + greatest(_block, _partner) AS _tile",
-            f"_block > _partner AS {VISITOR}",
+            f"if(_block = _partner, {_BOTH}, if(_block < _partner, {_LEFT}, {_RIGHT})) AS {_SIDE}",
         )
     )
-    unit = [*cell, "_tile"]
-    # Tiles are small in bytes but heavy in work, so their partitions must not be coalesced.
-    gathered = tiled.repartition(shuffle_partitions(rows.sparkSession), *unit)
-    return _run(gathered.sortWithinPartitions(*unit, VISITOR, member), unit, kernel, schema)
+    return _run(tiled, [*cell, "_tile"], [_SIDE, member], kernel, schema)
+
 
+def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Partitions rows that are small in bytes but heavy in work, so Spark may not coalesce them."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
-def _run(gathered: DataFrame, unit: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
+
+def _run(
+    rows: DataFrame, unit: Sequence[str], order: Sequence[str], kernel: Kernel, schema: str
+) -> DataFrame:
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
@@ -123,7 +154,7 @@ def _run(gathered: DataFrame, unit: Sequence[str], kernel: Kernel, schema: str)
         for columns in kernel(chunks):
             yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
 
-    return gathered.mapInArrow(task, spark_schema)
+    return spread_by(rows, *unit).sortWithinPartitions(*unit, *order).mapInArrow(task, spark_schema)
 
 
 def _unit_starts(rows: pa.RecordBatch, unit: Sequence[str]) -> np.ndarray:
@@ -153,11 +184,13 @@ def _whole_units(
 def _chunks(rows: pa.RecordBatch, unit: Sequence[str]) -> Iterator[Pairs]:
     """Runs of whole units with few enough pairs to stay in the processor's cache."""
     edges = np.append(_unit_starts(rows, unit), rows.num_rows)
-    partners = np.repeat(edges[1:], np.diff(edges)) - np.arange(rows.num_rows) - 1
-    if VISITOR in rows.schema.names:
-        partners[rows[VISITOR].to_numpy(zero_copy_only=False)] = 0
-    chunk_of_unit = np.cumsum(np.add.reduceat(partners, edges[:-1])) // _PAIRS_PER_CHUNK
+    end, begin = np.repeat(edges[1:], np.diff(edges)), np.arange(1, rows.num_rows + 1)
+    if _SIDE in rows.schema.names:
+        side = rows[_SIDE].to_numpy()
+        on_right = np.repeat(np.add.reduceat(side == _RIGHT, edges[:-1]), np.diff(edges))
+        begin = np.choose(side, (begin, end - on_right, end))
+    chunk_of_unit = np.cumsum(np.add.reduceat(end - begin, edges[:-1])) // _PAIRS_PER_CHUNK
     cuts = np.flatnonzero(np.diff(chunk_of_unit, prepend=-1, append=-1))
-    for begin, end in zip(cuts[:-1], cuts[1:]):
-        low, high = edges[begin], edges[end]
-        yield Pairs(rows.slice(low, high - low), edges[begin:end] - low, partners[low:high])
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        low, high = edges[first], edges[last]
+        yield Pairs(rows.slice(low, high - low), edges[first:last] - low, begin[low:high] - low)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from chemledger.scaling.joins import broadcast_if_small
 from chemledger.schemas import RESULT_FILES
@@ -54,13 +55,17 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
     return _as_result_files(scan).unionByName(empty, allowMissingColumns=True)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes new files oldest first, and for which no file is too old to count."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_results(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files of ``read_results`` as they arrive, oldest first. No file is too old to count."""
-    reader = _json_files(spark.readStream).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The non-empty files of ``read_results`` as they arrive. Each path is read once."""
+    reader = _json_files(file_stream(spark, files_per_batch))
     return _as_result_files(reader.load(literal_path(str(folder))))
 
 

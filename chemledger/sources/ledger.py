@@ -81,7 +81,7 @@ class Ledger:
 
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table's written files, for tools other than Spark."""
-        return [self._folder(table, commit) for commit in self._tables[table.name].commits]
+        return [self._folder(table, commit) for commit in self._stored(table).commits]
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
@@ -173,6 +173,9 @@ class Commit:
 
     def adopt(self, table: Table, path: str) -> None:
         """Makes existing Parquet data the table's rows. It is neither copied nor ever changed."""
+        stored = self.ledger._stored(table)
+        if stored.adopted or stored.commits:
+            raise ValueError(f"{table.name} has rows already under {self.ledger.root}")
         self._stage(_Stored(table, adopted=FileSystem(self.ledger.spark, path).qualified(path)))
 
     def replace(self, table: Table, rows: DataFrame, **options) -> None:
@@ -219,6 +222,8 @@ class Commit:
         table = stored.table
         self._stage(replace(stored, commits=(*stored.commits, self._id)))
         writer = rows.write.format(table.format).options(**options)
+        if table.format == "json":
+            writer = writer.option("ignoreNullFields", "false")
         if table.partition_by:
             writer = writer.partitionBy(*table.partition_by)
         save = inheritable_thread_target(rows.sparkSession)(writer.save)

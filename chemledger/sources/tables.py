@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chemledger.schemas import CALCULATIONS, PROPERTIES, Table
 from chemledger.session import configure, new_folder
+from chemledger.sources.files import file_stream
 from chemledger.sources.filesystem import literal_path
 from chemledger.sources.ledger import Ledger
 
@@ -34,9 +35,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follows a table as a stream, taking its files from the oldest on."""
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(table.schema)
     # Streams refuse the plain path of a single file but accept a pattern that matches only it.
     return reader.parquet(f"{literal_path(str(data_dir))}/{{{table.name}.parquet}}")
 

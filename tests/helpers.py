@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 
@@ -33,6 +34,10 @@ INPUT_TABLES = (
 NAN, INF = math.nan, math.inf
 
 
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
@@ -41,6 +46,19 @@ def at(seconds: float) -> datetime:
     return datetime(2024, 7, 1) + timedelta(seconds=seconds)
 
 
+def document(job_id=None, status="COMPLETED", smiles="CCO", indent=None, **fields) -> str:
+    """The text of a result document."""
+    content = {
+        "job_id": job_id,
+        "status": status,
+        "submission_time": "2024-07-01 00:00:00",
+        "completion_time": "2024-07-01 01:00:00",
+        "metadata": {"smiles": smiles, "inchi": f"id of {smiles}", "formula": "C2H6O"},
+        "calculation": {"type": "dft"},
+    }
+    return json.dumps(content | fields, indent=indent)
+
+
 def frame(spark, table, rows):
     """A DataFrame for a Table or a DDL string. Columns that a row leaves off are null."""
     return small_frame(spark, rows, getattr(table, "schema", table))
@@ -52,6 +70,24 @@ def write_parquet(path: Path, table, rows) -> None:
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
 
 
+def write_file(path: Path, content: str, seconds: float) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(content)
+    modified = at(seconds).replace(tzinfo=timezone.utc).timestamp()
+    os.utime(path, (modified, modified))
+
+
+def written_files(ledger, table) -> list[Path]:
+    folders = (Path(folder.removeprefix("file:")) for folder in ledger.folders(table))
+    return [path for folder in folders for path in folder.rglob("part-*") if path.stat().st_size]
+
+
+def written_json(ledger, table) -> list:
+    """A table's files as a tool other than Spark would read them."""
+    texts = (path.read_text() for path in written_files(ledger, table))
+    return [json.loads(line) for text in texts for line in text.split("\n") if line]
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
