@@ -48,7 +48,7 @@ def embed_conformers(atoms: DataFrame) -> DataFrame:
         f"array({', '.join(f'xxhash64(atom_idx, {axis}) / pow(2, 63)' for axis in range(4))}) draw",
         *(f"springs.{name}" for name in ("a", "b", "length", "stiffness")),
     )
-    return map_groups(sprung, "mol_id", "atom_idx", _kernel, ATOMS.schema)
+    return map_groups(sprung, "mol_id", "atom_idx", _kernel, ATOMS.schema, chunk_pairs=1 << 16)
 
 
 def _spring(a: str, b: str, length: str, stiffness: float) -> str:
@@ -68,13 +68,15 @@ def _with_springs(atoms: DataFrame) -> DataFrame:
     side = """coalesce(nullif(get(others, 0).side, 0), -nullif(get(others, 1).side, 0),
         if(atom_idx < partner, 1, -1)) * (1 - 2 * k)"""
     far_end = """lead(wings) OVER (
-        PARTITION BY mol_id, least(atom_idx, partner), greatest(atom_idx, partner) ORDER BY atom_idx)"""
+        PARTITION BY mol_id, least(atom_idx, partner), greatest(atom_idx, partner)
+        ORDER BY atom_idx)"""
 
     bonds = f"""transform(filter(arms, p -> p.to > atom_idx),
         p -> {_spring("atom_idx", "p.to", "p.length", _BOND_STIFFNESS)})"""
     third_side = "sqrt(pow(p.length, 2) + pow(q.length, 2) - 2 * p.length * q.length * cosine)"
     angles = f"""flatten(transform(filter(arms, p -> size(arms) <= 4), (p, k) ->
-        transform(slice(arms, 1, k), q -> {_spring("p.to", "q.to", third_side, _ANGLE_STIFFNESS)})))"""
+        transform(slice(arms, 1, k),
+            q -> {_spring("p.to", "q.to", third_side, _ANGLE_STIFFNESS)})))"""
     span = "hypot(get(doubles, 0).length + p.along + q.along, p.across - q.across)"
     across = f"""flatten(transform(coalesce(far_wings, array()),
         p -> transform(wings, q -> {_spring("p.to", "q.to", span, _ANGLE_STIFFNESS)})))"""

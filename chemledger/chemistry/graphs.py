@@ -52,6 +52,7 @@ def _tokens(molecules: DataFrame) -> DataFrame:
     """A row a token: a parenthesis, or an atom or ring ``label`` with the ``mark`` of its bond."""
     found = F.regexp_extract_all("smiles", F.lit(_TOKEN), 0)
     head = F.substring("token", 1, 1)
+    is_label = F.substring("text", -1, 1).between("0", "9")
     in_order = f"OVER (PARTITION BY mol_id ORDER BY pos {_SO_FAR})"
     return (
         molecules.select("mol_id", F.posexplode(found).alias("pos", "token"))
@@ -59,7 +60,7 @@ def _tokens(molecules: DataFrame) -> DataFrame:
         .selectExpr("mol_id", "pos", "mark", "substr(token, length(mark) + 1) AS text")
         .withColumns(
             {
-                "label": F.expr("if(right(text, 1) BETWEEN '0' AND '9', int(right(text, 2)), NULL)"),
+                "label": F.when(is_label, F.expr("int(right(text, 2))")),
                 "letters": F.when(_in_brackets(), _bracket_part(2)).otherwise(F.col("text")),
             }
         )
@@ -84,7 +85,7 @@ def _bracket_part(group: int) -> Column:
 
 def _with_anchors(tokens: DataFrame) -> DataFrame:
     """Adds the ``anchor``: the last atom of the token's branch, or the one the branch is on."""
-    outside = "PARTITION BY mol_id, depth - int(text = '(') ORDER BY pos"
+    outside = f"OVER (PARTITION BY mol_id, depth - int(text = '(') ORDER BY pos {_BEFORE})"
     return (
         tokens.selectExpr(
             "*",
@@ -92,7 +93,7 @@ def _with_anchors(tokens: DataFrame) -> DataFrame:
             f"""if(is_atom, struct(atom_idx, {atomic_number_sql("symbol")} AS atomic_number,
                 symbol != letters AS aromatic), NULL) AS atom""",
         )
-        .selectExpr("*", f"if(text = '(', last(atom, true) OVER ({outside} {_BEFORE}), atom) AS tip")
+        .withColumn("tip", F.expr(f"if(text = '(', last(atom, true) {outside}, atom)"))
         .selectExpr(
             "*",
             f"""last(tip, true) OVER (PARTITION BY mol_id, branch_depth ORDER BY pos {_BEFORE})
@@ -150,6 +151,7 @@ def _bond(place: str, to: str, atomic_number: str, order: str, in_ring: str, sid
 def _written_atoms(tokens: DataFrame) -> DataFrame:
     """Hands each bond to both of its atoms, and gathers every atom's bonds."""
     slope = "(int({0} = '/') - int({0} = char(92)))".format
+    rise = f"if(closes, {slope('opener.mark')} - {slope('mark')}, {slope('mark')})"
     marks = "concat(mark, if(closes, opener.mark, ''))"
     order = f"""CASE WHEN contains({marks}, '=') THEN 2D WHEN contains({marks}, '#') THEN 3D
         WHEN contains({marks}, '$') THEN 4D
@@ -176,7 +178,7 @@ def _written_atoms(tokens: DataFrame) -> DataFrame:
             "*",
             "(is_atom OR closes) AND mark != '.' AND earlier IS NOT NULL AS is_bond",
             f"{order} AS order",
-            f"int(sign(if(closes, {slope('opener.mark')} - {slope('mark')}, {slope('mark')}))) rise",
+            f"int(sign({rise})) AS rise",
         )
         .selectExpr("*", f"inline(array({', '.join(ends)}))")
         .groupBy("mol_id", F.col("owner").alias("atom_idx"))
@@ -248,21 +250,28 @@ def _with_hydrogens(atoms: DataFrame) -> DataFrame:
 
     by_atom = "PARTITION BY mol_id ORDER BY atom_idx"
     first = f"count(*) OVER (PARTITION BY mol_id) + sum(hydrogens) OVER ({by_atom}) - hydrogens"
-    all_bonds = f"sort_array(concat(bonds, transform(added, i -> {single_bond('i', '1L')})))"
+    to_hydrogen = single_bond("i + k", "1L")
+    added = f"transform(array_repeat(first_added, hydrogens), (i, k) -> {to_hydrogen})"
     # With three neighbours, a lone pair stands where a hydrogen would; it is moved to the front.
     lone_pair_second = f"size(bonds) + hydrogens = 3 AND get(bonds, 0).place = {_ANCHOR_PLACE}"
     turn = f"CASE hand WHEN '@' THEN 1 WHEN '@@' THEN -1 ELSE 0 END * if({lone_pair_second}, -1, 1)"
-    written = f"""struct(atom_idx, symbol, atomic_number, isotope, charge, aromatic, anchor,
-        {turn} AS turn, {all_bonds} AS bonds)"""
-    hydrogen = f"""struct(i AS atom_idx, 'H' AS symbol, 1L AS atomic_number, int(NULL) AS isotope,
-        0 AS charge, false AS aromatic, atom_idx AS anchor, 0 AS turn,
-        array({single_bond("atom_idx", "atomic_number")}) AS bonds)"""
+    of_hydrogen = {
+        "atom_idx": "first_added + copy - 1",
+        "symbol": "'H'",
+        "atomic_number": "1",
+        "isotope": "NULL",
+        "charge": "0",
+        "aromatic": "false",
+        "anchor": "atom_idx",
+        "turn": "0",
+        "bonds": f"array({single_bond('atom_idx', 'atomic_number')})",
+    }
+    columns = (f"if(copy = 0, {name}, {value}) AS {name}" for name, value in of_hydrogen.items())
     return (
-        atoms.selectExpr("*", f"int({first}) AS first_added")
-        .selectExpr("*", "transform(array_repeat(first_added, hydrogens), (i, k) -> i + k) AS added")
-        .selectExpr(
-            "mol_id", f"inline(concat(array({written}), transform(added, i -> {hydrogen})))", "fault"
-        )
+        atoms.selectExpr("*", f"int({first}) AS first_added", f"{turn} AS turn")
+        .withColumn("bonds", F.expr(f"sort_array(concat(bonds, {added}))"))
+        .selectExpr("*", "posexplode(array_repeat(0, hydrogens + 1)) AS (copy, unused)")
+        .selectExpr("mol_id", *columns, "fault")
     )
 
 

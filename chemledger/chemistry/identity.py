@@ -32,7 +32,8 @@ def structure_keys(atoms: DataFrame) -> DataFrame:
         *(f"bonds.{name}" for name in ("to", "order", "in_ring", "side")),
     )
     schema = "mol_id bigint, high bigint, low bigint, stereo bigint"
-    return map_groups(coloured, "mol_id", "atom_idx", _kernel, schema).selectExpr(
+    keys = map_groups(coloured, "mol_id", "atom_idx", _kernel, schema, chunk_pairs=1 << 16)
+    return keys.selectExpr(
         "mol_id",
         "format_string('%016x%016x', high, low) AS skeleton",
         "if(stereo = 0, NULL, format_string('%016x', stereo)) AS stereo",
@@ -86,7 +87,7 @@ class _Graphs:
         return turn
 
     def configurations(self, colour: np.ndarray) -> np.ndarray:
-        """At both ends of a double bond, 1 if its higher-coloured neighbours are cis, -1 if trans."""
+        """At both ends of a double bond: 1 if its top-coloured neighbours are cis, -1 if trans."""
         double = self.atoms.items("order")[1] == 2
         seen = np.where(double, 0, colour[self.target])
         rival = self.per_atom(seen)[self.source] - seen

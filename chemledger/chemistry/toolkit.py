@@ -9,8 +9,8 @@ from chemledger.chemistry.conformers import embed_conformers
 from chemledger.chemistry.graphs import gather_molecules, parse_atoms
 from chemledger.chemistry.identity import structure_keys
 from chemledger.functions.smiles import reject_reason
+from chemledger.scaling.groups import spread_by
 from chemledger.scaling.joins import join_groups
-from chemledger.scaling.pairs import spread_by
 from chemledger.session import materialize
 
 # Sets these identifiers apart from IUPAC's InChI, whose place they take but whose text they lack.
@@ -57,6 +57,9 @@ class Toolkit:
         return self._for_all(packed).select("mol_id", F.inline("atoms"))
 
     def _for_all(self, results: DataFrame, how: str = "inner") -> DataFrame:
-        """Hands the one row computed for a SMILES to every molecule that has it."""
-        by_smiles = self._firsts.join(results, "mol_id").drop("mol_id")
-        return join_groups(self._molecules, by_smiles, ["smiles"], how)
+        """Hands the one row computed for a SMILES to every molecule that has it.
+
+        Spark would judge these rows by the size of their text and might broadcast them.
+        """
+        by_smiles = self._firsts.join(results.hint("merge"), "mol_id").drop("mol_id")
+        return join_groups(self._molecules, by_smiles.hint("merge"), ["smiles"], how)

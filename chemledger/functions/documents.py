@@ -10,21 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chemledger.functions.evaluation import with_once
 from chemledger.session import configure
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
 _QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
-def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Adds a costly column in a way that computes it once a row.
-
-    A filter on an ordinary column is pushed below it with the whole expression pasted in for every
-    mention. It cannot pass a generator.
-    """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
-
-
 def with_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Adds the declared fields of ``text`` as a struct; null unless it is just one JSON object."""
     parsed = _parse_before_marker(rows, text, f"struct<{schema}, _end variant>", '{"_end":0}')

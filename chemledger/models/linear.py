@@ -132,7 +132,8 @@ class LinearModel:
         """Adds the weighted sum of the features; for a binomial model these are log odds."""
         features = {_INTERCEPT: "1", **JOB_FEATURES}
         total = " + ".join(f"{w!r}D * ({features[f]})" for f, w in sorted(self.weights.items()))
-        return rows.selectExpr("*", *_piece_counts()).selectExpr(*rows.columns, f"{total} AS {name}")
+        counted = rows.selectExpr("*", *_piece_counts())
+        return counted.selectExpr(*rows.columns, f"{total} AS {name}")
 
     def save(self, ledger: Ledger, name: str) -> None:
         """Stores the weights as the named table, in place of an earlier model."""

@@ -60,7 +60,8 @@ def predict_band_gap(
 def predict_job_failure(calculations: DataFrame) -> DataFrame:
     """Each job's probability of failing, by logistic regression on its molecule and type."""
     jobs = calculations.where("smiles IS NOT NULL")
-    jobs = _with_role(jobs.withColumn("failed", F.when(is_terminal(), is_failure())), "failed", "open")
+    failed = F.when(is_terminal(), is_failure())
+    jobs = _with_role(jobs.withColumn("failed", failed), "failed", "open")
     scored = _fit_on_jobs(jobs, "int(failed)", "binomial").score(jobs, "log_odds")
     return scored.selectExpr("id", "role", "failed", "1 / (1 + exp(-log_odds)) AS risk")
 

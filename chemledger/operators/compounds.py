@@ -15,6 +15,7 @@ from chemledger.functions.text import non_empty
 from chemledger.operators.screening import completed_values, is_standard
 from chemledger.operators.statistics import finite_rows
 from chemledger.scaling.components import connected_components
+from chemledger.scaling.groups import by_group_size
 from chemledger.scaling.joins import join_groups
 from chemledger.scaling.quantiles import exact_median
 from chemledger.scaling.ranges import RANGE, Ranges
@@ -55,12 +56,30 @@ def latest_molecule_properties(calculations: DataFrame, properties: DataFrame) -
 def repeat_agreement(calculations: DataFrame, properties: DataFrame) -> DataFrame:
     """Range and exact median of each value that several calculations of a molecule delivered."""
     group = ["smiles", "calculation_type", "property_name", "units"]
-    values = materialize(_one_value_each(_measurements(calculations, properties), group))
-    ranges = values.groupBy(*group).agg(
-        F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    medians = exact_median(values, group, "value", "median")
-    return join_groups(ranges.where("n > 1"), medians, group).selectExpr(
+
+    def values_of(some: DataFrame) -> DataFrame:
+        return _one_value_each(_measurements(some, properties), group)
+
+    def from_lists(some: DataFrame) -> DataFrame:
+        lists = values_of(some).groupBy(*group).agg(F.expr("sort_array(collect_list(value)) AS v"))
+        return lists.selectExpr(
+            *group,
+            "bigint(size(v)) AS n",
+            "v[0] AS low",
+            "v[size(v) - 1] AS high",
+            "v[(size(v) - 1) div 2] / 2 + v[size(v) div 2] / 2 AS median",
+        )
+
+    def from_brackets(some: DataFrame) -> DataFrame:
+        values = materialize(values_of(some))
+        ranges = values.groupBy(*group).agg(
+            F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
+        )
+        return join_groups(ranges, exact_median(values, group, "value", "median"), group)
+
+    done = calculations.where(is_completed()).select("id", "smiles", "calculation_type", "status")
+    agreement = by_group_size(done, ["smiles"], small=from_lists, large=from_brackets)
+    return agreement.where("n > 1").selectExpr(
         *group, "n", "low AS min_value", "median", "high AS max_value", "high - low AS spread"
     )
 

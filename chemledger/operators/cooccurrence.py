@@ -6,6 +6,7 @@ are shuffled. Centring keeps a large mean or a wild value from cancelling the re
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from chemledger.functions.numbers import within_unit
 from chemledger.operators.statistics import finite_rows
-from chemledger.scaling.pairs import Pairs, by_group_size, map_groups, map_tiles, spread_by
+from chemledger.scaling.groups import spread_by
+from chemledger.scaling.pairs import Pairs, by_pair_count, map_groups, map_tiles
 
 _PAIR = ["prop_a", "prop_b"]
 _MOMENTS = (
@@ -23,6 +25,7 @@ _MOMENTS = (
     "mean_a double, aa double, low_a double, high_a double, "
     "mean_b double, bb double, low_b double, high_b double"
 )
+# The moments of one pair of names are merged in this many parts first.
 _MERGE_PARTS = 256
 
 
@@ -38,12 +41,12 @@ def all_pair_correlations(properties: DataFrame, min_cases: int = 3) -> DataFram
 
     def whole(rows: DataFrame) -> DataFrame:
         values = largest(spread_by(rows, calculation))
-        return map_groups(values, calculation, name, _moment_kernel, _MOMENTS)
+        return map_groups(values, calculation, name, _moment_kernel, _MOMENTS, chunk_pairs=1 << 18)
 
     def by_tiles(rows: DataFrame) -> DataFrame:
         return map_tiles(largest(rows), [calculation], name, _moment_kernel, _MOMENTS)
 
-    moments = by_group_size(finite_rows(properties).drop("units"), calculation, whole, by_tiles)
+    moments = by_pair_count(finite_rows(properties).drop("units"), calculation, whole, by_tiles)
     total = _merge(_merge(moments, [*_PAIR, "part"]), _PAIR)
     r = F.expr("if(low_a < high_a AND low_b < high_b, try_divide(ab, sqrt(aa) * sqrt(bb)), NULL)")
     return total.where(F.col("n") >= min_cases).select(*_PAIR, "n", within_unit(r).alias("r"))
@@ -60,8 +63,8 @@ def _moment_kernel(chunks: Iterator[Pairs]) -> Iterator[dict]:
         starts = np.flatnonzero(np.diff(cell[by_cell], prepend=0))
         n = np.diff(starts, append=len(cell))
 
-        moments = dict(n=n, part=np.full(len(n), pairs["calculation_id"][0] % _MERGE_PARTS))
-        centred = {}
+        part = zlib.crc32(pairs["calculation_id"][:1]) % _MERGE_PARTS
+        moments, centred = dict(n=n, part=np.full(len(n), part)), {}
         for side, row in (("a", a[by_cell]), ("b", b[by_cell])):
             value = pairs["value"][row]
             mean = np.add.reduceat(value, starts) / n

@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chemledger.operators.geometry import AXES, coordinates, separations
-from chemledger.scaling.pairs import Pairs, by_group_size, map_groups, map_tiles
+from chemledger.operators.geometry import AXES, coordinates, lengths, offsets
+from chemledger.scaling.pairs import Kernel, Pairs, by_pair_count, map_groups, map_tiles
 from chemledger.schemas import ATOMS
 from chemledger.session import materialize
 
@@ -18,6 +18,7 @@ from chemledger.session import materialize
 MIN_DISTANCE = 0.1
 # Moving atoms that come closer than this have no usable direction between them.
 _SAME_POINT = 1e-6
+_MATRIX_ATOMS, _STRIP_ATOMS = 256, 16
 _FORCES = "mol_id bigint, atom_idx int, fx double, fy double, fz double"
 
 
@@ -27,7 +28,7 @@ def pairwise_repulsion(atoms: DataFrame, min_dist: float = MIN_DISTANCE) -> Data
     Atoms at one point exert none on each other, and a lone atom gets zeros.
     """
     kernel = partial(_force_kernel, min_dist=min_dist, ignore_below=0.0)
-    return by_group_size(
+    return by_pair_count(
         atoms,
         "mol_id",
         small=lambda rows: map_groups(rows, "mol_id", "atom_idx", kernel, _FORCES),
@@ -57,7 +58,7 @@ def repulsion_steps(
             rows = materialize(pushed.withColumns(moved).drop("fx", "fy", "fz"))
         return rows
 
-    return by_group_size(atoms, "mol_id", small=in_tasks, large=by_tiles)
+    return by_pair_count(atoms, "mol_id", small=in_tasks, large=by_tiles)
 
 
 def sum_on_atoms(size: int, a: np.ndarray, b: np.ndarray, forces: np.ndarray) -> np.ndarray:
@@ -68,10 +69,26 @@ def sum_on_atoms(size: int, a: np.ndarray, b: np.ndarray, forces: np.ndarray) ->
 
 def _forces(pairs: Pairs, xyz: np.ndarray, min_dist: float, ignore_below: float) -> np.ndarray:
     charge = pairs["atomic_number"].astype(float)
-    offset, distance = separations(pairs, xyz)
-    distance[(distance == 0) | (distance < ignore_below)] = np.inf
-    strength = charge[pairs.first] * charge[pairs.second] / np.maximum(distance, min_dist) ** 2
-    return sum_on_atoms(pairs.size, pairs.first, pairs.second, offset * (strength / distance))
+
+    def push(offset: np.ndarray, charges: np.ndarray) -> np.ndarray:
+        distance = lengths(offset)
+        distance[(distance == 0) | (distance < ignore_below)] = np.inf
+        return offset * (charges / (np.maximum(distance, min_dist) ** 2 * distance))
+
+    if len(pairs.starts) > 1 or pairs.size < _MATRIX_ATOMS:
+        pushes = push(offsets(pairs, xyz), charge[pairs.first] * charge[pairs.second])
+        return sum_on_atoms(pairs.size, pairs.first, pairs.second, pushes)
+
+    # One large unit goes several times faster as strips of a matrix than as a list of pairs.
+    (left, right), force = pairs.sides(), np.zeros_like(xyz)
+    for start in range(0, left.stop, _STRIP_ATOMS):
+        strip = slice(start, min(start + _STRIP_ATOMS, left.stop))
+        offset = xyz[:, strip, None] - xyz[:, None, right]
+        pushes = push(offset, np.outer(charge[strip], charge[right]))
+        force[:, strip] += pushes.sum(axis=2)
+        if left != right:
+            force[:, right] -= pushes.sum(axis=1)
+    return force
 
 
 def _force_kernel(chunks: Iterator[Pairs], min_dist: float, ignore_below: float) -> Iterator[dict]:
@@ -92,7 +109,7 @@ def _step_kernel(
         yield unchanged | dict(zip(AXES, xyz))
 
 
-def _tiled_forces(atoms: DataFrame, kernel) -> DataFrame:
+def _tiled_forces(atoms: DataFrame, kernel: Kernel) -> DataFrame:
     parts = map_tiles(atoms, ["mol_id"], "atom_idx", kernel, _FORCES)
     sums = (F.sum(name).alias(name) for name in ("fx", "fy", "fz"))
     return parts.groupBy("mol_id", "atom_idx").agg(*sums)

@@ -19,7 +19,7 @@ from chemledger.operators.molecules import written_compositions
 from chemledger.operators.structures import with_elements, with_symbols
 from chemledger.scaling.components import connected_components, smallest_linked
 from chemledger.scaling.joins import join_groups
-from chemledger.scaling.pairs import VISITOR, Kernel, Pairs, by_group_size, map_groups, map_tiles
+from chemledger.scaling.pairs import VISITOR, Kernel, Pairs, by_pair_count, map_groups, map_tiles
 from chemledger.scaling.ranges import row_numbers
 from chemledger.session import materialize
 
@@ -42,15 +42,19 @@ def coordinates(pairs: Pairs) -> np.ndarray:
     return np.stack([pairs[axis] for axis in AXES])
 
 
-def separations(pairs: Pairs, xyz: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each pair, the vector from its second atom to its first, and that vector's length."""
-    offset = xyz.take(pairs.first, axis=1) - xyz.take(pairs.second, axis=1)
-    dx, dy, dz = offset
-    return offset, np.sqrt(dx * dx + dy * dy + dz * dz)
+def offsets(pairs: Pairs, xyz: np.ndarray) -> np.ndarray:
+    """For each pair, the vector from its second atom to its first."""
+    return xyz.take(pairs.first, axis=1) - xyz.take(pairs.second, axis=1)
+
+
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    """The lengths of vectors whose three components lie along the first axis."""
+    dx, dy, dz = vectors
+    return np.sqrt(dx * dx + dy * dy + dz * dz)
 
 
 def _distances(pairs: Pairs) -> np.ndarray:
-    return separations(pairs, coordinates(pairs))[1]
+    return lengths(offsets(pairs, coordinates(pairs)))
 
 
 def _map_molecules(atoms: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
@@ -75,7 +79,7 @@ def _map_nearby(atoms: DataFrame, reach: float, kernel: Kernel, schema: str) ->
 
 def infer_bonds(atoms: DataFrame, elements: DataFrame) -> DataFrame:
     """One row for each two atoms close enough to be bonded. Unknown elements have no bonds."""
-    return by_group_size(
+    return by_pair_count(
         _with_radii(atoms, elements),
         "mol_id",
         small=lambda rows: _map_molecules(rows, _bond_kernel, _BONDS),
@@ -115,7 +119,7 @@ def _bonds_by_grid(atoms: DataFrame) -> DataFrame:
 
 def molecule_fragments(atoms: DataFrame, elements: DataFrame) -> DataFrame:
     """The bonded pieces of each molecule, named by their first atom, with their ring counts."""
-    fragments = by_group_size(
+    fragments = by_pair_count(
         _with_radii(atoms, elements),
         "mol_id",
         small=lambda rows: _map_molecules(rows.drop("symbol"), _fragment_kernel, _FRAGMENTS),
@@ -189,7 +193,7 @@ def pair_distance_distribution(
         return parts.groupBy(*cell).agg(n_pairs, F.count_distinct("mol_id").alias("n_molecules"))
 
     named = with_symbols(atoms, elements).drop("atomic_number")
-    counts = by_group_size(named, "mol_id", small=whole, large=by_grid)
+    counts = by_pair_count(named, "mol_id", small=whole, large=by_grid)
     return counts.groupBy(*cell).agg(n_pairs, F.sum("n_molecules").alias("n_molecules"))
 
 
@@ -234,7 +238,7 @@ def geometry_checks(atoms: DataFrame, elements: DataFrame, molecules: DataFrame)
             F.expr("sort_array(collect_list(if(symbol != 'H', struct(symbol, n), NULL))) AS heavy"),
         )
     )
-    clashes = by_group_size(
+    clashes = by_pair_count(
         atoms.drop("atomic_number"),
         "mol_id",
         small=lambda rows: _map_molecules(rows, _clash_kernel, _CLASHES),
@@ -282,7 +286,7 @@ def shape_descriptors(atoms: DataFrame, elements: DataFrame) -> DataFrame:
         rows = with_elements(rows, elements, "atomic_mass")
         return rows.where("atomic_mass IS NOT NULL").drop("atomic_number")
 
-    return by_group_size(
+    return by_pair_count(
         atoms,
         "mol_id",
         small=lambda rows: _map_molecules(weighed(rows), _shape_kernel, _SHAPES),

@@ -24,7 +24,8 @@ def status_periods(responses: DataFrame) -> DataFrame:
     that a cut between ranges went through are then joined up again.
     """
     ranges = Ranges(responses, ["job_id"], ["polled_at", "seq"])
-    polls = ranges.label(with_status(responses).select("job_id", "polled_at", "seq", "status"))
+    polls = with_status(responses).select("job_id", "polled_at", "seq", "status")
+    polls = ranges.label(polls.distinct() if ranges.crowded else polls)
     pieces = materialize(_stretches_in_ranges(polls, ranges))
     seam = F.struct("periods_before", "first_continues", "last")
     whole = "coalesce(if(ended_at IS NULL, seam.last, NULL), struct(n_polls, ended_at))"

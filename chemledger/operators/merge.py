@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chemledger.operators.results import CALCULATION_COLUMNS, VALUE_COLUMNS, extract_properties
+from chemledger.scaling.joins import matching
 
 # These are set when a job first enters the store and never change.
 _DESCRIPTION = ("smiles", "inchi", "formula", "calculation_type", "submission_time")
@@ -35,7 +36,7 @@ def upsert_calculations(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     A known job keeps its description, even where that is null, and takes only the new outcome.
     """
-    known = stored.select("id", F.struct(*_DESCRIPTION).alias("known"))
+    known = matching(stored, incoming, "id").select("id", F.struct(*_DESCRIPTION).alias("known"))
     merged = incoming.join(known, "id", "left")
     merged = merged.withColumn("known", F.coalesce("known", F.struct(*_DESCRIPTION)))
     return merged.select(
@@ -53,7 +54,7 @@ def first_of_new_jobs(stored: DataFrame, documents: DataFrame) -> DataFrame:
     """The earliest readable document of each job that is not in the store."""
     first = F.min_by(F.struct(*documents.drop("id").columns), "version").alias("first")
     firsts = documents.where("verdict = 'ok'").groupBy("id").agg(first).select("id", "first.*")
-    return firsts.join(stored.select("id"), "id", "left_anti")
+    return firsts.join(matching(stored, documents, "id"), "id", "left_anti")
 
 
 def refused_documents(documents: DataFrame, accepted: DataFrame) -> DataFrame:

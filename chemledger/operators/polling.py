@@ -21,13 +21,16 @@ from chemledger.functions.status import (
 from chemledger.functions.text import message_kind
 from chemledger.operators.results import property_entries
 
-# The usual answer about a running job. Matching it is several times cheaper than parsing it.
 _PLAIN_TEXT = r'[^"\\\x00-\x1f]++'
 _NUMBER = r"(?:0|[1-9][0-9]{0,30}+)(?:\.[0-9]{1,30}+)?+"
-_SHORT_ANSWER = (
-    rf'\A\{{"job_id": ?(?:"{_PLAIN_TEXT}"|{_NUMBER}), ?"status": ?"({_PLAIN_TEXT})"'
-    rf'(?:, ?"progress": ?{_NUMBER})?+\}}\z'
-)
+
+
+def _short_answer(status: str) -> str:
+    """A pattern for the usual answer about a running job, which is cheaper to match than parse."""
+    return (
+        rf'\A\{{"job_id": ?(?:"[0-9]++"|{_NUMBER}), ?"status": ?"({status})"'
+        rf'(?:, ?"progress": ?{_NUMBER})?+\}}\z'
+    )
 
 
 def with_status(responses: DataFrame, *fields: str) -> DataFrame:
@@ -36,7 +39,8 @@ def with_status(responses: DataFrame, *fields: str) -> DataFrame:
     A body that is null or no JSON object is not readable and has the status ERROR. One without a
     status string has the status UNKNOWN.
     """
-    matched = responses.withColumn("_short", F.regexp_extract("body", _SHORT_ANSWER, 1))
+    short_status = F.regexp_extract("body", _short_answer(_PLAIN_TEXT), 1)
+    matched = responses.withColumn("_short", short_status)
     schema = ", ".join(f"{name} variant" for name in ("status", *fields))
     parsed = with_object(matched, "doc", F.expr("if(_short = '', body, NULL)"), schema)
     is_short = F.expr("coalesce(_short != '', false)")
@@ -73,7 +77,9 @@ def classify_status(responses: DataFrame) -> DataFrame:
 
 def terminal_responses(responses: DataFrame) -> DataFrame:
     """The responses that end a job, with their ``status``."""
-    return with_status(responses).where(is_terminal()).drop("doc")
+    under_way = F.col("body").rlike(_short_answer(f"(?!{COMPLETED}|{FAILED}|{ERROR})[A-Z]++"))
+    undecided = responses.where(F.col("body").isNull() | ~under_way)
+    return with_status(undecided).where(is_terminal()).drop("doc")
 
 
 def first_terminal(responses: DataFrame, *columns: str) -> DataFrame:

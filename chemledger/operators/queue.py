@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from chemledger.functions.documents import member, string_of, with_array, with_object
 from chemledger.functions.status import is_terminal
 from chemledger.functions.text import file_name, folder_name, without_suffix
-from chemledger.operators.polling import first_terminal, with_status
+from chemledger.operators.polling import first_terminal, terminal_responses, with_status
 from chemledger.operators.results import QUEUE_FILE, RECORD_SUFFIX, RESULT_SUFFIX
+from chemledger.scaling.joins import broadcast_if_small
 from chemledger.scaling.ranges import row_numbers
 from chemledger.session import materialize
 
@@ -46,11 +47,10 @@ def stale_pending_jobs(
     hours: int = 24,
 ) -> DataFrame:
     """Unfinished queued jobs submitted over ``hours`` before the last poll, or at no known time."""
-    polls = with_status(responses).select("job_id", "seq", "polled_at", "status")
-    unfinished = materialize(
+    unfinished = broadcast_if_small(
         pending.groupBy("job_id")
         .agg(F.count("*").alias("queue_entries"))
-        .join(polls.where(is_terminal()).select("job_id").distinct(), "job_id", "left_anti")
+        .join(terminal_responses(responses).select("job_id").distinct(), "job_id", "left_anti")
     )
     activity = (
         with_status(responses.join(unfinished, "job_id", "left_semi"))

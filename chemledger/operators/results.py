@@ -7,14 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chemledger.functions.documents import (
-    kind_of,
-    member,
-    members,
-    string_of,
-    with_object,
-    with_once,
-)
+from chemledger.functions.documents import kind_of, member, members, string_of, with_object
+from chemledger.functions.evaluation import with_once
 from chemledger.functions.text import file_name, without_suffix
 from chemledger.functions.times import parse_time
 

@@ -29,7 +29,9 @@ def screen_by_property(
     calculations: DataFrame, properties: DataFrame, name: str, above: float
 ) -> DataFrame:
     """The molecules with a value strictly above the threshold, highest first; NaN is above all."""
-    passing = named(properties, name).where(F.col("property_value") > above)
+    # Parquet statistics leave NaN out, so a bare comparison could skip blocks that hold one.
+    value = F.col("property_value")
+    passing = named(properties, name).where((value > above) | F.isnan(value))
     found = with_molecules(passing, calculations)
     return found.select("id", "formula", "smiles", "property_value").orderBy(
         F.desc("property_value"), "id"
@@ -82,7 +84,7 @@ def multi_property_screen(
     formation_below: float = 0.0,
 ) -> DataFrame:
     """Completed calculations with a wide gap and a low formation energy, unless unconverged."""
-    unconverged = F.expr("property_name = 'converged' AND property_value = 0")
+    unconverged = F.expr("property_name = 'converged' AND abs(property_value) = 0")
     values = (
         properties.where(is_standard(*_TRADE_OFF) | unconverged)
         .groupBy("calculation_id")

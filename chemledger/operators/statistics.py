@@ -10,18 +10,14 @@ from pyspark.sql import functions as F
 
 from chemledger.functions.numbers import axis, bin_edge, bin_of, finite, is_finite, spread
 from chemledger.operators.summaries import top_ranked
-from chemledger.scaling.joins import broadcast_if_small, join_groups
-from chemledger.scaling.quantiles import exact_median
+from chemledger.scaling.joins import broadcast_if_small
 
 HISTOGRAM_BINS = 30
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
-# The modified z-score of Iglewicz and Hoaglin, and the size above which it marks an outlier.
-_MAD_TO_SIGMA = 0.6745
-OUTLIER_SCORE = 3.5
 
 _VALUE = "property_value"
 _NAME = ["property_name"]
-_NAME_AND_UNITS = ["property_name", "units"]
+_WITNESSES_PER_RANK = 16
 
 
 def named(properties: DataFrame, *names: str) -> DataFrame:
@@ -104,8 +100,17 @@ def highest_values(
 
 
 def property_extremes(calculations: DataFrame, properties: DataFrame, k: int = 5) -> DataFrame:
-    """``lowest_values`` and ``highest_values`` of every property at once."""
-    rows = with_molecules(properties, calculations)
+    """``lowest_values`` and ``highest_values`` of every property at once.
+
+    Only the rows that reach ``_extreme_bounds`` are joined and ranked.
+    """
+    bounds = broadcast_if_small(_extreme_bounds(calculations, properties, k))
+    may_rank = (
+        f"bounds IS NULL OR ({_VALUE}, calculation_id) <= bounds.low "
+        f"OR ({_VALUE}, ~calculation_id) >= bounds.high"
+    )
+    contenders = properties.join(bounds, _NAME, "left").where(may_rank).drop("bounds", "units")
+    rows = with_molecules(broadcast_if_small(contenders), calculations)
 
     def side(label: str, highest: bool) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*_NAME).orderBy(*_extreme_first(highest)))
@@ -115,6 +120,34 @@ def property_extremes(calculations: DataFrame, properties: DataFrame, k: int = 5
     return side("lowest", False).union(side("highest", True))
 
 
+def _extreme_bounds(calculations: DataFrame, properties: DataFrame, k: int) -> DataFrame:
+    """For each name, a (value, id) on either side that ``k`` rows with a calculation reach.
+
+    The rows are dealt into a few piles, and the k-th best of the piles' best rows is such a bound.
+    Ids are complemented on the high side, where the smaller one wins too.
+    """
+    pile = F.pmod(F.xxhash64("calculation_id"), F.lit(_WITNESSES_PER_RANK * k))
+    witnesses = (
+        properties.where(F.col(_VALUE).isNotNull())
+        .groupBy(*_NAME, pile)
+        .agg(
+            F.expr(f"min({_VALUE}) AS low"),
+            F.expr(f"min_by(calculation_id, {_VALUE}) AS low_id"),
+            F.expr(f"max({_VALUE}) AS high"),
+            F.expr(f"max_by(calculation_id, {_VALUE}) AS high_id"),
+        )
+        .selectExpr(*_NAME, "stack(2, true, low, low_id, false, high, high_id) AS (is_low, v, id)")
+    )
+    low = f"get(sort_array(collect_list(if(is_low, (v, id), NULL))), {k - 1})"
+    high = f"get(sort_array(collect_list(if(is_low, NULL, (v, ~id))), false), {k - 1})"
+    return (
+        calculations.join(broadcast_if_small(witnesses), "id")
+        .groupBy(*_NAME)
+        .agg(F.expr(f"struct({low} AS low, {high} AS high) AS bounds"))
+        .where("bounds.low IS NOT NULL AND bounds.high IS NOT NULL")
+    )
+
+
 def property_report(
     calculations: DataFrame, properties: DataFrame, name: str, histogram: DataFrame
 ) -> DataFrame:
@@ -152,55 +185,3 @@ def approx_property_quantiles(
     )
     each = F.inline(F.arrays_zip(F.lit(list(percentiles)), "found")).alias("percentile", "estimate")
     return sketched.select(*_NAME, "n", each).select(*_NAME, "percentile", "n", "estimate")
-
-
-def property_outliers(properties: DataFrame, above: float = OUTLIER_SCORE) -> DataFrame:
-    """Values far from the median of their name and units, measured in median deviations."""
-    group, values = _NAME_AND_UNITS, finite_rows(properties)
-    medians = broadcast_if_small(exact_median(values, group, _VALUE, "median"))
-    centred = join_groups(values, medians, group)
-    deviations = centred.withColumn("deviation", F.abs(F.col(_VALUE) - F.col("median")))
-    mads = broadcast_if_small(exact_median(deviations, group, "deviation", "mad").where("mad > 0"))
-    score = F.try_divide(_MAD_TO_SIGMA * (F.col(_VALUE) - F.col("median")), F.col("mad"))
-    return (
-        join_groups(centred, mads, group)
-        .select("calculation_id", *group, _VALUE, "median", "mad", score.alias("score"))
-        .where(F.abs("score") > above)
-    )
-
-
-def clipped_property_stats(
-    properties: DataFrame, sigmas: float = 3.0, max_passes: int = 10
-) -> DataFrame:
-    """Mean and deviation by name and units after repeatedly dropping values beyond ``sigmas``.
-
-    What a group keeps is always an interval, so a pass needs only a few numbers for each group
-    from the one before. A group whose extremes would both stay is finished and leaves the loop.
-    """
-    group, values = _NAME_AND_UNITS, finite_rows(properties)
-    moments = [
-        F.count("*").alias("n_kept"),
-        F.avg(_VALUE).alias("mean"),
-        spread(_VALUE).alias("stddev"),
-        F.min(_VALUE).alias("low"),
-        F.max(_VALUE).alias("high"),
-    ]
-
-    def is_far(value: str) -> Column:
-        return F.abs(F.col(value) - F.col("mean")) > sigmas * F.col("stddev")
-
-    drops_more = (F.col("low") < F.col("high")) & (is_far("low") | is_far("high"))
-    stays = F.col(_VALUE).between(F.col("low"), F.col("high")) & ~is_far(_VALUE)
-    state = values.groupBy(*group).agg(F.count("*").alias("n"), *moments)
-    finished = []
-    for passes in range(max_passes):
-        state = broadcast_if_small(state)
-        finished.append(state.where(~drops_more).withColumn("rounds", F.lit(passes)))
-        if state.where(drops_more).isEmpty():
-            break
-        kept = join_groups(values, state.where(drops_more), group).where(stays)
-        state = kept.groupBy(*group, "n").agg(*moments)
-    else:
-        finished.append(state.withColumn("rounds", F.lit(max_passes)))
-    results = reduce(DataFrame.unionByName, finished)
-    return results.select(*group, "n", "n_kept", "rounds", "mean", "stddev")

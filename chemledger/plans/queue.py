@@ -32,7 +32,8 @@ def extend_queue(spark: SparkSession, root: str, receipts: DataFrame) -> DataFra
 def prune_queue(spark: SparkSession, root: str, responses: DataFrame) -> DataFrame:
     """Stores the queue without its finished jobs, and returns the verdict on every old entry."""
     verdicts = queue.reconcile_pending(Ledger(spark, root).read(PENDING_JOBS), responses)
-    write_pending(spark, root, verdicts.where("NOT finished").selectExpr("new_pos AS pos", "job_id"))
+    remaining = verdicts.where("NOT finished").selectExpr("new_pos AS pos", "job_id")
+    write_pending(spark, root, remaining)
     return verdicts
 
 

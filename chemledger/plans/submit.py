@@ -13,6 +13,7 @@ from chemledger.operators import requests
 from chemledger.operators.molecules import assign_batches, resubmission_list
 from chemledger.operators.queue import queue_additions
 from chemledger.operators.structures import describe_structures, molecular_formula
+from chemledger.scaling.joins import matching
 from chemledger.schemas import (
     CALCULATIONS,
     HANDLED_LINES,
@@ -46,11 +47,10 @@ class Structures:
 
     def of(self, molecules: DataFrame) -> Structures:
         """The part that concerns the given molecules."""
-        wanted = molecules.select("mol_id")
         return replace(
             self,
-            atoms=self.atoms.join(wanted, "mol_id", "left_semi"),
-            identifiers=self.identifiers.join(wanted, "mol_id", "left_semi"),
+            atoms=matching(self.atoms, molecules, "mol_id"),
+            identifiers=matching(self.identifiers, molecules, "mol_id"),
         )
 
     def described(self) -> DataFrame:
@@ -71,7 +71,8 @@ def write_requests(
     skipped = handled.selectExpr("mol_id", "run_id", "smiles", "skip_reason AS reason")
     commit.append(SKIPPED_LINES, skipped.where("reason IS NOT NULL"))
     bodies = requests.build_requests(handled.where("skip_reason IS NULL"), structures.described())
-    commit.append(REQUESTS, bodies.sortWithinPartitions("run_id", "mol_id"))
+    filed = bodies.hint("rebalance", "run_id").sortWithinPartitions("run_id", "mol_id")
+    commit.append(REQUESTS, filed)
     return handled
 
 
@@ -85,9 +86,11 @@ def submit_molecule_lists(
     ledger = Ledger(spark, root)
     open_tables(ledger, create=True)
     batched = assign_batches(lines, runs).drop("position")
+    if ledger.has(HANDLED_LINES):
+        batched = materialize(batched.join(ledger.read(HANDLED_LINES), "mol_id", "left_anti"))
+        structures = structures.of(batched)
     with ledger.commit() as commit:
-        fresh = batched.join(ledger.read(HANDLED_LINES), "mol_id", "left_anti")
-        write_requests(commit, fresh, runs, structures)
+        write_requests(commit, batched, runs, structures)
     return ledger
 
 
@@ -99,10 +102,13 @@ def record_receipts(
     The ledger keeps the receipts it has seen, so passing them again adds nothing.
     """
     ledger = Ledger(spark, root)
-    seen = ledger.read(RECEIPTS)
-    fresh = materialize(receipts.exceptAll(seen)) if ledger.has(RECEIPTS) else receipts
-    of_same_jobs = seen.join(fresh.select("job_id").distinct(), "job_id", "left_semi")
-    jobs = requests.accepted_jobs(fresh.unionByName(of_same_jobs), lines, structures.atoms)
+    fresh = of_touched_jobs = receipts
+    if ledger.has(RECEIPTS):
+        seen = ledger.read(RECEIPTS)
+        fresh = materialize(receipts.exceptAll(seen))
+        of_touched_jobs = materialize(fresh.unionByName(matching(seen, fresh, "job_id")))
+        structures = structures.of(of_touched_jobs)
+    jobs = requests.accepted_jobs(of_touched_jobs, lines, structures.atoms)
     with ledger.commit() as commit:
         commit.upsert(SUBMISSIONS, requests.record_submissions(jobs, structures.described()))
         commit.append(RECEIPTS, fresh)

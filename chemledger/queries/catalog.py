@@ -17,6 +17,7 @@ from chemledger.queries import (
     polling,
     reports,
     statistics,
+    steps,
     streams,
     submission,
 )
@@ -33,6 +34,7 @@ MODULES = (
     molecules,
     models,
     streams,
+    steps,
 )
 
 

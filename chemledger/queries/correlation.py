@@ -23,7 +23,8 @@ def _cases(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFram
     return correlation.complete_cases(matrix, names)
 
 
-def _matrix_sql(names: Sequence[str]) -> str:
+def matrix_sql(names: Sequence[str]) -> str:
+    """DuckDB definitions of the names' ``matrix`` and its complete ``cases``."""
     columns = [correlation.column_name(name) for name in names]
     values = (
         f"max(property_value) FILTER (property_name = '{name}') AS {column}"
@@ -36,11 +37,14 @@ def _matrix_sql(names: Sequence[str]) -> str:
     cases AS (FROM matrix WHERE {" AND ".join(f"isfinite({column})" for column in columns)})"""
 
 
-def _pairs_sql(cases: str) -> str:
+def correlations_sql(cases: str, names: Sequence[str] = CORRELATED) -> str:
+    """A DuckDB statement for the correlation of each two names over a relation of cases."""
+    columns = {name: correlation.column_name(name) for name in names}
     return " UNION ALL ".join(
         f"""SELECT {pair_no} AS pair_no, '{a}' AS prop_a, '{b}' AS prop_b, count(*) AS n,
-            if(min({a}) < max({a}) AND min({b}) < max({b}), corr({a}, {b}), NULL) AS r FROM {cases}"""
-        for pair_no, (a, b) in enumerate(combinations(CORRELATED, 2))
+            if(min({x}) < max({x}) AND min({y}) < max({y}), corr({x}, {y}), NULL) AS r
+            FROM {cases}"""
+        for pair_no, ((a, x), (b, y)) in enumerate(combinations(columns.items(), 2))
     )
 
 
@@ -53,7 +57,7 @@ def property_matrix(
 
 
 PROPERTY_MATRIX_SQL = f"""
-    WITH {_matrix_sql(PIVOTED)}
+    WITH {matrix_sql(PIVOTED)}
     SELECT *, len([v FOR v IN [total_energy, band_gap, formation_energy, dipole_moment, energy_atom]
                    IF NOT isnan(v)]) = 5 AS is_complete
     FROM matrix"""
@@ -69,10 +73,10 @@ def correlate_properties(
 
 
 CORRELATE_PROPERTIES_SQL = f"""
-    WITH {_matrix_sql(CORRELATED)}
+    WITH {matrix_sql(CORRELATED)}
     SELECT prop_a, prop_b, r, n,
            (row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, pair_no))::INT AS rank
-    FROM ({_pairs_sql("cases")})"""
+    FROM ({correlations_sql("cases")})"""
 
 
 def top_pair_points(
@@ -84,7 +88,7 @@ def top_pair_points(
 
 
 TOP_PAIR_POINTS_SQL = f"""
-    WITH {_matrix_sql(CORRELATED)},
+    WITH {matrix_sql(CORRELATED)},
     points AS (UNPIVOT cases ON {", ".join(CORRELATED)})
     SELECT a.calculation_id, prop_a, prop_b, a.value AS x, b.value AS y
     FROM ({CORRELATE_PROPERTIES_SQL}) JOIN points a ON a.name = prop_a
@@ -102,7 +106,7 @@ _BIN = (
     "least(29, floor(({0} - min({0}) OVER ()) * 30 / (max({0}) OVER () - min({0}) OVER ()))))::INT"
 )
 SCATTER_DENSITY_SQL = f"""
-    WITH {_matrix_sql(("band_gap", "formation_energy"))}
+    WITH {matrix_sql(("band_gap", "formation_energy"))}
     SELECT x_bin, y_bin, count(*) AS n, min(calculation_id) AS example_id
     FROM (SELECT *, {_BIN.format("band_gap")} AS x_bin, {_BIN.format("formation_energy")} AS y_bin
           FROM cases)
@@ -118,9 +122,9 @@ def rank_correlations(
 
 _MID_RANK = "rank() OVER (ORDER BY c.{0}) + (count(*) OVER (PARTITION BY c.{0}) - 1) / 2 AS {0}"
 RANK_CORRELATIONS_SQL = f"""
-    WITH {_matrix_sql(CORRELATED)},
+    WITH {matrix_sql(CORRELATED)},
     ranked AS (SELECT {", ".join(map(_MID_RANK.format, CORRELATED))} FROM cases c)
-    SELECT prop_a, prop_b, n, r AS rho FROM ({_pairs_sql("ranked")})"""
+    SELECT prop_a, prop_b, n, r AS rho FROM ({correlations_sql("ranked")})"""
 
 
 def all_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

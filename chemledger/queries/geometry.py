@@ -10,7 +10,7 @@ from chemledger.queries import shared_sql as sql
 from chemledger.schemas import ATOMS, ELEMENTS, SMILES_LINES
 from chemledger.sources.tables import read_table, read_tables
 
-_DISTANCE = "sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) + (a.z - b.z) * (a.z - b.z))"
+_DISTANCE = f"sqrt({' + '.join(f'(a.{c} - b.{c}) * (a.{c} - b.{c})' for c in 'xyz')})"
 _ATOM_PAIRS = f"""{sql.NAMED_ATOMS},
     atom_pairs AS (
         SELECT a.mol_id, a.atom_idx AS atom_a, b.atom_idx AS atom_b, a.symbol AS symbol_a,
@@ -108,7 +108,7 @@ SHAPE_DESCRIPTORS_SQL = f"""
         SELECT mol_id, wavg(x, atomic_mass) AS x, wavg(y, atomic_mass) AS y,
                wavg(z, atomic_mass) AS z
         FROM known GROUP BY mol_id),
-    widths AS (SELECT mol_id, max(distance) AS width FROM atom_pairs WHERE reach > 0 GROUP BY mol_id)
+    widths AS (SELECT mol_id, max(distance) AS width FROM atom_pairs WHERE reach > 0 GROUP BY ALL)
     SELECT mol_id, count(*) AS n_atoms, sum(atomic_mass) AS mass,
            if(max(width) > 0, sqrt(wavg(pow({_DISTANCE}, 2), atomic_mass)), 0) AS gyration_radius,
            coalesce(max(width), 0) AS diameter

@@ -76,7 +76,8 @@ def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 CHECK_INTEGRITY_SQL = f"""
     WITH {sql.JUDGED_FILES},
     ids AS (
-        SELECT id FROM calculations UNION ALL SELECT id FROM judged_files WHERE verdict <> 'corrupt')
+        SELECT id FROM calculations
+        UNION ALL SELECT id FROM judged_files WHERE verdict <> 'corrupt')
     SELECT if(id IS NULL, 'null_id', 'duplicate_id') AS kind, id, count(*) AS n
     FROM ids GROUP BY id HAVING id IS NULL OR count(*) > 1
     UNION ALL
@@ -136,7 +137,7 @@ RECOVER_PENDING_QUEUE_SQL = f"""
                path, {sql.json_of("content")} AS doc
         FROM result_files),
     records AS (SELECT *, name[:-13] AS job_id FROM files WHERE suffix(name, '_submit.json')),
-    finished AS (FROM (SELECT *, {sql.string_at("status")} AS status FROM files) WHERE {sql.TERMINAL}),
+    finished AS (SELECT *, {sql.string_at("status")} AS status FROM files WHERE {sql.TERMINAL}),
     queued AS (FROM ({READ_PENDING_FILES_SQL}) JOIN files USING (path))
     SELECT folder, job_id,
            EXISTS (FROM queued q WHERE q.folder = r.folder AND q.job_id = r.job_id) AS was_queued,

@@ -61,7 +61,8 @@ def pareto_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 PARETO_CANDIDATES_SQL = f"""
     WITH {_CANDIDATES}
     FROM candidates c WHERE NOT EXISTS (
-        FROM candidates o WHERE o.band_gap >= c.band_gap AND o.formation_energy <= c.formation_energy
+        FROM candidates o
+        WHERE o.band_gap >= c.band_gap AND o.formation_energy <= c.formation_energy
         AND (o.band_gap > c.band_gap OR o.formation_energy < c.formation_energy))"""
 
 
@@ -151,7 +152,8 @@ def chemical_system_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHEMICAL_SYSTEM_SUMMARY_SQL = f"""
-    SELECT array_to_string(list_sort(list_distinct(regexp_extract_all(formula, '[A-Z][a-z]?'))), '-')
+    SELECT regexp_extract_all(formula, '[A-Z][a-z]?')
+               .list_distinct().list_sort().array_to_string('-')
                AS chemical_system,
            count(*) AS n_calculations, count(DISTINCT smiles) AS n_molecules,
            count(*) FILTER (status = 'COMPLETED') AS n_completed,
@@ -190,4 +192,5 @@ MOLECULE_IDENTITY_GROUPS_SQL = """
         SELECT other, origin FROM reached JOIN links USING (id) WHERE origin < other)
     SELECT id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size,
            count(DISTINCT nullif(smiles, '')) OVER (PARTITION BY group_id) AS n_spellings
-    FROM (SELECT id, min(origin) AS group_id FROM reached GROUP BY id) JOIN calculations USING (id)"""
+    FROM (SELECT id, min(origin) AS group_id FROM reached GROUP BY id)
+    JOIN calculations USING (id)"""

@@ -63,7 +63,9 @@ def collect_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_properties(*open_tables(ledger))
 
 
-COLLECT_RESULTS_SQL = f"WITH {sql.POLLS}, {sql.store_after_merging(_QUEUED_ANSWERS)} FROM flat_store"
+COLLECT_RESULTS_SQL = (
+    f"WITH {sql.POLLS}, {sql.store_after_merging(_QUEUED_ANSWERS)} FROM flat_store"
+)
 
 
 def check_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,17 +76,8 @@ def check_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHECK_RESULTS_SQL = f"""
     WITH {sql.POLLS}, {sql.store_after_merging(_QUEUED_ANSWERS)}
-    SELECT count(*) AS total, count(*) FILTER (status = 'COMPLETED') AS completed,
-           count(*) FILTER (status IN ('FAILED', 'ERROR')) AS failed,
-           count(*) FILTER (NOT {sql.TERMINAL}) AS pending,
-           (SELECT count(*) FROM merged_values) AS property_rows,
-           (list(id ORDER BY completion_time DESC NULLS LAST, id)
-               FILTER (status = 'COMPLETED'))[:5] AS recent_ids,
-           CASE WHEN count(*) FILTER (status = 'COMPLETED') > 0 THEN (
-               SELECT coalesce(string_agg(DISTINCT property_name, ', ' ORDER BY property_name), '')
-               FROM merged_values) END AS property_names,
-           (SELECT count(*) FROM pending_jobs ANTI JOIN endings USING (job_id)) AS still_queued
-    FROM merged"""
+    SELECT *, (SELECT count(*) FROM pending_jobs ANTI JOIN endings USING (job_id)) AS still_queued
+    FROM ({sql.summary_of("merged", "merged_values")})"""
 
 
 def archive_results(spark: SparkSession, data_dir: str) -> DataFrame:

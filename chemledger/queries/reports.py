@@ -77,10 +77,12 @@ PROPERTY_COVERAGE_SQL = """
                bool_or(isfinite(property_value)) AS has_value
         FROM done JOIN calc_properties ON id = calculation_id GROUP BY ALL),
     grid AS (
-        SELECT calculation_type, unnest((SELECT list(DISTINCT name) FROM delivered)) AS property_name,
+        SELECT calculation_type,
+               unnest((SELECT list(DISTINCT name) FROM delivered)) AS property_name,
                n_calculations
         FROM (SELECT calculation_type, count(*) AS n_calculations FROM done GROUP BY ALL))
-    SELECT grid.*, count(*) FILTER (has_value) AS n_with_value, count(*) FILTER (n > 1) AS n_repeated,
+    SELECT grid.*, count(*) FILTER (has_value) AS n_with_value,
+           count(*) FILTER (n > 1) AS n_repeated,
            n_with_value / n_calculations AS coverage
     FROM grid LEFT JOIN delivered
         ON type IS NOT DISTINCT FROM calculation_type AND name = property_name
@@ -113,7 +115,7 @@ DAILY_BACKLOG_SQL = f"""
                if({sql.TERMINAL}, greatest(began, completion_time::DATE), NULL) AS ended
         FROM calculations WHERE submission_time IS NOT NULL),
     days AS (
-        SELECT unnest(generate_series(min(began), max(greatest(began, ended)), INTERVAL 1 DAY))::DATE
+        SELECT unnest(range(min(began), max(greatest(began, ended)) + 1, INTERVAL 1 DAY))::DATE
                AS day
         FROM jobs)
     SELECT day, (SELECT count(*) FROM jobs WHERE began = day) AS submitted,

@@ -78,6 +78,21 @@ def store_after_merging(documents: str) -> str:
             FROM merged LEFT JOIN merged_values ON id = calculation_id)"""
 
 
+def summary_of(calculations: str, properties: str) -> str:
+    """The one-row summary of a store."""
+    return f"""
+    SELECT count(*) AS total, count(*) FILTER (status = 'COMPLETED') AS completed,
+           count(*) FILTER (status IN ('FAILED', 'ERROR')) AS failed,
+           count(*) FILTER (NOT {TERMINAL}) AS pending,
+           (SELECT count(*) FROM {properties}) AS property_rows,
+           (list(id ORDER BY completion_time DESC NULLS LAST, id)
+               FILTER (status = 'COMPLETED'))[:5] AS recent_ids,
+           CASE WHEN count(*) FILTER (status = 'COMPLETED') > 0 THEN (
+               SELECT coalesce(string_agg(DISTINCT property_name, ', ' ORDER BY property_name), '')
+               FROM {properties}) END AS property_names
+    FROM {calculations}"""
+
+
 def standard(name: str, units: str = "eV", aggregate: str = "max") -> str:
     """An aggregate over the finite values with one name and unit label."""
     return (
@@ -136,7 +151,7 @@ STRUCTURES = f"""{NAMED_ATOMS},
     formulas AS (
         SELECT mol_id, string_agg(symbol || if(n > 1, n::VARCHAR, ''), ''
                                   ORDER BY symbol <> 'C', symbol <> 'H', symbol) AS formula
-        FROM (SELECT mol_id, symbol, count(*) AS n FROM named_atoms GROUP BY ALL) GROUP BY mol_id)"""
+        FROM (SELECT mol_id, symbol, count(*) AS n FROM named_atoms GROUP BY ALL) GROUP BY ALL)"""
 
 POLLS = f"""
     polls AS (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chemledger.operators import statistics
+from chemledger.operators import outliers, statistics
 from chemledger.plans.analyze import write_property_report
 from chemledger.schemas import CALCULATIONS, PROPERTIES
 from chemledger.sources.ledger import Ledger
@@ -42,7 +42,8 @@ PROPERTY_HISTOGRAMS_SQL = f"""
         FROM finite JOIN spans USING (property_name) GROUP BY ALL)
     SELECT property_name, bin::INT AS bin, low + bin * (high - low) / 30 AS bin_low,
            low + (bin + 1) * (high - low) / 30 AS bin_high, coalesce(n, 0) AS n
-    FROM (SELECT *, unnest(range(30)) AS bin FROM spans) LEFT JOIN counts USING (property_name, bin)"""
+    FROM (SELECT *, unnest(range(30)) AS bin FROM spans)
+    LEFT JOIN counts USING (property_name, bin)"""
 
 
 def property_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def approx_property_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suspicious values that lie far from the rest of their property."""
-    return statistics.property_outliers(read_table(spark, data_dir, PROPERTIES))
+    return outliers.property_outliers(read_table(spark, data_dir, PROPERTIES))
 
 
 PROPERTY_OUTLIERS_SQL = f"""
@@ -107,13 +108,13 @@ PROPERTY_OUTLIERS_SQL = f"""
 
 def clipped_property_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property's statistics once values beyond three deviations are repeatedly dropped."""
-    return statistics.clipped_property_stats(read_table(spark, data_dir, PROPERTIES))
+    return outliers.clipped_property_stats(read_table(spark, data_dir, PROPERTIES))
 
 
 CLIPPED_PROPERTY_STATS_SQL = (
     f"""
     WITH {_FINITE},
-    kept0 AS (SELECT property_name, units, property_value AS v, []::BIGINT[] AS sizes FROM finite)"""
+    kept0 AS (SELECT *, property_value AS v, []::BIGINT[] AS sizes FROM finite)"""
     + "".join(
         f""", kept{step + 1} AS (
         SELECT * REPLACE (list_append(sizes, count(*) OVER same) AS sizes) FROM kept{step}

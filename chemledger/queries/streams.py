@@ -67,7 +67,7 @@ def stream_job_states(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_JOB_STATES_SQL = f"""
     WITH {sql.POLLS}
     SELECT job_id, status, seq, polled_at,
-           (SELECT count(*) FROM polls p WHERE p.job_id = e.job_id AND p.seq < e.seq) AS polls_before
+           (SELECT count(*) FROM polls WHERE job_id = e.job_id AND seq < e.seq) AS polls_before
     FROM endings e"""
 
 

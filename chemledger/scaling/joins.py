@@ -1,4 +1,4 @@
-"""Joining per-group facts back to the rows of their groups."""
+"""Joins in which one side is likely to be far smaller than the other, but need not be."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chemledger.session import configure, materialize_counted
+from chemledger.session import configure, materialize
 
 # Rows of a key and a few numbers; this many come to some tens of megabytes.
 BROADCAST_ROWS = 250_000
@@ -18,8 +18,17 @@ def broadcast_if_small(facts: DataFrame) -> DataFrame:
 
     Adaptive execution would come to the same choice, but after shuffling the large side.
     """
-    facts, rows = materialize_counted(facts)
-    return F.broadcast(facts) if rows <= BROADCAST_ROWS else facts
+    facts = materialize(facts)
+    return F.broadcast(facts) if facts.count() <= BROADCAST_ROWS else facts
+
+
+def matching(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs among some changes.
+
+    Put before an outer or anti join, which cannot broadcast the changes, this lets Spark pick the
+    rows out while scanning if it finds the changes small. If not, both joins share one shuffle.
+    """
+    return table.join(changes.select(key).distinct(), key, "left_semi")
 
 
 def join_groups(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chemledger.scaling.groups import by_group_size, spread_by
 from chemledger.scaling.joins import broadcast_if_small, join_groups
-from chemledger.session import materialize, shuffle_partitions
 
 # A visiting member pairs with the residents of its cell, but not with other visitors.
 VISITOR = "_visitor"
@@ -27,7 +28,8 @@ _SIDE, _BOTH, _LEFT, _RIGHT = "_side", 0, 1, 2
 
 WHOLE_GROUP_LIMIT = 2048
 BLOCK_SIZE = 512
-_PAIRS_PER_CHUNK = 1 << 16
+# A kernel gets units with about this many pairs at a time, which stay in the processor's cache.
+_PAIRS_PER_CHUNK = 1 << 14
 
 
 def index_ranges(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +67,13 @@ class Pairs:
         """The later row of each pair."""
         return self._pairs[1]
 
+    def sides(self) -> tuple[slice, slice]:
+        """For a single unit, the two runs of rows that pair up; the same twice for one block."""
+        split = self._begin[0]
+        if split == 1 and (self._begin[1:] < self.size).any():
+            return slice(0, self.size), slice(0, self.size)
+        return slice(0, split), slice(split, self.size)
+
     def __getitem__(self, column: str) -> np.ndarray:
         """A column as NumPy, with NaN for a null number."""
         return self.rows[column].to_numpy(zero_copy_only=False)
@@ -87,25 +96,26 @@ class Pairs:
 Kernel = Callable[[Iterator[Pairs]], Iterator[dict]]
 
 
-def by_group_size(
+def by_pair_count(
     rows: DataFrame,
     group: str,
     small: Callable[[DataFrame], DataFrame],
     large: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Applies ``small`` to the groups that fit one task and ``large`` to the others, if any."""
-    sizes = rows.groupBy(group).count()
-    oversized = sizes.where(F.col("count") > WHOLE_GROUP_LIMIT).select(group)
-    if oversized.isEmpty():
-        return small(rows)
-    oversized = broadcast_if_small(oversized)
-    of_large = materialize(rows.join(oversized, group, "left_semi"))
-    return small(rows.join(oversized, group, "left_anti")).unionByName(large(of_large))
+    """Applies ``small`` to the groups whose pairs fit one task and ``large`` to the others."""
+    return by_group_size(rows, [group], small, large, WHOLE_GROUP_LIMIT)
 
 
-def map_groups(rows: DataFrame, group: str, member: str, kernel: Kernel, schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame,
+    group: str,
+    member: str,
+    kernel: Kernel,
+    schema: str,
+    chunk_pairs: int = _PAIRS_PER_CHUNK,
+) -> DataFrame:
     """Runs a kernel over whole groups. If it looks at their pairs, they must be small ones."""
-    return _run(rows, [group], [member], kernel, schema)
+    return _run(rows, [group], [member], kernel, schema, chunk_pairs)
 
 
 def map_tiles(
@@ -123,7 +133,7 @@ def map_tiles(
     )
     draw = f"xxhash64({member})"
     tiled = (
-        join_groups(rows, broadcast_if_small(blocks.where("_home > 0")), cell)
+        join_groups(spread_by(rows, member), broadcast_if_small(blocks.where("_home > 0")), cell)
         .selectExpr(
             "*",
             f"if({VISITOR}, _home + pmod({draw}, _away), pmod({draw}, _home)) AS _block",
@@ -135,23 +145,23 @@ def map_tiles(
             f"if(_block = _partner, {_BOTH}, if(_block < _partner, {_LEFT}, {_RIGHT})) AS {_SIDE}",
         )
     )
-    return _run(tiled, [*cell, "_tile"], [_SIDE, member], kernel, schema)
-
-
-def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
-    """Partitions rows that are small in bytes but heavy in work, so Spark may not coalesce them."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+    return _run(tiled, [*cell, "_tile"], [_SIDE, member], kernel, schema, _PAIRS_PER_CHUNK)
 
 
 def _run(
-    rows: DataFrame, unit: Sequence[str], order: Sequence[str], kernel: Kernel, schema: str
+    rows: DataFrame,
+    unit: Sequence[str],
+    order: Sequence[str],
+    kernel: Kernel,
+    schema: str,
+    chunk_pairs: int,
 ) -> DataFrame:
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (chunk for rows in _whole_units(batches, unit) for chunk in _chunks(rows, unit))
-        for columns in kernel(chunks):
+        chunks = (_chunks(batch, unit, chunk_pairs) for batch in _whole_units(batches, unit))
+        for columns in kernel(chain.from_iterable(chunks)):
             yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
 
     return spread_by(rows, *unit).sortWithinPartitions(*unit, *order).mapInArrow(task, spark_schema)
@@ -181,15 +191,16 @@ def _whole_units(
         yield unfinished
 
 
-def _chunks(rows: pa.RecordBatch, unit: Sequence[str]) -> Iterator[Pairs]:
-    """Runs of whole units with few enough pairs to stay in the processor's cache."""
+def _chunks(rows: pa.RecordBatch, unit: Sequence[str], chunk_pairs: int) -> Iterator[Pairs]:
+    """Runs of whole units with about that many pairs; a unit with more comes alone."""
     edges = np.append(_unit_starts(rows, unit), rows.num_rows)
     end, begin = np.repeat(edges[1:], np.diff(edges)), np.arange(1, rows.num_rows + 1)
     if _SIDE in rows.schema.names:
         side = rows[_SIDE].to_numpy()
         on_right = np.repeat(np.add.reduceat(side == _RIGHT, edges[:-1]), np.diff(edges))
         begin = np.choose(side, (begin, end - on_right, end))
-    chunk_of_unit = np.cumsum(np.add.reduceat(end - begin, edges[:-1])) // _PAIRS_PER_CHUNK
+    pairs = np.add.reduceat(end - begin, edges[:-1])
+    chunk_of_unit = (np.cumsum(pairs) - pairs) // chunk_pairs + np.cumsum(pairs >= chunk_pairs)
     cuts = np.flatnonzero(np.diff(chunk_of_unit, prepend=-1, append=-1))
     for first, last in zip(cuts[:-1], cuts[1:]):
         low, high = edges[first], edges[last]

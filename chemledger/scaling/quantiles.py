@@ -1,9 +1,9 @@
 """Exact quantiles for groups of any size.
 
-Spark's exact ``percentile`` holds a group's values in one task. Here a sketch first brackets each
-wanted quantile. Moving every value outside the brackets onto a bracket's edge keeps the order, so
-the quantiles stay as they are, while all but a sliver of the group collapses into a few counts
-before the shuffle.
+Spark's exact ``percentile`` holds a group's values in one task. Where that would be too many, a
+sketch first brackets each wanted quantile. Moving every value outside the brackets onto a bracket's
+edge keeps the order, so the quantiles stay as they are, while all but a sliver of the group
+collapses into a few counts before the shuffle.
 """
 
 from __future__ import annotations
@@ -13,7 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chemledger.scaling.groups import all_groups_fit
 from chemledger.scaling.joins import broadcast_if_small, join_groups
+from chemledger.scaling.ranges import running_total
+from chemledger.session import materialize
 
 # The sketch misplaces a rank by at most 1/_ACCURACY of the group; brackets allow twice that.
 _ACCURACY = 10_000
@@ -45,23 +48,30 @@ def _counted_near(
     rows: DataFrame, group: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
     """The distinct values near the rising percents, with running and total counts."""
+    whole = Window.partitionBy(*group)
+    if all_groups_fit(rows, group):
+        return rows.select(
+            *group,
+            F.col(value).alias("value"),
+            F.count("*").over(whole.orderBy(value)).alias("so_far"),
+            F.count("*").over(whole).alias("total"),
+        )
     shares = [
         min(1.0, max(0.0, percent / 100 + side))
         for percent in percents
         for side in (-_MARGIN, _MARGIN)
     ]
     brackets = rows.groupBy(*group).agg(
-        F.percentile_approx(value, shares, _ACCURACY).alias("_edges")
+        F.percentile_approx(value, shares, _ACCURACY).alias("_edges"), F.count("*").alias("total")
     )
-    counts = (
+    counts = materialize(
         join_groups(rows, broadcast_if_small(brackets), group)
-        .groupBy(*group, _snapped(F.col(value), len(percents)).alias("value"))
+        .groupBy(*group, "total", _snapped(F.col(value), len(percents)).alias("value"))
         .agg(F.count("*").alias("n"))
     )
-    whole = Window.partitionBy(*group)
-    return counts.withColumns(
-        {"so_far": F.sum("n").over(whole.orderBy("value")), "total": F.sum("n").over(whole)}
-    )
+    if all_groups_fit(counts, group):
+        return counts.withColumn("so_far", F.sum("n").over(whole.orderBy("value")))
+    return running_total(counts, group, ["value"], F.col("n"), "so_far")
 
 
 def _snapped(value: Column, brackets: int) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from chemledger.session import shuffle_partitions
+from chemledger.functions.evaluation import with_once
+from chemledger.session import materialize, shuffle_partitions
 
 RANGE = "_range"
 _MIN_RANGE_ROWS = 20_000
@@ -32,17 +33,25 @@ class Ranges:
 
     def __init__(self, like: DataFrame, group: Sequence[str], order: Sequence[str]):
         self.group, self.order = list(group), list(order)
-        self._cuts, self._most_cuts = _draw_cuts(like.select(*self.group, *self.order))
+        keys = like.select(*self.group, *self.order)
+        self._drawn = _draw_cuts(keys)
+        as_array = F.lit(f"[{','.join(self._drawn)}]")
+        self._cuts = F.sort_array(F.from_json(as_array, ArrayType(keys.schema)))
+
+    @property
+    def crowded(self) -> bool:
+        """Whether rows with one and the same key, which no cut can part, overfill a range."""
+        return len(set(self._drawn)) < len(self._drawn)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Adds each row's range: the number of cuts below it, found by binary search."""
         key = F.struct(*self.group, *self.order)
-        strides = [1 << bit for bit in reversed(range(self._most_cuts.bit_length()))]
+        strides = [1 << bit for bit in reversed(range(len(self._drawn).bit_length()))]
         rows = rows.withColumn(RANGE, F.lit(0))
         for stride in strides:
             passed = F.get(self._cuts, F.expr(f"{RANGE} + {stride - 1}")) < key
             rows = rows.withColumn(RANGE, F.col(RANGE) + F.when(passed, stride).otherwise(0))
-        return rows
+        return with_once(rows, RANGE, F.col(RANGE))
 
     @property
     def window(self) -> WindowSpec:
@@ -86,16 +95,16 @@ class Ranges:
         return labelled.join(F.broadcast(small), place == F.col("_place"), "left").drop("_place")
 
 
-def _draw_cuts(keys: DataFrame) -> tuple[Column, int]:
-    """A sorted array of evenly spaced keys as a constant, and the most it can hold."""
+def _draw_cuts(keys: DataFrame) -> list[str]:
+    """Evenly spaced keys of a bounded sample, each as JSON."""
     rows = keys.count()
     most = min(_RANGES_PER_PARTITION * shuffle_partitions(keys.sparkSession), _MAX_RANGES)
     ranges = min(rows // _MIN_RANGE_ROWS + 2, most)
     sample = keys.sample(min(1.0, _SAMPLES_PER_RANGE * ranges / max(rows, 1)), seed=0)
-    spaced = f"transform(sequence(1L, {ranges - 1}), k -> get(s, int(k * size(s) div {ranges})))"
     ordered = sample.selectExpr("sort_array(collect_list(struct(*))) AS s")
-    (drawn,) = ordered.selectExpr(f"to_json(array_compact({spaced}))").collect()
-    return F.sort_array(F.from_json(F.lit(drawn[0]), ArrayType(keys.schema))), ranges - 1
+    cut = f"k -> to_json(get(s, int(k * size(s) div {ranges})))"
+    (drawn,) = ordered.selectExpr(f"transform(sequence(1L, {ranges - 1}), {cut})").collect()
+    return [key for key in drawn[0] if key is not None]
 
 
 def running_total(
@@ -106,14 +115,20 @@ def running_total(
     name: str,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Adds the sum of ``value`` over the group's rows up to and including each row."""
+    """Adds the sum of ``value`` over the group's rows up to and including each row.
+
+    ``like`` stands in for rows that are costly to read and have no two equal keys.
+    """
     ranges = Ranges(rows if like is None else like, group, order)
+    if like is None and ranges.crowded:
+        rows = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
+        ranges = Ranges(rows, group, [*order, "_copy"])
     labelled = ranges.label(rows)
     totals = ranges.summary(labelled, F.sum(value).alias("total"))
     carried = ranges.attach(labelled, totals, _before=F.sum("total").over(ranges.earlier))
     so_far = ranges.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = F.sum(value).over(so_far) + F.coalesce("_before", F.lit(0))
-    return carried.withColumn(name, total).drop(RANGE, "_before")
+    return carried.withColumn(name, total).drop(RANGE, "_before", "_copy")
 
 
 def row_numbers(

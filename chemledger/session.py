@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SETTINGS = {
     # Of repeated JSON keys the last counts; by default they make a document unreadable.
@@ -21,6 +23,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep the sketches of a few hundred properties in memory instead of sorting their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Result files are tiny and tables compress well, so a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # The JVM leaves longer generated methods uncompiled; beyond this Spark splits them up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams forget nothing, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,7 +50,8 @@ def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
         SparkSession.builder.master(f"local[{cores}]")
         .appName("chemledger")
         .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", "8")
+        .config(PARTITIONS_SETTING, "8")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -60,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="chemledger-")
     if context.getCheckpointDir() is None:
@@ -79,12 +86,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows, which is taken on the way."""
-    seen = Observation()
-    return materialize(rows.observe(seen, F.count("*").alias("n"))), seen.get.get("n", 0)
-
-
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A handful of computed rows, such as a model's weights, as a constant of the plan."""
     struct = StructType.fromDDL(schema)
@@ -99,5 +100,25 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Partitions for a shuffle that Spark will not resize; on one machine its cores by default."""
+    if _is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Gives a setting of the session another value for the length of the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

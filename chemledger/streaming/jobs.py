@@ -11,11 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chemledger.functions.documents import member, string_of
 from chemledger.functions.numbers import is_finite
-from chemledger.functions.status import COMPLETED, is_completed, is_terminal
+from chemledger.functions.status import COMPLETED, is_completed
 from chemledger.functions.times import seconds_between
-from chemledger.operators.polling import may_mention, terminal_responses, with_status
+from chemledger.operators.polling import (
+    first_terminal,
+    may_mention,
+    terminal_responses,
+    with_status,
+)
 from chemledger.operators.results import extract_properties
 from chemledger.operators.statistics import named
+from chemledger.scaling.joins import broadcast_if_small, matching
 from chemledger.schemas import Table
 from chemledger.session import materialize
 from chemledger.sources.ledger import Commit
@@ -48,32 +54,22 @@ def stream_job_states(responses: DataFrame, root: str, every: str | None = None)
     """
 
     def handle(commit: Commit, batch: DataFrame) -> None:
+        finished = matching(commit.ledger.read(FINISHED_JOBS), batch, "job_id")
         waiting = commit.ledger.read(WAITING_JOBS)
-        polls = materialize(
-            with_status(batch)
-            .select("job_id", "seq", F.when(is_terminal(), F.struct("seq", "status", "polled_at")))
-            .toDF("job_id", "seq", "ending")
-            .join(commit.ledger.read(FINISHED_JOBS).select("job_id"), "job_id", "left_anti")
-            .join(waiting, "job_id", "left")
-            .where("last_seq IS NULL OR seq > last_seq")
-        )
-        ends = polls.groupBy("job_id").agg(F.min("ending.seq").alias("end_seq"))
+        endings = broadcast_if_small(first_terminal(batch, "polled_at"))
         jobs = materialize(
-            polls.join(ends, "job_id")
-            .where("end_seq IS NULL OR seq <= end_seq")
-            .select("job_id", "seq", "ending", "polls")
-            .distinct()
-            .groupBy("job_id")
-            .agg(
-                F.expr("min(ending) AS ending"),
-                F.expr("max(seq) AS last_seq"),
-                F.expr("coalesce(max(polls), 0) + count_if(ending IS NULL) AS polls"),
-            )
+            batch.select("job_id", "seq")
+            .join(finished.select("job_id"), "job_id", "left_anti")
+            .join(waiting, "job_id", "left")
+            .join(endings.selectExpr("job_id", "seq AS end_seq"), "job_id", "left")
+            .where("(last_seq IS NULL OR seq > last_seq) AND (end_seq IS NULL OR seq <= end_seq)")
+            .groupBy("job_id", "polls", F.expr("end_seq IS NOT NULL").alias("ended"))
+            .agg(F.max("seq").alias("last_seq"), F.count_distinct("seq").alias("new_polls"))
+            .selectExpr("job_id", "ended", "last_seq", "coalesce(polls, 0) + new_polls AS polls")
         )
-        ended = jobs.where("ending IS NOT NULL")
-        commit.append(FINISHED_JOBS, ended.selectExpr("job_id", "ending.*", "polls AS polls_before"))
-        still_waiting = jobs.where("ending IS NULL").drop("ending")
-        commit.upsert(WAITING_JOBS, still_waiting, keys=jobs.select("job_id"))
+        counts = jobs.selectExpr("job_id", "polls - 1 AS polls_before")
+        commit.append(FINISHED_JOBS, endings.join(counts, "job_id"))
+        commit.upsert(WAITING_JOBS, jobs.where("NOT ended").drop("ended"), jobs.select("job_id"))
 
     return start(responses, root, "job_states", handle, every)
 
@@ -98,15 +94,18 @@ def stream_screen_hits(
     )
     gaps = named(extract_properties(documents, ["job_id", "seq", "smiles"]), "band_gap")
     hits = gaps.where(is_finite("property_value") & (F.col("property_value") > above))
-    known = calculations.where(is_completed()).selectExpr("smiles", "true AS is_known").distinct()
 
     def handle(commit: Commit, batch: DataFrame) -> None:
-        announced = (
+        firsts = materialize(
             batch.groupBy("job_id")
             .agg(F.expr("min(struct(seq, smiles, property_value AS band_gap)) AS first"))
             .select("job_id", "first.*")
-            .join(commit.ledger.read(SCREEN_HITS).select("job_id"), "job_id", "left_anti")
-            .join(known, "smiles", "left")
+        )
+        earlier = matching(commit.ledger.read(SCREEN_HITS), firsts, "job_id")
+        known = matching(calculations.where(is_completed()), firsts, "smiles")
+        announced = (
+            firsts.join(earlier, "job_id", "left_anti")
+            .join(known.selectExpr("smiles", "true AS is_known").distinct(), "smiles", "left")
             .withColumn("is_new_molecule", F.expr("if(smiles IS NULL, NULL, is_known IS NULL)"))
         )
         commit.append(SCREEN_HITS, announced.drop("is_known"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chemledger.schemas import Table
+from chemledger.session import PARTITIONS_SETTING, setting, shuffle_partitions
 from chemledger.sources.ledger import Commit, Ledger
 
 
@@ -38,13 +39,10 @@ def start(
             commit.marks[name] = batch_no
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{Ledger(spark, root).root}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
+    # The first start fixes the number of state partitions for good.
+    with setting(spark, PARTITIONS_SETTING, shuffle_partitions(spark)):
+        return writer.start(checkpointLocation=f"{Ledger(spark, root).root}/_streams/{name}")
 
 
 def add_counts(commit: Commit, table: Table, increments: DataFrame) -> None:

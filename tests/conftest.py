@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from chemledger.scaling import pairs, ranges
+from chemledger.scaling import groups, pairs, ranges
 from chemledger.session import configure, local_session
 from chemledger.sources.ledger import Ledger
 from tests import odd_campaign
@@ -46,6 +46,7 @@ def tiny_ranges(monkeypatch):
 @pytest.fixture
 def tiny_groups(monkeypatch):
     """Treats a group of more than six members as too large for one task."""
+    monkeypatch.setattr(groups, "TASK_GROUP_ROWS", 6)
     monkeypatch.setattr(pairs, "WHOLE_GROUP_LIMIT", 6)
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 3)
 

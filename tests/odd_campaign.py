@@ -54,8 +54,9 @@ SMILES_LINES.append((BIG, 1, "CCO"))
 MOLECULES = [mol_id for mol_id, _, _ in SMILES_LINES]
 MOL_IDENTIFIERS = [(mol_id, _pick(["i1", "i2", "i9", "", None])) for mol_id in MOLECULES[::2]]
 
+_NUMBERS = [0, 1, 1, 5, 6, 6, 7, 8, 17, 35]
 ATOMS = [
-    (mol_id, 3 * k - 2, _pick([0, 1, 1, 5, 6, 6, 7, 8, 17, 35]), *(_random.random() * 4 for _ in "xyz"))
+    (mol_id, 3 * k - 2, _pick(_NUMBERS), *(_random.random() * 4 for _ in "xyz"))
     for mol_id in [*MOLECULES[6:55], 7777]
     for k in _random.sample(range(40), _pick([1, 2, 5, 9, 25]))
 ] + [

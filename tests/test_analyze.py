@@ -6,11 +6,12 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
-from chemledger.operators import correlation, history, screening, statistics, summaries
+from chemledger.operators import correlation, history, outliers, screening, statistics, summaries
 from chemledger.operators.export import flatten_export
 from chemledger.plans import analyze
 from chemledger.queries.molecules import DIVERSE_CANDIDATES_SQL, diverse_candidates
 from chemledger.queries.reports import EXPORT_COMPLETED_SQL
+from chemledger.scaling import groups
 from chemledger.schemas import CALCULATIONS, PROPERTIES
 from chemledger.sources.ledger import Ledger
 from chemledger.sources.tables import MissingStore, adopt_tables, read_table, read_tables
@@ -22,6 +23,7 @@ from tests.helpers import (
     data_dir,
     duck,
     frame,
+    write_parquet,
     written_files,
     written_json,
 )
@@ -51,12 +53,14 @@ def test_shares_take_exact_halves_to_the_even_digit(spark):
 
 def test_property_names_come_in_code_point_order(spark):
     properties = frame(spark, PROPERTIES, [(1, name) for name in ("b", "Δ", "B", "b", "a ")])
-    assert [row[0] for row in summaries.property_names(properties).collect()] == ["B", "a ", "b", "Δ"]
+    assert summaries.property_names(properties).collect() == [("B",), ("a ",), ("b",), ("Δ",)]
 
 
-def test_clipping_stops_after_ten_passes(spark):
+@pytest.mark.parametrize("task_rows", [10, 1000])
+def test_clipping_stops_after_ten_passes(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(groups, "TASK_GROUP_ROWS", task_rows)
     numbers = [0.0, 1.0] * 20 + [10.0**power for power in range(2, 16)]
-    clipped = statistics.clipped_property_stats(values(spark, "a", numbers))
+    clipped = outliers.clipped_property_stats(values(spark, "a", numbers))
     kept = numbers[:-10]
     assert_rows(clipped, [("a", None, 54, 44, 10, np.mean(kept), np.std(kept, ddof=1))])
 
@@ -70,6 +74,12 @@ def test_names_must_be_several_and_distinct_as_columns(spark, root):
         analyze.write_correlations(commit, properties, ["a"])
 
 
+def test_the_screen_finds_a_nan_in_a_file_of_small_values(spark, tmp_path):
+    write_parquet(tmp_path / "calc_properties.parquet", PROPERTIES, [(1, "a", NAN), (1, "a", 1.0)])
+    store = frame(spark, CALCULATIONS, [(1,)]), read_table(spark, tmp_path, PROPERTIES)
+    assert_rows(screening.screen_by_property(*store, "a", 2.0), [(1, None, None, NAN)])
+
+
 def test_the_whole_of_a_front_survives_ranges_and_ties(spark, tiny_ranges):
     points = [(x, x) for x in range(30)] * 2 + [(x, x + 1) for x in range(30)] + [(7, 7)] * 20
     properties = [
@@ -98,7 +108,8 @@ def test_estimated_quantiles_stand_near_their_places(spark):
     rows = statistics.approx_property_quantiles(read_table(spark, folder, PROPERTIES)).collect()
     assert len(rows) == 7 * len(ordered)
     for name, percentile, n, estimate in rows:
-        first, last = bisect_left(ordered[name], estimate) + 1, bisect_right(ordered[name], estimate)
+        first = bisect_left(ordered[name], estimate) + 1
+        last = bisect_right(ordered[name], estimate)
         assert n == len(ordered[name]) and first <= last
         assert first - 0.001 * n - 1 <= percentile * n / 100 <= last + 0.001 * n + 1
 

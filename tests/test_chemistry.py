@@ -92,7 +92,8 @@ def test_formulas_and_faults(spark):
 
 def test_bonds_follow_branches_and_rings(spark):
     (graph,) = toolkit_of(spark, ["N#CC(C(=O)F)(Cl)c1ccoc1c1ccoc1"]).graphs().collect()
-    chain = [(0, 1, 3), (1, 2, 1), (2, 3, 1), (3, 4, 2), (3, 5, 1), (2, 6, 1), (2, 7, 1), (11, 12, 1)]
+    singles = [(1, 2), (2, 3), (3, 5), (2, 6), (2, 7), (11, 12)]
+    chain = [(0, 1, 3), (3, 4, 2), *((a, b, 1) for a, b in singles)]
     rings = [(a + k, a + k + 1) for a in (7, 12) for k in range(4)] + [(7, 11), (12, 16)]
     hydrogens = [(atom, 17 + k, 1) for k, atom in enumerate([8, 9, 13, 14, 16])]
     expected = [(*bond, False) for bond in chain + hydrogens] + [(*b, 1.5, True) for b in rings]
@@ -103,7 +104,8 @@ def test_formulas_agree_with_those_of_the_sample_store(spark):
     def composition(formula: str) -> Counter:
         return Counter(re.findall(r"[A-Z*][a-z]?\d*|[+-]\d*", formula))
 
-    stored = read_table(spark, data_dir("sf0.01"), CALCULATIONS).dropna(subset=["smiles", "formula"])
+    stored = read_table(spark, data_dir("sf0.01"), CALCULATIONS)
+    stored = stored.dropna(subset=["smiles", "formula"])
     stored = stored.selectExpr("id AS mol_id", "smiles", "formula AS given")
     compared = Toolkit(stored).graphs().join(stored, "mol_id").select("formula", "given").collect()
     assert len(compared) > 2000

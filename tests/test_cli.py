@@ -24,7 +24,7 @@ def test_from_a_list_to_reports(spark, root, tmp_path, capsys):
     assert run("record", "--receipts", receipts) == "Queued: 3"
 
     answers = [document(0, properties={"band_gap": 6.5}), document(1, "FAILED", "N")]
-    write_parquet(responses, RESPONSES, [(job, job, at(9), body) for job, body in enumerate(answers)])
+    write_parquet(responses, RESPONSES, [(i, i, at(9), body) for i, body in enumerate(answers)])
     summary = run("check", "--responses", responses)
     assert "total 2 completed 1 failed 1" in summary and "still_queued 1" in summary
     assert "rejected 1" in run("outcomes")

@@ -26,7 +26,8 @@ def start_store(spark, root) -> None:
     with Ledger(spark, root).commit() as commit:
         commit.append(CALCULATIONS, frame(spark, CALCULATIONS, stored))
         commit.append(PROPERTIES, frame(spark, PROPERTIES, values))
-        commit.append(PENDING_JOBS, frame(spark, PENDING_JOBS, list(enumerate([6, 1, 2, 4, 3, 1, 6]))))
+        queued = list(enumerate([6, 1, 2, 4, 3, 1, 6]))
+        commit.append(PENDING_JOBS, frame(spark, PENDING_JOBS, queued))
 
 
 def test_a_pass_merges_archives_and_dequeues_despite_a_stop(spark, root, stop_at_commit):
@@ -53,7 +54,8 @@ def test_a_pass_merges_archives_and_dequeues_despite_a_stop(spark, root, stop_at
         assert_rows(ledger.read(PENDING_JOBS), [(0, 6), (3, 4), (6, 6)])
         assert_rows(ledger.read(QUARANTINE), [("response 5", 3, "gap", "unusable_string")])
         archived = collect.archived_answers(ledger).select("job_id", "body", "fetch_error")
-        assert_rows(archived, [(1, ANSWERS[1][3], None), (2, None, "timeout"), (3, ANSWERS[4][3], None)])
+        raw = [(1, ANSWERS[1][3], None), (2, None, "timeout"), (3, ANSWERS[4][3], None)]
+        assert_rows(archived, raw)
 
 
 def test_without_a_queue_nothing_changes_and_the_missing_store_is_reported(spark, root, caplog):

@@ -90,7 +90,7 @@ def test_property_entries(spark):
         ("flag", 0.0, None),
         ("twice", 3.0, None),
     ]
-    bare = {"bare": 2, "exponent": 1e3, "true": 1, "nan": NAN, "low": -INF, "huge": 1.23456789012e41}
+    bare = dict(bare=2, exponent=1e3, true=1, nan=NAN, low=-INF, huge=1.23456789012e41)
     assert_rows(
         results.extract_properties(documents, []),
         [(*row, False) for row in wrapped] + [(k, float(v), None, True) for k, v in bare.items()],
@@ -100,6 +100,14 @@ def test_property_entries(spark):
     assert unusable == {"list", "words", "padded", "suffix", "object"}
 
 
+def test_numbers_keep_every_digit(spark):
+    chance = random.Random(2)
+    numbers = {str(i): chance.uniform(-1, 1) * 10 ** chance.randint(-25, 25) for i in range(3000)}
+    files = frame(spark, RESULT_FILES, [("1.json", at(0), document(1, properties=numbers))])
+    values = results.extract_properties(results.file_documents(files))
+    assert_rows(values.select("property_name", "property_value"), numbers.items(), tolerance=0)
+
+
 def test_job_ids(spark):
     ids = {
         '"007"': 7,
@@ -112,7 +120,8 @@ def test_job_ids(spark):
     files = [(f"{i}/5.json", at(0), f'{{"job_id": {text}}}') for i, text in enumerate(ids)]
     judged = results.extract_calculations(frame(spark, RESULT_FILES, files))
     expected = [
-        (f"{i}/5.json", "bad_id" if job is None else "ok", job) for i, job in enumerate(ids.values())
+        (f"{i}/5.json", "bad_id" if job is None else "ok", job)
+        for i, job in enumerate(ids.values())
     ]
     assert_rows(judged.select("path", "verdict", "id"), expected)
 
@@ -143,4 +152,5 @@ def test_queue_file_entries(spark):
     files = frame(spark, RESULT_FILES, files)
     ids = ["5", "6", "-7", "123456789012345678901234567890", None, None, None, "", None, None, "5"]
     assert_rows(queue.queue_file_entries(files).drop("path"), enumerate(ids))
-    assert_rows(queue.corrupt_queue_files(files), [(f"{i}/pending_jobs.json",) for i in range(1, 8)])
+    corrupt = [(f"{i}/pending_jobs.json",) for i in range(1, 8)]
+    assert_rows(queue.corrupt_queue_files(files), corrupt)

@@ -4,12 +4,14 @@ import numpy as np
 
 from chemledger.operators import forces, geometry, structures
 from chemledger.schemas import ATOMS, ELEMENTS
+from chemledger.session import setting
 from tests import odd_campaign
 from tests.helpers import assert_rows, frame
 
 
 def test_forces_worked_out_by_hand(spark):
-    along_x = [(1, 1, 0.0), (1, 8, 2.0), (2, 1, 0.0), (2, 1, 0.05), (3, 6, 1.0), (3, 6, 1.0), (4, 9, 5.0)]
+    apart, close = [(1, 1, 0.0), (1, 8, 2.0)], [(2, 1, 0.0), (2, 1, 0.05)]
+    along_x = [*apart, *close, (3, 6, 1.0), (3, 6, 1.0), (4, 9, 5.0)]
     atoms = [(mol_id, i, number, x, 0.0, 0.0) for i, (mol_id, number, x) in enumerate(along_x)]
     found = forces.pairwise_repulsion(frame(spark, ATOMS, atoms)).select("atom_idx", "fx", "fy")
     assert_rows(found, [(i, fx, 0) for i, fx in enumerate([-2, 2, -100, 100, 0, 0, 0])])
@@ -42,8 +44,5 @@ def test_a_molecule_of_thousands_of_atoms_equals_brute_force(spark):
 def test_molecules_that_span_arrow_batches_stay_whole(spark):
     atoms = frame(spark, ATOMS, odd_campaign.ATOMS)
     expected = forces.pairwise_repulsion(atoms).collect()
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
-    try:
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 4):
         assert_rows(forces.pairwise_repulsion(atoms), expected, tolerance=0)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

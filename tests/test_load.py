@@ -38,10 +38,15 @@ def folder(tmp_path):
 
 
 def quarantined(spark, root):
-    return Ledger(spark, root).read(QUARANTINE).select(file_name("source"), "property_name", "reason")
+    quarantine = Ledger(spark, root).read(QUARANTINE)
+    return quarantine.select(file_name("source"), "property_name", "reason")
 
 
-UNREADABLE = [("3.json", None, "corrupt"), ("4.json", None, "corrupt"), ("five.json", None, "bad_id")]
+UNREADABLE = [
+    ("3.json", None, "corrupt"),
+    ("4.json", None, "corrupt"),
+    ("five.json", None, "bad_id"),
+]
 
 
 def test_every_json_file_is_read_once_with_its_time(spark, folder):
@@ -50,7 +55,7 @@ def test_every_json_file_is_read_once_with_its_time(spark, folder):
     assert_rows(files.where("path LIKE '%/1.json'").select("modified_at"), [(at(10),), (at(20),)])
 
 
-def test_a_folder_load_is_the_same_after_a_stop_and_when_repeated(spark, root, folder, stop_at_commit):
+def test_a_load_is_the_same_after_a_stop_and_when_repeated(spark, root, folder, stop_at_commit):
     stop_at_commit()
     with pytest.raises(Stopped):
         load.load_result_files(spark, root, read_results(spark, folder))

@@ -20,7 +20,8 @@ from tests.helpers import assert_matches_sql, assert_rows, data_dir, duck, frame
 PROFILES = f"""
     WITH {sql.MEASUREMENTS}
     SELECT smiles, {sql.standard("band_gap", "eV", "avg")},
-           {sql.standard("formation_energy", "eV", "avg")}, {sql.standard("dipole_moment", "D", "avg")}
+           {sql.standard("formation_energy", "eV", "avg")},
+           {sql.standard("dipole_moment", "D", "avg")}
     FROM measurements GROUP BY smiles
     HAVING band_gap + formation_energy + dipole_moment IS NOT NULL ORDER BY smiles"""
 HELD_OUT = "length(smiles) % 5 = 0"
@@ -39,7 +40,8 @@ def test_band_gaps_beat_the_mean_on_held_out_molecules(spark):
     rows = models.predict_band_gap(spark, data_dir("sf0.1")).toPandas()
     test, mean = rows[rows.role == "test"], rows[rows.role == "train"].band_gap.mean()
     assert len(test) > 1000 and np.isfinite(rows.predicted).all()
-    assert np.linalg.norm(test.predicted - test.band_gap) < 0.55 * np.linalg.norm(test.band_gap - mean)
+    error, of_mean = (np.linalg.norm(guess - test.band_gap) for guess in (test.predicted, mean))
+    assert error < 0.55 * of_mean
 
 
 def test_failed_jobs_get_the_higher_risks(spark):
@@ -53,7 +55,8 @@ def test_failed_jobs_get_the_higher_risks(spark):
 def test_turnarounds_beat_the_median_on_held_out_molecules(spark):
     rows = models.predict_turnaround(spark, data_dir("sf0.1")).toPandas()
     test, median = rows[rows.role == "test"], rows[rows.role == "train"].seconds.median()
-    errors = [np.abs(np.log(guess / test.seconds)).mean() for guess in (test.predicted_seconds, median)]
+    guesses = (test.predicted_seconds, median)
+    errors = [np.abs(np.log(guess / test.seconds)).mean() for guess in guesses]
     assert len(test) > 1000 and (rows.predicted_seconds > 0).all() and errors[0] < 0.6 * errors[1]
 
 
@@ -64,7 +67,8 @@ def test_labels_and_roles(spark, odd_dir):
             SELECT smiles, {sql.standard("band_gap", "eV", "avg")} FROM measurements
             GROUP BY smiles HAVING band_gap IS NOT NULL)
         SELECT smiles, {role("band_gap", "new")}, band_gap FROM gaps
-        FULL JOIN (SELECT DISTINCT smiles FROM screened WHERE reject_reason IS NULL) USING (smiles)"""
+        FULL JOIN (SELECT DISTINCT smiles FROM screened WHERE reject_reason IS NULL)
+        USING (smiles)"""
     assert_matches_sql(models.predict_band_gap(spark, odd_dir).drop("predicted"), odd_dir, gaps)
     jobs = f"""(
         SELECT *, if({sql.TERMINAL}, status <> 'COMPLETED', NULL) AS failed,
@@ -97,7 +101,8 @@ def test_a_saved_model_scores_without_training(spark, root, odd_dir):
 
 
 def test_without_failures_the_risk_is_small_and_equal(spark):
-    jobs = frame(spark, CALCULATIONS, [(n, "C" * n, None, None, "dft", "COMPLETED") for n in (1, 2)])
+    rows = [(n, "C" * n, None, None, "dft", "COMPLETED") for n in (1, 2)]
+    jobs = frame(spark, CALCULATIONS, rows)
     assert_rows(predictions.predict_job_failure(jobs).select("risk"), [(0.25,), (0.25,)])
 
 
@@ -158,13 +163,16 @@ def test_equal_profiles_share_a_cluster_and_are_neighbours(spark):
 
 def test_principal_components_equal_numpy(spark, folder):
     columns = ", ".join(
-        f"max(property_value) FILTER (property_name = '{name}')" for name in profiles.MAIN_PROPERTIES
+        f"max(property_value) FILTER (property_name = '{name}')"
+        for name in profiles.MAIN_PROPERTIES
     )
     with duck(folder) as connection:
         statement = f"""SELECT {columns} FROM calc_properties WHERE isfinite(property_value)
             GROUP BY calculation_id"""
-        cases = np.array([row for row in connection.execute(statement).fetchall() if None not in row])
-    _, strengths, vectors = np.linalg.svd((cases - cases.mean(0)) / cases.std(0), full_matrices=False)
+        rows = connection.execute(statement).fetchall()
+    cases = np.array([row for row in rows if None not in row])
+    standardised = (cases - cases.mean(axis=0)) / cases.std(axis=0)
+    _, strengths, vectors = np.linalg.svd(standardised, full_matrices=False)
     expected = [
         (k + 1, name, x * np.sign(max(vector, key=abs)), strengths[k] ** 2 / cases.size, len(cases))
         for k, vector in enumerate(vectors)

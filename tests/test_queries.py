@@ -7,6 +7,7 @@ import inspect
 import pytest
 
 from chemledger.queries.catalog import all_queries
+from chemledger.session import setting
 from tests.helpers import assert_matches_sql, data_dir
 
 QUERIES = all_queries()
@@ -23,9 +24,8 @@ def plan_of(rows) -> str:
 
 @pytest.fixture
 def foreign_time_zone(spark):
-    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-    yield
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    with setting(spark, "spark.sql.session.timeZone", "America/St_Johns"):
+        yield
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -62,6 +62,10 @@ def test_runs_on_empty_tables(spark, empty_dir, name):
         "pair_distance_distribution",
         "molecule_fragments",
         "all_pair_correlations",
+        "repeat_agreement",
+        "clipped_property_stats",
+        "property_outliers",
+        "turnaround_percentiles",
     ],
 )
 def test_groups_too_large_for_a_task_give_the_same_result(spark, odd_dir, tiny_groups, name):

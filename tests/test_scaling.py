@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from chemledger.scaling import components, joins, neighbours, quantiles
 from chemledger.scaling.ranges import RANGE, Ranges, row_numbers, running_total
+from chemledger.session import setting
 from tests.helpers import assert_rows, frame
 
 
 def test_running_totals_cross_ranges(spark, tiny_ranges):
     chance = random.Random(1)
     rows = [
-        (chance.choice(["hot", "hot", None, f"g{chance.randrange(30)}"]), place, chance.randrange(9))
+        (chance.choice(["hot", "hot", None, f"g{place % 30}"]), place, chance.randrange(9))
         for place in chance.sample(range(-(10**12), 10**12), 500)
     ]
     totals, expected = Counter(), []
@@ -34,6 +35,7 @@ def test_running_totals_cross_ranges(spark, tiny_ranges):
 
 def test_equal_rows_get_different_numbers(spark, tiny_ranges):
     rows = frame(spark, "v double", [(1.0,)] * 40 + [(None,), (0.0,), (math.nan,)] * 5)
+    assert Ranges(rows, [], ["v"]).crowded
     assert_rows(row_numbers(rows, [], ["v"], "n").select("n"), [(n,) for n in range(1, 56)])
 
 
@@ -43,7 +45,9 @@ def test_a_hot_group_is_spread_evenly(spark):
     assert sizes.agg(F.max("count")).first()[0] < 50_000
 
 
-def test_quantiles_are_exact_though_the_sketch_is_not(spark):
+@pytest.mark.parametrize("task_rows", [5, 1000])
+def test_quantiles_are_exact_though_the_sketch_is_not(spark, monkeypatch, task_rows):
+    monkeypatch.setattr("chemledger.scaling.groups.TASK_GROUP_ROWS", task_rows)
     chance = random.Random(2)
     groups = {
         "hot": [chance.lognormvariate(0, 3) for _ in range(150_000)],
@@ -90,11 +94,8 @@ def test_components_of_chains_and_stars_that_no_task_sees_whole(spark, monkeypat
     chain = random.Random(3).sample(range(-(2**60), 2**60), 300)
     edges = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(600, 1200)), (5, 5)]
     expected = [pair for pair in smallest_reachable(edges).items() if pair[0] != pair[1]]
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
         found = components.connected_components(frame(spark, "a bigint, b bigint", edges))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert_rows(found, expected)
 
 

@@ -162,8 +162,10 @@ def test_ingest_follows_a_real_folder(spark, root, tmp_path):
     ledger = Ledger(spark, root)
     store = with_properties(*open_tables(ledger)).select("id", "smiles", "status", "property_value")
     assert_rows(store, [(1, "N", "COMPLETED", 3.0)])
-    assert_rows(ledger.read(FILE_ARCHIVE).select("content"), [(document(1, "FAILED", "N"),), (done,)])
-    assert_rows(ledger.read(QUARANTINE).select(file_name("source"), "reason"), [("3.json", "corrupt")])
+    archived = ledger.read(FILE_ARCHIVE).select("content")
+    assert_rows(archived, [(document(1, "FAILED", "N"),), (done,)])
+    quarantined = ledger.read(QUARANTINE).select(file_name("source"), "reason")
+    assert_rows(quarantined, [("3.json", "corrupt")])
 
 
 def test_a_table_file_with_an_old_time_is_not_skipped(spark, root, tmp_path):

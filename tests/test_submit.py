@@ -19,6 +19,7 @@ from chemledger.schemas import (
     SMILES_LINES,
     SUBMISSIONS,
 )
+from chemledger.session import setting
 from chemledger.sources.files import LINES_PER_RUN, read_smiles
 from chemledger.sources.ledger import Ledger
 from chemledger.sources.tables import adopt_tables, open_tables, read_tables
@@ -30,11 +31,8 @@ def test_lines_keep_their_order_however_the_files_are_split(spark, tmp_path):
     lines = [f"line {n}" if n % 7 else "" for n in range(1, 3001)]
     (tmp_path / "a.txt").write_text("\r\n".join(lines[:1000]) + "\r\n")
     (tmp_path / "b.txt").write_text("\n".join(lines[1000:]))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    try:
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 1500):
         read = read_smiles(spark, str(tmp_path), run_id=3)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_rows(read, [(3 * LINES_PER_RUN + n, 3, line) for n, line in enumerate(lines, 1)])
 
 
@@ -49,7 +47,8 @@ def test_text_files_become_requests_once(spark, root, tmp_path, stop_at_commit):
 
     filed = ledger.read(REQUESTS).select("run_id", "batch_no", "request.metadata.formula")
     assert_rows(filed, [(1, 1, "BF3"), (1, 2, "H2O"), (2, 1, "H2O")])
-    assert {path.parent.name for path in written_files(ledger, REQUESTS)} == {"run_id=1", "run_id=2"}
+    folders = {path.parent.name for path in written_files(ledger, REQUESTS)}
+    assert folders == {"run_id=1", "run_id=2"}
     faults = ledger.read(lists.IMPOSSIBLE_MOLECULES).drop("mol_id")
     assert_rows(faults, [("C(", "unbalanced_parentheses"), ("C1CC", "unclosed_ring")])
     assert [table.count() for table in open_tables(ledger)] == [0, 0]
@@ -58,7 +57,8 @@ def test_text_files_become_requests_once(spark, root, tmp_path, stop_at_commit):
 def test_requests_have_the_documented_shape_and_survive_a_restart(
     spark, root, odd_dir, stop_at_commit
 ):
-    inputs = (*read_tables(spark, odd_dir, SMILES_LINES, RUNS), submission.read_structures(spark, odd_dir))
+    structures = submission.read_structures(spark, odd_dir)
+    inputs = (*read_tables(spark, odd_dir, SMILES_LINES, RUNS), structures)
     stop_at_commit(2)
     with pytest.raises(Stopped):
         submit.submit_molecule_lists(spark, root, *inputs)
