@@ -59,7 +59,7 @@ class Toolkit:
     def _for_all(self, results: DataFrame, how: str = "inner") -> DataFrame:
         """Hands the one row computed for a SMILES to every molecule that has it.
 
-        Spark would judge these rows by the size of their text and might broadcast them.
+        Spark would estimate these rows from the size of their text and might broadcast them.
         """
         by_smiles = self._firsts.join(results.hint("merge"), "mol_id").drop("mol_id")
         return join_groups(self._molecules, by_smiles.hint("merge"), ["smiles"], how)

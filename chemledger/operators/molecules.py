@@ -9,6 +9,7 @@ from chemledger.functions.formulas import tally
 from chemledger.functions.smiles import heavy_atom_symbols, reject_reason
 from chemledger.functions.status import is_completed, is_failure
 from chemledger.functions.text import stripped
+from chemledger.scaling.groups import spread_if_narrow
 from chemledger.scaling.joins import join_groups
 from chemledger.scaling.ranges import RANGE, Ranges, row_numbers
 
@@ -93,16 +94,19 @@ def batch_progress(lines: DataFrame, runs: DataFrame, receipts: DataFrame) -> Da
     )
 
 
+def _heavy_atoms(molecules: DataFrame) -> DataFrame:
+    symbols = heavy_atom_symbols().alias("symbols")
+    return spread_if_narrow(molecules, "mol_id").select("mol_id", symbols)
+
+
 def written_compositions(molecules: DataFrame) -> DataFrame:
     """(mol_id, written): the heavy atoms that the SMILES spells out, as a ``tally``."""
-    symbols = molecules.select("mol_id", heavy_atom_symbols().alias("symbols"))
-    return symbols.select("mol_id", tally("symbols").alias("written"))
+    return _heavy_atoms(molecules).select("mol_id", tally("symbols").alias("written"))
 
 
 def element_counts(molecules: DataFrame) -> DataFrame:
-    """(mol_id, symbol, n) for the heavy atoms of each SMILES, without a shuffle."""
-    symbols = molecules.select("mol_id", heavy_atom_symbols().alias("symbols"))
-    return symbols.select("mol_id", F.inline(tally("symbols")))
+    """(mol_id, symbol, n) for the heavy atoms of each SMILES, counted within its row."""
+    return _heavy_atoms(molecules).select("mol_id", F.inline(tally("symbols")))
 
 
 def skip_known_molecules(

@@ -11,6 +11,7 @@ from chemledger.functions.documents import kind_of, member, members, string_of,
 from chemledger.functions.evaluation import with_once
 from chemledger.functions.text import file_name, without_suffix
 from chemledger.functions.times import parse_time
+from chemledger.scaling.groups import spread_if_narrow
 
 # How the files of a results folder are named.
 RESULT_SUFFIX = ".json"
@@ -61,8 +62,9 @@ def _with_fields(documents: DataFrame) -> DataFrame:
     return texts.withColumns({name: parse_time(F.col(name)) for name in times})
 
 
-def _judge(files: DataFrame, schema: str) -> DataFrame:
-    parsed = with_object(files.where(is_result_file()), "doc", F.col("content"), schema)
+def _with_verdict(files: DataFrame, schema: str) -> DataFrame:
+    candidates = spread_if_narrow(files, "path").where(is_result_file())
+    parsed = with_object(candidates, "doc", F.col("content"), schema)
     stated = F.col("doc.job_id")
     id_text = (
         F.when(F.col("doc").isNull(), None)
@@ -72,12 +74,12 @@ def _judge(files: DataFrame, schema: str) -> DataFrame:
         )
         .when(F.schema_of_variant(stated).isin("STRING", "BIGINT"), stated.cast("string"))
     )
-    judged = with_once(parsed, "id", F.regexp_extract(id_text, _JOB_ID, 0).try_cast("bigint"))
+    checked = with_once(parsed, "id", F.regexp_extract(id_text, _JOB_ID, 0).try_cast("bigint"))
     verdict = "CASE WHEN doc IS NULL THEN 'corrupt' WHEN id IS NULL THEN 'bad_id' ELSE 'ok' END"
-    judged = judged.withColumns(
+    checked = checked.withColumns(
         {"verdict": F.expr(verdict), "doc": F.expr("if(id IS NULL, NULL, doc)")}
     )
-    return _with_fields(judged).withColumn("status", string_of(F.col("doc.status")))
+    return _with_fields(checked).withColumn("status", string_of(F.col("doc.status")))
 
 
 def extract_calculations(files: DataFrame) -> DataFrame:
@@ -85,12 +87,12 @@ def extract_calculations(files: DataFrame) -> DataFrame:
 
     A document without a job id takes it from its file's name.
     """
-    return _judge(files, _HEADER_SCHEMA).select("path", "verdict", *CALCULATION_COLUMNS)
+    return _with_verdict(files, _HEADER_SCHEMA).select("path", "verdict", *CALCULATION_COLUMNS)
 
 
 def file_documents(files: DataFrame, *keep: str) -> DataFrame:
     """``extract_calculations`` with what a merge needs: ``version``, and ``properties`` as JSON."""
-    return _judge(files, RESULT_SCHEMA).select(
+    return _with_verdict(files, RESULT_SCHEMA).select(
         F.col("path").alias("source"),
         F.struct("modified_at", "path").alias("version"),
         "verdict",

@@ -116,8 +116,8 @@ def pareto_candidates(calculations: DataFrame, properties: DataFrame) -> DataFra
     bests = ranges.summary(labelled, F.min(trade_off).alias("best"))
     carried = ranges.attach(labelled, bests, best_before=F.min("best").over(ranges.earlier))
     so_far = ranges.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    judged = carried.withColumn("best", F.least("best_before", F.min(trade_off).over(so_far)))
-    return judged.where(trade_off == F.col("best")).select(candidates.columns)
+    compared = carried.withColumn("best", F.least("best_before", F.min(trade_off).over(so_far)))
+    return compared.where(trade_off == F.col("best")).select(candidates.columns)
 
 
 def diverse_candidates(calculations: DataFrame, properties: DataFrame, k: int = 20) -> DataFrame:
@@ -135,10 +135,10 @@ def diverse_candidates(calculations: DataFrame, properties: DataFrame, k: int =
         shortlist = _farthest_from(molecules, picks)
         if not shortlist:
             break
-        bar = _preference(shortlist[-1])
+        bar = _pick_order(shortlist[-1])
         while shortlist and len(picks) < k:
-            best = min(shortlist, key=_preference)
-            if _preference(best) > bar:
+            best = min(shortlist, key=_pick_order)
+            if _pick_order(best) > bar:
                 break
             picks.append(best)
             shortlist = [_after_pick(entry, best) for entry in shortlist if entry is not best]
@@ -156,7 +156,7 @@ def _farthest_from(molecules: DataFrame, picks: list[tuple]) -> list[tuple]:
     return unpicked.selectExpr("*", nearest).orderBy(F.desc("distance"), "smiles").take(_SHORTLIST)
 
 
-def _preference(entry: tuple) -> tuple[float, str]:
+def _pick_order(entry: tuple) -> tuple[float, str]:
     smiles, _, _, distance = entry
     return -distance, smiles
 

@@ -18,10 +18,10 @@ def extract_calculations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXTRACT_CALCULATIONS_SQL = f"""
-    WITH {sql.JUDGED_FILES}
+    WITH {sql.CHECKED_FILES}
     SELECT path, verdict, id, smiles, inchi, formula, calculation_type, status, submission_time,
            completion_time
-    FROM judged_files"""
+    FROM checked_files"""
 
 
 def extract_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def extract_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXTRACT_PROPERTIES_SQL = f"""
-    WITH {sql.JUDGED_FILES}
+    WITH {sql.CHECKED_FILES}
     SELECT path, property_name, id, property_value, units, is_bare
     FROM {sql.values_of("good_files")}"""
 
@@ -44,7 +44,7 @@ def load_result_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_RESULT_FOLDER_SQL = (
-    f"WITH {sql.JUDGED_FILES}, {sql.store_after_merging('good_files')} FROM flat_store"
+    f"WITH {sql.CHECKED_FILES}, {sql.store_after_merging('good_files')} FROM flat_store"
 )
 
 
@@ -55,7 +55,7 @@ def append_new_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPEND_NEW_RESULTS_SQL = f"""
-    WITH {sql.JUDGED_FILES},
+    WITH {sql.CHECKED_FILES},
     accepted AS (
         FROM good_files ANTI JOIN calculations USING (id)
         QUALIFY version = min(version) OVER (PARTITION BY id)),
@@ -74,10 +74,10 @@ def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_INTEGRITY_SQL = f"""
-    WITH {sql.JUDGED_FILES},
+    WITH {sql.CHECKED_FILES},
     ids AS (
         SELECT id FROM calculations
-        UNION ALL SELECT id FROM judged_files WHERE verdict <> 'corrupt')
+        UNION ALL SELECT id FROM checked_files WHERE verdict <> 'corrupt')
     SELECT if(id IS NULL, 'null_id', 'duplicate_id') AS kind, id, count(*) AS n
     FROM ids GROUP BY id HAVING id IS NULL OR count(*) > 1
     UNION ALL
@@ -93,7 +93,7 @@ def merge_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_CHANGE_REPORT_SQL = f"""
-    WITH {sql.JUDGED_FILES},
+    WITH {sql.CHECKED_FILES},
     newest AS (
         SELECT *, count(*) OVER (PARTITION BY id) AS n_files FROM good_files
         QUALIFY version = max(version) OVER (PARTITION BY id)),

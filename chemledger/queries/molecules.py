@@ -60,10 +60,10 @@ def pareto_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PARETO_CANDIDATES_SQL = f"""
     WITH {_CANDIDATES}
-    FROM candidates c WHERE NOT EXISTS (
-        FROM candidates o
-        WHERE o.band_gap >= c.band_gap AND o.formation_energy <= c.formation_energy
-        AND (o.band_gap > c.band_gap OR o.formation_energy < c.formation_energy))"""
+    FROM candidates
+    WINDOW wider AS (ORDER BY band_gap DESC GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY formation_energy = min(formation_energy) OVER (PARTITION BY band_gap)
+        AND coalesce(formation_energy < min(formation_energy) OVER wider, true)"""
 
 
 def diverse_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,7 +159,7 @@ POLLS = f"""
         FROM (SELECT DISTINCT *, {json_of("body")} AS doc FROM responses)),
     endings AS (FROM polls WHERE {TERMINAL} QUALIFY seq = min(seq) OVER (PARTITION BY job_id))"""
 
-JUDGED_FILES = rf"""
+CHECKED_FILES = rf"""
     parsed_files AS (
         SELECT *, string_split(path, '/')[-1] AS name, {json_of("content")} AS doc,
                CASE coalesce(json_type(doc, '$.job_id'), 'NULL') WHEN 'NULL' THEN name[:-6]
@@ -170,13 +170,13 @@ JUDGED_FILES = rf"""
         FROM result_files
         WHERE suffix(path, '.json') AND NOT suffix(path, '_submit.json')
           AND string_split(path, '/')[-1] <> 'pending_jobs.json'),
-    judged_files AS (
+    checked_files AS (
         SELECT *, {string_at("status")} AS status, {DOCUMENT_FIELDS}
         FROM (SELECT path, verdict, row_number() OVER (ORDER BY modified_at, path) AS version,
                      if(verdict = 'ok', id_text, NULL)::BIGINT AS id,
                      if(verdict = 'ok', doc, NULL) AS doc
               FROM parsed_files)),
-    good_files AS (FROM judged_files WHERE verdict = 'ok')"""
+    good_files AS (FROM checked_files WHERE verdict = 'ok')"""
 
 MEASUREMENTS = """
     measurements AS (

@@ -85,9 +85,9 @@ def rejected_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REJECTED_RESULTS_SQL = f"""
-    WITH {sql.JUDGED_FILES}
+    WITH {sql.CHECKED_FILES}
     SELECT path, id, NULL::VARCHAR AS property_name, verdict AS reason
-    FROM judged_files WHERE verdict <> 'ok'
+    FROM checked_files WHERE verdict <> 'ok'
     UNION ALL
     SELECT path, id, property_name, 'unusable_' || if(kind = 'VARCHAR', 'string', lower(kind))
     FROM {sql.entries_of("good_files")}
@@ -101,7 +101,7 @@ def upsert_calculations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPSERT_CALCULATIONS_SQL = f"""
-    WITH {sql.JUDGED_FILES}, {sql.store_after_merging("good_files")}
+    WITH {sql.CHECKED_FILES}, {sql.store_after_merging("good_files")}
     FROM merged SEMI JOIN good_files USING (id)"""
 
 
@@ -112,7 +112,7 @@ def replace_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPLACE_PROPERTIES_SQL = f"""
-    WITH {sql.JUDGED_FILES}, {sql.store_after_merging("good_files")}
+    WITH {sql.CHECKED_FILES}, {sql.store_after_merging("good_files")}
     FROM merged_values SEMI JOIN good_files ON id = calculation_id"""
 
 

@@ -29,7 +29,7 @@ def stream_ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_INGEST_RESULTS_SQL = f"""
-    WITH {sql.JUDGED_FILES}, {sql.store_after_merging(f"good_files WHERE {sql.TERMINAL}")}
+    WITH {sql.CHECKED_FILES}, {sql.store_after_merging(f"good_files WHERE {sql.TERMINAL}")}
     FROM flat_store"""
 
 

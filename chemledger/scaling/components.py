@@ -2,7 +2,7 @@
 
 Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), whose number of passes grows with the logarithm of the longest chain.
-Before each pass every task contracts the edges it holds, which saves most of the passes.
+Before each pass every task collapses the edges it holds, which saves most of the passes.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chemledger.scaling.joins import join_groups
 from chemledger.session import materialize
 
-_EDGES_PER_CONTRACTION = 2_000_000
+_EDGES_AT_ONCE = 2_000_000
 
 
 def smallest_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -41,19 +41,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.toDF("a", "b").where("a != b")
     links = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     while True:
-        links = links.hint("rebalance").mapInArrow(_contract, "node bigint, parent bigint")
+        links = links.hint("rebalance").mapInArrow(_collapse, "node bigint, parent bigint")
         links = materialize(links)
         if _only_stars(links):
             return links.toDF("node", "component")
         links = _small_star(_large_star(links))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch in batches:
         held.append(batch)
         count += batch.num_rows
-        if count >= _EDGES_PER_CONTRACTION:
+        if count >= _EDGES_AT_ONCE:
             yield _as_stars(pa.concat_batches(held))
             held, count = [], 0
     if count:

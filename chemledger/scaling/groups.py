@@ -1,4 +1,4 @@
-"""Telling the groups that fit one task from those that do not."""
+"""Sizing work for tasks: which groups fit one, and spreading heavy work over many."""
 
 from __future__ import annotations
 
@@ -43,3 +43,14 @@ def by_group_size(
 def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Partitions rows that are small in bytes but heavy in work, so Spark may not coalesce them."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+
+
+def spread_if_narrow(scan: DataFrame, key: str) -> DataFrame:
+    """Spreads a scan of a few small files over all cores, ahead of costly work on each row.
+
+    Such files may not split at all. A larger scan is parallel by itself and is left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
+        return scan
+    return scan.repartition(cores, key)

@@ -27,12 +27,6 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # The JVM leaves longer generated methods uncompiled; beyond this Spark splits them up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The streams forget nothing, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

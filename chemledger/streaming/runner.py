@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,15 @@ from chemledger.schemas import Table
 from chemledger.session import PARTITIONS_SETTING, setting, shuffle_partitions
 from chemledger.sources.ledger import Commit, Ledger
 
+# The streams forget nothing, so their state belongs on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start(
     stream: DataFrame,
@@ -40,8 +50,11 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    # The first start fixes the number of state partitions for good.
-    with setting(spark, PARTITIONS_SETTING, shuffle_partitions(spark)):
+    # A stream copies the session's settings as it starts. What the session has set itself wins.
+    defaults = STATE_SETTINGS | {PARTITIONS_SETTING: shuffle_partitions(spark)}
+    with ExitStack() as scope:
+        for key, value in defaults.items():
+            scope.enter_context(setting(spark, key, spark.conf.get(key, None) or value))
         return writer.start(checkpointLocation=f"{Ledger(spark, root).root}/_streams/{name}")
 
 

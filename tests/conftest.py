@@ -22,7 +22,7 @@ def root(tmp_path) -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     for table in INPUT_TABLES:
         write_parquet(folder / f"{table.name}.parquet", table, odd_campaign.ROWS[table.name])
@@ -30,7 +30,7 @@ def odd_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
+def empty_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
     for table in INPUT_TABLES:
         write_parquet(folder / f"{table.name}.parquet", table, [])

@@ -118,12 +118,12 @@ def test_job_ids(spark):
         **dict.fromkeys(['""', '" 1"', '"1\\n"', '"+1"', '"١"', "-1", "1.0", "1e2", "true", "[1]"]),
     }
     files = [(f"{i}/5.json", at(0), f'{{"job_id": {text}}}') for i, text in enumerate(ids)]
-    judged = results.extract_calculations(frame(spark, RESULT_FILES, files))
+    extracted = results.extract_calculations(frame(spark, RESULT_FILES, files))
     expected = [
         (f"{i}/5.json", "bad_id" if job is None else "ok", job)
         for i, job in enumerate(ids.values())
     ]
-    assert_rows(judged.select("path", "verdict", "id"), expected)
+    assert_rows(extracted.select("path", "verdict", "id"), expected)
 
 
 def test_times(spark):

@@ -90,7 +90,7 @@ def test_components_within_a_task(edges):
 
 
 def test_components_of_chains_and_stars_that_no_task_sees_whole(spark, monkeypatch):
-    monkeypatch.setattr(components, "_EDGES_PER_CONTRACTION", 1)
+    monkeypatch.setattr(components, "_EDGES_AT_ONCE", 1)
     chain = random.Random(3).sample(range(-(2**60), 2**60), 300)
     edges = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(600, 1200)), (5, 5)]
     expected = [pair for pair in smallest_reachable(edges).items() if pair[0] != pair[1]]
