@@ -123,6 +123,8 @@ def _screen(spark: SparkSession, args: Namespace) -> None:
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a store from existing Parquet tables without copying them."""
     adopt_tables(spark, args.root, args.tables, CALCULATIONS, PROPERTIES)
+    if args.queue:
+        print("Queued:", queue.import_queue_file(spark, args.root, args.queue).count())
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -176,7 +178,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_screen)
     option("--property", default="band_gap")
     option("--above", type=float, default=2.0)
-    command(_adopt)("--tables", required=True)
+    option = command(_adopt)
+    option("--tables", required=True, help="holds calculations and calc_properties as Parquet")
+    option("--queue", help="a pending_jobs.json to continue from")
     command(_compact)
     option = command(_query, root=False)
     option("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")

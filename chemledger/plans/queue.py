@@ -42,6 +42,14 @@ def read_pending(spark: SparkSession, path: str) -> DataFrame:
     return queue.queue_file_entries(read_file(spark, path))
 
 
+def import_queue_file(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Makes the job ids of a queue file the stored queue; entries that are no id are left out."""
+    entries = read_pending(spark, path).selectExpr(
+        "bigint(pos) AS pos", "try_cast(job_id AS bigint) AS job_id"
+    )
+    return write_pending(spark, root, entries.where("job_id IS NOT NULL"))
+
+
 def read_queue_files(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     """The entries of all queue files; the corrupt ones are reported in the quarantine."""
     corrupt = queue.corrupt_queue_files(files).selectExpr(

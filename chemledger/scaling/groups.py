@@ -11,7 +11,7 @@ from chemledger.scaling.joins import broadcast_if_small, join_groups
 from chemledger.session import materialize, shuffle_partitions
 
 # The most rows of one group that a task may hold for work that is linear in their number.
-TASK_GROUP_ROWS = 100_000
+TASK_GROUP_ROWS = 500_000
 
 
 def _oversized(rows: DataFrame, group: Sequence[str], limit: int | None) -> DataFrame:

@@ -27,7 +27,16 @@ def exact_percentiles(
     rows: DataFrame, group: Sequence[str], value: str, percents: dict[str, int]
 ) -> DataFrame:
     """For each group and named percent P, the smallest value that P percent do not exceed."""
-    counted = _counted_near(rows, group, value, sorted(percents.values()))
+    if all_groups_fit(rows, group):
+        whole = Window.partitionBy(*group)
+        counted = rows.select(
+            *group,
+            F.col(value).alias("value"),
+            F.count("*").over(whole.orderBy(value)).alias("so_far"),
+            F.count("*").over(whole).alias("total"),
+        )
+    else:
+        counted = _counted_near(rows, group, value, sorted(percents.values()))
     return counted.groupBy(*group).agg(
         *(
             F.expr(f"min(value) FILTER (WHERE 100 * so_far >= {percent} * total)").alias(name)
@@ -37,7 +46,7 @@ def exact_percentiles(
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's median; for an even number of values, the mean of the middle two."""
+    """Spark's ``median`` for when some group is known to be too large for it."""
     lower = F.expr("min(value) FILTER (WHERE 2 * so_far >= total)")
     upper = F.expr("min(value) FILTER (WHERE 2 * so_far > total)")
     median = F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2)
@@ -48,14 +57,6 @@ def _counted_near(
     rows: DataFrame, group: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
     """The distinct values near the rising percents, with running and total counts."""
-    whole = Window.partitionBy(*group)
-    if all_groups_fit(rows, group):
-        return rows.select(
-            *group,
-            F.col(value).alias("value"),
-            F.count("*").over(whole.orderBy(value)).alias("so_far"),
-            F.count("*").over(whole).alias("total"),
-        )
     shares = [
         min(1.0, max(0.0, percent / 100 + side))
         for percent in percents
@@ -70,7 +71,8 @@ def _counted_near(
         .agg(F.count("*").alias("n"))
     )
     if all_groups_fit(counts, group):
-        return counts.withColumn("so_far", F.sum("n").over(whole.orderBy("value")))
+        in_order = Window.partitionBy(*group).orderBy("value")
+        return counts.withColumn("so_far", F.sum("n").over(in_order))
     return running_total(counts, group, ["value"], F.col("n"), "so_far")
 
 

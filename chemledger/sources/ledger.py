@@ -29,7 +29,8 @@ from chemledger.sources.filesystem import FileSystem, literal_path
 # Upserts tag rows that hide the earlier rows of their key. A cleared key has no row of its own.
 _CHANGE, _PUT, _CLEAR = "_change", "put", "clear"
 _COMMIT = "commit_id"
-_PARALLEL_WRITES = 4
+_PARALLEL_WRITES = 6
+_MOST_COMMITS = 30
 
 
 class ConcurrentCommit(RuntimeError):
@@ -77,7 +78,7 @@ class Ledger:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it does not exist."""
-        return self._resolve(self._stored(table))
+        return _untagged(self._visible(self._stored(table)))
 
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table's written files, for tools other than Spark."""
@@ -99,7 +100,21 @@ class Ledger:
             for stored in self._tables.values():
                 parts = len(stored.commits) + bool(stored.adopted)
                 if stored.table.format == "parquet" and parts > 1:
-                    commit.replace(stored.table, self._resolve(stored))
+                    commit.replace(stored.table, self.read(stored.table))
+
+    def fold_recent(self) -> None:
+        """Joins the many small commits that a stream leaves, without rewriting a table's first."""
+        due = [
+            stored
+            for stored in self._tables.values()
+            if stored.table.format == "parquet" and len(stored.commits) > _MOST_COMMITS
+        ]
+        if due:
+            with self.commit() as commit:
+                for stored in due:
+                    recent = replace(stored, adopted=None, commits=stored.commits[1:])
+                    first = replace(stored, commits=stored.commits[:1])
+                    commit._write(first, self._visible(recent).drop(_COMMIT))
 
     def _publish(self, tables: dict[str, _Stored], marks: dict[str, int]) -> None:
         state = {"tables": {name: asdict(s) for name, s in tables.items()}, "marks": marks}
@@ -111,21 +126,20 @@ class Ledger:
     def _stored(self, table: Table) -> _Stored:
         return self._tables.get(table.name, _Stored(table))
 
-    def _resolve(self, stored: _Stored) -> DataFrame:
+    def _visible(self, stored: _Stored) -> DataFrame:
+        """The tagged rows that no later commit hides."""
         table = stored.table
-        rows = self._scan(table, stored.commits)
+        rows = written = self._scan(table, stored.commits)
         if stored.adopted:
             adopted = self.spark.read.schema(table.schema).parquet(literal_path(stored.adopted))
-            rows = rows.unionByName(
-                adopted.withColumn(_COMMIT, F.lit("")), allowMissingColumns=True
-            )
-        if stored.has_upserts:
-            hiding = self._scan(table, stored.commits).where(f"{_CHANGE} IS NOT NULL")
-            same_key = " AND ".join(f"newer.{name} = older.{name}" for name in table.key)
-            hidden = F.expr(f"{same_key} AND newer.{_COMMIT} > older.{_COMMIT}")
-            rows = _without_cleared(rows).alias("older")
-            rows = rows.join(hiding.alias("newer"), hidden, "left_anti")
-        return rows.drop(_CHANGE, _COMMIT)
+            adopted = adopted.withColumn(_COMMIT, F.lit(""))
+            rows = written.unionByName(adopted, allowMissingColumns=True)
+        if not stored.has_upserts:
+            return rows
+        hiding = written.where(f"{_CHANGE} IS NOT NULL")
+        same_key = " AND ".join(f"newer.{name} = older.{name}" for name in table.key)
+        hidden = F.expr(f"{same_key} AND newer.{_COMMIT} > older.{_COMMIT}")
+        return rows.alias("older").join(hiding.alias("newer"), hidden, "left_anti")
 
     def _scan(self, table: Table, commits: tuple[str, ...]) -> DataFrame:
         schema = table.schema + (f", {_CHANGE} string" if table.key else "") + f", {_COMMIT} string"
@@ -205,13 +219,12 @@ class Commit:
     def written(self, table: Table) -> DataFrame:
         """Waits for this commit's rows of a table and reads them back, to build on them."""
         self.writes[table.name].result()
-        rows = self.ledger._scan(table, (self._id,))
-        return (_without_cleared(rows) if table.key else rows).drop(_CHANGE, _COMMIT)
+        return _untagged(self.ledger._scan(table, (self._id,)))
 
     def read(self, table: Table) -> DataFrame:
         """Waits for this commit's rows of a table and reads the table as it is going to be."""
         self.writes[table.name].result()
-        return self.ledger._resolve(self.tables[table.name])
+        return _untagged(self.ledger._visible(self.tables[table.name]))
 
     def _stage(self, stored: _Stored) -> None:
         if stored.table.name in self.tables:
@@ -230,5 +243,7 @@ class Commit:
         self.writes[table.name] = self._pool.submit(save, self.ledger._folder(table, self._id))
 
 
-def _without_cleared(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{_CHANGE} IS DISTINCT FROM '{_CLEAR}'")
+def _untagged(rows: DataFrame) -> DataFrame:
+    if _CHANGE in rows.columns:
+        rows = rows.where(f"{_CHANGE} IS DISTINCT FROM '{_CLEAR}'")
+    return rows.drop(_CHANGE, _COMMIT)

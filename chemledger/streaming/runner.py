@@ -47,6 +47,7 @@ def start(
         with ledger.commit() as commit:
             handle(commit, rows)
             commit.marks[name] = batch_no
+        ledger.fold_recent()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)

@@ -188,3 +188,21 @@ def test_coordinates_keep_hands_sides_and_planes(spark):
     assert np.linalg.norm(nitrile[0] - nitrile[2]) == pytest.approx(2.65, abs=0.1)
     assert helium.shape == (1, 3)
     np.testing.assert_allclose(coordinates(spark, ["c1ccccc1"])[0], benzene, atol=1e-3)
+
+
+def test_damaged_and_very_long_lines_are_rejected_or_built_but_fail_nothing(spark):
+    chance = random.Random(6)
+    pieces = [*"CcNnOoSFH()[]=#/\\.:$12%@+-*", "", "Cl", "[Fe]", "[C@]", "[S@@]", "[nH]", "%10"]
+    texts = ["C" * 1000, "c1ccc(cc1)" * 60, "[Fe]" + "(F)" * 12]
+    # Damaged on purpose.
+    for text in [*FORMULAS, *FAULTS, *sum(SPELLINGS, [])] * 40:
+        place = chance.randrange(len(text))
+        texts.append(text[:place] + chance.choice(pieces) + text[place + chance.randrange(2) :])
+    toolkit = toolkit_of(spark, texts)
+
+    graphs = toolkit.graphs()
+    sound = graphs.where("reject_reason IS NULL").selectExpr("mol_id", "size(atoms)").collect()
+    assert graphs.count() == len(texts) and {(0, 3002), (1, 602), (2, 13)} < set(sound)
+    assert_rows(toolkit.identifiers().select("mol_id"), [row[:1] for row in sound])
+    placed = toolkit.conformers().where("abs(x) + abs(y) + abs(z) < 1e4")
+    assert_rows(placed.groupBy("mol_id").count(), sound)

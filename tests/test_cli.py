@@ -42,3 +42,11 @@ def test_a_query_by_name(spark, odd_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "recent_completed", "--tables", odd_dir, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 5
+
+
+def test_an_existing_store_and_queue_are_adopted_once(spark, root, odd_dir, tmp_path, capsys):
+    queue = tmp_path / "pending_jobs.json"
+    queue.write_text('["5", 6, "x", null]')
+    command = ["adopt", "--root", root, "--tables", odd_dir, "--queue", str(queue)]
+    assert main(command) == 0 and "Queued: 2" in capsys.readouterr().out
+    assert main(command) == 1 and "has rows already" in capsys.readouterr().err

@@ -15,19 +15,24 @@ PAIRS = Table("pairs", "k bigint, v string", key=("k",))
 NOTES = Table("notes: a/b*", "text string")
 
 
-def test_a_run_of_changes_equals_the_same_changes_to_a_list(spark, root, tmp_path):
+def test_a_run_of_changes_equals_the_same_changes_to_a_list(spark, root, tmp_path, monkeypatch):
+    monkeypatch.setattr("chemledger.sources.ledger._MOST_COMMITS", 2)
     chance, ledger = random.Random(3), Ledger(spark, root)
     expected = [(k, "base") for k in (0, 1, 1, 2, 3)]
     write_parquet(tmp_path / "base.parquet", PAIRS, expected)
     with ledger.commit() as commit:
         commit.adopt(PAIRS, str(tmp_path / "base.parquet"))
 
-    for step, kind in enumerate(["upsert", "append", "clear", "upsert", "compact", "clear"] * 2):
+    kinds = ["upsert", "clear", "append", "fold", "clear", "upsert", "fold", "compact"]
+    for step, kind in enumerate(kinds * 2):
         rows = [(chance.randrange(6), f"step {step}") for _ in range(3)]
         keys = {k for k, _ in rows} | ({chance.randrange(6)} if kind == "clear" else set())
         if kind == "compact":
             ledger.compact()
             assert len(ledger.folders(PAIRS)) == 1
+        elif kind == "fold":
+            ledger.fold_recent()
+            assert len(ledger.folders(PAIRS)) == 2
         elif kind == "append":
             with ledger.commit() as commit:
                 commit.append(PAIRS, frame(spark, PAIRS, rows))
