@@ -63,7 +63,7 @@ class _Graphs:
 
     def classes(self, colour: np.ndarray) -> np.ndarray:
         """For each atom, how many atoms of its molecule have its colour."""
-        apart = colour + _scramble(self.atoms.unit)
+        apart = _scramble(colour) + self.atoms.unit.astype(np.uint64)
         _, which, sizes = np.unique(apart, return_inverse=True, return_counts=True)
         return sizes[which]
 

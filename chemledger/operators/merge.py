@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chemledger.operators.results import CALCULATION_COLUMNS, VALUE_COLUMNS, extract_properties
+from chemledger.scaling.groups import left_join_many
 from chemledger.scaling.joins import matching
 
 # These are set when a job first enters the store and never change.
@@ -68,7 +69,7 @@ def refused_documents(documents: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def with_properties(calculations: DataFrame, properties: DataFrame) -> DataFrame:
     """Each calculation once for each of its property rows, or once with nulls if it has none."""
-    return calculations.join(properties.withColumnRenamed("calculation_id", "id"), "id", "left")
+    return left_join_many(calculations, properties.withColumnRenamed("calculation_id", "id"), "id")
 
 
 def check_integrity(

@@ -10,7 +10,7 @@ from chemledger.functions.status import is_terminal
 from chemledger.functions.text import file_name, folder_name, without_suffix
 from chemledger.operators.polling import first_terminal, terminal_responses, with_status
 from chemledger.operators.results import QUEUE_FILE, RECORD_SUFFIX, RESULT_SUFFIX
-from chemledger.scaling.joins import broadcast_if_small
+from chemledger.scaling.joins import broadcast_if_small, splittable
 from chemledger.scaling.ranges import row_numbers
 from chemledger.session import materialize
 
@@ -33,7 +33,8 @@ def enqueue_jobs(pending: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def reconcile_pending(pending: DataFrame, responses: DataFrame) -> DataFrame:
     """Marks each entry finished, with the answer that ended its job, or gives it a ``new_pos``."""
-    entries = materialize(pending.join(first_terminal(responses), "job_id", "left"))
+    endings = splittable(first_terminal(responses), "job_id")
+    entries = materialize(pending.join(endings, "job_id", "left"))
     entries = entries.selectExpr("pos", "job_id", "seq IS NOT NULL AS finished", "status", "seq")
     remaining = row_numbers(entries.where("NOT finished"), [], ["pos"], "new_pos")
     return remaining.unionByName(entries.where("finished"), allowMissingColumns=True)

@@ -12,6 +12,7 @@ from chemledger.functions.status import SUBMITTED
 from chemledger.functions.text import stripped
 from chemledger.functions.times import second_text
 from chemledger.operators.molecules import with_calc_type
+from chemledger.scaling.joins import splittable
 
 # The settings that each type of calculation is requested with. Other types have none.
 PARAMETERS = {
@@ -87,7 +88,7 @@ def accepted_jobs(receipts: DataFrame, lines: DataFrame, atoms: DataFrame) -> Da
     known = lines.join(atoms.select("mol_id").distinct(), "mol_id", "left_semi")
     return (
         receipts.where("job_id IS NOT NULL")
-        .join(known, "mol_id")
+        .join(splittable(known, "mol_id"), "mol_id")
         .groupBy("job_id")
         .agg(F.max(F.struct("submitted_at", "mol_id", "run_id", "line")).alias("latest"))
         .select(

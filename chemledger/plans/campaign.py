@@ -9,6 +9,8 @@ from chemledger.functions.status import is_terminal
 from chemledger.operators.requests import NO_STRUCTURE
 from chemledger.plans.collect import collect_results
 from chemledger.plans.submit import Structures, record_receipts, submit_molecule_lists
+from chemledger.scaling.groups import left_join_many
+from chemledger.scaling.joins import splittable
 from chemledger.schemas import HANDLED_LINES, RECEIPTS
 from chemledger.sources.ledger import Ledger
 from chemledger.sources.tables import open_tables
@@ -44,21 +46,18 @@ def campaign_report(ledger: Ledger) -> DataFrame:
         ),
     )
     statuses = calculations.where(is_terminal()).selectExpr("id AS job_id", "status")
-    outcomes = jobs.join(statuses, "job_id", "left").join(values, "job_id", "left")
+    results = splittable(statuses.join(values, "job_id", "left"), "job_id")
+    lines = left_join_many(ledger.read(HANDLED_LINES), jobs, "mol_id")
     outcome = f"""CASE WHEN skip_reason = '{NO_STRUCTURE}' THEN skip_reason
         WHEN skip_reason IS NOT NULL THEN 'rejected'
         WHEN job_id IS NULL THEN 'not_submitted'
         ELSE coalesce(status, 'pending') END"""
-    return (
-        ledger.read(HANDLED_LINES)
-        .join(outcomes, "mol_id", "left")
-        .selectExpr(
-            "mol_id",
-            "job_id",
-            "run_id",
-            "smiles",
-            f"{outcome} AS outcome",
-            "coalesce(n_properties, 0) AS n_properties",
-            *_REPORTED,
-        )
+    return lines.join(results, "job_id", "left").selectExpr(
+        "mol_id",
+        "job_id",
+        "run_id",
+        "smiles",
+        f"{outcome} AS outcome",
+        "coalesce(n_properties, 0) AS n_properties",
+        *_REPORTED,
     )

@@ -45,7 +45,8 @@ def append_new_results(spark: SparkSession, root: str, files: DataFrame) -> Data
         commit.append(PROPERTIES, values)
         faults = results.rejects(accepted.unionByName(documents.where("verdict != 'ok'")))
         commit.upsert(QUARANTINE, faults.unionByName(merge.refused_documents(documents, accepted)))
-    return merge.with_properties(accepted, commit.written(PROPERTIES)).selectExpr(
+    added = commit.written(PROPERTIES).withColumnRenamed("calculation_id", "id")
+    return accepted.join(added, "id", "left").selectExpr(
         *results.CALCULATION_COLUMNS, *results.VALUE_COLUMNS, "source AS path"
     )
 

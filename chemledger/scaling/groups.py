@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chemledger.scaling.joins import broadcast_if_small, join_groups
+from chemledger.scaling.joins import broadcast_if_small, join_groups, splittable
 from chemledger.session import materialize, shuffle_partitions
 
 # The most rows of one group that a task may hold for work that is linear in their number.
@@ -40,6 +40,18 @@ def by_group_size(
     return small(join_groups(rows, oversized, group, "left_anti")).unionByName(large(of_large))
 
 
+def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """A left outer join in which one parent may have more children than fit a task.
+
+    Spark splits only the left side of such a join, but either side of an inner one.
+    """
+    if all_groups_fit(children, [key]):
+        return parents.join(children, key, "left")
+    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    paired = splittable(parents, key).join(children, key)
+    return paired.unionByName(childless, allowMissingColumns=True)
+
+
 def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Partitions rows that are small in bytes but heavy in work, so Spark may not coalesce them."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)

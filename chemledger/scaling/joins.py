@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chemledger.functions.evaluation import with_once
 from chemledger.session import configure, materialize
 
 # Rows of a key and a few numbers; this many come to some tens of megabytes.
@@ -22,13 +23,23 @@ def broadcast_if_small(facts: DataFrame) -> DataFrame:
     return F.broadcast(facts) if facts.count() <= BROADCAST_ROWS else facts
 
 
+def splittable(facts: DataFrame, key: str) -> DataFrame:
+    """Readies one row a key for a join with rows among which that key may be hot.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle.
+    Facts that were just grouped or joined by the key would skip theirs, so this hides that from
+    the planner. A broadcast join is not affected.
+    """
+    return with_once(facts, key, F.col(key))
+
+
 def matching(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs among some changes.
 
     Put before an outer or anti join, which cannot broadcast the changes, this lets Spark pick the
-    rows out while scanning if it finds the changes small. If not, both joins share one shuffle.
+    rows out while scanning if it finds the changes small.
     """
-    return table.join(changes.select(key).distinct(), key, "left_semi")
+    return table.join(splittable(changes.select(key).distinct(), key), key, "left_semi")
 
 
 def join_groups(
@@ -36,7 +47,7 @@ def join_groups(
 ) -> DataFrame:
     """Adds to each row the columns of its group's row in ``facts``; null is a group like any other.
 
-    If the join shuffles, adaptive execution splits the partition of a hot group.
+    Null-safe keys give both sides a shuffle of their own, so the join is ``splittable`` as it is.
     """
     configure(rows.sparkSession)
     renamed = {name: f"_of_{name}" for name in group}

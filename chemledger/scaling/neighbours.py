@@ -69,11 +69,12 @@ def nearest_neighbours(
     """
     shifted = (F.col(a) + F.xxhash64(key, F.lit(a)) * (_JITTER / 2**63) for a in axes)
     located = points.select(
-        F.col(key).alias("key"), F.array(*axes).alias("true"), F.array(*shifted).alias("at")
+        F.col(key).alias("key"), F.array(*axes).alias("point"), F.array(*shifted).alias("at")
     )
     tree = _cell_tree(located, size)
     key_type = points.schema[key].dataType.simpleString()
-    placed = f"key {key_type}, true array<double>, at array<double>, cell bigint"
+    place = "point array<double>, at array<double>, cell bigint"
+    placed = f"key {key_type}, {place}"
     matched = f"key {key_type}, neighbours array<{key_type}>, distances array<double>"
 
     def to_home_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +89,7 @@ def nearest_neighbours(
         for batch in batches:
             point, cell = tree.reached(_matrix(batch["at"]), batch["radius"].to_numpy())
             away = cell != batch["cell"].to_numpy()[point]
-            visitors = batch.select(["key", "true", "at"]).take(point[away])
+            visitors = batch.select(["key", "point", "at"]).take(point[away])
             yield visitors.append_column("cell", pa.array(cell[away]))
 
     def search_away(cell: pa.Table) -> pa.Table:
@@ -98,9 +99,9 @@ def nearest_neighbours(
     at_home = materialize(
         located.mapInArrow(to_home_cells, placed)
         .groupBy("cell")
-        .applyInArrow(search_at_home, f"{matched}, {placed.split(', ', 1)[1]}, radius double")
+        .applyInArrow(search_at_home, f"{matched}, {place}, radius double")
     )
-    residents = at_home.select("key", "true", "at", "cell", "radius")
+    residents = at_home.select("key", "point", "at", "cell", "radius")
     away = (
         residents.mapInArrow(to_other_cells, placed)
         .withColumn("visiting", F.lit(True))
@@ -138,7 +139,7 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _match(queries: pa.Table, residents: pa.Table, k: int) -> tuple[dict, np.ndarray]:
     """Each query's ``k`` nearest residents, and how far the last is; infinite if fewer exist."""
     query, resident, radius = _search(_matrix(queries["at"]), _matrix(residents["at"]), k)
-    apart = _matrix(queries["true"].take(query)) - _matrix(residents["true"].take(resident))
+    apart = _matrix(queries["point"].take(query)) - _matrix(residents["point"].take(resident))
     offsets = np.searchsorted(query, np.arange(queries.num_rows + 1))
     keys = residents["key"].take(resident).combine_chunks()
     found = {

@@ -21,6 +21,7 @@ from urllib.parse import quote
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chemledger.schemas import Table
 from chemledger.session import configure, empty_frame
@@ -81,7 +82,7 @@ class Ledger:
         return _untagged(self._visible(self._stored(table)))
 
     def folders(self, table: Table) -> list[str]:
-        """The folders that hold the table's written files, for tools other than Spark."""
+        """Where other tools find the table's files. After upserts, ``compact`` it first."""
         return [self._folder(table, commit) for commit in self._stored(table).commits]
 
     @contextmanager
@@ -233,6 +234,8 @@ class Commit:
 
     def _write(self, stored: _Stored, rows: DataFrame, **options) -> None:
         table = stored.table
+        if set(rows.columns) - {_CHANGE} != set(StructType.fromDDL(table.schema).names):
+            raise ValueError(f"{table.name} does not have the columns {rows.columns}")
         self._stage(replace(stored, commits=(*stored.commits, self._id)))
         writer = rows.write.format(table.format).options(**options)
         if table.format == "json":

@@ -21,7 +21,7 @@ from chemledger.operators.polling import (
 )
 from chemledger.operators.results import extract_properties
 from chemledger.operators.statistics import named
-from chemledger.scaling.joins import broadcast_if_small, matching
+from chemledger.scaling.joins import broadcast_if_small, matching, splittable
 from chemledger.schemas import Table
 from chemledger.session import materialize
 from chemledger.sources.ledger import Commit
@@ -59,8 +59,8 @@ def stream_job_states(responses: DataFrame, root: str, every: str | None = None)
         endings = broadcast_if_small(first_terminal(batch, "polled_at"))
         jobs = materialize(
             batch.select("job_id", "seq")
-            .join(finished.select("job_id"), "job_id", "left_anti")
-            .join(waiting, "job_id", "left")
+            .join(splittable(finished, "job_id"), "job_id", "left_anti")
+            .join(splittable(waiting, "job_id"), "job_id", "left")
             .join(endings.selectExpr("job_id", "seq AS end_seq"), "job_id", "left")
             .where("(last_seq IS NULL OR seq > last_seq) AND (end_seq IS NULL OR seq <= end_seq)")
             .groupBy("job_id", "polls", F.expr("end_seq IS NOT NULL").alias("ended"))
@@ -103,9 +103,10 @@ def stream_screen_hits(
         )
         earlier = matching(commit.ledger.read(SCREEN_HITS), firsts, "job_id")
         known = matching(calculations.where(is_completed()), firsts, "smiles")
+        known = known.selectExpr("smiles", "true AS is_known").distinct()
         announced = (
             firsts.join(earlier, "job_id", "left_anti")
-            .join(known.selectExpr("smiles", "true AS is_known").distinct(), "smiles", "left")
+            .join(splittable(known, "smiles"), "smiles", "left")
             .withColumn("is_new_molecule", F.expr("if(smiles IS NULL, NULL, is_known IS NULL)"))
         )
         commit.append(SCREEN_HITS, announced.drop("is_known"))

@@ -12,6 +12,7 @@ from chemledger.chemistry.toolkit import Toolkit
 from chemledger.operators import geometry
 from chemledger.queries import chemistry
 from chemledger.schemas import CALCULATIONS, ELEMENTS
+from chemledger.session import PARTITIONS_SETTING, setting
 from chemledger.sources.tables import read_table
 from tests.helpers import assert_rows, data_dir, frame
 
@@ -121,6 +122,14 @@ def test_spellings_share_an_identifier_and_molecules_do_not(spark):
     assert keys["N[C@H](C)C(=O)O"][0] == keys["NC(C)C(=O)O"][0]
 
 
+def test_an_identifier_does_not_depend_on_the_molecules_beside_it(spark):
+    molecules = ["[CH3:{}]OF", "[CH2:{}]1CO1", "[CH2:{}]1CCCO1", "[CH2:{}]1CCCCO1"]
+    texts = [molecule.format(label) for molecule in molecules for label in range(200)]
+    random.Random(1).shuffle(texts)
+    with setting(spark, PARTITIONS_SETTING, 48):
+        assert toolkit_of(spark, texts).identifiers().select("inchi").distinct().count() == 4
+
+
 def random_skeleton(chance: random.Random) -> list[set]:
     links = [set() for _ in range(chance.randrange(4, 16))]
     tree = [(atom, chance.randrange(max(0, atom - 3), atom)) for atom in range(1, len(links))]

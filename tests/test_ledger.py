@@ -75,6 +75,11 @@ def test_replacing_deletes_nothing_that_an_open_reader_needs(spark, root):
     assert files < set(Path(root).rglob("*"))
 
 
+def test_rows_with_other_columns_are_refused(spark, root):
+    with pytest.raises(ValueError), Ledger(spark, root).commit() as commit:
+        commit.append(PAIRS, frame(spark, "k bigint, value string", [(1, "a")]))
+
+
 def test_the_second_of_two_writers_fails(spark, root):
     first, second = Ledger(spark, root), Ledger(spark, root)
     with first.commit() as commit:

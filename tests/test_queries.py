@@ -66,6 +66,7 @@ def test_runs_on_empty_tables(spark, empty_dir, name):
         "clipped_property_stats",
         "property_outliers",
         "turnaround_percentiles",
+        "collect_results",
     ],
 )
 def test_groups_too_large_for_a_task_give_the_same_result(spark, odd_dir, tiny_groups, name):

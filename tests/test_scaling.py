@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chemledger.operators.merge import with_properties
 from chemledger.scaling import components, joins, neighbours, quantiles
 from chemledger.scaling.ranges import RANGE, Ranges, row_numbers, running_total
 from chemledger.session import setting
@@ -129,3 +130,32 @@ def test_only_counted_small_tables_are_marked_for_broadcast(spark, monkeypatch):
         return "broadcast" in facts._jdf.queryExecution().analyzed().toString()
 
     assert [is_marked(rows) for rows in (0, 10, 11)] == [True, True, False]
+
+
+@pytest.fixture
+def eager_skew_splitting(spark):
+    """No broadcasts, and the thresholds of a cluster scaled down to a test's few megabytes."""
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "10k"),
+    ):
+        yield
+
+
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows, facts: joins.join_groups(rows, facts, ["id"]),
+        lambda rows, facts: rows.join(joins.splittable(facts, "id"), "id", "left"),
+        lambda rows, facts: joins.matching(rows, rows, "id"),
+        lambda rows, facts: with_properties(facts, rows.withColumnRenamed("id", "calculation_id")),
+    ],
+    ids=["join_groups", "splittable", "matching", "with_properties"],
+)
+def test_a_hot_key_is_split_among_tasks(spark, eager_skew_splitting, tiny_groups, join):
+    rows = spark.range(0, 300_000, 1, 16).selectExpr("if(id % 2 = 0, 0, id % 999) id", "rand(1) v")
+    joined = join(rows, rows.groupBy("id").count())
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("v")).collect()
+    assert max(task[1] for task in tasks) < 75_000
