@@ -27,6 +27,12 @@ def _quoted(name: str) -> str:
     return "`" + column_name(name).replace("`", "``") + "`"
 
 
+def require_pair(names: Sequence[str]) -> None:
+    """Refuses a list of names that is too short to correlate."""
+    if len(names) < 2:
+        raise ValueError("A correlation needs at least two properties")
+
+
 def property_matrix(properties: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row for each calculation with any of the names, and one column a name.
 
@@ -60,8 +66,7 @@ def correlation_matrix(cases: DataFrame, names: Sequence[str]) -> DataFrame:
 
     ``r`` is null where a property is constant or there are fewer than two ``complete_cases``.
     """
-    if len(names) < 2:
-        raise ValueError("A correlation needs at least two properties")
+    require_pair(names)
     pairs = [
         F.struct(
             F.lit(pair_no).alias("pair_no"),

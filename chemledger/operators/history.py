@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemledger.functions.status import is_completed, is_failure, is_terminal
@@ -190,7 +190,7 @@ def approx_distinct_molecules(calculations: DataFrame) -> DataFrame:
     One pass builds HyperLogLog sketches; the running figure merges the sketches, not the rows.
     """
 
-    def sketch(name: str):
+    def sketch(name: str) -> Column:
         # Hashed first, because the sketch would skip empty text.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.hll_sketch_agg(hashed, _SKETCH_BITS).alias(name)

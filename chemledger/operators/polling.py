@@ -1,6 +1,6 @@
 """The log of status polls: what each answer means, and what the log says about jobs.
 
-A job may be polled without end, so everything here aggregates by job before it shuffles.
+A job may be polled without end, so nothing here gathers a job's responses in one place.
 """
 
 from __future__ import annotations
@@ -90,11 +90,11 @@ def first_terminal(responses: DataFrame, *columns: str) -> DataFrame:
 
 def latest_answers(archive: DataFrame) -> DataFrame:
     """Each job's latest archived answer, and how many different ones the archive holds."""
-    latest = archive.groupBy("job_id").agg(
-        F.max_by(F.struct("seq", "status", "body", "fetch_error"), "seq").alias("latest"),
-        F.count_distinct("seq").alias("n_versions"),
-    )
-    return latest.select("job_id", "latest.*", "n_versions")
+    jobs = archive.groupBy("job_id")
+    answer = F.max_by(F.struct("seq", "status", "body", "fetch_error"), "seq")
+    latest = jobs.agg(answer.alias("answer")).select("job_id", "answer.*")
+    # Counted apart, as a distinct count would take every superseded body through its shuffle.
+    return latest.join(jobs.agg(F.count_distinct("seq").alias("n_versions")), "job_id")
 
 
 def lost_results(responses: DataFrame) -> DataFrame:

@@ -47,8 +47,7 @@ def write_property_report(
 
 def write_correlations(commit: Commit, properties: DataFrame, names: Sequence[str]) -> Table:
     """Writes the names' property_matrix, their top_correlations and the top_pair_points."""
-    if len(names) < 2:
-        raise ValueError("A correlation needs at least two properties")
+    correlation.require_pair(names)
     matrix = write_report(commit, "property_matrix", correlation.property_matrix(properties, names))
     cases = correlation.complete_cases(commit.written(matrix), names)
     ranked = write_report(commit, "top_correlations", correlation.top_correlations(cases, names))
@@ -92,6 +91,8 @@ def analyze_store(
         raise ValueError(f"Unknown export form: {export_as}")
     if not (list_properties or status or analyze is not None or correlate or export_as):
         raise ValueError("Choose at least one report")
+    if correlate:
+        correlation.require_pair(correlate)
     calculations, properties = open_tables(Ledger(spark, root))
     tables = {}
     with Ledger(spark, output).commit() as commit:

@@ -105,7 +105,7 @@ def record_receipts(
     fresh = of_touched_jobs = receipts
     if ledger.has(RECEIPTS):
         seen = ledger.read(RECEIPTS)
-        fresh = materialize(receipts.exceptAll(seen))
+        fresh = materialize(receipts.exceptAll(matching(seen, receipts, "mol_id")))
         of_touched_jobs = materialize(fresh.unionByName(matching(seen, fresh, "job_id")))
         structures = structures.of(of_touched_jobs)
     jobs = requests.accepted_jobs(of_touched_jobs, lines, structures.atoms)

@@ -46,6 +46,7 @@ def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
         .config("spark.driver.memory", memory)
         .config(PARTITIONS_SETTING, "8")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -15,6 +15,8 @@ from chemledger.sources.filesystem import FileSystem, literal_path
 LINES_PER_RUN = 10**13
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+Reader = DataFrameReader | DataStreamReader
+
 
 def read_smiles(spark: SparkSession, path: str, run_id: int = 1) -> DataFrame:
     """(mol_id, run_id, line) for a text file, or for a folder of them taken in name order.
@@ -76,7 +78,7 @@ def read_file(spark: SparkSession, path: str) -> DataFrame:
     return read_results(spark, path)
 
 
-def _json_files(reader):
+def _json_files(reader: Reader) -> Reader:
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
     return reader.format("binaryFile").schema(_FILE_SCHEMA).options(**options)
 

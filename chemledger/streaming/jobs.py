@@ -1,6 +1,7 @@
 """Streams that follow single jobs. A job waits for as long as it takes; nothing expires.
 
-Each batch is reduced by job before it is shuffled, so a much-polled job weighs no more than others.
+They use aggregates and joins rather than a function of each job's rows, which would hand all polls
+of a much-polled job to one task.
 """
 
 from __future__ import annotations
