@@ -9,11 +9,12 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chemledger.operators.molecules import DEFAULT_BATCH_SIZE, DEFAULT_CALC_TYPE
 from chemledger.operators.screening import screen_by_property
 from chemledger.operators.summaries import recent_completed
-from chemledger.plans import analyze, campaign, collect, lists, load, queue, submit
+from chemledger.plans import analyze, campaign, collect, lists, load, predict, queue, submit
 from chemledger.queries.catalog import all_queries
 from chemledger.schemas import (
     CALCULATIONS,
@@ -22,15 +23,18 @@ from chemledger.schemas import (
     RECEIPTS,
     REQUESTS,
     RESPONSES,
+    RUNS,
     SMILES_LINES,
     Table,
 )
-from chemledger.sources.files import read_results, stream_results
+from chemledger.sources.files import read_results, read_smiles, stream_results
 from chemledger.sources.ledger import Ledger
-from chemledger.sources.tables import MissingStore, adopt_tables, open_tables
+from chemledger.sources.tables import adopt_tables, open_tables, read_tables
 from chemledger.streaming.intake import stream_ingest
+from chemledger.streaming.tables import STREAMS, watch_tables
 
 _SHOWN_ROWS = 100
+_EVERY_HELP = "keep running and look this often, such as '1 minute'; else catch up and stop"
 
 
 def _show(rows: DataFrame) -> None:
@@ -55,6 +59,10 @@ def _record(spark: SparkSession, args: Namespace) -> None:
     lines, structures = ledger.read(SMILES_LINES), lists.stored_structures(ledger)
     ledger = submit.record_receipts(spark, args.root, receipts, lines, structures)
     print("Queued:", ledger.read(PENDING_JOBS).count())
+    if args.store:
+        runs = ledger.read(RUNS)
+        added = submit.store_submissions(spark, args.root, receipts, lines, runs, structures)
+        print("Stored as submitted:", added.count())
 
 
 def _collect(spark: SparkSession, args: Namespace) -> None:
@@ -73,6 +81,14 @@ def _check(spark: SparkSession, args: Namespace) -> None:
     _show(recent_completed(Ledger(spark, args.root).read(CALCULATIONS)))
 
 
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Submit, record and collect in one go, from a folder of campaign tables."""
+    lines, runs, *service = read_tables(spark, args.tables, SMILES_LINES, RUNS, RECEIPTS, RESPONSES)
+    structures = submit.Structures.read(spark, args.tables)
+    campaign.run_campaign(spark, args.root, lines, runs, structures, *service)
+    _outcomes(spark, args)
+
+
 def _outcomes(spark: SparkSession, args: Namespace) -> None:
     """Count what has become of the listed molecules."""
     _show(campaign.campaign_report(Ledger(spark, args.root)).groupBy("outcome").count())
@@ -89,6 +105,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     stream_ingest(stream_results(spark, args.folder), args.root, args.every).awaitTermination()
 
 
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the streams on a folder of campaign tables."""
+    watch_tables(spark, args.stream, args.tables, args.root, args.every).awaitTermination()
+
+
 def _recover(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the queues of results folders from their submission records."""
     _show(queue.recover_queues(spark, args.root, read_results(spark, args.folder)))
@@ -120,6 +141,27 @@ def _screen(spark: SparkSession, args: Namespace) -> None:
     _show(screen_by_property(*open_tables(Ledger(spark, args.root)), args.property, args.above))
 
 
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Learn band gaps from the store, save the model and show its errors."""
+    lines = Ledger(spark, args.root).read(SMILES_LINES)
+    predicted = predict.train_band_gap_model(spark, args.root, lines)
+    error = F.expr("sqrt(avg(pow(predicted - band_gap, 2))) AS rms_error")
+    _show(predicted.groupBy("role").agg(F.count("*").alias("molecules"), error))
+
+
+def _rank(spark: SparkSession, args: Namespace) -> None:
+    """Show a list's molecules by predicted band gap, widest first."""
+    _show(predict.rank_by_band_gap(spark, args.root, read_smiles(spark, args.smiles)))
+
+
+def _table(spark: SparkSession, args: Namespace) -> None:
+    """Show one of the tables under the root, such as the quarantine."""
+    ledger = Ledger(spark, args.root)
+    if args.name not in ledger.tables:
+        raise ValueError(f"The tables under {ledger.root} are: {', '.join(ledger.tables)}")
+    _show(ledger.read(ledger.tables[args.name]))
+
+
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a store from existing Parquet tables without copying them."""
     adopt_tables(spark, args.root, args.tables, CALCULATIONS, PROPERTIES)
@@ -156,16 +198,23 @@ def _parser() -> argparse.ArgumentParser:
     option("--smiles", nargs="+", required=True, help="text files with one SMILES a line")
     option("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
     option("--calc-type", default=DEFAULT_CALC_TYPE, help="dft and md come with parameters")
-    command(_record)("--receipts", required=True, help="the submitter's receipts, as Parquet")
+    option = command(_record)
+    option("--receipts", required=True, help="the submitter's receipts, as Parquet")
+    option("--store", action="store_true", help="also enter the jobs in the store as submitted")
     for run in (_collect, _check):
         command(run)("--responses", required=True, help="the log of status polls, as Parquet")
+    command(_run)("--tables", required=True)
     command(_outcomes)
     option = command(_load)
     option("--folder", required=True)
     option("--insert-only", action="store_true", help="refuse jobs that are stored already")
     option = command(_ingest)
     option("--folder", required=True)
-    option("--every", help="keep running and look this often, such as '1 minute'")
+    option("--every", help=_EVERY_HELP)
+    option = command(_watch)
+    option("stream", choices=STREAMS)
+    option("--tables", required=True)
+    option("--every", help=_EVERY_HELP)
     command(_recover)("--folder", required=True)
     command(_resubmit)
     option = command(_analyze)
@@ -178,6 +227,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_screen)
     option("--property", default="band_gap")
     option("--above", type=float, default=2.0)
+    command(_train)
+    command(_rank)("--smiles", required=True, help="a text file with one SMILES a line")
+    command(_table)("name")
     option = command(_adopt)
     option("--tables", required=True, help="holds calculations and calc_properties as Parquet")
     option("--queue", help="a pending_jobs.json to continue from")
@@ -197,7 +249,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     builder = SparkSession.builder.appName("chemledger").config("spark.ui.enabled", "false")
     try:
         args.run(builder.getOrCreate(), args)
-    except (MissingStore, ValueError) as error:
+    except (FileNotFoundError, ValueError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -15,7 +15,6 @@ from chemledger.models.linear import JOB_FEATURES, MOLECULE_FEATURES, LinearMode
 from chemledger.operators.screening import completed_values, is_standard
 from chemledger.session import materialize
 
-BAND_GAP_MODEL = "band_gap_model"
 _HELD_OUT_EVERY = 5
 
 

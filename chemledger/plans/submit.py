@@ -15,8 +15,11 @@ from chemledger.operators.queue import queue_additions
 from chemledger.operators.structures import describe_structures, molecular_formula
 from chemledger.scaling.joins import matching
 from chemledger.schemas import (
+    ATOMS,
     CALCULATIONS,
+    ELEMENTS,
     HANDLED_LINES,
+    MOL_IDENTIFIERS,
     PENDING_JOBS,
     RECEIPTS,
     REFUSED_ATTEMPTS,
@@ -27,7 +30,7 @@ from chemledger.schemas import (
 )
 from chemledger.session import materialize
 from chemledger.sources.ledger import Commit, Ledger
-from chemledger.sources.tables import open_tables
+from chemledger.sources.tables import open_tables, read_tables
 
 RESUBMISSION_LISTS = Table(
     "resubmission_lists",
@@ -45,6 +48,11 @@ class Structures:
     elements: DataFrame
     identifiers: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> Structures:
+        """The three tables as they lie in a folder of campaign tables."""
+        return cls(*read_tables(spark, data_dir, ATOMS, ELEMENTS, MOL_IDENTIFIERS))
+
     def of(self, molecules: DataFrame) -> Structures:
         """The part that concerns the given molecules."""
         return replace(

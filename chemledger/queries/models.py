@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chemledger.models import element_energies, predictions, profiles
-from chemledger.operators.molecules import accepted_molecules
+from chemledger.plans.predict import train_band_gap_model
 from chemledger.schemas import CALCULATIONS, PROPERTIES, SMILES_LINES
 from chemledger.sources.ledger import Ledger
 from chemledger.sources.tables import read_table, read_tables, trial_root
@@ -22,10 +22,8 @@ def fit_element_energies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_band_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves a band gap model and predicts for all molecules, to decide what to submit first."""
-    *store, lines = read_tables(spark, data_dir, CALCULATIONS, PROPERTIES, SMILES_LINES)
-    predicted, model = predictions.predict_band_gap(*store, accepted_molecules(lines))
-    model.save(Ledger(spark, trial_root(spark, data_dir)), predictions.BAND_GAP_MODEL)
-    return predicted
+    root = trial_root(spark, data_dir, CALCULATIONS, PROPERTIES)
+    return train_band_gap_model(spark, root, read_table(spark, data_dir, SMILES_LINES))
 
 
 def predict_job_failure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,26 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chemledger.operators.merge import with_properties
 from chemledger.queries import shared_sql as sql
-from chemledger.queries.submission import read_structures
-from chemledger.schemas import (
-    CALCULATIONS,
-    PROPERTIES,
-    RECEIPTS,
-    RESPONSES,
-    RESULT_FILES,
-    RUNS,
-    SMILES_LINES,
-)
+from chemledger.schemas import CALCULATIONS, PROPERTIES, Table
 from chemledger.sources.ledger import Ledger
-from chemledger.sources.tables import open_tables, read_table, stream_table, trial_root
+from chemledger.sources.tables import open_tables, trial_root
 from chemledger.streaming import intake, jobs, monitors
+from chemledger.streaming.tables import watch_tables
+
+
+def _caught_up(spark: SparkSession, data_dir: str, stream: str, *adopted: Table) -> Ledger:
+    root = trial_root(spark, data_dir, *adopted)
+    watch_tables(spark, stream, data_dir, root).awaitTermination()
+    return Ledger(spark, root)
 
 
 def stream_ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the files of finished jobs were merged as they arrived."""
-    root = trial_root(spark, data_dir, CALCULATIONS, PROPERTIES)
-    intake.stream_ingest(stream_table(spark, data_dir, RESULT_FILES), root).awaitTermination()
-    return with_properties(*open_tables(Ledger(spark, root)))
+    ledger = _caught_up(spark, data_dir, "ingest", CALCULATIONS, PROPERTIES)
+    return with_properties(*open_tables(ledger))
 
 
 STREAM_INGEST_RESULTS_SQL = f"""
@@ -35,10 +32,7 @@ STREAM_INGEST_RESULTS_SQL = f"""
 
 def stream_new_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's counts after requests were written for its lines as they arrived."""
-    root, lines = trial_root(spark, data_dir), stream_table(spark, data_dir, SMILES_LINES)
-    runs, structures = read_table(spark, data_dir, RUNS), read_structures(spark, data_dir)
-    intake.stream_new_lists(lines, root, runs, structures).awaitTermination()
-    return Ledger(spark, root).read(intake.RUN_COUNTS)
+    return _caught_up(spark, data_dir, "new_lists").read(intake.RUN_COUNTS)
 
 
 STREAM_NEW_LISTS_SQL = f"""
@@ -59,9 +53,7 @@ STREAM_NEW_LISTS_SQL = f"""
 
 def stream_job_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job that finished, announced once at its first terminal response."""
-    root = trial_root(spark, data_dir)
-    jobs.stream_job_states(stream_table(spark, data_dir, RESPONSES), root).awaitTermination()
-    return Ledger(spark, root).read(jobs.FINISHED_JOBS)
+    return _caught_up(spark, data_dir, "job_states").read(jobs.FINISHED_JOBS)
 
 
 STREAM_JOB_STATES_SQL = f"""
@@ -73,10 +65,7 @@ STREAM_JOB_STATES_SQL = f"""
 
 def stream_screen_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs announced for a band gap above 2, and whether the molecule is new to the store."""
-    root, responses = trial_root(spark, data_dir), stream_table(spark, data_dir, RESPONSES)
-    calculations = read_table(spark, data_dir, CALCULATIONS)
-    jobs.stream_screen_hits(responses, root, calculations).awaitTermination()
-    return Ledger(spark, root).read(jobs.SCREEN_HITS)
+    return _caught_up(spark, data_dir, "screen_hits").read(jobs.SCREEN_HITS)
 
 
 STREAM_SCREEN_HITS_SQL = f"""
@@ -95,10 +84,7 @@ STREAM_SCREEN_HITS_SQL = f"""
 
 def stream_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each job took to come back, from receipts and responses matched as they arrived."""
-    root = trial_root(spark, data_dir)
-    receipts, responses = (stream_table(spark, data_dir, table) for table in (RECEIPTS, RESPONSES))
-    jobs.stream_turnaround(receipts, responses, root).awaitTermination()
-    return Ledger(spark, root).read(jobs.TURNAROUNDS)
+    return _caught_up(spark, data_dir, "turnaround").read(jobs.TURNAROUNDS)
 
 
 STREAM_TURNAROUND_SQL = f"""
@@ -111,9 +97,7 @@ STREAM_TURNAROUND_SQL = f"""
 
 def stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live count of polls and jobs for each hour and status."""
-    root = trial_root(spark, data_dir)
-    monitors.stream_hourly_status(stream_table(spark, data_dir, RESPONSES), root).awaitTermination()
-    return Ledger(spark, root).read(monitors.HOURLY_STATUS)
+    return _caught_up(spark, data_dir, "hourly_status").read(monitors.HOURLY_STATUS)
 
 
 STREAM_HOURLY_STATUS_SQL = f"""
@@ -125,9 +109,7 @@ STREAM_HOURLY_STATUS_SQL = f"""
 
 def stream_property_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live property statistics, in which a rerun of a job replaces its earlier values."""
-    root, responses = trial_root(spark, data_dir), stream_table(spark, data_dir, RESPONSES)
-    monitors.stream_property_stats(responses, root).awaitTermination()
-    return Ledger(spark, root).read(monitors.LIVE_STATS)
+    return _caught_up(spark, data_dir, "property_stats").read(monitors.LIVE_STATS)
 
 
 STREAM_PROPERTY_STATS_SQL = f"""
@@ -141,9 +123,7 @@ STREAM_PROPERTY_STATS_SQL = f"""
 
 def stream_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's outages, detected live as bursts of failed fetches."""
-    root = trial_root(spark, data_dir)
-    monitors.stream_outages(stream_table(spark, data_dir, RESPONSES), root).awaitTermination()
-    return Ledger(spark, root).read(monitors.OUTAGES)
+    return _caught_up(spark, data_dir, "outages").read(monitors.OUTAGES)
 
 
 STREAM_OUTAGES_SQL = """

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from chemledger.operators import molecules
 from chemledger.operators.requests import flatten_requests
 from chemledger.plans import campaign, submit
+from chemledger.plans.submit import Structures
 from chemledger.queries import shared_sql as sql
 from chemledger.schemas import (
-    ATOMS,
     CALCULATIONS,
-    ELEMENTS,
     MOL_IDENTIFIERS,
     PENDING_JOBS,
     RECEIPTS,
@@ -25,11 +24,6 @@ from chemledger.schemas import (
 from chemledger.sources.tables import read_table, read_tables, trial_root
 
 
-def read_structures(spark: SparkSession, data_dir: str) -> submit.Structures:
-    """The atoms, elements and identifiers that lie in the folder."""
-    return submit.Structures(*read_tables(spark, data_dir, ATOMS, ELEMENTS, MOL_IDENTIFIERS))
-
-
 def screen_smiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank lines, stripped, with the reason if one cannot be SMILES."""
     lines = read_table(spark, data_dir, SMILES_LINES)
@@ -97,7 +91,7 @@ SKIP_KNOWN_MOLECULES_SQL = f"""
 def submit_molecule_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the submit job and returns its written JSON requests, one column a field."""
     lines, runs = read_tables(spark, data_dir, SMILES_LINES, RUNS)
-    root, structures = trial_root(spark, data_dir), read_structures(spark, data_dir)
+    root, structures = trial_root(spark, data_dir), Structures.read(spark, data_dir)
     ledger = submit.submit_molecule_lists(spark, root, lines, runs, structures)
     return flatten_requests(ledger.read(REQUESTS))
 
@@ -117,7 +111,7 @@ SUBMIT_MOLECULE_LISTS_SQL = f"""
 def record_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and queues the accepted jobs, and returns the written submission records."""
     receipts, lines = read_tables(spark, data_dir, RECEIPTS, SMILES_LINES)
-    root, structures = trial_root(spark, data_dir, PENDING_JOBS), read_structures(spark, data_dir)
+    root, structures = trial_root(spark, data_dir, PENDING_JOBS), Structures.read(spark, data_dir)
     records = submit.record_receipts(spark, root, receipts, lines, structures).read(SUBMISSIONS)
     return records.select("job_id", "mol_id", "status", "submission_time", "metadata.*")
 
@@ -137,7 +131,7 @@ RECORD_SUBMISSIONS_SQL = f"""
 def store_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calculations after the jobs in flight were entered; those have ``is_new`` set."""
     inputs = read_tables(spark, data_dir, RECEIPTS, SMILES_LINES, RUNS)
-    root, structures = trial_root(spark, data_dir, CALCULATIONS), read_structures(spark, data_dir)
+    root, structures = trial_root(spark, data_dir, CALCULATIONS), Structures.read(spark, data_dir)
     added = submit.store_submissions(spark, root, *inputs, structures)
     before = read_table(spark, data_dir, CALCULATIONS).withColumn("is_new", F.lit(False))
     return before.unionByName(added.withColumn("is_new", F.lit(True)))
@@ -166,7 +160,7 @@ RESUBMISSION_LIST_SQL = """
 def run_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs from the lists to an initially empty store, and tells each molecule's fate."""
     lines, runs, *service = read_tables(spark, data_dir, SMILES_LINES, RUNS, RECEIPTS, RESPONSES)
-    root, structures = trial_root(spark, data_dir), read_structures(spark, data_dir)
+    root, structures = trial_root(spark, data_dir), Structures.read(spark, data_dir)
     ledger = campaign.run_campaign(spark, root, lines, runs, structures, *service)
     return campaign.campaign_report(ledger)
 

@@ -11,6 +11,7 @@ One job at a time should write to a ledger. A second one fails at its commit and
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -27,6 +28,8 @@ from chemledger.schemas import Table
 from chemledger.session import configure, empty_frame
 from chemledger.sources.filesystem import FileSystem, literal_path
 
+log = logging.getLogger(__name__)
+
 # Upserts tag rows that hide the earlier rows of their key. A cleared key has no row of its own.
 _CHANGE, _PUT, _CLEAR = "_change", "put", "clear"
 _COMMIT = "commit_id"
@@ -94,6 +97,7 @@ class Ledger:
         for write in commit.writes.values():
             write.result()
         self._publish({**self._tables, **commit.tables}, {**self.marks, **commit.marks})
+        log.info("Version %d of %s changes %s", self.version, self.root, ", ".join(commit.tables))
 
     def compact(self) -> None:
         """Rewrites each Parquet table that has grown by several commits as one folder."""

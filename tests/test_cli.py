@@ -36,6 +36,7 @@ def test_from_a_list_to_reports(spark, root, tmp_path, capsys):
     reports = run("analyze", "--status", "--export", "array")
     assert "status COMPLETED 2 66.7" in reports and "export_completed 2" in reports
     assert "resubmission_lists" in run("resubmit")
+    assert run("record", "--receipts", receipts, "--store") == "Queued: 1 Stored as submitted: 1"
 
 
 def test_a_query_by_name(spark, odd_dir, tmp_path):
@@ -50,3 +51,16 @@ def test_an_existing_store_and_queue_are_adopted_once(spark, root, odd_dir, tmp_
     command = ["adopt", "--root", root, "--tables", odd_dir, "--queue", str(queue)]
     assert main(command) == 0 and "Queued: 2" in capsys.readouterr().out
     assert main(command) == 1 and "has rows already" in capsys.readouterr().err
+
+
+def test_a_campaign_from_tables_feeds_a_model_and_a_stream(spark, root, odd_dir, tmp_path, capsys):
+    (tmp_path / "later.txt").write_text("c1ccccc1\n")
+    for command, shown in (
+        (["run", "--tables", odd_dir], "not_submitted"),
+        (["train"], "rms_error"),
+        (["rank", "--smiles", str(tmp_path / "later.txt")], "c1ccccc1"),
+        (["watch", "outages", "--tables", odd_dir], ""),
+        (["table", "outages"], "2024-07-01"),
+    ):
+        assert main([*command, "--root", root]) == 0
+        assert shown in capsys.readouterr().out

@@ -9,12 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from chemledger.models import element_energies, predictions, profiles
-from chemledger.models.linear import LinearModel
+from chemledger.plans.predict import rank_by_band_gap, train_band_gap_model
 from chemledger.queries import models
 from chemledger.queries import shared_sql as sql
-from chemledger.schemas import CALCULATIONS, PROPERTIES
-from chemledger.sources.ledger import Ledger
-from chemledger.sources.tables import read_table, read_tables
+from chemledger.schemas import CALCULATIONS, PROPERTIES, SMILES_LINES
+from chemledger.sources.tables import adopt_tables, read_table, read_tables
 from tests.helpers import assert_matches_sql, assert_rows, data_dir, duck, frame
 
 PROFILES = f"""
@@ -92,12 +91,13 @@ def test_held_out_labels_change_no_prediction(spark, odd_dir):
 
 
 def test_a_saved_model_scores_without_training(spark, root, odd_dir):
-    store = read_tables(spark, odd_dir, CALCULATIONS, PROPERTIES)
-    listed = frame(spark, "smiles string", [("c1ccccc1Br",), ("C" * 2000,)])
-    predicted, model = predictions.predict_band_gap(*store, listed)
-    model.save(Ledger(spark, root), predictions.BAND_GAP_MODEL)
-    scored = LinearModel.load(Ledger(spark, root), predictions.BAND_GAP_MODEL).score(listed, "gap")
-    assert_rows(scored, predicted.where("role = 'new'").select("smiles", "predicted"), tolerance=0)
+    adopt_tables(spark, root, odd_dir, CALCULATIONS, PROPERTIES)
+    lines = frame(spark, SMILES_LINES, [(1, 1, " c1ccccc1Br"), (2, 1, "C" * 2000), (3, 1, "C(")])
+    with pytest.raises(FileNotFoundError):
+        rank_by_band_gap(spark, root, lines)
+    predicted = train_band_gap_model(spark, root, lines).where("role = 'new'")
+    ranked = rank_by_band_gap(spark, root, lines).select("smiles", "predicted")
+    assert_rows(ranked, predicted.select("smiles", "predicted"), tolerance=0)
 
 
 def test_without_failures_the_risk_is_small_and_equal(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -11,8 +12,8 @@ from pyspark.errors import StreamingQueryException
 
 from chemledger.functions.text import file_name
 from chemledger.operators.merge import with_properties
+from chemledger.plans.submit import Structures
 from chemledger.queries import streams
-from chemledger.queries.submission import read_structures
 from chemledger.schemas import (
     CALCULATIONS,
     FILE_ARCHIVE,
@@ -30,6 +31,7 @@ from chemledger.sources.files import stream_results
 from chemledger.sources.ledger import Ledger
 from chemledger.sources.tables import adopt_tables, open_tables, read_table, stream_table
 from chemledger.streaming import intake, jobs, monitors
+from chemledger.streaming.tables import watch_tables
 from tests import odd_campaign
 from tests.helpers import (
     Stopped,
@@ -128,7 +130,7 @@ def test_a_late_failure_joins_two_bursts_but_a_full_minute_parts_them(replay, ro
 
 
 def test_new_lists(spark, replay, root, odd_dir):
-    static = read_table(spark, odd_dir, RUNS), read_structures(spark, odd_dir)
+    static = read_table(spark, odd_dir, RUNS), Structures.read(spark, odd_dir)
     feeds = {SMILES_LINES: shuffled(odd_campaign.SMILES_LINES)}
     ledger = replay(lambda lines: intake.stream_new_lists(lines, root, *static), feeds)
     counts = ledger.read(intake.RUN_COUNTS)
@@ -176,3 +178,24 @@ def test_a_table_file_with_an_old_time_is_not_skipped(spark, root, tmp_path):
         responses = stream_table(spark, tmp_path / "inbox", RESPONSES)
         jobs.stream_job_states(responses, root).awaitTermination()
     assert Ledger(spark, root).read(jobs.FINISHED_JOBS).count() == 2
+
+
+def test_a_running_stream_takes_new_files_and_folds_its_commits(spark, root, tmp_path, monkeypatch):
+    monkeypatch.setattr("chemledger.sources.ledger._MOST_COMMITS", 2)
+    table = tmp_path / "inbox" / "responses.parquet"
+    table.mkdir(parents=True)
+    query = watch_tables(spark, "hourly_status", table.parent, root, every="100 milliseconds")
+    try:
+        for seq in range(5):
+            write_parquet(table / "_arriving", RESPONSES, [(seq, seq % 2, at(seq))])
+            (table / "_arriving").rename(table / f"{seq}.parquet")
+            deadline = time.monotonic() + 60
+            while Ledger(spark, root).marks.get("hourly_status") != seq:
+                assert time.monotonic() < deadline
+                query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    ledger = Ledger(spark, root)
+    assert_rows(ledger.read(monitors.HOURLY_STATUS), [(at(0), "ERROR", 5, 2)])
+    assert len(ledger.folders(monitors.HOURLY_STATUS)) == 2

@@ -57,7 +57,7 @@ def test_text_files_become_requests_once(spark, root, tmp_path, stop_at_commit):
 def test_requests_have_the_documented_shape_and_survive_a_restart(
     spark, root, odd_dir, stop_at_commit
 ):
-    structures = submission.read_structures(spark, odd_dir)
+    structures = submit.Structures.read(spark, odd_dir)
     inputs = (*read_tables(spark, odd_dir, SMILES_LINES, RUNS), structures)
     stop_at_commit(2)
     with pytest.raises(Stopped):
@@ -88,7 +88,7 @@ def test_requests_have_the_documented_shape_and_survive_a_restart(
 def test_receipts_are_recorded_and_queued_once(spark, root, odd_dir, stop_at_commit):
     adopt_tables(spark, root, odd_dir, PENDING_JOBS)
     receipts, lines = read_tables(spark, odd_dir, RECEIPTS, SMILES_LINES)
-    structures = submission.read_structures(spark, odd_dir)
+    structures = submit.Structures.read(spark, odd_dir)
     early = receipts.where("second(submitted_at) < 4")
     submit.record_receipts(spark, root, early, lines, structures)
     stop_at_commit()
@@ -108,7 +108,7 @@ def test_receipts_are_recorded_and_queued_once(spark, root, odd_dir, stop_at_com
 def test_submissions_enter_the_store_once(spark, root, odd_dir):
     adopt_tables(spark, root, odd_dir, CALCULATIONS)
     inputs = read_tables(spark, odd_dir, RECEIPTS, SMILES_LINES, RUNS)
-    structures = submission.read_structures(spark, odd_dir)
+    structures = submit.Structures.read(spark, odd_dir)
     assert not submit.store_submissions(spark, root, *inputs, structures).isEmpty()
     assert submit.store_submissions(spark, root, *inputs, structures).isEmpty()
     expected = f"SELECT * EXCLUDE (is_new) FROM ({submission.STORE_SUBMISSIONS_SQL})"
@@ -126,7 +126,7 @@ def test_resubmission_lists_can_be_read_as_molecule_lists(spark, root, odd_dir):
 
 def test_a_campaign_stopped_between_stages_ends_the_same(spark, root, odd_dir, stop_at_commit):
     lines, runs, *service = read_tables(spark, odd_dir, SMILES_LINES, RUNS, RECEIPTS, RESPONSES)
-    inputs = (lines, runs, submission.read_structures(spark, odd_dir), *service)
+    inputs = (lines, runs, submit.Structures.read(spark, odd_dir), *service)
     for commit_no in (3, 3):
         stop_at_commit(commit_no)
         with pytest.raises(Stopped):
