@@ -25,11 +25,14 @@ _CONTACT_GAP = 1.4
 _SHORTENING = 0.29
 # The least triple product, in Å^3, of three bonds of a stereocentre that has the right hand.
 _CHIRAL_VOLUME = 1.2
-_STAGES, _STEPS_PER_STAGE = 10, 15
+# Each stage squeezes harder, and lists anew the atoms that are within this margin of touching.
+_STAGES, _STEPS_PER_STAGE, _CONTACT_MARGIN = 10, 15, 0.6
+# A step moves an atom by the rate times its force, plus the momentum times its last move.
 _RATE, _MOMENTUM, _MAX_MOVE = 0.3, 0.8, 0.4
-_CONTACT_MARGIN = 0.6
 # A molecule that ends with a spring or a contact pulling harder than this is tangled.
 _TANGLED, _ATTEMPTS = 0.14, 4
+# Cosines of the angles between an atom's bonds.
+_LINEAR, _TRIGONAL, _TETRAHEDRAL, _RIGHT_ANGLE = "-1D", "-0.5D", "-1 / 3", "0D"
 
 
 def embed_conformers(atoms: DataFrame) -> DataFrame:
@@ -37,69 +40,88 @@ def embed_conformers(atoms: DataFrame) -> DataFrame:
 
     The coordinates depend on a molecule's SMILES alone.
     """
-    sprung = _with_springs(atoms.where("fault IS NULL")).selectExpr(
+    armed = _with_arms(atoms.where("fault IS NULL"))
+    sprung = _with_flat_double_bonds(_with_bonds_and_angles(armed))
+    draws = (f"xxhash64(atom_idx, {axis}) / pow(2, 63)" for axis in range(4))
+    is_centre = "turn != 0 AND size(bonds) IN (3, 4)"
+    terms = sprung.selectExpr(
         "mol_id",
         "atom_idx",
         "atomic_number",
         "radius",
         "coalesce(anchor, 0) AS anchor",
-        "if(size(bonds) IN (3, 4), turn, 0) AS turn",
-        "if(turn != 0 AND size(bonds) IN (3, 4), slice(bonds.to, -3, 3), array()) AS tripod",
-        f"array({', '.join(f'xxhash64(atom_idx, {axis}) / pow(2, 63)' for axis in range(4))}) draw",
+        f"if({is_centre}, turn, 0) AS turn",
+        f"if({is_centre}, slice(bonds.to, -3, 3), array()) AS tripod",
+        f"array({', '.join(draws)}) AS draw",
         *(f"springs.{name}" for name in ("a", "b", "length", "stiffness")),
     )
-    return map_groups(sprung, "mol_id", "atom_idx", _kernel, ATOMS.schema, chunk_pairs=1 << 16)
+    return map_groups(terms, "mol_id", "atom_idx", _kernel, ATOMS.schema, chunk_pairs=1 << 16)
 
 
 def _spring(a: str, b: str, length: str, stiffness: float) -> str:
     return f"struct({a} AS a, {b} AS b, {length} AS length, {stiffness}D AS stiffness)"
 
 
-def _with_springs(atoms: DataFrame) -> DataFrame:
-    """Adds each atom's ``springs``: its bonds, the angles at it and those over its double bond."""
+def _with_arms(atoms: DataFrame) -> DataFrame:
+    """Adds ``arms``, which are the bonds with their lengths, and the ``cosine`` between them.
+
+    Multiple bonds widen the angles of atoms up to fluorine. Heavier aromatic atoms sit at the tip
+    of a five-membered ring.
+    """
     length = f"radius + {radius_sql('bond.atomic_number')} - {_SHORTENING} * ln(bond.order)"
-    extra_bonds = "aggregate(bonds, 0D, (extra, bond) -> extra + bond.order - 1)"
-    cosine = f"""CASE WHEN size(bonds) = 2 AND {extra_bonds} >= 2 AND atomic_number < 10 THEN -1D
-        WHEN aromatic AND atomic_number > 10 THEN 0D
-        WHEN size(bonds) < 4 AND {extra_bonds} > 0 AND atomic_number < 10 THEN -0.5D
-        ELSE -1 / 3 END"""
-    # An open-chain double bond is flat. Unless marked otherwise, its first neighbours are trans.
-    flat = "size(doubles) = 1 AND NOT get(doubles, 0).in_ring AND cosine = -0.5"
-    side = """coalesce(nullif(get(others, 0).side, 0), -nullif(get(others, 1).side, 0),
-        if(atom_idx < partner, 1, -1)) * (1 - 2 * k)"""
-    far_end = """lead(wings) OVER (
-        PARTITION BY mol_id, least(atom_idx, partner), greatest(atom_idx, partner)
-        ORDER BY atom_idx)"""
+    return atoms.selectExpr(
+        "*",
+        f"{radius_sql('atomic_number')} AS radius",
+        "aggregate(bonds, 0D, (extra, bond) -> extra + bond.order - 1) AS extra_bonds",
+    ).selectExpr(
+        "*",
+        f"""transform(bonds, bond -> struct(bond.to AS to, bond.order AS order,
+            bond.in_ring AS in_ring, bond.side AS side, {length} AS length)) AS arms""",
+        f"""CASE WHEN atomic_number > 9 THEN if(aromatic, {_RIGHT_ANGLE}, {_TETRAHEDRAL})
+            WHEN size(bonds) = 2 AND extra_bonds >= 2 THEN {_LINEAR}
+            WHEN size(bonds) < 4 AND extra_bonds > 0 THEN {_TRIGONAL}
+            ELSE {_TETRAHEDRAL} END AS cosine""",
+    )
+
+
+def _with_bonds_and_angles(atoms: DataFrame) -> DataFrame:
+    """Adds ``springs``: along each bond, and between every two of up to four neighbours."""
+    along = _spring("atom_idx", "p.to", "p.length", _BOND_STIFFNESS)
+    third_side = "sqrt(p.length * (p.length - 2 * q.length * cosine) + q.length * q.length)"
+    between = _spring("p.to", "q.to", third_side, _ANGLE_STIFFNESS)
+    bonds = f"transform(filter(arms, p -> p.to > atom_idx), p -> {along})"
+    angles = f"flatten(transform(arms, (p, k) -> transform(slice(arms, 1, k), q -> {between})))"
+    springs = f"concat({bonds}, if(size(arms) <= 4, {angles}, array()))"
+    return atoms.withColumn("springs", F.expr(springs))
+
 
-    bonds = f"""transform(filter(arms, p -> p.to > atom_idx),
-        p -> {_spring("atom_idx", "p.to", "p.length", _BOND_STIFFNESS)})"""
-    third_side = "sqrt(pow(p.length, 2) + pow(q.length, 2) - 2 * p.length * q.length * cosine)"
-    angles = f"""flatten(transform(filter(arms, p -> size(arms) <= 4), (p, k) ->
-        transform(slice(arms, 1, k),
-            q -> {_spring("p.to", "q.to", third_side, _ANGLE_STIFFNESS)})))"""
-    span = "hypot(get(doubles, 0).length + p.along + q.along, p.across - q.across)"
+def _with_flat_double_bonds(atoms: DataFrame) -> DataFrame:
+    """Adds springs between the ``wings``, the other neighbours, of a chain's double bond.
+
+    Each end places its wings in the bond's plane, and the first end spans the springs. Unless
+    slashes say otherwise, the first wings of the two ends are trans.
+    """
+    flat = f"size(doubles) = 1 AND NOT get(doubles, 0).in_ring AND cosine = {_TRIGONAL}"
+    first_side = """coalesce(nullif(get(others, 0).side, 0), -nullif(get(others, 1).side, 0),
+        if(atom_idx < axis.to, 1, -1))"""
+    wing = f"""struct(p.to AS to, p.length / 2 AS along,
+        p.length * sqrt(0.75) * {first_side} * (1 - 2 * k) AS across)"""
+    far_wings = """lead(wings) OVER (
+        PARTITION BY mol_id, least(atom_idx, axis.to), greatest(atom_idx, axis.to)
+        ORDER BY atom_idx)"""
+    span = "hypot(axis.length + p.along + q.along, p.across - q.across)"
     across = f"""flatten(transform(coalesce(far_wings, array()),
         p -> transform(wings, q -> {_spring("p.to", "q.to", span, _ANGLE_STIFFNESS)})))"""
     return (
-        atoms.selectExpr("*", f"{radius_sql('atomic_number')} AS radius", f"{cosine} AS cosine")
-        .selectExpr(
-            "*",
-            f"""transform(bonds, bond -> struct(bond.to AS to, bond.order AS order,
-                bond.in_ring AS in_ring, bond.side AS side, {length} AS length)) AS arms""",
-        )
-        .selectExpr(
+        atoms.selectExpr(
             "*",
             "filter(arms, p -> p.order = 2) AS doubles",
             "filter(arms, p -> p.order != 2) AS others",
         )
-        .selectExpr("*", f"if({flat}, get(doubles, 0).to, NULL) AS partner")
-        .selectExpr(
-            "*",
-            f"""if(partner IS NULL, NULL, transform(others, (p, k) -> struct(p.to AS to,
-                p.length / 2 AS along, p.length * sqrt(0.75) * {side} AS across))) AS wings""",
-        )
-        .selectExpr("*", f"{far_end} AS far_wings")
-        .selectExpr("*", f"concat({bonds}, {angles}, {across}) AS springs")
+        .selectExpr("*", f"if({flat}, get(doubles, 0), NULL) AS axis")
+        .selectExpr("*", f"if(axis IS NULL, NULL, transform(others, (p, k) -> {wing})) AS wings")
+        .selectExpr("*", f"{far_wings} AS far_wings")
+        .withColumn("springs", F.expr(f"concat(springs, {across})"))
     )
 
 

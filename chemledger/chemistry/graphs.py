@@ -3,6 +3,20 @@
 What a parser would keep on a stack is a running count or a last value here: the depth of branches,
 the atom that a token hangs on, the other end of a ring. All windows and groupings share one
 partitioning by molecule, and a molecule has no more tokens than its line has characters.
+
+For ``C1(=O)CN1`` the table is:
+
+    text   mark  atom_idx  depth  anchor  label  closes  in_ring
+    C                   0      0
+    1                          0       0      1
+    (                          1
+    O      =            1      1       0                 no
+    )                          0
+    C                   2      0       0                 yes
+    N                   3      0       2                 yes
+    1                          0       3      1  yes     yes
+
+An atom bonds to its anchor, and a closing label bonds its anchor to that of the opening label.
 """
 
 from __future__ import annotations

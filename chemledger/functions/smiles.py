@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from chemledger.functions.text import occurrences
 
-# Anything outside the SMILES alphabet.
-_ILLEGAL_CHARACTER = r"[^A-Za-z0-9()\[\].=#$:/\\@+%*-]"
+# Text made of the SMILES alphabet alone.
+_LEGAL_TEXT = r"\A[A-Za-z0-9()\[\].=#$:/\\@+%*-]*+\z"
 # A bracket atom, or one of the symbols that may stand without brackets.
 _ATOM = r"\[[^\]]*+\]|Cl|Br|[BCNOPSFIbcnops]"
 _SYMBOL_OF_ATOM = r"\A\[?[0-9]*+([A-Za-z][a-z]?)"
@@ -17,7 +17,7 @@ _SYMBOL_OF_ATOM = r"\A\[?[0-9]*+([A-Za-z][a-z]?)"
 def reject_reason(smiles: str = "smiles") -> Column:
     """Why the text cannot be SMILES, or null. Text that passes may still be bad chemistry."""
     return (
-        F.when(F.col(smiles).rlike(_ILLEGAL_CHARACTER), "illegal_character")
+        F.when(~F.col(smiles).rlike(_LEGAL_TEXT), "illegal_character")
         .when(occurrences(smiles, "(") != occurrences(smiles, ")"), "unbalanced_parentheses")
         .when(occurrences(smiles, "[") != occurrences(smiles, "]"), "unbalanced_brackets")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chemledger.functions.evaluation import with_once
 from chemledger.functions.formulas import tally
 from chemledger.functions.smiles import heavy_atom_symbols, reject_reason
 from chemledger.functions.status import is_completed, is_failure
@@ -19,8 +20,8 @@ DEFAULT_CALC_TYPE = "dft"
 
 def listed_molecules(lines: DataFrame) -> DataFrame:
     """(mol_id, run_id, smiles) for each line that is not blank. Repeats stay."""
-    molecules = lines.select("mol_id", "run_id", stripped("line").alias("smiles"))
-    return molecules.where("smiles != ''")
+    molecules = with_once(lines, "smiles", stripped("line")).where("smiles != ''")
+    return molecules.select("mol_id", "run_id", "smiles")
 
 
 def screen_smiles(molecules: DataFrame) -> DataFrame:

@@ -150,7 +150,8 @@ def diverse_candidates(calculations: DataFrame, properties: DataFrame, k: int =
 
 
 def _farthest_from(molecules: DataFrame, picks: list[tuple]) -> list[tuple]:
-    squares = (f"pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2)" for _, x, y, _ in picks)
+    steps = ((f"(x - {x!r}D)", f"(y - {y!r}D)") for _, x, y, _ in picks)
+    squares = (f"{dx} * {dx} + {dy} * {dy}" for dx, dy in steps)
     nearest = f"sqrt(array_min(array({', '.join(squares)}))) AS distance"
     unpicked = molecules.where(~F.col("smiles").isin([smiles for smiles, *_ in picks]))
     return unpicked.selectExpr("*", nearest).orderBy(F.desc("distance"), "smiles").take(_SHORTLIST)

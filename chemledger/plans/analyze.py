@@ -85,7 +85,8 @@ def analyze_store(
 ) -> DataFrame:
     """Writes the chosen reports on one state of the store to the ledger at ``output``.
 
-    ``export_as`` is ``lines`` or ``array``. Returns (position, report, n) for the reports that ran.
+    They start in the order of the options and are published together. ``export_as`` is ``lines`` or
+    ``array``. Returns (position, report, n) for the reports that ran.
     """
     if export_as not in (None, "lines", "array"):
         raise ValueError(f"Unknown export form: {export_as}")
