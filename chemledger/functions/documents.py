@@ -54,8 +54,15 @@ def _has_foreign_infinity(text: Column) -> Column:
 
 
 def type_of(value: Column) -> Column:
-    """A variant's type without its details: BIGINT, DECIMAL, DOUBLE, STRING, OBJECT and so on."""
-    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    """A variant's type without its details: BIGINT, DECIMAL, DOUBLE, STRING, OBJECT and so on.
+
+    Containers are told by a shallow cast, as deep nesting overflows the stack in a full schema.
+    """
+    return (
+        F.when(value.try_cast("struct<any: boolean>").isNotNull(), "OBJECT")
+        .when(value.try_cast("array<struct<any: boolean>>").isNotNull(), "ARRAY")
+        .otherwise(F.substring_index(F.schema_of_variant(value), "(", 1))
+    )
 
 
 def kind_of(value: Column) -> Column:
@@ -79,4 +86,4 @@ def members(value: Column) -> Column:
 
 def string_of(value: Column) -> Column:
     """The text of a variant that is a JSON string; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(type_of(value) == "STRING", value.cast("string"))

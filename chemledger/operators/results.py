@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chemledger.functions.documents import kind_of, member, members, string_of, with_object
+from chemledger.functions.documents import kind_of, member, members, string_of, type_of, with_object
 from chemledger.functions.evaluation import with_once
 from chemledger.functions.text import file_name, without_suffix
 from chemledger.functions.times import parse_time
@@ -72,7 +72,7 @@ def _with_verdict(files: DataFrame, schema: str) -> DataFrame:
             stated.isNull() | F.is_variant_null(stated),
             without_suffix(file_name("path"), RESULT_SUFFIX),
         )
-        .when(F.schema_of_variant(stated).isin("STRING", "BIGINT"), stated.cast("string"))
+        .when(type_of(stated).isin("STRING", "BIGINT"), stated.cast("string"))
     )
     checked = with_once(parsed, "id", F.regexp_extract(id_text, _JOB_ID, 0).try_cast("bigint"))
     verdict = "CASE WHEN doc IS NULL THEN 'corrupt' WHEN id IS NULL THEN 'bad_id' ELSE 'ok' END"

@@ -108,6 +108,16 @@ def test_numbers_keep_every_digit(spark):
     assert_rows(values.select("property_name", "property_value"), numbers.items(), tolerance=0)
 
 
+def test_deep_nesting_costs_only_its_own_field(spark):
+    deep, deeper = '{"a":' * 950 + "1" + "}" * 950, "[" * 950 + "]" * 950
+    properties = f'{{"deep": {deep}, "deeper": {{"value": {deeper}}}, "gap": 2}}'
+    contents = [f'{{"status": {deep}, "properties": {properties}}}', "[" * 100_000]
+    files = [(f"{job}.json", at(0), content) for job, content in enumerate(contents)]
+    documents = results.file_documents(frame(spark, RESULT_FILES, files))
+    assert_rows(documents.select("verdict", "status"), [("ok", None), ("corrupt", None)])
+    assert_rows(results.extract_properties(documents), [(0, "gap", 2.0, None, True)])
+
+
 def test_job_ids(spark):
     ids = {
         '"007"': 7,
