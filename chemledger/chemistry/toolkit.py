@@ -18,13 +18,19 @@ IDENTIFIER_PREFIX = "Graph=1"
 
 
 class Toolkit:
-    """Parses (mol_id, smiles) on construction. Its tables are keyed by the same ``mol_id``."""
+    """The chemistry of (mol_id, smiles), as tables keyed by the same ``mol_id``."""
 
     def __init__(self, molecules: DataFrame):
         self._molecules = molecules.select("mol_id", "smiles")
         firsts = self._molecules.groupBy("smiles").agg(F.min("mol_id").alias("mol_id"))
         self._firsts = materialize(firsts)
-        self._atoms = materialize(parse_atoms(spread_by(self._firsts, "mol_id")))
+        self._atoms = parse_atoms(spread_by(self._firsts, "mol_id"))
+        self._is_kept = False
+
+    def keep_parsed(self) -> None:
+        """Parses now and keeps the atoms, for when more than one table is wanted."""
+        if not self._is_kept:
+            self._atoms, self._is_kept = materialize(self._atoms), True
 
     def graphs(self) -> DataFrame:
         """Each molecule's formula, ``atoms`` and ``bonds``, or else its ``reject_reason``."""
@@ -45,6 +51,7 @@ class Toolkit:
 
         All spellings of a molecule share both; stereoisomers share only ``inchi``.
         """
+        self.keep_parsed()
         keys = structure_keys(self._atoms).join(gather_molecules(self._atoms), "mol_id")
         inchi = F.concat_ws("/", F.lit(IDENTIFIER_PREFIX), "formula", "skeleton").alias("inchi")
         return self._for_all(keys.select("mol_id", inchi, "stereo"))

@@ -79,6 +79,7 @@ def _checksum(lines: DataFrame, *settings: str | int) -> int | None:
 
 def _write_structures(commit: Commit, lines: DataFrame) -> Structures:
     toolkit = Toolkit(listed_molecules(lines))
+    toolkit.keep_parsed()
     faults = toolkit.graphs().selectExpr("mol_id", "smiles", "reject_reason AS reason")
     commit.append(IMPOSSIBLE_MOLECULES, faults.where("reason IS NOT NULL"))
     commit.append(ATOMS, toolkit.conformers())

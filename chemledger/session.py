@@ -45,6 +45,7 @@ def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
         .appName("chemledger")
         .config("spark.driver.memory", memory)
         .config(PARTITIONS_SETTING, "8")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.session.timeZone", "UTC")

@@ -99,8 +99,9 @@ def test_diverse_picks_do_not_depend_on_the_shortlist(spark, odd_dir, monkeypatc
     assert_matches_sql(diverse_candidates(spark, odd_dir), odd_dir, DIVERSE_CANDIDATES_SQL)
 
 
-def test_estimated_quantiles_stand_near_their_places(spark):
-    folder = data_dir("sf0.1")
+@pytest.mark.parametrize("is_odd", [False, True])
+def test_estimated_quantiles_stand_near_their_places(spark, odd_dir, is_odd):
+    folder = odd_dir if is_odd else data_dir("sf0.1")
     with duck(folder) as connection:
         statement = """SELECT property_name, list_sort(list(property_value)) FROM calc_properties
             WHERE isfinite(property_value) GROUP BY ALL"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from chemledger.queries import models
 from chemledger.queries import shared_sql as sql
 from chemledger.schemas import CALCULATIONS, PROPERTIES, SMILES_LINES
 from chemledger.sources.tables import adopt_tables, read_table, read_tables
-from tests.helpers import assert_matches_sql, assert_rows, data_dir, duck, frame
+from tests.helpers import NAN, assert_matches_sql, assert_rows, at, data_dir, duck, frame
 
 PROFILES = f"""
     WITH {sql.MEASUREMENTS}
@@ -59,6 +60,27 @@ def test_turnarounds_beat_the_median_on_held_out_molecules(spark):
     assert len(test) > 1000 and (rows.predicted_seconds > 0).all() and errors[0] < 0.6 * errors[1]
 
 
+def test_planted_rules_are_recovered_on_held_out_molecules(spark):
+    calculations, properties = [(-1, "", None, None, None, "COMPLETED"), (-2, "é?")], []
+    for job, (size, alkenes, bromines) in enumerate(product(range(1, 12), range(4), range(3))):
+        smiles = "C" * size + "C=C" * alkenes + "C(Br)" * bromines
+        calc_type = ("dft", "md")[job % 2]
+        seconds = (1 + size + 2 * alkenes + 2 * bromines) ** 2 * (5 if calc_type == "md" else 1)
+        status = "FAILED" if bromines == 2 else "COMPLETED"
+        calculations.append((job, smiles, None, None, calc_type, status, at(0), at(seconds)))
+        properties += [(job, "band_gap", gap, "eV") for gap in (7 - np.log1p(alkenes), NAN, None)]
+    jobs, values = frame(spark, CALCULATIONS, calculations), frame(spark, PROPERTIES, properties)
+
+    for predicted, error in (
+        (predictions.predict_band_gap(jobs, values, jobs)[0], "predicted - band_gap"),
+        (predictions.predict_turnaround(jobs), "ln(predicted_seconds / seconds)"),
+        (predictions.predict_job_failure(jobs), "int(risk > 0.5) - int(failed)"),
+    ):
+        held_out = predicted.where("role = 'test'").selectExpr("count(*)", f"max(abs({error}))")
+        rows, worst = held_out.first()
+        assert rows > 10 and worst < 0.15
+
+
 def test_labels_and_roles(spark, odd_dir):
     gaps = f"""
         WITH {sql.MEASUREMENTS}, {sql.SCREENED},
