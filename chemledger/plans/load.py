@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chemledger.operators import merge, results
+from chemledger.scaling.joins import matching
 from chemledger.schemas import CALCULATIONS, PROPERTIES, QUARANTINE
 from chemledger.session import materialize
 from chemledger.sources.ledger import Commit, Ledger
@@ -17,6 +18,12 @@ def merge_into_store(commit: Commit, incoming: DataFrame) -> None:
     commit.upsert(PROPERTIES, *merge.replace_properties(incoming))
 
 
+def _quarantine(commit: Commit, documents: DataFrame, faults: DataFrame) -> None:
+    """Puts the documents' faults in place of their earlier ones, so a repaired file is released."""
+    seen_before = matching(documents, commit.ledger.read(QUARANTINE), "source")
+    commit.upsert(QUARANTINE, faults, keys=seen_before.select("source"))
+
+
 def load_result_files(spark: SparkSession, root: str, files: DataFrame) -> Ledger:
     """Upserts the readable result files, as if one at a time from the oldest.
 
@@ -26,7 +33,7 @@ def load_result_files(spark: SparkSession, root: str, files: DataFrame) -> Ledge
     documents = materialize(results.file_documents(files))
     with ledger.commit() as commit:
         merge_into_store(commit, merge.fold_versions(documents))
-        commit.upsert(QUARANTINE, results.rejects(documents))
+        _quarantine(commit, documents, results.rejects(documents))
     return ledger
 
 
@@ -44,7 +51,8 @@ def append_new_results(spark: SparkSession, root: str, files: DataFrame) -> Data
         commit.append(CALCULATIONS, accepted.select(*results.CALCULATION_COLUMNS))
         commit.append(PROPERTIES, values)
         faults = results.rejects(accepted.unionByName(documents.where("verdict != 'ok'")))
-        commit.upsert(QUARANTINE, faults.unionByName(merge.refused_documents(documents, accepted)))
+        refused = merge.refused_documents(documents, accepted)
+        _quarantine(commit, documents, faults.unionByName(refused))
     added = commit.written(PROPERTIES).withColumnRenamed("calculation_id", "id")
     return accepted.join(added, "id", "left").selectExpr(
         *results.CALCULATION_COLUMNS, *results.VALUE_COLUMNS, "source AS path"
@@ -56,7 +64,7 @@ def unnest_result_files(spark: SparkSession, root: str, files: DataFrame) -> Dat
     documents = results.file_documents(files).select("source", "verdict", "id", "properties")
     documents = materialize(documents)
     with Ledger(spark, root).commit() as commit:
-        commit.upsert(QUARANTINE, results.rejects(documents))
+        _quarantine(commit, documents, results.rejects(documents))
     return results.extract_properties(documents, ["source", "id"]).selectExpr(
         "source AS path", "property_name", "id", "property_value", "units", "is_bare"
     )

@@ -70,6 +70,13 @@ def test_a_load_is_the_same_after_a_stop_and_when_repeated(spark, root, folder,
     assert check_integrity(*open_tables(ledger)).isEmpty()
 
 
+def test_a_repaired_file_leaves_the_quarantine(spark, root, folder):
+    load.load_result_files(spark, root, read_results(spark, folder))
+    write_file(folder / "lab a/x/3.json", document(3), 40)
+    load.load_result_files(spark, root, read_results(spark, folder / "lab a/x/3.json"))
+    assert_rows(quarantined(spark, root).where("property_name IS NULL"), UNREADABLE[1:])
+
+
 def test_an_insert_only_load_takes_the_first_file_and_then_nothing(spark, root, folder):
     load.append_new_results(spark, root, read_results(spark, folder))
     faults = [("1.json", None, "id_taken"), ("2.json", "bad", "unusable_array")]
