@@ -28,13 +28,19 @@ class Ranges:
 
     The cuts are constants of the plan, so a retried task puts every row where it was before. Any
     cuts give the same results; ``like`` only has to resemble the data for the ranges to be even.
-    It is read twice, so it should be cheap to read.
+    It is read twice, so it should be cheap to read. Wide rows call for a small ``min_rows`` a range.
     """
 
-    def __init__(self, like: DataFrame, group: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        like: DataFrame,
+        group: Sequence[str],
+        order: Sequence[str],
+        min_rows: int | None = None,
+    ):
         self.group, self.order = list(group), list(order)
         keys = like.select(*self.group, *self.order)
-        self._drawn = _draw_cuts(keys)
+        self._drawn = _draw_cuts(keys, min_rows or _MIN_RANGE_ROWS)
         as_array = F.lit(f"[{','.join(self._drawn)}]")
         self._cuts = F.sort_array(F.from_json(as_array, ArrayType(keys.schema)))
 
@@ -95,11 +101,11 @@ class Ranges:
         return labelled.join(F.broadcast(small), place == F.col("_place"), "left").drop("_place")
 
 
-def _draw_cuts(keys: DataFrame) -> list[str]:
+def _draw_cuts(keys: DataFrame, min_rows: int) -> list[str]:
     """Evenly spaced keys of a bounded sample, each as JSON."""
     rows = keys.count()
     most = min(_RANGES_PER_PARTITION * shuffle_partitions(keys.sparkSession), _MAX_RANGES)
-    ranges = min(rows // _MIN_RANGE_ROWS + 2, most)
+    ranges = min(rows // min_rows + 2, most)
     sample = keys.sample(min(1.0, _SAMPLES_PER_RANGE * ranges / max(rows, 1)), seed=0)
     ordered = sample.selectExpr("sort_array(collect_list(struct(*))) AS s")
     cut = f"k -> to_json(get(s, int(k * size(s) div {ranges})))"
