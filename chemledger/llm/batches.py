@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 2 << 20
 ASCII_SPACE = " \t\n\v\f\r"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def byte_classes(*classes: str) -> np.ndarray:
     """Maps each byte to the number of the class that lists it; all others form one more class."""

@@ -4,14 +4,16 @@ A window network learns to predict hidden tokens from both sides. A document's s
 over all its tokens, of the log probability of the token given its neighbours (Salazar et al.,
 "Masked Language Model Scoring", 2020).
 
-The vocabulary is counted over the whole corpus, and every document takes part in training: tasks
-run gradient steps on their own partitions, and Spark averages their weights after each pass.
+Every document takes part in training: tasks run gradient steps on their own partitions, and Spark
+averages their weights after each pass. The network tells the most frequent tokens apart and has
+one id for the rest. That id's probability is divided among them by their counts in the whole
+corpus, which stay in a table of any size, so no token is lost to a fixed vocabulary.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -23,71 +25,58 @@ from pyspark.sql import functions as F
 
 from chemledger.llm.batches import (
     ASCII_SPACE,
+    Batches,
     Tokens,
     byte_classes,
     chunks,
+    hash_strings,
     list_array,
     map_texts,
     struct_array,
     tokenize,
 )
-from chemledger.llm.corpus import document_key, settle, with_fields
+from chemledger.llm.corpus import document_key, keyed, settle
 from chemledger.llm.window_network import WindowNetwork
 
-# Ids before those of the vocabulary: beyond the ends of a text, and any token that is too rare.
+# Ids before those of the frequent tokens: beyond the ends of a text, and any other token.
 EDGE, RARE, FIRST_TOKEN = range(3)
 
 _WORDS_AND_MARKS = byte_classes(ASCII_SPACE, string.punctuation)
 _TOKENS_PER_STEP = 1024
 _TOKENS_SCORED_AT_ONCE = 2048
 _LEARNING_RATE = 0.2
-_WEIGHTS_PER_BLOCK = 1024
+_WEIGHTS_PER_BLOCK = 256
 _UPDATE_SCHEMA = "block bigint, targets bigint, change array<float>"
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A vocabulary and a network. The ``n_rare`` tokens outside it share one id in equal parts."""
+class Predictor:
+    """What tasks hold of a model: the frequent tokens, and the network with its weights."""
 
-    vocabulary: pa.Array
-    n_rare: int
+    frequent: pa.Array
     network: WindowNetwork
     weights: np.ndarray
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Adds or replaces ``n_tokens``, ``log_likelihood`` and ``perplexity``, without a shuffle.
-
-        Tokens are words, with A to Z lower-cased, and runs of ASCII punctuation. Only the whole
-        text counts, so repeated rows get equal scores and other columns may be null. A null, empty
-        or blank text has no tokens, log likelihood 0 and a null perplexity.
-        """
-        fields = "n_tokens bigint, log_likelihood double, perplexity double"
-        return with_fields(docs, map_texts(F.col("text"), self._score, fields))
-
-    def _score(self, texts: pa.Array) -> pa.Array:
+    def predict(self, texts: pa.Array) -> pa.Array:
+        """Each text's number of tokens, the log probability of their ids, and its rare tokens."""
         tokens, ids, places = self._encode(texts)
-        logs = np.where(ids[places] == RARE, -np.log(self.n_rare + 1), 0.0)
+        logs = np.zeros(len(places))
         for start in range(0, len(places), _TOKENS_SCORED_AT_ONCE):
             part = slice(start, start + _TOKENS_SCORED_AT_ONCE)
-            logs[part] += self.network.log_probabilities(self.weights, ids, places[part])
-        sums, counts = np.bincount(tokens.owners, logs, len(texts)).astype(float), tokens.counts
-        perplexity = pa.array(np.exp(-sums / np.maximum(counts, 1)), mask=counts == 0)
-        return struct_array(n_tokens=counts, log_likelihood=sums, perplexity=perplexity)
-
-    def _encode(self, texts: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray]:
-        """The ids of all texts in a row with edges between them, and the places of the tokens."""
-        tokens, radius = _tokens(texts), self.network.radius
-        ranks = pc.index_in(tokens.distinct, self.vocabulary).fill_null(RARE - FIRST_TOKEN)
-        places = np.arange(len(tokens.codes)) + radius * (tokens.owners + 1)
-        ids = np.full(len(places) + radius * (len(texts) + 1), EDGE)
-        ids[places] = ranks.to_numpy()[tokens.codes] + FIRST_TOKEN
-        return tokens, ids, places
-
-    def _train(self, mask_rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            logs[part] = self.network.log_probabilities(self.weights, ids, places[part])
+        rare = np.flatnonzero(ids[places] == RARE)
+        of_each_text = np.searchsorted(rare, tokens.offsets).astype(np.int32)
+        return struct_array(
+            n_tokens=tokens.counts,
+            of_ids=np.bincount(tokens.owners, logs, len(texts)).astype(float),
+            rare=pa.ListArray.from_arrays(of_each_text, _hashes(tokens)[tokens.codes[rare]]),
+        )
+
+    def learn(self, mask_rate: float, batches: Batches) -> Batches:
         """Runs Adagrad over one partition and gives the change of the weights, block by block."""
         random = np.random.default_rng(0)
         weights, squares, targets = self.weights.copy(), np.ones_like(self.weights), 0
-        for chunk in (chunk for batch in batches for chunk in chunks(batch["text"])):
+        for chunk in _text_chunks(batches):
             _, ids, places = self._encode(chunk)
             masked = random.permutation(places[random.random(len(places)) < mask_rate])
             for start in range(0, len(masked), _TOKENS_PER_STEP):
@@ -101,6 +90,48 @@ class MaskedModel:
             changes = np.split(weights - self.weights, cuts)
             yield _updates(range(len(changes)), [targets] * len(changes), changes)
 
+    def _encode(self, texts: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray]:
+        """The ids of all texts in a row with edges between them, and the places of the tokens."""
+        tokens, radius = _tokens(texts), self.network.radius
+        ranks = pc.index_in(tokens.distinct, self.frequent).fill_null(RARE - FIRST_TOKEN)
+        places = np.arange(len(tokens.codes)) + radius * (tokens.owners + 1)
+        ids = np.full(len(places) + radius * (len(texts) + 1), EDGE)
+        ids[places] = ranks.to_numpy()[tokens.codes] + FIRST_TOKEN
+        return tokens, ids, places
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A predictor, the (hash, n) ``counts`` of all tokens, and the summed count of rare ones."""
+
+    predictor: Predictor
+    counts: DataFrame
+    n_rare: int
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """(doc_id, n_tokens, log_likelihood, perplexity) for every row.
+
+        Tokens are words, with A to Z lower-cased, and runs of ASCII punctuation; one that training
+        never met counts as seen once. A null, empty or blank text has no tokens, log likelihood 0
+        and a null perplexity. Repeated rows each get their result, null ids are kept, other
+        columns are ignored, and the work is linear in the length of a text.
+        """
+        fields = "n_tokens bigint, of_ids double, rare array<bigint>"
+        prediction = map_texts(F.col("text"), self.predictor.predict, fields).alias("prediction")
+        predicted = settle(keyed(docs).select("key", prediction).select("key", "prediction.*"))
+        rare = predicted.select("key", F.explode("rare").alias("hash"))
+        # A mean, unlike a sum, is the same however often a row is repeated.
+        mean = F.avg(F.log(F.coalesce("n", F.lit(1)) / (self.n_rare + 1))).alias("mean_share")
+        shares = settle(rare.join(self.counts, "hash", "left").groupBy("key").agg(mean))
+        counted = predicted.withColumn("rare", F.size("rare"))
+        total = F.col("of_ids") + F.coalesce(F.col("mean_share") * F.col("rare"), F.lit(0.0))
+        return counted.join(shares, "key", "left").select(
+            "key.doc_id",
+            "n_tokens",
+            total.alias("log_likelihood"),
+            F.exp(F.try_divide(-total, "n_tokens")).alias("perplexity"),
+        )
+
 
 def train_masked_model(
     docs: DataFrame,
@@ -111,44 +142,53 @@ def train_masked_model(
     """Trains on all texts, hiding the share ``mask_rate`` of the tokens of each.
 
     The documents are dealt by hash into ``passes`` parts, which are learnt one after the other.
-    Tokens of equal count enter the vocabulary in alphabetical order. The weights depend a little on
-    how the corpus is partitioned. Without any token, all ids are equally likely.
+    Tokens of equal count become frequent in alphabetical order. The weights depend a little on how
+    the corpus is partitioned. Without any token, all ids are equally likely.
     """
     model = _unigram_model(docs, network)
-    part = F.pmod(F.xxhash64(document_key()), F.lit(passes))
+    predictor, part = model.predictor, F.pmod(F.xxhash64(document_key()), F.lit(passes))
     for number in range(passes):
         texts = docs.where(part == number).select("text")
-        updates = texts.mapInArrow(partial(model._train, mask_rate), _UPDATE_SCHEMA)
+        updates = texts.mapInArrow(partial(predictor.learn, mask_rate), _UPDATE_SCHEMA)
         means = updates.repartition("block").mapInArrow(_average, _UPDATE_SCHEMA).toArrow()
         if len(means):
             change = pc.list_flatten(means.sort_by("block")["change"]).to_numpy()
-            model = replace(model, weights=model.weights + change)
-    return model
+            predictor = replace(predictor, weights=predictor.weights + change)
+    return replace(model, predictor=predictor)
+
+
+def _text_chunks(batches: Batches) -> Iterator[pa.Array]:
+    return (chunk for batch in batches for chunk in chunks(batch["text"]))
 
 
 def _tokens(texts: pa.Array) -> Tokens:
     return tokenize(pc.ascii_lower(texts), _WORDS_AND_MARKS)
 
 
+def _hashes(tokens: Tokens) -> np.ndarray:
+    return hash_strings(tokens.distinct).view(np.int64)
+
+
 def _unigram_model(docs: DataFrame, network: WindowNetwork) -> MaskedModel:
-    by_chunk = docs.select("text").mapInArrow(_count_tokens, "token string, n bigint")
-    counts = settle(by_chunk.groupBy("token").agg(F.sum("n").alias("n")))
-    n_distinct, n_tokens = counts.agg(F.count("*"), F.sum("n")).first()
+    by_chunk = docs.select("text").mapInArrow(_count_tokens, "token string, hash bigint, n bigint")
+    counts = settle(by_chunk.groupBy("token", "hash").agg(F.sum("n").alias("n")))
+    (n_tokens,) = counts.agg(F.sum("n")).first()
     top = counts.orderBy(F.desc("n"), "token").limit(network.n_ids - FIRST_TOKEN).toArrow()
-    by_id = np.zeros(network.n_ids)
+    by_id = np.zeros(network.n_ids, np.int64)
     by_id[FIRST_TOKEN : FIRST_TOKEN + len(top)] = top["n"].to_numpy()
     by_id[RARE] = (n_tokens or 0) - by_id.sum()
-    vocabulary = top["token"].combine_chunks().cast(pa.large_string())
-    return MaskedModel(vocabulary, n_distinct - len(top), network, network.initial_weights(by_id))
+    frequent = top["token"].combine_chunks().cast(pa.large_string())
+    predictor = Predictor(frequent, network, network.initial_weights(by_id))
+    return MaskedModel(predictor, counts.select("hash", "n"), int(by_id[RARE]))
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for distinct, codes, _ in map(_tokens, chunks(batch["text"])):
-            yield pa.record_batch({"token": distinct.cast(pa.string()), "n": np.bincount(codes)})
+def _count_tokens(batches: Batches) -> Batches:
+    for tokens in map(_tokens, _text_chunks(batches)):
+        columns = [tokens.distinct.cast(pa.string()), _hashes(tokens), np.bincount(tokens.codes)]
+        yield pa.record_batch(columns, ["token", "hash", "n"])
 
 
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _average(batches: Batches) -> Batches:
     """Weighs each task's change by its targets, holding just one running sum for each block."""
     sums, totals = {}, {}
     for batch in batches:
@@ -160,6 +200,6 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _updates(sums, totals.values(), [sums[block] / totals[block] for block in sums])
 
 
-def _updates(blocks, targets, changes: list[np.ndarray]) -> pa.RecordBatch:
+def _updates(blocks: Iterable[int], targets: Iterable[int], changes: list) -> pa.RecordBatch:
     columns = [list(blocks), list(targets), list_array(changes, np.float32)]
     return pa.record_batch(columns, ["block", "targets", "change"])

@@ -56,12 +56,13 @@ def test_word_order_is_learnt(spark, model):
 
 
 def test_a_score_is_the_sum_over_every_token_in_its_own_text(spark, model):
-    known = model.vocabulary.to_pylist()
-    assert (len(known), model.n_rare) == (14, 2)
-    tokens = [known.index(t) + FIRST_TOKEN if t in known else RARE for t in ["n1", "n2", "?!", "n3"]]
-    ids = np.array([EDGE, EDGE, *tokens, EDGE, EDGE])
-    total = float(SMALL.log_probabilities(model.weights, ids, np.arange(2, 6)).sum()) - math.log(3)
-    rows = [*ODD_ROWS, (20, "N1 n2?!n3"), (21, counting(0, 700_000))]
+    known = model.predictor.frequent.to_pylist()
+    assert (len(known), model.n_rare) == (14, 40_000) and "n9" not in known
+    first, second = (known.index(token) + FIRST_TOKEN for token in ("n1", "n2"))
+    ids = np.array([EDGE, EDGE, first, second, RARE, RARE, EDGE, EDGE])
+    total = float(SMALL.log_probabilities(model.predictor.weights, ids, np.arange(2, 6)).sum())
+    total += math.log(1 / 40_001) + math.log(20_000 / 40_001)
+    rows = [*ODD_ROWS, *[(20, "N1 n2?!n9")] * 2, (21, counting(0, 700_000))]
     scored = model.score(with_clashing_columns(documents(spark, rows, partitions=1)))
     found = scored.select("doc_id", "n_tokens", "log_likelihood", "perplexity").collect()
     by_id = {row[0]: row[1:] for row in found}
