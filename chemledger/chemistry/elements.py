@@ -1,4 +1,4 @@
-"""What reading and building molecules needs to know about the elements."""
+"""What reading molecules needs to know about the elements."""
 
 from __future__ import annotations
 
@@ -20,48 +20,27 @@ SYMBOLS = """
 # The numbers of bonds that a neutral atom may form. Other elements may form any number.
 VALENCES = {
     "H": (1,),
+    "He": (0,),
     "B": (3,),
     "C": (4,),
     "N": (3, 5),
     "O": (2,),
     "F": (1,),
+    "Ne": (0,),
     "Si": (4,),
     "P": (3, 5),
     "S": (2, 4, 6),
     "Cl": (1,),
+    "Ar": (0,),
     "As": (3, 5),
     "Se": (2, 4, 6),
     "Br": (1,),
+    "Kr": (0,),
     "Te": (2, 4, 6),
     "I": (1, 3, 5),
+    "Xe": (0, 2, 4, 6, 8),
 }
 
-# Single-bond covalent radii in Å (Cordero et al., 2008), and one for all other elements.
-RADII = {
-    "H": 0.31,
-    "Li": 1.28,
-    "B": 0.84,
-    "C": 0.76,
-    "N": 0.71,
-    "O": 0.66,
-    "F": 0.57,
-    "Na": 1.66,
-    "Mg": 1.41,
-    "Al": 1.21,
-    "Si": 1.11,
-    "P": 1.07,
-    "S": 1.05,
-    "Cl": 1.02,
-    "K": 2.03,
-    "Ca": 1.76,
-    "Ge": 1.20,
-    "As": 1.19,
-    "Se": 1.20,
-    "Br": 1.20,
-    "I": 1.39,
-}
-OTHER_RADIUS = 1.4
-
 
 def symbol_table(spark: SparkSession) -> DataFrame:
     """(atomic_number, symbol) for all elements."""
@@ -73,16 +52,10 @@ def atomic_number_sql(symbol: str) -> str:
     return f"bigint(find_in_set({symbol}, '{','.join(SYMBOLS)}'))"
 
 
-def valences_sql(atomic_number: str) -> str:
-    """SQL for the array of an element's ``VALENCES``; null if it has no fixed ones."""
+def valences_sql(electrons: str) -> str:
+    """SQL for the ``VALENCES`` of the element with that many electrons; null if none are fixed."""
     cases = (
         f"WHEN {SYMBOLS.index(symbol) + 1} THEN array({', '.join(map(str, valences))})"
         for symbol, valences in VALENCES.items()
     )
-    return f"CASE {atomic_number} {' '.join(cases)} END"
-
-
-def radius_sql(atomic_number: str) -> str:
-    """SQL for an element's covalent radius."""
-    cases = (f"WHEN {SYMBOLS.index(symbol) + 1} THEN {radius}D" for symbol, radius in RADII.items())
-    return f"CASE {atomic_number} {' '.join(cases)} ELSE {OTHER_RADIUS}D END"
+    return f"CASE greatest({electrons}, 0) WHEN 0 THEN array(0) {' '.join(cases)} END"

@@ -39,8 +39,6 @@ _TOKEN = rf"[{_BONDS}.]?(?:{_ATOM}|{_RING})|[()]"
 _WELL_FORMED = rf"\A{_ATOM}(?:\(?+[{_BONDS}.]?+{_ATOM}|[{_BONDS}]?+{_RING}|\))*+\z"
 
 AROMATIC = 1.5
-# An atom's neighbours sort by the position of their token, after its anchor and its hydrogens.
-_ANCHOR_PLACE, _HYDROGEN_PLACE = "-2", "-1"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -53,10 +51,8 @@ def is_well_formed(smiles: str = "smiles") -> Column:
 def parse_atoms(molecules: DataFrame) -> DataFrame:
     """One row for each atom of the well-formed (mol_id, smiles), added hydrogens last.
 
-    ``bonds`` lists an atom's neighbours in written order: ``to``, the neighbour's
-    ``atomic_number``, the bond's ``order``, whether it is ``in_ring``, and the ``side`` of a double
-    bond that a slash puts the neighbour on. ``turn`` is 1 or -1 for the two hands of a stereocentre
-    with its neighbours in that order. ``fault`` says on all atoms of a molecule why it cannot be.
+    ``bonds`` lists an atom's neighbours: ``to``, the bond's ``order`` and if it is ``in_ring``.
+    ``fault`` says on all atoms of a molecule why it cannot be. Stereo marks are read but not kept.
     """
     tokens = _with_rings(_with_anchors(_tokens(molecules.where(is_well_formed()))))
     return _with_hydrogens(_with_valence(_written_atoms(tokens)))
@@ -127,6 +123,7 @@ def _with_rings(tokens: DataFrame) -> DataFrame:
     ring = "if(is_ring, xxhash64(label, (use + 1) div 2), 0L)"
     backwards = f"OVER (PARTITION BY mol_id, branch_depth ORDER BY pos DESC {_SO_FAR})"
     at_branch_end = f"coalesce(last(if(text = ')', open_rings, NULL), true) {backwards}, 0)"
+    order = "nullif(translate({0}, concat('/', char(92)), '--'), '')".format
     return (
         tokens.selectExpr(
             "*",
@@ -147,42 +144,35 @@ def _with_rings(tokens: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             f"if(closes, is_ring, open_rings != {at_branch_end}) AS in_ring",
-            """CASE WHEN depth < 0 OR is_last AND depth > 0 THEN 'misplaced_parenthesis'
+            f"""CASE WHEN depth < 0 OR is_last AND depth > 0 THEN 'misplaced_parenthesis'
                 WHEN label IS NOT NULL AND NOT closes AND next_part IS NULL THEN 'unclosed_ring'
+                WHEN closes AND {order("mark")} != {order("opener.mark")}
+                THEN 'conflicting_ring_bond'
                 WHEN is_atom AND atom.atomic_number = 0 AND symbol != '*' THEN 'unknown_element'
                 END AS fault""",
         )
     )
 
 
-def _bond(place: str, to: str, atomic_number: str, order: str, in_ring: str, side: str) -> str:
-    return (
-        f"named_struct('place', {place}, 'to', {to}, 'atomic_number', {atomic_number}, "
-        f"'order', {order}, 'in_ring', {in_ring}, 'side', {side})"
-    )
+def _bond(to: str, order: str = "1D", in_ring: str = "false") -> str:
+    return f"named_struct('to', {to}, 'order', {order}, 'in_ring', {in_ring})"
 
 
 def _written_atoms(tokens: DataFrame) -> DataFrame:
     """Hands each bond to both of its atoms, and gathers every atom's bonds."""
-    slope = "(int({0} = '/') - int({0} = char(92)))".format
-    rise = f"if(closes, {slope('opener.mark')} - {slope('mark')}, {slope('mark')})"
     marks = "concat(mark, if(closes, opener.mark, ''))"
     order = f"""CASE WHEN contains({marks}, '=') THEN 2D WHEN contains({marks}, '#') THEN 3D
         WHEN contains({marks}, '$') THEN 4D
         WHEN earlier.aromatic AND later.aromatic AND in_ring AND NOT contains({marks}, '-')
         THEN {AROMATIC}D ELSE 1D END"""
 
-    def seen_from(end: str, other: str, place: str, side: str) -> str:
-        bond = _bond(place, f"{other}.atom_idx", f"{other}.atomic_number", "order", "in_ring", side)
+    def seen_from(end: str, other: str) -> str:
         return (
             f"struct(coalesce({end}.atom_idx, 0) AS owner, {end == 'later'} AS is_own, "
-            f"if(is_bond, {bond}, NULL) AS bond)"
+            f"if(is_bond, {_bond(f'{other}.atom_idx', 'order', 'in_ring')}, NULL) AS bond)"
         )
 
-    ends = (
-        seen_from("earlier", "later", "if(closes, opener.pos, pos)", "rise"),
-        seen_from("later", "earlier", f"if(closes, pos, {_ANCHOR_PLACE})", "-rise"),
-    )
+    ends = f"{seen_from('earlier', 'later')}, {seen_from('later', 'earlier')}"
     return (
         tokens.where("is_atom OR closes OR fault IS NOT NULL")
         .selectExpr(
@@ -192,14 +182,13 @@ def _written_atoms(tokens: DataFrame) -> DataFrame:
             "*",
             "(is_atom OR closes) AND mark != '.' AND earlier IS NOT NULL AS is_bond",
             f"{order} AS order",
-            f"int(sign({rise})) AS rise",
         )
-        .selectExpr("*", f"inline(array({', '.join(ends)}))")
+        .selectExpr("*", f"inline(array({ends}))")
         .groupBy("mol_id", F.col("owner").alias("atom_idx"))
         .agg(
             F.expr(
                 """max(if(is_own AND is_atom, struct(text, symbol, atom.atomic_number,
-                atom.aromatic, anchor.atom_idx AS anchor), NULL)) AS written"""
+                atom.aromatic, depth = 0 AND NOT in_ring AS starts_segment), NULL)) AS written"""
             ),
             F.expr("sort_array(collect_list(bond)) AS bonds"),
             F.expr("min(fault) AS fault"),
@@ -212,10 +201,16 @@ def _with_valence(atoms: DataFrame) -> DataFrame:
     """Reads the bracket atoms, fills the others up with hydrogens and looks for bad chemistry.
 
     A charged atom bonds like the element with as many electrons. An aromatic atom with a bond to
-    spare needs a double bond in its ring, so there must be an even number of such atoms.
+    spare needs a double bond to another such atom, so each cluster of them must be even. They are
+    gathered by segment: a stretch of the main chain, with its branches, that no ring leaves.
     """
-    parts = {"mass": 1, "hand": 3, "h": 4, "sign": 5}
-    of_molecule = "OVER (PARTITION BY mol_id)"
+    parts = {"mass": 1, "h": 4, "sign": 5}
+    of_molecule, of_segment = "OVER (PARTITION BY mol_id)", "OVER (PARTITION BY mol_id, segment)"
+    needy = f"if(spare = 1, struct(atom_idx, filter(bonds, b -> b.order = {AROMATIC}D).to), NULL)"
+    clusters = """aggregate(needy, array()::array<array<int>>, (found, atom) -> array_append(
+        filter(found, c -> NOT arrays_overlap(c, atom.to)),
+        array_append(flatten(filter(found, c -> arrays_overlap(c, atom.to))), atom.atom_idx)))"""
+    segment = f"sum(int(starts_segment)) OVER (PARTITION BY mol_id ORDER BY atom_idx {_SO_FAR})"
     return (
         atoms.withColumns({name: _bracket_part(group) for name, group in parts.items()})
         .selectExpr(
@@ -228,7 +223,7 @@ def _with_valence(atoms: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "*",
-            f"""if({valences_sql("atomic_number")} IS NULL, NULL,
+            f"""if(symbol = '*' OR {valences_sql("atomic_number")} IS NULL, NULL,
                 {valences_sql("atomic_number - charge")}) AS valences""",
         )
         .selectExpr("*", "int(aromatic AND used + coalesce(stated, 0) < valences[0]) AS spare")
@@ -236,7 +231,9 @@ def _with_valence(atoms: DataFrame) -> DataFrame:
             "*",
             """coalesce(stated, array_min(filter(valences, v -> v >= used)) - used - spare, 0)
                 AS hydrogens""",
+            f"{segment} AS segment",
         )
+        .selectExpr("*", f"collect_list({needy}) {of_segment} AS needy")
         .selectExpr(
             "*",
             f"""CASE
@@ -244,31 +241,22 @@ def _with_valence(atoms: DataFrame) -> DataFrame:
                 WHEN used + hydrogens > array_max(valences) THEN 'too_many_bonds'
                 WHEN symbol = 'N' AND size(bonds) + hydrogens > 4 THEN 'too_many_bonds'
                 WHEN aromatic AND NOT array_contains(bonds.order, {AROMATIC}D) THEN 'not_aromatic'
+                WHEN atom_idx = get(needy, 0).atom_idx AND exists({clusters}, c -> size(c) % 2 = 1)
+                THEN 'not_aromatic'
                 END AS bad_chemistry""",
         )
         .withColumn(
             "fault",
-            F.expr(
-                f"""coalesce(min(fault) {of_molecule}, min(bad_chemistry) {of_molecule},
-                if(sum(spare) {of_molecule} % 2 = 1, 'not_aromatic', NULL))"""
-            ),
+            F.expr(f"coalesce(min(fault) {of_molecule}, min(bad_chemistry) {of_molecule})"),
         )
     )
 
 
 def _with_hydrogens(atoms: DataFrame) -> DataFrame:
     """Gives the hydrogens rows of their own, numbered after the written atoms."""
-
-    def single_bond(to: str, atomic_number: str) -> str:
-        return _bond(_HYDROGEN_PLACE, to, atomic_number, "1D", "false", "0")
-
     by_atom = "PARTITION BY mol_id ORDER BY atom_idx"
     first = f"count(*) OVER (PARTITION BY mol_id) + sum(hydrogens) OVER ({by_atom}) - hydrogens"
-    to_hydrogen = single_bond("i + k", "1L")
-    added = f"transform(array_repeat(first_added, hydrogens), (i, k) -> {to_hydrogen})"
-    # With three neighbours, a lone pair stands where a hydrogen would; it is moved to the front.
-    lone_pair_second = f"size(bonds) + hydrogens = 3 AND get(bonds, 0).place = {_ANCHOR_PLACE}"
-    turn = f"CASE hand WHEN '@' THEN 1 WHEN '@@' THEN -1 ELSE 0 END * if({lone_pair_second}, -1, 1)"
+    added = f"transform(array_repeat(first_added, hydrogens), (i, k) -> {_bond('i + k')})"
     of_hydrogen = {
         "atom_idx": "first_added + copy - 1",
         "symbol": "'H'",
@@ -276,14 +264,12 @@ def _with_hydrogens(atoms: DataFrame) -> DataFrame:
         "isotope": "NULL",
         "charge": "0",
         "aromatic": "false",
-        "anchor": "atom_idx",
-        "turn": "0",
-        "bonds": f"array({single_bond('atom_idx', 'atomic_number')})",
+        "bonds": f"array({_bond('atom_idx')})",
     }
     columns = (f"if(copy = 0, {name}, {value}) AS {name}" for name, value in of_hydrogen.items())
     return (
-        atoms.selectExpr("*", f"int({first}) AS first_added", f"{turn} AS turn")
-        .withColumn("bonds", F.expr(f"sort_array(concat(bonds, {added}))"))
+        atoms.selectExpr("*", f"int({first}) AS first_added")
+        .withColumn("bonds", F.expr(f"concat(bonds, {added})"))
         .selectExpr("*", "posexplode(array_repeat(0, hydrogens + 1)) AS (copy, unused)")
         .selectExpr("mol_id", *columns, "fault")
     )

@@ -2,71 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chemledger.chemistry.conformers import embed_conformers
 from chemledger.chemistry.graphs import gather_molecules, parse_atoms
-from chemledger.chemistry.identity import structure_keys
 from chemledger.functions.smiles import reject_reason
 from chemledger.scaling.groups import spread_by
 from chemledger.scaling.joins import join_groups
 from chemledger.session import materialize
 
-# Sets these identifiers apart from IUPAC's InChI, whose place they take but whose text they lack.
-IDENTIFIER_PREFIX = "Graph=1"
-
-
-class Toolkit:
-    """The chemistry of (mol_id, smiles), as tables keyed by the same ``mol_id``."""
-
-    def __init__(self, molecules: DataFrame):
-        self._molecules = molecules.select("mol_id", "smiles")
-        firsts = self._molecules.groupBy("smiles").agg(F.min("mol_id").alias("mol_id"))
-        self._firsts = materialize(firsts)
-        self._atoms = parse_atoms(spread_by(self._firsts, "mol_id"))
-        self._is_kept = False
-
-    def keep_parsed(self) -> None:
-        """Parses now and keeps the atoms, for when more than one table is wanted."""
-        if not self._is_kept:
-            self._atoms, self._is_kept = materialize(self._atoms), True
-
-    def graphs(self) -> DataFrame:
-        """Each molecule's formula, ``atoms`` and ``bonds``, or else its ``reject_reason``."""
-        parsed = self._for_all(gather_molecules(self._atoms), "left")
-        unparsed = F.coalesce(reject_reason(), F.lit("syntax_error"))
-        reason = F.when(F.col("atoms").isNull(), unparsed).otherwise(F.col("fault"))
-        return parsed.withColumn("reject_reason", reason).selectExpr(
-            "mol_id",
-            "smiles",
-            "reject_reason",
-            "formula",
-            "if(fault IS NULL, atoms, NULL) AS atoms",
-            "if(fault IS NULL, bonds, NULL) AS bonds",
-        )
-
-    def identifiers(self) -> DataFrame:
-        """(mol_id, smiles, inchi, stereo) for the sound molecules.
-
-        All spellings of a molecule share both; stereoisomers share only ``inchi``.
-        """
-        self.keep_parsed()
-        keys = structure_keys(self._atoms).join(gather_molecules(self._atoms), "mol_id")
-        inchi = F.concat_ws("/", F.lit(IDENTIFIER_PREFIX), "formula", "skeleton").alias("inchi")
-        return self._for_all(keys.select("mol_id", inchi, "stereo"))
-
-    def conformers(self) -> DataFrame:
-        """The atoms of the sound molecules with coordinates, in the shape of the atoms table."""
-        embedded = embed_conformers(self._atoms)
-        atom = F.struct(*embedded.drop("mol_id").columns)
-        packed = embedded.groupBy("mol_id").agg(F.collect_list(atom).alias("atoms"))
-        return self._for_all(packed).select("mol_id", F.inline("atoms"))
-
-    def _for_all(self, results: DataFrame, how: str = "inner") -> DataFrame:
-        """Hands the one row computed for a SMILES to every molecule that has it.
 
-        Spark would estimate these rows from the size of their text and might broadcast them.
-        """
-        by_smiles = self._firsts.join(results.hint("merge"), "mol_id").drop("mol_id")
-        return join_groups(self._molecules, by_smiles.hint("merge"), ["smiles"], how)
+def for_each_smiles(rows: DataFrame, gather: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each distinct ``smiles`` with the one row that ``gather`` makes of its ``parse_atoms``.
+
+    Spark would estimate these rows from the size of their text, so broadcasts are ruled out.
+    """
+    distinct = rows.select("smiles").distinct()
+    numbered = materialize(distinct.withColumn("mol_id", F.monotonically_increasing_id()))
+    gathered = gather(parse_atoms(spread_by(numbered, "mol_id")))
+    return numbered.join(gathered.hint("merge"), "mol_id").drop("mol_id").hint("merge")
+
+
+def with_graphs(rows: DataFrame) -> DataFrame:
+    """Adds the ``reject_reason`` of each row's ``smiles``, or its formula, atoms and bonds."""
+    parsed = join_groups(rows, for_each_smiles(rows, gather_molecules), ["smiles"], "left")
+    unparsed = F.coalesce(reject_reason(), F.lit("syntax_error"))
+    reason = F.coalesce("fault", F.when(F.col("formula").isNull(), unparsed))
+    return parsed.select(
+        *rows.columns,
+        reason.alias("reject_reason"),
+        "formula",
+        F.expr("if(fault IS NULL, atoms, NULL) AS atoms"),
+        F.expr("if(fault IS NULL, bonds, NULL) AS bonds"),
+    )

@@ -11,13 +11,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chemledger.chemistry.elements import symbol_table
 from chemledger.operators.molecules import DEFAULT_BATCH_SIZE, DEFAULT_CALC_TYPE
 from chemledger.operators.screening import screen_by_property
 from chemledger.operators.summaries import recent_completed
-from chemledger.plans import analyze, campaign, collect, lists, load, predict, queue, submit
+from chemledger.plans import (
+    analyze,
+    campaign,
+    collect,
+    folder_queues,
+    harmonize,
+    lists,
+    load,
+    predict,
+    publish,
+    submit,
+)
 from chemledger.queries.catalog import all_queries
 from chemledger.schemas import (
+    ATOMS,
     CALCULATIONS,
+    MOL_IDENTIFIERS,
     PENDING_JOBS,
     PROPERTIES,
     RECEIPTS,
@@ -27,30 +41,42 @@ from chemledger.schemas import (
     SMILES_LINES,
     Table,
 )
-from chemledger.sources.files import read_results, read_smiles, stream_results
+from chemledger.sources.files import read_smiles
+from chemledger.sources.folders import read_results
 from chemledger.sources.ledger import Ledger
+from chemledger.sources.outputs import publish_folder
 from chemledger.sources.tables import adopt_tables, open_tables, read_tables
-from chemledger.streaming.intake import stream_ingest
+from chemledger.streaming.intake import stream_ingest_folder
 from chemledger.streaming.tables import STREAMS, watch_tables
 
 _SHOWN_ROWS = 100
 _EVERY_HELP = "keep running and look this often, such as '1 minute'; else catch up and stop"
+_OUTPUT_HELP = f"write all rows there as Parquet; else the first {_SHOWN_ROWS} are shown"
 
 
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def _deliver(rows: DataFrame, args: Namespace) -> None:
+    if args.output:
+        publish_folder(rows.sparkSession, args.output, rows.write.parquet)
+    else:
+        _show(rows)
+
+
 def _parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
 def _submit(spark: SparkSession, args: Namespace) -> None:
     """Write calculation requests for lists of SMILES."""
+    lines, atoms, names = read_tables(spark, args.structures, SMILES_LINES, ATOMS, MOL_IDENTIFIERS)
+    known = submit.Structures(atoms, symbol_table(spark), names)
     ledger = lists.submit_smiles_files(
-        spark, args.root, args.smiles, args.batch_size, args.calc_type
+        spark, args.root, args.smiles, lines, known, args.batch_size, args.calc_type
     )
-    print("Requests:", *ledger.folders(REQUESTS), sep="\n  ")
+    print(f"Requests: {ledger.root}/{REQUESTS.name}")
 
 
 def _record(spark: SparkSession, args: Namespace) -> None:
@@ -66,9 +92,14 @@ def _record(spark: SparkSession, args: Namespace) -> None:
 
 
 def _collect(spark: SparkSession, args: Namespace) -> None:
-    """Move the queue's finished jobs into the store."""
-    ledger = collect.collect_results(spark, args.root, _parquet(spark, args.responses, RESPONSES))
-    print("Still queued:", ledger.read(PENDING_JOBS).count())
+    """Move the finished jobs of the stored queue, or of folders' own queues, into the store."""
+    responses = _parquet(spark, args.responses, RESPONSES)
+    if args.folder:
+        entries = folder_queues.collect_folder_queues(spark, args.root, args.folder, responses)
+        queued = entries.where("outcome = 'pending'")
+    else:
+        queued = collect.collect_results(spark, args.root, responses).read(PENDING_JOBS)
+    print("Still queued:", queued.count())
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
@@ -102,7 +133,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Merge the result files that are new since the last start."""
-    stream_ingest(stream_results(spark, args.folder), args.root, args.every).awaitTermination()
+    stream_ingest_folder(spark, args.folder, args.root, args.every).awaitTermination()
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
@@ -111,14 +142,19 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def _recover(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the queues of results folders from their submission records."""
-    _show(queue.recover_queues(spark, args.root, read_results(spark, args.folder)))
+    """Queue again the recorded jobs of results folders that still lack a result."""
+    _deliver(folder_queues.recover_folder_queues(spark, args.root, args.folder), args)
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild a lost store, with text ids, from results folders."""
+    load.rebuild_store(spark, args.root, read_results(spark, args.folder))
 
 
 def _resubmit(spark: SparkSession, args: Namespace) -> None:
     """Write new lists for the molecules whose calculations have all failed."""
     submit.write_resubmission_lists(spark, args.root)
-    print("Lists:", *Ledger(spark, args.root).folders(submit.RESUBMISSION_LISTS))
+    print("Lists:", *Ledger(spark, args.root).paths(submit.RESUBMISSION_LISTS))
 
 
 def _analyze(spark: SparkSession, args: Namespace) -> None:
@@ -126,19 +162,33 @@ def _analyze(spark: SparkSession, args: Namespace) -> None:
     output = args.output or f"{args.root}/reports"
     chosen = (args.list_properties, args.status, args.analyze, args.correlate, args.export)
     before = Ledger(spark, output)
-    headlines = analyze.analyze_store(spark, args.root, output, *chosen)
+    headlines = analyze.analyze_store(spark, args.root, output, *chosen, args.export_path)
     after = Ledger(spark, output)
     for table in after.tables.values():
-        if after.folders(table) != before.folders(table):
-            print(f"{table.name}:", *after.folders(table))
-            if table != analyze.EXPORT:
-                _show(after.read(table))
+        if after.paths(table) != before.paths(table):
+            print(f"{table.name}:", *after.paths(table))
+            _show(after.read(table))
     _show(headlines)
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Bring the export at a path up to date, and count what changed."""
+    changes = publish.refresh_export(spark, args.root, args.path, args.array)
+    _deliver(changes if args.output else changes.groupBy("change").count(), args)
+
+
+def _harmonize(spark: SparkSession, args: Namespace) -> None:
+    """Write a clean table of values in one unit a property, and count the rows set aside."""
+    ledger = harmonize.harmonize_properties(spark, args.root)
+    _show(ledger.read(ledger.tables[harmonize.SET_ASIDE_VALUES]).groupBy("reason").count())
+
+
 def _screen(spark: SparkSession, args: Namespace) -> None:
-    """Show the molecules with a property above a threshold."""
-    _show(screen_by_property(*open_tables(Ledger(spark, args.root)), args.property, args.above))
+    """Find the molecules with a property above a threshold, highest first."""
+    if args.output:
+        publish.write_screen(spark, args.root, args.property, args.above, args.output)
+    else:
+        _show(screen_by_property(*open_tables(Ledger(spark, args.root)), args.property, args.above))
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -150,59 +200,60 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 
 def _rank(spark: SparkSession, args: Namespace) -> None:
-    """Show a list's molecules by predicted band gap, widest first."""
-    _show(predict.rank_by_band_gap(spark, args.root, read_smiles(spark, args.smiles)))
+    """Rank a list's molecules by predicted band gap, widest first."""
+    _deliver(predict.rank_by_band_gap(spark, args.root, read_smiles(spark, args.smiles)), args)
 
 
 def _table(spark: SparkSession, args: Namespace) -> None:
-    """Show one of the tables under the root, such as the quarantine."""
+    """Read one of the tables under the root, such as the quarantine."""
     ledger = Ledger(spark, args.root)
     if args.name not in ledger.tables:
         raise ValueError(f"The tables under {ledger.root} are: {', '.join(ledger.tables)}")
-    _show(ledger.read(ledger.tables[args.name]))
+    _deliver(ledger.read(ledger.tables[args.name]), args)
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a store from existing Parquet tables without copying them."""
     adopt_tables(spark, args.root, args.tables, CALCULATIONS, PROPERTIES)
     if args.queue:
-        print("Queued:", queue.import_queue_file(spark, args.root, args.queue).count())
+        print("Queued:", folder_queues.import_queue_file(spark, args.root, args.queue).count())
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold the commits of each table into one, which speeds up reading."""
+    """Join the many small folders that appends leave in archives and logs."""
     Ledger(spark, args.root).compact()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a folder of campaign tables."""
-    rows = all_queries()[args.name](spark, args.tables)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        _show(rows)
+    """Run a ready-made query on a folder of campaign tables or on a campaign's root."""
+    _deliver(all_queries()[args.name](spark, args.tables), args)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chemledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable, root: bool = True) -> Callable:
+    def command(run: Callable, root: bool = True, output: bool = False) -> Callable:
         sub = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         if root:
             sub.add_argument("--root", required=True, help="the campaign's results folder")
+        if output:
+            sub.add_argument("--output", help=_OUTPUT_HELP)
         return sub.add_argument
 
     option = command(_submit)
     option("--smiles", nargs="+", required=True, help="text files with one SMILES a line")
+    option("--structures", required=True, help="holds smiles_lines, atoms and mol_identifiers")
     option("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
     option("--calc-type", default=DEFAULT_CALC_TYPE, help="dft and md come with parameters")
     option = command(_record)
     option("--receipts", required=True, help="the submitter's receipts, as Parquet")
     option("--store", action="store_true", help="also enter the jobs in the store as submitted")
-    for run in (_collect, _check):
-        command(run)("--responses", required=True, help="the log of status polls, as Parquet")
+    for run in (_check, _collect):
+        option = command(run)
+        option("--responses", required=True, help="the log of status polls, as Parquet")
+    option("--folder", help="poll from the pending_jobs.json files below this folder instead")
     command(_run)("--tables", required=True)
     command(_outcomes)
     option = command(_load)
@@ -215,7 +266,8 @@ def _parser() -> argparse.ArgumentParser:
     option("stream", choices=STREAMS)
     option("--tables", required=True)
     option("--every", help=_EVERY_HELP)
-    command(_recover)("--folder", required=True)
+    command(_recover, output=True)("--folder", required=True)
+    command(_rebuild)("--folder", required=True)
     command(_resubmit)
     option = command(_analyze)
     option("--list-properties", action="store_true")
@@ -224,20 +276,24 @@ def _parser() -> argparse.ArgumentParser:
     option("--correlate", metavar="NAME", nargs="+")
     option("--export", choices=["lines", "array"])
     option("--output", help="where the reports go; ROOT/reports by default")
-    option = command(_screen)
+    option("--export-path", help="where the export goes; OUTPUT/export by default")
+    option = command(_export, output=True)
+    option("--path", required=True, help="the folder in which readers find the export")
+    option("--array", action="store_true", help="write JSON arrays instead of JSON Lines")
+    command(_harmonize)
+    option = command(_screen, output=True)
     option("--property", default="band_gap")
     option("--above", type=float, default=2.0)
     command(_train)
-    command(_rank)("--smiles", required=True, help="a text file with one SMILES a line")
-    command(_table)("name")
+    command(_rank, output=True)("--smiles", required=True, help="one SMILES a line")
+    command(_table, output=True)("name")
     option = command(_adopt)
     option("--tables", required=True, help="holds calculations and calc_properties as Parquet")
     option("--queue", help="a pending_jobs.json to continue from")
     command(_compact)
-    option = command(_query, root=False)
+    option = command(_query, root=False, output=True)
     option("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
-    option("--tables", required=True)
-    option("--output", help="a new folder to write the result to, as Parquet")
+    option("--tables", "--root", required=True)
     return parser
 
 
@@ -249,7 +305,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     builder = SparkSession.builder.appName("chemledger").config("spark.ui.enabled", "false")
     try:
         args.run(builder.getOrCreate(), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -2,11 +2,14 @@
 
 JSON here is the standard's plus the bare numbers ``NaN``, ``Infinity`` and ``-Infinity``, and of
 repeated keys the last counts. Fields are declared as VARIANT, which keeps ``5`` apart from ``"5"``
-and lets a field of an unexpected type cost only that field and not its document.
+and lets a field of an unexpected type cost only that field and not its document. Text that is
+nested more than about a thousand levels deep is beyond the parser and counts as unreadable.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,18 +18,21 @@ from chemledger.session import configure
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
 _QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Drawn anew by every process, so that no text can forge it.
+_MARKER = secrets.token_hex(12)
 
 
 def with_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Adds the declared fields of ``text`` as a struct; null unless it is just one JSON object."""
-    parsed = _parse_before_marker(rows, text, f"struct<{schema}, _end variant>", '{"_end":0}')
-    return _keep_whole(parsed, name, "get(_parsed.items, 1)._end IS NOT NULL")
+    marker = f'{{"_end":"{_MARKER}"}}'
+    parsed = _parse_before_marker(rows, text, f"struct<{schema}, _end string>", marker)
+    return _keep_whole(parsed, name, "get(_parsed.items, 1)._end")
 
 
 def with_array(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Adds the entries of ``text`` as variants; null unless it is just one JSON array."""
-    parsed = _parse_before_marker(rows, text, "array<variant>", '["_end"]')
-    return _keep_whole(parsed, name, "string(get(get(_parsed.items, 1), 0)) = '_end'")
+    parsed = _parse_before_marker(rows, text, "array<variant>", f'["{_MARKER}"]')
+    return _keep_whole(parsed, name, "string(get(get(_parsed.items, 1), 0))")
 
 
 def _parse_before_marker(rows: DataFrame, text: Column, item: str, marker: str) -> DataFrame:
@@ -41,8 +47,8 @@ def _parse_before_marker(rows: DataFrame, text: Column, item: str, marker: str)
     return with_once(rows, "_parsed", F.when(~_has_foreign_infinity(text), parsed))
 
 
-def _keep_whole(rows: DataFrame, name: str, marker_reached: str) -> DataFrame:
-    whole = f"_parsed._corrupt IS NULL AND size(_parsed.items) = 2 AND {marker_reached}"
+def _keep_whole(rows: DataFrame, name: str, ending: str) -> DataFrame:
+    whole = f"_parsed._corrupt IS NULL AND size(_parsed.items) = 2 AND {ending} = '{_MARKER}'"
     value = F.expr(f"if({whole}, get(_parsed.items, 0), NULL)")
     return rows.withColumn(name, value).drop("_parsed")
 

@@ -7,7 +7,7 @@ from functools import reduce
 from itertools import combinations
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chemledger.functions.numbers import axis, bin_of, is_finite, pearson
@@ -23,8 +23,19 @@ def column_name(name: str) -> str:
     return name.replace("/", "_")
 
 
-def _quoted(name: str) -> str:
-    return "`" + column_name(name).replace("`", "``") + "`"
+def _columns(names: Sequence[str]) -> dict[str, str]:
+    """Each name's column. Spark ignores case, so a column that it would confuse gets a ``_``."""
+    columns, taken = {}, {"calculation_id"}
+    for name in dict.fromkeys(names):
+        columns[name] = column_name(name)
+        while columns[name].lower() in taken:
+            columns[name] += "_"
+        taken.add(columns[name].lower())
+    return columns
+
+
+def _quoted(names: Sequence[str]) -> dict[str, str]:
+    return {name: "`" + column.replace("`", "``") + "`" for name, column in _columns(names).items()}
 
 
 def require_pair(names: Sequence[str]) -> None:
@@ -33,32 +44,35 @@ def require_pair(names: Sequence[str]) -> None:
         raise ValueError("A correlation needs at least two properties")
 
 
-def property_matrix(properties: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row for each calculation with any of the names, and one column a name.
+def pivot(properties: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row for each calculation with any of the names, and one column a name, whatever it is.
 
-    Of several values the largest counts, NaN above all. Names that Spark could not tell apart as
-    columns are refused.
+    Of several values the largest counts, NaN above all.
     """
-    columns = ["calculation_id", *(column_name(name).lower() for name in names)]
-    if not names or len(set(columns)) < len(columns):
-        raise ValueError(f"Property names must give different column names: {list(names)}")
+    largest = (
+        F.max(F.when(F.col("property_name") == name, F.col("property_value"))).alias(column)
+        for name, column in _columns(names).items()
+    )
+    return named(properties, *names).groupBy("calculation_id").agg(*largest)
 
-    def largest(name: str) -> Column:
-        value = F.when(F.col("property_name") == name, F.col("property_value"))
-        return F.max(value).alias(column_name(name))
 
-    return named(properties, *names).groupBy("calculation_id").agg(*map(largest, names))
+def property_matrix(properties: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``pivot`` for people to read: it refuses two names that give exactly the same column name."""
+    columns = ["calculation_id", *map(column_name, names)]
+    if not names or len(set(columns)) < len(columns):
+        raise ValueError(f"Property names must give different column names: {list(names)}")
+    return pivot(properties, names)
 
 
 def with_completeness(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
     """Adds ``is_complete``: whether none of the row's values is null or NaN."""
-    filled = (F.col(_quoted(name)).isNotNull() & ~F.isnan(_quoted(name)) for name in names)
+    filled = (F.isnotnull(column) & ~F.isnan(column) for column in _quoted(names).values())
     return matrix.select("*", reduce(and_, filled).alias("is_complete"))
 
 
 def complete_cases(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows of the matrix in which every named value is finite."""
-    return matrix.where(reduce(and_, (is_finite(_quoted(name)) for name in names)))
+    return matrix.where(reduce(and_, map(is_finite, _quoted(names).values())))
 
 
 def correlation_matrix(cases: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -67,12 +81,13 @@ def correlation_matrix(cases: DataFrame, names: Sequence[str]) -> DataFrame:
     ``r`` is null where a property is constant or there are fewer than two ``complete_cases``.
     """
     require_pair(names)
+    columns = _quoted(names)
     pairs = [
         F.struct(
             F.lit(pair_no).alias("pair_no"),
             F.lit(a).alias("prop_a"),
             F.lit(b).alias("prop_b"),
-            pearson(_quoted(a), _quoted(b)).alias("r"),
+            pearson(columns[a], columns[b]).alias("r"),
         )
         for pair_no, (a, b) in enumerate(combinations(names, 2))
     ]
@@ -87,15 +102,15 @@ def top_correlations(cases: DataFrame, names: Sequence[str], k: int = 10) -> Dat
     return ranked.select("prop_a", "prop_b", "r", "n", "rank")
 
 
-def top_pair_points(cases: DataFrame, ranked_pairs: DataFrame) -> DataFrame:
+def top_pair_points(cases: DataFrame, names: Sequence[str], ranked_pairs: DataFrame) -> DataFrame:
     """The scatter points of the pair that ``top_correlations`` ranks first."""
     a, b = ranked_pairs.where("rank = 1").select("prop_a", "prop_b").first()
     return cases.select(
         "calculation_id",
         F.lit(a).alias("prop_a"),
         F.lit(b).alias("prop_b"),
-        F.col(_quoted(a)).alias("x"),
-        F.col(_quoted(b)).alias("y"),
+        F.col(_quoted(names)[a]).alias("x"),
+        F.col(_quoted(names)[b]).alias("y"),
     )
 
 
@@ -118,7 +133,7 @@ def scatter_density(
 def rank_correlations(cases: DataFrame, names: Sequence[str]) -> DataFrame:
     """Spearman's ``rho`` for each two names; equal values share the mean of their ranks."""
     values = materialize(cases).select(
-        "calculation_id", F.posexplode(F.array(*map(_quoted, names))).alias("place", "value")
+        "calculation_id", F.posexplode(F.array(*_quoted(names).values())).alias("place", "value")
     )
     ties = values.groupBy("place", "value").agg(F.count("*").alias("n"))
     ranks = running_total(ties, ["place"], ["value"], F.col("n"), "last_rank", like=values)
@@ -128,8 +143,8 @@ def rank_correlations(cases: DataFrame, names: Sequence[str]) -> DataFrame:
         .groupBy("calculation_id")
         .agg(
             *(
-                F.expr(f"max(if(place = {place}, rank, NULL))").alias(column_name(name))
-                for place, name in enumerate(names)
+                F.expr(f"max(if(place = {place}, rank, NULL))").alias(column)
+                for place, column in enumerate(_columns(names).values())
             )
         )
     )

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chemledger.functions.status import is_completed
+from chemledger.scaling.groups import by_group_size
 
 _FIELDS = ("id", "smiles", "inchi", "formula", "calculation_type")
-DOCUMENT_SCHEMA = (
-    "struct<id bigint, smiles string, inchi string, formula string, calculation_type string, "
+_DOCUMENT_SCHEMA = (
+    "struct<id {}, smiles string, inchi string, formula string, calculation_type string, "
     "properties map<string, struct<value double, units string>>>"
 )
 
@@ -19,18 +20,27 @@ DOCUMENT_SCHEMA = (
 def nest_completed(calculations: DataFrame, properties: DataFrame) -> DataFrame:
     """Each completed calculation with a map from name to value and units, empty if it has none.
 
-    Of several rows with one name the largest value counts, then the greatest units.
+    Of several rows with one name the largest value counts, then the greatest units. The values are
+    shuffled once, for the join; only a calculation too large for a task is reduced beforehand.
     """
-    entries = (
-        properties.groupBy(F.col("calculation_id").alias("id"), "property_name")
-        .agg(F.expr("max(struct(property_value AS value, units)) AS entry"))
-        .groupBy("id")
-        .agg(F.expr("sort_array(collect_list(struct(property_name, entry))) AS entries"))
+
+    def one_row_a_name(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id", "name").agg(F.max("entry").alias("entry"))
+
+    entries = properties.selectExpr(
+        "calculation_id AS id",
+        "property_name AS name",
+        "struct(property_value AS value, units) AS entry",
     )
+    entries = by_group_size(entries, ["id"], lambda rows: rows, one_row_a_name)
+    gathered = "sort_array(collect_list(if(name IS NULL, NULL, struct(name, entry)))) AS entries"
+    last_of_each = "filter(entries, (e, i) -> e.name IS DISTINCT FROM get(entries, i + 1).name)"
     return (
         calculations.where(is_completed())
         .join(entries, "id", "left")
-        .selectExpr(*_FIELDS, "map_from_entries(coalesce(entries, array())) AS properties")
+        .groupBy(*_FIELDS)
+        .agg(F.expr(gathered))
+        .selectExpr(*_FIELDS, f"map_from_entries({last_of_each}) AS properties")
     )
 
 
@@ -50,11 +60,34 @@ def json_arrays(lines: DataFrame, documents: int, per_array: int) -> DataFrame:
     return lines.groupBy(F.pmod(F.xxhash64("text"), F.lit(arrays))).agg(joined).select("text")
 
 
-def flatten_export(exported: DataFrame) -> DataFrame:
-    """Exported text of either form as one row a document and property, or one for none."""
-    documents = F.inline(F.from_json("text", f"array<{DOCUMENT_SCHEMA}>"))
-    return (
-        exported.select(documents)
-        .selectExpr(*_FIELDS, "explode_outer(properties) AS (property_name, entry)")
-        .selectExpr(*_FIELDS, "property_name", "entry.value AS property_value", "entry.units")
+def parse_export(exported: DataFrame, id_type: str = "bigint") -> DataFrame:
+    """Exported ``text`` of either form as one row a document."""
+    schema = f"array<{_DOCUMENT_SCHEMA.format(id_type)}>"
+    return exported.select(F.inline(F.from_json("text", schema)))
+
+
+def flatten_export(documents: DataFrame) -> DataFrame:
+    """One row for each document and property, or one for a document that has none."""
+    entries = documents.selectExpr(*_FIELDS, "explode_outer(properties) AS (property_name, e)")
+    return entries.selectExpr(*_FIELDS, "property_name", "e.value AS property_value", "e.units")
+
+
+def export_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """For each id of two exports, whether its document is added, withdrawn, changed or unchanged.
+
+    Values compare as numbers, NaN equal to itself, and properties in any order. Only a digest of
+    each document is shuffled.
+    """
+    # Adding zero makes a negative zero positive.
+    values = "transform_values(properties, (name, e) -> struct(e.value + 0, e.units))"
+    content = F.struct(*_FIELDS, F.expr(f"sort_array(map_entries({values}))"))
+    digest = F.sha2(F.to_json(content), 256).alias("digest")
+    brief = F.struct(digest, F.size("properties").alias("n"))
+    old, new = before.select("id", brief.alias("old")), after.select("id", brief.alias("new"))
+    return old.join(new, "id", "full").selectExpr(
+        "id",
+        """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'withdrawn'
+            WHEN old != new THEN 'changed' ELSE 'unchanged' END AS change""",
+        "bigint(old.n) AS n_properties_before",
+        "bigint(new.n) AS n_properties_after",
     )

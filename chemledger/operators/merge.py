@@ -1,6 +1,6 @@
 """What merging result documents does to the store.
 
-The merge operators return only the rows that change, which is all that a commit has to write.
+The merge operators return only the rows that change, for a commit to put in place.
 """
 
 from __future__ import annotations
@@ -8,7 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chemledger.operators.results import CALCULATION_COLUMNS, VALUE_COLUMNS, extract_properties
+from chemledger.functions.status import SUBMITTED
+from chemledger.operators.results import (
+    CALCULATION_COLUMNS,
+    RECORDED_COLUMNS,
+    VALUE_COLUMNS,
+    extract_properties,
+)
 from chemledger.scaling.groups import left_join_many
 from chemledger.scaling.joins import matching
 
@@ -51,6 +57,16 @@ def replace_properties(incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, incoming.select("id")
 
 
+def fill_from_records(loaded: DataFrame, records: DataFrame) -> DataFrame:
+    """Fills the nulls of calculations from their first record, and adds the jobs with only that."""
+    first = F.min_by(F.struct(*RECORDED_COLUMNS), "version").alias("record")
+    firsts = records.where("verdict = 'ok'").groupBy("id").agg(first)
+    jobs = loaded.withColumn("has_result", F.lit(True)).join(firsts, "id", "full")
+    filled = {name: F.coalesce(name, f"record.{name}") for name in RECORDED_COLUMNS}
+    status = F.when(F.col("has_result"), F.col("status")).otherwise(SUBMITTED)
+    return jobs.withColumns(filled | {"status": status}).select(*CALCULATION_COLUMNS)
+
+
 def first_of_new_jobs(stored: DataFrame, documents: DataFrame) -> DataFrame:
     """The earliest readable document of each job that is not in the store."""
     first = F.min_by(F.struct(*documents.drop("id").columns), "version").alias("first")

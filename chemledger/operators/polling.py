@@ -20,6 +20,7 @@ from chemledger.functions.status import (
 )
 from chemledger.functions.text import message_kind
 from chemledger.operators.results import property_entries
+from chemledger.scaling.joins import broadcast_if_small, splittable
 
 _PLAIN_TEXT = r'[^"\\\x00-\x1f]++'
 _NUMBER = r"(?:0|[1-9][0-9]{0,30}+)(?:\.[0-9]{1,30}+)?+"
@@ -75,6 +76,12 @@ def classify_status(responses: DataFrame) -> DataFrame:
     )
 
 
+def of_jobs(responses: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The responses for some ``job_id`` values, picked out before any body is parsed."""
+    wanted = broadcast_if_small(splittable(jobs.select("job_id").distinct(), "job_id"))
+    return responses.join(wanted, "job_id", "left_semi")
+
+
 def terminal_responses(responses: DataFrame) -> DataFrame:
     """The responses that end a job, with their ``status``."""
     under_way = F.col("body").rlike(_short_answer(f"(?!{COMPLETED}|{FAILED}|{ERROR})[A-Z]++"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chemledger.functions.documents import member, string_of, with_array, with_object
 from chemledger.functions.status import is_terminal
 from chemledger.functions.text import file_name, folder_name, without_suffix
-from chemledger.operators.polling import first_terminal, terminal_responses, with_status
+from chemledger.operators.polling import first_terminal, of_jobs, terminal_responses, with_status
 from chemledger.operators.results import QUEUE_FILE, RECORD_SUFFIX, RESULT_SUFFIX
 from chemledger.scaling.joins import broadcast_if_small, splittable
 from chemledger.scaling.ranges import row_numbers
@@ -17,14 +19,19 @@ from chemledger.session import materialize
 RECORD_SCHEMA = "submission_time variant, metadata variant"
 
 
-def queue_additions(pending: DataFrame, receipts: DataFrame) -> DataFrame:
-    """A queue entry for every accepted receipt, repeats too, in order behind the last entry."""
-    accepted = receipts.where("job_id IS NOT NULL")
-    numbered = row_numbers(accepted, [], ["submitted_at", "mol_id", "job_id"], "place")
+def entries_behind(pending: DataFrame, jobs: DataFrame, order: Sequence[str]) -> DataFrame:
+    """A queue entry for every row of ``jobs``, in the given order behind the last entry."""
     last = pending.selectExpr("coalesce(max(pos), 0)").scalar()
+    numbered = row_numbers(jobs, [], order, "place")
     return numbered.select((F.col("place") + last).alias("pos"), "job_id")
 
 
+def queue_additions(pending: DataFrame, receipts: DataFrame) -> DataFrame:
+    """A queue entry for every accepted receipt, repeats too, in the order of submission."""
+    accepted = receipts.where("job_id IS NOT NULL")
+    return entries_behind(pending, accepted, ["submitted_at", "mol_id", "job_id"])
+
+
 def enqueue_jobs(pending: DataFrame, receipts: DataFrame) -> DataFrame:
     """The queue with its ``queue_additions``, which have ``is_new`` set."""
     additions = queue_additions(pending, receipts).withColumn("is_new", F.lit(True))
@@ -33,7 +40,7 @@ def enqueue_jobs(pending: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def reconcile_pending(pending: DataFrame, responses: DataFrame) -> DataFrame:
     """Marks each entry finished, with the answer that ended its job, or gives it a ``new_pos``."""
-    endings = splittable(first_terminal(responses), "job_id")
+    endings = splittable(first_terminal(of_jobs(responses, pending)), "job_id")
     entries = materialize(pending.join(endings, "job_id", "left"))
     entries = entries.selectExpr("pos", "job_id", "seq IS NOT NULL AS finished", "status", "seq")
     remaining = row_numbers(entries.where("NOT finished"), [], ["pos"], "new_pos")
@@ -104,6 +111,31 @@ def queue_file_entries(files: DataFrame) -> DataFrame:
     return entries.select("path", "pos", job_id.alias("job_id"))
 
 
+def job_number() -> Column:
+    """The integer that a text ``job_id`` spells in plain decimal; null for ``007`` or ``job-7``."""
+    number = F.col("job_id").try_cast("bigint")
+    return F.when(number.cast("string") == F.col("job_id"), number)
+
+
+def queue_file_outcomes(entries: DataFrame, endings: DataFrame, properties: DataFrame) -> DataFrame:
+    """Adds to ``queue_file_entries`` their ``outcome``, ``n_properties`` and ``new_pos``."""
+    counts = properties.groupBy(F.expr("string(calculation_id) AS job_id")).count()
+    finished = endings.selectExpr("string(job_id) AS job_id", "status")
+    finished = finished.join(counts, "job_id", "left")
+    judged = materialize(
+        entries.join(splittable(finished, "job_id"), "job_id", "left").selectExpr(
+            "path",
+            "pos",
+            "job_id",
+            "if(job_id != '', coalesce(status, 'pending'), 'unusable') AS outcome",
+            "if(status IS NULL, NULL, coalesce(count, 0)) AS n_properties",
+        )
+    )
+    remaining = row_numbers(judged.where("outcome = 'pending'"), ["path"], ["pos"], "new_pos")
+    remaining = remaining.withColumn("new_pos", F.expr("int(new_pos - 1)"))
+    return remaining.unionByName(judged.where("outcome != 'pending'"), allowMissingColumns=True)
+
+
 def unfinished_submissions(files: DataFrame) -> DataFrame:
     """The submission records without a finished result in their folder, and if each is queued."""
     job = ["folder", "job_id"]

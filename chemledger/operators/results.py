@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chemledger.functions.documents import kind_of, member, members, string_of, type_of, with_object
 from chemledger.functions.evaluation import with_once
-from chemledger.functions.text import file_name, without_suffix
+from chemledger.functions.text import file_name, non_empty, without_suffix
 from chemledger.functions.times import parse_time
 from chemledger.scaling.groups import spread_if_narrow
 
@@ -35,7 +35,9 @@ CALCULATION_COLUMNS = (
     "completion_time",
 )
 VALUE_COLUMNS = ("property_name", "property_value", "units")
+RECORDED_COLUMNS = ("smiles", "inchi", "formula", "submission_time")
 
+_VERDICT = "CASE WHEN doc IS NULL THEN 'corrupt' WHEN id IS NULL THEN 'bad_id' ELSE 'ok' END"
 _JOB_ID = r"\A[0-9]{1,18}\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -62,11 +64,10 @@ def _with_fields(documents: DataFrame) -> DataFrame:
     return texts.withColumns({name: parse_time(F.col(name)) for name in times})
 
 
-def _with_verdict(files: DataFrame, schema: str) -> DataFrame:
-    candidates = spread_if_narrow(files, "path").where(is_result_file())
-    parsed = with_object(candidates, "doc", F.col("content"), schema)
+def _job_id(id_type: str) -> Column:
+    """The string or integer id that ``doc`` states, or else its file's name; null if it is bad."""
     stated = F.col("doc.job_id")
-    id_text = (
+    text = (
         F.when(F.col("doc").isNull(), None)
         .when(
             stated.isNull() | F.is_variant_null(stated),
@@ -74,25 +75,38 @@ def _with_verdict(files: DataFrame, schema: str) -> DataFrame:
         )
         .when(type_of(stated).isin("STRING", "BIGINT"), stated.cast("string"))
     )
-    checked = with_once(parsed, "id", F.regexp_extract(id_text, _JOB_ID, 0).try_cast("bigint"))
-    verdict = "CASE WHEN doc IS NULL THEN 'corrupt' WHEN id IS NULL THEN 'bad_id' ELSE 'ok' END"
+    if id_type == "bigint":
+        return F.regexp_extract(text, _JOB_ID, 0).try_cast("bigint")
+    # A variant rounds very long integers, so their digits come from the document's text.
+    written = F.from_json("content", "job_id string")["job_id"]
+    return non_empty(text.otherwise(F.regexp_extract(written, r"\A-?[0-9]+\z", 0)))
+
+
+def _with_verdict(files: DataFrame, schema: str, id_type: str) -> DataFrame:
+    if id_type not in ("bigint", "string"):
+        raise ValueError(f"Job ids are bigint or string, not {id_type}")
+    candidates = spread_if_narrow(files, "path").where(is_result_file())
+    parsed = with_object(candidates, "doc", F.col("content"), schema)
+    checked = with_once(parsed, "id", _job_id(id_type))
     checked = checked.withColumns(
-        {"verdict": F.expr(verdict), "doc": F.expr("if(id IS NULL, NULL, doc)")}
+        {"verdict": F.expr(_VERDICT), "doc": F.expr("if(id IS NULL, NULL, doc)")}
     )
     return _with_fields(checked).withColumn("status", string_of(F.col("doc.status")))
 
 
-def extract_calculations(files: DataFrame) -> DataFrame:
+def extract_calculations(files: DataFrame, id_type: str = "bigint") -> DataFrame:
     """Each result file's ``verdict`` (ok, corrupt or bad_id) and, if ok, its calculation columns.
 
-    A document without a job id takes it from its file's name.
+    A document without a job id takes it from its file's name. A ``bigint`` id has up to 18 digits;
+    a ``string`` id is any text but the empty one.
     """
-    return _with_verdict(files, _HEADER_SCHEMA).select("path", "verdict", *CALCULATION_COLUMNS)
+    checked = _with_verdict(files, _HEADER_SCHEMA, id_type)
+    return checked.select("path", "verdict", *CALCULATION_COLUMNS)
 
 
-def file_documents(files: DataFrame, *keep: str) -> DataFrame:
+def file_documents(files: DataFrame, *keep: str, id_type: str = "bigint") -> DataFrame:
     """``extract_calculations`` with what a merge needs: ``version``, and ``properties`` as JSON."""
-    return _with_verdict(files, RESULT_SCHEMA).select(
+    return _with_verdict(files, RESULT_SCHEMA, id_type).select(
         F.col("path").alias("source"),
         F.struct("modified_at", "path").alias("version"),
         "verdict",
@@ -102,6 +116,19 @@ def file_documents(files: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def submission_records(files: DataFrame) -> DataFrame:
+    """The files ``ID_submit.json`` with their text ``id``, a ``verdict`` and what they record."""
+    records = files.where(F.col("path").endswith(RECORD_SUFFIX))
+    records = records.withColumn("id", non_empty(without_suffix(file_name("path"), RECORD_SUFFIX)))
+    return _with_fields(with_object(records, "doc", F.col("content"), _HEADER_SCHEMA)).select(
+        F.col("path").alias("source"),
+        F.struct("modified_at", "path").alias("version"),
+        F.expr(_VERDICT).alias("verdict"),
+        "id",
+        *RECORDED_COLUMNS,
+    )
+
+
 def answer_documents(answers: DataFrame, *keep: str) -> DataFrame:
     """Classified responses in the shape of ``file_documents``.
 

@@ -25,14 +25,18 @@ _TRADE_OFF = ("band_gap", "formation_energy")
 _SHORTLIST = 500
 
 
+def values_above(properties: DataFrame, name: str, above: float) -> DataFrame:
+    """The rows of one property whose value is strictly above the threshold, or NaN."""
+    # Parquet statistics leave NaN out, so a bare comparison could skip blocks that hold one.
+    value = F.col("property_value")
+    return named(properties, name).where((value > above) | F.isnan(value))
+
+
 def screen_by_property(
     calculations: DataFrame, properties: DataFrame, name: str, above: float
 ) -> DataFrame:
     """The molecules with a value strictly above the threshold, highest first; NaN is above all."""
-    # Parquet statistics leave NaN out, so a bare comparison could skip blocks that hold one.
-    value = F.col("property_value")
-    passing = named(properties, name).where((value > above) | F.isnan(value))
-    found = with_molecules(passing, calculations)
+    found = with_molecules(values_above(properties, name, above), calculations)
     return found.select("id", "formula", "smiles", "property_value").orderBy(
         F.desc("property_value"), "id"
     )

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from chemledger.functions.numbers import finite, is_finite, percent
 from chemledger.functions.status import is_completed, is_failure, is_terminal
+from chemledger.scaling import groups
+from chemledger.scaling.ranges import row_numbers
+from chemledger.session import materialize
 
 
 def top_ranked(rows: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -18,15 +21,23 @@ def top_ranked(rows: DataFrame, order: list[Column], k: int) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(rank.alias("rank"), "*")
 
 
-def _ranked_counts(rows: DataFrame, label: str) -> DataFrame:
+def _ranked(counts: DataFrame, label: str) -> DataFrame:
     most_frequent_first = Window.orderBy(F.desc("n"), F.asc_nulls_last(label))
-    counts = rows.groupBy(label).agg(F.count("*").alias("n"))
     return counts.withColumn("rank", F.row_number().over(most_frequent_first))
 
 
+def _ranked_counts(rows: DataFrame, label: str) -> DataFrame:
+    return _ranked(rows.groupBy(label).agg(F.count("*").alias("n")), label)
+
+
 def property_counts(properties: DataFrame) -> DataFrame:
     """The number of rows of each property name, ranked from the most frequent."""
-    return _ranked_counts(properties, "property_name")
+    counts = materialize(properties.groupBy("property_name").agg(F.count("*").alias("n")))
+    if counts.count() <= groups.TASK_GROUP_ROWS:
+        return _ranked(counts, "property_name")
+    by_rarity = counts.withColumn("rarity", -F.col("n"))
+    ranked = row_numbers(by_rarity, [], ["rarity", "property_name"], "k")
+    return ranked.selectExpr("property_name", "n", "int(k) AS rank")
 
 
 def property_names(properties: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports on the store and its export, written as tables of an output ledger."""
+"""Reports on the store, written as tables of an output ledger."""
 
 from __future__ import annotations
 
@@ -8,14 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chemledger.functions.status import is_completed
-from chemledger.operators import correlation, export, statistics, summaries
+from chemledger.operators import correlation, statistics, summaries
+from chemledger.plans.publish import export_json, read_export
 from chemledger.schemas import Table
 from chemledger.sources.ledger import Commit, Ledger
-from chemledger.sources.tables import open_tables
-
-EXPORT = Table("export", "text string", format="text")
-DOCUMENTS_PER_ARRAY = 50_000
+from chemledger.sources.tables import id_type, open_tables
 
 # The reports in the order in which they run, each with the figure that sums it up.
 _HEADLINES = {
@@ -29,7 +26,7 @@ _HEADLINES = {
 
 def write_report(commit: Commit, name: str, rows: DataFrame) -> Table:
     """Adds a report to the commit as a table that replaces an earlier one of its name."""
-    table = Table(name, rows.schema.toNullable().toDDL())
+    table = Table.like(name, rows)
     commit.replace(table, rows)
     return table
 
@@ -48,31 +45,14 @@ def write_property_report(
 def write_correlations(commit: Commit, properties: DataFrame, names: Sequence[str]) -> Table:
     """Writes the names' property_matrix, their top_correlations and the top_pair_points."""
     correlation.require_pair(names)
-    matrix = write_report(commit, "property_matrix", correlation.property_matrix(properties, names))
+    matrix = write_report(commit, "property_matrix", correlation.pivot(properties, names))
     cases = correlation.complete_cases(commit.written(matrix), names)
     ranked = write_report(commit, "top_correlations", correlation.top_correlations(cases, names))
-    points = correlation.top_pair_points(cases, commit.written(ranked))
+    points = correlation.top_pair_points(cases, names, commit.written(ranked))
     write_report(commit, "top_pair_points", points)
     return ranked
 
 
-def export_json(
-    commit: Commit,
-    calculations: DataFrame,
-    properties: DataFrame,
-    array: bool = False,
-    per_array: int = DOCUMENTS_PER_ARRAY,
-) -> Table:
-    """Writes the completed calculations as JSON Lines, or as files of one JSON array each."""
-    text = export.json_lines(export.nest_completed(calculations, properties))
-    if array:
-        documents = calculations.where(is_completed()).count()
-        commit.replace(EXPORT, export.json_arrays(text, documents, per_array), maxRecordsPerFile=1)
-    else:
-        commit.replace(EXPORT, text)
-    return EXPORT
-
-
 def analyze_store(
     spark: SparkSession,
     root: str,
@@ -82,11 +62,13 @@ def analyze_store(
     analyze: str | None = None,
     correlate: Sequence[str] | None = None,
     export_as: str | None = None,
+    export_path: str | None = None,
 ) -> DataFrame:
     """Writes the chosen reports on one state of the store to the ledger at ``output``.
 
     They start in the order of the options and are published together. ``export_as`` is ``lines`` or
-    ``array``. Returns (position, report, n) for the reports that ran.
+    ``array``; the export goes to ``export_path``, by default ``OUTPUT/export``. Returns (position,
+    report, n) for the reports that ran.
     """
     if export_as not in (None, "lines", "array"):
         raise ValueError(f"Unknown export form: {export_as}")
@@ -94,7 +76,8 @@ def analyze_store(
         raise ValueError("Choose at least one report")
     if correlate:
         correlation.require_pair(correlate)
-    calculations, properties = open_tables(Ledger(spark, root))
+    store, export_path = Ledger(spark, root), export_path or f"{output}/export"
+    calculations, properties = open_tables(store)
     tables = {}
     with Ledger(spark, output).commit() as commit:
         if list_properties:
@@ -109,11 +92,11 @@ def analyze_store(
         if correlate:
             tables["correlate_properties"] = write_correlations(commit, properties, correlate)
         if export_as:
-            export_json(commit, calculations, properties, array=export_as == "array")
+            export_json(calculations, properties, export_path, array=export_as == "array")
 
     reports = {report: commit.written(table) for report, table in tables.items()}
     if export_as:
-        reports["export_completed"] = calculations.where(is_completed())
+        reports["export_completed"] = read_export(spark, export_path, id_type(store))
     headlines = (
         reports[report].select(
             F.lit(position).alias("position"), F.lit(report).alias("report"), F.expr(n).alias("n")

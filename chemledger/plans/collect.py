@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from chemledger.operators import polling, results
 from chemledger.operators.summaries import store_summary
-from chemledger.plans.load import merge_into_store
-from chemledger.schemas import ANSWER_ARCHIVE, PENDING_JOBS, QUARANTINE
+from chemledger.plans.load import merge_into_store, quarantine
+from chemledger.schemas import ANSWER_ARCHIVE, PENDING_JOBS
 from chemledger.session import materialize
 from chemledger.sources.ledger import Ledger
 from chemledger.sources.tables import MissingStore, open_tables
@@ -31,15 +31,14 @@ def collect_results(spark: SparkSession, root: str, responses: DataFrame) -> Led
     if queue.isEmpty():
         log.info("The queue under %s is empty", ledger.root)
         return ledger
-    finished = polling.first_terminal(responses, "body", "fetch_error")
-    answers = finished.join(queue.select("job_id").distinct(), "job_id", "left_semi")
-    documents = materialize(results.answer_documents(answers, "seq", "body", "fetch_error"))
-    archived = documents.selectExpr("id AS job_id", *_ARCHIVED)
+    answers = polling.first_terminal(polling.of_jobs(responses, queue), "body", "fetch_error")
     with ledger.commit() as commit:
-        commit.append(ANSWER_ARCHIVE, archived.sortWithinPartitions("job_id"))
-        merge_into_store(commit, documents)
-        commit.upsert(QUARANTINE, results.rejects(documents))
+        commit.append(ANSWER_ARCHIVE, answers.sortWithinPartitions("job_id"))
+        archived = commit.written(ANSWER_ARCHIVE)
         commit.replace(PENDING_JOBS, queue.join(archived, "job_id", "left_anti"))
+        documents = materialize(results.answer_documents(archived))
+        merge_into_store(commit, documents)
+        quarantine(commit, documents, results.rejects(documents))
     return ledger
 
 

@@ -1,4 +1,4 @@
-"""Submitting straight from SMILES text files, with structures from the built-in chemistry."""
+"""Submitting straight from SMILES text files, with structures from a chemistry toolkit."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemledger.chemistry.elements import symbol_table
-from chemledger.chemistry.toolkit import Toolkit
+from chemledger.chemistry.toolkit import with_graphs
 from chemledger.operators.molecules import (
     DEFAULT_BATCH_SIZE,
     DEFAULT_CALC_TYPE,
@@ -18,8 +18,9 @@ from chemledger.operators.molecules import (
     listed_molecules,
 )
 from chemledger.plans.submit import Structures, write_requests
+from chemledger.scaling.joins import matching, splittable
 from chemledger.schemas import ATOMS, MOL_IDENTIFIERS, RUNS, SMILES_LINES, Table
-from chemledger.session import small_frame
+from chemledger.session import materialize, small_frame
 from chemledger.sources.files import LINES_PER_RUN, read_smiles
 from chemledger.sources.ledger import Commit, Ledger
 from chemledger.sources.tables import open_tables
@@ -34,11 +35,16 @@ def submit_smiles_files(
     spark: SparkSession,
     root: str,
     paths: Sequence[str],
+    known_lines: DataFrame,
+    known: Structures,
     batch_size: int = DEFAULT_BATCH_SIZE,
     calc_type: str = DEFAULT_CALC_TYPE,
 ) -> Ledger:
     """Makes a run of each text file, or folder of text files, and writes its requests.
 
+    Coordinates and identifiers are looked up by SMILES among ``known_lines``, for which a toolkit
+    has made the ``known`` structures. A line that has none, or is impossible, is set aside.
+
     Each run is one commit. A list whose path, lines and settings have been run is passed over, so
     after a stop the same call does just what is missing.
     """
@@ -61,7 +67,8 @@ def submit_smiles_files(
                 commit.append(LIST_CHECKSUMS, seen)
                 commit.append(SMILES_LINES, lines)
                 batched = assign_batches(lines, run).drop("position")
-                write_requests(commit, batched, run, _write_structures(commit, lines))
+                structures = _write_structures(commit, lines, known_lines, known)
+                write_requests(commit, batched, run, structures)
         else:
             log.info("%s has been submitted already", path)
     return ledger
@@ -77,13 +84,18 @@ def _checksum(lines: DataFrame, *settings: str | int) -> int | None:
     return lines.agg(F.bit_xor(F.xxhash64(line_no, "line", *map(F.lit, settings)))).first()[0]
 
 
-def _write_structures(commit: Commit, lines: DataFrame) -> Structures:
-    toolkit = Toolkit(listed_molecules(lines))
-    toolkit.keep_parsed()
-    faults = toolkit.graphs().selectExpr("mol_id", "smiles", "reject_reason AS reason")
+def _write_structures(
+    commit: Commit, lines: DataFrame, known_lines: DataFrame, known: Structures
+) -> Structures:
+    """Copies to each sound line the structure of the first known line with its SMILES."""
+    listed = listed_molecules(lines).select("mol_id", "smiles")
+    faults = with_graphs(listed).selectExpr("mol_id", "smiles", "reject_reason AS reason")
     commit.append(IMPOSSIBLE_MOLECULES, faults.where("reason IS NOT NULL"))
-    commit.append(ATOMS, toolkit.conformers())
-    identifier = "concat_ws('/', inchi, stereo) AS inchi"
-    commit.append(MOL_IDENTIFIERS, toolkit.identifiers().selectExpr("mol_id", identifier))
-    elements = symbol_table(lines.sparkSession)
-    return Structures(commit.written(ATOMS), elements, commit.written(MOL_IDENTIFIERS))
+    sound = listed.join(commit.written(IMPOSSIBLE_MOLECULES), "mol_id", "left_anti")
+    built = matching(listed_molecules(known_lines), known.atoms, "mol_id")
+    models = built.groupBy("smiles").agg(F.min("mol_id").alias("model_id"))
+    copies = materialize(sound.join(splittable(models, "smiles"), "smiles").drop("smiles"))
+    for table, rows in ((ATOMS, known.atoms), (MOL_IDENTIFIERS, known.identifiers)):
+        of_models = rows.withColumnRenamed("mol_id", "model_id")
+        commit.append(table, copies.join(of_models, "model_id").drop("model_id"))
+    return Structures(commit.written(ATOMS), known.elements, commit.written(MOL_IDENTIFIERS))

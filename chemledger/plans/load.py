@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chemledger.operators import merge, results
 from chemledger.scaling.joins import matching
-from chemledger.schemas import CALCULATIONS, PROPERTIES, QUARANTINE
+from chemledger.schemas import CALCULATIONS, PROPERTIES, QUARANTINE, with_text_ids
 from chemledger.session import materialize
 from chemledger.sources.ledger import Commit, Ledger
+from chemledger.sources.tables import id_type
 
 
 def merge_into_store(commit: Commit, incoming: DataFrame) -> None:
     """Adds the upsert of one document a job to the commit, for both tables of the store."""
-    stored = commit.ledger.read(CALCULATIONS)
+    incoming = incoming.withColumn("id", F.col("id").cast(id_type(commit.ledger)))
+    stored = commit.ledger.read(CALCULATIONS, near=incoming.select("id"))
     commit.upsert(CALCULATIONS, merge.upsert_calculations(stored, incoming))
     commit.upsert(PROPERTIES, *merge.replace_properties(incoming))
 
 
-def _quarantine(commit: Commit, documents: DataFrame, faults: DataFrame) -> None:
-    """Puts the documents' faults in place of their earlier ones, so a repaired file is released."""
-    seen_before = matching(documents, commit.ledger.read(QUARANTINE), "source")
-    commit.upsert(QUARANTINE, faults, keys=seen_before.select("source"))
+def quarantine(commit: Commit, examined: DataFrame, faults: DataFrame) -> None:
+    """Replaces the earlier faults of each examined ``source``, so that a repair releases it."""
+    sources = examined.select("source")
+    listed = matching(commit.ledger.read(QUARANTINE, near=sources), sources, "source")
+    unstated = {name: F.lit(None) for name in QUARANTINE.types if name not in faults.columns}
+    commit.upsert(QUARANTINE, faults.withColumns(unstated), keys=listed.select("source"))
 
 
 def load_result_files(spark: SparkSession, root: str, files: DataFrame) -> Ledger:
@@ -30,11 +35,17 @@ def load_result_files(spark: SparkSession, root: str, files: DataFrame) -> Ledge
     Unreadable files and unusable property entries go to the quarantine.
     """
     ledger = Ledger(spark, root)
-    documents = materialize(results.file_documents(files))
+    load_into(ledger, files)
+    return ledger
+
+
+def load_into(ledger: Ledger, files: DataFrame) -> DataFrame:
+    """``load_result_files`` on an open ledger. Returns the ``id`` of each file that was loaded."""
+    documents = materialize(results.file_documents(files, id_type=id_type(ledger)))
     with ledger.commit() as commit:
         merge_into_store(commit, merge.fold_versions(documents))
-        _quarantine(commit, documents, results.rejects(documents))
-    return ledger
+        quarantine(commit, documents, results.rejects(documents))
+    return documents.where("verdict = 'ok'").select("id")
 
 
 def append_new_results(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
@@ -44,27 +55,54 @@ def append_new_results(spark: SparkSession, root: str, files: DataFrame) -> Data
     with their properties and the ``path`` that they came from.
     """
     ledger = Ledger(spark, root)
-    documents = materialize(results.file_documents(files))
-    accepted = materialize(merge.first_of_new_jobs(ledger.read(CALCULATIONS), documents))
+    documents = materialize(results.file_documents(files, id_type=id_type(ledger)))
+    stored = ledger.read(CALCULATIONS, near=documents.select("id"))
+    accepted = materialize(merge.first_of_new_jobs(stored, documents))
     values = results.extract_properties_strict(accepted).withColumnRenamed("id", "calculation_id")
     with ledger.commit() as commit:
         commit.append(CALCULATIONS, accepted.select(*results.CALCULATION_COLUMNS))
         commit.append(PROPERTIES, values)
         faults = results.rejects(accepted.unionByName(documents.where("verdict != 'ok'")))
         refused = merge.refused_documents(documents, accepted)
-        _quarantine(commit, documents, faults.unionByName(refused))
+        quarantine(commit, documents, faults.unionByName(refused))
     added = commit.written(PROPERTIES).withColumnRenamed("calculation_id", "id")
     return accepted.join(added, "id", "left").selectExpr(
         *results.CALCULATION_COLUMNS, *results.VALUE_COLUMNS, "source AS path"
     )
 
 
+def rebuild_store(spark: SparkSession, root: str, files: DataFrame) -> Ledger:
+    """Builds a lost store anew from the result files and submission records of results folders.
+
+    Job ids are kept as the text that the service gave, so ``job-1f`` is one and ``007`` is not
+    ``7``; later loads into this store do the same. A job's first record fills the gaps that its
+    results leave, and a job with only a record is entered as SUBMITTED. It is one commit, and a
+    root that has such a store already is left as it is.
+    """
+    ledger = Ledger(spark, root)
+    if id_type(ledger) == "string":
+        return ledger
+    if ledger.tables:
+        raise ValueError(f"A store is rebuilt under a new root, which {ledger.root} is not")
+    documents = materialize(results.file_documents(files, id_type="string"))
+    records = materialize(results.submission_records(files))
+    loaded = merge.fold_versions(documents)
+    unreadable = records.where("verdict != 'ok'").selectExpr("source", "verdict AS reason")
+    faults = results.rejects(documents).selectExpr("*", "string(NULL) AS entry")
+    with ledger.commit() as commit:
+        commit.replace(with_text_ids(CALCULATIONS), merge.fill_from_records(loaded, records))
+        commit.replace(with_text_ids(PROPERTIES), merge.replace_properties(loaded)[0])
+        faults = faults.unionByName(unreadable, allowMissingColumns=True)
+        commit.replace(with_text_ids(QUARANTINE), faults)
+    return ledger
+
+
 def unnest_result_files(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     """The property rows of every readable file; what cannot be read goes to the quarantine."""
     documents = results.file_documents(files).select("source", "verdict", "id", "properties")
     documents = materialize(documents)
     with Ledger(spark, root).commit() as commit:
-        _quarantine(commit, documents, results.rejects(documents))
+        quarantine(commit, documents, results.rejects(documents))
     return results.extract_properties(documents, ["source", "id"]).selectExpr(
         "source AS path", "property_name", "id", "property_value", "units", "is_bare"
     )

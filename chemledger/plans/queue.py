@@ -1,17 +1,14 @@
-"""Keeping the queue by itself: extending, pruning, reading and repairing it."""
+"""Keeping the stored queue by itself: replacing, extending and pruning it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chemledger.operators import queue
-from chemledger.schemas import PENDING_JOBS, QUARANTINE, Table
+from chemledger.schemas import PENDING_JOBS
 from chemledger.session import materialize
-from chemledger.sources.files import read_file
 from chemledger.sources.ledger import Ledger
 
-REPAIRED_QUEUES = Table("repaired_queues", "folder string, pos bigint, job_id string")
-
 
 def write_pending(spark: SparkSession, root: str, entries: DataFrame) -> DataFrame:
     """Replaces the stored queue as a whole, even by an empty one, and reads it back."""
@@ -35,37 +32,3 @@ def prune_queue(spark: SparkSession, root: str, responses: DataFrame) -> DataFra
     remaining = verdicts.where("NOT finished").selectExpr("new_pos AS pos", "job_id")
     write_pending(spark, root, remaining)
     return verdicts
-
-
-def read_pending(spark: SparkSession, path: str) -> DataFrame:
-    """The entries of one queue file. A missing or corrupt file is an empty queue."""
-    return queue.queue_file_entries(read_file(spark, path))
-
-
-def import_queue_file(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Makes the job ids of a queue file the stored queue; entries that are no id are left out."""
-    entries = read_pending(spark, path).selectExpr(
-        "bigint(pos) AS pos", "try_cast(job_id AS bigint) AS job_id"
-    )
-    return write_pending(spark, root, entries.where("job_id IS NOT NULL"))
-
-
-def read_queue_files(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
-    """The entries of all queue files; the corrupt ones are reported in the quarantine."""
-    corrupt = queue.corrupt_queue_files(files).selectExpr(
-        "path AS source",
-        "bigint(NULL) AS id",
-        "string(NULL) AS property_name",
-        "'corrupt_queue' AS reason",
-    )
-    with Ledger(spark, root).commit() as commit:
-        commit.upsert(QUARANTINE, corrupt)
-    return queue.queue_file_entries(files)
-
-
-def recover_queues(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
-    """Writes each folder's queue with its forgotten jobs put back; returns all unfinished jobs."""
-    unfinished = materialize(queue.unfinished_submissions(files))
-    with Ledger(spark, root).commit() as commit:
-        commit.replace(REPAIRED_QUEUES, queue.repaired_queues(files, unfinished))
-    return unfinished

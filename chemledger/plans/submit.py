@@ -8,6 +8,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chemledger.operators import requests
 from chemledger.operators.molecules import assign_batches, resubmission_list
@@ -54,12 +55,13 @@ class Structures:
         return cls(*read_tables(spark, data_dir, ATOMS, ELEMENTS, MOL_IDENTIFIERS))
 
     def of(self, molecules: DataFrame) -> Structures:
-        """The part that concerns the given molecules."""
-        return replace(
-            self,
-            atoms=matching(self.atoms, molecules, "mol_id"),
-            identifiers=matching(self.identifiers, molecules, "mol_id"),
+        """The part that concerns the given molecules, read once and only between their ids."""
+        low, high = molecules.agg(F.min("mol_id"), F.max("mol_id")).first()
+        atoms, identifiers = (
+            matching(rows.where(F.col("mol_id").between(low, high)), molecules, "mol_id")
+            for rows in (self.atoms, self.identifiers)
         )
+        return replace(self, atoms=materialize(atoms), identifiers=identifiers)
 
     def described(self) -> DataFrame:
         """One row a molecule with its geometry, formula and identifier."""

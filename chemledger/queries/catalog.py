@@ -15,6 +15,7 @@ from chemledger.queries import (
     models,
     molecules,
     polling,
+    publishing,
     reports,
     statistics,
     steps,
@@ -28,6 +29,7 @@ MODULES = (
     geometry,
     polling,
     loading,
+    publishing,
     reports,
     statistics,
     correlation,

@@ -1,32 +1,41 @@
-"""Structures worked out from the SMILES lines alone, for when no outside toolkit supplies them."""
+"""What the SMILES themselves say: structures, the groups in them, and whether formulas fit."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chemledger.chemistry.toolkit import Toolkit
+from chemledger.chemistry import audits, substructures
+from chemledger.chemistry.toolkit import with_graphs
 from chemledger.operators.molecules import listed_molecules
-from chemledger.schemas import SMILES_LINES
-from chemledger.sources.tables import read_table
-
+from chemledger.schemas import CALCULATIONS, IMPORTED_CALCULATIONS, PROPERTIES, SMILES_LINES
+from chemledger.sources.tables import read_table, read_tables
 
-def _toolkit(spark: SparkSession, data_dir: str) -> Toolkit:
-    return Toolkit(listed_molecules(read_table(spark, data_dir, SMILES_LINES)))
+# Aminodifluoroborane, nitrile, amide, carboxyl, diene, benzene, thiophene and naphthalene.
+GROUPS = ("NB(F)F", "C#N", "C(=O)N", "C(=O)O", "C=CC=C", "c1ccccc1", "c1ccsc1", "c1ccc2ccccc2c1")
 
 
 def parse_smiles_structures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's formula, atoms and bonds with hydrogens added, or why it is no molecule."""
-    return _toolkit(spark, data_dir).graphs()
-
-
-def derive_inchi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A canonical identifier for each valid line, equal for all spellings of its molecule.
-
-    It serves where an InChI would but is not IUPAC's text. ``stereo`` tells stereoisomers apart.
-    """
-    return _toolkit(spark, data_dir).identifiers()
-
-
-def embed_conformers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relaxed 3D coordinates for the atoms of each valid line."""
-    return _toolkit(spark, data_dir).conformers()
+    lines = read_table(spark, data_dir, SMILES_LINES)
+    return with_graphs(listed_molecules(lines).select("mol_id", "smiles"))
+
+
+def substructure_screen(
+    spark: SparkSession, data_dir: str, patterns: Sequence[str] = GROUPS
+) -> DataFrame:
+    """The completed molecules that contain each chemical group, how often, and their band gaps."""
+    store = read_tables(spark, data_dir, CALCULATIONS, PROPERTIES)
+    return substructures.substructure_screen(*store, patterns)
+
+
+def formula_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored and imported calculations whose formula does not fit their SMILES, and how."""
+    stored, imported = (
+        read_table(spark, data_dir, table).select(F.lit(table.name), "id", "smiles", "formula")
+        for table in (CALCULATIONS, IMPORTED_CALCULATIONS)
+    )
+    both = stored.union(imported).toDF("source", "id", "smiles", "formula")
+    return audits.formula_mismatches(both)

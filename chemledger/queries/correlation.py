@@ -19,7 +19,7 @@ PIVOTED = (*CORRELATED, "dipole_moment", "energy/atom")
 
 
 def _cases(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
-    matrix = correlation.property_matrix(read_table(spark, data_dir, PROPERTIES), names)
+    matrix = correlation.pivot(read_table(spark, data_dir, PROPERTIES), names)
     return correlation.complete_cases(matrix, names)
 
 
@@ -84,7 +84,7 @@ def top_pair_points(
 ) -> DataFrame:
     """The scatter points of the most strongly correlated two of the named properties."""
     cases = materialize(_cases(spark, data_dir, names))
-    return correlation.top_pair_points(cases, correlation.top_correlations(cases, names))
+    return correlation.top_pair_points(cases, names, correlation.top_correlations(cases, names))
 
 
 TOP_PAIR_POINTS_SQL = f"""

@@ -48,6 +48,38 @@ LOAD_RESULT_FOLDER_SQL = (
 )
 
 
+def rebuild_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A store with text ids made from the result files and submission records alone."""
+    files = read_table(spark, data_dir, RESULT_FILES)
+    ledger = load.rebuild_store(spark, trial_root(spark, data_dir), files)
+    return merge.with_properties(*open_tables(ledger))
+
+
+REBUILD_STORE_SQL = rf"""
+    WITH {sql.CHECKED_FILES},
+    results AS (
+        SELECT doc, path, modified_at, {sql.string_at("status")} AS status, {sql.DOCUMENT_FIELDS},
+               CASE WHEN json_type(doc, '$.job_id') = 'DOUBLE'
+                    THEN regexp_extract(content, '"job_id":\s*(-?\d+)\s*[,}}]', 1)
+                    WHEN json_type(doc, '$.job_id') IN ('BOOLEAN', 'ARRAY', 'OBJECT') THEN NULL
+                    ELSE id_text END AS id
+        FROM parsed_files WHERE doc IS NOT NULL AND id <> ''),
+    oldest AS (SELECT DISTINCT ON (id) * FROM results ORDER BY modified_at, path),
+    newest AS (SELECT DISTINCT ON (id) * FROM results ORDER BY modified_at DESC, path DESC),
+    records AS (
+        SELECT DISTINCT ON (id) id, {sql.DOCUMENT_FIELDS}
+        FROM (SELECT *, string_split(path, '/')[-1][:-13] AS id, {sql.json_of("content")} AS doc
+              FROM result_files WHERE suffix(path, '_submit.json'))
+        WHERE doc IS NOT NULL AND id <> '' ORDER BY modified_at, path)
+    SELECT id, coalesce(o.smiles, r.smiles) AS smiles, coalesce(o.inchi, r.inchi) AS inchi,
+           coalesce(o.formula, r.formula) AS formula, o.calculation_type,
+           if(o.path IS NULL, 'SUBMITTED', n.status) AS status,
+           coalesce(o.submission_time, r.submission_time) AS submission_time, n.completion_time,
+           property_name, property_value, units
+    FROM oldest o JOIN newest n USING (id) FULL JOIN records r USING (id)
+    LEFT JOIN {sql.values_of("newest")} USING (id)"""
+
+
 def append_new_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads only the results of unknown jobs, and returns what was added."""
     root = trial_root(spark, data_dir, CALCULATIONS, PROPERTIES)

@@ -12,10 +12,6 @@ from chemledger.queries import shared_sql as sql
 from chemledger.schemas import CALCULATIONS, PENDING_JOBS, PROPERTIES, RECEIPTS, RESPONSES
 from chemledger.sources.tables import open_tables, read_table, read_tables, trial_root
 
-_QUEUED_ANSWERS = f"""(
-    SELECT job_id AS id, seq AS version, status, doc, {sql.DOCUMENT_FIELDS}
-    FROM endings SEMI JOIN pending_jobs USING (job_id))"""
-
 
 def classify_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every response says of its job, and whether it ends the job."""
@@ -64,7 +60,7 @@ def collect_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLLECT_RESULTS_SQL = (
-    f"WITH {sql.POLLS}, {sql.store_after_merging(_QUEUED_ANSWERS)} FROM flat_store"
+    f"WITH {sql.POLLS}, {sql.store_after_merging(sql.QUEUED_ANSWERS)} FROM flat_store"
 )
 
 
@@ -75,7 +71,7 @@ def check_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_RESULTS_SQL = f"""
-    WITH {sql.POLLS}, {sql.store_after_merging(_QUEUED_ANSWERS)}
+    WITH {sql.POLLS}, {sql.store_after_merging(sql.QUEUED_ANSWERS)}
     SELECT *, (SELECT count(*) FROM pending_jobs ANTI JOIN endings USING (job_id)) AS still_queued
     FROM ({sql.summary_of("merged", "merged_values")})"""
 

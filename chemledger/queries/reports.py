@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chemledger.operators import history, summaries
 from chemledger.operators.export import flatten_export
-from chemledger.plans import analyze
+from chemledger.plans import analyze, publish
 from chemledger.queries import shared_sql as sql
 from chemledger.queries.correlation import CORRELATED, CORRELATE_PROPERTIES_SQL
 from chemledger.schemas import CALCULATIONS, PROPERTIES
-from chemledger.sources.ledger import Ledger
+from chemledger.session import new_folder
 from chemledger.sources.tables import read_table, read_tables, trial_root
 
 
@@ -134,9 +134,9 @@ def approx_distinct_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_completed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the completed calculations as JSON and returns the written documents, flattened."""
     store = read_tables(spark, data_dir, CALCULATIONS, PROPERTIES)
-    with Ledger(spark, trial_root(spark, data_dir)).commit() as commit:
-        exported = analyze.export_json(commit, *store)
-    return flatten_export(commit.written(exported))
+    path = new_folder(spark, "export")
+    publish.export_json(*store, path)
+    return flatten_export(publish.read_export(spark, path))
 
 
 EXPORT_COMPLETED_SQL = """

@@ -7,10 +7,14 @@ _TIME = (
     r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?"
 )
 
-STRIPPED_LINE = f"regexp_replace(line, '^{_SPACE}|{_SPACE}$', '', 'g')"
 TERMINAL = "status IN ('COMPLETED', 'FAILED', 'ERROR')"
 
 
+def stripped(text: str) -> str:
+    """The text without outer white space."""
+    return f"regexp_replace({text}, '^{_SPACE}|{_SPACE}$', '', 'g')"
+
+
 def json_of(text: str, kind: str = "OBJECT") -> str:
     """The text if it is JSON of the given kind, else null."""
     valid = f"CASE WHEN json_valid({text}) THEN {text} END"
@@ -54,7 +58,9 @@ def values_of(documents: str) -> str:
                AND regexp_full_match(written, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')))"""
 
 
-def store_after_merging(documents: str) -> str:
+def store_after_merging(
+    documents: str, calculations: str = "calculations", properties: str = "calc_properties"
+) -> str:
     """The flattened store after a relation of documents was merged in ``version`` order."""
     kept = ("smiles", "inchi", "formula", "calculation_type")
     return f"""
@@ -62,11 +68,11 @@ def store_after_merging(documents: str) -> str:
         oldest AS (FROM versions QUALIFY version = min(version) OVER (PARTITION BY id)),
         newest AS (FROM versions QUALIFY version = max(version) OVER (PARTITION BY id)),
         described AS (
-            FROM calculations UNION ALL
+            FROM {calculations} UNION ALL
             SELECT id, {", ".join(kept)}, status, submission_time, completion_time
-            FROM oldest ANTI JOIN calculations USING (id)),
+            FROM oldest ANTI JOIN {calculations} USING (id)),
         merged_values AS (
-            FROM calc_properties WHERE calculation_id NOT IN (SELECT id FROM newest) UNION ALL
+            FROM {properties} WHERE calculation_id NOT IN (SELECT id FROM newest) UNION ALL
             SELECT id, property_name, property_value, units FROM {values_of("newest")}),
         merged AS (
             SELECT d.* REPLACE (
@@ -101,6 +107,8 @@ def standard(name: str, units: str = "eV", aggregate: str = "max") -> str:
     )
 
 
+STRIPPED_LINE = stripped("line")
+
 DOCUMENT_FIELDS = f"""
     {string_at("metadata.smiles")} AS smiles,
     {string_at("metadata.inchi")} AS inchi,
@@ -159,6 +167,10 @@ POLLS = f"""
         FROM (SELECT DISTINCT *, {json_of("body")} AS doc FROM responses)),
     endings AS (FROM polls WHERE {TERMINAL} QUALIFY seq = min(seq) OVER (PARTITION BY job_id))"""
 
+QUEUED_ANSWERS = f"""(
+    SELECT job_id AS id, seq AS version, status, doc, {DOCUMENT_FIELDS}
+    FROM endings SEMI JOIN pending_jobs USING (job_id))"""
+
 CHECKED_FILES = rf"""
     parsed_files AS (
         SELECT *, string_split(path, '/')[-1] AS name, {json_of("content")} AS doc,

@@ -17,7 +17,7 @@ from chemledger.operators import (
     summaries,
 )
 from chemledger.operators.export import flatten_export
-from chemledger.plans import analyze
+from chemledger.plans import publish
 from chemledger.queries import shared_sql as sql
 from chemledger.queries.correlation import PIVOTED, correlations_sql, matrix_sql
 from chemledger.queries.loading import EXTRACT_PROPERTIES_SQL
@@ -32,8 +32,8 @@ from chemledger.schemas import (
     RUNS,
     SMILES_LINES,
 )
-from chemledger.sources.ledger import Ledger
-from chemledger.sources.tables import read_table, read_tables, trial_root
+from chemledger.session import new_folder
+from chemledger.sources.tables import read_table, read_tables
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ HIGHEST_VALUES_SQL = f"{_ONE_SIDE} AND side = 'highest'"
 
 def complete_cases(spark: SparkSession, data_dir: str, names: Sequence[str] = PIVOTED) -> DataFrame:
     """The calculations that have a finite value of every name: what a correlation rests on."""
-    matrix = correlation.property_matrix(read_table(spark, data_dir, PROPERTIES), names)
+    matrix = correlation.pivot(read_table(spark, data_dir, PROPERTIES), names)
     return correlation.complete_cases(matrix, names)
 
 
@@ -194,9 +194,9 @@ CORRELATION_MATRIX_SQL = f"""
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the completed calculations as JSON arrays, and returns these flattened."""
     store = read_tables(spark, data_dir, CALCULATIONS, PROPERTIES)
-    with Ledger(spark, trial_root(spark, data_dir)).commit() as commit:
-        exported = analyze.export_json(commit, *store, array=True)
-    return flatten_export(commit.written(exported))
+    path = new_folder(spark, "export")
+    publish.export_json(*store, path, array=True)
+    return flatten_export(publish.read_export(spark, path))
 
 
 EXPORT_JSON_SQL = EXPORT_COMPLETED_SQL

@@ -133,8 +133,9 @@ def store_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = read_tables(spark, data_dir, RECEIPTS, SMILES_LINES, RUNS)
     root, structures = trial_root(spark, data_dir, CALCULATIONS), Structures.read(spark, data_dir)
     added = submit.store_submissions(spark, root, *inputs, structures)
-    before = read_table(spark, data_dir, CALCULATIONS).withColumn("is_new", F.lit(False))
-    return before.unionByName(added.withColumn("is_new", F.lit(True)))
+    new_ids = added.select("id", F.lit(True).alias("is_new"))
+    stored = read_table(spark, root, CALCULATIONS)
+    return stored.join(new_ids, "id", "left").fillna({"is_new": False})
 
 
 STORE_SUBMISSIONS_SQL = f"""

@@ -63,6 +63,8 @@ def spread_if_narrow(scan: DataFrame, key: str) -> DataFrame:
     Such files may not split at all. A larger scan is parallel by itself and is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
+    if scan.isStreaming or not 0 < len(scan.inputFiles()) < cores:
+        return scan
+    if scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores, key)

@@ -28,7 +28,7 @@ class Ranges:
 
     The cuts are constants of the plan, so a retried task puts every row where it was before. Any
     cuts give the same results; ``like`` only has to resemble the data for the ranges to be even.
-    It is read twice, so it should be cheap to read. Wide rows call for a small ``min_rows`` a range.
+    It is read twice, so it should be cheap to read. Wide rows call for a small ``min_rows``.
     """
 
     def __init__(

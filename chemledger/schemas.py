@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's name, its columns as DDL and how it is kept.
 
-    ``key`` names the columns by which an upsert replaces earlier rows; it need not be unique.
+    ``key`` names the columns by which an upsert replaces earlier rows; it need not be unique. An
+    ``outbox`` is an append-only table that outside tools scan, so its folder shows published files
+    only.
     """
 
     name: str
@@ -17,6 +23,23 @@ class Table:
     key: tuple[str, ...] = ()
     format: str = "parquet"
     partition_by: tuple[str, ...] = ()
+    outbox: bool = False
+
+    @classmethod
+    def like(cls, name: str, rows: DataFrame) -> Table:
+        """A plain table with the columns of the given rows."""
+        return cls(name, rows.schema.toNullable().toDDL())
+
+    @cached_property
+    def types(self) -> dict[str, str]:
+        """The type of each column, in order."""
+        fields = StructType.fromDDL(self.schema)
+        return {field.name: field.dataType.simpleString() for field in fields}
+
+
+def with_text_ids(table: Table) -> Table:
+    """A table of the store for a service whose job ids are text."""
+    return replace(table, schema=table.schema.replace("id bigint", "id string"))
 
 
 # Inputs
@@ -41,6 +64,7 @@ RESPONSES = Table(
     "seq bigint, job_id bigint, polled_at timestamp_ntz, body string, fetch_error string",
 )
 RESULT_FILES = Table("result_files", "path string, modified_at timestamp_ntz, content string")
+IMPORTED_CALCULATIONS = Table("imported_calculations", "id bigint, smiles string, formula string")
 
 # The store and the queue
 
@@ -75,6 +99,7 @@ REQUESTS = Table(
     "metadata struct<smiles string, inchi string, formula string>>, run_id bigint",
     format="json",
     partition_by=("run_id",),
+    outbox=True,
 )
 SUBMISSIONS = Table(
     "submissions",
@@ -97,5 +122,7 @@ FILE_ARCHIVE = Table(
     "file_archive", "id bigint, path string, modified_at timestamp_ntz, content string"
 )
 QUARANTINE = Table(
-    "quarantine", "source string, id bigint, property_name string, reason string", key=("source",)
+    "quarantine",
+    "source string, id bigint, property_name string, entry string, reason string",
+    key=("source",),
 )

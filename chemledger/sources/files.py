@@ -1,21 +1,17 @@
-"""Real files as rows: molecule lists, results folders and queue files."""
+"""Molecule lists as rows, and folders of files as streams."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from chemledger.scaling.joins import broadcast_if_small
-from chemledger.schemas import RESULT_FILES
-from chemledger.session import empty_frame, materialize, small_frame
-from chemledger.sources.filesystem import FileSystem, literal_path
+from chemledger.session import materialize
+from chemledger.sources.filesystem import literal_path
 
 # A line's id is its run's id times this, plus its line number.
 LINES_PER_RUN = 10**13
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-Reader = DataFrameReader | DataStreamReader
 
 
 def read_smiles(spark: SparkSession, path: str, run_id: int = 1) -> DataFrame:
@@ -45,48 +41,7 @@ def read_smiles(spark: SparkSession, path: str, run_id: int = 1) -> DataFrame:
     )
 
 
-def read_results(spark: SparkSession, folder: str) -> DataFrame:
-    """(path, modified_at, content) for every ``.json`` file at any depth below a folder.
-
-    Spark's scan passes over files of no bytes, so these are put back from its file listing.
-    """
-    scan = _json_files(spark.read).load(literal_path(str(folder)))
-    listed = small_frame(spark, [(uri,) for uri in scan.inputFiles()], "uri string")
-    paths = listed.selectExpr("replace(url_decode(replace(uri, '+', '%2B')), ':///', ':/') AS path")
-    empty = paths.join(scan.select("path"), "path", "left_anti").withColumn("content", F.lit(""))
-    return _as_result_files(scan).unionByName(empty, allowMissingColumns=True)
-
-
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes new files oldest first, and for which no file is too old to count."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def stream_results(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The non-empty files of ``read_results`` as they arrive. Each path is read once."""
-    reader = _json_files(file_stream(spark, files_per_batch))
-    return _as_result_files(reader.load(literal_path(str(folder))))
-
-
-def read_file(spark: SparkSession, path: str) -> DataFrame:
-    """One file in the shape of ``read_results``; no rows if it is missing."""
-    if not FileSystem(spark, str(path)).exists(str(path)):
-        return empty_frame(spark, RESULT_FILES.schema)
-    return read_results(spark, path)
-
-
-def _json_files(reader: Reader) -> Reader:
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
-    return reader.format("binaryFile").schema(_FILE_SCHEMA).options(**options)
-
-
-def _as_result_files(scan: DataFrame) -> DataFrame:
-    since_epoch = "unix_micros(modificationTime) * INTERVAL '0.000001' SECOND"
-    return scan.selectExpr(
-        "path",
-        f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch} AS modified_at",
-        "make_valid_utf8(string(content)) AS content",
-    )

@@ -29,6 +29,17 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
+    def is_empty_folder(self, path: str) -> bool:
+        """Whether an existing path is a folder with nothing in it."""
+        return not self._fs.listStatusIterator(self._path(path)).hasNext()
+
+    def move(self, source: str, target: str) -> None:
+        """Renames a folder to a free path, unless someone else has just done so."""
+        self._fs.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            if self.exists(source):
+                raise OSError(f"Could not move {source} to {target}")
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._path(path))

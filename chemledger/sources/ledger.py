@@ -1,9 +1,8 @@
 """A folder of tables that change together or not at all.
 
-Plain files have neither transactions nor ``MERGE``, and a job must be able to stop at any point.
-So a job writes only the rows it changes, each table's into a new folder ``TABLE/commit_id=ID``,
-then publishes one small file ``_commits/VERSION.json`` that lists the folders that now count.
-Readers see all of a commit or none of it, and nothing is ever overwritten or deleted.
+A job must be able to stop at any point. So it writes each table's new files into a new folder
+``TABLE/commit_id=ID``, then publishes one small file ``_commits/VERSION.json`` that lists what now
+counts. Reading a table is a plain scan of the listed files, and none is overwritten or deleted.
 
 One job at a time should write to a ledger. A second one fails at its commit and can be rerun.
 """
@@ -13,7 +12,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -22,19 +21,16 @@ from urllib.parse import quote
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from chemledger.scaling.joins import splittable
 from chemledger.schemas import Table
-from chemledger.session import configure, empty_frame
+from chemledger.session import configure, empty_frame, materialize
 from chemledger.sources.filesystem import FileSystem, literal_path
+from chemledger.sources.key_ranges import Part, describe_ranges, range_writer, ranges_near
 
 log = logging.getLogger(__name__)
 
-# Upserts tag rows that hide the earlier rows of their key. A cleared key has no row of its own.
-_CHANGE, _PUT, _CLEAR = "_change", "put", "clear"
-_COMMIT = "commit_id"
 _PARALLEL_WRITES = 6
-_MOST_COMMITS = 30
 
 
 class ConcurrentCommit(RuntimeError):
@@ -43,17 +39,16 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class _Stored:
-    """Where a table's rows are: adopted Parquet, if any, then commit folders, oldest first."""
+    """Where a table's rows are: adopted Parquet, if any, and the parts that commits wrote."""
 
     table: Table
-    adopted: str | None = None
-    commits: tuple[str, ...] = ()
-    has_upserts: bool = False
+    adopted: tuple[str, ...] = ()
+    parts: tuple[Part, ...] = ()
 
     @classmethod
     def from_dict(cls, entry: dict) -> _Stored:
         fields = {k: tuple(v) if isinstance(v, list) else v for k, v in entry["table"].items()}
-        return cls(Table(**fields), entry["adopted"], tuple(entry["commits"]), entry["has_upserts"])
+        return cls(Table(**fields), tuple(entry["adopted"]), tuple(map(Part._make, entry["parts"])))
 
 
 class Ledger:
@@ -70,6 +65,7 @@ class Ledger:
             state = json.loads(self._files.read_text(self._version_file(self.version)))
             self._tables = {name: _Stored.from_dict(e) for name, e in state["tables"].items()}
             self.marks = state["marks"]
+            self._release_outboxes()
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -80,13 +76,21 @@ class Ledger:
         """Whether the table exists, if only empty."""
         return table.name in self._tables
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows; none if it does not exist."""
-        return _untagged(self._visible(self._stored(table)))
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table's current rows; none if it does not exist.
+
+        ``near`` has one column of values of the first key. Ranges without any are then left out.
+        """
+        stored = self._stored(table)
+        if near is not None:
+            parts = ranges_near(stored.table, stored.parts, near.toDF(table.key[0]))
+            stored = replace(stored, parts=tuple(parts))
+        return self._read(stored)
 
-    def folders(self, table: Table) -> list[str]:
-        """Where other tools find the table's files. After upserts, ``compact`` it first."""
-        return [self._folder(table, commit) for commit in self._stored(table).commits]
+    def paths(self, table: Table) -> list[str]:
+        """The folders and files in which other tools find exactly the table's rows."""
+        stored = self._stored(table)
+        return [*stored.adopted, *(f"{self._folder(table)}/{part.path}" for part in stored.parts)]
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
@@ -94,71 +98,54 @@ class Ledger:
         with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
             commit = Commit(self, pool)
             yield commit
-        for write in commit.writes.values():
-            write.result()
-        self._publish({**self._tables, **commit.tables}, {**self.marks, **commit.marks})
-        log.info("Version %d of %s changes %s", self.version, self.root, ", ".join(commit.tables))
+        changed = {name: change.result() for name, change in commit.changes.items()}
+        if changed:
+            self._publish(self._tables | changed, self.marks | commit.marks)
+            self._release_outboxes()
+            log.info("Version %d of %s changes %s", self.version, self.root, ", ".join(changed))
 
     def compact(self) -> None:
-        """Rewrites each Parquet table that has grown by several commits as one folder."""
+        """Rewrites as one folder each Parquet table that appends have left in several."""
         with self.commit() as commit:
-            for stored in self._tables.values():
-                parts = len(stored.commits) + bool(stored.adopted)
-                if stored.table.format == "parquet" and parts > 1:
-                    commit.replace(stored.table, self.read(stored.table))
-
-    def fold_recent(self) -> None:
-        """Joins the many small commits that a stream leaves, without rewriting a table's first."""
-        due = [
-            stored
-            for stored in self._tables.values()
-            if stored.table.format == "parquet" and len(stored.commits) > _MOST_COMMITS
-        ]
-        if due:
-            with self.commit() as commit:
-                for stored in due:
-                    recent = replace(stored, adopted=None, commits=stored.commits[1:])
-                    first = replace(stored, commits=stored.commits[:1])
-                    commit._write(first, self._visible(recent).drop(_COMMIT))
+            for table in self.tables.values():
+                if table.format == "parquet" and not table.key and len(self.paths(table)) > 1:
+                    commit.replace(table, self.read(table))
 
     def _publish(self, tables: dict[str, _Stored], marks: dict[str, int]) -> None:
         state = {"tables": {name: asdict(s) for name, s in tables.items()}, "marks": marks}
-        path = self._version_file(self.version + 1)
-        if not self._files.publish_text(path, json.dumps(state, indent=1)):
+        if not self._files.publish_text(self._version_file(self.version + 1), json.dumps(state)):
             raise ConcurrentCommit(f"{self.root} changed since version {self.version} was read")
         self.version, self._tables, self.marks = self.version + 1, tables, marks
 
+    def _release_outboxes(self) -> None:
+        """Moves published drafts into sight; opening a ledger finishes this after a stop."""
+        for stored in self._tables.values():
+            if stored.table.outbox and stored.parts:
+                newest = stored.parts[-1].path
+                draft = f"{self._folder(stored.table, draft=True)}/{newest}"
+                if self._files.exists(draft):
+                    self._files.move(draft, f"{self._folder(stored.table)}/{newest}")
+
     def _stored(self, table: Table) -> _Stored:
         return self._tables.get(table.name, _Stored(table))
 
-    def _visible(self, stored: _Stored) -> DataFrame:
-        """The tagged rows that no later commit hides."""
-        table = stored.table
-        rows = written = self._scan(table, stored.commits)
-        if stored.adopted:
-            adopted = self.spark.read.schema(table.schema).parquet(literal_path(stored.adopted))
-            adopted = adopted.withColumn(_COMMIT, F.lit(""))
-            rows = written.unionByName(adopted, allowMissingColumns=True)
-        if not stored.has_upserts:
+    def _read(self, stored: _Stored) -> DataFrame:
+        rows = self._scan(stored.table, stored.parts)
+        if not stored.adopted:
             return rows
-        hiding = written.where(f"{_CHANGE} IS NOT NULL")
-        same_key = " AND ".join(f"newer.{name} = older.{name}" for name in table.key)
-        hidden = F.expr(f"{same_key} AND newer.{_COMMIT} > older.{_COMMIT}")
-        return rows.alias("older").join(hiding.alias("newer"), hidden, "left_anti")
-
-    def _scan(self, table: Table, commits: tuple[str, ...]) -> DataFrame:
-        schema = table.schema + (f", {_CHANGE} string" if table.key else "") + f", {_COMMIT} string"
-        if not commits:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.format(table.format).schema(schema)
-        folders = [literal_path(self._folder(table, commit)) for commit in commits]
-        return reader.option("basePath", self._table_folder(table)).load(folders)
+        reader = self.spark.read.schema(stored.table.schema)
+        return rows.union(reader.parquet(*map(literal_path, stored.adopted)))
 
-    def _table_folder(self, table: Table) -> str:
-        return f"{self.root}/{quote(table.name, safe='')}"
+    def _scan(self, table: Table, parts: Sequence[Part], draft: bool = False) -> DataFrame:
+        if not parts:
+            return empty_frame(self.spark, table.schema)
+        folder = self._folder(table, draft)
+        paths = [literal_path(f"{folder}/{part.path}") for part in parts]
+        scan = self.spark.read.load(paths, table.format, table.schema, basePath=folder)
+        return scan.drop(*(name for name in scan.columns if name not in table.types))
 
-    def _folder(self, table: Table, commit: str) -> str:
-        return f"{self._table_folder(table)}/{_COMMIT}={commit}"
+    def _folder(self, table: Table, draft: bool = False) -> str:
+        return f"{self.root}/{'_drafts/' if draft else ''}{quote(table.name, safe='')}"
 
     def _version_file(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
@@ -179,27 +166,31 @@ class Commit:
 
     def __init__(self, ledger: Ledger, pool: ThreadPoolExecutor):
         self.ledger = ledger
-        self.tables: dict[str, _Stored] = {}
         self.marks: dict[str, int] = {}
-        self.writes: dict[str, Future] = {}
+        self.changes: dict[str, Future[_Stored]] = {}
         self._pool = pool
-        self._id = f"{ledger.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        self._version = ledger.version + 1
+        self._own = Part(f"commit_id={self._version:010d}-{uuid.uuid4().hex[:12]}")
+        self._added: dict[str, DataFrame] = {}
 
     def create(self, table: Table) -> None:
         """Makes the table exist, empty, if it does not yet."""
         if not self.ledger.has(table):
-            self._stage(_Stored(table))
+            self._start(table, _Stored, table)
+
+    def adopt(self, table: Table, *paths: str) -> None:
+        """Makes existing Parquet data the table's rows. It is never changed.
 
-    def adopt(self, table: Table, path: str) -> None:
-        """Makes existing Parquet data the table's rows. It is neither copied nor ever changed."""
-        stored = self.ledger._stored(table)
-        if stored.adopted or stored.commits:
+        The first change of a keyed table copies it into ranges.
+        """
+        if self.ledger.paths(table):
             raise ValueError(f"{table.name} has rows already under {self.ledger.root}")
-        self._stage(_Stored(table, adopted=FileSystem(self.ledger.spark, path).qualified(path)))
+        qualified = tuple(FileSystem(self.ledger.spark, path).qualified(path) for path in paths)
+        self._start(table, _Stored, table, qualified)
 
-    def replace(self, table: Table, rows: DataFrame, **options) -> None:
-        """Makes ``rows``, even none, the table's only rows. Options go to Spark's writer."""
-        self._write(_Stored(table), rows, **options)
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Makes ``rows``, even none, the table's only rows."""
+        self._write(_Stored(table), rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Adds rows to the table."""
@@ -210,47 +201,75 @@ class Commit:
 
         ``keys``, if given, lists the keys to replace instead, so a key can also lose all its rows.
         """
-        stored = self.ledger._stored(table)
-        if not stored.adopted and not stored.commits:
-            self._write(stored, rows)
-            return
-        if keys is None:
-            rows = rows.withColumn(_CHANGE, F.lit(_PUT))
-        else:
-            cleared = keys.toDF(*table.key).withColumn(_CHANGE, F.lit(_CLEAR))
-            rows = rows.unionByName(cleared, allowMissingColumns=True)
-        self._write(replace(stored, has_upserts=True), rows)
+
+        def outdated(added: DataFrame) -> DataFrame:
+            return added.select(*table.key) if keys is None else keys.toDF(*table.key)
+
+        self._write(self.ledger._stored(table), rows, outdated)
 
     def written(self, table: Table) -> DataFrame:
-        """Waits for this commit's rows of a table and reads them back, to build on them."""
-        self.writes[table.name].result()
-        return _untagged(self.ledger._scan(table, (self._id,)))
+        """Waits for the rows that this commit adds to a table, to build on them."""
+        self.changes[table.name].result()
+        if table.key:
+            return self._added[table.name]
+        is_draft = table.outbox and self.ledger.version < self._version
+        return self.ledger._scan(table, [self._own], is_draft)
+
+    def rewritten(self, table: Table) -> tuple[list[str], DataFrame]:
+        """Waits for a keyed table: the ranges that it loses, and all rows of its new ranges."""
+        before, after = self.ledger._stored(table), self.changes[table.name].result()
+        lost, new = set(before.parts) - set(after.parts), set(after.parts) - set(before.parts)
+        return [part.path for part in lost], self.ledger._scan(after.table, sorted(new))
 
     def read(self, table: Table) -> DataFrame:
         """Waits for this commit's rows of a table and reads the table as it is going to be."""
-        self.writes[table.name].result()
-        return _untagged(self.ledger._visible(self.tables[table.name]))
+        return self.ledger._read(self.changes[table.name].result())
 
-    def _stage(self, stored: _Stored) -> None:
-        if stored.table.name in self.tables:
-            raise ValueError(f"{stored.table.name} is changed twice in one commit")
-        self.tables[stored.table.name] = stored
+    def _start(self, table: Table, change: Callable[..., _Stored], *arguments) -> None:
+        if table.name in self.changes:
+            raise ValueError(f"{table.name} is changed twice in one commit")
+        in_thread = inheritable_thread_target(self.ledger.spark)(change)
+        self.changes[table.name] = self._pool.submit(in_thread, *arguments)
 
-    def _write(self, stored: _Stored, rows: DataFrame, **options) -> None:
+    def _write(self, stored: _Stored, rows: DataFrame, *options) -> None:
         table = stored.table
-        if set(rows.columns) - {_CHANGE} != set(StructType.fromDDL(table.schema).names):
+        if set(rows.columns) != set(table.types):
             raise ValueError(f"{table.name} does not have the columns {rows.columns}")
-        self._stage(replace(stored, commits=(*stored.commits, self._id)))
-        writer = rows.write.format(table.format).options(**options)
-        if table.format == "json":
-            writer = writer.option("ignoreNullFields", "false")
-        if table.partition_by:
-            writer = writer.partitionBy(*table.partition_by)
-        save = inheritable_thread_target(rows.sparkSession)(writer.save)
-        self.writes[table.name] = self._pool.submit(save, self.ledger._folder(table, self._id))
-
-
-def _untagged(rows: DataFrame) -> DataFrame:
-    if _CHANGE in rows.columns:
-        rows = rows.where(f"{_CHANGE} IS DISTINCT FROM '{_CLEAR}'")
-    return rows.drop(_CHANGE, _COMMIT)
+        self._start(table, self._merge if table.key else self._add_folder, stored, rows, *options)
+
+    def _add_folder(self, stored: _Stored, rows: DataFrame) -> _Stored:
+        table = stored.table
+        folder = f"{self.ledger._folder(table, draft=table.outbox)}/{self._own.path}"
+        writer = rows.write.partitionBy(*table.partition_by)
+        writer.save(folder, table.format, ignoreNullFields=False)
+        return replace(stored, parts=(*stored.parts, self._own))
+
+    def _merge(
+        self,
+        stored: _Stored,
+        rows: DataFrame,
+        outdated: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> _Stored:
+        table = stored.table
+        merged = self._added[table.name] = materialize(_typed(table, rows))
+        n_rows, touched = merged.count(), set()
+        if stored.adopted or stored.parts:
+            keys = merged.select(*table.key)
+            gone = _typed(table, outdated(merged)) if outdated else keys.limit(0)
+            if not n_rows and gone.isEmpty():
+                return stored
+            touched = set(ranges_near(table, stored.parts, keys.union(gone)))
+            earlier = self.ledger._read(replace(stored, parts=tuple(sorted(touched))))
+            n_rows += earlier.count() if stored.adopted else sum(part.rows for part in touched)
+            staying = earlier.join(splittable(gone, table.key[0]), list(table.key), "left_anti")
+            merged = merged.unionByName(staying)
+        writer = range_writer(table, merged, n_rows, stored.parts, touched)
+        folder = f"{self.ledger._folder(table)}/{self._own.path}"
+        writer.save(folder, table.format, ignoreNullFields=False)
+        new = describe_ranges(table, self.ledger._scan(table, [self._own]))
+        ranges = [*(part for part in stored.parts if part not in touched), *new]
+        return _Stored(table, parts=tuple(sorted(ranges, key=lambda part: (part.low, part.high))))
+
+
+def _typed(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.select(*(F.col(name).cast(table.types[name]) for name in rows.columns))

@@ -1,11 +1,11 @@
-"""Campaign tables kept side by side in one folder as ``NAME.parquet``."""
+"""Campaign tables kept side by side in one folder as ``NAME.parquet``, or under a ledger's root."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chemledger.schemas import CALCULATIONS, PROPERTIES, Table
-from chemledger.session import configure, new_folder
+from chemledger.session import new_folder
 from chemledger.sources.files import file_stream
 from chemledger.sources.filesystem import literal_path
 from chemledger.sources.ledger import Ledger
@@ -21,9 +21,11 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Scans a table with its declared schema."""
-    reader = configure(spark).read.schema(table.schema)
-    return reader.parquet(literal_path(table_path(data_dir, table)))
+    """Scans a table with its declared schema, as the folder's ledger has it if there is one."""
+    ledger = Ledger(spark, data_dir)
+    if ledger.has(table):
+        return ledger.read(table)
+    return spark.read.schema(table.schema).parquet(literal_path(table_path(data_dir, table)))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
@@ -51,11 +53,20 @@ def open_tables(ledger: Ledger, create: bool = False) -> tuple[DataFrame, DataFr
     return ledger.read(CALCULATIONS), ledger.read(PROPERTIES)
 
 
+def id_type(ledger: Ledger) -> str:
+    """The type of the store's job ids: ``bigint``, or ``string`` if it was built with text ids."""
+    return ledger.tables.get(CALCULATIONS.name, CALCULATIONS).types["id"]
+
+
 def adopt_tables(spark: SparkSession, root: str, data_dir: str, *tables: Table) -> None:
     """Lets the ledger at ``root`` continue from existing tables without copying them."""
+    source = Ledger(spark, data_dir)
     with Ledger(spark, root).commit() as commit:
         for table in tables:
-            commit.adopt(table, table_path(data_dir, table))
+            if source.has(table):
+                commit.adopt(source.tables[table.name], *source.paths(table))
+            else:
+                commit.adopt(table, table_path(data_dir, table))
 
 
 def trial_root(spark: SparkSession, data_dir: str, *tables: Table) -> str:

@@ -25,12 +25,13 @@ from chemledger.operators.statistics import named
 from chemledger.scaling.joins import broadcast_if_small, matching, splittable
 from chemledger.schemas import Table
 from chemledger.session import materialize
-from chemledger.sources.ledger import Commit
+from chemledger.sources.ledger import Commit, Ledger
 from chemledger.streaming.runner import start
 
 FINISHED_JOBS = Table(
     "finished_jobs",
     "job_id bigint, status string, seq bigint, polled_at timestamp_ntz, polls_before bigint",
+    key=("job_id",),
 )
 WAITING_JOBS = Table(
     "waiting_jobs", "job_id bigint, last_seq bigint, polls bigint", key=("job_id",)
@@ -38,7 +39,9 @@ WAITING_JOBS = Table(
 SCREEN_HITS = Table(
     "screen_hits",
     "job_id bigint, seq bigint, smiles string, band_gap double, is_new_molecule boolean",
+    key=("job_id",),
 )
+KNOWN_MOLECULES = Table("known_molecules", "smiles string", key=("smiles",))
 TURNAROUNDS = Table(
     "turnarounds",
     "job_id bigint, mol_id bigint, submitted_at timestamp_ntz, status string, "
@@ -55,8 +58,9 @@ def stream_job_states(responses: DataFrame, root: str, every: str | None = None)
     """
 
     def handle(commit: Commit, batch: DataFrame) -> None:
-        finished = matching(commit.ledger.read(FINISHED_JOBS), batch, "job_id")
-        waiting = commit.ledger.read(WAITING_JOBS)
+        polled = batch.select("job_id")
+        finished = matching(commit.ledger.read(FINISHED_JOBS, near=polled), polled, "job_id")
+        waiting = commit.ledger.read(WAITING_JOBS, near=polled)
         endings = broadcast_if_small(first_terminal(batch, "polled_at"))
         jobs = materialize(
             batch.select("job_id", "seq")
@@ -84,7 +88,8 @@ def stream_screen_hits(
 ) -> StreamingQuery:
     """Appends each job to ``SCREEN_HITS`` once, at its first result with a band gap ``above``.
 
-    A hit's molecule is new if no completed calculation has its SMILES.
+    A hit's molecule is new if no completed calculation has its SMILES. Those are gathered once, by
+    the first batch after each start.
     """
     answers = with_status(responses.where(may_mention(COMPLETED)), "metadata", "properties")
     documents = answers.where(is_completed()).select(
@@ -95,6 +100,7 @@ def stream_screen_hits(
     )
     gaps = named(extract_properties(documents, ["job_id", "seq", "smiles"]), "band_gap")
     hits = gaps.where(is_finite("property_value") & (F.col("property_value") > above))
+    started_at = Ledger(responses.sparkSession, root).marks.get("screen_hits")
 
     def handle(commit: Commit, batch: DataFrame) -> None:
         firsts = materialize(
@@ -102,9 +108,14 @@ def stream_screen_hits(
             .agg(F.expr("min(struct(seq, smiles, property_value AS band_gap)) AS first"))
             .select("job_id", "first.*")
         )
-        earlier = matching(commit.ledger.read(SCREEN_HITS), firsts, "job_id")
-        known = matching(calculations.where(is_completed()), firsts, "smiles")
-        known = known.selectExpr("smiles", "true AS is_known").distinct()
+        earlier = commit.ledger.read(SCREEN_HITS, near=firsts.select("job_id"))
+        if commit.ledger.marks.get("screen_hits") == started_at:
+            completed = calculations.where(is_completed()).select("smiles").distinct()
+            commit.replace(KNOWN_MOLECULES, completed)
+            known = commit.written(KNOWN_MOLECULES)
+        else:
+            known = commit.ledger.read(KNOWN_MOLECULES, near=firsts.select("smiles"))
+        known = matching(known, firsts, "smiles").withColumn("is_known", F.lit(True))
         announced = (
             firsts.join(earlier, "job_id", "left_anti")
             .join(splittable(known, "smiles"), "smiles", "left")

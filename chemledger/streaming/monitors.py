@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chemledger.functions.documents import with_object
+from chemledger.functions.numbers import finite
 from chemledger.functions.times import hour_start
 from chemledger.operators.history import failure_bursts
 from chemledger.operators.polling import terminal_responses, with_status
 from chemledger.operators.results import extract_properties
-from chemledger.operators.statistics import property_stats
 from chemledger.schemas import Table
 from chemledger.session import materialize
+from chemledger.sources.key_ranges import part_path
 from chemledger.sources.ledger import Commit
 from chemledger.streaming.runner import add_counts, start
 
@@ -28,13 +29,25 @@ HOURLY_STATUS = Table(
     "hour_start timestamp_ntz, status string, n_polls bigint, n_jobs bigint",
     key=("hour_start", "status"),
 )
+HOURLY_JOBS = Table(
+    "hourly_jobs",
+    "hour_start timestamp_ntz, status string, job_id bigint",
+    key=("hour_start", "status", "job_id"),
+)
 LIVE_VALUES = Table(
     "live_values", "job_id bigint, property_name string, property_value double", key=("job_id",)
 )
+RANGE_STATS = Table(
+    "range_stats",
+    "part string, property_name string, n bigint, n_finite bigint, min_value double, "
+    "max_value double, total double",
+)
 LIVE_STATS = Table(
     "live_stats", "property_name string, n bigint, min_value double, max_value double, mean double"
 )
-FAILED_FETCHES = Table("failed_fetches", "seq bigint, job_id bigint, polled_at timestamp_ntz")
+FAILED_FETCHES = Table(
+    "failed_fetches", "seq bigint, job_id bigint, polled_at timestamp_ntz", key=("polled_at",)
+)
 OUTAGES = Table(
     "outages", "started_at timestamp_ntz, ended_at timestamp_ntz, n_failures bigint, n_jobs bigint"
 )
@@ -43,24 +56,25 @@ OUTAGES = Table(
 def stream_hourly_status(
     responses: DataFrame, root: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keeps in ``HOURLY_STATUS`` the distinct polls and jobs of each hour and status."""
-    sightings = (
-        with_status(responses)
-        .select(
-            hour_start("polled_at").alias("hour_start"),
-            "status",
-            F.expr("stack(2, true, seq, false, job_id) AS (is_poll, id)"),
-        )
-        .dropDuplicates()
-    )
+    """Keeps in ``HOURLY_STATUS`` the distinct polls and jobs of each hour and status.
 
-    def handle(commit: Commit, first_sightings: DataFrame) -> None:
-        increments = first_sightings.groupBy(*HOURLY_STATUS.key).agg(
-            F.expr("count_if(is_poll) AS n_polls"), F.expr("count_if(NOT is_poll) AS n_jobs")
+    Polls are told apart by ``seq`` alone, and a batch reduces them to jobs before it looks those
+    up, so a much-polled job burdens no single task.
+    """
+    hour = hour_start("polled_at").alias("hour_start")
+    polls = with_status(responses).select("seq", hour, "status", "job_id").dropDuplicates(["seq"])
+
+    def handle(commit: Commit, new_polls: DataFrame) -> None:
+        jobs = materialize(new_polls.groupBy(*HOURLY_JOBS.key).count())
+        earlier = commit.ledger.read(HOURLY_JOBS, near=jobs.select("hour_start"))
+        jobs = jobs.join(earlier.withColumn("seen", F.lit(True)), earlier.columns, "left")
+        commit.append(HOURLY_JOBS, jobs.where("seen IS NULL").select(earlier.columns))
+        increments = jobs.groupBy(*HOURLY_STATUS.key).agg(
+            F.expr("sum(count) AS n_polls"), F.expr("count_if(seen IS NULL) AS n_jobs")
         )
         add_counts(commit, HOURLY_STATUS, increments)
 
-    return start(sightings, root, "hourly_status", handle, every)
+    return start(polls, root, "hourly_status", handle, every)
 
 
 def stream_property_stats(
@@ -68,7 +82,8 @@ def stream_property_stats(
 ) -> StreamingQuery:
     """Keeps in ``LIVE_STATS`` the statistics of every job's latest terminal response.
 
-    A minimum cannot be taken back, so the statistics are read anew from the jobs' current values.
+    A minimum cannot be taken back, so statistics are kept for each range of jobs, and a batch works
+    them out anew for just the ranges that it changes.
     """
     latest = (
         terminal_responses(responses).groupBy("job_id").agg(F.max_by("body", "seq").alias("body"))
@@ -79,12 +94,31 @@ def stream_property_stats(
         documents = materialize(documents.select("job_id", "doc.properties"))
         values = extract_properties(documents, ["job_id"]).drop("units", "is_bare")
         commit.upsert(LIVE_VALUES, values, keys=documents.select("job_id"))
-        stats = property_stats(commit.read(LIVE_VALUES))
-        commit.replace(LIVE_STATS, stats.drop("n_finite", "stddev"))
+        outdated, rewritten = commit.rewritten(LIVE_VALUES)
+        standing = commit.ledger.read(RANGE_STATS).where(~F.col("part").isin(outdated))
+        commit.replace(RANGE_STATS, standing.union(_range_stats(rewritten)))
+        commit.replace(LIVE_STATS, _total_stats(commit.written(RANGE_STATS)))
 
     return start(latest, root, "property_stats", handle, every, output_mode="update")
 
 
+def _range_stats(values: DataFrame) -> DataFrame:
+    located = values.select(
+        part_path().alias("part"), "property_name", finite("property_value").alias("value")
+    )
+    measures = (measure("value") for measure in (F.count, F.min, F.max, F.sum))
+    return located.groupBy("part", "property_name").agg(F.count("*"), *measures)
+
+
+def _total_stats(ranges: DataFrame) -> DataFrame:
+    return ranges.groupBy("property_name").agg(
+        F.sum("n").alias("n"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.try_divide(F.sum("total"), F.sum("n_finite")).alias("mean"),
+    )
+
+
 def stream_outages(responses: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keeps in ``OUTAGES`` the bursts of failed fetches that lie less than a minute apart.
 

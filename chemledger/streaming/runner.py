@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chemledger.schemas import Table
-from chemledger.session import PARTITIONS_SETTING, setting, shuffle_partitions
+from chemledger.session import PARTITIONS_SETTING, materialize, setting, shuffle_partitions
 from chemledger.sources.ledger import Commit, Ledger
 
 # The streams forget nothing, so their state belongs on disk and not on the heap.
@@ -47,7 +47,6 @@ def start(
         with ledger.commit() as commit:
             handle(commit, rows)
             commit.marks[name] = batch_no
-        ledger.fold_recent()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
@@ -60,9 +59,11 @@ def start(
 
 
 def add_counts(commit: Commit, table: Table, increments: DataFrame) -> None:
-    """Adds a batch's counts to a table of running counts, writing only the keys that it touches."""
+    """Adds a batch's counts to a table of running counts, reading only the ranges it touches."""
     counters = [name for name in increments.columns if name not in table.key]
-    earlier = commit.ledger.read(table).select(*table.key, F.struct(*counters).alias("earlier"))
+    increments = materialize(increments)
+    earlier = commit.ledger.read(table, near=increments.select(table.key[0]))
+    earlier = earlier.select(*table.key, F.struct(*counters).alias("earlier"))
     totals = increments.join(earlier, list(table.key), "left").selectExpr(
         *table.key, *(f"{name} + coalesce(earlier.{name}, 0) AS {name}" for name in counters)
     )

@@ -2,8 +2,9 @@ from __future__ import annotations
 
 import pytest
 
-from chemledger.scaling import groups, pairs, ranges
-from chemledger.session import configure, local_session
+from chemledger.scaling import groups, joins, pairs, ranges
+from chemledger.session import configure, local_session, setting
+from chemledger.sources import key_ranges
 from chemledger.sources.ledger import Ledger
 from tests import odd_campaign
 from tests.helpers import INPUT_TABLES, Stopped, write_parquet
@@ -43,6 +44,20 @@ def tiny_ranges(monkeypatch):
     monkeypatch.setattr(ranges, "_MIN_RANGE_ROWS", 3)
 
 
+@pytest.fixture
+def tiny_key_ranges(monkeypatch):
+    """Keeps keyed tables in files of about twenty rows."""
+    monkeypatch.setattr(key_ranges, "RANGE_ROWS", 20)
+
+
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Plans joins as if every table were huge."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield
+
+
 @pytest.fixture
 def tiny_groups(monkeypatch):
     """Treats a group of more than six members as too large for one task."""

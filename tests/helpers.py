@@ -30,6 +30,7 @@ INPUT_TABLES = (
     schemas.RESULT_FILES,
     schemas.CALCULATIONS,
     schemas.PROPERTIES,
+    schemas.IMPORTED_CALCULATIONS,
 )
 NAN, INF = math.nan, math.inf
 
@@ -77,17 +78,20 @@ def write_file(path: Path, content: str, seconds: float) -> None:
     os.utime(path, (modified, modified))
 
 
-def written_files(ledger, table) -> list[Path]:
-    folders = (Path(folder.removeprefix("file:")) for folder in ledger.folders(table))
-    return [path for folder in folders for path in folder.rglob("part-*") if path.stat().st_size]
+def written_files(folder) -> list[Path]:
+    return [path for path in Path(folder).rglob("part-*") if path.stat().st_size]
 
 
-def written_json(ledger, table) -> list:
-    """A table's files as a tool other than Spark would read them."""
-    texts = (path.read_text() for path in written_files(ledger, table))
+def written_json(folder) -> list:
+    """Everything below a folder, as a tool that knows nothing of ledgers would read it."""
+    texts = (path.read_text() for path in written_files(folder))
     return [json.loads(line) for text in texts for line in text.split("\n") if line]
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()

@@ -221,5 +221,6 @@ ROWS = {
     "responses": RESPONSES,
     "result_files": RESULT_FILES,
     "calculations": CALCULATIONS,
+    "imported_calculations": [(1, "CCO", "C2H5O"), (2, None, None)],
     "calc_properties": PROPERTIES,
 }

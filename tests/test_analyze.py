@@ -1,20 +1,17 @@
 from __future__ import annotations
 
-import math
 from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pytest
 
 from chemledger.operators import correlation, history, outliers, screening, statistics, summaries
-from chemledger.operators.export import flatten_export
 from chemledger.plans import analyze
 from chemledger.queries.molecules import DIVERSE_CANDIDATES_SQL, diverse_candidates
-from chemledger.queries.reports import EXPORT_COMPLETED_SQL
 from chemledger.scaling import groups
 from chemledger.schemas import CALCULATIONS, PROPERTIES
 from chemledger.sources.ledger import Ledger
-from chemledger.sources.tables import MissingStore, adopt_tables, read_table, read_tables
+from chemledger.sources.tables import MissingStore, adopt_tables, read_table
 from tests.helpers import (
     INF,
     NAN,
@@ -24,8 +21,6 @@ from tests.helpers import (
     duck,
     frame,
     write_parquet,
-    written_files,
-    written_json,
 )
 
 
@@ -67,13 +62,25 @@ def test_clipping_stops_after_ten_passes(spark, monkeypatch, task_rows):
 
 def test_names_must_be_several_and_distinct_as_columns(spark, root):
     properties = values(spark, "a", [1.0])
-    for names in (["a/b", "a_b"], ["gap", "Gap"], ["calculation_id"], []):
+    for names in (["a/b", "a_b"], ["calculation_id"], []):
         with pytest.raises(ValueError):
             correlation.property_matrix(properties, names)
     with pytest.raises(ValueError), Ledger(spark, root).commit() as commit:
         analyze.write_correlations(commit, properties, ["a"])
 
 
+def test_names_that_would_share_a_column_are_still_correlated(spark, root):
+    series = {"band_gap": [1, 2, 3], "Band_Gap": [3, 2, 1], "band/gap": [1, 3, 2]}
+    rows = [(i, name, float(value)) for name in series for i, value in enumerate(series[name])]
+    with Ledger(spark, root).commit() as commit:
+        ranked = analyze.write_correlations(commit, frame(spark, PROPERTIES, rows), list(series))
+    pairs = [("band_gap", "Band_Gap", -1), ("band_gap", "band/gap", 0.5)]
+    pairs.append(("Band_Gap", "band/gap", -0.5))
+    assert_rows(commit.written(ranked).select("prop_a", "prop_b", "r"), pairs)
+    points = commit.ledger.read(commit.ledger.tables["top_pair_points"])
+    assert_rows(points.select("x", "y"), [(1, 3), (2, 2), (3, 1)])
+
+
 def test_the_screen_finds_a_nan_in_a_file_of_small_values(spark, tmp_path):
     write_parquet(tmp_path / "calc_properties.parquet", PROPERTIES, [(1, "a", NAN), (1, "a", 1.0)])
     store = frame(spark, CALCULATIONS, [(1,)]), read_table(spark, tmp_path, PROPERTIES)
@@ -130,36 +137,6 @@ def test_estimated_distinct_counts_are_close(spark, odd_dir):
             assert row[2:] == pytest.approx((*counts[2:], len(seen) - 1), rel=0.02)
 
 
-def test_exported_text_keeps_nulls_empty_objects_and_special_numbers(spark, root):
-    calculations = [(job, 'a"\n{"value":"NaN"', None, None, None, "COMPLETED") for job in (1, 2)]
-    properties = [(1, "value", NAN, "NaN"), (1, "low", -INF, None), (1, "none", None, None)]
-    with Ledger(spark, root).commit() as commit:
-        store = frame(spark, CALCULATIONS, calculations), frame(spark, PROPERTIES, properties)
-        analyze.export_json(commit, *store)
-    first, second = sorted(written_json(commit.ledger, analyze.EXPORT), key=lambda doc: doc["id"])
-    assert math.isnan(first["properties"]["value"].pop("value"))
-    assert first["properties"] == {
-        "low": {"value": -INF, "units": None},
-        "none": {"value": None, "units": None},
-        "value": {"units": "NaN"},
-    }
-    nulls = dict.fromkeys(["inchi", "formula", "calculation_type"])
-    assert second == {"id": 2, "smiles": calculations[1][1], **nulls, "properties": {}}
-
-
-def test_an_export_as_arrays_replaces_the_earlier_one(spark, root, odd_dir, empty_dir):
-    ledger, store = Ledger(spark, root), read_tables(spark, odd_dir, CALCULATIONS, PROPERTIES)
-    with ledger.commit() as commit:
-        analyze.export_json(commit, *read_tables(spark, empty_dir, CALCULATIONS, PROPERTIES), True)
-    assert written_json(ledger, analyze.EXPORT) == [[]]
-    with ledger.commit() as commit:
-        analyze.export_json(commit, *store, array=True, per_array=50)
-    arrays = written_json(ledger, analyze.EXPORT)
-    assert len(arrays) == len(written_files(ledger, analyze.EXPORT)) > 2
-    assert all(0 < len(array) < 100 for array in arrays)
-    assert_matches_sql(flatten_export(ledger.read(analyze.EXPORT)), odd_dir, EXPORT_COMPLETED_SQL)
-
-
 def test_only_the_chosen_reports_run_and_any_name_will_do(spark, root, odd_dir):
     output, name = f"{root}/reports", "ΔG/'x'"
     with pytest.raises(MissingStore):

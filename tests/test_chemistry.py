@@ -3,18 +3,18 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import permutations
 
-import numpy as np
 import pytest
 
+from chemledger.chemistry.audits import formula_mismatches
 from chemledger.chemistry.elements import SYMBOLS
-from chemledger.chemistry.toolkit import Toolkit
-from chemledger.operators import geometry
-from chemledger.queries import chemistry
-from chemledger.schemas import CALCULATIONS, ELEMENTS
-from chemledger.session import PARTITIONS_SETTING, setting
+from chemledger.chemistry.substructures import count_matches, substructure_screen
+from chemledger.chemistry.toolkit import with_graphs
+from chemledger.queries.chemistry import GROUPS
+from chemledger.schemas import CALCULATIONS, PROPERTIES
 from chemledger.sources.tables import read_table
-from tests.helpers import assert_rows, data_dir, frame
+from tests.helpers import NAN, assert_rows, data_dir, frame
 
 FORMULAS = {
     "C": "CH4",
@@ -33,6 +33,12 @@ FORMULAS = {
     "C%12CC%12": "C3H6",
     "*CO": "CH3*O",
     "[H][H]": "H2",
+    "[H+].[F-].[He]": "HFHe",
+    "I[I-]I": "I3-",
+    "N[C@@H](C)/C=C\\F": "C4H8FN",
+    "C=1CCCC=1": "C5H8",
+    "c1ccc2cccc2cc1": "C10H8",
+    "c(cc1)(ccc1)C": "C7H8",
 }
 # These are wrong on purpose.
 FAULTS = {
@@ -50,41 +56,26 @@ FAULTS = {
     "CN(C)(C)C": "too_many_bonds",
     "C[OH2]": "too_many_bonds",
     "CFC": "too_many_bonds",
+    "C[F-](C)(C)C": "too_many_bonds",
+    "C[O-2](C)(C)C": "too_many_bonds",
+    "C[H+](C)C": "too_many_bonds",
+    "C[He]C": "too_many_bonds",
+    "C=1CCCC#1": "conflicting_ring_bond",
+    "c1cccc1.c1cccc1": "not_aromatic",
+    "c1cccc1Cc1cccc1": "not_aromatic",
+    "c1cc2CCc3cccc3CCc2c1": "not_aromatic",
     "ccC": "not_aromatic",
     "c1cccc1": "not_aromatic",
     "c1ccnc1": "not_aromatic",
 }
-# Each row is one molecule, and no two rows are the same.
-SPELLINGS = [
-    ["CCO", "OCC", "C(O)C", "[CH3][CH2][OH]", "[H]OCC", "C1.C1O"],
-    ["COC"],
-    ["C[13CH2]O"],
-    ["c1ccccc1O", "OC1=CC=CC=C1", "c1cc(O)ccc1"],
-    ["C[N+](=O)[O-]", "CN(=O)=O"],
-    ["C1CCC2CCCCC2C1", "C1CCCC2C1CCCC2", "C12CCCCC1CCCC2"],
-    ["C1CCCC1C1CCCC1", "C1(CCCC1)C2CCCC2"],
-    ["C1CC1.C1CCCCC1", "C1CCCCC1.C1CC1"],
-    ["C1CCCCCCCC1"],
-    ["C" * 40 + "O" + "C" * 41, "C" * 41 + "O" + "C" * 40],
-    ["C" * 39 + "O" + "C" * 42],
-    ["N[C@@H](C)C(=O)O", "C[C@H](N)C(=O)O", "[C@H](N)(C)C(=O)O", "N[C@@]([H])(C)C(O)=O"],
-    ["N[C@H](C)C(=O)O", "OC(=O)[C@@H](C)N"],
-    ["NC(C)C(=O)O"],
-    ["C[C@H]1CCCO1", "O1CCC[C@@H]1C"],
-    ["C[C@@H]1CCCO1"],
-    ["C[S@](=O)CC", "[S@@](C)(=O)CC"],
-    ["C[C@H](C)O", "CC(C)O"],
-    ["F/C=C/Cl", "F\\C=C\\Cl", "C(\\F)=C/Cl"],
-    ["F/C=C\\Cl", "Cl/C=C\\F", "C(/F)=C/Cl"],
-]
-
-
-def toolkit_of(spark, texts) -> Toolkit:
-    return Toolkit(frame(spark, "mol_id bigint, smiles string", list(enumerate(texts))))
+
+
+def graphs_of(spark, texts):
+    return with_graphs(frame(spark, "mol_id bigint, smiles string", list(enumerate(texts))))
 
 
 def test_formulas_and_faults(spark):
-    graphs = toolkit_of(spark, [*FORMULAS, *FAULTS, "C"]).graphs()
+    graphs = graphs_of(spark, [*FORMULAS, *FAULTS, "C"])
     expected = [(text, formula, None) for text, formula in [*FORMULAS.items(), ("C", "CH4")]]
     expected += [(text, None, fault) for text, fault in FAULTS.items()]
     assert_rows(graphs.select("smiles", "formula", "reject_reason"), expected)
@@ -92,7 +83,7 @@ def test_formulas_and_faults(spark):
 
 
 def test_bonds_follow_branches_and_rings(spark):
-    (graph,) = toolkit_of(spark, ["N#CC(C(=O)F)(Cl)c1ccoc1c1ccoc1"]).graphs().collect()
+    (graph,) = graphs_of(spark, ["N#CC(C(=O)F)(Cl)c1ccoc1c1ccoc1"]).collect()
     singles = [(1, 2), (2, 3), (3, 5), (2, 6), (2, 7), (11, 12)]
     chain = [(0, 1, 3), (3, 4, 2), *((a, b, 1) for a, b in singles)]
     rings = [(a + k, a + k + 1) for a in (7, 12) for k in range(4)] + [(7, 11), (12, 16)]
@@ -108,26 +99,51 @@ def test_formulas_agree_with_those_of_the_sample_store(spark):
     stored = read_table(spark, data_dir("sf0.01"), CALCULATIONS)
     stored = stored.dropna(subset=["smiles", "formula"])
     stored = stored.selectExpr("id AS mol_id", "smiles", "formula AS given")
-    compared = Toolkit(stored).graphs().join(stored, "mol_id").select("formula", "given").collect()
+    compared = with_graphs(stored).select("formula", "given").collect()
     assert len(compared) > 2000
     assert [row for row in compared if composition(row.formula) != composition(row.given)] == []
 
 
-def test_spellings_share_an_identifier_and_molecules_do_not(spark):
-    rows = toolkit_of(spark, sum(SPELLINGS, [])).identifiers().collect()
-    keys = {row.smiles: (row.inchi, row.stereo) for row in rows}
-    for spellings in SPELLINGS:
-        assert len({keys[text] for text in spellings}) == 1, spellings
-    assert len(set(keys.values())) == len(SPELLINGS)
-    assert keys["N[C@H](C)C(=O)O"][0] == keys["NC(C)C(=O)O"][0]
-
-
-def test_an_identifier_does_not_depend_on_the_molecules_beside_it(spark):
-    molecules = ["[CH3:{}]OF", "[CH2:{}]1CO1", "[CH2:{}]1CCCO1", "[CH2:{}]1CCCCO1"]
-    texts = [molecule.format(label) for molecule in molecules for label in range(200)]
-    random.Random(1).shuffle(texts)
-    with setting(spark, PARTITIONS_SETTING, 48):
-        assert toolkit_of(spark, texts).identifiers().select("inchi").distinct().count() == 4
+def test_formula_problems_by_hand(spark):
+    cases = [
+        (" CCO\t", " O1H5C2H ", None),
+        ("*CO", "CH3OX", None),
+        ("CC(=O)[O-]", "C2H3N0O2-1", None),
+        ("O", "H2O+0", None),
+        (" ", "junk", None),
+        (None, None, None),
+        ("C1CC", None, "bad_smiles"),
+        ("C C", "C2", "bad_smiles"),
+        ("O", "\u00a0", "missing_formula"),
+        ("O", None, "missing_formula"),
+        ("O", "h2o", "bad_formula"),
+        ("O", "H₂O", "bad_formula"),
+        ("O", "+", "bad_formula"),
+        ("[C-]#[O+]", "Co", "heavy_atoms"),
+        ("O", "H3O" + "9" * 400, "heavy_atoms"),
+        ("O", "O-", "hydrogens"),
+        ("[O--]", "O-", "charge"),
+    ]
+    rows = frame(spark, "smiles string, formula string", cases)
+    found = formula_mismatches(rows).select("smiles", "formula", "problem")
+    assert_rows(found, [case for case in cases if case[2]])
+
+
+def test_groups_by_hand(spark):
+    jobs = [(1, "c1ccc2ccccc2c1C#N"), (2, "c1ccc2ccccc2c1C#N"), (3, "C1=CC=CC=C1"), (4, "N#CC(")]
+    jobs += [(5, "[O-][13C](=O)O[H]"), (6, None)]
+    calculations = [(*job, None, None, None, "COMPLETED") for job in jobs] + [(7, "CC#N")]
+    gaps = [(1, "band_gap", 3.0, "eV"), (2, "band_gap", 9.0, "Ha"), (2, "band_gap", NAN, "eV")]
+    store = frame(spark, CALCULATIONS, calculations), frame(spark, PROPERTIES, gaps)
+    of_first = {"C#N": 1, "c1ccccc1": 2, "c1ccc2ccccc2c1": 1, "N": 1}
+    assert_rows(
+        substructure_screen(*store, [*GROUPS, "N"]),
+        [(pattern, jobs[0][1], n, 2, 3.0) for pattern, n in of_first.items()]
+        + [("C=CC=C", jobs[2][1], 3, 1, None), ("C(=O)O", jobs[4][1], 2, 1, None)],
+    )
+    for wrong in ("C.C", "C(", "[H]"):
+        with pytest.raises(ValueError):
+            count_matches(store[0], [wrong])
 
 
 def random_skeleton(chance: random.Random) -> list[set]:
@@ -161,42 +177,22 @@ def random_spelling(links: list[set], chance: random.Random) -> str:
     return spell(start, None)
 
 
-def test_random_spellings_of_random_cages_agree(spark):
-    chance = random.Random(5)
-    cages = [random_skeleton(chance) for _ in range(300)]
-    texts = [random_spelling(cage, chance) for cage in cages for _ in range(4)]
-    rows = toolkit_of(spark, texts).identifiers().collect()
-    assert len(rows) == len(texts)
-    assert len({(row.mol_id // 4, row.inchi) for row in rows}) == len(cages)
-
-
-def test_coordinates_give_back_the_parsed_bonds(spark):
-    folder = data_dir("sf0.01")
-    graphs = chemistry.parse_smiles_structures(spark, folder).where("smiles NOT LIKE '%*%'")
-    atoms = chemistry.embed_conformers(spark, folder).join(graphs, "mol_id", "left_semi")
-    inferred = geometry.infer_bonds(atoms, read_table(spark, folder, ELEMENTS))
-    bond = ["mol_id", "atom_a", "atom_b"]
-    assert_rows(inferred.select(bond), graphs.selectExpr("mol_id", "inline(bonds)").select(bond))
-
-
-def coordinates(spark, texts) -> list[np.ndarray]:
-    rows = sorted(toolkit_of(spark, texts).conformers().collect())
-    return [np.array([row[3:] for row in rows if row.mol_id == i]) for i in range(len(texts))]
-
-
-def test_coordinates_keep_hands_sides_and_planes(spark):
-    texts = ["F[C@](Cl)(Br)I", "F[C@@](Cl)(Br)I", "F/C=C/F", "F/C=C\\F", "c1ccccc1", "CC#N", "[He]"]
-    left, right, trans, cis, benzene, nitrile, helium = coordinates(spark, texts)
-
-    def turn_seen_from_first(p: np.ndarray) -> float:
-        return np.cross(p[3] - p[2], p[4] - p[3]) @ (p[0] - p[1])
-
-    assert turn_seen_from_first(left) > 1 and turn_seen_from_first(right) < -1
-    assert np.linalg.norm(cis[0] - cis[3]) < 2.9 < 3.3 < np.linalg.norm(trans[0] - trans[3])
-    assert np.linalg.svd(benzene[:6] - benzene[:6].mean(axis=0))[1][-1] < 0.2
-    assert np.linalg.norm(nitrile[0] - nitrile[2]) == pytest.approx(2.65, abs=0.1)
-    assert helium.shape == (1, 3)
-    np.testing.assert_allclose(coordinates(spark, ["c1ccccc1"])[0], benzene, atol=1e-3)
+def test_matches_in_random_spellings_of_random_cages_equal_brute_force(spark):
+    patterns = {
+        "C1CC1": [(0, 1), (1, 2), (0, 2)],
+        "CC(C)C": [(0, 1), (1, 2), (1, 3)],
+        "C1CCC1": [(0, 1), (1, 2), (2, 3), (0, 3)],
+    }
+    chance, expected = random.Random(5), {}
+    for cage in (random_skeleton(chance) for _ in range(60)):
+        texts = [random_spelling(cage, chance) for _ in range(4)]
+        for pattern, bonds in patterns.items():
+            placings = permutations(range(len(cage)), pattern.count("C"))
+            found = {frozenset(p) for p in placings if all(p[a] in cage[p[b]] for a, b in bonds)}
+            expected |= {(pattern, text): len(found) for text in texts}
+    molecules = frame(spark, "smiles string", [key[1:] for key in expected])
+    wanted = [(*key, n) for key, n in expected.items() if n]
+    assert_rows(count_matches(molecules, list(patterns)), wanted)
 
 
 def test_damaged_and_very_long_lines_are_rejected_or_built_but_fail_nothing(spark):
@@ -204,14 +200,9 @@ def test_damaged_and_very_long_lines_are_rejected_or_built_but_fail_nothing(spar
     pieces = [*"CcNnOoSFH()[]=#/\\.:$12%@+-*", "", "Cl", "[Fe]", "[C@]", "[S@@]", "[nH]", "%10"]
     texts = ["C" * 1000, "c1ccc(cc1)" * 60, "[Fe]" + "(F)" * 12]
     # Damaged on purpose.
-    for text in [*FORMULAS, *FAULTS, *sum(SPELLINGS, [])] * 40:
+    for text in [*FORMULAS, *FAULTS] * 70:
         place = chance.randrange(len(text))
         texts.append(text[:place] + chance.choice(pieces) + text[place + chance.randrange(2) :])
-    toolkit = toolkit_of(spark, texts)
-
-    graphs = toolkit.graphs()
+    graphs = graphs_of(spark, texts)
     sound = graphs.where("reject_reason IS NULL").selectExpr("mol_id", "size(atoms)").collect()
     assert graphs.count() == len(texts) and {(0, 3002), (1, 602), (2, 13)} < set(sound)
-    assert_rows(toolkit.identifiers().select("mol_id"), [row[:1] for row in sound])
-    placed = toolkit.conformers().where("abs(x) + abs(y) + abs(z) < 1e4")
-    assert_rows(placed.groupBy("mol_id").count(), sound)

@@ -1,11 +1,10 @@
-"""A small campaign from the command line. The service's receipts and answers are made up."""
+"""A small campaign from the command line. Structures, receipts and answers are made up."""
 
 from __future__ import annotations
 
 from chemledger.cli import main
-from chemledger.schemas import RECEIPTS, REQUESTS, RESPONSES
-from chemledger.sources.ledger import Ledger
-from tests.helpers import at, document, write_file, write_parquet, written_json
+from chemledger.schemas import ATOMS, MOL_IDENTIFIERS, RECEIPTS, RESPONSES, SMILES_LINES
+from tests.helpers import at, data_dir, document, write_file, write_parquet, written_json
 
 
 def test_from_a_list_to_reports(spark, root, tmp_path, capsys):
@@ -17,8 +16,12 @@ def test_from_a_list_to_reports(spark, root, tmp_path, capsys):
     assert "No store" in capsys.readouterr().err
 
     (tmp_path / "list.txt").write_text("CCO\nN\nO\nC(\n")
-    run("submit", "--smiles", tmp_path / "list.txt")
-    sent = sorted(entry["mol_id"] for entry in written_json(Ledger(spark, root), REQUESTS))
+    lines = [(mol_id, 0, smiles) for mol_id, smiles in enumerate(["CCO", "N", "O"])]
+    atoms = [(mol_id, 0, 8, 0.0, 0.0, 0.0) for mol_id in range(3)]
+    for table, rows in ((SMILES_LINES, lines), (ATOMS, atoms), (MOL_IDENTIFIERS, [])):
+        write_parquet(tmp_path / f"{table.name}.parquet", table, rows)
+    run("submit", "--smiles", tmp_path / "list.txt", "--structures", tmp_path)
+    sent = sorted(entry["mol_id"] for entry in written_json(f"{root}/requests"))
     receipts, responses = tmp_path / "receipts.parquet", tmp_path / "responses.parquet"
     write_parquet(receipts, RECEIPTS, [(mol_id, job, at(0)) for job, mol_id in enumerate(sent)])
     assert run("record", "--receipts", receipts) == "Queued: 3"
@@ -38,6 +41,28 @@ def test_from_a_list_to_reports(spark, root, tmp_path, capsys):
     assert "resubmission_lists" in run("resubmit")
     assert run("record", "--receipts", receipts, "--store") == "Queued: 1 Stored as submitted: 1"
 
+    assert "added 2" in run("export", "--path", tmp_path / "public")
+    assert "unchanged 2" in run("export", "--path", tmp_path / "public", "--array")
+    run("harmonize")
+    assert "7 band_gap 9.0" in run("table", "clean_properties")
+    write_file(tmp_path / "lab" / "8_submit.json", document(8, "SUBMITTED"), 0)
+    assert "8 false" in run("recover", "--folder", tmp_path / "lab")
+    assert "queued: 1" in run("collect", "--responses", responses, "--folder", tmp_path / "lab")
+    assert main(["rebuild", "--root", f"{root}/again", "--folder", str(tmp_path / "lab")]) == 0
+
+
+def test_whole_results_are_written_from_a_root(spark, root, tmp_path):
+    output = str(tmp_path / "result")
+    assert main(["adopt", "--root", root, "--tables", data_dir("sf0.001")]) == 0
+    stored = spark.read.parquet(f"{data_dir('sf0.001')}/calculations.parquet").count()
+    for command, n_rows in (
+        (["screen"], 111),
+        (["query", "screen_by_property"], 111),
+        (["table", "calculations"], stored),
+    ):
+        assert main([*command, "--root", root, "--output", output]) == 0
+        assert spark.read.parquet(output).count() == n_rows > 100
+
 
 def test_a_query_by_name(spark, odd_dir, tmp_path):
     output = str(tmp_path / "result")

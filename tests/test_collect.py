@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from chemledger.operators.polling import first_terminal, of_jobs
 from chemledger.plans import collect, queue
 from chemledger.schemas import CALCULATIONS, PENDING_JOBS, PROPERTIES, QUARANTINE, RESPONSES
+from chemledger.session import setting
 from chemledger.sources.ledger import Ledger
-from tests.helpers import Stopped, assert_rows, at, document, frame
+from tests.helpers import Stopped, assert_rows, at, document, frame, plan_of
 
 ANSWERS = [
     (1, 1, at(1), document(1, "RUNNING")),
@@ -52,7 +54,7 @@ def test_a_pass_merges_archives_and_dequeues_despite_a_stop(spark, root, stop_at
         kept = [(5, "old", 1.0, "eV")] * 2
         assert_rows(ledger.read(PROPERTIES), [(1, "gap", 2, None), (3, "steps", 4, None), *kept])
         assert_rows(ledger.read(PENDING_JOBS), [(0, 6), (3, 4), (6, 6)])
-        assert_rows(ledger.read(QUARANTINE), [("response 5", 3, "gap", "unusable_string")])
+        assert_rows(ledger.read(QUARANTINE), [("response 5", 3, "gap", None, "unusable_string")])
         archived = collect.archived_answers(ledger).select("job_id", "body", "fetch_error")
         raw = [(1, ANSWERS[1][3], None), (2, None, "timeout"), (3, ANSWERS[4][3], None)]
         assert_rows(archived, raw)
@@ -64,6 +66,22 @@ def test_without_a_queue_nothing_changes_and_the_missing_store_is_reported(spark
     assert Ledger(spark, root).version == 0
 
 
+def test_only_queued_jobs_are_parsed_and_a_hot_one_is_split(spark, no_broadcasts):
+    responses = spark.range(0, 30_000, 1, 8).selectExpr(
+        "id AS seq",
+        "if(id % 4 > 0, 7, id) AS job_id",
+        "to_json(struct('FAILED' AS status, md5(string(id)) AS error)) AS body",
+    )
+    endings = first_terminal(of_jobs(responses, frame(spark, "job_id bigint", [(7,), (8,)])))
+    with (
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+    ):
+        assert_rows(endings, [(7, 1, "FAILED"), (8, 8, "FAILED")])
+    above, below = plan_of(endings).split("Initial Plan")[0].split("SortMergeJoin(skew=true)")
+    assert "from_json" in above and "from_json" not in below
+
+
 def test_the_archive_grows_and_ignores_repeats(spark, root):
     ledger = collect.archive_results(spark, root, frame(spark, RESPONSES, ANSWERS[:2]))
     assert_rows(collect.archived_answers(ledger), [(1, 2, "COMPLETED", ANSWERS[1][3], None, 1)])

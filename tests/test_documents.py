@@ -30,6 +30,7 @@ BODIES = [
     '{"status":"A"}{"status":"B"}',
     '{"status":"A"},{"status":"B"}',
     '{"status":"A"}]}',
+    '{"status":"COMPLETED"},{"_end":0}]} junk',
     '[{"status":"A"}]',
     ' \n{"status":"A"}\r\n',
     '\N{ZERO WIDTH NO-BREAK SPACE}{"status":"A"}',

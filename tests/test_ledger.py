@@ -1,48 +1,95 @@
 from __future__ import annotations
 
 import random
+import re
+from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 
 from chemledger.schemas import Table
+from chemledger.sources.filesystem import FileSystem
 from chemledger.sources.ledger import ConcurrentCommit, Ledger
 from chemledger.sources.tables import MissingStore, open_tables
-from tests.helpers import Stopped, assert_rows, frame, write_parquet
+from tests.helpers import Stopped, assert_rows, frame, plan_of, write_parquet, written_json
 
 PAIRS = Table("pairs", "k bigint, v string", key=("k",))
 NOTES = Table("notes: a/b*", "text string")
 
 
-def test_a_run_of_changes_equals_the_same_changes_to_a_list(spark, root, tmp_path, monkeypatch):
-    monkeypatch.setattr("chemledger.sources.ledger._MOST_COMMITS", 2)
+@pytest.mark.parametrize("as_text", [False, True])
+def test_a_run_of_changes_equals_the_same_changes_to_a_list(
+    spark, root, tmp_path, tiny_key_ranges, as_text
+):
+    table = replace(PAIRS, schema="k string, v string") if as_text else PAIRS
+    all_keys = [f"{'a😀é'[n % 3]}{n}" if as_text else (n - 40) << 56 for n in range(80)]
     chance, ledger = random.Random(3), Ledger(spark, root)
-    expected = [(k, "base") for k in (0, 1, 1, 2, 3)]
-    write_parquet(tmp_path / "base.parquet", PAIRS, expected)
+    hot = all_keys[40]
+    expected = [(k, "base") for k in all_keys[5:75:2]] + [(hot, str(n)) for n in range(60)]
+    write_parquet(tmp_path / "base.parquet", table, expected)
     with ledger.commit() as commit:
-        commit.adopt(PAIRS, str(tmp_path / "base.parquet"))
-
-    kinds = ["upsert", "clear", "append", "fold", "clear", "upsert", "fold", "compact"]
-    for step, kind in enumerate(kinds * 2):
-        rows = [(chance.randrange(6), f"step {step}") for _ in range(3)]
-        keys = {k for k, _ in rows} | ({chance.randrange(6)} if kind == "clear" else set())
-        if kind == "compact":
-            ledger.compact()
-            assert len(ledger.folders(PAIRS)) == 1
-        elif kind == "fold":
-            ledger.fold_recent()
-            assert len(ledger.folders(PAIRS)) == 2
-        elif kind == "append":
-            with ledger.commit() as commit:
-                commit.append(PAIRS, frame(spark, PAIRS, rows))
-            expected += rows
-        else:
-            listed = frame(spark, "id bigint", [(k,) for k in keys]) if kind == "clear" else None
-            with ledger.commit() as commit:
-                commit.upsert(PAIRS, frame(spark, PAIRS, rows), listed)
-            expected = [row for row in expected if row[0] not in keys] + rows
-        assert_rows(Ledger(spark, root).read(PAIRS), expected)
+        commit.adopt(table, str(tmp_path / "base.parquet"))
+
+    for step, kind in enumerate(["upsert", "append", "clear"] * 4):
+        rows = [(k, f"step {step}") for k in chance.choices(all_keys, k=3)]
+        keys = {k for k, _ in rows} if kind != "append" else set()
+        with ledger.commit() as commit:
+            if kind == "clear":
+                keys.add(hot if step == 8 else chance.choice(all_keys))
+                listed = frame(spark, table, [(k,) for k in keys]).select("k")
+                commit.upsert(table, frame(spark, table, rows), listed)
+            else:
+                getattr(commit, kind)(table, frame(spark, table, rows))
+        expected = [row for row in expected if row[0] not in keys] + rows
+        assert_rows(Ledger(spark, root).read(table), expected)
+
+
+def test_after_fifty_merges_a_read_is_a_scan_and_a_merge_rewrites_one_range(
+    spark, root, tiny_key_ranges, no_broadcasts
+):
+    ledger, expected = Ledger(spark, root), dict.fromkeys(range(0, 200, 2), "base")
+    with ledger.commit() as commit:
+        commit.append(PAIRS, frame(spark, PAIRS, expected.items()))
+    for k in random.Random(0).sample(range(-10, 210), 50):
+        before, expected[k] = set(ledger.paths(PAIRS)), "merged"
+        with ledger.commit() as commit:
+            commit.upsert(PAIRS, frame(spark, PAIRS, [(k, "merged")]))
+        assert len(before - set(ledger.paths(PAIRS))) == 1
+    assert_rows(ledger.read(PAIRS), expected.items())
+    assert 5 <= len(ledger.paths(PAIRS)) <= 14
+    assert not re.search("Join|Exchange", plan_of(ledger.read(PAIRS)))
+    nearby = ledger.read(PAIRS, near=spark.range(100, 101))
+    assert len(nearby.inputFiles()) == nearby.where("k = 100").count() == 1
+
+
+def test_compacting_joins_the_folders_of_appends(spark, root):
+    ledger = Ledger(spark, root)
+    for text in "aab":
+        with ledger.commit() as commit:
+            commit.append(NOTES, frame(spark, NOTES, [(text,)]))
+    ledger.compact()
+    assert len(ledger.paths(NOTES)) == 1
+    assert_rows(ledger.read(NOTES), [("a",), ("a",), ("b",)])
+
+
+def test_an_outbox_shows_just_what_is_published(spark, root, stop_at_commit, monkeypatch):
+    outbox = Table("outbox", "text string", format="json", outbox=True)
+
+    def send(text: str) -> None:
+        with pytest.raises(Stopped), Ledger(spark, root).commit() as commit:
+            commit.append(outbox, frame(spark, outbox, [(text,)]))
+            assert_rows(commit.written(outbox), [(text,)])
+
+    stop_at_commit()
+    send("never published")
+    with monkeypatch.context() as patch:
+        patch.setattr(FileSystem, "move", Mock(side_effect=Stopped))
+        send("published")
+    assert written_json(f"{root}/outbox") == []
+    assert_rows(Ledger(spark, root).read(outbox), [("published",)])
+    assert written_json(f"{root}/outbox") == [{"text": "published"}]
 
 
 def test_readers_see_all_of_a_commit_or_nothing(spark, root):

@@ -6,12 +6,13 @@ import pytest
 
 from chemledger.functions.text import file_name
 from chemledger.operators.merge import check_integrity
-from chemledger.plans import load, queue
+from chemledger.plans import load
+from chemledger.plans.analyze import analyze_store
 from chemledger.schemas import CALCULATIONS, PROPERTIES, QUARANTINE
-from chemledger.sources.files import read_results
+from chemledger.sources.folders import read_results
 from chemledger.sources.ledger import Ledger
 from chemledger.sources.tables import open_tables
-from tests.helpers import Stopped, assert_rows, at, document, write_file
+from tests.helpers import Stopped, assert_rows, at, document, write_file, written_json
 
 
 @pytest.fixture
@@ -87,18 +88,39 @@ def test_an_insert_only_load_takes_the_first_file_and_then_nothing(spark, root,
     assert_rows(properties, [(1, "old", 1.0, None), (2, "gap", 1.5, "eV")])
 
 
-def test_missing_and_corrupt_queue_files_are_empty_queues(spark, root, folder):
-    entries = queue.read_pending(spark, folder / "lab a/x/pending_jobs.json")
-    assert_rows(entries.drop("path"), [(0, "9"), (1, None), (2, "6")])
-    assert queue.read_pending(spark, folder / "lab c/pending_jobs.json").isEmpty()
-    assert_rows(queue.read_queue_files(spark, root, read_results(spark, folder)), entries)
-    assert_rows(quarantined(spark, root), [("pending_jobs.json", None, "corrupt_queue")])
+def test_files_and_folders_with_hidden_names_are_loaded(spark, root, tmp_path):
+    for job, name in enumerate(["a/0.json", "_lab/1.json", "a/_2.json", ".b/c:d [*]/.3.json"]):
+        write_file(tmp_path / "results" / name, document(job), 0)
+    ledger = load.load_result_files(spark, root, read_results(spark, tmp_path / "results"))
+    assert_rows(ledger.read(CALCULATIONS).select("id"), [(0,), (1,), (2,), (3,)])
+    with pytest.raises(FileNotFoundError):
+        read_results(spark, tmp_path / "missing")
 
 
-def test_repaired_queues_keep_old_entries_and_add_forgotten_jobs(spark, root, folder):
-    queue.recover_queues(spark, root, read_results(spark, folder))
-    repaired = Ledger(spark, root).read(queue.REPAIRED_QUEUES)
-    assert_rows(
-        repaired.select(file_name("folder"), "pos", "job_id"),
-        [("x", 0, "9"), ("x", 1, "6"), ("x", 2, "2"), ("é+1", 0, "7")],
-    )
+def test_a_rebuilt_store_has_text_ids_and_serves_the_reports(spark, root, folder, stop_at_commit):
+    huge = 10**50 + 1
+    for name, job in {"a": "007", "b": huge, "c": 2.0, "d": "", "e": True}.items():
+        write_file(folder / f"{name}.json", document(job), 0)
+    write_file(folder / "job-1f.json", document(None, None, None), 0)
+    write_file(folder / "old/job-1f_submit.json", document(smiles="first"), 0)
+    write_file(folder / "job-1f_submit.json", document(smiles="second"), 1)
+    write_file(folder / "9_submit.json", "{", 0)
+    stop_at_commit()
+    with pytest.raises(Stopped):
+        load.rebuild_store(spark, root, read_results(spark, folder))
+    for _ in range(2):
+        ledger = load.rebuild_store(spark, root, read_results(spark, folder))
+    expected = [("1", "N", "COMPLETED"), ("2", "F", "RUNNING"), ("job-1f", "first", None)]
+    expected += [(job, "CCO", "COMPLETED") for job in ("five", "007", str(huge))]
+    expected += [(job, "CCO", "SUBMITTED") for job in "67"]
+    assert_rows(ledger.read(CALCULATIONS).select("id", "smiles", "status"), expected)
+    faults = [(f"{name}.json", None, "corrupt") for name in ("3", "4", "9_submit")]
+    faults += [(f"{name}.json", None, "bad_id") for name in "cde"]
+    assert_rows(quarantined(spark, root).where("property_name IS NULL"), faults)
+
+    ledger = load.load_result_files(spark, root, read_results(spark, folder))
+    assert_rows(ledger.read(CALCULATIONS).select("id", "smiles", "status"), expected)
+    ran = analyze_store(spark, root, f"{root}/out", True, True, "gap", ["gap", "steps"], "lines")
+    assert_rows(ran.select("position", "n"), [(1, 2), (2, 8), (3, 2), (4, 2), (5, 4)])
+    exported = written_json(f"{root}/out/export")
+    assert {doc["id"] for doc in exported} == {"1", "five", "007", str(huge)}

@@ -8,7 +8,7 @@ import pytest
 
 from chemledger.queries.catalog import all_queries
 from chemledger.session import setting
-from tests.helpers import assert_matches_sql, data_dir
+from tests.helpers import assert_matches_sql, data_dir, plan_of
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -18,10 +18,6 @@ STATEMENTS = {
 }
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def foreign_time_zone(spark):
     with setting(spark, "spark.sql.session.timeZone", "America/St_Johns"):
@@ -67,12 +63,21 @@ def test_runs_on_empty_tables(spark, empty_dir, name):
         "property_outliers",
         "turnaround_percentiles",
         "collect_results",
+        "export_completed",
+        "list_properties",
     ],
 )
 def test_groups_too_large_for_a_task_give_the_same_result(spark, odd_dir, tiny_groups, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
 
 
+@pytest.mark.parametrize(
+    "name", ["screen_live_store", "rebuild_store", "append_new_results", "record_submissions"]
+)
+def test_a_store_in_many_ranges_gives_the_same_result(spark, odd_dir, tiny_key_ranges, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+
+
 def test_screen_is_sorted_and_filters_in_the_scan(spark, odd_dir):
     found = QUERIES["screen_by_property"](spark, odd_dir, "ΔG/'x'", 0.5)
     values = [row[-1] for row in found.collect()]

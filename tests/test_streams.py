@@ -27,7 +27,6 @@ from chemledger.schemas import (
     SKIPPED_LINES,
     SMILES_LINES,
 )
-from chemledger.sources.files import stream_results
 from chemledger.sources.ledger import Ledger
 from chemledger.sources.tables import adopt_tables, open_tables, read_table, stream_table
 from chemledger.streaming import intake, jobs, monitors
@@ -151,15 +150,19 @@ def test_ingest(spark, replay, root, odd_dir):
     assert_matches_sql(store, odd_dir, streams.STREAM_INGEST_RESULTS_SQL)
 
 
-def test_ingest_follows_a_real_folder(spark, root, tmp_path):
+def test_ingest_follows_a_real_folder(spark, root, tmp_path, stop_at_commit):
     inbox, done = tmp_path / "inbox", document(1, indent=2, properties={"gap": 3})
     write_file(inbox / "a" / "1.json", document(1, "FAILED", "N"), 400 * odd_campaign.DAY)
     write_file(inbox / "a" / "2.json", document(2, "RUNNING"), 0)
     # Cut off on purpose.
     write_file(inbox / "a" / "3.json", "{", 0)
-    intake.stream_ingest(stream_results(spark, inbox), root).awaitTermination()
+    write_file(inbox / "_lab" / "4.json", "", 0)
+    stop_at_commit()
+    with pytest.raises(StreamingQueryException):
+        intake.stream_ingest_folder(spark, inbox, root).awaitTermination()
+    intake.stream_ingest_folder(spark, inbox, root).awaitTermination()
     write_file(inbox / "b" / "1.json", done, 0)
-    intake.stream_ingest(stream_results(spark, inbox), root).awaitTermination()
+    intake.stream_ingest_folder(spark, inbox, root).awaitTermination()
 
     ledger = Ledger(spark, root)
     store = with_properties(*open_tables(ledger)).select("id", "smiles", "status", "property_value")
@@ -167,7 +170,12 @@ def test_ingest_follows_a_real_folder(spark, root, tmp_path):
     archived = ledger.read(FILE_ARCHIVE).select("content")
     assert_rows(archived, [(document(1, "FAILED", "N"),), (done,)])
     quarantined = ledger.read(QUARANTINE).select(file_name("source"), "reason")
-    assert_rows(quarantined, [("3.json", "corrupt")])
+    assert_rows(quarantined, [("3.json", "corrupt"), ("4.json", "corrupt")])
+
+    write_file(inbox / "_lab" / "4.json", document(4), 1)
+    intake.stream_ingest_folder(spark, inbox, root).awaitTermination()
+    assert Ledger(spark, root).read(QUARANTINE).count() == 1
+    assert Ledger(spark, root).read(CALCULATIONS).count() == 2
 
 
 def test_a_table_file_with_an_old_time_is_not_skipped(spark, root, tmp_path):
@@ -180,8 +188,7 @@ def test_a_table_file_with_an_old_time_is_not_skipped(spark, root, tmp_path):
     assert Ledger(spark, root).read(jobs.FINISHED_JOBS).count() == 2
 
 
-def test_a_running_stream_takes_new_files_and_folds_its_commits(spark, root, tmp_path, monkeypatch):
-    monkeypatch.setattr("chemledger.sources.ledger._MOST_COMMITS", 2)
+def test_a_running_stream_takes_new_files_and_keeps_its_table_in_one(spark, root, tmp_path):
     table = tmp_path / "inbox" / "responses.parquet"
     table.mkdir(parents=True)
     query = watch_tables(spark, "hourly_status", table.parent, root, every="100 milliseconds")
@@ -198,4 +205,30 @@ def test_a_running_stream_takes_new_files_and_folds_its_commits(spark, root, tmp
         query.stop()
     ledger = Ledger(spark, root)
     assert_rows(ledger.read(monitors.HOURLY_STATUS), [(at(0), "ERROR", 5, 2)])
-    assert len(ledger.folders(monitors.HOURLY_STATUS)) == 2
+    assert len(ledger.paths(monitors.HOURLY_STATUS)) == 1
+
+
+@pytest.mark.parametrize("stream", ["job_states", "screen_hits", "hourly_status", "property_stats"])
+def test_a_small_batch_reads_little_of_a_long_history(
+    spark, root, tmp_path, tiny_key_ranges, monkeypatch, stream
+):
+    def arrive(name: str, ids: range) -> None:
+        gap = {"band_gap": 3}
+        rows = [(i, i, at(3600 * i), document(i, smiles=f"C{i}", properties=gap)) for i in ids]
+        write_parquet(tmp_path / "responses.parquet" / name, RESPONSES, rows)
+        watch_tables(spark, stream, tmp_path, root).awaitTermination()
+
+    stored = [(i, f"C{i}", None, None, None, "COMPLETED") for i in range(500)]
+    write_parquet(tmp_path / "calculations.parquet", CALCULATIONS, stored)
+    arrive("history", range(500))
+    scan, read = Ledger._scan, set()
+
+    def noting(ledger, table, parts, *options):
+        read.update(parts)
+        return scan(ledger, table, parts, *options)
+
+    monkeypatch.setattr(Ledger, "_scan", noting)
+    arrive("news", range(500, 502))
+    assert 0 < sum(part.rows for part in read) <= 60
+    if stream == "property_stats":
+        assert_rows(Ledger(spark, root).read(monitors.LIVE_STATS), [("band_gap", 502, 3, 3, 3)])

@@ -2,13 +2,16 @@ from __future__ import annotations
 
 import pytest
 
+from chemledger.chemistry.elements import symbol_table
 from chemledger.operators.molecules import listed_molecules
 from chemledger.plans import campaign, lists, submit
 from chemledger.queries import submission
 from chemledger.queries.polling import ENQUEUE_JOBS_SQL
 from chemledger.schemas import (
     ANSWER_ARCHIVE,
+    ATOMS,
     CALCULATIONS,
+    MOL_IDENTIFIERS,
     PENDING_JOBS,
     RECEIPTS,
     REFUSED_ATTEMPTS,
@@ -24,7 +27,14 @@ from chemledger.sources.files import LINES_PER_RUN, read_smiles
 from chemledger.sources.ledger import Ledger
 from chemledger.sources.tables import adopt_tables, open_tables, read_tables
 from tests import odd_campaign
-from tests.helpers import Stopped, assert_matches_sql, assert_rows, written_files, written_json
+from tests.helpers import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    written_files,
+    written_json,
+)
 
 
 def test_lines_keep_their_order_however_the_files_are_split(spark, tmp_path):
@@ -40,14 +50,20 @@ def test_text_files_become_requests_once(spark, root, tmp_path, stop_at_commit):
     first, second = tmp_path / "boron set [1].txt", tmp_path / "b.txt"
     first.write_text("FB(F)F\n\nC(\n  O \nC1CC\n")
     second.write_text("O\n")
+    known_lines = frame(spark, SMILES_LINES, [(4, 0, "O"), (5, 0, "O "), (6, 0, "FB(F)F")])
+    numbers = {5: [8, 1, 1], 6: [9, 5, 9, 9]}
+    atoms = [(m, i, z, float(i), 0.0, 0.0) for m in numbers for i, z in enumerate(numbers[m])]
+    names = frame(spark, MOL_IDENTIFIERS, [(5, "water")])
+    known = submit.Structures(frame(spark, ATOMS, atoms), symbol_table(spark), names)
+    arguments = spark, root, [first, second], known_lines, known, 2, "md"
     stop_at_commit(3)
     with pytest.raises(Stopped):
-        lists.submit_smiles_files(spark, root, [first, second], batch_size=2, calc_type="md")
-    ledger = lists.submit_smiles_files(spark, root, [first, second], batch_size=2, calc_type="md")
+        lists.submit_smiles_files(*arguments)
+    ledger = lists.submit_smiles_files(*arguments)
 
-    filed = ledger.read(REQUESTS).select("run_id", "batch_no", "request.metadata.formula")
-    assert_rows(filed, [(1, 1, "BF3"), (1, 2, "H2O"), (2, 1, "H2O")])
-    folders = {path.parent.name for path in written_files(ledger, REQUESTS)}
+    filed = ledger.read(REQUESTS).select("run_id", "batch_no", "request.metadata.*").drop("smiles")
+    assert_rows(filed, [(1, 1, None, "BF3"), (1, 2, "water", "H2O"), (2, 1, "water", "H2O")])
+    folders = {path.parent.name for path in written_files(f"{root}/requests")}
     assert folders == {"run_id=1", "run_id=2"}
     faults = ledger.read(lists.IMPOSSIBLE_MOLECULES).drop("mol_id")
     assert_rows(faults, [("C(", "unbalanced_parentheses"), ("C1CC", "unclosed_ring")])
@@ -65,7 +81,7 @@ def test_requests_have_the_documented_shape_and_survive_a_restart(
     submit.submit_molecule_lists(spark, root, *inputs)
     ledger = submit.submit_molecule_lists(spark, root, *inputs)
 
-    written = written_json(ledger, REQUESTS)
+    written = written_json(f"{root}/requests")
     skipped = ledger.read(SKIPPED_LINES).collect()
     handled = [(entry["mol_id"],) for entry in written + skipped]
     assert_rows(listed_molecules(inputs[0]).select("mol_id"), handled)
@@ -118,7 +134,7 @@ def test_submissions_enter_the_store_once(spark, root, odd_dir):
 def test_resubmission_lists_can_be_read_as_molecule_lists(spark, root, odd_dir):
     adopt_tables(spark, root, odd_dir, CALCULATIONS)
     failed = submit.write_resubmission_lists(spark, root)
-    (folder,) = Ledger(spark, root).folders(submit.RESUBMISSION_LISTS)
+    (folder,) = Ledger(spark, root).paths(submit.RESUBMISSION_LISTS)
     listed = read_smiles(spark, f"{folder}/calculation_type=dft").select("line")
     assert_rows(listed, failed.where("calculation_type = 'dft'").select("smiles"))
     assert ("FF",) in listed.collect()
