@@ -84,7 +84,8 @@ class Tokenizer:
         split = regex.compile(self._pattern).findall
         pieces = pa.array([split(text) for text in texts.to_pylist()], pa.list_(pa.large_string()))
         numbered = pieces.values.dictionary_encode()
-        ids = self._resolve(numbered.dictionary.cast(pa.large_binary()), merge).take(numbered.indices)
+        distinct = numbered.dictionary.cast(pa.large_binary())
+        ids = self._resolve(distinct, merge).take(numbered.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
     def _resolve(self, pieces: pa.Array, merge: Callable[[bytes], bytes]) -> pa.Array:

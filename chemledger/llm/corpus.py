@@ -47,6 +47,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """All columns and the key, and the unused name that the key was given."""
+    name = unused_name(docs, "key")
+    return docs.withColumn(name, document_key()), name
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Adds the fields of a costly struct as columns, computing it once a row."""
     name = unused_name(rows, "result")

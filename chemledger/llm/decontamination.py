@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chemledger.llm.corpus import broadcast_if_light, document_key, keyed, unused_name
+from chemledger.llm.corpus import broadcast_if_light, keyed, with_key
 from chemledger.llm.words import rolling, word_count, words
 from chemledger.scaling.joins import splittable
 
@@ -55,9 +55,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` hits no word."""
-    key = unused_name(docs, "key")
+    rows, key = with_key(docs)
     contaminated = _shared_runs(keyed(docs), benchmark, window).select("key").distinct().toDF(key)
-    return docs.join(broadcast_if_light(contaminated), document_key() == F.col(key), "left_anti")
+    return rows.join(broadcast_if_light(contaminated), key, "left_anti").drop(key)
 
 
 def _shared_runs(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
@@ -67,7 +67,8 @@ def _shared_runs(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFra
     items = benchmark.select("item_id", words(F.col("text")).alias("words"))
     items = items.withColumn("needed", F.least(F.size("words"), F.lit(window)))
     items = items.where(F.size("words") > 0).withColumn("guarantee", _guarantee(window))
-    guarantees = sorted(row[0] for row in items.select("guarantee").distinct().collect()) or [window]
+    in_use = items.select("guarantee").distinct().collect()
+    guarantees = sorted(row.guarantee for row in in_use) or [window]
 
     of_items = _union([winnow(items.where(F.col("guarantee") == g), g, window) for g in guarantees])
     of_items = of_items.select("fingerprint", "item_id", "needed", "before", "onward").distinct()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemledger.functions.evaluation import with_once
-from chemledger.llm.corpus import broadcast_if_light, document_key, keyed, settle, unused_name
+from chemledger.llm.corpus import broadcast_if_light, keyed, settle, unused_name, with_key
 from chemledger.llm.shingles import Similarity
 from chemledger.scaling.components import connected_components
 from chemledger.scaling.joins import splittable
@@ -38,7 +38,7 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     no other. Other columns are ignored, and long texts are compared whole.
     """
     return _grouped(docs, similarity).select(
-        "key.doc_id", F.col("size").alias("n_shingles"), F.col("leader.doc_id").alias("component_id")
+        "key.doc_id", F.expr("size AS n_shingles"), F.expr("leader.doc_id AS component_id")
     )
 
 
@@ -48,18 +48,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     It is the row with the least id. Ties, as among repeated rows, are settled by hashes of the text
     and of the other columns, so the same row stays in every run.
     """
-    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    rows = _grouped(docs, similarity).groupBy("key", "leader").count()
-    affected = settle(rows.where("key != leader OR count > 1"))
-    outranked = broadcast_if_light(affected.select(F.col("key").alias(key)))
-    single = docs.join(outranked, document_key() == F.col(key), "left_anti")
-    repeated_leaders = affected.where("key = leader").select(F.col("key").alias(key))
+    (rows, key), copy = with_key(docs), unused_name(docs, "copy")
+    grouped = _grouped(docs, similarity).groupBy("key", "leader").count()
+    affected = settle(grouped.where("key != leader OR count > 1"))
+    single = rows.join(broadcast_if_light(affected.select("key").toDF(key)), key, "left_anti")
+    repeated_leaders = affected.where("key = leader").select("key").toDF(key)
     if repeated_leaders.isEmpty():
-        return single
-    repeats = docs.join(broadcast_if_light(repeated_leaders), document_key() == F.col(key))
+        return single.drop(key)
+    repeats = rows.join(broadcast_if_light(repeated_leaders), key, "left_semi")
     by_content = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
     first = repeats.withColumn(copy, F.row_number().over(by_content)).where(F.col(copy) == 1)
-    return single.union(first.drop(key, copy))
+    return single.union(first.drop(copy)).drop(key)
 
 
 def similar_pairs(
@@ -89,7 +88,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = _with_components(sets.select("node", "key", *_DIGEST), _components(sets, similarity))
     least = nodes.groupBy("component").agg(F.min("key").alias("key"))
     of_linked = nodes.drop("key").join(splittable(least, "component"), "component")
-    offers = of_linked.select("key", *_DIGEST).union(members.where("size > 0").select("key", *_DIGEST))
+    of_copies = members.where("size > 0").select("key", *_DIGEST)
+    offers = of_copies.union(of_linked.select("key", *_DIGEST))
     return _with_leaders(members, offers.groupBy(*_DIGEST).agg(F.min("key").alias("leader")))
 
 
@@ -160,7 +160,8 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     divided = labelled.groupBy("token").agg(F.expr("min(component) < max(component) AS divided"))
     open_tokens = broadcast_if_light(divided.where("divided").select("token"))
     unsettled = settle(labelled.join(open_tokens, "token", "left_semi"))
-    bridges = settle(_verified(_pairs_across_components(unsettled), sets, similarity).select("a", "b"))
+    bridges = _verified(_pairs_across_components(unsettled), sets, similarity)
+    bridges = settle(bridges.select("a", "b"))
     return components if bridges.isEmpty() else connected_components(components.union(bridges))
 
 
@@ -174,7 +175,7 @@ def _within_reach() -> Column:
 
 
 def _pairs_with_pivots(postings: DataFrame) -> DataFrame:
-    """Pairs each posting with its token's most typical set: the one with the fewest rarer tokens."""
+    """Pairs each posting with its token's most typical set, which has the fewest rarer tokens."""
     typical = F.struct((F.col("reach") / F.col("size")).alias("earliness"), "node", "size", "reach")
     pivots = postings.where("reach >= size").groupBy("token").agg(F.max(typical).alias("b"))
     joined = postings.alias("a").join(splittable(pivots, "token"), "token")

@@ -8,7 +8,6 @@ language lacks the word or n-gram, it gets a fixed penalty (Jauhiainen, Lindén
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chemledger.llm.batches import (
+    Batches,
     Tokens,
     chunks,
     expand_ranges,
@@ -91,7 +91,8 @@ class LanguageModel:
 
     def _word_gains(self, words: pa.Array) -> np.ndarray:
         width = len(self.languages)
-        gains = self.levels[WHOLE_WORD].mean_gains(words, np.arange(len(words)), (len(words), width))
+        numbers = np.arange(len(words))
+        gains = self.levels[WHOLE_WORD].mean_gains(words, numbers, (len(words), width))
         for length in range(len(self.levels) - 1, WHOLE_WORD, -1):
             unseen = np.flatnonzero(~gains.any(1))
             if len(unseen):
@@ -144,7 +145,7 @@ def letter_words(texts: pa.Array) -> Tokens:
     return Tokens(words.dictionary, words.indices.to_numpy()[places], offsets)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Batches) -> Batches:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
             for chunk in chunks(batch["text"].filter(pc.equal(batch["lang"], lang))):

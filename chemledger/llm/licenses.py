@@ -92,7 +92,7 @@ def _merge_neighbours(diagonals: DataFrame, max_drift: int) -> DataFrame:
     around = Window.partitionBy("key", "template.number").orderBy("diagonal")
     nearby = F.collect_list(F.struct("diagonal", "votes"))
     slack = F.col("template.length") * (1 - F.col("template.min_similarity"))
-    neighbours = F.filter("nearby", lambda other: F.abs(other.diagonal - F.col("diagonal")) <= slack)
+    neighbours = F.filter("nearby", lambda near: F.abs(near.diagonal - F.col("diagonal")) <= slack)
 
     def strength(votes: Column, diagonal: Column) -> Column:
         return F.array(F.size(votes), -diagonal)

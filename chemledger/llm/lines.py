@@ -8,8 +8,6 @@ the lines to drop.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chemledger.functions.evaluation import with_once
-from chemledger.llm.batches import ASCII_SPACE, chunks, hash_strings
+from chemledger.llm.batches import ASCII_SPACE, Batches, chunks, hash_strings
 from chemledger.llm.corpus import (
     broadcast_if_light,
-    document_key,
     keyed,
     settle,
     unused_name,
     whole_text,
+    with_key,
 )
 from chemledger.llm.repeat_filter import FILTER_SCHEMA, RepeatFilter, suspected
 
@@ -36,8 +34,8 @@ def dedup_lines(
 
     Lines end at line feeds. They are equal if they agree without ASCII white space at their ends
     and with A to Z lower-cased. A line that then has ``min_chars`` code points or more, and is in
-    ``min_documents`` documents or more, is dropped everywhere, or with ``keep_first`` everywhere but
-    at its first place in the document with the least id. The rest are joined by line feeds.
+    ``min_documents`` documents or more, is dropped everywhere, or with ``keep_first`` everywhere
+    but at its first place in the document with the least id. The rest are joined by line feeds.
 
     A null or empty text is one empty line and stays as it is. Rows that agree in id and text count
     as one document and are treated alike; a hash of the text orders other rows of one id, and null
@@ -68,8 +66,9 @@ def _with_cleaned(
         raise ValueError("A repeated line has at least one character and two documents")
     drops = _lines_to_drop(_suspects(keyed(docs), min_chars), min_documents, keep_first)
     drops = broadcast_if_light(drops, 4 * F.size("dropped"))
-    key, dropped, lines = (unused_name(docs, column) for column in ("key", "dropped", "lines"))
-    joined = docs.join(drops.toDF(key, dropped), document_key() == F.col(key), "left")
+    rows, key = with_key(docs)
+    dropped, lines = unused_name(docs, "dropped"), unused_name(docs, "lines")
+    joined = rows.join(drops.toDF(key, dropped), key, "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     rest = F.array_join(F.transform(kept, lambda number: F.col(lines)[number]), "\n")
     result = F.struct(
@@ -86,15 +85,15 @@ def _suspects(texts: DataFrame, min_chars: int) -> DataFrame:
     (n_lines,) = texts.agg(F.sum(F.size(F.split("text", "\n")))).first()
     layout = RepeatFilter(n_lines or 0)
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill(batches: Batches) -> Batches:
         for batch in batches:
-            hashes = [hash_strings(part["line"]) for part in _normal_lines(batch["text"], min_chars)]
-            yield layout.build(np.concatenate(hashes))
+            parts = _normal_lines(batch["text"], min_chars)
+            yield layout.build(np.concatenate([hash_strings(part["line"]) for part in parts]))
 
     pairs = texts.select("text").mapInArrow(fill, FILTER_SCHEMA)
     twice_seen = texts.sparkSession.sparkContext.broadcast(layout.twice_seen(pairs))
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probe(batches: Batches) -> Batches:
         for batch in batches:
             for part in _normal_lines(batch["text"], min_chars):
                 hits = part.filter(suspected(twice_seen.value, hash_strings(part["line"])))
@@ -104,7 +103,7 @@ def _suspects(texts: DataFrame, min_chars: int) -> DataFrame:
     return settle(texts.mapInArrow(probe, f"key {key_type}, number int, line string"))
 
 
-def _normal_lines(texts: pa.Array, min_chars: int) -> Iterator[pa.RecordBatch]:
+def _normal_lines(texts: pa.Array, min_chars: int) -> Batches:
     """(row, number, line) for the lines that are long enough, stripped and lower-cased."""
     first_row = 0
     for chunk in chunks(texts):

@@ -29,7 +29,7 @@ def train_quality_model(
     marks = marks.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     drawn = broadcast_if_light(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     examples = docs.select("doc_id", "text").join(drawn, "doc_id")
-    measured = examples.select("doc_id", "quality", text_statistics(F.col("text")).alias("measures"))
+    measured = examples.withColumn("measures", text_statistics(F.col("text")))
     distinct = measured.select("doc_id", "quality", "measures.*").distinct()
     sample = distinct.orderBy(F.xxhash64(*distinct.columns)).limit(max_examples).toArrow()
     features = {name: sample[name].to_numpy() for name in STATISTICS}

@@ -7,6 +7,8 @@ be compared without storing the corpus again.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,27 @@ from chemledger.llm.likelihood import train_masked_model
 from chemledger.llm.lines import dedup_lines
 from chemledger.llm.quality import score_quality, train_quality_model
 from chemledger.llm.rule_ensemble import RuleEnsemble
+from chemledger.llm.words import WORD
 
 # A line that this many documents have is boilerplate.
 BOILERPLATE_DOCUMENTS = 10
 
+_TO_LOWER = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
+_BETWEEN_SPACES = r"[^ \t-\r]+"
+
+
+def _words_sql(table: str, pattern: str) -> str:
+    return f"""(
+        SELECT * EXCLUDE (text, found), len(found) AS n_words, unnest(found) AS word,
+               generate_subscripts(found, 1) AS place
+        FROM (SELECT *, regexp_extract_all(translate(text, {_TO_LOWER}), '{pattern}') AS found
+              FROM {table}))"""
+
+
+def _passage_sql(within: str, length: int | str) -> str:
+    return f"""string_agg(word, ' ') OVER (
+        PARTITION BY {within} ORDER BY place ROWS BETWEEN CURRENT ROW AND {length} - 1 FOLLOWING)"""
+
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document mentions, and how often and where it has a base phrase."""
@@ -55,6 +74,24 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATE_REPORT_SQL = f"""
+    WITH RECURSIVE words AS {_words_sql("documents", _BETWEEN_SPACES)},
+    sets AS (
+        SELECT DISTINCT doc_id, {_passage_sql("doc_id", 5)} AS shingle
+        FROM words QUALIFY place <= greatest(n_words - 4, 1)),
+    shingles AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM sets),
+    links AS (
+        SELECT a.doc_id AS one, b.doc_id AS other FROM shingles a JOIN shingles b USING (shingle)
+        GROUP BY one, other, a.size, b.size
+        HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
+    reached AS (
+        SELECT doc_id, doc_id AS one FROM documents
+        UNION SELECT doc_id, other FROM reached JOIN links USING (one))
+    SELECT doc_id, (SELECT count(*) FROM sets WHERE doc_id = reached.doc_id) AS n_shingles,
+           min(one) AS component_id
+    FROM reached GROUP BY doc_id"""
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document, by a model that saw no label of the ``held_out`` quarter."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -83,6 +120,20 @@ def boilerplate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", kept)
 
 
+BOILERPLATE_REPORT_SQL = rf"""
+    WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS l FROM documents),
+    lines AS (
+        SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'), {_TO_LOWER}) k
+        FROM (SELECT doc_id, unnest(l) AS line, generate_subscripts(l, 1) AS number FROM split)),
+    verdicts AS (
+        SELECT k, k <> '' AND count(DISTINCT doc_id) >= {BOILERPLATE_DOCUMENTS} AS dropped
+        FROM lines GROUP BY k)
+    SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+           sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), ''))
+               AS kept_sha256
+    FROM lines JOIN verdicts USING (k) GROUP BY doc_id"""
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and of which items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
@@ -97,6 +148,25 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CONTAMINATION_REPORT_SQL = f"""
+    WITH words AS {_words_sql("documents", WORD)},
+    windows AS (
+        SELECT item_id::VARCHAR AS item, least(n_words, 10) AS n,
+               {_passage_sql("item_id", 10)} AS passage
+        FROM {_words_sql("benchmark", WORD)} QUALIFY place + n <= n_words + 1),
+    passages AS (
+        SELECT doc_id, place, n, {_passage_sql("doc_id, n", "n")} AS passage
+        FROM words, (SELECT DISTINCT n FROM windows)),
+    hits AS (
+        SELECT doc_id, item, unnest(range(place, place + n)) AS hit
+        FROM passages JOIN windows USING (n, passage))
+    SELECT doc_id, (SELECT count(*) FROM words WHERE doc_id = documents.doc_id) AS n_words,
+           count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+           count(hit) > 0 AS contaminated
+    FROM documents LEFT JOIN hits USING (doc_id) GROUP BY doc_id"""
+
+
 def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer = Tokenizer.from_rank_file()

@@ -8,14 +8,12 @@ never gathered in one place, so it can grow with the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chemledger.llm.batches import scramble
+from chemledger.llm.batches import Batches, scramble
 
 FILTER_SCHEMA = "word bigint, once bigint, twice bigint"
 
@@ -70,7 +68,7 @@ def _merged(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> pa.RecordB
     return pa.record_batch({"word": word, "once": once, "twice": twice})
 
 
-def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_sorted(batches: Batches) -> Batches:
     unfinished = []
     for batch in batches:
         rows = pa.Table.from_batches([*unfinished, batch])

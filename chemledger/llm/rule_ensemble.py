@@ -1,4 +1,4 @@
-"""A sparse ensemble of rules (Friedman and Popescu, "Predictive Learning via Rule Ensembles", 2008).
+"""A sparse rule ensemble (Friedman and Popescu, "Predictive Learning via Rule Ensembles", 2008).
 
 Shallow boosted trees propose rules: the path to each node is a conjunction of thresholds. Logistic
 regression with a lasso penalty then weighs the rules and leaves most at zero. Those that remain are

@@ -9,14 +9,16 @@ import string
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.helpers import data_dir, frame
+from tests.helpers import data_dir, frame, plan_of
 
 DOCS = "doc_id bigint, text string"
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Names that the operators give to their working columns and results.
-CLASHING = """key key_ words hashes at count n line lines dropped cleaned number result measures score
-    size node component copy spans labels n_words n_tokens item_id fingerprint token_ids""".split()
+CLASHING = """
+    key key_ words hashes at count n line lines dropped cleaned number result measures score
+    size node component copy spans labels n_words n_tokens item_id fingerprint token_ids
+""".split()
 
 ODD_ROWS = [
     (1, None),
@@ -65,9 +67,5 @@ def id_order(doc_id: int | None) -> tuple:
     return (doc_id is None, doc_id or 0)
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def runs_python(rows) -> bool:
     return bool(re.search("Python|Arrow|Pandas", plan_of(rows)))

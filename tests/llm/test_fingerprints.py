@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from chemledger.llm import fingerprints
 from chemledger.llm.fingerprints import fingerprint, fingerprint_documents, likeness
-from tests.helpers import assert_rows, frame
-from tests.llm.corpora import ODD_ROWS, documents, plan_of, prose, with_clashing_columns
+from tests.helpers import assert_rows, frame, plan_of
+from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 
 
 def by_hand(text):
@@ -19,7 +19,8 @@ def by_hand(text):
         stretched = hashlib.shake_128(paragraph).digest(152)
         weight = round(math.sqrt(len(paragraph)))
         bits = "".join(f"{byte:08b}" for byte in stretched[128:])
-        vector = [*struct.unpack("<64H", stretched[:128]), *(weight * (2 * int(b) - 1) for b in bits)]
+        signed = (weight if bit == "1" else -weight for bit in bits)
+        vector = [*struct.unpack("<64H", stretched[:128]), *signed]
         lanes = [(a + b) % 2**16 for a, b in zip(lanes, vector)]
     return struct.pack("<256H", *lanes)
 
@@ -56,7 +57,9 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     own, other = prose(1, 1200).split("\n"), prose(2, 1200).split("\n")
     pairs = [("\n".join(own), "\n".join(own[:n] + other[n:])) for n in (0, 25, 75, 100)]
     found = of_pairs(
-        spark, [*pairs, (None, ""), ("", "a")], lambda a, b: likeness(fingerprint(a), fingerprint(b))
+        spark,
+        [*pairs, (None, ""), ("", "a")],
+        lambda a, b: likeness(fingerprint(a), fingerprint(b)),
     )
     assert found[:3] == pytest.approx([0, 0.25, 0.75], abs=0.2)
     assert found[3:] == [1, 1, 0]

@@ -54,12 +54,13 @@ def drifting_copies(seed, count, vocabulary):
         words = list(draw.choice(texts))
         for _ in range(draw.randrange(4)):
             at = draw.randrange(len(words) + 1)
-            words[at : at + draw.randrange(3)] = prose(draw.random(), draw.randrange(3), vocabulary).split()
+            inserted = prose(draw.random(), draw.randrange(3), vocabulary).split()
+            words[at : at + draw.randrange(3)] = inserted
         texts.append(words)
     return list(zip(draw.sample(range(10 * count), count), map(" ".join, texts)))
 
 
-@pytest.mark.parametrize(("width", "percent", "vocabulary"), [(5, 75, 300), (1, 80, 60), (2, 50, 12)])
+@pytest.mark.parametrize("width, percent, vocabulary", [(5, 75, 300), (1, 80, 60), (2, 50, 12)])
 def test_groups_equal_brute_force_near_the_threshold(spark, width, percent, vocabulary):
     rows = drifting_copies(width, 500, vocabulary)
     result = similarity_groups(documents(spark, rows), Similarity(width, percent))

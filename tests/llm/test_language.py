@@ -47,7 +47,8 @@ def brute_force(training, texts):
                 known = [f for f in features(word, level) if any(f in t for t in tables.values())]
                 for lang, table in tables.items():
                     shares = [table[f] / table.total() for f in known if f in table]
-                    gains[lang] += sum(times * (math.log(s / 1e-5) + 1) / len(known) for s in shares)
+                    logs = [math.log(share / 1e-5) + 1 for share in shares]
+                    gains[lang] += times * sum(logs) / max(len(known), 1)
                 if known:
                     break
         best, root = max(languages, key=gains.get), math.sqrt(words.total() or 1)

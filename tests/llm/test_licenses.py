@@ -34,7 +34,7 @@ def exact_spans(text, templates=BASE_PHRASES):
 @pytest.mark.parametrize("broadcast_bytes", [corpus.BROADCAST_BYTES, 0])
 def test_every_place_of_an_exact_phrase_is_found(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(corpus, "BROADCAST_BYTES", broadcast_bytes)
-    pieces = ["under the", "MIT license", "Apache", "license, version", "2", "CC", "cc-BY", "nc", "é"]
+    pieces = "under the|MIT license|Apache|license, version|2|CC|cc-BY|nc|é".split("|")
     draw = random.Random(0)
     rows = [(100 + i, " ".join(draw.choices(pieces, k=120))) for i in range(40)]
     rows += [*ODD_ROWS, (None, "cc by nc cc by nc"), (8, "cc by nc"), (8, "cc by nc"), (8, "cc by")]

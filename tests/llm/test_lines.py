@@ -60,7 +60,8 @@ def test_lines_equal_brute_force(spark, monkeypatch, options, broadcast_bytes):
     ]
     rows += [*ODD_ROWS, (20, prose(0, 450_000, line_words=9) + "\nline 1" * 30_000), (21, "line 2")]
     result = dedup_lines(with_clashing_columns(documents(spark, rows)), *options)
-    assert_rows(result.select("doc_id", "text", "n_lines", "n_dropped"), brute_force(rows, *options))
+    result = result.select("doc_id", "text", "n_lines", "n_dropped")
+    assert_rows(result, brute_force(rows, *options))
 
 
 def test_only_rows_that_are_made_blank_are_dropped(spark):

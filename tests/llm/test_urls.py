@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from chemledger.llm import urls
 from chemledger.llm.urls import Rule, canonical_url, filter_urls, mark_listed
-from tests.helpers import assert_rows, frame
-from tests.llm.corpora import plan_of, runs_python
+from tests.helpers import assert_rows, frame, plan_of
+from tests.llm.corpora import runs_python
 
 RULES = [
     Rule("allow", "com"),
@@ -30,7 +30,7 @@ def numbered(spark, *bounds):
 def test_rules_come_first_and_then_the_list(spark):
     expected = [
         ("HTTP://Example.COM/en/x?q#f", "example.com", "/en/x", "example.com/en/", "block"),
-        ("https://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("https://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
         ("https://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("https://example.com?to=http://b/c", "example.com", "", None, "allow"),
