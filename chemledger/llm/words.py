@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Callable
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 # A word is a run of ASCII letters, ASCII digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = re.sub(WORD, "", "".join(map(chr, range(128))))
 
 
 def ascii_lower(text: Column) -> Column:
@@ -18,13 +20,18 @@ def ascii_lower(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The words of a text, with A to Z lower-cased."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
+    """The words of a text, with A to Z lower-cased.
+
+    Turning all separators into spaces and splitting there is much faster than matching ``WORD``.
+    """
+    spaces = " " * len(_SEPARATORS)
+    plain = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + spaces)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def word_count(text: Column) -> Column:
     """How many words a text has."""
-    return F.regexp_count(text, F.lit(WORD)).cast("bigint")
+    return F.size(words(text)).cast("bigint")
 
 
 def rolling(array: str, width: int, combine: Callable[[Column, list[Column]], Column]) -> Column:
