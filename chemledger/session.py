@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # The JVM leaves longer generated methods uncompiled; beyond this Spark splits them up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Python workers hold several copies of a batch, and ten thousand whole texts make a large one.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }
 
 
