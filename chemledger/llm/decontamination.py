@@ -15,14 +15,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chemledger.functions.evaluation import with_once
 from chemledger.llm.corpus import broadcast_if_light, keyed, with_key
-from chemledger.llm.words import rolling, word_count, words
+from chemledger.llm.words import word, word_count, word_windows, words
 from chemledger.scaling.joins import splittable
 
-# A k-gram's place fills the low bits of its hash, so the minimum also tells where it stands and
-# ties go to the leftmost. No Spark string has more words than these bits can count.
-_PLACE_MASK = (1 << 30) - 1
-
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """(doc_id, n_words, n_hit, spans, item_ids) for every row of ``docs``.
@@ -78,14 +75,12 @@ def _shared_runs(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFra
     of_docs = _union([winnow(worded, guarantee, window) for guarantee in guarantees])
 
     hits = of_docs.alias("doc").join(of_items.alias("item"), "fingerprint")
-    runs = hits.select(
-        "key",
-        "item_id",
-        "needed",
+    run = F.struct(
         (F.col("at") - _agreeing("doc.before", "item.before")).alias("first_word"),
         (F.col("at") + _agreeing("doc.onward", "item.onward") - 1).alias("last_word"),
     )
-    return runs.where("last_word - first_word + 1 >= needed").drop("needed")
+    runs = with_once(hits, "run", run).where("run.last_word - run.first_word + 1 >= needed")
+    return runs.select("key", "item_id", "run.*")
 
 
 def _guarantee(window: int) -> Column:
@@ -103,31 +98,27 @@ def winnow(worded: DataFrame, guarantee: int, reach: int) -> DataFrame:
     Each comes with its place ``at``, the words ``before`` it, nearest first, and the words from
     there ``onward``: enough to see every span of ``reach`` words around it.
     """
-    grams_per_window = max(guarantee // 2, 1)
-    gram_words = guarantee - grams_per_window + 1
-    others = worded.drop("words").columns
-
-    def placed_hash(at: Column, gram: list[Column]) -> Column:
-        return F.xxhash64(*gram).bitwiseAND(~_PLACE_MASK).bitwiseOR(at)
-
-    def place_of_least(_: Column, hashes: list[Column]) -> Column:
-        least = F.least(*hashes) if len(hashes) > 1 else hashes[0]
-        return least.bitwiseAND(_PLACE_MASK).cast("int")
-
-    def with_context(at: Column) -> Column:
-        before = (F.get("words", at - step) for step in range(1, reach - gram_words + 1))
-        onward = (F.get("words", at + step) for step in range(reach))
-        return F.struct(
-            at.alias("at"),
-            F.array(*before).cast("array<string>").alias("before"),
-            F.array(*onward).alias("onward"),
-        )
-
-    hashed = worded.withColumn("hashes", rolling("words", gram_words, placed_hash))
-    places = F.array_distinct(rolling("hashes", grams_per_window, place_of_least))
-    picked = hashed.select(*others, F.inline(F.transform(places, with_context)))
-    gram = (F.col("onward")[i] for i in range(gram_words))
-    return picked.withColumn("fingerprint", F.xxhash64(F.lit(guarantee), *gram))
+    n_grams = max(guarantee // 2, 1)
+    k = guarantee - n_grams + 1
+    # Words and k-grams are numbered from one before the window, to see the previous window too.
+    of_words = {f"word{i}": F.xxhash64(word(i - 1)) for i in range(guarantee + 1)}
+    # A k-gram's number fills the low bits of its hash, so the least tells where it stands.
+    number_bits = (1 << n_grams.bit_length()) - 1
+    of_grams = {
+        f"gram{i}": F.xxhash64(*list(of_words)[i : i + k]).bitwiseAND(~number_bits).bitwiseOR(i)
+        for i in range(n_grams + 1)
+    }
+    previous, least = (reduce(F.least, map(F.col, list(of_grams)[i : i + n_grams])) for i in (0, 1))
+    place = F.col("at") + least.bitwiseAND(number_bits).cast("int") - 1
+    if_new = F.when((F.col("at") == 0) | (least != previous), F.array(place))
+    windows = word_windows(worded, guarantee, reach).withColumns(of_words).withColumns(of_grams)
+    return windows.withColumn("at", F.explode(if_new)).select(
+        *worded.drop("words").columns,
+        "at",
+        F.xxhash64(F.lit(guarantee), *map(word, range(k))).alias("fingerprint"),
+        F.array(*map(word, range(-1, k - reach - 1, -1))).cast("array<string>").alias("before"),
+        F.array(*map(word, range(reach))).alias("onward"),
+    )
 
 
 def _agreeing(first: str, second: str) -> Column:

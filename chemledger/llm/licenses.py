@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chemledger.functions.evaluation import with_once
 from chemledger.llm.corpus import broadcast_if_light, keyed
 from chemledger.llm.license_templates import TEMPLATES, Template
-from chemledger.llm.words import WORD, rolling, word_count, words
+from chemledger.llm.words import WORD, word, word_count, word_windows, words
 from chemledger.scaling.joins import splittable
 from chemledger.session import small_frame
 
@@ -59,9 +59,13 @@ def scan_licenses(
 
 def _grams(worded: DataFrame, width: int) -> DataFrame:
     """Replaces ``words`` by a row for each k-gram, with its place and hash."""
-    grams = rolling("words", width, lambda _, gram: F.concat_ws(" ", *gram))
-    rows = worded.select(*worded.drop("words").columns, F.posexplode(grams).alias("at", "gram"))
-    return rows.withColumn("gram_hash", F.xxhash64("gram"))
+    gram = [word(offset) for offset in range(width)]
+    return word_windows(worded, width).select(
+        *worded.drop("words").columns,
+        "at",
+        F.xxhash64(*gram).alias("gram_hash"),
+        F.concat_ws(" ", *gram).alias("gram"),
+    )
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], width: int) -> DataFrame:

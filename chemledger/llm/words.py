@@ -1,17 +1,17 @@
-"""Column expressions that split texts into words."""
+"""Splitting texts into words, and sliding windows over them, in built-in functions."""
 
 from __future__ import annotations
 
 import re
 import string
-from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of ASCII letters, ASCII digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SEPARATORS = re.sub(WORD, "", "".join(map(chr, range(128))))
+_WINDOWS_PER_BLOCK = 256
 
 
 def ascii_lower(text: Column) -> Column:
@@ -34,13 +34,27 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("bigint")
 
 
-def rolling(array: str, width: int, combine: Callable[[Column, list[Column]], Column]) -> Column:
-    """``combine(start, elements)`` for every ``width`` consecutive elements of an array column.
+def word_windows(worded: DataFrame, width: int, margin: int = 0) -> DataFrame:
+    """Replaces ``words`` by a row for every ``width`` consecutive words, starting ``at`` a place.
 
-    Elements are fetched by index, because a slice inside a lambda copies the whole array.
+    ``word`` reads a row's words and ``margin`` more on either side. They lie in a short block that
+    many rows share, so no array is built for a row and all stays within generated code, which runs
+    several times faster than a lambda over the text.
     """
-    values = F.col(array)
-    starts = F.slice(values, 1, F.greatest(F.size(values) - (width - 1), F.lit(0)))
-    return F.transform(
-        starts, lambda head, at: combine(at, [head, *(values[at + i] for i in range(1, width))])
+    start, last = F.col("start"), F.size("words") - width
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_WINDOWS_PER_BLOCK)))
+    block_at = F.greatest(start - margin, F.lit(0))
+    blocks = worded.withColumn("start", F.explode(starts)).withColumns(
+        {
+            "end": F.least(start + _WINDOWS_PER_BLOCK - 1, last),
+            "block_at": block_at,
+            "block": F.slice("words", block_at + 1, _WINDOWS_PER_BLOCK + width + 2 * margin),
+        }
     )
+    windows = blocks.withColumn("at", F.explode(F.sequence(start, "end")))
+    return windows.drop("words", "start", "end")
+
+
+def word(offset: int) -> Column:
+    """The word that far from ``at`` in a row of ``word_windows``; null beyond the text's ends."""
+    return F.get("block", F.col("at") - F.col("block_at") + offset)
