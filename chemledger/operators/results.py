@@ -77,7 +77,7 @@ def _job_id(id_type: str) -> Column:
     )
     if id_type == "bigint":
         return F.regexp_extract(text, _JOB_ID, 0).try_cast("bigint")
-    # A variant rounds very long integers, so their digits come from the document's text.
+    # A variant loses digits of very long integers, so these come from the text itself.
     written = F.from_json("content", "job_id string")["job_id"]
     return non_empty(text.otherwise(F.regexp_extract(written, r"\A-?[0-9]+\z", 0)))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chemledger.operators import merge, results
-from chemledger.plans import load, queue
+from chemledger.plans import folder_queues, load
 from chemledger.queries import shared_sql as sql
 from chemledger.schemas import CALCULATIONS, PROPERTIES, RESULT_FILES
 from chemledger.session import materialize
@@ -147,7 +147,7 @@ MERGE_CHANGE_REPORT_SQL = f"""
 def read_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of every folder's queue file in order; corrupt files are reported, not fatal."""
     files = read_table(spark, data_dir, RESULT_FILES)
-    return queue.read_queue_files(spark, trial_root(spark, data_dir), files)
+    return folder_queues.read_queue_files(spark, trial_root(spark, data_dir), files)
 
 
 READ_PENDING_FILES_SQL = f"""
@@ -160,7 +160,7 @@ READ_PENDING_FILES_SQL = f"""
 def recover_pending_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repairs each folder's queue, and returns the submitted jobs that still lack a result."""
     files = read_table(spark, data_dir, RESULT_FILES)
-    return queue.recover_queues(spark, trial_root(spark, data_dir), files)
+    return folder_queues.recover_queues(spark, trial_root(spark, data_dir), files)
 
 
 RECOVER_PENDING_QUEUE_SQL = f"""

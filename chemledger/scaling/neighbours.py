@@ -125,8 +125,8 @@ def _cell_tree(located: DataFrame, size: int) -> KdTree:
     cells = max(min(size / fewest, 4 * shuffle_partitions(located.sparkSession)), size / most, 2)
     depth = min(math.ceil(math.log2(cells)), _MAX_DEPTH)
     share = min(1.0, (_SAMPLES_PER_CELL << depth) / max(size, 1))
-    sample = located.select("at").sample(share, seed=0).collect()
-    return KdTree(np.array([row.at for row in sample]), depth)
+    sample = located.select("at").sample(share, seed=0).toArrow()
+    return KdTree(_matrix(sample["at"]), depth)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
