@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chemledger.llm.batches import chunks
+from chemledger.llm.batches import chunks, struct_array
 from chemledger.llm.perfect_hash import PerfectHash
 
 # The split pattern that belongs to the public 50,000-entry byte-level vocabularies.
@@ -55,25 +55,35 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text; none for null. No string is treated as a special token."""
-
-        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            merge = self._remembering_merger()
-            for texts in batches:
-                yield pa.concat_arrays([self._encode(chunk, merge) for chunk in chunks(texts)])
-
-        return F.arrow_udf(encode_texts, "array<int>")(text.cast("string"))
+        return self._encoding(text, lambda ids: ids, "array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for; null if the list is null or holds an unknown id."""
 
-        def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                starts = range(0, max(len(lists), 1), _ROWS_DECODED_AT_ONCE)
-                parts = (lists.slice(start, _ROWS_DECODED_AT_ONCE) for start in starts)
-                yield pa.concat_arrays([self._decode(part) for part in parts])
+        def decode_ids(lists: pa.Array) -> pa.Array:
+            starts = range(0, max(len(lists), 1), _ROWS_DECODED_AT_ONCE)
+            parts = (lists.slice(start, _ROWS_DECODED_AT_ONCE) for start in starts)
+            return pa.concat_arrays([self._decode(part) for part in parts])
 
         return F.arrow_udf(decode_ids, "binary")(ids)
 
+    def encode_and_decode(self, text: Column) -> Column:
+        """A text's ``ids`` and their ``decoded`` bytes, by one Python worker instead of two."""
+
+        def with_decoded(ids: pa.Array) -> pa.Array:
+            return struct_array(ids=ids, decoded=self._decode(ids))
+
+        return self._encoding(text, with_decoded, "ids array<int>, decoded binary")
+
+    def _encoding(self, text: Column, finish: Callable, result_type: str) -> Column:
+        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            merge = self._remembering_merger()
+            for texts in batches:
+                encoded = (self._encode(chunk, merge) for chunk in chunks(texts))
+                yield pa.concat_arrays([finish(ids) for ids in encoded])
+
+        return F.arrow_udf(encode_texts, result_type)(text.cast("string"))
+
     def _remembering_merger(self) -> Callable[[bytes], bytes]:
         """``merge_pairs`` with a bounded memory of the short pre-tokens that a task has met."""
         merge = partial(merge_pairs, dict(zip(self._whole.keys.to_pylist(), self._ids.tolist())))

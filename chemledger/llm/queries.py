@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chemledger.llm.bpe import Tokenizer, encode_documents
+from chemledger.llm.bpe import Tokenizer
 from chemledger.llm.corpus import read_corpus_table, whole_text
 from chemledger.llm.decontamination import find_contamination
 from chemledger.llm.jaccard import similarity_groups
@@ -169,13 +169,14 @@ CONTAMINATION_REPORT_SQL = f"""
 
 def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    tokenizer = Tokenizer.from_rank_file()
-    ids = F.col("token_ids")
-    return encode_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer).select(
+    both = Tokenizer.from_rank_file().encode_and_decode(F.col("text")).alias("tokens")
+    encoded = read_corpus_table(spark, data_dir, "documents").select("doc_id", both)
+    ids = F.col("tokens.ids")
+    return encoded.select(
         "doc_id",
-        "n_tokens",
+        F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

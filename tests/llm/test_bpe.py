@@ -23,7 +23,7 @@ from chemledger.llm.bpe import (
 )
 from chemledger.llm.perfect_hash import PerfectHash
 from chemledger.llm.queries import token_report
-from tests.helpers import assert_rows, data_dir, frame
+from tests.helpers import assert_rows, data_dir, frame, plan_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows, with_clashing_columns
 
 
@@ -94,4 +94,6 @@ def test_the_report_on_the_sample(spark, library):
         for doc_id, text in sample_rows("documents", "doc_id", "text")
         for ids in [library.encode_ordinary(text)]
     ]
-    assert_rows(token_report(spark, data_dir("sf0.01")), expected)
+    report = token_report(spark, data_dir("sf0.01"))
+    assert plan_of(report).count("ArrowEvalPython") == plan_of(report).count("encode_texts") == 1
+    assert_rows(report, expected)
