@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chemledger.llm.bpe import Tokenizer, encode_documents
-from chemledger.llm.corpus import read_corpus_table, whole_text
+from chemledger.llm.bpe import Tokenizer
+from chemledger.llm.corpus import read_corpus_table, unused_name, whole_text
 from chemledger.llm.decontamination import drop_contaminated
 from chemledger.llm.jaccard import drop_near_duplicates
 from chemledger.llm.lines import drop_repeated_lines
@@ -48,9 +48,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces each text by ``token_ids``, ``n_tokens`` and whether decoding is ``lossless``."""
-    tokenizer = Tokenizer.from_rank_file()
-    lossless = tokenizer.decode(F.col("token_ids")) == whole_text().cast("binary")
-    return encode_documents(docs, tokenizer).withColumn("lossless", lossless).drop("text")
+    name = unused_name(docs, "tokens")
+    encoded = docs.withColumn(name, Tokenizer.from_rank_file().encode_and_decode(F.col("text")))
+    results = {
+        "token_ids": F.col(name).ids,
+        "n_tokens": F.size(F.col(name).ids).cast("bigint"),
+        "lossless": F.col(name).decoded == whole_text().cast("binary"),
+    }
+    return encoded.withColumns(results).drop(name, "text")
 
 
 STAGES = [
