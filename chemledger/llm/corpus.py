@@ -68,12 +68,17 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows.select("*"))
 
 
-def broadcast_if_light(facts: DataFrame, payload_bytes: Column | None = None) -> DataFrame:
-    """Computes and weighs the facts, and marks them for broadcast up to ``BROADCAST_BYTES``.
+def is_light(facts: DataFrame, payload_bytes: Column | None = None) -> bool:
+    """Whether the facts weigh ``BROADCAST_BYTES`` at most.
 
-    ``payload_bytes`` is the size of a row's arrays and strings. Heavier facts join by shuffle.
+    ``payload_bytes`` is the size of a row's arrays and strings.
     """
-    facts = settle(facts)
     row_bytes = F.lit(_ROW_BYTES) if payload_bytes is None else payload_bytes + _ROW_BYTES
     (weight,) = facts.agg(F.sum(row_bytes)).first()
-    return F.broadcast(facts) if (weight or 0) <= BROADCAST_BYTES else facts
+    return (weight or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_light(facts: DataFrame, payload_bytes: Column | None = None) -> DataFrame:
+    """Computes the facts and marks them for broadcast if ``is_light``; others join by shuffle."""
+    facts = settle(facts)
+    return F.broadcast(facts) if is_light(facts, payload_bytes) else facts

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemledger.functions.evaluation import with_once
+from chemledger.llm.bloom import sparse_join
 from chemledger.llm.corpus import broadcast_if_light, keyed, with_key
 from chemledger.llm.words import word, word_count, word_windows, words
 from chemledger.scaling.joins import splittable
@@ -54,7 +55,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     """The rows, with all their columns, in which ``find_contamination`` hits no word."""
     rows, key = with_key(docs)
     contaminated = _shared_runs(keyed(docs), benchmark, window).select("key").distinct().toDF(key)
-    return rows.join(broadcast_if_light(contaminated), key, "left_anti").drop(key)
+    return sparse_join(rows, contaminated, key, "left_anti").drop(key)
 
 
 def _shared_runs(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemledger.functions.evaluation import with_once
+from chemledger.llm.bloom import sparse_join
 from chemledger.llm.corpus import broadcast_if_light, keyed, settle, unused_name, with_key
 from chemledger.llm.shingles import Similarity
 from chemledger.scaling.components import connected_components
@@ -51,11 +52,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     (rows, key), copy = with_key(docs), unused_name(docs, "copy")
     grouped = _grouped(docs, similarity).groupBy("key", "leader").count()
     affected = settle(grouped.where("key != leader OR count > 1"))
-    single = rows.join(broadcast_if_light(affected.select("key").toDF(key)), key, "left_anti")
+    single = sparse_join(rows, affected.select("key").toDF(key), key, "left_anti")
     repeated_leaders = affected.where("key = leader").select("key").toDF(key)
     if repeated_leaders.isEmpty():
         return single.drop(key)
-    repeats = rows.join(broadcast_if_light(repeated_leaders), key, "left_semi")
+    repeats = sparse_join(rows, repeated_leaders, key, "left_semi")
     by_content = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
     first = repeats.withColumn(copy, F.row_number().over(by_content)).where(F.col(copy) == 1)
     return single.union(first.drop(copy)).drop(key)
@@ -119,7 +120,7 @@ def _comparable_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame
     screened = _representatives(members).join(unshared, _DIGEST, "left")
     passed = screened.where("coalesce(count, 0) <= spare").select("key", *_DIGEST)
 
-    chosen = texts.join(broadcast_if_light(passed), "key").dropDuplicates(["key"])
+    chosen = sparse_join(texts, passed, "key", "inner").dropDuplicates(["key"])
     sets = chosen.select("key", *_DIGEST, similarity.full_set(F.col("text")).alias("set"))
     node = F.monotonically_increasing_id().alias("node")
     return members, settle(sets.select(node, "key", *_DIGEST, "set.*"))

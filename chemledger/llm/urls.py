@@ -1,31 +1,25 @@
 """URL filters, in built-in Spark functions only.
 
-A list of URLs, however long, is condensed into a blocked Bloom filter (Putze, Sanders and Singler,
-"Cache-, Hash- and Space-Efficient Bloom Filters", 2007): a URL picks one block of 512 bits and sets
-one bit in each of its eight words. The filter has a bounded size and is broadcast. Pages that it
-clears are done without a shuffle; only the possible hits go on to an exact hash join with the list.
+A list of URLs, however long, is condensed into a blocked Bloom filter of their canonical forms,
+which has a bounded size and is broadcast. Pages that it clears are done without a shuffle; only the
+possible hits go on to an exact hash join with the list, which removes the false ones.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chemledger.functions.evaluation import with_once
+from chemledger.llm.bloom import split_by_filter
 from chemledger.llm.corpus import settle, unused_name
 from chemledger.llm.words import ascii_lower
 from chemledger.scaling.joins import splittable
 from chemledger.session import configure
 
-# 32 MB of filter bits. Beyond some 16 million URLs, more pages reach the exact join.
-MAX_BLOCKS = 1 << 19
-_BLOCK_WORDS = 8
-
 # Query parameters that tell where a visitor came from and do not choose the page.
 _TRACKING_PARAMETER = r"^(utm_\w+|fbclid|gclid|msclkid|ref)(=|\z)"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
@@ -65,20 +59,14 @@ def mark_listed(pages: DataFrame, blocklist: DataFrame, bits_per_url: int = 16)
     configure(pages.sparkSession)
     entries = with_once(blocklist.select("url"), "url", canonical_url(F.col("url")))
     entries = settle(entries.dropna().distinct())
-    n_blocks = min(entries.count() * bits_per_url // (64 * _BLOCK_WORDS) + 1, MAX_BLOCKS)
-
-    block, bits, entry = (unused_name(pages, name) for name in ("block", "bits", "entry"))
-    url = F.col("canonical_url")
-    blocks = F.broadcast(bloom_blocks(entries, n_blocks).toDF(block, bits))
-    probed = with_once(pages, "canonical_url", canonical_url(F.col("url")))
-    probed = probed.join(blocks, block_of(url, n_blocks) == F.col(block), "left")
-    possible = url.isNotNull() & may_hold(F.col(bits), url)
+    named = with_once(pages, "canonical_url", canonical_url(F.col("url")))
+    possible, cleared = split_by_filter(named, "canonical_url", entries, bits_per_url)
 
+    entry = unused_name(pages, "entry")
     exact = splittable(entries, "url").toDF(entry).hint("shuffle_hash")
-    checked = probed.where(possible).join(exact, url == F.col(entry), "left")
-    cleared = probed.where(~possible).withColumn(entry, F.lit(None))
-    marked = cleared.union(checked).withColumn("listed", F.col(entry).isNotNull())
-    return marked.drop(block, bits, entry)
+    checked = possible.join(exact, F.col("canonical_url") == F.col(entry), "left")
+    marked = cleared.withColumn(entry, F.lit(None)).union(checked)
+    return marked.withColumn("listed", F.col(entry).isNotNull()).drop(entry)
 
 
 def url_host(url: Column) -> Column:
@@ -106,30 +94,6 @@ def canonical_url(url: Column) -> Column:
     return F.when(host != "", F.concat_ws("?", F.concat(host, path), query))
 
 
-def bloom_blocks(entries: DataFrame, n_blocks: int) -> DataFrame:
-    """(block, bits) for each block in which some ``url`` falls."""
-    url = F.col("url")
-    bits = F.array(*(F.bit_or(bit) for bit in _bits_of(url)))
-    return entries.groupBy(block_of(url, n_blocks).alias("block")).agg(bits.alias("bits"))
-
-
-def block_of(url: Column, n_blocks: int) -> Column:
-    """The block that holds all bits of a URL."""
-    return F.pmod(F.xxhash64(url), F.lit(n_blocks))
-
-
-def may_hold(bits: Column, url: Column) -> Column:
-    """False if a block, which is null when empty, certainly does not hold the URL."""
-    each_set = (bits[word].bitwiseAND(bit) != 0 for word, bit in enumerate(_bits_of(url)))
-    return reduce(operator.and_, each_set, bits.isNotNull())
-
-
-def _bits_of(url: Column) -> list[Column]:
-    places = F.xxhash64(F.lit("bits"), url)
-    sextets = (F.shiftright(places, 6 * word).bitwiseAND(63) for word in range(_BLOCK_WORDS))
-    return [F.call_function("shiftleft", F.lit(1).cast("bigint"), s.cast("int")) for s in sextets]
-
-
 def _part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL_PARTS, number)
 

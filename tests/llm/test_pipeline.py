@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from chemledger.llm import corpus
 from chemledger.llm.bpe import Tokenizer
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
@@ -21,7 +22,11 @@ def write_corpus(spark, folder, docs, labels=(), items=()) -> str:
     return str(folder)
 
 
-def test_each_stage_catches_its_own_cases_and_leaves_the_rest(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [corpus.BROADCAST_BYTES, 0], ids=["light", "heavy"])
+def test_each_stage_catches_its_own_cases_and_leaves_the_rest(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", broadcast_bytes)
     clean = {i: prose(i, 100 + i) for i in range(30)}
     # The junk is prose deliberately corrupted for this test.
     junk = {i: prose(i, i).replace(" ", "### ") for i in range(100, 120)}
@@ -29,7 +34,8 @@ def test_each_stage_catches_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     others = {300: clean[21], 301: "new " + clean[22], 302: f"{prose(302, 90)} {QUESTION}"}
     texts = clean | {i: clean[i] + FOOTER for i in range(12)} | junk | copies | others
     labels = [(i, int(i in clean)) for i in [*clean, *junk]]
-    folder = write_corpus(spark, tmp_path, documents(spark, texts.items()), labels, [(1, QUESTION)])
+    docs = documents(spark, [*texts.items(), (25, clean[25])])
+    folder = write_corpus(spark, tmp_path, docs, labels, [(1, QUESTION)])
     result = corpus_pipeline.run(spark, folder)
     decoded = Tokenizer.from_rank_file().decode(F.col("token_ids")).cast("string")
     expected = clean | {0: clean[0] + FOOTER}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from chemledger.llm import urls
+from chemledger.llm import bloom
 from chemledger.llm.urls import Rule, canonical_url, filter_urls, mark_listed
 from tests.helpers import assert_rows, frame, plan_of
 from tests.llm.corpora import runs_python
@@ -66,15 +66,15 @@ def test_spellings_of_one_address(spark):
 
 
 def test_the_filter_passes_every_entry_and_few_others(spark):
-    url, blocks = F.col("url"), urls.bloom_blocks(numbered(spark, 3200), n_blocks=100)
-    probed = numbered(spark, 23_200).join(blocks, urls.block_of(url, 100) == F.col("block"), "left")
-    passed = probed.where(urls.may_hold(F.col("bits"), url)).select("url")
+    url, blocks = F.col("url"), bloom.bloom_blocks(numbered(spark, 3200), n_blocks=100)
+    probed = numbered(spark, 23_200).join(blocks, bloom.block_of(url, 100) == blocks.block, "left")
+    passed = probed.where(bloom.may_hold(F.col("bits"), url)).select("url")
     assert numbered(spark, 3200).exceptAll(passed).isEmpty()
     assert passed.count() < 3200 + 100
 
 
 def test_the_join_removes_the_false_hits_of_an_overfull_filter(spark, monkeypatch):
-    monkeypatch.setattr(urls, "MAX_BLOCKS", 1)
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 1)
     marked = mark_listed(numbered(spark, 3000), numbered(spark, 0, 6000, 3))
     assert_rows(marked.groupBy("listed").count(), [(True, 1000), (False, 2000)])
 
