@@ -32,7 +32,7 @@ class Part(NamedTuple):
 
 def part_path() -> Column:
     """The ``Part.path`` of the range that a row is being read from."""
-    return F.substring_index(F.input_file_name(), "/", -3)
+    return _below_table(F.input_file_name())
 
 
 def ranges_near(table: Table, ranges: Sequence[Part], keys: DataFrame) -> list[Part]:
@@ -68,8 +68,13 @@ def range_writer(
 
 def describe_ranges(table: Table, written: DataFrame) -> list[Part]:
     """The ranges of a scan of what a ``range_writer`` wrote."""
-    files = written.select(part_path().alias("path"), _key(table).alias("key")).groupBy("path")
-    return [Part(*row) for row in files.agg(F.min("key"), F.max("key"), F.count("*")).collect()]
+    keys = written.select(F.input_file_name().alias("path"), _key(table).alias("key"))
+    files = keys.groupBy("path").agg(F.min("key"), F.max("key"), F.count("*"))
+    return [Part(*row) for row in files.withColumn("path", _below_table(F.col("path"))).collect()]
+
+
+def _below_table(file: Column) -> Column:
+    return F.substring_index(file, "/", -3)
 
 
 def _key_type(table: Table) -> str:
