@@ -157,6 +157,18 @@ def train_masked_model(
     return replace(model, predictor=predictor)
 
 
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` rows with the highest ``n``, in order; ties go by ``token``.
+
+    The least count that is admitted is found first, so that every partition sends only its share
+    of the result to the final sort, and not ``limit`` rows of its own.
+    """
+    levels = counts.groupBy("n").count().orderBy(F.desc("n")).limit(limit).toArrow()
+    last = np.searchsorted(np.cumsum(levels["count"].to_numpy()), limit)
+    cut_off = levels["n"][last].as_py() if last < len(levels) else 0
+    return counts.where(F.col("n") >= cut_off).orderBy(F.desc("n"), "token").limit(limit)
+
+
 def _text_chunks(batches: Batches) -> Iterator[pa.Array]:
     return (chunk for batch in batches for chunk in chunks(batch["text"]))
 
@@ -173,7 +185,7 @@ def _unigram_model(docs: DataFrame, network: WindowNetwork) -> MaskedModel:
     by_chunk = docs.select("text").mapInArrow(_count_tokens, "token string, hash bigint, n bigint")
     counts = settle(by_chunk.groupBy("token", "hash").agg(F.sum("n").alias("n")))
     (n_tokens,) = counts.agg(F.sum("n")).first()
-    top = counts.orderBy(F.desc("n"), "token").limit(network.n_ids - FIRST_TOKEN).toArrow()
+    top = most_frequent(counts, network.n_ids - FIRST_TOKEN).toArrow()
     by_id = np.zeros(network.n_ids, np.int64)
     by_id[FIRST_TOKEN : FIRST_TOKEN + len(top)] = top["n"].to_numpy()
     by_id[RARE] = (n_tokens or 0) - by_id.sum()

@@ -6,10 +6,10 @@ import random
 import numpy as np
 import pytest
 
-from chemledger.llm.likelihood import EDGE, FIRST_TOKEN, RARE, train_masked_model
+from chemledger.llm.likelihood import EDGE, FIRST_TOKEN, RARE, most_frequent, train_masked_model
 from chemledger.llm.queries import likelihood_report
 from chemledger.llm.window_network import WindowNetwork
-from tests.helpers import assert_rows, data_dir
+from tests.helpers import assert_rows, data_dir, frame
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 
 SMALL = WindowNetwork(id_bits=4, radius=2, width=8)
@@ -48,6 +48,13 @@ def test_the_gradient_equals_finite_differences(weights):
     assert SMALL.gradient(weights, ids, at) == pytest.approx(slopes, abs=1e-6)
 
 
+@pytest.mark.parametrize("limit", [1, 2, 4, 5, 9])
+def test_the_most_frequent_tokens_are_exact_wherever_the_limit_cuts_a_tie(spark, limit):
+    ranked = [("z", 9), ("a", 4), ("b", 4), ("c", 4), ("d", 1), ("e", 1)]
+    counts = frame(spark, "token string, n bigint", ranked[::-1]).repartition(3)
+    assert most_frequent(counts, limit).collect() == ranked[:limit]
+
+
 def test_word_order_is_learnt(spark, model):
     words = counting(3, 200).split()
     rows = [(1, " ".join(words)), (2, " ".join(random.Random(0).sample(words, 200)))]
