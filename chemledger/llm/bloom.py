@@ -20,6 +20,8 @@ from chemledger.scaling.joins import splittable
 # 32 MB of filter bits. Beyond some 16 million entries, more and more absent values seem possible.
 MAX_BLOCKS = 1 << 19
 _BLOCK_WORDS = 8
+# A block with this many entries clears only one absent value in seven.
+_FULL_BLOCK = 256
 
 
 def split_by_filter(
@@ -27,10 +29,14 @@ def split_by_filter(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``column`` may be among the entries, and those where it certainly is not.
 
-    ``entries`` has one column of the same type and is read twice. A null is never among them.
+    ``entries`` has one column of the same type and is read twice. A null is never among them. If
+    they would fill up the largest filter, it is not built, and only nulls are cleared.
     """
-    n_blocks = min(entries.count() * bits_per_entry // (64 * _BLOCK_WORDS) + 1, MAX_BLOCKS)
-    block, bits, value = unused_name(rows, "block"), unused_name(rows, "bits"), F.col(column)
+    n_entries, value = entries.count(), F.col(column)
+    if n_entries > MAX_BLOCKS * _FULL_BLOCK:
+        return rows.where(value.isNotNull()), rows.where(value.isNull())
+    n_blocks = min(n_entries * bits_per_entry // (64 * _BLOCK_WORDS) + 1, MAX_BLOCKS)
+    block, bits = unused_name(rows, "block"), unused_name(rows, "bits")
     blocks = F.broadcast(bloom_blocks(entries, n_blocks).toDF(block, bits))
     probed = rows.join(blocks, block_of(value, n_blocks) == F.col(block), "left")
     possible = value.isNotNull() & may_hold(F.col(bits), value)
@@ -38,19 +44,25 @@ def split_by_filter(
 
 
 def sparse_join(
-    rows: DataFrame, facts: DataFrame, key: str, how: Literal["inner", "left_semi", "left_anti"]
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    how: Literal["inner", "left", "left_semi", "left_anti"],
+    payload_bytes: Column | None = None,
 ) -> DataFrame:
-    """Joins wide rows, exactly, with facts that concern few of them; the others are not shuffled.
+    """Joins many rows, exactly, with facts that concern few of them; the others are not shuffled.
 
     Light facts are broadcast. Of heavier ones only a filter is, and just the rows that it cannot
-    clear move to the join.
+    clear move to the join. ``payload_bytes`` is the size of a fact's arrays and strings.
     """
     facts = settle(facts)
-    if is_light(facts):
+    if is_light(facts, payload_bytes):
         return rows.join(F.broadcast(facts), key, how)
     possible, cleared = split_by_filter(rows, key, facts.select(key))
     joined = possible.join(splittable(facts, key), key, how)
-    return joined.unionByName(cleared) if how == "left_anti" else joined
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(cleared, allowMissingColumns=True)
 
 
 def bloom_blocks(entries: DataFrame, n_blocks: int) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from chemledger.llm import bloom, corpus
 from chemledger.llm.bloom import sparse_join, split_by_filter
 from chemledger.llm.corpus import with_key
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, frame, plan_of
 from tests.llm.corpora import ODD_ROWS, documents, runs_python, with_clashing_columns
 
 
@@ -15,6 +15,22 @@ def test_every_entry_is_possible_and_nearly_all_else_is_cleared(spark):
     assert 100_000 - cleared.count() == possible.count() < 2500
 
 
+def test_a_filter_that_would_be_full_is_not_built(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 1)
+    rows = frame(spark, "id bigint", [(1,), (-1,), (None,)])
+    possible, cleared = split_by_filter(rows, "id", spark.range(1000))
+    assert "Join" not in plan_of(possible)
+    assert_rows(possible, [(1,), (-1,)])
+    assert_rows(cleared, [(None,)])
+
+
+def test_a_left_join_with_heavy_facts_gives_the_other_rows_nulls(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", 0)
+    facts = spark.range(0, 500, 7).selectExpr("id", "array(-id) AS fact")
+    joined = sparse_join(spark.range(500), facts, "id", "left")
+    assert_rows(joined, [(i, None if i % 7 else [-i]) for i in range(500)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("max_blocks", [1, bloom.MAX_BLOCKS], ids=["overfull", "roomy"])
 def test_heavy_facts_join_exactly(spark, monkeypatch, no_broadcasts, how, max_blocks):
