@@ -3,8 +3,9 @@
 Of every few consecutive word k-grams, the one with the smallest hash is kept as a fingerprint
 (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Two texts that share a long enough span pick
 the same k-gram in it, so joining the fingerprints of documents and benchmark items misses no such
-span. Each fingerprint carries the few words around it, and a hit is extended over them word by
-word, which makes the result exact without fetching a text again.
+span. Each fingerprint carries the few words around it. A hit is extended over them to every window
+that holds it, and the windows that an item has too are merged into maximal spans. So the result is
+exact, no text is fetched again, and a hit costs the same however many items share its k-gram.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chemledger.functions.evaluation import with_once
 from chemledger.llm.bloom import sparse_join
-from chemledger.llm.corpus import broadcast_if_light, keyed, with_key
+from chemledger.llm.corpus import keyed, with_key
 from chemledger.llm.words import word, word_count, word_windows, words
 from chemledger.scaling.joins import splittable
 
@@ -35,7 +35,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     other columns are ignored, and the work is linear in the length of a text.
     """
     texts = keyed(docs)
-    spans = _merge_overlaps(_shared_runs(texts, benchmark, window))
+    of_docs, of_items = _extended_hits(texts, benchmark, window)
+    listed = of_items.groupBy("passage").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    row_bytes = F.octet_length(F.concat("passage", F.to_json("items"))) + 16 * F.size("items")
+    spans = _merge_overlaps(sparse_join(of_docs, listed, "passage", "inner", row_bytes))
     found = spans.groupBy("key").agg(
         F.sum(F.col("last_word") - F.col("first_word") + 1).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("first_word", "last_word"))).alias("spans"),
@@ -54,50 +57,50 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` hits no word."""
     rows, key = with_key(docs)
-    contaminated = _shared_runs(keyed(docs), benchmark, window).select("key").distinct().toDF(key)
-    return sparse_join(rows, contaminated, key, "left_anti").drop(key)
+    of_docs, of_items = _extended_hits(keyed(docs), benchmark, window)
+    passages = of_items.select("passage").distinct()
+    copies = sparse_join(of_docs, passages, "passage", "left_semi", F.octet_length("passage"))
+    return sparse_join(rows, copies.select("key").distinct().toDF(key), key, "left_anti").drop(key)
 
 
-def _shared_runs(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """(key, item_id, first_word, last_word) of runs that together cover all hit words."""
+def _extended_hits(
+    texts: DataFrame, benchmark: DataFrame, window: int
+) -> tuple[DataFrame, DataFrame]:
+    """The documents' windows around the fingerprints that an item has too, and all the items'."""
     if window < 1:
         raise ValueError("A window has at least one word")
     items = benchmark.select("item_id", words(F.col("text")).alias("words"))
-    items = items.withColumn("needed", F.least(F.size("words"), F.lit(window)))
-    items = items.where(F.size("words") > 0).withColumn("guarantee", _guarantee(window))
-    in_use = items.select("guarantee").distinct().collect()
-    guarantees = sorted(row.guarantee for row in in_use) or [window]
-
-    of_items = _union([winnow(items.where(F.col("guarantee") == g), g, window) for g in guarantees])
-    of_items = of_items.select("fingerprint", "item_id", "needed", "before", "onward").distinct()
-    context_bytes = F.octet_length(F.concat_ws("", "before", "onward")) + 32 * window
-    of_items = broadcast_if_light(of_items, context_bytes)
-    worded = texts.select("key", words(F.col("text")).alias("words"))
-    of_docs = _union([winnow(worded, guarantee, window) for guarantee in guarantees])
+    items = items.where(F.size("words") > 0)
+    items = items.withColumn("length", F.least(F.size("words"), F.lit(window)))
+    lengths: dict[int, list[int]] = {}
+    for (length,) in sorted(items.select("length").distinct().collect()) or [(window,)]:
+        lengths.setdefault(_guarantee(length, window), []).append(length)
 
-    hits = of_docs.alias("doc").join(of_items.alias("item"), "fingerprint")
-    run = F.struct(
-        (F.col("at") - _agreeing("doc.before", "item.before")).alias("first_word"),
-        (F.col("at") + _agreeing("doc.onward", "item.onward") - 1).alias("last_word"),
-    )
-    runs = with_once(hits, "run", run).where("run.last_word - run.first_word + 1 >= needed")
-    return runs.select("key", "item_id", "run.*")
+    worded = texts.select("key", words(F.col("text")).alias("words"))
+    of_items, of_docs = [], []
+    for guarantee, served in lengths.items():
+        of_items.append(winnow(items.where(F.col("length").isin(served)), guarantee, window))
+        of_docs.append(winnow(worded, guarantee, window).withColumn("lengths", F.lit(served)))
+    fingerprints = _union(of_items).select("fingerprint").distinct()
+    hits = sparse_join(_union(of_docs), fingerprints, "fingerprint", "left_semi")
+    return _extend(hits.withColumn("length", F.explode("lengths"))), _extend(_union(of_items))
 
 
-def _guarantee(window: int) -> Column:
+def _guarantee(length: int, window: int) -> int:
     """The span length at which an item is winnowed: the window, halved until the item has it.
 
     Halving keeps the passes over the documents few, whatever lengths the short items have.
     """
-    halvings = (window >> times for times in range(window.bit_length()))
-    return F.coalesce(*(F.when(F.col("needed") >= length, length) for length in halvings))
+    while window > length:
+        window //= 2
+    return window
 
 
 def winnow(worded: DataFrame, guarantee: int, reach: int) -> DataFrame:
     """Replaces ``words`` by fingerprints, of which any ``guarantee`` consecutive words hold one.
 
-    Each comes with its place ``at``, the words ``before`` it, nearest first, and the words from
-    there ``onward``: enough to see every span of ``reach`` words around it.
+    Each stands from ``at`` to before ``end``. The words ``around`` it, which start at
+    ``around_at``, are enough to see every span of ``reach`` words that holds it.
     """
     n_grams = max(guarantee // 2, 1)
     k = guarantee - n_grams + 1
@@ -113,26 +116,31 @@ def winnow(worded: DataFrame, guarantee: int, reach: int) -> DataFrame:
     place = F.col("at") + least.bitwiseAND(number_bits).cast("int") - 1
     if_new = F.when((F.col("at") == 0) | (least != previous), F.array(place))
     windows = word_windows(worded, guarantee, reach).withColumns(of_words).withColumns(of_grams)
+    around_at = F.greatest(F.col("at") + k - reach, F.lit(0))
     return windows.withColumn("at", F.explode(if_new)).select(
         *worded.drop("words").columns,
         "at",
+        (F.col("at") + k).alias("end"),
         F.xxhash64(F.lit(guarantee), *map(word, range(k))).alias("fingerprint"),
-        F.array(*map(word, range(-1, k - reach - 1, -1))).cast("array<string>").alias("before"),
-        F.array(*map(word, range(reach))).alias("onward"),
+        around_at.alias("around_at"),
+        F.slice("block", around_at - F.col("block_at") + 1, 2 * reach - k).alias("around"),
     )
 
 
-def _agreeing(first: str, second: str) -> Column:
-    """How many leading words two arrays share. Beyond the end of a text they hold nulls."""
-    same = F.zip_with(first, second, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return F.array_position(F.array_append(same, False), False) - 1
+def _extend(fingerprints: DataFrame) -> DataFrame:
+    """A row with (first_word, last_word, passage) for any ``length`` words around a fingerprint."""
+    first, length, around_at = F.col("first_word"), F.col("length"), F.col("around_at")
+    earliest = F.greatest(F.col("end") - length, around_at)
+    latest = F.least(F.col("at"), around_at + F.size("around") - length)
+    starts = F.when(earliest <= latest, F.sequence(earliest, latest))
+    passage = F.concat_ws(" ", F.slice("around", first - around_at + 1, length))
+    placed = fingerprints.withColumn("first_word", F.explode(starts))
+    return placed.withColumns({"last_word": first + length - 1, "passage": passage})
 
 
-def _merge_overlaps(runs: DataFrame) -> DataFrame:
-    """Joins a document's runs that overlap or touch, and lists the items of each result."""
-    distinct = runs.groupBy("key", "first_word", "last_word").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    )
+def _merge_overlaps(copies: DataFrame) -> DataFrame:
+    """Joins a document's windows that overlap or touch, and lists the items of each result."""
+    distinct = copies.select("key", "first_word", "last_word", "items").distinct()
     in_order = Window.partitionBy("key").orderBy("first_word", "last_word")
     reached = F.max("last_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = distinct.withColumn("after_gap", F.col("first_word") > reached + 1)
@@ -140,7 +148,7 @@ def _merge_overlaps(runs: DataFrame) -> DataFrame:
     return numbered.groupBy("key", "span").agg(
         F.min("first_word").alias("first_word"),
         F.max("last_word").alias("last_word"),
-        F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"),
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("item_ids"),
     )
 
 

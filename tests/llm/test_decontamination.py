@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from chemledger.llm import corpus
+from chemledger.llm import bloom, corpus, decontamination
 from chemledger.llm.decontamination import drop_contaminated, find_contamination, winnow
 from chemledger.llm.queries import contamination_report
 from tests.helpers import assert_rows, data_dir, frame
@@ -75,6 +75,42 @@ def test_winnowing_keeps_about_a_third_and_leaves_no_gap(spark):
     assert max(b - a for a, b in zip(places, places[1:])) <= 5
 
 
+def test_a_benchmark_too_heavy_to_broadcast_leaves_clean_texts_out_of_the_shuffle(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", 0)
+    split, moved = bloom.split_by_filter, {}
+
+    def counting(rows, column, entries):
+        possible, cleared = split(rows, column, entries)
+        moved[column] = possible.count()
+        return possible, cleared
+
+    monkeypatch.setattr(bloom, "split_by_filter", counting)
+    items = [(i, prose(f"item {i}", 30)) for i in range(100)]
+    clean = [(i, prose(i, 600)) for i in range(100)]
+    docs = documents(spark, [*clean, (100, f"{prose(100, 50)} {items[0][1]}")])
+    assert_rows(drop_contaminated(docs, frame(spark, ITEMS, items)), clean)
+    # The documents have some 20,000 fingerprints.
+    assert moved["fingerprint"] < 200
+
+
+def test_a_phrase_that_all_items_share_gives_one_row_for_each_copy(spark, monkeypatch):
+    merge, merged = decontamination._merge_overlaps, []
+
+    def counting(copies):
+        merged.append(copies.count())
+        return merge(copies)
+
+    monkeypatch.setattr(decontamination, "_merge_overlaps", counting)
+    opening = prose("opening", 10)
+    items = [(f"q{i}", f"{opening} {prose(f'item {i}', 8)}") for i in range(300)]
+    rows = [(i, f"own{i} {opening if i % 2 else opening.rpartition(' ')[0]} end") for i in range(40)]
+    benchmark = frame(spark, "item_id string, text string", items)
+    assert_rows(find_contamination(documents(spark, rows), benchmark), brute_force(rows, items))
+    assert merged == [20]
+
+
 def test_empty_tables(spark):
     none, some = frame(spark, ITEMS, []), frame(spark, ITEMS, [(1, "a b")])
     assert_rows(find_contamination(documents(spark, [(1, "a b")]), none), [(1, 2, 0, [], [])])
