@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chemledger.functions.evaluation import with_once
 from chemledger.llm.batches import ASCII_SPACE, Batches, chunks, hash_strings
+from chemledger.llm.bloom import sparse_join
 from chemledger.llm.corpus import (
     broadcast_if_light,
     keyed,
@@ -65,10 +66,9 @@ def _with_cleaned(
     if min_documents < 2 or min_chars < 1:
         raise ValueError("A repeated line has at least one character and two documents")
     drops = _lines_to_drop(_suspects(keyed(docs), min_chars), min_documents, keep_first)
-    drops = broadcast_if_light(drops, 4 * F.size("dropped"))
     rows, key = with_key(docs)
     dropped, lines = unused_name(docs, "dropped"), unused_name(docs, "lines")
-    joined = rows.join(drops.toDF(key, dropped), key, "left")
+    joined = sparse_join(rows, drops.toDF(key, dropped), key, "left", 4 * F.size(dropped))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     rest = F.array_join(F.transform(kept, lambda number: F.col(lines)[number]), "\n")
     result = F.struct(
