@@ -106,13 +106,17 @@ def train_language_model(
     documents_per_language: int = 10_000,
     max_gram: int = 5,
     min_frequency: float = 1e-5,
+    max_entries: int = 3_000_000,
 ) -> LanguageModel:
     """Counts words and n-grams in the rows whose ``lang`` and ``text`` are not null.
 
     A language with more rows than ``documents_per_language`` is thinned to about that many, by a
-    hash of id and text. Features rarer than ``min_frequency`` in a language are left out, which
-    bounds the model at 1 / ``min_frequency`` entries for each language and level.
+    hash of id and text. Features rarer than ``min_frequency`` in a language are left out. Every
+    task holds the model, so that cut-off is doubled until at most ``max_entries`` pairs of feature
+    and language remain, however many languages there are.
     """
+    if min_frequency <= 0 or max_entries < 1:
+        raise ValueError("A model needs a cut-off above zero and room for an entry")
     rows = labelled.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset=["lang"])
     sizes = broadcast_if_light(rows.groupBy("lang").count(), F.octet_length("lang"))
     drawn = F.pmod(F.xxhash64(document_key()), F.col("count")) < documents_per_language
@@ -125,6 +129,8 @@ def train_language_model(
     totals = counts.groupBy("lang", "level").agg(F.sum("n").alias("total"))
     shares = counts.join(broadcast_if_light(totals, F.octet_length("lang")), ["lang", "level"])
     over_cutoff = F.col("n") / F.col("total") / min_frequency
+    while shares.where(over_cutoff >= 1).count() > max_entries:
+        over_cutoff /= 2
     kept = shares.where(over_cutoff >= 1).withColumn("gain", F.log(over_cutoff) + 1)
     table = kept.select("level", "feature", "lang", "gain").toArrow()
     languages = sorted(pc.unique(table["lang"]).to_pylist())

@@ -84,6 +84,14 @@ def test_only_large_languages_are_thinned(spark):
     assert 10 < len(model.levels[0].features) < 60
 
 
+def test_the_model_stays_within_its_bound_by_leaving_out_the_rarest_features(spark):
+    rows = [(i, f"{text} " + f"{lang} " * 200, lang) for i, text, lang in TRAINING[:4]]
+    model = train_language_model(frame(spark, LABELLED, rows), min_frequency=0.004, max_entries=100)
+    assert 0 < sum(len(level.gains) for level in model.levels) <= 100
+    found = model.identify(documents(spark, list(enumerate(model.languages))))
+    assert_rows(found.select("text", "lang_pred"), [(lang, lang) for lang in ("de", "en", "es")])
+
+
 def test_held_out_accuracy_on_the_sample(spark):
     truth = dict(sample_rows("documents", "doc_id", "lang"))
     report = language_report(spark, data_dir("sf0.01")).collect()
