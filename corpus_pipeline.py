@@ -4,10 +4,16 @@ A stage takes ``(spark, docs, sf_dir)``, where the folder holds ``documents``, `
 ``benchmark``, and all but the last return the columns of ``docs``. Nulls, repeated rows, empty
 tables and further columns are treated as each operator describes; a stage adds only what its own
 docstring says.
+
+    spark-submit corpus_pipeline.py --tables CORPUS_FOLDER --output RESULT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +25,7 @@ from chemledger.llm.lines import drop_repeated_lines
 from chemledger.llm.quality import drop_low_quality
 from chemledger.llm.queries import BOILERPLATE_DOCUMENTS, quality_model
 from chemledger.session import new_folder
+from chemledger.sources.filesystem import FileSystem
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +76,46 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to ``documents``, writing each result to the shared folder as Parquet."""
-    folder = new_folder(spark, "corpus")
+    return run_into(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """``run`` with each stage's result at ``OUTPUT/STAGE.parquet``; a rerun resumes after a stop.
+
+    A result appears there only once it is whole, and one that is there is not computed again. So
+    changed tables need a new ``output``. One with anything but a run on ``sf_dir`` is refused.
+    """
+    files = FileSystem(spark, output)
+    _claim(files, output, FileSystem(spark, sf_dir).qualified(sf_dir))
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_corpus_table(spark, folder, name)
+        result, draft = f"{output}/{name}.parquet", f"{output}/_drafts/{name}-{uuid.uuid4().hex}"
+        if not files.exists(result):
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            files.move(draft, result)
+        docs = read_corpus_table(spark, output, name)
     return docs
+
+
+def _claim(files: FileSystem, output: str, source: str) -> None:
+    note = f"{output}/_SOURCE"
+    if not files.exists(output) or files.is_empty_folder(output):
+        files.publish_text(note, source)
+    if not files.exists(note) or files.read_text(note) != source:
+        raise FileExistsError(f"{output} holds something other than a run on {source}")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Runs or resumes the pipeline, and prints how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="gets a Parquet table for each stage")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    run_into(spark, args.tables, args.output)
+    for folder, name in [(args.tables, "documents"), *((args.output, name) for name, _ in STAGES)]:
+        print(f"{name}: {read_corpus_table(spark, folder, name).count()}")
+
+
+if __name__ == "__main__":
+    main()
