@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from chemledger.llm import corpus
 from chemledger.llm.bpe import Tokenizer
-from tests.helpers import assert_rows, frame
+from tests.helpers import Stopped, assert_rows, frame
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 
 QUESTION = prose("question", 20)
@@ -57,3 +57,29 @@ def test_every_stage_takes_odd_and_empty_tables(spark, tmp_path, rows):
         assert_rows(result.select("doc_id", "text", "key"), [(*row, "my key") for row in kept])
     tokens = corpus_pipeline.tokenize(spark, docs, folder)
     assert_rows(tokens.select("doc_id", "lossless"), [(doc_id, True) for doc_id, _ in rows])
+
+
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def even(spark, docs, folder):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def small(spark, docs, folder):
+        calls.append("small")
+        if calls.count("small") == 1:
+            raise Stopped
+        return docs.where("doc_id < 5")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", even), ("small", small)])
+    docs = documents(spark, [(i, prose(i, 5)) for i in range(10)])
+    folder, output = write_corpus(spark, tmp_path / "in", docs), str(tmp_path / "out [1]")
+    with pytest.raises(Stopped):
+        corpus_pipeline.run_into(spark, folder, output)
+    corpus_pipeline.main(["--tables", folder, "--output", output])
+    assert calls == ["even", "small", "small"]
+    assert capsys.readouterr().out.splitlines() == ["documents: 10", "even: 5", "small: 3"]
+    for tables, taken in [(str(tmp_path / "other"), output), (folder, folder)]:
+        with pytest.raises(FileExistsError):
+            corpus_pipeline.run_into(spark, tables, taken)
