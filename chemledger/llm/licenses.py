@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chemledger.functions.evaluation import with_once
-from chemledger.llm.corpus import broadcast_if_light, keyed
+from chemledger.llm.bloom import sparse_join
+from chemledger.llm.corpus import keyed
 from chemledger.llm.license_templates import TEMPLATES, Template
 from chemledger.llm.words import WORD, word, word_count, word_windows, words
 from chemledger.scaling.joins import splittable
@@ -43,7 +44,9 @@ def scan_licenses(
         raise ValueError(f"Every template needs at least {gram_words} words")
     texts = keyed(docs)
     grams = _grams(texts.select("key", words(F.col("text")).alias("words")), gram_words)
-    hits = grams.join(_template_grams(docs.sparkSession, templates, gram_words), "gram_hash")
+    places = _template_grams(docs.sparkSession, templates, gram_words)
+    place_bytes = F.octet_length(F.concat("template_gram", "template.label"))
+    hits = sparse_join(grams, places, "gram_hash", "inner", place_bytes)
     spans = _verify(_merge_neighbours(_vote(hits), max_drift), gram_words)
     found = spans.groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
     counted = texts.select("key", word_count(F.col("text")).alias("n_words"))
@@ -76,8 +79,7 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], width: i
     ).withColumn("words", words(F.col("text")))
     template = F.struct("number", "label", "min_similarity", F.size("words").alias("length"))
     grams = _grams(rows.select(template.alias("template"), "words"), width)
-    places = grams.withColumnsRenamed({"at": "template_at", "gram": "template_gram"})
-    return broadcast_if_light(places, F.octet_length(F.concat("template_gram", "template.label")))
+    return grams.withColumnsRenamed({"at": "template_at", "gram": "template_gram"})
 
 
 def _vote(hits: DataFrame) -> DataFrame:
