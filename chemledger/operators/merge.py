@@ -20,21 +20,25 @@ from chemledger.scaling.joins import matching
 
 # These are set when a job first enters the store and never change.
 _DESCRIPTION = ("smiles", "inchi", "formula", "calculation_type", "submission_time")
-# These are taken from every new result, even if null or empty.
-_OUTCOME = ("status", "completion_time", "properties")
+# These, and the properties, are taken from every new result, even if null or empty.
+_OUTCOME = ("status", "completion_time")
 
 
 def fold_versions(documents: DataFrame) -> DataFrame:
-    """One document a job, whose merge equals merging all its readable ones in ``version`` order."""
+    """One document a job, whose merge equals merging all its readable ones in ``version`` order.
+
+    The bulky properties are picked by themselves, so only a step that reads them shuffles them.
+    """
     return (
         documents.where("verdict = 'ok'")
         .groupBy("id")
         .agg(
             F.min_by(F.struct(*_DESCRIPTION), "version").alias("first"),
             F.max_by(F.struct(*_OUTCOME), "version").alias("last"),
+            F.max_by("properties", "version").alias("properties"),
             F.count("*").alias("n_files"),
         )
-        .select("id", "first.*", "last.*", "n_files")
+        .select("id", "first.*", "last.*", "properties", "n_files")
     )
 
 

@@ -263,6 +263,8 @@ class Commit:
             n_rows += earlier.count() if stored.adopted else sum(part.rows for part in touched)
             staying = earlier.join(splittable(gone, table.key[0]), list(table.key), "left_anti")
             merged = merged.unionByName(staying)
+        elif not n_rows:
+            return stored
         writer = range_writer(table, merged, n_rows, stored.parts, touched)
         folder = f"{self.ledger._folder(table)}/{self._own.path}"
         writer.save(folder, table.format, ignoreNullFields=False)

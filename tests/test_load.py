@@ -5,14 +5,16 @@ from __future__ import annotations
 import pytest
 
 from chemledger.functions.text import file_name
-from chemledger.operators.merge import check_integrity
+from chemledger.operators.merge import check_integrity, fold_versions, upsert_calculations
+from chemledger.operators.results import file_documents
 from chemledger.plans import load
 from chemledger.plans.analyze import analyze_store
-from chemledger.schemas import CALCULATIONS, PROPERTIES, QUARANTINE
+from chemledger.schemas import CALCULATIONS, PROPERTIES, QUARANTINE, RESULT_FILES
+from chemledger.session import materialize
 from chemledger.sources.folders import read_results
 from chemledger.sources.ledger import Ledger
-from chemledger.sources.tables import open_tables
-from tests.helpers import Stopped, assert_rows, at, document, write_file, written_json
+from chemledger.sources.tables import open_tables, read_tables
+from tests.helpers import Stopped, assert_rows, at, document, plan_of, write_file, written_json
 
 
 @pytest.fixture
@@ -71,6 +73,14 @@ def test_a_load_is_the_same_after_a_stop_and_when_repeated(spark, root, folder,
     assert check_integrity(*open_tables(ledger)).isEmpty()
 
 
+def test_merging_calculations_does_not_shuffle_their_properties(spark, odd_dir):
+    stored, files = read_tables(spark, odd_dir, CALCULATIONS, RESULT_FILES)
+    merged = upsert_calculations(stored, fold_versions(materialize(file_documents(files))))
+    steps = [step for step in plan_of(merged).splitlines() if "Scan" not in step]
+    assert any("max_by" in step for step in steps)
+    assert not any("properties" in step for step in steps)
+
+
 def test_a_repaired_file_leaves_the_quarantine(spark, root, folder):
     load.load_result_files(spark, root, read_results(spark, folder))
     write_file(folder / "lab a/x/3.json", document(3), 40)
