@@ -1,9 +1,10 @@
 """Turns raw documents into token ids for training, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)``, where the folder holds ``documents``, ``labels`` and
-``benchmark``, and all but the last return the columns of ``docs``. Nulls, repeated rows, empty
-tables and further columns are treated as each operator describes; a stage adds only what its own
-docstring says.
+``benchmark``, and all but the last return the columns of ``docs``. In every stage an empty table
+gives an empty one, a text is processed whole however long it is, and a null id sorts after all
+others. Further columns may have any name and any nulls: they pass through, and decide only
+which of several rows with one id and text stays.
 
     spark-submit corpus_pipeline.py --tables CORPUS_FOLDER --output RESULT_FOLDER
 """
@@ -29,32 +30,48 @@ from chemledger.sources.filesystem import FileSystem
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that the quality classifier rejects. Without labels, all stay."""
+    """Drops the documents that the quality classifier rejects. Without labels, all stay.
+
+    A null text is scored like an empty one, a score equal to the threshold passes, and repeated
+    rows stay or go together.
+    """
     return drop_low_quality(docs, quality_model(docs, sf_dir))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps only the first occurrence of a boilerplate line; documents that it leaves blank go.
 
-    Keeping that one saves a much-copied document from vanishing altogether. ``n_chars`` is
-    counted again, and is null for a null text.
+    The first is in the document with the least id, and keeping it saves a much-copied document from
+    vanishing altogether. Null, empty and blank texts stay as they are, and repeated rows count as
+    one document and lose the same lines. ``n_chars`` is counted again, and is null for a null text.
     """
     stripped = drop_repeated_lines(docs, BOILERPLATE_DOCUMENTS, keep_first=True)
     return stripped.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def merge_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the row with the least id of each group of exact and near copies."""
+    """Keeps the row with the least id of each group of exact and near copies.
+
+    Hashes of the text and the other columns settle ties, so one of several repeated rows stays.
+    Null, empty and blank texts are copies of no other document.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that repeat ten words of a benchmark item, or all of a shorter one."""
+    """Drops the documents that repeat ten words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts match nothing, on either side, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces each text by ``token_ids``, ``n_tokens`` and whether decoding is ``lossless``."""
+    """Replaces each text by ``token_ids``, ``n_tokens`` and whether decoding is ``lossless``.
+
+    They take the place of any columns of those names. Null and empty texts have no tokens and count
+    as lossless, and repeated rows each get the same ids.
+    """
     name = unused_name(docs, "tokens")
     encoded = docs.withColumn(name, Tokenizer.from_rank_file().encode_and_decode(F.col("text")))
     results = {
