@@ -101,11 +101,10 @@ def corrupt_queue_files(files: DataFrame) -> DataFrame:
 def queue_file_entries(files: DataFrame) -> DataFrame:
     """(path, pos, job_id) for the queue files. An id is null unless a string or an integer."""
     # A variant forgets whether a whole number was written with a fraction; its text does not.
-    entries = _queue_files(files).selectExpr(
-        "path",
-        "posexplode(zip_with(entries, from_json(content, 'array<string>'), "
-        "(value, text) -> struct(value, text))) AS (pos, entry)",
-    )
+    may_hold_number = F.col("content").rlike(r"[\[,]\s*-?[0-9]")
+    texts = F.when(may_hold_number, F.from_json("content", "array<string>")).otherwise(F.array())
+    zipped = F.zip_with("entries", texts, lambda a, b: F.struct(a.alias("value"), b.alias("text")))
+    entries = _queue_files(files).select("path", F.posexplode(zipped).alias("pos", "entry"))
     integer = F.when(F.col("entry.text").rlike(r"\A-?[0-9]+\z"), F.col("entry.text"))
     job_id = F.coalesce(string_of(F.col("entry.value")), integer)
     return entries.select("path", "pos", job_id.alias("job_id"))
