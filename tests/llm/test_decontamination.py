@@ -105,7 +105,8 @@ def test_a_phrase_that_all_items_share_gives_one_row_for_each_copy(spark, monkey
     monkeypatch.setattr(decontamination, "_merge_overlaps", counting)
     opening = prose("opening", 10)
     items = [(f"q{i}", f"{opening} {prose(f'item {i}', 8)}") for i in range(300)]
-    rows = [(i, f"own{i} {opening if i % 2 else opening.rpartition(' ')[0]} end") for i in range(40)]
+    all_but_one_word = opening.rpartition(" ")[0]
+    rows = [(i, f"own{i} {opening if i % 2 else all_but_one_word} end") for i in range(40)]
     benchmark = frame(spark, "item_id string, text string", items)
     assert_rows(find_contamination(documents(spark, rows), benchmark), brute_force(rows, items))
     assert merged == [20]
