@@ -117,10 +117,12 @@ def _with_rings(tokens: DataFrame) -> DataFrame:
 
     What hangs on an atom's bond to its anchor is the rest of its branch. So that bond is in a ring
     if the rings open before the atom are not those open at the end of the branch. A label that
-    reaches across a dot is taken for a plain link between the two parts.
+    reaches across a dot links two parts, and is in a ring only if other such labels lead back.
     """
     of_label = "OVER (PARTITION BY mol_id, label ORDER BY pos)"
-    ring = "if(is_ring, xxhash64(label, (use + 1) div 2), 0L)"
+    link = "struct(array(opener.part, part) AS ends, array(opener.pos) AS labels)"
+    rings = f"""CASE WHEN is_ring THEN xxhash64(label, (use + 1) div 2)
+        WHEN label IS NOT NULL AND size(links) > 1 THEN {_rings_across_dots()} ELSE 0L END"""
     backwards = f"OVER (PARTITION BY mol_id, branch_depth ORDER BY pos DESC {_SO_FAR})"
     at_branch_end = f"coalesce(last(if(text = ')', open_rings, NULL), true) {backwards}, 0)"
     order = "nullif(translate({0}, concat('/', char(92)), '--'), '')".format
@@ -138,12 +140,18 @@ def _with_rings(tokens: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "*",
-            f"bit_xor({ring}) OVER (PARTITION BY mol_id ORDER BY pos {_SO_FAR}) AS open_rings",
+            f"""collect_list(if(closes AND NOT is_ring, {link}, NULL)) OVER (PARTITION BY mol_id)
+                AS links""",
+        )
+        .withColumn("rings", F.expr(rings))
+        .selectExpr(
+            "*",
+            f"bit_xor(rings) OVER (PARTITION BY mol_id ORDER BY pos {_SO_FAR}) AS open_rings",
             "lead(pos) OVER (PARTITION BY mol_id ORDER BY pos) IS NULL AS is_last",
         )
         .selectExpr(
             "*",
-            f"if(closes, is_ring, open_rings != {at_branch_end}) AS in_ring",
+            f"if(closes, rings != 0, open_rings != {at_branch_end}) AS in_ring",
             f"""CASE WHEN depth < 0 OR is_last AND depth > 0 THEN 'misplaced_parenthesis'
                 WHEN label IS NOT NULL AND NOT closes AND next_part IS NULL THEN 'unclosed_ring'
                 WHEN closes AND {order("mark")} != {order("opener.mark")}
@@ -154,6 +162,21 @@ def _with_rings(tokens: DataFrame) -> DataFrame:
     )
 
 
+def _rings_across_dots() -> str:
+    """The hashes, combined by exclusive or, of the rings through several parts that use a label.
+
+    Each link is a path between two parts, and is continued by the earlier paths that start at one
+    of its ends. A path that is left without ends is a ring.
+    """
+    either = "array_union(array_except(p.{0}, q.{0}), array_except(q.{0}, p.{0})) AS {0}".format
+    continued = f"""aggregate(paths, link, (p, q) -> if(array_contains(p.ends, get(q.ends, 0)),
+        struct({either("ends")}, {either("labels")}), p))"""
+    paths = f"""aggregate(links, slice(links, 1, 0),
+        (paths, link) -> array_append(paths, {continued}))"""
+    uses_label = "size(path.ends) = 0 AND array_contains(path.labels, if(closes, opener.pos, pos))"
+    return f"aggregate({paths}, 0L, (sum, path) -> if({uses_label}, sum ^ xxhash64(path), sum))"
+
+
 def _bond(to: str, order: str = "1D", in_ring: str = "false") -> str:
     return f"named_struct('to', {to}, 'order', {order}, 'in_ring', {in_ring})"
 
@@ -188,7 +211,8 @@ def _written_atoms(tokens: DataFrame) -> DataFrame:
         .agg(
             F.expr(
                 """max(if(is_own AND is_atom, struct(text, symbol, atom.atomic_number,
-                atom.aromatic, depth = 0 AND NOT in_ring AS starts_segment), NULL)) AS written"""
+                atom.aromatic, depth = 0 AND NOT in_ring AND size(links) < 2 AS starts_segment),
+                NULL)) AS written"""
             ),
             F.expr("sort_array(collect_list(bond)) AS bonds"),
             F.expr("min(fault) AS fault"),

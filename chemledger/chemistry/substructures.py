@@ -37,16 +37,21 @@ def substructure_screen(
     calculations: DataFrame, properties: DataFrame, patterns: Sequence[str]
 ) -> DataFrame:
     """``count_matches`` on completed molecules, with their calculations and widest gap in eV."""
+    molecules = materialize(calculated_molecules(calculations, properties))
+    found = count_matches(molecules, patterns).join(molecules, "smiles")
+    return found.select("pattern", "smiles", "n_matches", "n_calculations", "band_gap")
+
+
+def calculated_molecules(calculations: DataFrame, properties: DataFrame) -> DataFrame:
+    """Each ``smiles`` with its completed ``n_calculations`` and their widest ``band_gap`` in eV."""
     gaps = properties.where(is_standard("band_gap")).groupBy(F.col("calculation_id").alias("id"))
     gaps = splittable(gaps.agg(F.max("property_value").alias("band_gap")), "id")
-    molecules = materialize(
+    return (
         calculations.where(is_completed())
         .join(gaps, "id", "left")
         .groupBy("smiles")
         .agg(F.count("*").alias("n_calculations"), F.max("band_gap").alias("band_gap"))
     )
-    found = count_matches(molecules, patterns).join(molecules, "smiles")
-    return found.select("pattern", "smiles", "n_matches", "n_calculations", "band_gap")
 
 
 def _adjacency(atoms: DataFrame) -> DataFrame:

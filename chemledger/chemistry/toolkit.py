@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chemledger.chemistry.graphs import gather_molecules, parse_atoms
 from chemledger.functions.smiles import reject_reason
+from chemledger.functions.text import stripped
 from chemledger.scaling.groups import spread_by
 from chemledger.scaling.joins import join_groups
 from chemledger.session import materialize
@@ -17,11 +18,13 @@ from chemledger.session import materialize
 def for_each_smiles(rows: DataFrame, gather: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each distinct ``smiles`` with the one row that ``gather`` makes of its ``parse_atoms``.
 
-    Spark would estimate these rows from the size of their text, so broadcasts are ruled out.
+    Outer white space is ignored, and kept in the result. Spark would estimate these rows from the
+    size of their text, so broadcasts are ruled out.
     """
     distinct = rows.select("smiles").distinct()
     numbered = materialize(distinct.withColumn("mol_id", F.monotonically_increasing_id()))
-    gathered = gather(parse_atoms(spread_by(numbered, "mol_id")))
+    bare = spread_by(numbered, "mol_id").withColumn("smiles", stripped("smiles"))
+    gathered = gather(parse_atoms(bare))
     return numbered.join(gathered.hint("merge"), "mol_id").drop("mol_id").hint("merge")
 
 

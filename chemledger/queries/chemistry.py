@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chemledger.chemistry import audits, substructures
+from chemledger.chemistry import audits, similarity, substructures
 from chemledger.chemistry.toolkit import with_graphs
 from chemledger.operators.molecules import listed_molecules
 from chemledger.schemas import CALCULATIONS, IMPORTED_CALCULATIONS, PROPERTIES, SMILES_LINES
@@ -39,3 +39,9 @@ def formula_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     both = stored.union(imported).toDF("source", "id", "smiles", "formula")
     return audits.formula_mismatches(both)
+
+
+def closest_calculated_structures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each listed molecule, the most similar one calculated already, and its band gap."""
+    lines, *store = read_tables(spark, data_dir, SMILES_LINES, CALCULATIONS, PROPERTIES)
+    return similarity.closest_calculated_structures(listed_molecules(lines), *store)

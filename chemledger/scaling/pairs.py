@@ -74,6 +74,11 @@ class Pairs:
             return slice(0, self.size), slice(0, self.size)
         return slice(0, split), slice(split, self.size)
 
+    def residents_and_visitors(self) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+        """The two kinds of rows of tiles, each with the number of its ``unit``."""
+        rows, visits = self.rows.append_column("unit", pa.array(self.unit)), self[VISITOR]
+        return rows.filter(~visits), rows.filter(visits)
+
     def __getitem__(self, column: str) -> np.ndarray:
         """A column as NumPy, with NaN for a null number."""
         return self.rows[column].to_numpy(zero_copy_only=False)
@@ -125,27 +130,58 @@ def map_tiles(
 
     Members pair up within a ``cell``: a group, or a part of one that others visit (``VISITOR``).
     """
+    return run_tiles(cut_tiles(rows, cell, member), cell, member, kernel, schema)
+
+
+def cut_tiles(
+    rows: DataFrame,
+    cell: Sequence[str],
+    member: str,
+    among_residents: bool = True,
+    weight: str = "1",
+) -> DataFrame:
+    """Repeats each row for every tile that it is in. Bulky columns are best joined on afterwards.
+
+    Without ``among_residents``, residents pair only with visitors. A member counts as ``weight``
+    members towards the size of its block.
+    """
+
+    def n_blocks(side: str) -> str:
+        return f"least(ceil(sum(if({side}, {weight}, 0)) / {BLOCK_SIZE}), count_if({side}))"
+
     if VISITOR not in rows.columns:
         rows = rows.withColumn(VISITOR, F.lit(False))
     blocks = rows.groupBy(*cell).agg(
-        F.expr(f"ceil(count_if(NOT {VISITOR}) / {BLOCK_SIZE}) AS _home"),
-        F.expr(f"ceil(count_if({VISITOR}) / {BLOCK_SIZE}) AS _away"),
+        F.expr(f"{n_blocks(f'NOT {VISITOR}')} AS _home"), F.expr(f"{n_blocks(VISITOR)} AS _away")
     )
+    blocks = blocks.where("_home > 0" if among_residents else "_home > 0 AND _away > 0")
     draw = f"xxhash64({member})"
-    tiled = (
-        join_groups(spread_by(rows, member), broadcast_if_small(blocks.where("_home > 0")), cell)
+    first = "0L" if among_residents else f"if({VISITOR}, 0, _home)"
+    return (
+        join_groups(spread_by(rows, member), broadcast_if_small(blocks), cell)
         .selectExpr(
             "*",
             f"if({VISITOR}, _home + pmod({draw}, _away), pmod({draw}, _home)) AS _block",
-            f"explode(sequence(0L, _home + if({VISITOR}, 0, _away) - 1)) AS _partner",
+            f"explode(sequence({first}, _home + if({VISITOR}, 0, _away) - 1)) AS _partner",
         )
         .selectExpr(
-            *(name for name in rows.columns if name != VISITOR),
+            *rows.columns,
             "least(_block, _partner) * (_home + _away) + greatest(_block, _partner) AS _tile",
             f"if(_block = _partner, {_BOTH}, if(_block < _partner, {_LEFT}, {_RIGHT})) AS {_SIDE}",
         )
     )
-    return _run(tiled, [*cell, "_tile"], [_SIDE, member], kernel, schema, _PAIRS_PER_CHUNK)
+
+
+def run_tiles(
+    tiles: DataFrame,
+    cell: Sequence[str],
+    member: str,
+    kernel: Kernel,
+    schema: str,
+    chunk_pairs: int = _PAIRS_PER_CHUNK,
+) -> DataFrame:
+    """Runs a kernel over the rows of ``cut_tiles``."""
+    return _run(tiles, [*cell, "_tile"], [_SIDE, member], kernel, schema, chunk_pairs)
 
 
 def _run(
@@ -171,7 +207,7 @@ def _unit_starts(rows: pa.RecordBatch, unit: Sequence[str]) -> np.ndarray:
     changed = np.zeros(rows.num_rows, dtype=bool)
     changed[0] = True
     for name in unit:
-        values = rows[name].to_numpy()
+        values = rows[name].to_numpy(zero_copy_only=False)
         changed[1:] |= values[1:] != values[:-1]
     return np.flatnonzero(changed)
 
