@@ -167,17 +167,16 @@ def frequent_molecules(calculations: DataFrame, share: float = 0.005) -> DataFra
 def molecule_identity_groups(calculations: DataFrame) -> DataFrame:
     """Groups the calculations that a chain of equal SMILES or equal InChI connects.
 
-    Calculations with the same two labels are first merged into one node, named by their smallest
-    id. Each node is then linked to the smallest node of either label, so links grow with the
-    number of nodes and not with its square.
+    Calculations with the same two labels are first merged into one numbered node. Each node is then
+    linked to the first node of either label, so links grow with the number of nodes and not with
+    its square. A group is named by its smallest id.
     """
     labels = ["smiles", "inchi"]
     calculations = calculations.select("id", *(non_empty(name).alias(name) for name in labels))
     has_label = F.coalesce(*labels).isNotNull()
     labelled = calculations.where(has_label)
-    nodes = materialize(
-        labelled.groupBy(*labels).agg(F.min("id").alias("node"), F.count("*").alias("n"))
-    )
+    nodes = labelled.groupBy(*labels).agg(F.min("id").alias("least"), F.count("*").alias("n"))
+    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
     mentions = nodes.unpivot("node", labels, "kind", "label").where("label IS NOT NULL")
     firsts = (
         mentions.groupBy("kind", "label")
@@ -187,10 +186,12 @@ def molecule_identity_groups(calculations: DataFrame) -> DataFrame:
     links = join_groups(mentions, firsts, ["kind", "label"]).select("node", "first")
 
     grouped = nodes.join(connected_components(links), "node", "left")
-    grouped = grouped.selectExpr(*labels, "n", "coalesce(component, node) AS group_id")
-    sizes = grouped.groupBy("group_id").agg(
-        F.sum("n").alias("group_size"), F.count_distinct("smiles").alias("n_spellings")
+    grouped = grouped.selectExpr(*labels, "least", "n", "coalesce(component, node) AS component")
+    sizes = grouped.groupBy("component").agg(
+        F.min("least").alias("group_id"),
+        F.sum("n").alias("group_size"),
+        F.count_distinct("smiles").alias("n_spellings"),
     )
-    members = join_groups(labelled, join_groups(grouped, sizes, ["group_id"]), labels)
+    members = join_groups(labelled, join_groups(grouped, sizes, ["component"]), labels)
     alone = calculations.where(~has_label).selectExpr("id", "id AS group_id", "1L", "0L")
     return members.select("id", "group_id", "group_size", "n_spellings").union(alone)

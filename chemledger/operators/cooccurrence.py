@@ -63,7 +63,7 @@ def _moment_kernel(chunks: Iterator[Pairs]) -> Iterator[dict]:
         starts = np.flatnonzero(np.diff(cell[by_cell], prepend=0))
         n = np.diff(starts, append=len(cell))
 
-        part = zlib.crc32(pairs["calculation_id"][:1]) % _MERGE_PARTS
+        part = zlib.crc32(str(pairs.rows["calculation_id"][0]).encode()) % _MERGE_PARTS
         moments, centred = dict(n=n, part=np.full(len(n), part)), {}
         for side, row in (("a", a[by_cell]), ("b", b[by_cell])):
             value = pairs["value"][row]

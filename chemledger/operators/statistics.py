@@ -107,7 +107,7 @@ def property_extremes(calculations: DataFrame, properties: DataFrame, k: int = 5
     bounds = broadcast_if_small(_extreme_bounds(calculations, properties, k))
     may_rank = (
         f"bounds IS NULL OR ({_VALUE}, calculation_id) <= bounds.low "
-        f"OR ({_VALUE}, ~calculation_id) >= bounds.high"
+        f"OR {_highest_first(_VALUE, 'calculation_id')} <= bounds.high"
     )
     contenders = properties.join(bounds, _NAME, "left").where(may_rank).drop("bounds", "units")
     rows = with_molecules(broadcast_if_small(contenders), calculations)
@@ -120,11 +120,15 @@ def property_extremes(calculations: DataFrame, properties: DataFrame, k: int = 5
     return side("lowest", False).union(side("highest", True))
 
 
+def _highest_first(value: str, job_id: str) -> str:
+    """A key that sorts NaN first, then falling values, and equal ones by rising id of any type."""
+    return f"(NOT isnan({value}), -{value}, {job_id})"
+
+
 def _extreme_bounds(calculations: DataFrame, properties: DataFrame, k: int) -> DataFrame:
     """For each name, a (value, id) on either side that ``k`` rows with a calculation reach.
 
     The rows are dealt into a few piles, and the k-th best of the piles' best rows is such a bound.
-    Ids are complemented on the high side, where the smaller one wins too.
     """
     pile = F.pmod(F.xxhash64("calculation_id"), F.lit(_WITNESSES_PER_RANK * k))
     witnesses = (
@@ -139,7 +143,7 @@ def _extreme_bounds(calculations: DataFrame, properties: DataFrame, k: int) -> D
         .selectExpr(*_NAME, "stack(2, true, low, low_id, false, high, high_id) AS (is_low, v, id)")
     )
     low = f"get(sort_array(collect_list(if(is_low, (v, id), NULL))), {k - 1})"
-    high = f"get(sort_array(collect_list(if(is_low, NULL, (v, ~id))), false), {k - 1})"
+    high = f"get(sort_array(collect_list(if(is_low, NULL, {_highest_first('v', 'id')}))), {k - 1})"
     return (
         calculations.join(broadcast_if_small(witnesses), "id")
         .groupBy(*_NAME)
