@@ -1,19 +1,20 @@
-"""Ready-made reports on a corpus folder, with one row for each document.
+"""Ready-made reports on a corpus folder, most with one row for each document.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality) and ``benchmark``
-(item_id, text) as ``NAME.parquet``. Long outputs are reported as SHA-256 digests, so that runs can
-be compared without storing the corpus again.
+The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality), ``benchmark``
+(item_id, text) and ``embeddings`` (vec_id, embedding, label) as ``NAME.parquet``. Long outputs are
+reported as SHA-256 digests, so that runs can be compared without storing the corpus again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemledger.llm.bpe import Tokenizer
-from chemledger.llm.corpus import read_corpus_table, whole_text
+from chemledger.llm.corpus import broadcast_if_light, read_corpus_table, settle, whole_text
 from chemledger.llm.decontamination import find_contamination
 from chemledger.llm.jaccard import similarity_groups
 from chemledger.llm.language import train_language_model
@@ -23,7 +24,11 @@ from chemledger.llm.likelihood import train_masked_model
 from chemledger.llm.lines import dedup_lines
 from chemledger.llm.quality import score_quality, train_quality_model
 from chemledger.llm.rule_ensemble import RuleEnsemble
+from chemledger.llm.search import build_index
+from chemledger.llm.simhash import simhash_groups
+from chemledger.llm.vector_codes import train_codebooks
 from chemledger.llm.words import WORD
+from chemledger.scaling.joins import join_groups
 
 # A line that this many documents have is boilerplate.
 BOILERPLATE_DOCUMENTS = 10
@@ -180,6 +185,52 @@ def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vector_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's four-byte code, what that loses for it and for its label, and the codebooks."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    books = train_codebooks(vectors)
+    coded = settle(books.encode(vectors).select("vec_id", "label", "code", "error"))
+    by_label = broadcast_if_light(coded.groupBy("label").agg(F.try_sum("error").alias("total")))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode())
+    return join_groups(coded, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        F.col("total").alias("label_error"),
+        F.lit(digest.hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def simhash_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of four-word shingles, and its group at four differing bits."""
+    groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that its terms rank highest by BM25."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return build_index(docs).search(benchmark)
+
+
+SEARCH_REPORT_SQL = f"""
+    WITH postings AS (
+        SELECT doc_id, n_words, word, count(*) AS tf
+        FROM {_words_sql("documents", WORD)} GROUP BY ALL),
+    corpus AS (SELECT count(DISTINCT doc_id) AS n_docs, sum(tf)::BIGINT AS n_terms FROM postings),
+    weights AS (
+        SELECT word, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+        FROM postings, corpus GROUP BY word, n_docs),
+    scores AS (
+        SELECT item_id, doc_id, sum(weight * (1000000000 * tf
+                   // (1000 * tf + 8 * (10 + 90 * n_words * n_docs // n_terms))))::BIGINT AS score
+        FROM (SELECT DISTINCT item_id, word FROM {_words_sql("benchmark", WORD)})
+        JOIN weights USING (word) JOIN postings USING (word), corpus GROUP BY ALL)
+    SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT
+               AS rank, doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 10"""
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Deals documents into folds by the CRC-32 of their id. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

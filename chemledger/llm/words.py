@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # A word is a run of ASCII letters, ASCII digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_SEPARATORS = re.sub(WORD, "", "".join(map(chr, range(128))))
+SEPARATORS = re.sub(WORD, "", "".join(map(chr, range(128))))
 _WINDOWS_PER_BLOCK = 256
 
 
@@ -24,8 +24,8 @@ def words(text: Column) -> Column:
 
     Turning all separators into spaces and splitting there is much faster than matching ``WORD``.
     """
-    spaces = " " * len(_SEPARATORS)
-    plain = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + spaces)
+    spaces = " " * len(SEPARATORS)
+    plain = F.translate(text, string.ascii_uppercase + SEPARATORS, string.ascii_lowercase + spaces)
     return F.array_remove(F.split(plain, " "), "")
 
 

@@ -15,8 +15,9 @@ from tests.helpers import assert_rows, data_dir
         (queries.near_duplicate_report, queries.NEAR_DUPLICATE_REPORT_SQL),
         (queries.boilerplate_report, queries.BOILERPLATE_REPORT_SQL),
         (queries.contamination_report, queries.CONTAMINATION_REPORT_SQL),
+        (queries.search_report, queries.SEARCH_REPORT_SQL),
     ],
-    ids=["near_duplicates", "boilerplate", "contamination"],
+    ids=["near_duplicates", "boilerplate", "contamination", "search"],
 )
 def test_a_report_matches_its_statement(spark, report, statement):
     folder = data_dir("sf0.01")
