@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemledger.chemistry.elements import symbol_table
-from chemledger.operators.molecules import DEFAULT_BATCH_SIZE, DEFAULT_CALC_TYPE
+from chemledger.chemistry.similarity import closest_calculated_structures
+from chemledger.operators.molecules import DEFAULT_BATCH_SIZE, DEFAULT_CALC_TYPE, listed_molecules
 from chemledger.operators.screening import screen_by_property
 from chemledger.operators.summaries import recent_completed
 from chemledger.plans import (
@@ -21,6 +22,7 @@ from chemledger.plans import (
     collect,
     folder_queues,
     harmonize,
+    job_ids,
     lists,
     load,
     predict,
@@ -39,13 +41,18 @@ from chemledger.schemas import (
     RESPONSES,
     RUNS,
     SMILES_LINES,
-    Table,
 )
 from chemledger.sources.files import read_smiles
 from chemledger.sources.folders import read_results
 from chemledger.sources.ledger import Ledger
 from chemledger.sources.outputs import publish_folder
-from chemledger.sources.tables import adopt_tables, open_tables, read_tables
+from chemledger.sources.tables import (
+    adopt_tables,
+    open_tables,
+    read_service_log,
+    read_tables,
+    table_path,
+)
 from chemledger.streaming.intake import stream_ingest_folder
 from chemledger.streaming.tables import STREAMS, watch_tables
 
@@ -65,10 +72,6 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         _show(rows)
 
 
-def _parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(path)
-
-
 def _submit(spark: SparkSession, args: Namespace) -> None:
     """Write calculation requests for lists of SMILES."""
     lines, atoms, names = read_tables(spark, args.structures, SMILES_LINES, ATOMS, MOL_IDENTIFIERS)
@@ -81,7 +84,7 @@ def _submit(spark: SparkSession, args: Namespace) -> None:
 
 def _record(spark: SparkSession, args: Namespace) -> None:
     """Record and queue the jobs that the service accepted."""
-    ledger, receipts = Ledger(spark, args.root), _parquet(spark, args.receipts, RECEIPTS)
+    ledger, receipts = Ledger(spark, args.root), read_service_log(spark, args.receipts, RECEIPTS)
     lines, structures = ledger.read(SMILES_LINES), lists.stored_structures(ledger)
     ledger = submit.record_receipts(spark, args.root, receipts, lines, structures)
     print("Queued:", ledger.read(PENDING_JOBS).count())
@@ -93,7 +96,7 @@ def _record(spark: SparkSession, args: Namespace) -> None:
 
 def _collect(spark: SparkSession, args: Namespace) -> None:
     """Move the finished jobs of the stored queue, or of folders' own queues, into the store."""
-    responses = _parquet(spark, args.responses, RESPONSES)
+    responses = read_service_log(spark, args.responses, RESPONSES)
     if args.folder:
         entries = folder_queues.collect_folder_queues(spark, args.root, args.folder, responses)
         queued = entries.where("outcome = 'pending'")
@@ -104,7 +107,11 @@ def _collect(spark: SparkSession, args: Namespace) -> None:
 
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Collect, then sum up the store."""
-    summary = collect.check_results(spark, args.root, _parquet(spark, args.responses, RESPONSES))
+    responses = read_service_log(spark, args.responses, RESPONSES)
+    if args.folder:
+        summary = folder_queues.check_result_folders(spark, args.root, args.folder, responses)
+    else:
+        summary = collect.check_results(spark, args.root, responses)
     if summary is None:
         print(f"There is no store under {args.root} yet.")
         return
@@ -114,9 +121,10 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Submit, record and collect in one go, from a folder of campaign tables."""
-    lines, runs, *service = read_tables(spark, args.tables, SMILES_LINES, RUNS, RECEIPTS, RESPONSES)
+    lines, runs = read_tables(spark, args.tables, SMILES_LINES, RUNS)
+    logs = (read_service_log(spark, table_path(args.tables, t), t) for t in (RECEIPTS, RESPONSES))
     structures = submit.Structures.read(spark, args.tables)
-    campaign.run_campaign(spark, args.root, lines, runs, structures, *service)
+    campaign.run_campaign(spark, args.root, lines, runs, structures, *logs)
     _outcomes(spark, args)
 
 
@@ -125,6 +133,16 @@ def _outcomes(spark: SparkSession, args: Namespace) -> None:
     _show(campaign.campaign_report(Ledger(spark, args.root)).groupBy("outcome").count())
 
 
+def _jobs(spark: SparkSession, args: Namespace) -> None:
+    """Tell where each stored job stands, and its place in the queue."""
+    _deliver(campaign.job_standing(Ledger(spark, args.root)), args)
+
+
+def _answers(spark: SparkSession, args: Namespace) -> None:
+    """Look up the latest raw answer of some jobs in the archive."""
+    _deliver(collect.archived_answers(Ledger(spark, args.root), *args.ids), args)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of result files into the store."""
     job = load.append_new_results if args.insert_only else load.load_result_files
@@ -177,6 +195,22 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     _deliver(changes if args.output else changes.groupBy("change").count(), args)
 
 
+def _structures(spark: SparkSession, args: Namespace) -> None:
+    """Write the structures of the completed jobs, with their properties, as XYZ text."""
+    receipts = Ledger(spark, args.root).read(RECEIPTS)
+    responses = read_service_log(spark, args.responses, RESPONSES)
+    responses = job_ids.with_ledger_ids(Ledger(spark, args.root), responses)
+    built = read_tables(spark, args.tables or args.root, SMILES_LINES, ATOMS)
+    frames = publish.export_structures(receipts, responses, *built, symbol_table(spark), args.path)
+    print("Frames:", frames.count())
+
+
+def _closest(spark: SparkSession, args: Namespace) -> None:
+    """Find the most similar calculated molecule, and its band gap, for each line of a list."""
+    listed = listed_molecules(read_smiles(spark, args.smiles))
+    _deliver(closest_calculated_structures(listed, *open_tables(Ledger(spark, args.root))), args)
+
+
 def _harmonize(spark: SparkSession, args: Namespace) -> None:
     """Write a clean table of values in one unit a property, and count the rows set aside."""
     ledger = harmonize.harmonize_properties(spark, args.root)
@@ -220,8 +254,17 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Join the many small folders that appends leave in archives and logs."""
-    Ledger(spark, args.root).compact()
+    """Sort the tables anew, and join the many small files that merges and appends leave."""
+    ledger = Ledger(spark, args.root)
+    if args.small_files:
+        ledger.join_small_files()
+    else:
+        ledger.compact()
+
+
+def _textids(spark: SparkSession, args: Namespace) -> None:
+    """Switch a campaign from integer job ids to text ids."""
+    job_ids.switch_to_text_ids(Ledger(spark, args.root))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -253,9 +296,11 @@ def _parser() -> argparse.ArgumentParser:
     for run in (_check, _collect):
         option = command(run)
         option("--responses", required=True, help="the log of status polls, as Parquet")
-    option("--folder", help="poll from the pending_jobs.json files below this folder instead")
+        option("--folder", help="poll from the pending_jobs.json files below this folder instead")
     command(_run)("--tables", required=True)
     command(_outcomes)
+    command(_jobs, output=True)
+    command(_answers, output=True)("ids", nargs="+", metavar="JOB_ID")
     option = command(_load)
     option("--folder", required=True)
     option("--insert-only", action="store_true", help="refuse jobs that are stored already")
@@ -280,6 +325,11 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_export, output=True)
     option("--path", required=True, help="the folder in which readers find the export")
     option("--array", action="store_true", help="write JSON arrays instead of JSON Lines")
+    option = command(_structures)
+    option("--responses", required=True, help="the log of status polls, as Parquet")
+    option("--path", required=True, help="the folder in which readers find the frames")
+    option("--tables", help="holds smiles_lines and atoms, if the root does not")
+    command(_closest, output=True)("--smiles", required=True, help="one SMILES a line")
     command(_harmonize)
     option = command(_screen, output=True)
     option("--property", default="band_gap")
@@ -290,7 +340,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_adopt)
     option("--tables", required=True, help="holds calculations and calc_properties as Parquet")
     option("--queue", help="a pending_jobs.json to continue from")
-    command(_compact)
+    command(_compact)("--small-files", action="store_true", help="leave all full files in place")
+    command(_textids)
     option = command(_query, root=False, output=True)
     option("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     option("--tables", "--root", required=True)

@@ -40,6 +40,16 @@ def folder_name(path: Column | str) -> Column:
     return F.left(path, F.length(path) - F.length(file_name(path)) - 1)
 
 
+def enclosing_folders(folder: Column | str) -> Column:
+    """A folder's path and the paths of all folders above it, each with a closing slash."""
+    names = F.split(folder, "/")
+
+    def up_to(depth: Column) -> Column:
+        return F.concat(F.array_join(F.slice(names, 1, depth), "/"), F.lit("/"))
+
+    return F.transform(F.sequence(F.lit(1), F.size(names)), up_to)
+
+
 def without_suffix(text: Column, suffix: str) -> Column:
     """Text that is known to end in ``suffix``, without it."""
     return F.left(text, F.length(text) - len(suffix))

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chemledger.functions.documents import member, string_of, with_array, with_object
+from chemledger.functions.documents import member, string_of, with_object
 from chemledger.functions.status import is_terminal
-from chemledger.functions.text import file_name, folder_name, without_suffix
+from chemledger.functions.text import file_name, folder_name, non_empty, without_suffix
 from chemledger.operators.polling import first_terminal, of_jobs, terminal_responses, with_status
-from chemledger.operators.results import QUEUE_FILE, RECORD_SUFFIX, RESULT_SUFFIX
+from chemledger.operators.results import RECORD_SUFFIX, RESULT_SUFFIX
 from chemledger.scaling.joins import broadcast_if_small, splittable
 from chemledger.scaling.ranges import row_numbers
 from chemledger.session import materialize
@@ -88,36 +88,20 @@ def stale_pending_jobs(
     )
 
 
-def _queue_files(files: DataFrame) -> DataFrame:
-    queues = files.where(file_name("path") == QUEUE_FILE)
-    return with_array(queues, "entries", F.col("content"))
+def stored_id(id_type: str) -> Column:
+    """A text ``job_id`` as an id of the given type; null if it is none.
 
-
-def corrupt_queue_files(files: DataFrame) -> DataFrame:
-    """The ``path`` of each queue file that is not one JSON array, and so counts as empty."""
-    return _queue_files(files).where("entries IS NULL").select("path")
-
-
-def queue_file_entries(files: DataFrame) -> DataFrame:
-    """(path, pos, job_id) for the queue files. An id is null unless a string or an integer."""
-    # A variant forgets whether a whole number was written with a fraction; its text does not.
-    may_hold_number = F.col("content").rlike(r"[\[,]\s*-?[0-9]")
-    texts = F.when(may_hold_number, F.from_json("content", "array<string>")).otherwise(F.array())
-    zipped = F.zip_with("entries", texts, lambda a, b: F.struct(a.alias("value"), b.alias("text")))
-    entries = _queue_files(files).select("path", F.posexplode(zipped).alias("pos", "entry"))
-    integer = F.when(F.col("entry.text").rlike(r"\A-?[0-9]+\z"), F.col("entry.text"))
-    job_id = F.coalesce(string_of(F.col("entry.value")), integer)
-    return entries.select("path", "pos", job_id.alias("job_id"))
-
-
-def job_number() -> Column:
-    """The integer that a text ``job_id`` spells in plain decimal; null for ``007`` or ``job-7``."""
+    Any text but the empty one is a ``string`` id. A ``bigint`` is spelt in plain decimal, which
+    ``007`` and ``job-7`` are not.
+    """
+    if id_type == "string":
+        return non_empty("job_id")
     number = F.col("job_id").try_cast("bigint")
     return F.when(number.cast("string") == F.col("job_id"), number)
 
 
 def queue_file_outcomes(entries: DataFrame, endings: DataFrame, properties: DataFrame) -> DataFrame:
-    """Adds to ``queue_file_entries`` their ``outcome``, ``n_properties`` and ``new_pos``."""
+    """Adds to the entries of queue files their ``outcome``, ``n_properties`` and ``new_pos``."""
     counts = properties.groupBy(F.expr("string(calculation_id) AS job_id")).count()
     finished = endings.selectExpr("string(job_id) AS job_id", "status")
     finished = finished.join(counts, "job_id", "left")
@@ -135,7 +119,7 @@ def queue_file_outcomes(entries: DataFrame, endings: DataFrame, properties: Data
     return remaining.unionByName(judged.where("outcome != 'pending'"), allowMissingColumns=True)
 
 
-def unfinished_submissions(files: DataFrame) -> DataFrame:
+def unfinished_submissions(files: DataFrame, entries: DataFrame) -> DataFrame:
     """The submission records without a finished result in their folder, and if each is queued."""
     job = ["folder", "job_id"]
 
@@ -153,7 +137,7 @@ def unfinished_submissions(files: DataFrame) -> DataFrame:
     )
     results = with_object(named(RESULT_SUFFIX), "doc", F.col("content"), "status variant")
     finished = results.withColumn("status", string_of(F.col("doc.status"))).where(is_terminal())
-    queued = queue_file_entries(files).select(
+    queued = entries.select(
         folder_name("path").alias("folder"), "job_id", F.lit(True).alias("was_queued")
     )
     return (
@@ -163,9 +147,9 @@ def unfinished_submissions(files: DataFrame) -> DataFrame:
     )
 
 
-def repaired_queues(files: DataFrame, unfinished: DataFrame) -> DataFrame:
+def repaired_queues(entries: DataFrame, unfinished: DataFrame) -> DataFrame:
     """(folder, pos, job_id): each folder's readable entries, then its jobs that were left out."""
-    old = queue_file_entries(files).where("job_id IS NOT NULL")
+    old = entries.where("job_id IS NOT NULL")
     old = old.select(folder_name("path").alias("folder"), F.col("pos").alias("old_pos"), "job_id")
     missing = unfinished.where("NOT was_queued").select("folder", "job_id")
     entries = old.unionByName(missing, allowMissingColumns=True)

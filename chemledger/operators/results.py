@@ -37,7 +37,8 @@ CALCULATION_COLUMNS = (
 VALUE_COLUMNS = ("property_name", "property_value", "units")
 RECORDED_COLUMNS = ("smiles", "inchi", "formula", "submission_time")
 
-_VERDICT = "CASE WHEN doc IS NULL THEN 'corrupt' WHEN id IS NULL THEN 'bad_id' ELSE 'ok' END"
+_VERDICT = """coalesce(read_error,
+    CASE WHEN doc IS NULL THEN 'corrupt' WHEN id IS NULL THEN 'bad_id' ELSE 'ok' END)"""
 _JOB_ID = r"\A[0-9]{1,18}\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -48,6 +49,18 @@ def is_result_file(path: str = "path") -> Column:
     return named_json & (file_name(path) != QUEUE_FILE)
 
 
+def names_result(path: str) -> bool:
+    """``is_result_file`` for one path, as a task that lists a folder needs it."""
+    return path.endswith(RESULT_SUFFIX) and not path.endswith((RECORD_SUFFIX, f"/{QUEUE_FILE}"))
+
+
+def with_read_error(files: DataFrame) -> DataFrame:
+    """Gives a table of files the ``read_error`` that those of a real folder have: none."""
+    if "read_error" in files.columns:
+        return files
+    return files.withColumn("read_error", F.lit(None).cast("string"))
+
+
 def _with_fields(documents: DataFrame) -> DataFrame:
     """Adds what ``doc`` says of the molecule, the type and the times."""
     texts = documents.withColumns(
@@ -85,7 +98,9 @@ def _job_id(id_type: str) -> Column:
 def _with_verdict(files: DataFrame, schema: str, id_type: str) -> DataFrame:
     if id_type not in ("bigint", "string"):
         raise ValueError(f"Job ids are bigint or string, not {id_type}")
-    candidates = spread_if_narrow(files, "path").where(is_result_file())
+    closed_folder = F.col("path").endswith("/") & F.isnotnull("read_error")
+    files = with_read_error(spread_if_narrow(files, "path"))
+    candidates = files.where(is_result_file() | closed_folder)
     parsed = with_object(candidates, "doc", F.col("content"), schema)
     checked = with_once(parsed, "id", _job_id(id_type))
     checked = checked.withColumns(
@@ -98,7 +113,8 @@ def extract_calculations(files: DataFrame, id_type: str = "bigint") -> DataFrame
     """Each result file's ``verdict`` (ok, corrupt or bad_id) and, if ok, its calculation columns.
 
     A document without a job id takes it from its file's name. A ``bigint`` id has up to 18 digits;
-    a ``string`` id is any text but the empty one.
+    a ``string`` id is any text but the empty one. A real file or folder that could not be read has
+    its ``read_error`` as its verdict.
     """
     checked = _with_verdict(files, _HEADER_SCHEMA, id_type)
     return checked.select("path", "verdict", *CALCULATION_COLUMNS)

@@ -12,7 +12,7 @@ from chemledger.operators import correlation, statistics, summaries
 from chemledger.plans.publish import export_json, read_export
 from chemledger.schemas import Table
 from chemledger.sources.ledger import Commit, Ledger
-from chemledger.sources.tables import id_type, open_tables
+from chemledger.sources.tables import open_tables
 
 # The reports in the order in which they run, each with the figure that sums it up.
 _HEADLINES = {
@@ -96,7 +96,7 @@ def analyze_store(
 
     reports = {report: commit.written(table) for report, table in tables.items()}
     if export_as:
-        reports["export_completed"] = read_export(spark, export_path, id_type(store))
+        reports["export_completed"] = read_export(spark, export_path, store.id_type)
     headlines = (
         reports[report].select(
             F.lit(position).alias("position"), F.lit(report).alias("report"), F.expr(n).alias("n")

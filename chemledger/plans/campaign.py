@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from chemledger.functions.status import is_terminal
 from chemledger.operators.requests import NO_STRUCTURE
 from chemledger.plans.collect import collect_results
-from chemledger.plans.submit import Structures, record_receipts, submit_molecule_lists
+from chemledger.plans.submit import (
+    Structures,
+    record_receipts,
+    store_submissions,
+    submit_molecule_lists,
+)
 from chemledger.scaling.groups import left_join_many
 from chemledger.scaling.joins import splittable
-from chemledger.schemas import HANDLED_LINES, RECEIPTS
+from chemledger.scaling.ranges import row_numbers
+from chemledger.schemas import HANDLED_LINES, PENDING_JOBS, RECEIPTS
 from chemledger.sources.ledger import Ledger
 from chemledger.sources.tables import open_tables
 
@@ -61,3 +67,46 @@ def campaign_report(ledger: Ledger) -> DataFrame:
         "coalesce(n_properties, 0) AS n_properties",
         *_REPORTED,
     )
+
+
+def track_jobs(
+    spark: SparkSession,
+    root: str,
+    lines: DataFrame,
+    runs: DataFrame,
+    structures: Structures,
+    receipts: DataFrame,
+    responses: DataFrame,
+) -> Ledger:
+    """Records and queues the accepted jobs, enters them in the store as submitted, and polls them.
+
+    The ids are the service's own, integers or text. Each stage commits by itself and skips what it
+    has done before, so the same call finishes the work after a stop.
+    """
+    record_receipts(spark, root, receipts, lines, structures)
+    store_submissions(spark, root, receipts, lines, runs, structures)
+    return collect_results(spark, root, responses)
+
+
+def job_standing(ledger: Ledger) -> DataFrame:
+    """Where each stored job stands: its status, its number of values and its place in the queue.
+
+    ``queue_entries`` counts repeats too. ``queue_place`` is that of its first entry, from 1.
+    """
+    calculations, properties = open_tables(ledger)
+    values = properties.groupBy(F.col("calculation_id").alias("id")).count()
+    queued = (
+        row_numbers(ledger.read(PENDING_JOBS), [], ["pos"], "place")
+        .groupBy(F.col("job_id").alias("id"))
+        .agg(F.count("*").alias("entries"), F.min("place").alias("queue_place"))
+    )
+    return (
+        calculations.join(values, "id", "left")
+        .join(queued, "id", "left")
+        .selectExpr(
+            *calculations.drop("inchi").columns,
+            "coalesce(count, 0) AS n_properties",
+            "coalesce(entries, 0) AS queue_entries",
+            "queue_place",
+        )
+    )

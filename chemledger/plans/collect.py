@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemledger.operators import polling, results
+from chemledger.operators.queue import stored_id
 from chemledger.operators.summaries import store_summary
+from chemledger.plans.job_ids import with_ledger_ids, with_storable_ids
 from chemledger.plans.load import merge_into_store, quarantine
+from chemledger.scaling.joins import matching
 from chemledger.schemas import ANSWER_ARCHIVE, PENDING_JOBS
-from chemledger.session import materialize
-from chemledger.sources.ledger import Ledger
+from chemledger.session import materialize, small_frame
+from chemledger.sources.ledger import Commit, Ledger
 from chemledger.sources.tables import MissingStore, open_tables
 
 log = logging.getLogger(__name__)
@@ -31,9 +34,9 @@ def collect_results(spark: SparkSession, root: str, responses: DataFrame) -> Led
     if queue.isEmpty():
         log.info("The queue under %s is empty", ledger.root)
         return ledger
-    answers = polling.first_terminal(polling.of_jobs(responses, queue), "body", "fetch_error")
+    queued = polling.of_jobs(with_ledger_ids(ledger, responses), queue)
     with ledger.commit() as commit:
-        commit.append(ANSWER_ARCHIVE, answers.sortWithinPartitions("job_id"))
+        commit.append(ANSWER_ARCHIVE, polling.first_terminal(queued, "body", "fetch_error"))
         archived = commit.written(ANSWER_ARCHIVE)
         commit.replace(PENDING_JOBS, queue.join(archived, "job_id", "left_anti"))
         documents = materialize(results.answer_documents(archived))
@@ -45,28 +48,55 @@ def collect_results(spark: SparkSession, root: str, responses: DataFrame) -> Led
 def check_results(spark: SparkSession, root: str, responses: DataFrame) -> DataFrame | None:
     """A polling pass, then one row that sums up store and queue; None if there is no store yet."""
     ledger = collect_results(spark, root, responses)
+    summary = summary_of(ledger)
+    if summary is None:
+        return None
+    queued = ledger.read(PENDING_JOBS).selectExpr("count(*)")
+    return summary.withColumn("still_queued", queued.scalar())
+
+
+def summary_of(ledger: Ledger) -> DataFrame | None:
+    """The one-row summary of the store. A missing store gives a warning and None."""
     try:
-        summary = store_summary(*open_tables(ledger))
+        return store_summary(*open_tables(ledger))
     except MissingStore as missing:
         log.warning("%s", missing)
         return None
-    queued = ledger.read(PENDING_JOBS).selectExpr("count(*)")
-    return summary.withColumn("still_queued", queued.scalar())
 
 
 def archive_results(spark: SparkSession, root: str, responses: DataFrame) -> Ledger:
     """Adds the terminal answers that the archive lacks, unchanged, whether queued or not."""
     ledger = Ledger(spark, root)
-    answers = polling.terminal_responses(responses).select("job_id", *_ARCHIVED)
-    fresh = answers.join(ledger.read(ANSWER_ARCHIVE).select("seq"), "seq", "left_anti")
+    answers = polling.terminal_responses(with_storable_ids(ledger, responses))
     with ledger.commit() as commit:
-        commit.append(ANSWER_ARCHIVE, fresh.sortWithinPartitions("job_id"))
+        add_to_archive(commit, answers.select("job_id", *_ARCHIVED))
     return ledger
 
 
-def archived_answers(ledger: Ledger, *job_ids: int) -> DataFrame:
+def add_to_archive(commit: Commit, answers: DataFrame) -> None:
+    """Appends the answers that the archive lacks.
+
+    It is searched only for their jobs and between their ``seq`` values, so neither other jobs nor
+    the long past of a much-polled one are read.
+    """
+    if commit.ledger.has(ANSWER_ARCHIVE):
+        answers = materialize(answers)
+        low, high = answers.agg(F.min("seq"), F.max("seq")).first()
+        nearby = commit.ledger.read(ANSWER_ARCHIVE, near=answers.select("job_id"))
+        archived = matching(nearby.where(F.col("seq").between(low, high)), answers, "seq")
+        answers = answers.join(archived, "seq", "left_anti")
+    commit.append(ANSWER_ARCHIVE, answers)
+
+
+def archived_answers(ledger: Ledger, *job_ids: int | str) -> DataFrame:
     """The latest archived answer of the given jobs, or of all."""
-    archive = ledger.read(ANSWER_ARCHIVE)
-    if job_ids:
-        archive = archive.where(F.col("job_id").isin(*job_ids))
-    return polling.latest_answers(archive)
+    if not job_ids:
+        return polling.latest_answers(ledger.read(ANSWER_ARCHIVE))
+    given = small_frame(ledger.spark, [(str(job_id),) for job_id in job_ids], "job_id string")
+    return answers_of(ledger, given.select(stored_id(ledger.id_type).alias("job_id")))
+
+
+def answers_of(ledger: Ledger, jobs: DataFrame) -> DataFrame:
+    """The latest archived answer of each ``job_id`` of a table, from files that may have one."""
+    nearby = ledger.read(ANSWER_ARCHIVE, near=jobs.select("job_id"))
+    return polling.latest_answers(matching(nearby, jobs, "job_id"))

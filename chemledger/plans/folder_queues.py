@@ -2,58 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemledger.functions.status import is_terminal
-from chemledger.functions.text import file_name, non_empty
 from chemledger.operators import polling, queue, results
+from chemledger.operators.queue_files import QueueFiles, is_queue_file
 from chemledger.operators.results import QUEUE_FILE
+from chemledger.plans.collect import add_to_archive, summary_of
+from chemledger.plans.job_ids import with_ledger_ids
 from chemledger.plans.load import merge_into_store, quarantine
 from chemledger.scaling.joins import matching
-from chemledger.schemas import (
-    ANSWER_ARCHIVE,
-    CALCULATIONS,
-    PENDING_JOBS,
-    PROPERTIES,
-    RESULT_FILES,
-    Table,
-)
-from chemledger.session import materialize
-from chemledger.sources.folders import (
-    list_json_files,
-    read_file,
-    read_results,
-    with_content,
-    write_queue_files,
-)
+from chemledger.schemas import CALCULATIONS, PENDING_JOBS, PROPERTIES, QUARANTINE, Table
+from chemledger.session import materialize, small_frame
+from chemledger.sources.filesystem import FileSystem
+from chemledger.sources.folders import list_json_files, read_blocks, with_content, write_queue_files
 from chemledger.sources.ledger import Ledger
 
+log = logging.getLogger(__name__)
+
 REPAIRED_QUEUES = Table("repaired_queues", "folder string, pos bigint, job_id string")
-EARLIER_QUEUE_FILES = Table("earlier_queue_files", RESULT_FILES.schema)
+SAVED_QUEUE_FILES = Table(
+    "saved_queue_files", "path string, modified_at timestamp_ntz, block int, content binary"
+)
 
 
 def read_pending(spark: SparkSession, path: str) -> DataFrame:
-    """The entries of one queue file. A missing or corrupt file is an empty queue."""
-    return queue.queue_file_entries(read_file(spark, path))
+    """The entries of one queue file of any size. A missing or corrupt file is an empty queue."""
+    return _one_file(spark, path).entries
 
 
 def read_queue_files(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     """The entries of all queue files. The corrupt ones are quarantined until they are repaired."""
+    queues = QueueFiles.among(files)
     with Ledger(spark, root).commit() as commit:
-        quarantine(commit, _sources(files), _faults(files, _is_blank()))
-    return queue.queue_file_entries(files)
+        quarantine(commit, queues.sources, queues.faults("string"))
+    return queues.entries
 
 
 def import_queue_file(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Makes a queue file the stored queue. Entries that are no job number are quarantined."""
-    ledger, file = Ledger(spark, root), read_file(spark, path)
-    numbered = queue.queue_file_entries(file).select(
-        F.col("pos").cast("bigint"), queue.job_number().alias("job_id")
+    """Makes a queue file the stored queue. Entries that can be no id there are quarantined."""
+    ledger, file = Ledger(spark, root), _one_file(spark, path)
+    entries = file.entries.select(
+        F.col("pos").cast("bigint"), queue.stored_id(ledger.id_type).alias("job_id")
     )
     with ledger.commit() as commit:
-        commit.replace(PENDING_JOBS, numbered.dropna())
-        quarantine(commit, _sources(file), _faults(file, queue.job_number().isNull()))
+        commit.replace(PENDING_JOBS, entries.dropna())
+        quarantine(commit, file.sources, file.faults(ledger.id_type))
     return ledger.read(PENDING_JOBS)
 
 
@@ -66,20 +63,7 @@ def poll_queue_files(
     ``unusable`` if it is null or empty. A finished job has its stored ``n_properties`` and a
     pending entry its ``new_pos`` in what remains of its file. A repeated pass changes nothing.
     """
-    ledger, files = Ledger(spark, root), materialize(_queue_files(files))
-    entries = queue.queue_file_entries(files).withColumn("number", queue.job_number())
-    queued = polling.of_jobs(responses, entries.selectExpr("number AS job_id"))
-    answers = materialize(polling.first_terminal(queued, "body", "fetch_error"))
-    archived = matching(ledger.read(ANSWER_ARCHIVE), answers, "seq")
-    with ledger.commit() as commit:
-        commit.append(ANSWER_ARCHIVE, answers.join(archived, "seq", "left_anti"))
-        documents = materialize(results.answer_documents(answers))
-        merge_into_store(commit, documents)
-        faults = _faults(files, _is_blank())
-        faults = faults.unionByName(results.rejects(documents), allowMissingColumns=True)
-        quarantine(commit, _sources(files).union(documents.select("source")), faults)
-    stored = ledger.read(PROPERTIES, near=answers.select("job_id"))
-    return queue.queue_file_outcomes(entries.drop("number"), answers, stored)
+    return _poll(Ledger(spark, root), QueueFiles.among(files), responses)
 
 
 def collect_folder_queues(
@@ -88,71 +72,118 @@ def collect_folder_queues(
     """``poll_queue_files`` on the real folders below ``folder``, whose files are then shortened.
 
     They are rewritten only after the store, so a stop in between merely repeats some merges.
-    Missing and corrupt queue files are left as they are.
+    Missing, unreadable and corrupt queue files are left as they are. So is one that has changed
+    meanwhile or cannot be written: it is quarantined, and its entries get no ``new_pos``.
     """
-    files = materialize(with_content(_queue_files(list_json_files(spark, folder))))
-    outcomes = poll_queue_files(spark, root, files, responses)
+    ledger, queues = Ledger(spark, root), _of_listing(list_json_files(spark, folder))
+    outcomes = _poll(ledger, queues, responses)
     shortened = outcomes.where("outcome != 'pending'").select("path")
-    _rewrite(Ledger(spark, root), files, shortened, outcomes.where("outcome = 'pending'"))
-    return outcomes
+    skipped = _rewrite(ledger, queues, shortened, outcomes.where("outcome = 'pending'"))
+    placed = outcomes.join(skipped, "path", "left")
+    return placed.withColumn("new_pos", F.expr("if(reason IS NULL, new_pos, NULL)")).drop("reason")
+
+
+def check_result_folders(
+    spark: SparkSession, root: str, folder: str, responses: DataFrame
+) -> DataFrame | None:
+    """The scheduled check on real folders: ``collect_folder_queues``, then a one-row summary.
+
+    ``n_finished`` counts the jobs that this check merged and ``still_queued`` the entries that are
+    left to poll; the other columns describe the written store. None if there is no store yet.
+    """
+    outcomes = collect_folder_queues(spark, root, folder, responses)
+    summary = summary_of(Ledger(spark, root))
+    if summary is None:
+        return None
+    finished = outcomes.where(is_terminal("outcome")).select(F.count_distinct("job_id"))
+    waiting = outcomes.selectExpr("count_if(outcome = 'pending')")
+    return summary.select(
+        finished.scalar().alias("n_finished"), waiting.scalar().alias("still_queued"), "*"
+    )
 
 
 def recover_queues(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     """Queues again the recorded jobs that have no result in their folder, and returns all such.
 
     Those that the store has finished meanwhile stay out. The others join the stored queue, unless
-    it has them or their id is no number, and their folder's queue in ``REPAIRED_QUEUES``.
+    it has them or cannot hold their id, and their folder's queue in ``REPAIRED_QUEUES``.
     """
-    ledger, unfinished = Ledger(spark, root), materialize(queue.unfinished_submissions(files))
-    ended = ledger.read(CALCULATIONS).where(is_terminal()).selectExpr("string(id) AS job_id")
-    waiting = materialize(unfinished.join(ended, "job_id", "left_anti"))
-    pending = ledger.read(PENDING_JOBS)
-    numbers = waiting.select(queue.job_number().alias("job_id")).dropna().distinct()
-    forgotten = materialize(numbers.join(pending, "job_id", "left_anti"))
-    with ledger.commit() as commit:
-        commit.append(PENDING_JOBS, queue.entries_behind(pending, forgotten, ["job_id"]))
-        commit.replace(REPAIRED_QUEUES, queue.repaired_queues(files, waiting))
-    return unfinished
+    return _recover(Ledger(spark, root), files, QueueFiles.among(files))
 
 
 def recover_folder_queues(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """``recover_queues`` on real folders, which also writes the queue files that lacked a job."""
-    files = materialize(read_results(spark, folder))
-    unfinished = recover_queues(spark, root, files)
-    ledger = Ledger(spark, root)
+    ledger, listed = Ledger(spark, root), list_json_files(spark, folder)
+    queues = _of_listing(listed)
+    unfinished = _recover(ledger, materialize(with_content(listed.where(~is_queue_file()))), queues)
     repaired = ledger.read(REPAIRED_QUEUES).withColumn(
         "path", F.concat("folder", F.lit(f"/{QUEUE_FILE}"))
     )
-    added = repaired.join(queue.queue_file_entries(files), ["path", "job_id"], "left_anti")
-    _rewrite(ledger, files, added.select("path"), repaired)
+    added = repaired.join(queues.entries, ["path", "job_id"], "left_anti")
+    _rewrite(ledger, queues, added.select("path"), repaired)
     return unfinished
 
 
-def _rewrite(ledger: Ledger, files: DataFrame, paths: DataFrame, entries: DataFrame) -> None:
-    """Gives the queue files at ``paths`` just these entries, after saving what they held."""
-    changing = materialize(paths.distinct().join(files, "path", "left"))
-    if changing.isEmpty():
-        return
-    with ledger.commit() as commit:
-        commit.append(EARLIER_QUEUE_FILES, changing.where("content IS NOT NULL"))
-    entries = entries.select("path", "pos", "job_id")
-    write_queue_files(changing.drop("content").join(entries, "path", "left"))
+def _one_file(spark: SparkSession, path: str) -> QueueFiles:
+    files = FileSystem(spark, str(path))
+    listed = [(files.qualified(str(path)),)] if files.exists(str(path)) else []
+    return QueueFiles(read_blocks(small_frame(spark, listed, "path string, read_error string")))
 
 
-def _queue_files(files: DataFrame) -> DataFrame:
-    return files.where(file_name("path") == QUEUE_FILE)
+def _of_listing(listed: DataFrame) -> QueueFiles:
+    """A folder that cannot be listed may hide a queue, so it is reported like an unreadable one."""
+    return QueueFiles(read_blocks(listed.where(is_queue_file() | F.isnotnull("read_error"))))
 
 
-def _sources(files: DataFrame) -> DataFrame:
-    return _queue_files(files).selectExpr("path AS source")
+def _poll(ledger: Ledger, queues: QueueFiles, responses: DataFrame) -> DataFrame:
+    responses = with_ledger_ids(ledger, responses)
+    jobs = queues.entries.select(queue.stored_id(ledger.id_type).alias("job_id"))
+    queued = polling.of_jobs(responses, jobs)
+    answers = materialize(polling.first_terminal(queued, "body", "fetch_error"))
+    documents = materialize(results.answer_documents(answers))
+    with ledger.commit() as commit:
+        if not answers.isEmpty():
+            merge_into_store(commit, documents)
+            add_to_archive(commit, answers)
+        faults = queues.faults("string")
+        faults = faults.unionByName(results.rejects(documents), allowMissingColumns=True)
+        quarantine(commit, queues.sources.union(documents.select("source")), faults)
+    ids = answers.selectExpr("job_id AS calculation_id")
+    stored = matching(ledger.read(PROPERTIES, near=ids), ids, "calculation_id")
+    return queue.queue_file_outcomes(queues.entries, answers, stored)
 
 
-def _is_blank() -> Column:
-    return non_empty("job_id").isNull()
+def _recover(ledger: Ledger, files: DataFrame, queues: QueueFiles) -> DataFrame:
+    unfinished = materialize(queue.unfinished_submissions(files, queues.entries))
+    job_id = queue.stored_id(ledger.id_type).alias("job_id")
+    ended = ledger.read(CALCULATIONS, near=unfinished.select(job_id)).where(is_terminal())
+    ended = ended.selectExpr("string(id) AS job_id")
+    waiting = materialize(unfinished.join(ended, "job_id", "left_anti"))
+    pending = ledger.read(PENDING_JOBS)
+    jobs = waiting.select(job_id).dropna().distinct()
+    forgotten = materialize(jobs.join(pending, "job_id", "left_anti"))
+    with ledger.commit() as commit:
+        commit.append(PENDING_JOBS, queue.entries_behind(pending, forgotten, ["job_id"]))
+        commit.replace(REPAIRED_QUEUES, queue.repaired_queues(queues.entries, waiting))
+    return unfinished
+
 
+def _rewrite(ledger: Ledger, queues: QueueFiles, paths: DataFrame, entries: DataFrame) -> DataFrame:
+    """Gives the queue files at ``paths`` just these entries, after saving what they held.
 
-def _faults(files: DataFrame, is_unusable: Column) -> DataFrame:
-    corrupt = queue.corrupt_queue_files(files).selectExpr("path", "NULL", "'corrupt_queue'")
-    entries = queue.queue_file_entries(files).where(is_unusable)
-    entries = entries.selectExpr("path AS source", "job_id AS entry", "'unusable_entry' AS reason")
-    return entries.union(corrupt)
+    Returns and quarantines (path, reason) for those that had to be left as they are.
+    """
+    changing = materialize(paths.distinct().join(queues.versions, "path", "left"))
+    if not changing.isEmpty():
+        with ledger.commit() as commit:
+            held = matching(queues.blocks, changing, "path").where("content IS NOT NULL")
+            commit.append(SAVED_QUEUE_FILES, held.select(*SAVED_QUEUE_FILES.types))
+    # Each file is named once more without an id, so that one without entries is written too.
+    filled = changing.join(entries.select("path", "pos", "job_id"), "path")
+    skipped = write_queue_files(filled.unionByName(changing, allowMissingColumns=True))
+    if n_skipped := skipped.count():
+        log.warning("%s queue files were not rewritten; the quarantine lists them", n_skipped)
+        with ledger.commit() as commit:
+            blanks = (f"NULL AS {name}" for name in ("id", "property_name", "entry"))
+            commit.append(QUARANTINE, skipped.selectExpr("path AS source", *blanks, "reason"))
+    return skipped

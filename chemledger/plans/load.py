@@ -5,28 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chemledger.functions.text import enclosing_folders, folder_name
 from chemledger.operators import merge, results
-from chemledger.scaling.joins import matching
-from chemledger.schemas import CALCULATIONS, PROPERTIES, QUARANTINE, with_text_ids
+from chemledger.schemas import CALCULATIONS, PROPERTIES, QUARANTINE
 from chemledger.session import materialize
 from chemledger.sources.ledger import Commit, Ledger
-from chemledger.sources.tables import id_type
 
 
 def merge_into_store(commit: Commit, incoming: DataFrame) -> None:
-    """Adds the upsert of one document a job to the commit, for both tables of the store."""
-    incoming = incoming.withColumn("id", F.col("id").cast(id_type(commit.ledger)))
-    stored = commit.ledger.read(CALCULATIONS, near=incoming.select("id"))
-    commit.upsert(CALCULATIONS, merge.upsert_calculations(stored, incoming))
-    commit.upsert(PROPERTIES, *merge.replace_properties(incoming))
+    """Adds the upsert of one document a job to the commit, for both tables of the store.
+
+    New jobs only add files. A stored file is copied only if it holds rows of an incoming job.
+    """
+    values, ids = merge.replace_properties(incoming)
+    commit.upsert(PROPERTIES, values, ids)
+    stored = commit.ledger.read(CALCULATIONS, near=ids)
+    commit.upsert(CALCULATIONS, merge.upsert_calculations(stored, incoming), ids)
 
 
 def quarantine(commit: Commit, examined: DataFrame, faults: DataFrame) -> None:
-    """Replaces the earlier faults of each examined ``source``, so that a repair releases it."""
+    """Replaces the earlier faults of each examined ``source``, so that a repair releases it.
+
+    A folder that could not be listed is released once a file below it is examined.
+    """
     sources = examined.select("source")
-    listed = matching(commit.ledger.read(QUARANTINE, near=sources), sources, "source")
+    folders = sources.select(folder_name("source").alias("source")).distinct()
+    sources = sources.union(folders.select(F.explode(enclosing_folders("source"))))
     unstated = {name: F.lit(None) for name in QUARANTINE.types if name not in faults.columns}
-    commit.upsert(QUARANTINE, faults.withColumns(unstated), keys=listed.select("source"))
+    commit.upsert(QUARANTINE, faults.withColumns(unstated), keys=sources)
 
 
 def load_result_files(spark: SparkSession, root: str, files: DataFrame) -> Ledger:
@@ -41,7 +47,7 @@ def load_result_files(spark: SparkSession, root: str, files: DataFrame) -> Ledge
 
 def load_into(ledger: Ledger, files: DataFrame) -> DataFrame:
     """``load_result_files`` on an open ledger. Returns the ``id`` of each file that was loaded."""
-    documents = materialize(results.file_documents(files, id_type=id_type(ledger)))
+    documents = materialize(results.file_documents(files, id_type=ledger.id_type))
     with ledger.commit() as commit:
         merge_into_store(commit, merge.fold_versions(documents))
         quarantine(commit, documents, results.rejects(documents))
@@ -49,13 +55,13 @@ def load_into(ledger: Ledger, files: DataFrame) -> DataFrame:
 
 
 def append_new_results(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
-    """Adds the first file of each unknown job, without bare values, and changes no stored row.
+    """Adds the first file of each unknown job, without bare values, and copies no stored file.
 
     Every other result file goes to the quarantine with its reason. Returns the added calculations
     with their properties and the ``path`` that they came from.
     """
     ledger = Ledger(spark, root)
-    documents = materialize(results.file_documents(files, id_type=id_type(ledger)))
+    documents = materialize(results.file_documents(files, id_type=ledger.id_type))
     stored = ledger.read(CALCULATIONS, near=documents.select("id"))
     accepted = materialize(merge.first_of_new_jobs(stored, documents))
     values = results.extract_properties_strict(accepted).withColumnRenamed("id", "calculation_id")
@@ -80,20 +86,21 @@ def rebuild_store(spark: SparkSession, root: str, files: DataFrame) -> Ledger:
     root that has such a store already is left as it is.
     """
     ledger = Ledger(spark, root)
-    if id_type(ledger) == "string":
+    if ledger.id_type == "string" and ledger.has(CALCULATIONS):
         return ledger
     if ledger.tables:
         raise ValueError(f"A store is rebuilt under a new root, which {ledger.root} is not")
+    ledger.id_type = "string"
     documents = materialize(results.file_documents(files, id_type="string"))
     records = materialize(results.submission_records(files))
     loaded = merge.fold_versions(documents)
     unreadable = records.where("verdict != 'ok'").selectExpr("source", "verdict AS reason")
     faults = results.rejects(documents).selectExpr("*", "string(NULL) AS entry")
     with ledger.commit() as commit:
-        commit.replace(with_text_ids(CALCULATIONS), merge.fill_from_records(loaded, records))
-        commit.replace(with_text_ids(PROPERTIES), merge.replace_properties(loaded)[0])
+        commit.replace(CALCULATIONS, merge.fill_from_records(loaded, records))
+        commit.replace(PROPERTIES, merge.replace_properties(loaded)[0])
         faults = faults.unionByName(unreadable, allowMissingColumns=True)
-        commit.replace(with_text_ids(QUARANTINE), faults)
+        commit.replace(QUARANTINE, faults)
     return ledger
 
 

@@ -1,4 +1,4 @@
-"""Publishing from the store to paths that the user names: the export and whole screens."""
+"""Publishing from the store to paths that the user names: exports, structures and whole screens."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemledger.functions.status import is_completed
-from chemledger.operators import export
+from chemledger.operators import export, xyz
+from chemledger.operators.requests import accepted_jobs
 from chemledger.operators.screening import values_above
+from chemledger.operators.structures import assemble_geometry
 from chemledger.plans.collect import collect_results
 from chemledger.plans.load import load_into
 from chemledger.scaling.joins import splittable
@@ -15,7 +17,7 @@ from chemledger.schemas import PENDING_JOBS
 from chemledger.sources.filesystem import literal_path
 from chemledger.sources.ledger import Ledger
 from chemledger.sources.outputs import publish_folder
-from chemledger.sources.tables import id_type, open_tables
+from chemledger.sources.tables import open_tables
 
 DOCUMENTS_PER_ARRAY = 50_000
 
@@ -48,11 +50,36 @@ def refresh_export(spark: SparkSession, root: str, path: str, array: bool = Fals
     """Exports the store to ``path``, and returns how each document differs from the one there."""
     ledger = Ledger(spark, root)
     earlier = export_json(*open_tables(ledger), path, array)
-    after = read_export(spark, path, id_type(ledger))
-    before = read_export(spark, earlier, id_type(ledger)) if earlier else after.limit(0)
+    after = read_export(spark, path, ledger.id_type)
+    before = read_export(spark, earlier, ledger.id_type) if earlier else after.limit(0)
     return export.export_changes(before, after)
 
 
+def export_structures(
+    receipts: DataFrame,
+    responses: DataFrame,
+    lines: DataFrame,
+    atoms: DataFrame,
+    elements: DataFrame,
+    path: str,
+) -> DataFrame:
+    """Writes the submitted structure of each completed job, with its properties, as XYZ text.
+
+    The files hold whole frames, and the path then holds just this export. Returns the frames as
+    ``read_structures`` finds them there.
+    """
+    jobs, geometry = accepted_jobs(receipts, lines, atoms), assemble_geometry(atoms, elements)
+    text = xyz.frames(xyz.completed_structures(jobs, geometry, responses))
+    publish_folder(text.sparkSession, path, text.write.text)
+    return read_structures(text.sparkSession, path, dict(receipts.dtypes)["job_id"])
+
+
+def read_structures(spark: SparkSession, path: str, ids: str = "bigint") -> DataFrame:
+    """The frames of an export of structures, however Spark splits its files."""
+    stretches = spark.read.text(literal_path(str(path)), lineSep=xyz.COMMENT_START)
+    return xyz.parse_frames(stretches, ids)
+
+
 def write_screen(
     spark: SparkSession,
     root: str,
@@ -92,7 +119,7 @@ def screen_live_store(
     queued = Ledger(spark, root).read(PENDING_JOBS)
     ledger = collect_results(spark, root, responses)
     polled = queued.join(ledger.read(PENDING_JOBS), "job_id", "left_anti")
-    polled = polled.select(F.col("job_id").cast(id_type(ledger)), F.lit("polled"))
+    polled = polled.select("job_id", F.lit("polled"))
     loaded = load_into(ledger, files).withColumn("origin", F.lit("loaded"))
     origins = loaded.union(polled).groupBy("id").agg(F.min("origin").alias("origin"))
     return write_screen(spark, root, name, above, path, origins)

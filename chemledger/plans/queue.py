@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chemledger.operators import queue
+from chemledger.plans.job_ids import with_ledger_ids, with_storable_ids
 from chemledger.schemas import PENDING_JOBS
 from chemledger.session import materialize
 from chemledger.sources.ledger import Ledger
@@ -13,6 +14,7 @@ from chemledger.sources.ledger import Ledger
 def write_pending(spark: SparkSession, root: str, entries: DataFrame) -> DataFrame:
     """Replaces the stored queue as a whole, even by an empty one, and reads it back."""
     ledger = Ledger(spark, root)
+    entries = with_storable_ids(ledger, entries)
     with ledger.commit() as commit:
         commit.replace(PENDING_JOBS, entries.select("pos", "job_id"))
     return ledger.read(PENDING_JOBS)
@@ -20,15 +22,18 @@ def write_pending(spark: SparkSession, root: str, entries: DataFrame) -> DataFra
 
 def extend_queue(spark: SparkSession, root: str, receipts: DataFrame) -> DataFrame:
     """Stores the queue with the accepted receipts appended, and returns it with ``is_new``."""
-    extended = queue.enqueue_jobs(Ledger(spark, root).read(PENDING_JOBS), receipts)
-    extended = materialize(extended)
+    ledger = Ledger(spark, root)
+    receipts = with_storable_ids(ledger, receipts)
+    extended = materialize(queue.enqueue_jobs(ledger.read(PENDING_JOBS), receipts))
     write_pending(spark, root, extended)
     return extended
 
 
 def prune_queue(spark: SparkSession, root: str, responses: DataFrame) -> DataFrame:
     """Stores the queue without its finished jobs, and returns the verdict on every old entry."""
-    verdicts = queue.reconcile_pending(Ledger(spark, root).read(PENDING_JOBS), responses)
+    ledger = Ledger(spark, root)
+    responses = with_ledger_ids(ledger, responses)
+    verdicts = queue.reconcile_pending(ledger.read(PENDING_JOBS), responses)
     remaining = verdicts.where("NOT finished").selectExpr("new_pos AS pos", "job_id")
     write_pending(spark, root, remaining)
     return verdicts

@@ -14,6 +14,7 @@ from chemledger.operators import requests
 from chemledger.operators.molecules import assign_batches, resubmission_list
 from chemledger.operators.queue import queue_additions
 from chemledger.operators.structures import describe_structures, molecular_formula
+from chemledger.plans.job_ids import with_storable_ids
 from chemledger.scaling.joins import matching
 from chemledger.schemas import (
     ATOMS,
@@ -109,10 +110,11 @@ def record_receipts(
 ) -> Ledger:
     """Writes a record and a queue entry for each accepted job, and sets refusals aside.
 
-    The ledger keeps the receipts it has seen, so passing them again adds nothing.
+    The ledger keeps the receipts it has seen, so passing them again adds nothing. Job ids may be
+    integers or any text; an empty one counts as a refusal.
     """
     ledger = Ledger(spark, root)
-    fresh = of_touched_jobs = receipts
+    fresh = of_touched_jobs = receipts = with_storable_ids(ledger, receipts)
     if ledger.has(RECEIPTS):
         seen = ledger.read(RECEIPTS)
         fresh = materialize(receipts.exceptAll(matching(seen, receipts, "mol_id")))
@@ -137,7 +139,10 @@ def store_submissions(
 ) -> DataFrame:
     """Enters accepted jobs that the store lacks as SUBMITTED, and returns the added rows."""
     ledger = Ledger(spark, root)
-    stored, _ = open_tables(ledger, create=True)
+    receipts = with_storable_ids(ledger, receipts)
+    open_tables(ledger, create=True)
+    ids = receipts.selectExpr("job_id AS id")
+    stored = matching(ledger.read(CALCULATIONS, near=ids), ids, "id")
     jobs = requests.accepted_jobs(receipts, lines, structures.atoms)
     formulas = molecular_formula(structures.atoms, structures.elements)
     submitted = requests.submitted_calculations(jobs, runs, formulas, structures.identifiers)

@@ -89,6 +89,16 @@ ARCHIVE_RESULTS_SQL = f"""
     FROM polls WHERE {sql.TERMINAL} QUALIFY seq = max(seq) OVER (PARTITION BY job_id)"""
 
 
+def queued_job_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Looks up the queued jobs in the archive, to find those that need no further poll."""
+    responses, pending = read_tables(spark, data_dir, RESPONSES, PENDING_JOBS)
+    ledger = collect.archive_results(spark, trial_root(spark, data_dir), responses)
+    return collect.answers_of(ledger, pending)
+
+
+QUEUED_JOB_ANSWERS_SQL = f"FROM ({ARCHIVE_RESULTS_SQL}) SEMI JOIN pending_jobs USING (job_id)"
+
+
 def stale_pending_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queued jobs that have waited more than a day without finishing."""
     tables = read_tables(spark, data_dir, PENDING_JOBS, RESPONSES, RECEIPTS, CALCULATIONS)

@@ -6,7 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chemledger.plans import harmonize, load, publish
 from chemledger.queries import shared_sql as sql
-from chemledger.schemas import CALCULATIONS, PENDING_JOBS, PROPERTIES, RESPONSES, RESULT_FILES
+from chemledger.queries.submission import RECORD_SUBMISSIONS_SQL
+from chemledger.schemas import (
+    ATOMS,
+    CALCULATIONS,
+    ELEMENTS,
+    PENDING_JOBS,
+    PROPERTIES,
+    RECEIPTS,
+    RESPONSES,
+    RESULT_FILES,
+    SMILES_LINES,
+)
+from chemledger.session import new_folder
 from chemledger.sources.tables import read_table, read_tables, trial_root
 
 
@@ -82,3 +94,23 @@ HARMONIZE_PROPERTIES_SQL = f"""
            count(*) AS n_rows, coalesce(bool_or(factor <> 1), false) AS was_converted
     FROM converted JOIN mains USING (property_name)
     WHERE unit IS NOT DISTINCT FROM main_unit GROUP BY ALL"""
+
+
+def export_structures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes each completed job's structure and properties as XYZ text, and reads it back."""
+    tables = read_tables(spark, data_dir, RECEIPTS, RESPONSES, SMILES_LINES, ATOMS, ELEMENTS)
+    return publish.export_structures(*tables, new_folder(spark, "structures"))
+
+
+EXPORT_STRUCTURES_SQL = f"""
+    WITH {sql.POLLS}, {sql.STRUCTURES},
+    found AS (
+        SELECT job_id, list(property_name ORDER BY property_name) AS names,
+               list(property_value ORDER BY property_name) AS numbers,
+               list(units ORDER BY property_name) AS labels
+        FROM {sql.values_of("endings")} WHERE isfinite(property_value) GROUP BY job_id)
+    SELECT job_id, mol_id, smiles, n_atoms, symbols, positions,
+           coalesce(names, []) AS property_names, coalesce(numbers, []) AS property_values,
+           coalesce(labels, []) AS property_units
+    FROM ({RECORD_SUBMISSIONS_SQL}) JOIN geometries USING (mol_id) JOIN endings USING (job_id)
+    LEFT JOIN found USING (job_id) WHERE endings.status = 'COMPLETED'"""

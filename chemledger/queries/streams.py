@@ -63,6 +63,16 @@ STREAM_JOB_STATES_SQL = f"""
     FROM endings e"""
 
 
+def stream_waiting_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polled jobs that have not ended, with their number of polls, from the stream's state."""
+    return jobs.waiting_jobs(spark, _caught_up(spark, data_dir, "job_states").root)
+
+
+STREAM_WAITING_JOBS_SQL = f"""
+    WITH {sql.POLLS}
+    SELECT job_id, count(*) AS polls FROM polls ANTI JOIN endings USING (job_id) GROUP BY job_id"""
+
+
 def stream_screen_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs announced for a band gap above 2, and whether the molecule is new to the store."""
     return _caught_up(spark, data_dir, "screen_hits").read(jobs.SCREEN_HITS)

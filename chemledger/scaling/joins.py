@@ -14,13 +14,18 @@ from chemledger.session import configure, materialize
 BROADCAST_ROWS = 250_000
 
 
+def is_small(facts: DataFrame) -> bool:
+    """Counts narrow rows, and tells whether they are few enough to broadcast."""
+    return facts.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(facts: DataFrame) -> DataFrame:
     """Computes and counts the facts now, and marks them for broadcast only if they are few.
 
     Adaptive execution would come to the same choice, but after shuffling the large side.
     """
     facts = materialize(facts)
-    return F.broadcast(facts) if facts.count() <= BROADCAST_ROWS else facts
+    return F.broadcast(facts) if is_small(facts) else facts
 
 
 def splittable(facts: DataFrame, key: str) -> DataFrame:

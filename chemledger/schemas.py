@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+# The names that a column of job ids has.
+ID_COLUMNS = ("id", "job_id", "calculation_id")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -38,8 +42,9 @@ class Table:
 
 
 def with_text_ids(table: Table) -> Table:
-    """A table of the store for a service whose job ids are text."""
-    return replace(table, schema=table.schema.replace("id bigint", "id string"))
+    """The table for a service whose job ids are text."""
+    numbered = rf"(?i)\b({'|'.join(ID_COLUMNS)}) bigint"
+    return replace(table, schema=re.sub(numbered, r"\1 string", table.schema))
 
 
 # Inputs
@@ -116,10 +121,12 @@ REFUSED_ATTEMPTS = Table(
 # What collecting and loading write
 
 ANSWER_ARCHIVE = Table(
-    "answer_archive", "job_id bigint, seq bigint, status string, body string, fetch_error string"
+    "answer_archive",
+    "job_id bigint, seq bigint, status string, body string, fetch_error string",
+    key=("job_id", "seq"),
 )
 FILE_ARCHIVE = Table(
-    "file_archive", "id bigint, path string, modified_at timestamp_ntz, content string"
+    "file_archive", "id bigint, path string, modified_at timestamp_ntz, content string", key=("id",)
 )
 QUARANTINE = Table(
     "quarantine",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def path_of_uri(uri: str) -> str:
+    """A file's URI, as a scan reports it, in the form that ``FileSystem.qualified`` gives."""
+    scheme, authority, path, _, _ = urlsplit(uri)
+    return unquote(f"{scheme}://{authority}{path}" if authority else f"{scheme}:{path}")
+
+
 class FileSystem:
     """The Hadoop file system that holds ``root``."""
 

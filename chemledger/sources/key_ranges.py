@@ -1,12 +1,16 @@
-"""A keyed table as files that each hold one range of its first key column.
+"""A keyed table as sorted files, each known by the range of its first key column.
 
-A change rewrites only the ranges in which it falls, and a lookup reads only those.
+New rows become new files, so ranges may overlap. A lookup passes over the files whose range has
+none of its keys. If the keys are few, Parquet's own Bloom filters let it skip the other files that
+lack them too.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,14 +19,19 @@ from pyspark.sql import functions as F
 
 from chemledger.schemas import Table
 
-# Ranges have up to this many rows, or more once the table would need over _MOST_RANGES of them.
+# Files have up to this many rows, or more once the table would need over _MOST_RANGES of them.
 RANGE_ROWS = 500_000
 _MOST_RANGES = 20_000
-_STRETCH = "stretch"
+# Up to this many keys are spelt out in a filter that Parquet can test against its own metadata.
+LOOKUP_KEYS = 1_000
+# Small files are joined once there are this many of about one size.
+FILES_TO_JOIN = 8
+_BLOOM_BYTES_PER_KEY = 8
+_BLOOM_ERROR = 1e-5
 
 
 class Part(NamedTuple):
-    """A folder or file below a table's folder. For a range, its outer keys and its size."""
+    """A folder or file, named in full or below its table's folder; a file's keys and size."""
 
     path: str
     low: int | str | None = None
@@ -30,51 +39,87 @@ class Part(NamedTuple):
     rows: int = 0
 
 
-def part_path() -> Column:
-    """The ``Part.path`` of the range that a row is being read from."""
-    return _below_table(F.input_file_name())
-
-
-def ranges_near(table: Table, ranges: Sequence[Part], keys: DataFrame) -> list[Part]:
-    """The ranges that hold, or would take, the given keys."""
-    if len(ranges) < 2:
-        return list(ranges)
-    reached = set()
-    for number, least in keys.groupBy(_place(table, ranges)).agg(F.min(_key(table))).collect():
-        reached.add(number)
-        # The rows of one key may run over several files.
-        while number and ranges[number - 1].high >= least:
-            number -= 1
-            reached.add(number)
-    return [ranges[number] for number in sorted(reached)]
-
-
-def range_writer(
-    table: Table, rows: DataFrame, n_rows: int, ranges: Sequence[Part], replaced: set[Part]
-) -> DataFrameWriter:
-    """Writes about ``n_rows`` rows as sorted ranges, none of which spans a range that stays."""
-    starts = [
-        part
-        for before, part in zip([None, *ranges], ranges)
-        if part in replaced and before not in replaced
-    ]
-    size = max(RANGE_ROWS, (n_rows + sum(part.rows for part in ranges)) // _MOST_RANGES)
+def look_up(table: Table, files: Sequence[Part], keys: DataFrame) -> tuple[list[Part], Column]:
+    """The files whose range has one of the keys, and a filter that all rows with them pass."""
+    keys = keys.select(table.key[0]).dropna()
+    sought = sorted(key for (key,) in keys.select(_key(table)).distinct().take(LOOKUP_KEYS + 1))
+    if len(sought) <= LOOKUP_KEYS:
+        return _holding(files, sought), _is_among(table, sought)
+    if len(files) > 1:
+        # A range has some key exactly if it has the least one from its own start on.
+        stretches = keys.groupBy(_place(table, sorted({file.low for file in files})))
+        least = sorted(key for _, key in stretches.agg(F.min(_key(table))).collect())
+        files = _holding(files, least)
+    return list(files), F.lit(True)
+
+
+def rows_per_file(files: Sequence[Part], more_rows: int = 0) -> int:
+    """The size that files should have in a table of these files and some more rows."""
+    return max(RANGE_ROWS, (more_rows + sum(file.rows for file in files)) // _MOST_RANGES)
+
+
+def range_writer(table: Table, rows: DataFrame, n_rows: int, size: int) -> DataFrameWriter:
+    """Writes ``n_rows`` rows as sorted files of about ``size`` rows, with ranges that lie apart."""
     # The hash of the row lets a cut pass through a hot key.
-    order = _key(table), F.xxhash64(*rows.columns)
-    cut = rows.repartitionByRange(max(math.ceil(n_rows / size), 1), *order)
-    placed = cut.withColumn(_STRETCH, _place(table, starts))
-    return placed.sortWithinPartitions(_STRETCH, *table.key).write.partitionBy(_STRETCH)
+    cut = rows.repartitionByRange(math.ceil(n_rows / size), _key(table), F.xxhash64(*rows.columns))
+    return _with_bloom_filter(table, cut.sortWithinPartitions(*table.key).write, min(n_rows, size))
 
 
-def describe_ranges(table: Table, written: DataFrame) -> list[Part]:
-    """The ranges of a scan of what a ``range_writer`` wrote."""
-    keys = written.select(F.input_file_name().alias("path"), _key(table).alias("key"))
+def copy_writer(table: Table, rows: DataFrame, origin: str, size: int) -> DataFrameWriter:
+    """Writes the rows of each ``origin`` to files of their own, so that no range grows."""
+    writer = rows.sortWithinPartitions(origin, *table.key).write.partitionBy(origin)
+    return _with_bloom_filter(table, writer, size)
+
+
+def describe_files(table: Table, scan: DataFrame) -> list[Part]:
+    """The files of a scan that have rows, each named by its URI."""
+    keys = scan.select(F.input_file_name().alias("path"), _key(table).alias("key"))
     files = keys.groupBy("path").agg(F.min("key"), F.max("key"), F.count("*"))
-    return [Part(*row) for row in files.withColumn("path", _below_table(F.col("path"))).collect()]
+    return [Part(*row) for row in files.collect()]
+
+
+def small_files(files: Sequence[Part]) -> list[Part]:
+    """The small files that are due to be joined.
+
+    Only files of like size are, so a row is copied a few times in all on its way into a full file.
+    """
+    by_size, full = defaultdict(list), rows_per_file(files)
+    for file in files:
+        if 2 * file.rows < full:
+            by_size[int(math.log(file.rows, FILES_TO_JOIN))].append(file)
+    return [file for alike in by_size.values() if len(alike) >= FILES_TO_JOIN for file in alike]
+
+
+def in_order(files: Sequence[Part]) -> bool:
+    """Whether no two ranges overlap, and the files are about as few as their rows allow."""
+    ranges = sorted((file.low, file.high) for file in files)
+    needed = math.ceil(sum(file.rows for file in files) / rows_per_file(files))
+    apart = all(high <= low for (_, high), (low, _) in zip(ranges, ranges[1:]))
+    return apart and len(files) < max(2 * needed, 1)
+
+
+def _holding(files: Sequence[Part], keys: list) -> list[Part]:
+    return [file for file in files if bisect_left(keys, file.low) < bisect_right(keys, file.high)]
+
+
+def _is_among(table: Table, keys: list) -> Column:
+    """One SQL text, as a call to the JVM for each literal would take longer than the lookup."""
+    if not keys:
+        return F.lit(False)
+    name = table.key[0]
+    if _key_type(table) == "string":
+        keys = [f"CAST(string(X'{key.encode().hex()}') AS {table.types[name]})" for key in keys]
+    return F.expr(f"`{name}` IN ({', '.join(map(str, keys))})")
 
 
-def _below_table(file: Column) -> Column:
-    return F.substring_index(file, "/", -3)
+def _with_bloom_filter(table: Table, writer: DataFrameWriter, most_keys: int) -> DataFrameWriter:
+    options = {
+        f"enabled#{table.key[0]}": True,
+        f"fpp#{table.key[0]}": _BLOOM_ERROR,
+        "adaptive.enabled": True,
+        "max.bytes": _BLOOM_BYTES_PER_KEY * min(most_keys + 64, 1 << 19),
+    }
+    return writer.options(**{f"parquet.bloom.filter.{name}": v for name, v in options.items()})
 
 
 def _key_type(table: Table) -> str:
@@ -87,12 +132,13 @@ def _key(table: Table) -> Column:
     return F.coalesce(F.col(table.key[0]).cast(kind), F.lit(0).cast(kind))
 
 
-def _place(table: Table, ranges: Sequence[Part]) -> Column:
-    """The number of the last range that starts at or below a row's key, by binary search."""
-    lows = F.from_json(F.lit(json.dumps([r.low for r in ranges])), f"array<{_key_type(table)}>")
-    strides = F.lit([1 << bit for bit in range(len(ranges).bit_length(), -1, -1)])
+def _place(table: Table, starts: list) -> Column:
+    """How many of the sorted starts are at or below a row's key, by binary search."""
+    lows = F.from_json(F.lit(json.dumps(starts)), f"array<{_key_type(table)}>")
+    strides = F.lit([1 << bit for bit in range(len(starts).bit_length(), -1, -1)])
 
     def advance(place: Column, stride: Column) -> Column:
-        return F.when(F.get(lows, place + stride) <= _key(table), place + stride).otherwise(place)
+        passed = F.get(lows, place + stride - 1) <= _key(table)
+        return F.when(passed, place + stride).otherwise(place)
 
     return F.aggregate(strides, F.lit(0), advance)

@@ -4,6 +4,9 @@ A job must be able to stop at any point. So it writes each table's new files int
 ``TABLE/commit_id=ID``, then publishes one small file ``_commits/VERSION.json`` that lists what now
 counts. Reading a table is a plain scan of the listed files, and none is overwritten or deleted.
 
+A change costs what it changes. New rows go to new files, and a stored file is copied only if it
+holds a row that has to go.
+
 One job at a time should write to a ledger. A second one fails at its commit and can be rerun.
 """
 
@@ -12,25 +15,28 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from chemledger.scaling.joins import splittable
-from chemledger.schemas import Table
+from chemledger.scaling.joins import is_small, splittable
+from chemledger.schemas import CALCULATIONS, Table, with_text_ids
 from chemledger.session import configure, empty_frame, materialize
-from chemledger.sources.filesystem import FileSystem, literal_path
-from chemledger.sources.key_ranges import Part, describe_ranges, range_writer, ranges_near
+from chemledger.sources import key_ranges
+from chemledger.sources.filesystem import FileSystem, literal_path, path_of_uri
+from chemledger.sources.key_ranges import Part
 
 log = logging.getLogger(__name__)
 
-_PARALLEL_WRITES = 6
+_PARALLEL_STEPS = 16
+_ORIGIN = "copied_from"
 
 
 class ConcurrentCommit(RuntimeError):
@@ -39,7 +45,7 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class _Stored:
-    """Where a table's rows are: adopted Parquet, if any, and the parts that commits wrote."""
+    """Where a table's rows are: adopted Parquet not yet looked into, and the known parts."""
 
     table: Table
     adopted: tuple[str, ...] = ()
@@ -52,7 +58,10 @@ class _Stored:
 
 
 class Ledger:
-    """The tables under ``root`` as of one commit: the newest at opening, or its own last."""
+    """The tables under ``root`` as of one commit: the newest at opening, or its own last.
+
+    ``id_type`` is the type that job ids have in them, ``bigint`` or ``string``; new tables get it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
@@ -61,10 +70,12 @@ class Ledger:
         self.version = self._newest_version()
         self._tables: dict[str, _Stored] = {}
         self.marks: dict[str, int] = {}
+        self.id_type = "bigint"
         if self.version:
             state = json.loads(self._files.read_text(self._version_file(self.version)))
             self._tables = {name: _Stored.from_dict(e) for name, e in state["tables"].items()}
             self.marks = state["marks"]
+            self.id_type = state.get("id_type") or self._stored(CALCULATIONS).table.types["id"]
             self._release_outboxes()
 
     @property
@@ -79,23 +90,24 @@ class Ledger:
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         """The table's current rows; none if it does not exist.
 
-        ``near`` has one column of values of the first key. Ranges without any are then left out.
+        ``near`` has one column of values of the first key. The rows with those values are then
+        read, and as few others as the layout allows.
         """
         stored = self._stored(table)
-        if near is not None:
-            parts = ranges_near(stored.table, stored.parts, near.toDF(table.key[0]))
-            stored = replace(stored, parts=tuple(parts))
-        return self._read(stored)
+        if near is None or not stored.parts:
+            return self._read(stored)
+        parts, wanted = key_ranges.look_up(stored.table, stored.parts, near.toDF(table.key[0]))
+        return self._read(replace(stored, parts=tuple(parts))).where(wanted)
 
     def paths(self, table: Table) -> list[str]:
         """The folders and files in which other tools find exactly the table's rows."""
         stored = self._stored(table)
-        return [*stored.adopted, *(f"{self._folder(table)}/{part.path}" for part in stored.parts)]
+        return [*stored.adopted, *(self._path(table, part) for part in stored.parts)]
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Gathers changes and publishes them together, unless the block or a write fails."""
-        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
+        with ThreadPoolExecutor(_PARALLEL_STEPS) as pool:
             commit = Commit(self, pool)
             yield commit
         changed = {name: change.result() for name, change in commit.changes.items()}
@@ -104,15 +116,29 @@ class Ledger:
             self._release_outboxes()
             log.info("Version %d of %s changes %s", self.version, self.root, ", ".join(changed))
 
+    def join_small_files(self) -> None:
+        """Joins the small files that have piled up in keyed tables. No full file is read."""
+        with self.commit() as commit:
+            for stored in self._tables.values():
+                if stored.table.key and (small := key_ranges.small_files(stored.parts)):
+                    staying = replace(stored, parts=tuple(set(stored.parts) - set(small)))
+                    commit._write(staying, self._scan(stored.table, small))
+
     def compact(self) -> None:
-        """Rewrites as one folder each Parquet table that appends have left in several."""
+        """Sorts anew each keyed table that has lost its order, and joins the folders of others."""
         with self.commit() as commit:
-            for table in self.tables.values():
-                if table.format == "parquet" and not table.key and len(self.paths(table)) > 1:
+            for stored in self._tables.values():
+                table = stored.table
+                if table.key:
+                    scattered = not key_ranges.in_order(stored.parts)
+                else:
+                    scattered = table.format == "parquet" and len(self.paths(table)) > 1
+                if scattered:
                     commit.replace(table, self.read(table))
 
     def _publish(self, tables: dict[str, _Stored], marks: dict[str, int]) -> None:
-        state = {"tables": {name: asdict(s) for name, s in tables.items()}, "marks": marks}
+        listed = {name: asdict(stored) for name, stored in tables.items()}
+        state = {"tables": listed, "marks": marks, "id_type": self.id_type}
         if not self._files.publish_text(self._version_file(self.version + 1), json.dumps(state)):
             raise ConcurrentCommit(f"{self.root} changed since version {self.version} was read")
         self.version, self._tables, self.marks = self.version + 1, tables, marks
@@ -121,32 +147,48 @@ class Ledger:
         """Moves published drafts into sight; opening a ledger finishes this after a stop."""
         for stored in self._tables.values():
             if stored.table.outbox and stored.parts:
-                newest = stored.parts[-1].path
-                draft = f"{self._folder(stored.table, draft=True)}/{newest}"
+                draft = self._path(stored.table, stored.parts[-1], draft=True)
                 if self._files.exists(draft):
-                    self._files.move(draft, f"{self._folder(stored.table)}/{newest}")
+                    self._files.move(draft, self._path(stored.table, stored.parts[-1]))
 
     def _stored(self, table: Table) -> _Stored:
-        return self._tables.get(table.name, _Stored(table))
+        stored = self._tables.get(table.name)
+        if stored is None:
+            return self._blank(table)
+        if table.key and not stored.table.key:
+            # The table has been given a key since it was written, so its folders count as adopted.
+            folders = (self._path(table, part) for part in stored.parts)
+            return _Stored(replace(stored.table, key=table.key), (*stored.adopted, *folders))
+        return stored
+
+    def _blank(self, table: Table) -> _Stored:
+        return _Stored(with_text_ids(table) if self.id_type == "string" else table)
 
     def _read(self, stored: _Stored) -> DataFrame:
-        rows = self._scan(stored.table, stored.parts)
         if not stored.adopted:
-            return rows
+            return self._scan(stored.table, stored.parts)
         reader = self.spark.read.schema(stored.table.schema)
-        return rows.union(reader.parquet(*map(literal_path, stored.adopted)))
+        if any("/commit_id=" in path for path in stored.adopted):
+            reader = reader.option("recursiveFileLookup", True)
+        adopted = reader.parquet(*map(literal_path, stored.adopted)).select(*stored.table.types)
+        return adopted.union(self._scan(stored.table, stored.parts)) if stored.parts else adopted
 
-    def _scan(self, table: Table, parts: Sequence[Part], draft: bool = False) -> DataFrame:
+    def _scan(self, table: Table, parts: Collection[Part], draft: bool = False) -> DataFrame:
         if not parts:
             return empty_frame(self.spark, table.schema)
-        folder = self._folder(table, draft)
-        paths = [literal_path(f"{folder}/{part.path}") for part in parts]
-        scan = self.spark.read.load(paths, table.format, table.schema, basePath=folder)
+        paths = [literal_path(self._path(table, part, draft)) for part in parts]
+        if table.key:
+            return self.spark.read.load(paths, table.format, table.schema, recursiveFileLookup=True)
+        base = self._folder(table, draft)
+        scan = self.spark.read.load(paths, table.format, table.schema, basePath=base)
         return scan.drop(*(name for name in scan.columns if name not in table.types))
 
     def _folder(self, table: Table, draft: bool = False) -> str:
         return f"{self.root}/{'_drafts/' if draft else ''}{quote(table.name, safe='')}"
 
+    def _path(self, table: Table, part: Part, draft: bool = False) -> str:
+        return part.path if ":/" in part.path else f"{self._folder(table, draft)}/{part.path}"
+
     def _version_file(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
 
@@ -170,19 +212,16 @@ class Commit:
         self.changes: dict[str, Future[_Stored]] = {}
         self._pool = pool
         self._version = ledger.version + 1
-        self._own = Part(f"commit_id={self._version:010d}-{uuid.uuid4().hex[:12]}")
-        self._added: dict[str, DataFrame] = {}
+        self._own = self._new_folder()
+        self._added: dict[str, Future[DataFrame]] = {}
 
     def create(self, table: Table) -> None:
         """Makes the table exist, empty, if it does not yet."""
         if not self.ledger.has(table):
-            self._start(table, _Stored, table)
+            self._start(table, self.ledger._blank, table)
 
     def adopt(self, table: Table, *paths: str) -> None:
-        """Makes existing Parquet data the table's rows. It is never changed.
-
-        The first change of a keyed table copies it into ranges.
-        """
+        """Makes existing Parquet data the table's rows. Its files are never changed."""
         if self.ledger.paths(table):
             raise ValueError(f"{table.name} has rows already under {self.ledger.root}")
         qualified = tuple(FileSystem(self.ledger.spark, path).qualified(path) for path in paths)
@@ -190,87 +229,136 @@ class Commit:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Makes ``rows``, even none, the table's only rows."""
-        self._write(_Stored(table), rows)
+        self._write(self.ledger._blank(table), rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Adds rows to the table."""
+        """Adds rows to the table as new files."""
         self._write(self.ledger._stored(table), rows)
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Adds rows in place of all earlier rows with their keys.
 
         ``keys``, if given, lists the keys to replace instead, so a key can also lose all its rows.
+        Only the files that hold such a key are copied, without it; all others stay in place.
         """
 
-        def outdated(added: DataFrame) -> DataFrame:
-            return added.select(*table.key) if keys is None else keys.toDF(*table.key)
+        def outdated() -> DataFrame:
+            return self.written(table).select(*table.key) if keys is None else keys.toDF(*table.key)
 
         self._write(self.ledger._stored(table), rows, outdated)
 
     def written(self, table: Table) -> DataFrame:
         """Waits for the rows that this commit adds to a table, to build on them."""
-        self.changes[table.name].result()
-        if table.key:
-            return self._added[table.name]
+        if table.name in self._added:
+            return self._added[table.name].result()
+        table = self.changes[table.name].result().table
         is_draft = table.outbox and self.ledger.version < self._version
         return self.ledger._scan(table, [self._own], is_draft)
 
-    def rewritten(self, table: Table) -> tuple[list[str], DataFrame]:
-        """Waits for a keyed table: the ranges that it loses, and all rows of its new ranges."""
-        before, after = self.ledger._stored(table), self.changes[table.name].result()
-        lost, new = set(before.parts) - set(after.parts), set(after.parts) - set(before.parts)
-        return [part.path for part in lost], self.ledger._scan(after.table, sorted(new))
+    def files_since(self, table: Table, seen: Collection[str]) -> tuple[list[str], DataFrame]:
+        """Waits for a keyed table: the ``seen`` URIs that it lacks, and its other files' rows."""
+        after, uris = self.changes[table.name].result(), {path_of_uri(uri): uri for uri in seen}
+        files = {self.ledger._path(table, part): part for part in after.parts}
+        unseen = [part for path, part in files.items() if path not in uris]
+        return [uris[path] for path in uris.keys() - files], self.ledger._scan(after.table, unseen)
 
     def read(self, table: Table) -> DataFrame:
         """Waits for this commit's rows of a table and reads the table as it is going to be."""
         return self.ledger._read(self.changes[table.name].result())
 
+    def _submit(self, step: Callable, *arguments) -> Future:
+        """A step may wait for earlier ones only: the pool starts them in order."""
+        return self._pool.submit(inheritable_thread_target(self.ledger.spark)(step), *arguments)
+
     def _start(self, table: Table, change: Callable[..., _Stored], *arguments) -> None:
         if table.name in self.changes:
             raise ValueError(f"{table.name} is changed twice in one commit")
-        in_thread = inheritable_thread_target(self.ledger.spark)(change)
-        self.changes[table.name] = self._pool.submit(in_thread, *arguments)
+        self.changes[table.name] = self._submit(change, *arguments)
 
-    def _write(self, stored: _Stored, rows: DataFrame, *options) -> None:
+    def _write(
+        self, stored: _Stored, rows: DataFrame, outdated: Callable[[], DataFrame] | None = None
+    ) -> None:
         table = stored.table
         if set(rows.columns) != set(table.types):
             raise ValueError(f"{table.name} does not have the columns {rows.columns}")
-        self._start(table, self._merge if table.key else self._add_folder, stored, rows, *options)
+        if not table.key:
+            self._start(table, self._add_folder, stored, rows)
+            return
+        added = self._added[table.name] = self._submit(materialize, _typed(table, rows))
+        staying = self._submit(self._staying_files, stored, outdated)
+
+        def both() -> _Stored:
+            files = [*self._add_files(stored, added.result()), *staying.result()]
+            return _Stored(table, parts=tuple(sorted(files, key=lambda f: (f.low, f.high))))
+
+        self._start(table, both)
+
+    def _new_folder(self) -> Part:
+        return Part(f"commit_id={self._version:010d}-{uuid.uuid4().hex[:12]}")
 
     def _add_folder(self, stored: _Stored, rows: DataFrame) -> _Stored:
         table = stored.table
-        folder = f"{self.ledger._folder(table, draft=table.outbox)}/{self._own.path}"
+        folder = self.ledger._path(table, self._own, draft=table.outbox)
         writer = rows.write.partitionBy(*table.partition_by)
         writer.save(folder, table.format, ignoreNullFields=False)
         return replace(stored, parts=(*stored.parts, self._own))
 
-    def _merge(
-        self,
-        stored: _Stored,
-        rows: DataFrame,
-        outdated: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> _Stored:
-        table = stored.table
-        merged = self._added[table.name] = materialize(_typed(table, rows))
-        n_rows, touched = merged.count(), set()
-        if stored.adopted or stored.parts:
-            keys = merged.select(*table.key)
-            gone = _typed(table, outdated(merged)) if outdated else keys.limit(0)
-            if not n_rows and gone.isEmpty():
-                return stored
-            touched = set(ranges_near(table, stored.parts, keys.union(gone)))
-            earlier = self.ledger._read(replace(stored, parts=tuple(sorted(touched))))
-            n_rows += earlier.count() if stored.adopted else sum(part.rows for part in touched)
-            staying = earlier.join(splittable(gone, table.key[0]), list(table.key), "left_anti")
-            merged = merged.unionByName(staying)
-        elif not n_rows:
-            return stored
-        writer = range_writer(table, merged, n_rows, stored.parts, touched)
-        folder = f"{self.ledger._folder(table)}/{self._own.path}"
-        writer.save(folder, table.format, ignoreNullFields=False)
-        new = describe_ranges(table, self.ledger._scan(table, [self._own]))
-        ranges = [*(part for part in stored.parts if part not in touched), *new]
-        return _Stored(table, parts=tuple(sorted(ranges, key=lambda part: (part.low, part.high))))
+    def _add_files(self, stored: _Stored, rows: DataFrame) -> list[Part]:
+        if not (n_rows := rows.count()):
+            return []
+        size = key_ranges.rows_per_file(stored.parts, n_rows)
+        return self._save(stored.table, key_ranges.range_writer(stored.table, rows, n_rows, size))
+
+    def _staying_files(
+        self, stored: _Stored, outdated: Callable[[], DataFrame] | None
+    ) -> list[Part]:
+        files = [*stored.parts, *self._adopted_files(stored)]
+        if not (files and outdated):
+            return files
+        return self._without(stored.table, files, materialize(_typed(stored.table, outdated())))
+
+    def _adopted_files(self, stored: _Stored) -> list[Part]:
+        """Finds the ranges of adopted files. Those that leave a column to their path are copied."""
+        if not stored.adopted:
+            return []
+        rows = self.ledger._read(replace(stored, parts=()))
+        if any(f"/{name}=" in uri for uri in rows.inputFiles() for name in stored.table.types):
+            return self._add_files(stored, rows)
+        return self._describe(stored.table, rows)
+
+    def _without(self, table: Table, files: Sequence[Part], keys: DataFrame) -> list[Part]:
+        """The files, with a copy that lacks the keys in place of each that holds one."""
+        near, wanted = key_ranges.look_up(table, files, keys)
+        if not near:
+            return list(files)
+        few = is_small(keys)
+        keys = F.broadcast(keys) if few else splittable(keys.distinct(), table.key[0])
+        scan = partial(self.ledger._scan, table)
+        candidates = scan(near).select(*table.key, "_metadata.file_path").where(wanted)
+        holders = candidates.join(keys, list(table.key), "left_semi").select("file_path")
+        paths = {path_of_uri(uri) for (uri,) in holders.distinct().collect()}
+        touched = {file for file in near if self.ledger._path(table, file) in paths}
+        if len(touched) != len(paths):
+            raise RuntimeError(f"Spark names the files of {table.name} otherwise than the ledger")
+        if not touched:
+            return list(files)
+        rows = scan(sorted(touched)).withColumn(_ORIGIN, F.xxhash64("_metadata.file_path"))
+        rest = rows.join(keys, list(table.key), "left_anti").select(*rows.columns)
+        rest = rest if few else rest.hint("rebalance", _ORIGIN)
+        writer = key_ranges.copy_writer(table, rest, _ORIGIN, max(file.rows for file in touched))
+        return [*(file for file in files if file not in touched), *self._save(table, writer)]
+
+    def _save(self, table: Table, writer: DataFrameWriter) -> list[Part]:
+        folder = self._new_folder()
+        writer.save(self.ledger._path(table, folder), table.format, ignoreNullFields=False)
+        return self._describe(table, self.ledger._scan(table, [folder]))
+
+    def _describe(self, table: Table, scan: DataFrame) -> list[Part]:
+        inside = f"{self.ledger._folder(table)}/"
+        return [
+            file._replace(path=path_of_uri(file.path).removeprefix(inside))
+            for file in key_ranges.describe_files(table, scan)
+        ]
 
 
 def _typed(table: Table, rows: DataFrame) -> DataFrame:

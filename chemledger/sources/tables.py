@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chemledger.schemas import CALCULATIONS, PROPERTIES, Table
+from chemledger.schemas import CALCULATIONS, PROPERTIES, Table, with_text_ids
 from chemledger.session import new_folder
 from chemledger.sources.files import file_stream
 from chemledger.sources.filesystem import literal_path
@@ -33,6 +33,13 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def read_service_log(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Scans receipts or responses, whose job ids are integers or text as their files have them."""
+    if dict(spark.read.parquet(path).dtypes).get("job_id") == "string":
+        table = with_text_ids(table)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -53,15 +60,13 @@ def open_tables(ledger: Ledger, create: bool = False) -> tuple[DataFrame, DataFr
     return ledger.read(CALCULATIONS), ledger.read(PROPERTIES)
 
 
-def id_type(ledger: Ledger) -> str:
-    """The type of the store's job ids: ``bigint``, or ``string`` if it was built with text ids."""
-    return ledger.tables.get(CALCULATIONS.name, CALCULATIONS).types["id"]
-
-
 def adopt_tables(spark: SparkSession, root: str, data_dir: str, *tables: Table) -> None:
     """Lets the ledger at ``root`` continue from existing tables without copying them."""
-    source = Ledger(spark, data_dir)
-    with Ledger(spark, root).commit() as commit:
+    source, target = Ledger(spark, data_dir), Ledger(spark, root)
+    if target.tables and target.id_type != source.id_type:
+        raise ValueError(f"{source.root} and {target.root} have different kinds of job ids")
+    target.id_type = source.id_type
+    with target.commit() as commit:
         for table in tables:
             if source.has(table):
                 commit.adopt(source.tables[table.name], *source.paths(table))

@@ -6,36 +6,28 @@ of a much-polled job to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chemledger.functions.documents import member, string_of
 from chemledger.functions.numbers import is_finite
-from chemledger.functions.status import COMPLETED, is_completed
+from chemledger.functions.status import COMPLETED, ERROR, FAILED, is_completed
 from chemledger.functions.times import seconds_between
-from chemledger.operators.polling import (
-    first_terminal,
-    may_mention,
-    terminal_responses,
-    with_status,
-)
+from chemledger.operators.polling import may_mention, terminal_responses, with_status
 from chemledger.operators.results import extract_properties
 from chemledger.operators.statistics import named
 from chemledger.scaling.joins import broadcast_if_small, matching, splittable
-from chemledger.schemas import Table
-from chemledger.session import materialize
+from chemledger.schemas import Table, with_text_ids
+from chemledger.session import empty_frame, materialize
 from chemledger.sources.ledger import Commit, Ledger
-from chemledger.streaming.runner import start
+from chemledger.streaming.runner import checkpoint_of, start
 
 FINISHED_JOBS = Table(
     "finished_jobs",
     "job_id bigint, status string, seq bigint, polled_at timestamp_ntz, polls_before bigint",
     key=("job_id",),
 )
-WAITING_JOBS = Table(
-    "waiting_jobs", "job_id bigint, last_seq bigint, polls bigint", key=("job_id",)
-)
 SCREEN_HITS = Table(
     "screen_hits",
     "job_id bigint, seq bigint, smiles string, band_gap double, is_new_molecule boolean",
@@ -49,34 +41,91 @@ TURNAROUNDS = Table(
     key=("job_id",),
 )
 
+_JOB_STATES = "job_states"
+_ENDINGS = [COMPLETED, FAILED, ERROR]
+_SEQ_PER_MILLISECOND = 4000
+
 
-def stream_job_states(responses: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def stream_job_states(
+    responses: DataFrame, root: str, every: str | None = None, disorder: int = 10_000_000
+) -> StreamingQuery:
     """Appends each job to ``FINISHED_JOBS`` once, at its first terminal response.
 
-    Responses must arrive in ``seq`` order, apart from repeats. So a waiting job needs only its
-    number of polls and its last ``seq``: anything up to that has been counted.
+    A job's number of polls and its ending are keyed state in Spark's state store, so a batch writes
+    only the state of its own jobs and their endings. Tasks reduce their polls first, and the state
+    of a much-polled job gets one row from each.
+
+    A job's responses must arrive in ``seq`` order, apart from repeats. Those of different jobs may
+    overtake each other by ``disorder`` numbers; a poll that is later still counts as a repeat.
     """
+    has_text_ids = dict(responses.dtypes)["job_id"] == "string"
+    table = with_text_ids(FINISHED_JOBS) if has_text_ids else FINISHED_JOBS
+    ended = _job_states(responses, disorder).where("status IS NOT NULL")
 
     def handle(commit: Commit, batch: DataFrame) -> None:
-        polled = batch.select("job_id")
-        finished = matching(commit.ledger.read(FINISHED_JOBS, near=polled), polled, "job_id")
-        waiting = commit.ledger.read(WAITING_JOBS, near=polled)
-        endings = broadcast_if_small(first_terminal(batch, "polled_at"))
-        jobs = materialize(
-            batch.select("job_id", "seq")
-            .join(splittable(finished, "job_id"), "job_id", "left_anti")
-            .join(splittable(waiting, "job_id"), "job_id", "left")
-            .join(endings.selectExpr("job_id", "seq AS end_seq"), "job_id", "left")
-            .where("(last_seq IS NULL OR seq > last_seq) AND (end_seq IS NULL OR seq <= end_seq)")
-            .groupBy("job_id", "polls", F.expr("end_seq IS NOT NULL").alias("ended"))
-            .agg(F.max("seq").alias("last_seq"), F.count_distinct("seq").alias("new_polls"))
-            .selectExpr("job_id", "ended", "last_seq", "coalesce(polls, 0) + new_polls AS polls")
+        batch.persist()
+        try:
+            endings = batch.where("status IS NOT NULL")
+            announced = commit.ledger.read(table, near=endings.select("job_id"))
+            fresh = endings.join(matching(announced, endings, "job_id"), "job_id", "left_anti")
+            commit.append(table, _with_polls_before(broadcast_if_small(fresh), batch))
+            commit.written(table)
+        finally:
+            batch.unpersist()
+
+    both = ended.unionByName(responses.select("job_id", "seq"), allowMissingColumns=True)
+    return start(both, root, _JOB_STATES, handle, every, output_mode="update")
+
+
+def waiting_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """(job_id, polls) for the jobs that ``stream_job_states`` has seen and that have not ended.
+
+    Spark's reader of state cannot open a root with spaces or other characters that a URI escapes.
+    """
+    if _JOB_STATES not in Ledger(spark, root).marks:
+        return empty_frame(spark, "job_id bigint, polls bigint")
+    states = spark.read.format("statestore").load(checkpoint_of(spark, root, _JOB_STATES))
+    return states.where("value.min IS NULL").selectExpr("key.job_id", "value.count AS polls")
+
+
+def _job_states(responses: DataFrame, disorder: int) -> DataFrame:
+    """Each job's number of distinct polls so far and its ending, as a streaming aggregate.
+
+    A watermark needs a time, so ``seq`` poses as one. Single polls are then remembered only within
+    ``disorder`` of the newest. Endings need no such memory and are never dropped.
+    """
+    clock = F.timestamp_micros(F.shiftright("seq", 2) + (2**61 + 1)).alias("clock")
+    polls = (
+        responses.select("job_id", "seq", clock)
+        .withWatermark("clock", f"{disorder // _SEQ_PER_MILLISECOND + 1} milliseconds")
+        .dropDuplicates(["seq", "clock"])
+        .selectExpr("job_id", "true AS is_poll")
+    )
+    # A status as a number keeps the aggregate in a hash table; as text it would need a sort.
+    code = F.array_position(F.lit(_ENDINGS), F.col("status")).cast("int").alias("code")
+    endings = terminal_responses(responses).select("job_id", "seq", code, "polled_at")
+    return (
+        polls.unionByName(endings, allowMissingColumns=True)
+        .groupBy("job_id")
+        .agg(
+            F.count("is_poll").alias("polls"),
+            F.min("seq").alias("seq"),
+            F.element_at(F.lit(_ENDINGS), F.min_by("code", "seq")).alias("status"),
+            F.min_by("polled_at", "seq").alias("polled_at"),
         )
-        counts = jobs.selectExpr("job_id", "polls - 1 AS polls_before")
-        commit.append(FINISHED_JOBS, endings.join(counts, "job_id"))
-        commit.upsert(WAITING_JOBS, jobs.where("NOT ended").drop("ended"), jobs.select("job_id"))
+    )
 
-    return start(responses, root, "job_states", handle, every)
+
+def _with_polls_before(endings: DataFrame, batch: DataFrame) -> DataFrame:
+    """The state also counts a job's polls from its ending on, which are all in this very batch."""
+    return (
+        batch.selectExpr("job_id", "seq AS later")
+        .join(endings, "job_id")
+        .where("later >= seq")
+        .groupBy(*endings.columns)
+        .agg(F.expr("greatest(polls - count(DISTINCT later), 0) AS polls_before"))
+        .drop("polls")
+    )
 
 
 def stream_screen_hits(

@@ -20,7 +20,6 @@ from chemledger.operators.polling import terminal_responses, with_status
 from chemledger.operators.results import extract_properties
 from chemledger.schemas import Table
 from chemledger.session import materialize
-from chemledger.sources.key_ranges import part_path
 from chemledger.sources.ledger import Commit
 from chemledger.streaming.runner import add_counts, start
 
@@ -82,8 +81,8 @@ def stream_property_stats(
 ) -> StreamingQuery:
     """Keeps in ``LIVE_STATS`` the statistics of every job's latest terminal response.
 
-    A minimum cannot be taken back, so statistics are kept for each range of jobs, and a batch works
-    them out anew for just the ranges that it changes.
+    A minimum cannot be taken back, so statistics are kept for each file of values, and a batch
+    works them out for just the files that are new.
     """
     latest = (
         terminal_responses(responses).groupBy("job_id").agg(F.max_by("body", "seq").alias("body"))
@@ -94,9 +93,11 @@ def stream_property_stats(
         documents = materialize(documents.select("job_id", "doc.properties"))
         values = extract_properties(documents, ["job_id"]).drop("units", "is_bare")
         commit.upsert(LIVE_VALUES, values, keys=documents.select("job_id"))
-        outdated, rewritten = commit.rewritten(LIVE_VALUES)
-        standing = commit.ledger.read(RANGE_STATS).where(~F.col("part").isin(outdated))
-        commit.replace(RANGE_STATS, standing.union(_range_stats(rewritten)))
+        stats = commit.ledger.read(RANGE_STATS)
+        measured = [uri for (uri,) in stats.select("part").distinct().collect()]
+        outdated, unmeasured = commit.files_since(LIVE_VALUES, measured)
+        standing = stats.where(~F.col("part").isin(outdated))
+        commit.replace(RANGE_STATS, standing.union(_range_stats(unmeasured)))
         commit.replace(LIVE_STATS, _total_stats(commit.written(RANGE_STATS)))
 
     return start(latest, root, "property_stats", handle, every, output_mode="update")
@@ -104,7 +105,7 @@ def stream_property_stats(
 
 def _range_stats(values: DataFrame) -> DataFrame:
     located = values.select(
-        part_path().alias("part"), "property_name", finite("property_value").alias("value")
+        F.input_file_name().alias("part"), "property_name", finite("property_value").alias("value")
     )
     measures = (measure("value") for measure in (F.count, F.min, F.max, F.sum))
     return located.groupBy("part", "property_name").agg(F.count("*"), *measures)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No result waits for a watermark, so a batch without input would have nothing to write.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -47,6 +49,7 @@ def start(
         with ledger.commit() as commit:
             handle(commit, rows)
             commit.marks[name] = batch_no
+        ledger.join_small_files()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
@@ -55,11 +58,16 @@ def start(
     with ExitStack() as scope:
         for key, value in defaults.items():
             scope.enter_context(setting(spark, key, spark.conf.get(key, None) or value))
-        return writer.start(checkpointLocation=f"{Ledger(spark, root).root}/_streams/{name}")
+        return writer.start(checkpointLocation=checkpoint_of(spark, root, name))
+
+
+def checkpoint_of(spark: SparkSession, root: str, name: str) -> str:
+    """The folder in which Spark keeps a stream's offsets and state."""
+    return f"{Ledger(spark, root).root}/_streams/{name}"
 
 
 def add_counts(commit: Commit, table: Table, increments: DataFrame) -> None:
-    """Adds a batch's counts to a table of running counts, reading only the ranges it touches."""
+    """Adds a batch's counts to a table of running counts, reading only the files it touches."""
     counters = [name for name in increments.columns if name not in table.key]
     increments = materialize(increments)
     earlier = commit.ledger.read(table, near=increments.select(table.key[0]))

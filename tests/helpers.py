@@ -140,3 +140,11 @@ def assert_matches_sql(result, folder: str, statement: str) -> None:
         cursor = connection.execute(statement)
         assert result.columns == [column[0] for column in cursor.description]
         assert_rows(result, cursor.fetchall(), tolerance=1e-7)
+
+
+def rows_scanned(rows) -> int:
+    """Runs a DataFrame without a shuffle, and tells how many rows its scans took from files."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (leaves.apply(n).metrics() for n in range(leaves.size()))
+    return sum(of_leaf.apply("numOutputRows").value() for of_leaf in metrics)

@@ -9,7 +9,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from chemledger.functions.times import parse_time
-from chemledger.operators import polling, queue, results
+from chemledger.operators import polling, results
+from chemledger.operators.queue_files import QueueFiles
 from chemledger.schemas import RESPONSES, RESULT_FILES
 from tests.helpers import INF, NAN, assert_rows, at, document, frame
 
@@ -162,6 +163,7 @@ def test_queue_file_entries(spark):
     files = [(f"{i}/pending_jobs.json", at(0), content) for i, content in enumerate(contents)]
     files = frame(spark, RESULT_FILES, files)
     ids = ["5", "6", "-7", "123456789012345678901234567890", None, None, None, "", None, None, "5"]
-    assert_rows(queue.queue_file_entries(files).drop("path"), enumerate(ids))
+    queues = QueueFiles.among(files)
+    assert_rows(queues.entries.drop("path"), enumerate(ids))
     corrupt = [(f"{i}/pending_jobs.json",) for i in range(1, 8)]
-    assert_rows(queue.corrupt_queue_files(files), corrupt)
+    assert_rows(queues.faults("string").where("reason = 'corrupt_queue'").select("source"), corrupt)

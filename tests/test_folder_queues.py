@@ -95,7 +95,7 @@ def test_recovered_jobs_are_polled_and_not_recovered_again(spark, root, folder):
         ledger.read(folder_queues.REPAIRED_QUEUES).select(file_name("folder"), "pos", "job_id"),
         [(name, *entry) for name, jobs in repaired.items() for entry in enumerate(jobs)],
     )
-    saved = ledger.read(folder_queues.EARLIER_QUEUE_FILES).select("content")
+    saved = ledger.read(folder_queues.SAVED_QUEUE_FILES).selectExpr("string(content)")
     assert_rows(saved, [(QUEUE,), (CUT_OFF,)])
 
     folder_queues.collect_folder_queues(spark, root, folder, answers(spark, 2, 8))
@@ -107,5 +107,34 @@ def test_recovered_jobs_are_polled_and_not_recovered_again(spark, root, folder):
 def test_a_queue_file_that_changed_since_it_was_read_is_left_alone(spark, folder):
     emptied = [(f"file:{folder}/x/pending_jobs.json", at(0))]
     schema = "path string, modified_at timestamp_ntz, pos int, job_id string"
-    assert write_queue_files(frame(spark, schema, emptied)) == 0
+    skipped = write_queue_files(frame(spark, schema, emptied))
+    assert_rows(skipped, [(emptied[0][0], "changed_meanwhile")])
     assert queues(folder) == {"x": QUEUE, "é+1": CUT_OFF}
+
+
+def test_a_skipped_queue_file_is_reported_and_polled_again(spark, root, folder, monkeypatch):
+    def after_a_submitter(entries):
+        write_file(folder / "x/pending_jobs.json", '["9", "6", "5"]', 2)
+        return write_queue_files(entries)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(folder_queues, "write_queue_files", after_a_submitter)
+        outcomes = folder_queues.collect_folder_queues(spark, root, folder / "x", answers(spark, 9))
+    assert_rows(outcomes.select("new_pos").distinct(), [(None,)])
+    assert_rows(quarantined(spark, root), [("x", None, "changed_meanwhile"), *UNUSABLE])
+    folder_queues.collect_folder_queues(spark, root, folder / "x", answers(spark, 9))
+    assert queues(folder)["x"] == '["6", "5"]' and quarantined(spark, root).isEmpty()
+
+
+def test_checks_continue_from_the_written_store_and_queue_files(spark, root, folder, caplog):
+    def check(*finished):
+        return folder_queues.check_result_folders(spark, root, folder, answers(spark, *finished))
+
+    (folder / "_lost/pending_jobs.json").symlink_to("nowhere")
+    assert check() is None and "No store" in caplog.text
+    faults = [("é+1", None, "corrupt_queue"), ("_lost", None, "missing_file"), *UNUSABLE]
+    assert_rows(quarantined(spark, root), faults)
+    assert_rows(check(9, 5), [(1, 4, 1, 1, 0, 0, 1, [9], "gap")])
+    write_file(folder / "new/pending_jobs.json", '["5", 6]', 2)
+    assert_rows(check(9, 5, 6), [(2, 2, 3, 3, 0, 0, 3, [5, 6, 9], "gap")])
+    assert_rows(check(9, 5, 6), [(0, 2, 3, 3, 0, 0, 3, [5, 6, 9], "gap")])

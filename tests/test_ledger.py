@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from chemledger.schemas import Table
+from chemledger.sources import key_ranges
 from chemledger.sources.filesystem import FileSystem
 from chemledger.sources.ledger import ConcurrentCommit, Ledger
 from chemledger.sources.tables import MissingStore, open_tables
@@ -46,22 +47,62 @@ def test_a_run_of_changes_equals_the_same_changes_to_a_list(
         assert_rows(Ledger(spark, root).read(table), expected)
 
 
-def test_after_fifty_merges_a_read_is_a_scan_and_a_merge_rewrites_one_range(
+def test_after_fifty_merges_a_read_is_a_scan_and_only_updates_copied_a_file(
     spark, root, tiny_key_ranges, no_broadcasts
 ):
     ledger, expected = Ledger(spark, root), dict.fromkeys(range(0, 200, 2), "base")
     with ledger.commit() as commit:
         commit.append(PAIRS, frame(spark, PAIRS, expected.items()))
     for k in random.Random(0).sample(range(-10, 210), 50):
-        before, expected[k] = set(ledger.paths(PAIRS)), "merged"
+        before, is_update, expected[k] = set(ledger.paths(PAIRS)), k in expected, "merged"
         with ledger.commit() as commit:
             commit.upsert(PAIRS, frame(spark, PAIRS, [(k, "merged")]))
-        assert len(before - set(ledger.paths(PAIRS))) == 1
-    assert_rows(ledger.read(PAIRS), expected.items())
+        assert len(before - set(ledger.paths(PAIRS))) == is_update
+        ledger.join_small_files()
     assert 5 <= len(ledger.paths(PAIRS)) <= 14
     assert not re.search("Join|Exchange", plan_of(ledger.read(PAIRS)))
+    ledger.compact()
+    assert_rows(ledger.read(PAIRS), expected.items())
     nearby = ledger.read(PAIRS, near=spark.range(100, 101))
     assert len(nearby.inputFiles()) == nearby.where("k = 100").count() == 1
+    compacted = ledger.version
+    ledger.compact()
+    assert ledger.version == compacted
+
+
+def test_a_lookup_of_many_keys_finds_them_in_overlapping_files(spark, root, monkeypatch):
+    monkeypatch.setattr(key_ranges, "LOOKUP_KEYS", 2)
+    ledger = Ledger(spark, root)
+    for keys in ([0, 50, 90], [10, 20], [15, 40], [60, 70]):
+        with ledger.commit() as commit:
+            commit.append(PAIRS, frame(spark, PAIRS, [(k, "v") for k in keys]))
+    sought = frame(spark, "k bigint", [(-5,), (40,), (50,), (99,), (None,)])
+    nearby = ledger.read(PAIRS, near=sought)
+    assert_rows(nearby.select("k"), [(0,), (15,), (40,), (50,), (90,)])
+
+
+@pytest.mark.parametrize("layout, n_left", [([], 2), (["v"], 0)], ids=["flat", "by_column"])
+def test_adopted_files_stay_in_place_unless_they_must_go(spark, root, tmp_path, layout, n_left):
+    given = spark.range(0, 30, 1, 3).selectExpr("id AS k", "concat('v', id % 2) AS v")
+    given.write.partitionBy(*layout).parquet(str(tmp_path / "given #1 100%"))
+    ledger = Ledger(spark, root)
+    with ledger.commit() as commit:
+        commit.adopt(PAIRS, str(tmp_path / "given #1 100%"))
+    with ledger.commit() as commit:
+        commit.upsert(PAIRS, frame(spark, PAIRS, [(12, "new"), (99, "new")]))
+    assert sum("given #1" in path for path in ledger.paths(PAIRS)) == n_left
+    expected = [*given.where("k != 12").collect(), (12, "new"), (99, "new")]
+    assert_rows(Ledger(spark, root).read(PAIRS), expected)
+
+
+def test_a_table_can_be_given_a_key_later(spark, root):
+    ledger = Ledger(spark, root)
+    for k in (1, 2):
+        with ledger.commit() as commit:
+            commit.append(replace(PAIRS, key=()), frame(spark, PAIRS, [(k, "old")]))
+    with ledger.commit() as commit:
+        commit.upsert(PAIRS, frame(spark, PAIRS, [(2, "new")]))
+    assert_rows(ledger.read(PAIRS, near=spark.range(3)), [(1, "old"), (2, "new")])
 
 
 def test_compacting_joins_the_folders_of_appends(spark, root):

@@ -40,6 +40,7 @@ from tests.helpers import (
     document,
     write_file,
     write_parquet,
+    written_files,
 )
 
 PIECES = 4
@@ -85,15 +86,31 @@ def replay(spark, root, tmp_path, monkeypatch):
     return run
 
 
-def test_job_states(replay, root, odd_dir):
+def test_job_states(spark, replay, tmp_path, odd_dir):
+    root = str(tmp_path / "states")
     feeds = {RESPONSES: in_seq_order_with_late_repeats()}
-    ledger = replay(lambda responses: jobs.stream_job_states(responses, root), feeds)
+    replay(lambda responses: jobs.stream_job_states(responses, root), feeds)
+    ledger = Ledger(spark, root)
     assert_matches_sql(ledger.read(jobs.FINISHED_JOBS), odd_dir, streams.STREAM_JOB_STATES_SQL)
-    known = ledger.read(jobs.WAITING_JOBS).select("job_id")
+    known = jobs.waiting_jobs(spark, root).select("job_id")
     known = known.union(ledger.read(jobs.FINISHED_JOBS).select("job_id"))
     assert_rows(known, {(row[1],) for row in odd_campaign.RESPONSES})
 
 
+def test_job_states_count_repeats_once_long_after_they_are_forgotten(replay, root):
+    waiting, far = document(status="RUNNING"), 10**12
+    polls = [(-far, 1, waiting), (0, 2, waiting), (0, 2, waiting)]
+    polls += [(far, 1, waiting), (far + 9, 3, waiting), (-far, 1, waiting)]
+    polls += [(far + 5, 2, waiting), (2 * far, 3, None), (2 * far + 1, 3, waiting)]
+    polls += [(-far, 1, waiting), (2 * far, 3, None), (2**63 - 1, 1, document())]
+    feeds = {RESPONSES: [(seq, job, at(0), body) for seq, job, body in polls]}
+    ledger = replay(lambda responses: jobs.stream_job_states(responses, root, disorder=10), feeds)
+    finished = ledger.read(jobs.FINISHED_JOBS).select("job_id", "status", "polls_before")
+    assert_rows(finished, [(1, "COMPLETED", 2), (3, "ERROR", 1)])
+    assert list(ledger.tables) == ["finished_jobs"]
+    assert len(written_files(Path(root) / "finished_jobs")) == 2
+
+
 def test_screen_hits(spark, replay, root, odd_dir):
     stored, feeds = read_table(spark, odd_dir, CALCULATIONS), in_seq_order_with_late_repeats()
     ledger = replay(lambda rows: jobs.stream_screen_hits(rows, root, stored), {RESPONSES: feeds})
@@ -229,6 +246,6 @@ def test_a_small_batch_reads_little_of_a_long_history(
 
     monkeypatch.setattr(Ledger, "_scan", noting)
     arrive("news", range(500, 502))
-    assert 0 < sum(part.rows for part in read) <= 60
+    assert read and sum(part.rows for part in read) <= 60
     if stream == "property_stats":
         assert_rows(Ledger(spark, root).read(monitors.LIVE_STATS), [("band_gap", 502, 3, 3, 3)])
