@@ -4,18 +4,22 @@ A window network learns to predict hidden tokens from both sides. A document's s
 over all its tokens, of the log probability of the token given its neighbours (Salazar et al.,
 "Masked Language Model Scoring", 2020).
 
-Every document takes part in training: tasks run gradient steps on their own partitions, and Spark
-averages their weights after each pass. The network tells the most frequent tokens apart and has
-one id for the rest. That id's probability is divided among them by their counts in the whole
-corpus, which stay in a table of any size, so no token is lost to a fixed vocabulary.
+The vocabulary is every token of the corpus, and stays a table of any size. Texts are tokenized
+once, in blocks, and only each block's distinct tokens are joined to that table.
+
+Every document takes part in training. Documents are dealt by hash into lots, and lots into the
+shards of each pass. A task runs gradient steps over a shard in a fixed order, and Spark averages
+the shards' weights after each pass. So the model does not depend on how the corpus is stored.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,111 +30,117 @@ from pyspark.sql import functions as F
 from chemledger.llm.batches import (
     ASCII_SPACE,
     Batches,
-    Tokens,
     byte_classes,
-    chunks,
+    expand_ranges,
     hash_strings,
     list_array,
-    map_texts,
-    struct_array,
     tokenize,
 )
-from chemledger.llm.corpus import document_key, keyed, settle
-from chemledger.llm.window_network import WindowNetwork
+from chemledger.llm.corpus import document_key, settle, whole_text
+from chemledger.llm.window_network import Paths, RankTree, WindowNetwork
+from chemledger.scaling.groups import spread_by
+from chemledger.scaling.ranges import row_numbers
+from chemledger.session import configure
 
-# Ids before those of the frequent tokens: beyond the ends of a text, and any other token.
-EDGE, RARE, FIRST_TOKEN = range(3)
+# About this much text makes a lot, and this many lots are learnt one after the other as a shard.
+LOT_BYTES = 2 << 20
+LOTS_PER_SHARD = 8
 
 _WORDS_AND_MARKS = byte_classes(ASCII_SPACE, string.punctuation)
-_TOKENS_PER_STEP = 1024
-_TOKENS_SCORED_AT_ONCE = 2048
+_BLOCK_BYTES = 3 << 20
+_DOCUMENT_BYTES = 32
+_TOKENS_AT_ONCE = 1024
 _LEARNING_RATE = 0.2
-_WEIGHTS_PER_BLOCK = 256
-_UPDATE_SCHEMA = "block bigint, targets bigint, change array<float>"
+_WEIGHTS_PER_SLICE = 1024
+_UPDATE_SCHEMA = "slice bigint, targets bigint, change array<float>"
 
 
 @dataclass(frozen=True)
 class Predictor:
-    """What tasks hold of a model: the frequent tokens, and the network with its weights."""
+    """What tasks hold of a model. It works on blocks, each a batch of one row.
+
+    A block has its ``doc_ids`` and their ``n_tokens``, the ``ranks`` of its distinct tokens, and as
+    ``codes`` the place of every token among those.
+    """
 
-    frequent: pa.Array
+    tree: RankTree
     network: WindowNetwork
     weights: np.ndarray
 
-    def predict(self, texts: pa.Array) -> pa.Array:
-        """Each text's number of tokens, the log probability of their ids, and its rare tokens."""
-        tokens, ids, places = self._encode(texts)
-        logs = np.zeros(len(places))
-        for start in range(0, len(places), _TOKENS_SCORED_AT_ONCE):
-            part = slice(start, start + _TOKENS_SCORED_AT_ONCE)
-            logs[part] = self.network.log_probabilities(self.weights, ids, places[part])
-        rare = np.flatnonzero(ids[places] == RARE)
-        of_each_text = np.searchsorted(rare, tokens.offsets).astype(np.int32)
-        return struct_array(
-            n_tokens=tokens.counts,
-            of_ids=np.bincount(tokens.owners, logs, len(texts)).astype(float),
-            rare=pa.ListArray.from_arrays(of_each_text, _hashes(tokens)[tokens.codes[rare]]),
-        )
+    def score(self, batches: Batches) -> Batches:
+        """Each document's id, its number of tokens and their summed log probability."""
+        for block in _rows(batches):
+            counts = block["n_tokens"][0].values.to_numpy()
+            owners = np.repeat(np.arange(len(counts)), counts)
+            examples = self._examples(block, np.arange(len(owners)))
+            logs = [self.network.log_probabilities(self.weights, *some) for some in examples]
+            totals = np.bincount(owners, np.concatenate([[], *logs]), len(counts)).astype(float)
+            columns = [block["doc_ids"][0].values, counts, totals]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", "log_likelihood"])
 
     def learn(self, mask_rate: float, batches: Batches) -> Batches:
-        """Runs Adagrad over one partition and gives the change of the weights, block by block."""
-        random = np.random.default_rng(0)
-        weights, squares, targets = self.weights.copy(), np.ones_like(self.weights), 0
-        for chunk in _text_chunks(batches):
-            _, ids, places = self._encode(chunk)
-            masked = random.permutation(places[random.random(len(places)) < mask_rate])
-            for start in range(0, len(masked), _TOKENS_PER_STEP):
-                at = masked[start : start + _TOKENS_PER_STEP]
-                gradient = self.network.gradient(weights, ids, at)
-                squares += gradient * gradient
-                weights += _LEARNING_RATE * gradient / np.sqrt(squares)
-            targets += len(masked)
-        if targets:
-            cuts = range(_WEIGHTS_PER_BLOCK, len(weights), _WEIGHTS_PER_BLOCK)
-            changes = np.split(weights - self.weights, cuts)
-            yield _updates(range(len(changes)), [targets] * len(changes), changes)
-
-    def _encode(self, texts: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray]:
-        """The ids of all texts in a row with edges between them, and the places of the tokens."""
-        tokens, radius = _tokens(texts), self.network.radius
-        ranks = pc.index_in(tokens.distinct, self.frequent).fill_null(RARE - FIRST_TOKEN)
-        places = np.arange(len(tokens.codes)) + radius * (tokens.owners + 1)
-        ids = np.full(len(places) + radius * (len(texts) + 1), EDGE)
-        ids[places] = ranks.to_numpy()[tokens.codes] + FIRST_TOKEN
-        return tokens, ids, places
+        """Runs Adagrad over each shard, and gives the change of the weights slice by slice."""
+        for _, blocks in groupby(_rows(batches), lambda block: block["shard"][0]):
+            weights, squares, n_targets = self.weights.copy(), np.ones_like(self.weights), 0
+            for number, block in enumerate(blocks):
+                random = np.random.default_rng([block["lot"][0].as_py(), number])
+                drawn = random.random(block["n_tokens"][0].values.to_numpy().sum()) < mask_rate
+                masked = random.permutation(np.flatnonzero(drawn))
+                for context, paths in self._examples(block, masked):
+                    rows, slopes = self.network.gradient(weights, context, paths)
+                    squares[rows] = summed = squares.take(rows, 0) + slopes * slopes
+                    weights[rows] += _LEARNING_RATE * slopes / np.sqrt(summed)
+                n_targets += len(masked)
+            if n_targets:
+                cuts = range(_WEIGHTS_PER_SLICE, weights.size, _WEIGHTS_PER_SLICE)
+                changes = np.split((weights - self.weights).ravel(), cuts)
+                yield _updates(range(len(changes)), [n_targets] * len(changes), changes)
+
+    def _examples(self, block: pa.RecordBatch, targets: np.ndarray) -> Iterator[tuple]:
+        """The contexts and paths of some of a block's tokens. Rank 0 lies beyond a text's ends."""
+        ranks, counts = (block[name][0].values.to_numpy() for name in ("ranks", "n_tokens"))
+        codes = np.frombuffer(block["codes"][0].as_buffer(), np.min_scalar_type(len(ranks)))
+        radius = self.network.radius
+        places = np.arange(len(codes)) + radius * np.repeat(np.arange(1, len(counts) + 1), counts)
+        rows = self.network.rows(ranks)
+        line = np.zeros(len(codes) + radius * (len(counts) + 1), rows.dtype)
+        line[places] = rows[codes]
+
+        needed = np.flatnonzero(np.bincount(codes[targets]))
+        known = self.tree.paths(ranks[needed])
+        lengths = np.bincount(needed[known.leaves], minlength=len(ranks))
+        starts, forks = np.cumsum(lengths) - lengths, self.network.rows(known.forks)
+        for start in range(0, len(targets), _TOKENS_AT_ONCE):
+            some = targets[start : start + _TOKENS_AT_ONCE]
+            steps, leaves = expand_ranges(starts[codes[some]], lengths[codes[some]])
+            context = line[places[some, None] + np.r_[-radius:0, 1 : radius + 1]]
+            yield context, Paths(leaves, *(a.take(steps) for a in (forks, known.turns, known.odds)))
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A predictor, the (hash, n) ``counts`` of all tokens, and the summed count of rare ones."""
+    """A predictor, its ``vocabulary`` (hash, rank), and the blocks of the ``corpus`` it learnt."""
 
     predictor: Predictor
-    counts: DataFrame
-    n_rare: int
+    vocabulary: DataFrame
+    corpus: DataFrame
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """(doc_id, n_tokens, log_likelihood, perplexity) for every row.
+    def score(self, docs: DataFrame | None = None) -> DataFrame:
+        """(doc_id, n_tokens, log_likelihood, perplexity) for every row, by default of the corpus.
 
         Tokens are words, with A to Z lower-cased, and runs of ASCII punctuation; one that training
         never met counts as seen once. A null, empty or blank text has no tokens, log likelihood 0
         and a null perplexity. Repeated rows each get their result, null ids are kept, other
         columns are ignored, and the work is linear in the length of a text.
         """
-        fields = "n_tokens bigint, of_ids double, rare array<bigint>"
-        prediction = map_texts(F.col("text"), self.predictor.predict, fields).alias("prediction")
-        predicted = settle(keyed(docs).select("key", prediction).select("key", "prediction.*"))
-        rare = predicted.select("key", F.explode("rare").alias("hash"))
-        # A mean, unlike a sum, is the same however often a row is repeated.
-        mean = F.avg(F.log(F.coalesce("n", F.lit(1)) / (self.n_rare + 1))).alias("mean_share")
-        shares = settle(rare.join(self.counts, "hash", "left").groupBy("key").agg(mean))
-        counted = predicted.withColumn("rare", F.size("rare"))
-        total = F.col("of_ids") + F.coalesce(F.col("mean_share") * F.col("rare"), F.lit(0.0))
-        return counted.join(shares, "key", "left").select(
-            "key.doc_id",
-            "n_tokens",
-            total.alias("log_likelihood"),
-            F.exp(F.try_divide(-total, "n_tokens")).alias("perplexity"),
-        )
+        blocks = self.corpus
+        if docs is not None:
+            blocks = _blocks(_texts(docs).withColumn("lot", F.lit(0)))
+            blocks = _ranked(blocks, self.vocabulary, self.predictor.tree.unseen)
+        id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
+        schema = f"doc_id {id_type}, n_tokens bigint, log_likelihood double"
+        perplexity = F.exp(F.try_divide(-F.col("log_likelihood"), "n_tokens"))
+        return blocks.mapInArrow(self.predictor.score, schema).withColumn("perplexity", perplexity)
 
 
 def train_masked_model(
@@ -139,79 +149,119 @@ def train_masked_model(
     mask_rate: float = 0.15,
     passes: int = 4,
 ) -> MaskedModel:
-    """Trains on all texts, hiding the share ``mask_rate`` of the tokens of each.
+    """Trains on all texts, in ``passes`` parts, hiding the share ``mask_rate`` of their tokens.
 
-    The documents are dealt by hash into ``passes`` parts, which are learnt one after the other.
-    Tokens of equal count become frequent in alphabetical order. The weights depend a little on how
-    the corpus is partitioned. Without any token, all ids are equally likely.
+    Tokens of equal count are ranked by their hash. Null and empty texts teach nothing, long ones
+    are learnt whole, and a repeated row is counted and learnt as often as it occurs. Ids may be
+    null, and other columns are ignored. Without any token, every text has the perplexity 1.
     """
-    model = _unigram_model(docs, network)
-    predictor, part = model.predictor, F.pmod(F.xxhash64(document_key()), F.lit(passes))
+    blocks = _blocks(_dealt(_texts(docs), max(passes, 1)))
+    vocabulary, tree = _vocabulary(blocks)
+    corpus = settle(_ranked(blocks, vocabulary, tree.unseen))
+    predictor = Predictor(tree, network, network.initial_weights())
     for number in range(passes):
-        texts = docs.where(part == number).select("text")
-        updates = texts.mapInArrow(partial(predictor.learn, mask_rate), _UPDATE_SCHEMA)
-        means = updates.repartition("block").mapInArrow(_average, _UPDATE_SCHEMA).toArrow()
+        due = corpus.where(F.col("lot") % passes == number)
+        due = due.withColumn("shard", F.expr(f"lot div {passes * LOTS_PER_SHARD}"))
+        shards = spread_by(due, "shard").sortWithinPartitions("lot", "block")
+        updates = shards.mapInArrow(partial(predictor.learn, mask_rate), _UPDATE_SCHEMA)
+        means = settle(updates.repartition("slice").mapInArrow(_average, _UPDATE_SCHEMA)).toArrow()
         if len(means):
-            change = pc.list_flatten(means.sort_by("block")["change"]).to_numpy()
-            predictor = replace(predictor, weights=predictor.weights + change)
-    return replace(model, predictor=predictor)
-
-
-def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` rows with the highest ``n``, in order; ties go by ``token``.
-
-    The least count that is admitted is found first, so that every partition sends only its share
-    of the result to the final sort, and not ``limit`` rows of its own.
-    """
-    levels = counts.groupBy("n").count().orderBy(F.desc("n")).limit(limit).toArrow()
-    last = np.searchsorted(np.cumsum(levels["count"].to_numpy()), limit)
-    cut_off = levels["n"][last].as_py() if last < len(levels) else 0
-    return counts.where(F.col("n") >= cut_off).orderBy(F.desc("n"), "token").limit(limit)
-
-
-def _text_chunks(batches: Batches) -> Iterator[pa.Array]:
-    return (chunk for batch in batches for chunk in chunks(batch["text"]))
-
-
-def _tokens(texts: pa.Array) -> Tokens:
-    return tokenize(pc.ascii_lower(texts), _WORDS_AND_MARKS)
-
-
-def _hashes(tokens: Tokens) -> np.ndarray:
-    return hash_strings(tokens.distinct).view(np.int64)
-
-
-def _unigram_model(docs: DataFrame, network: WindowNetwork) -> MaskedModel:
-    by_chunk = docs.select("text").mapInArrow(_count_tokens, "token string, hash bigint, n bigint")
-    counts = settle(by_chunk.groupBy("token", "hash").agg(F.sum("n").alias("n")))
-    (n_tokens,) = counts.agg(F.sum("n")).first()
-    top = most_frequent(counts, network.n_ids - FIRST_TOKEN).toArrow()
-    by_id = np.zeros(network.n_ids, np.int64)
-    by_id[FIRST_TOKEN : FIRST_TOKEN + len(top)] = top["n"].to_numpy()
-    by_id[RARE] = (n_tokens or 0) - by_id.sum()
-    frequent = top["token"].combine_chunks().cast(pa.large_string())
-    predictor = Predictor(frequent, network, network.initial_weights(by_id))
-    return MaskedModel(predictor, counts.select("hash", "n"), int(by_id[RARE]))
-
-
-def _count_tokens(batches: Batches) -> Batches:
-    for tokens in map(_tokens, _text_chunks(batches)):
-        columns = [tokens.distinct.cast(pa.string()), _hashes(tokens), np.bincount(tokens.codes)]
-        yield pa.record_batch(columns, ["token", "hash", "n"])
+            change = pc.list_flatten(means.sort_by("slice")["change"]).to_numpy()
+            weights = predictor.weights + change.reshape(predictor.weights.shape)
+            predictor = replace(predictor, weights=weights)
+    return MaskedModel(predictor, vocabulary, corpus)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    configure(docs.sparkSession)
+    return docs.select("doc_id", whole_text().alias("text"))
+
+
+def _dealt(texts: DataFrame, min_lots: int) -> DataFrame:
+    """Adds each text's ``lot``, and brings each lot together in an order of its own."""
+    (n_bytes,) = texts.agg(F.sum(F.octet_length("text").cast("bigint") + _DOCUMENT_BYTES)).first()
+    n_lots = max(math.ceil((n_bytes or 0) / LOT_BYTES), min_lots)
+    drawn = texts.withColumn("draw", F.xxhash64(document_key()))
+    lots = spread_by(drawn.withColumn("lot", F.pmod("draw", F.lit(n_lots))), "lot")
+    return lots.sortWithinPartitions("lot", "draw").drop("draw")
+
+
+def _blocks(texts: DataFrame) -> DataFrame:
+    """Numbered blocks, which have the ``hashes`` of their distinct tokens and their ``uses``."""
+    schema = (
+        f"lot bigint, codes binary, doc_ids array<{texts.dtypes[0][1]}>, n_tokens array<bigint>, "
+        "hashes array<bigint>, uses array<int>"
+    )
+    blocks = texts.mapInArrow(lambda batches: map(_tokenized, _runs(batches)), schema)
+    return settle(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _vocabulary(blocks: DataFrame) -> tuple[DataFrame, RankTree]:
+    """The tree takes a row for each different count, and n tokens have under sqrt(2n) of those."""
+    uses = blocks.select(F.inline(F.arrays_zip("hashes", "uses"))).toDF("hash", "n")
+    counts = settle(uses.groupBy("hash").agg((-F.sum("n")).alias("minus_n")))
+    levels = counts.groupBy("minus_n").count().toArrow().sort_by("minus_n")
+    tree = RankTree.of(-levels["minus_n"].to_numpy(), levels["count"].to_numpy())
+    return settle(row_numbers(counts, [], ["minus_n", "hash"], "rank").drop("minus_n")), tree
+
+
+def _ranked(blocks: DataFrame, vocabulary: DataFrame, unseen: int) -> DataFrame:
+    """Replaces each block's hashes by ``ranks``, which is ``unseen`` for an unknown token."""
+    rank = F.struct("code", F.coalesce("rank", F.lit(unseen)).alias("rank"))
+    ranks = (
+        blocks.select("block", F.posexplode("hashes").alias("code", "hash"))
+        .join(vocabulary.hint("merge"), "hash", "left")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(rank))["rank"].alias("ranks"))
+    )
+    ranked = blocks.drop("hashes", "uses").join(ranks.hint("merge"), "block", "left")
+    return ranked.withColumn("ranks", F.coalesce("ranks", F.array()))
+
+
+def _runs(batches: Batches) -> Batches:
+    """Recuts texts at each new lot, and within a large one where its texts alone decide."""
+    held, current, n_bytes = [], None, 0
+    for batch in batches:
+        start, sizes = 0, pc.binary_length(batch["text"]).tolist()
+        for row, (lot, size) in enumerate(zip(batch["lot"].tolist(), sizes)):
+            if n_bytes and (lot != current or n_bytes >= _BLOCK_BYTES):
+                yield pa.concat_batches([*held, batch.slice(start, row - start)])
+                held, start, n_bytes = [], row, 0
+            current, n_bytes = lot, n_bytes + size + _DOCUMENT_BYTES
+        held.append(batch.slice(start))
+    if n_bytes:
+        yield pa.concat_batches(held)
+
+
+def _tokenized(run: pa.RecordBatch) -> pa.RecordBatch:
+    tokens = tokenize(pc.ascii_lower(run["text"].cast(pa.large_string())), _WORDS_AND_MARKS)
+    lists = {
+        "doc_ids": run["doc_id"],
+        "n_tokens": tokens.counts,
+        "hashes": hash_strings(tokens.distinct).view(np.int64),
+        "uses": np.bincount(tokens.codes).astype(np.int32),
+    }
+    codes = tokens.codes.astype(np.min_scalar_type(len(tokens.distinct)))
+    columns = {name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in lists.items()}
+    return pa.record_batch({"lot": [run["lot"][0].as_py()], "codes": [codes.tobytes()], **columns})
+
+
+def _rows(batches: Batches) -> Batches:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
 def _average(batches: Batches) -> Batches:
-    """Weighs each task's change by its targets, holding just one running sum for each block."""
+    """Weighs each shard's change by its targets, holding just one running sum for each slice."""
     sums, totals = {}, {}
     for batch in batches:
         changes = batch["change"].to_numpy(zero_copy_only=False)
-        for block, n, change in zip(batch["block"].tolist(), batch["targets"].tolist(), changes):
-            sums[block] = sums.get(block, 0) + n * change.astype(np.float64)
-            totals[block] = totals.get(block, 0) + n
+        for part, n, change in zip(batch["slice"].tolist(), batch["targets"].tolist(), changes):
+            sums[part] = sums.get(part, 0) + n * change.astype(np.float64)
+            totals[part] = totals.get(part, 0) + n
     if sums:
-        yield _updates(sums, totals.values(), [sums[block] / totals[block] for block in sums])
+        yield _updates(sums, totals.values(), [sums[part] / totals[part] for part in sums])
 
 
-def _updates(blocks: Iterable[int], targets: Iterable[int], changes: list) -> pa.RecordBatch:
-    columns = [list(blocks), list(targets), list_array(changes, np.float32)]
-    return pa.record_batch(columns, ["block", "targets", "change"])
+def _updates(slices: Iterable[int], targets: Iterable[int], changes: list) -> pa.RecordBatch:
+    columns = [list(slices), list(targets), list_array(changes, np.float32)]
+    return pa.record_batch(columns, ["slice", "targets", "change"])

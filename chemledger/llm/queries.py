@@ -112,9 +112,7 @@ def quality_model(docs: DataFrame, data_dir: str) -> RuleEnsemble:
 
 def likelihood_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How typical each document is of the corpus, by a masked model trained on all of it."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    scored = train_masked_model(docs).score(docs)
-    return scored.select("doc_id", "n_tokens", "log_likelihood", "perplexity")
+    return train_masked_model(read_corpus_table(spark, data_dir, "documents")).score()
 
 
 def boilerplate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,86 +1,138 @@
 """A small network that predicts a hidden token from the tokens on both sides of it.
 
-The neighbours' embeddings pass through one tanh layer. The output is a hierarchical softmax over a
-balanced binary tree of token ids (Morin and Bengio, 2005), so a probability is exactly normalised
-and costs one logistic unit for each bit of the id.
+The neighbours' embeddings pass through one tanh layer. The output is a hierarchical softmax (Morin
+and Bengio, 2005) over a tree in which every token of the corpus has a leaf of its own. At each fork
+the odds start from the counts below it, and the context shifts them. So a probability is exactly
+normalised, and the rarest token is predicted from its neighbours like the most frequent.
+
+Tokens are known by their rank in frequency. The weights have a fixed size however many there are:
+frequent tokens and their forks have vectors to themselves, and the others share theirs by hash.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+from chemledger.llm.batches import expand_ranges, scramble
+
+
+class Paths(NamedTuple):
+    """The forks on the way to some leaves, leaf after leaf.
+
+    A fork is named by the first rank on its right. Its turn is 1 to the right and -1 to the left,
+    and its odds are the logarithm of the count on its right over that on its left.
+    """
+
+    leaves: np.ndarray
+    forks: np.ndarray
+    turns: np.ndarray
+    odds: np.ndarray
+
+
+@dataclass(frozen=True)
+class RankTree:
+    """A tree over the ranks from 1 on, which picks a rank's number of bits and then its bits.
+
+    So frequent tokens have short paths. ``totals[i]`` is the summed count of the ranks below
+    ``edges[i]``, and all ranks between two edges have one count.
+    """
+
+    edges: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray, n_tokens: np.ndarray) -> RankTree:
+        """From how many tokens have each count, in falling order. One more leaf is ``unseen``."""
+        counts, n_tokens = np.append(counts, 1), np.append(n_tokens, 1)
+        return cls(np.cumsum(np.append(1, n_tokens)), np.cumsum(np.append(0, counts * n_tokens)))
+
+    @property
+    def unseen(self) -> int:
+        """The last rank, which stands for any token that the corpus lacks."""
+        return int(self.edges[-1]) - 1
+
+    def paths(self, ranks: np.ndarray) -> Paths:
+        """The ways to these ranks. A fork with nothing on its right is left out."""
+        levels = np.frexp(ranks)[1] - 1
+        n_forks = levels + (self.unseen.bit_length() - 1).bit_length()
+        steps, leaves = expand_ranges(np.zeros_like(n_forks), n_forks)
+        in_level = steps < levels[leaves]
+        bits = np.where(in_level, steps, steps - levels[leaves])
+        above = np.where(in_level, ranks[leaves], levels[leaves]) >> bits
+        bounds = (above & ~1) + np.arange(3)[:, None] << bits
+        bounds = np.where(in_level, bounds, 1 << np.minimum(bounds, 62))
+        left, right = np.diff(np.interp(bounds, self.edges, self.totals), axis=0)
+        real = bounds[1] <= self.unseen
+        turns, odds = (above[real] & 1) * 2 - 1, np.log(right[real] / left[real])
+        return Paths(leaves[real], bounds[1, real], np.float32(turns), np.float32(odds))
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The network's shape. Its weights are one flat array, which makes them easy to average."""
+    """The network's shape. Its weights are rows: embeddings, fork vectors and the hidden layer.
 
-    id_bits: int = 13
+    A ``context`` has the ``rows`` of each token's neighbours, and its ``paths`` those of its forks.
+    """
+
+    n_rows: int = 1 << 15
     radius: int = 2
     width: int = 16
 
-    @property
-    def n_ids(self) -> int:
-        """How many different tokens the network tells apart."""
-        return 1 << self.id_bits
-
-    def initial_weights(self, counts: np.ndarray) -> np.ndarray:
-        """Weights with which every token has its smoothed share of ``counts`` in any context."""
-        random = np.random.default_rng(0)
-        below = np.append(np.zeros(self.n_ids), counts + 1 / self.n_ids)
-        for node in range(self.n_ids - 1, -1, -1):
-            below[node] = below[2 * node] + below[2 * node + 1]
-        inputs = 2 * self.radius * self.width
-        parts = (
-            random.normal(0, 0.1, self.n_ids * self.width),
-            random.normal(0, inputs**-0.5, inputs * self.width),
-            np.zeros(self.n_ids * self.width),
-            np.log(below[1::2] / below[::2]),
+    def rows(self, numbers: np.ndarray) -> np.ndarray:
+        """Where the vector of each rank or fork is kept."""
+        own = self.n_rows // 2
+        shared = scramble(numbers.astype(np.uint64)) % np.uint64(self.n_rows - own)
+        rows = np.where(numbers < own, numbers, own + shared.astype(np.int64))
+        return rows.astype(np.min_scalar_type(self.n_rows))
+
+    def initial_weights(self) -> np.ndarray:
+        """Weights with which every token has its share of the counts in any context."""
+        random, inputs = np.random.default_rng(0), 2 * self.radius * self.width
+        layers = (
+            random.normal(0, 0.1, (self.n_rows, self.width)),
+            np.zeros((self.n_rows, self.width)),
+            random.normal(0, inputs**-0.5, (inputs, self.width)),
         )
-        return np.concatenate(parts, dtype=np.float32)
-
-    def log_probabilities(self, weights: np.ndarray, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """log P(ids[at] | its neighbours). No place is nearer than the radius to an end of ids."""
-        *_, hidden = self._read_context(weights, ids, at)
-        *_, margins = self._walk_tree(weights, hidden, ids[at])
-        return (np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))).sum(1)
-
-    def gradient(self, weights: np.ndarray, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The gradient of the summed ``log_probabilities``."""
-        _, mixing, _, _ = self._layers(weights)
-        context, inputs, hidden = self._read_context(weights, ids, at)
-        nodes, turns, vectors, margins = self._walk_tree(weights, hidden, ids[at])
-        errors = turns * (0.5 - 0.5 * np.tanh(margins / 2))
-        into_hidden = np.einsum("nb,nbw->nw", errors, vectors) * (1 - hidden * hidden)
-        parts = (
-            self._sum_by_id(context, into_hidden @ mixing.T),
-            (inputs.T @ into_hidden).ravel(),
-            self._sum_by_id(nodes, errors[:, :, None] * hidden[:, None, :]),
-            np.bincount(nodes.ravel(), errors.ravel(), self.n_ids),
+        return np.concatenate(layers, dtype=np.float32)
+
+    def log_probabilities(
+        self, weights: np.ndarray, context: np.ndarray, paths: Paths
+    ) -> np.ndarray:
+        """log P(token | its neighbours) for each token."""
+        *_, margins = self._forward(weights, context, paths)
+        at_forks = np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
+        return np.bincount(paths.leaves, at_forks, len(context))
+
+    def gradient(
+        self, weights: np.ndarray, context: np.ndarray, paths: Paths
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the weights on which the summed ``log_probabilities`` depend, and how."""
+        mixing = weights[2 * self.n_rows :]
+        inputs, hidden, vectors, margins = self._forward(weights, context, paths)
+        errors = (paths.turns * (0.5 - 0.5 * np.tanh(margins / 2)))[:, None]
+        starts = np.flatnonzero(np.diff(paths.leaves, prepend=-1))
+        into_hidden = np.add.reduceat(errors * vectors, starts) * (1 - hidden * hidden)
+        layers = (
+            _sum_by_row(context.ravel(), (into_hidden @ mixing.T).reshape(-1, self.width)),
+            _sum_by_row(paths.forks, errors * hidden.take(paths.leaves, 0)),
+            (np.arange(len(mixing)), inputs.T @ into_hidden),
         )
-        return np.concatenate(parts, dtype=weights.dtype)
-
-    def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
-        """Views of the embeddings, the hidden layer, and the tree nodes' vectors and biases."""
-        rows = weights[: -self.n_ids].reshape(-1, self.width)
-        return [*np.split(rows, [self.n_ids, -self.n_ids]), weights[-self.n_ids :]]
-
-    def _read_context(self, weights: np.ndarray, ids: np.ndarray, at: np.ndarray) -> tuple:
-        embeddings, mixing, _, _ = self._layers(weights)
-        context = ids[at[:, None] + np.r_[-self.radius : 0, 1 : self.radius + 1]]
-        inputs = embeddings.take(context, 0).reshape(len(at), len(mixing))
-        return context, inputs, np.tanh(inputs @ mixing)
-
-    def _walk_tree(self, weights: np.ndarray, hidden: np.ndarray, targets: np.ndarray) -> tuple:
-        """Node n has the children 2n and 2n + 1; a turn is -1 to the first and 1 to the second."""
-        _, _, node_vectors, biases = self._layers(weights)
-        children = (targets + self.n_ids)[:, None] >> np.arange(self.id_bits)
-        nodes, turns = children >> 1, (children & 1).astype(weights.dtype) * 2 - 1
-        vectors = node_vectors.take(nodes, 0)
-        log_odds = np.einsum("nbw,nw->nb", vectors, hidden) + biases.take(nodes)
-        return nodes, turns, vectors, turns * log_odds
-
-    def _sum_by_id(self, ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        cells = ids.reshape(-1, 1) * self.width + np.arange(self.width)
-        return np.bincount(cells.ravel(), rows.ravel(), self.n_ids * self.width)
+        rows = [rows + layer * self.n_rows for layer, (rows, _) in enumerate(layers)]
+        return np.concatenate(rows), np.concatenate([slopes for _, slopes in layers])
+
+    def _forward(self, weights: np.ndarray, context: np.ndarray, paths: Paths) -> tuple:
+        inputs = weights.take(context, 0).reshape(len(context), -1)
+        hidden = np.tanh(inputs @ weights[2 * self.n_rows :])
+        vectors = weights[self.n_rows :].take(paths.forks, 0)
+        odds = np.einsum("fw,fw->f", vectors, hidden.take(paths.leaves, 0)) + paths.odds
+        return inputs, hidden, vectors, paths.turns * odds
+
+
+def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order].astype(np.int64)
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    return rows[starts], np.add.reduceat(values.take(order, 0), starts)

@@ -2,86 +2,140 @@ from __future__ import annotations
 
 import math
 import random
+import re
+import string
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
-from chemledger.llm.likelihood import EDGE, FIRST_TOKEN, RARE, most_frequent, train_masked_model
+from chemledger.llm import likelihood
+from chemledger.llm.likelihood import train_masked_model
 from chemledger.llm.queries import likelihood_report
-from chemledger.llm.window_network import WindowNetwork
-from tests.helpers import assert_rows, data_dir, frame
-from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
+from chemledger.llm.window_network import RankTree, WindowNetwork
+from tests.helpers import assert_rows, data_dir
+from tests.llm.corpora import LOWER, ODD_ROWS, documents, prose, sample_rows, with_clashing_columns
 
-SMALL = WindowNetwork(id_bits=4, radius=2, width=8)
+SMALL = WindowNetwork(n_rows=16, radius=2, width=8)
+COUNTS = np.array([900, 50, 50, *[7] * 15, *[1] * 20])
+TREE = RankTree.of(np.array([900, 50, 7, 1]), np.array([1, 2, 15, 19]))
+MARKS = re.escape(string.punctuation)
 
 
 def counting(start: int, length: int) -> str:
     return " ".join(f"n{(start + i) % 16}" for i in range(length))
 
 
-@pytest.fixture(scope="module")
-def weights():
-    return np.random.default_rng(0).normal(0, 0.5, len(SMALL.initial_weights(np.ones(16))))
+def tokens_of(text: str | None) -> list[str]:
+    return re.findall(rf"[{MARKS}]+|[^{MARKS} \t-\r]+", (text or "").translate(LOWER))
+
+
+def brute_force(corpus, rows, model) -> list[tuple]:
+    """Counts and ranks the tokens anew, and walks down the tree for one token after the other."""
+    network, weights = model.predictor.network, model.predictor.weights.astype(float)
+    embeddings, vectors, mixing = np.split(weights, [network.n_rows, 2 * network.n_rows])
+    counts = Counter(token for _, text in corpus for token in tokens_of(text))
+    by_hash = sorted(counts, key=lambda token: xxhash.xxh3_64_intdigest(token.encode()) ^ 2**63)
+    in_order = sorted(by_hash, key=lambda token: -counts[token])
+    ranks = {token: rank for rank, token in enumerate(in_order, 1)}
+    below = np.cumsum([0, 0, *(counts[token] for token in in_order), 1])
+    row_of = network.rows(np.arange(len(below)))
+
+    def log_probability(rank: int, neighbours: list[int]) -> float:
+        hidden = np.tanh(embeddings[row_of[neighbours]].ravel() @ mixing)
+        low, high, total = 1, 2**64, 0.0
+        while high - low > 1:
+            fork = math.isqrt(low * high) if high > 2 * low else (low + high) // 2
+            left, right = np.diff([below[min(edge, len(below) - 1)] for edge in (low, fork, high)])
+            if right:
+                right *= math.exp(vectors[row_of[fork]] @ hidden)
+            total += math.log((right if rank >= fork else left) / (left + right))
+            low, high = (fork, high) if rank >= fork else (low, fork)
+        return total
+
+    def scored(text) -> tuple:
+        line = [0, 0, *(ranks.get(token, len(ranks) + 1) for token in tokens_of(text)), 0, 0]
+        windows = [line[at : at + 5] for at in range(len(line) - 4)]
+        total = float(sum(log_probability(window.pop(2), window) for window in windows))
+        return len(windows), total, math.exp(-total / len(windows)) if windows else None
+
+    return [(doc_id, *scored(text)) for doc_id, text in rows]
+
+
+def small_paths(ranks):
+    paths = TREE.paths(ranks)
+    return paths._replace(forks=SMALL.rows(paths.forks))
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    docs = documents(spark, [(i, counting(i, 2000)) for i in range(160)])
-    return train_masked_model(with_clashing_columns(docs), SMALL)
+def weights():
+    return np.random.default_rng(0).normal(0, 0.5, SMALL.initial_weights().shape)
 
 
 def test_probabilities_sum_to_one_and_start_as_the_shares(weights):
-    ids = np.concatenate([[3, 9, hidden, 1, 15] for hidden in range(16)])
-    at, counts = np.arange(2, 80, 5), np.arange(1, 17) * 1e6
-    assert np.exp(SMALL.log_probabilities(weights, ids, at)).sum() == pytest.approx(1)
-    at_first = np.exp(SMALL.log_probabilities(SMALL.initial_weights(counts), ids, at))
-    assert at_first == pytest.approx(counts / counts.sum(), rel=1e-4)
+    context, paths = np.tile([3, 9, 1, 15], (38, 1)), small_paths(np.arange(1, 39))
+    assert np.exp(SMALL.log_probabilities(weights, context, paths)).sum() == pytest.approx(1)
+    at_first = np.exp(SMALL.log_probabilities(SMALL.initial_weights(), context, paths))
+    assert at_first == pytest.approx(COUNTS / COUNTS.sum(), rel=1e-4)
 
 
 def test_the_gradient_equals_finite_differences(weights):
-    ids, at = np.random.default_rng(1).integers(0, 16, 40), np.arange(2, 38)
+    draw = np.random.default_rng(1)
+    context, paths = draw.integers(0, 14, (40, 4)), small_paths(draw.integers(1, 39, 40))
 
     def total(step):
-        return SMALL.log_probabilities(weights + step, ids, at).sum()
-
-    slopes = [(total(step) - total(-step)) / 2e-5 for step in 1e-5 * np.eye(len(weights))]
-    assert SMALL.gradient(weights, ids, at) == pytest.approx(slopes, abs=1e-6)
+        return SMALL.log_probabilities(weights + step.reshape(weights.shape), context, paths).sum()
 
+    slopes = [(total(step) - total(-step)) / 2e-5 for step in 1e-5 * np.eye(weights.size)]
+    rows, found = SMALL.gradient(weights, context, paths)
+    gradient = np.zeros_like(weights)
+    gradient[rows] = found
+    assert gradient.ravel() == pytest.approx(slopes, abs=1e-6)
 
-@pytest.mark.parametrize("limit", [1, 2, 4, 5, 9])
-def test_the_most_frequent_tokens_are_exact_wherever_the_limit_cuts_a_tie(spark, limit):
-    ranked = [("z", 9), ("a", 4), ("b", 4), ("c", 4), ("d", 1), ("e", 1)]
-    counts = frame(spark, "token string, n bigint", ranked[::-1]).repartition(3)
-    assert most_frequent(counts, limit).collect() == ranked[:limit]
 
-
-def test_word_order_is_learnt(spark, model):
-    words = counting(3, 200).split()
+def test_word_order_is_learnt(spark):
+    docs = documents(spark, [(i, counting(i, 2000)) for i in range(160)])
+    model, words = train_masked_model(docs, WindowNetwork(64, 2, 8)), counting(3, 200).split()
     rows = [(1, " ".join(words)), (2, " ".join(random.Random(0).sample(words, 200)))]
     ordered, shuffled = model.score(documents(spark, rows)).orderBy("doc_id").collect()
     assert ordered.perplexity < 3 and shuffled.perplexity > 16
 
 
-def test_a_score_is_the_sum_over_every_token_in_its_own_text(spark, model):
-    known = model.predictor.frequent.to_pylist()
-    assert (len(known), model.n_rare) == (14, 40_000) and "n9" not in known
-    first, second = (known.index(token) + FIRST_TOKEN for token in ("n1", "n2"))
-    ids = np.array([EDGE, EDGE, first, second, RARE, RARE, EDGE, EDGE])
-    total = float(SMALL.log_probabilities(model.predictor.weights, ids, np.arange(2, 6)).sum())
-    total += math.log(1 / 40_001) + math.log(20_000 / 40_001)
-    rows = [*ODD_ROWS, *[(20, "N1 n2?!n9")] * 2, (21, counting(0, 700_000))]
-    scored = model.score(with_clashing_columns(documents(spark, rows, partitions=1)))
-    found = scored.select("doc_id", "n_tokens", "log_likelihood", "perplexity").collect()
-    by_id = {row[0]: row[1:] for row in found}
-    assert len(found) == len(rows) and by_id[21][0] == 700_000
-    assert by_id[1] == by_id[2] == by_id[3] == (0, 0, None)
-    assert by_id[20] == pytest.approx((4, total, math.exp(-total / 4)), rel=1e-4)
+def test_odd_rows_are_learnt_and_every_token_is_scored_in_its_own_text(spark):
+    corpus = [*ODD_ROWS, *[(20, "N1 n2?!n9")] * 2, (21, counting(0, 10**6)), (22, prose(0, 300))]
+    model = train_masked_model(with_clashing_columns(documents(spark, corpus)), SMALL)
+    scored, short = model.score(), [row for row in corpus if row[0] != 21]
+    assert_rows(scored.where("doc_id = 21").select("n_tokens"), [(1_000_000,)])
+    assert_rows(scored.where("NOT doc_id <=> 21"), brute_force(corpus, short, model), 1e-4)
+    others = [*ODD_ROWS, (30, "n1 never-met n3")]
+    found = model.score(with_clashing_columns(documents(spark, others)))
+    assert_rows(found, brute_force(corpus, others, model), 1e-4)
+
+
+def test_rare_words_of_one_count_are_told_apart_by_their_context(spark):
+    network = WindowNetwork(n_rows=256)
+    phrases = ["a ripe quince fell down", "the old tugboat sailed off"]
+    rows = [(i, f"{prose(i, 400, vocabulary=300)} {phrases[i % 2]}") for i in range(400)]
+    model = train_masked_model(documents(spark, rows), network, mask_rate=0.5)
+    swapped = ["a ripe tugboat fell down", "the old quince sailed off"]
+    scores = model.score(documents(spark, list(enumerate(phrases + swapped)))).orderBy("doc_id")
+    fits, other_fits, misfit, other_misfit = (row.log_likelihood for row in scores.collect())
+    assert fits > misfit + 1 and other_fits > other_misfit + 1
+
+
+def test_scores_do_not_depend_on_how_the_corpus_is_stored(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "LOT_BYTES", 20_000)
+    monkeypatch.setattr(likelihood, "LOTS_PER_SHARD", 2)
+    rows = sample_rows("documents", "doc_id", "text", scale="sf0.001")
+    layouts = documents(spark, rows, partitions=1), documents(spark, rows[::-1], partitions=16)
+    assert_rows(*(train_masked_model(docs).score() for docs in layouts), tolerance=1e-6)
 
 
-def test_without_tokens_all_ids_are_equally_likely(spark):
+def test_without_tokens_every_text_is_certain(spark):
     blank = train_masked_model(documents(spark, []), SMALL)
-    assert blank.score(documents(spark, [])).collect() == []
-    assert_rows(blank.score(documents(spark, [(1, "a")])).select("perplexity"), [(16.0,)], 1e-4)
+    assert blank.score().collect() == blank.score(documents(spark, [])).collect() == []
+    assert_rows(blank.score(documents(spark, [(1, "a")])).select("perplexity"), [(1.0,)])
 
 
 def test_context_helps_on_held_out_documents(spark):
@@ -98,5 +152,8 @@ def test_context_helps_on_held_out_documents(spark):
 
 
 def test_the_report_scores_every_document(spark):
-    report = likelihood_report(spark, data_dir("sf0.001")).collect()
-    assert len(report) == 200 and all(row.perplexity > 1 for row in report if row.n_tokens)
+    corpus = sample_rows("documents", "doc_id", "text", scale="sf0.001")
+    report = {row.doc_id: row for row in likelihood_report(spark, data_dir("sf0.001")).collect()}
+    assert len(report) == 200 and all(row.perplexity > 1 for row in report.values() if row.n_tokens)
+    expected = brute_force(corpus, corpus[:30], train_masked_model(documents(spark, corpus)))
+    assert_rows([report[doc_id] for doc_id, _ in corpus[:30]], expected, 1e-4)
