@@ -29,6 +29,7 @@ from chemledger.llm.corpus import broadcast_if_light, document_key, settle, with
 
 UNDETERMINED = "und"
 WHOLE_WORD = 0
+_LETTER = r"\p{L}"
 _NOT_LETTERS = r"[^\p{L}\p{M}]+"
 
 
@@ -82,7 +83,7 @@ class LanguageModel:
         # Words are far from independent, so the evidence counts by the root of their number.
         evidence = gains / np.sqrt(np.maximum(words.counts, 1))[:, None]
         confidence = 1 / np.exp(evidence - evidence.max(1, keepdims=True)).sum(1)
-        has_letter = pc.match_substring_regex(texts, r"\p{L}")
+        has_letter = pc.match_substring_regex(texts, _LETTER)
         best = pa.array(self.languages).take(gains.argmax(1))
         return struct_array(
             lang_pred=pc.if_else(has_letter, best, UNDETERMINED),
@@ -108,16 +109,16 @@ def train_language_model(
     min_frequency: float = 1e-5,
     max_entries: int = 3_000_000,
 ) -> LanguageModel:
-    """Counts words and n-grams in the rows whose ``lang`` and ``text`` are not null.
+    """Counts words and n-grams in the rows that have a ``lang`` and a letter in their ``text``.
 
-    A language with more rows than ``documents_per_language`` is thinned to about that many, by a
-    hash of id and text. Features rarer than ``min_frequency`` in a language are left out. Every
-    task holds the model, so that cut-off is doubled until at most ``max_entries`` pairs of feature
-    and language remain, however many languages there are.
+    A language with more such rows than ``documents_per_language`` is thinned to about that many, by
+    a hash of id and text. Features rarer than ``min_frequency`` in a language are left out. Every
+    task holds the model, so more than ``max_entries`` pairs of feature and language are an error.
     """
     if min_frequency <= 0 or max_entries < 1:
         raise ValueError("A model needs a cut-off above zero and room for an entry")
     rows = labelled.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset=["lang"])
+    rows = rows.where(F.col("text").rlike(_LETTER))
     sizes = broadcast_if_light(rows.groupBy("lang").count(), F.octet_length("lang"))
     drawn = F.pmod(F.xxhash64(document_key()), F.col("count")) < documents_per_language
     sample = rows.join(sizes, "lang").where(drawn).select("lang", "text")
@@ -129,9 +130,12 @@ def train_language_model(
     totals = counts.groupBy("lang", "level").agg(F.sum("n").alias("total"))
     shares = counts.join(broadcast_if_light(totals, F.octet_length("lang")), ["lang", "level"])
     over_cutoff = F.col("n") / F.col("total") / min_frequency
-    while shares.where(over_cutoff >= 1).count() > max_entries:
-        over_cutoff /= 2
     kept = shares.where(over_cutoff >= 1).withColumn("gain", F.log(over_cutoff) + 1)
+    if (n_entries := kept.count()) > max_entries:
+        raise ValueError(
+            f"The model would have {n_entries} entries. Raise max_entries from {max_entries} if "
+            f"the executors have room for them, or else min_frequency from {min_frequency}."
+        )
     table = kept.select("level", "feature", "lang", "gain").toArrow()
     languages = sorted(pc.unique(table["lang"]).to_pylist())
     by_level = (table.filter(pc.field("level") == n) for n in range(max_gram + 1))

@@ -84,12 +84,18 @@ def test_only_large_languages_are_thinned(spark):
     assert 10 < len(model.levels[0].features) < 60
 
 
-def test_the_model_stays_within_its_bound_by_leaving_out_the_rarest_features(spark):
-    rows = [(i, f"{text} " + f"{lang} " * 200, lang) for i, text, lang in TRAINING[:4]]
-    model = train_language_model(frame(spark, LABELLED, rows), min_frequency=0.004, max_entries=100)
-    assert 0 < sum(len(level.gains) for level in model.levels) <= 100
-    found = model.identify(documents(spark, list(enumerate(model.languages))))
-    assert_rows(found.select("text", "lang_pred"), [(lang, lang) for lang in ("de", "en", "es")])
+def test_a_model_beyond_its_bound_is_refused_and_never_cut_down(spark, model):
+    rows, n_entries = frame(spark, LABELLED, TRAINING), sum(len(n.gains) for n in model.levels)
+    assert train_language_model(rows, max_entries=n_entries).languages == model.languages
+    with pytest.raises(ValueError, match=f"would have {n_entries} entries"):
+        train_language_model(rows, max_entries=n_entries - 1)
+
+
+def test_texts_without_letters_do_not_use_up_the_sample_of_their_language(spark):
+    rows = [(i, [None, "", "42"][i % 3], "de") for i in range(3000)]
+    rows += [(-i, f"wort{'e' * i}", "de") for i in range(1, 6)]
+    model = train_language_model(frame(spark, LABELLED, rows), documents_per_language=30)
+    assert model.languages == ["de"] and len(model.levels[0].features) == 5
 
 
 def test_held_out_accuracy_on_the_sample(spark):
