@@ -8,23 +8,43 @@ Processing of String Similarity Join", 2013):
    whose prefix shares too little with all other prefixes together drop out. That is most of them.
 2. The shingles of the remaining sets are counted, and the prefixes under the order "rarest first"
    are indexed. Sets that meet there, early enough for their sizes, are candidates.
-3. Candidates must also share a prefix token under each further hash order. Only then are their
-   whole sets intersected.
+3. Candidates must also share a prefix token under each further hash order. Only the sets that
+   still have a partner then travel whole, to be intersected.
+
+No candidate pair becomes a row. A set resides in one cell, and visits the cells in which it may
+have a partner. Cells are cut into tiles, and a task compares a tile's visitors with its residents.
+So a set moves once a tile however many partners it has there, and a hot token's work is spread out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chemledger.functions.evaluation import with_once
 from chemledger.llm.bloom import sparse_join
 from chemledger.llm.corpus import broadcast_if_light, keyed, settle, unused_name, with_key
 from chemledger.llm.shingles import Similarity
-from chemledger.scaling.components import connected_components
+from chemledger.scaling.components import connected_components, smallest_linked
+from chemledger.scaling.groups import spread_by
 from chemledger.scaling.joins import splittable
+from chemledger.scaling.overlaps import overlaps
+from chemledger.scaling.pairs import VISITOR, Pairs, cut_tiles, run_tiles
 
 _DIGEST = ["digest_high", "digest_low"]
+_MEMBER = ["cell", "node", "size", "component"]
+# A component with more sets than this gets cells of its own, which its members need not visit.
+_LARGE_COMPONENT = 64
+# A token is salted once its sets times its cells come to more than this.
+_VISITS_PER_TASK = 1 << 20
+# So many shingles make a set count as one more member of its tile.
+_SHINGLES_PER_MEMBER = 1000
+_PAIRS_PER_CHUNK = 64
 
 
 def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -73,7 +93,10 @@ def similar_pairs(
     """
     members, sets = _comparable_sets(docs, similarity)
     postings = _rarest_first_postings(sets, similarity).withColumn("component", F.col("node"))
-    links = _verified(_pairs_across_components(postings), sets, similarity)
+    meetings, schema = _meetings_across_components(postings), "a bigint, b bigint, jaccard double"
+    links = _compared(meetings, sets, similarity, _every_link, schema)
+    for side in "ab":
+        links = links.join(sets.select("node", "key").toDF(side, f"{side}_key"), side)
     pairs = links.select(
         F.least("a_key", "b_key")["doc_id"].alias("first_id"),
         F.greatest("a_key", "b_key")["doc_id"].alias("second_id"),
@@ -153,16 +176,20 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Comparing each token's sets with one pivot connects nearly everything in linear work. All
     candidates that still lie in different components are then compared too, so no link is missed.
     """
+
+    def bridges_of(meetings: DataFrame) -> DataFrame:
+        return settle(_compared(meetings, sets, similarity, _bridges, "a bigint, b bigint"))
+
     postings = _rarest_first_postings(sets, similarity)
-    links = _verified(_pairs_with_pivots(postings), sets, similarity).select("a", "b")
-    components = connected_components(settle(links))
+    components = connected_components(bridges_of(_meetings_with_pivots(postings)))
 
     labelled = _with_components(postings, broadcast_if_light(components))
     divided = labelled.groupBy("token").agg(F.expr("min(component) < max(component) AS divided"))
     open_tokens = broadcast_if_light(divided.where("divided").select("token"))
     unsettled = settle(labelled.join(open_tokens, "token", "left_semi"))
-    bridges = _verified(_pairs_across_components(unsettled), sets, similarity)
-    bridges = settle(bridges.select("a", "b"))
+    if unsettled.isEmpty():
+        return components
+    bridges = bridges_of(_meetings_across_components(unsettled))
     return components if bridges.isEmpty() else connected_components(components.union(bridges))
 
 
@@ -175,46 +202,119 @@ def _within_reach() -> Column:
     return F.expr("a.size <= b.reach AND b.size <= a.reach")
 
 
-def _pairs_with_pivots(postings: DataFrame) -> DataFrame:
-    """Pairs each posting with its token's most typical set, which has the fewest rarer tokens."""
+def _meetings_with_pivots(postings: DataFrame) -> DataFrame:
+    """Sends each posting's set to its token's most typical: that with the fewest rarer tokens."""
     typical = F.struct((F.col("reach") / F.col("size")).alias("earliness"), "node", "size", "reach")
     pivots = postings.where("reach >= size").groupBy("token").agg(F.max(typical).alias("b"))
     joined = postings.alias("a").join(splittable(pivots, "token"), "token")
+    both = "stack(2, a.node, a.size, true, b.node, b.size, false) AS (node, size, visits)"
     pairs = joined.where(_within_reach()).where("a.node != b.node")
-    return pairs.selectExpr("a.node AS a", "b.node AS b").distinct()
+    ends = pairs.selectExpr("b.node AS cell", both)
+    return ends.select("cell", "node", "size", "node", "visits").toDF(*_MEMBER, VISITOR).distinct()
 
 
-def _pairs_across_components(postings: DataFrame) -> DataFrame:
-    """All candidate pairs (a, b) whose sets lie in different components; b is the smaller set.
+def _meetings_across_components(postings: DataFrame) -> DataFrame:
+    """Lets the larger set of every candidate pair in two components visit the smaller one's cell.
 
-    A set first meets each component's best case, so it passes over a large one in a single step.
+    A set's cell goes by its hottest token, which like sets tend to agree on. Under a token, a set
+    meets just the best case of each cell, so it passes over many in one step.
     """
     smaller = postings.where("reach >= size")
-    best_cases = smaller.groupBy("token", "component").agg(
-        F.min("size").alias("size"), F.max("reach").alias("reach")
+    heat = splittable(smaller.groupBy("token").count(), "token")
+    hottest = F.expr("max(struct(count, token)).token AS home")
+    homes = settle(smaller.join(heat, "token").groupBy("node", "component").agg(hottest))
+    large = homes.groupBy("component").count().where(F.col("count") > _LARGE_COMPONENT)
+    cell = F.xxhash64("home", F.when(F.isnotnull("count"), F.col("component"))).alias("cell")
+    cells = homes.join(splittable(large, "component"), "component", "left").select("node", cell)
+    hosts = settle(smaller.join(cells, "node"))
+    best_cases = hosts.groupBy("token", "cell").agg(
+        F.min("size").alias("size"),
+        F.max("reach").alias("reach"),
+        F.expr("if(min(component) = max(component), min(component), NULL) AS component"),
     )
-    promising = (
-        postings.alias("a")
-        .join(best_cases.alias("b"), "token")
-        .where(_within_reach() & F.expr("a.component != b.component AND b.size <= a.size"))
-        .select("token", "b.component", "a.node", "a.size", "a.reach")
+    foreign = F.expr("b.size <= a.size AND a.component IS DISTINCT FROM b.component")
+    visits = _join_on_token(postings, settle(best_cases)).where(_within_reach() & foreign)
+    visitors = visits.select("b.cell", "a.node", "a.size", "a.component", F.lit(True))
+    return hosts.select(*_MEMBER, F.lit(False).alias(VISITOR)).union(visitors).distinct()
+
+
+def _join_on_token(postings: DataFrame, cells: DataFrame) -> DataFrame:
+    """Joins them as ``a`` and ``b``. Tokens are salted by their output, which Spark cannot see."""
+    both = postings.selectExpr("token", "true AS is_set").union(cells.selectExpr("token", "false"))
+    n_salts = F.expr(f"ceil(count_if(is_set) / {_VISITS_PER_TASK} * count_if(NOT is_set))")
+    hot = broadcast_if_light(both.groupBy("token").agg(n_salts.alias("salts")).where("salts > 1"))
+    a, b = (side.join(hot, "token", "left").fillna({"salts": 1}) for side in (postings, cells))
+    a = spread_by(a.withColumn("salt", F.expr("pmod(xxhash64(node), salts)")), "token", "salt")
+    b = spread_by(b.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")), "token", "salt")
+    return a.alias("a").join(b.alias("b").hint("merge"), ["token", "salt"])
+
+
+def _compared(
+    meetings: DataFrame, sets: DataFrame, similarity: Similarity, report: Callable, schema: str
+) -> DataFrame:
+    """Tiles the meetings, screens them on prefixes alone, and lets ``report`` verify the rest."""
+
+    def run(tiles: DataFrame, column: str, kernel: Callable, result: str) -> DataFrame:
+        needed = broadcast_if_light(tiles.select("node").distinct())
+        loads = spread_by(sets.join(needed, "node", "left_semi").select("node", column), "node")
+        filled = spread_by(tiles, "node").join(loads.hint("merge"), "node")
+        task = partial(kernel, similarity)
+        return run_tiles(filled, ["cell"], "node", task, result, _PAIRS_PER_CHUNK)
+
+    weight = f"1 + size / {_SHINGLES_PER_MEMBER}"
+    tiles = cut_tiles(settle(meetings), ["cell"], "node", among_residents=False, weight=weight)
+    tiles = settle(tiles)
+    screened = settle(run(tiles, "prefixes", _screen, tiles.schema.toNullable().toDDL()))
+    return run(screened, "shingles", report, schema)
+
+
+def _screen(similarity: Similarity, chunks: Iterator[Pairs]) -> Iterator[dict]:
+    """The rows of the sets that share a prefix token with some partner under every hash order."""
+    for chunk in chunks:
+        residents, visitors = chunk.residents_and_visitors()
+        possible = _may_link(similarity, visitors, residents)
+        for order in range(similarity.hash_orders):
+            prefixes = (pc.list_element(side["prefixes"], order) for side in (visitors, residents))
+            possible &= overlaps(*prefixes) > 0
+        for rows in (visitors.filter(possible.any(1)), residents.filter(possible.any(0))):
+            yield dict(zip(rows.schema.names, rows.columns))
+
+
+def _may_link(similarity: Similarity, a: pa.RecordBatch, b: pa.RecordBatch) -> np.ndarray:
+    """Which pairs lie in one tile and in two components, and are near enough in size."""
+    together = _each_pair(np.equal, "unit", a, b) & _each_pair(np.not_equal, "component", a, b)
+    smaller, larger = (_each_pair(pick, "size", a, b) for pick in (np.minimum, np.maximum))
+    return together & (100 * smaller >= similarity.percent * larger)
+
+
+def _each_pair(combine: np.ufunc, name: str, a: pa.RecordBatch, b: pa.RecordBatch) -> np.ndarray:
+    return combine.outer(a[name].to_numpy(), b[name].to_numpy())
+
+
+def _links(similarity: Similarity, chunk: Pairs) -> tuple[dict, dict, np.ndarray]:
+    """The visitor, the resident and the similarity of every link in some tiles."""
+    residents, visitors = chunk.residents_and_visitors()
+    common = overlaps(visitors["shingles"], residents["shingles"])
+    union = _each_pair(np.add, "size", visitors, residents) - common
+    linked = _may_link(similarity, visitors, residents)
+    linked &= 100 * common >= similarity.percent * union
+    a, b = (
+        {name: side[name].to_numpy()[rows] for name in _MEMBER}
+        for side, rows in zip((visitors, residents), np.nonzero(linked))
     )
-    pairs = promising.alias("a").join(smaller.alias("b"), ["token", "component"])
-    pairs = pairs.where(_within_reach() & F.expr("(b.size, b.node) < (a.size, a.node)"))
-    return pairs.selectExpr("a.node AS a", "b.node AS b").distinct()
+    return a, b, common[linked] / union[linked]
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """(a, b, a_key, b_key, jaccard) for the pairs that pass every hash order and then are links."""
-    pairs = settle(pairs)
-    needed = broadcast_if_light(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    records = sets.join(needed, "node", "left_semi").select("node", "key", "shingles", "prefixes")
-    for side in "ab":
-        named = records.toDF(side, f"{side}_key", f"{side}_shingles", f"{side}_prefixes")
-        pairs = pairs.join(named, side)
-    in_every_order = F.forall(F.zip_with("a_prefixes", "b_prefixes", F.arrays_overlap), lambda x: x)
-    common = F.size(F.array_intersect("a_shingles", "b_shingles")).cast("bigint")
-    measured = with_once(pairs.where(in_every_order), "common", common)
-    union = F.size("a_shingles") - F.col("common") + F.size("b_shingles")
-    links = measured.where(100 * F.col("common") >= similarity.percent * union)
-    return links.select("a", "b", "a_key", "b_key", (F.col("common") / union).alias("jaccard"))
+def _every_link(similarity: Similarity, chunks: Iterator[Pairs]) -> Iterator[dict]:
+    """Each link once: where its larger set, or the later of two equal in size, is the visitor."""
+    for a, b, jaccard in map(partial(_links, similarity), chunks):
+        once = np.where(a["size"] == b["size"], a["node"] > b["node"], a["size"] > b["size"])
+        yield {"a": a["node"][once], "b": b["node"][once], "jaccard": jaccard[once]}
+
+
+def _bridges(similarity: Similarity, chunks: Iterator[Pairs]) -> Iterator[dict]:
+    """Just enough links between components to connect what the links of some tiles connect."""
+    for a, b, _ in map(partial(_links, similarity), chunks):
+        names, ends = np.unique(np.append(a["component"], b["component"]), return_inverse=True)
+        roots = names[smallest_linked(len(names), *np.split(ends, 2))]
+        yield {"a": names[names != roots], "b": roots[names != roots]}

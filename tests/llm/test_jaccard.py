@@ -5,11 +5,13 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from chemledger.llm import corpus, jaccard
 from chemledger.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups
 from chemledger.llm.queries import near_duplicate_report
 from chemledger.llm.shingles import Similarity
+from chemledger.scaling.pairs import VISITOR
 from tests.helpers import assert_rows, data_dir
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -92,22 +94,46 @@ def test_odd_rows_the_exact_threshold_and_very_long_texts(spark):
     assert_rows(kept.select("doc_id", "text"), set(rows) - set(gone))
 
 
-def test_a_large_family_takes_a_few_comparisons_for_each_member(spark, monkeypatch):
+@pytest.fixture
+def shipped(monkeypatch) -> list:
+    """For each tile that is verified, its numbers of whole sets and of pairs."""
+    run_tiles, tiles = jaccard.run_tiles, []
+
+    def noting(rows, *rest):
+        if "shingles" in rows.columns:
+            pairs = F.count_if(VISITOR) * F.count_if(~F.col(VISITOR))
+            sizes = F.count("*").alias("n_sets"), pairs.alias("n_pairs")
+            tiles.extend(rows.groupBy("cell", "_tile").agg(*sizes).collect())
+        return run_tiles(rows, *rest)
+
+    monkeypatch.setattr(jaccard, "run_tiles", noting)
+    return tiles
+
+
+def test_a_large_family_takes_a_few_comparisons_for_each_member(spark, shipped):
     base, draw = prose(0, 200).split(), random.Random(0)
     rows = [(i, " ".join(base)) for i in range(1000, 2000)]
     for i in range(1000):
         at = draw.randrange(200)
         rows.append((i, " ".join([*base[:at], f"edit{i}", *base[at + 1 :]])))
-    verified, compared = jaccard._verified, []
-
-    def counting(pairs, *rest):
-        compared.append(pairs.count())
-        return verified(pairs, *rest)
-
-    monkeypatch.setattr(jaccard, "_verified", counting)
     groups = similarity_groups(documents(spark, rows)).groupBy("component_id").count()
     assert_rows(groups, [(0, 2000)])
-    assert sum(compared) < 10_000
+    assert sum(tile.n_pairs for tile in shipped) < 10_000
+
+
+def test_texts_from_one_template_travel_by_the_tile_and_not_by_the_pair(
+    spark, shipped, monkeypatch
+):
+    monkeypatch.setattr(jaccard, "_VISITS_PER_TASK", 2000)
+    wordings = [[prose(f"{block} {way}", 10) for way in range(2)] for block in range(20)]
+    draw = random.Random(0)
+    rows = [(i, " ".join(map(draw.choice, wordings))) for i in range(2000)]
+    expected = brute_force(rows)
+    assert 1000 < len({row[2] for row in expected}) < 2000
+    assert_rows(similarity_groups(documents(spark, rows)), expected)
+    n_pairs = 2000 * 1999 // 2
+    assert sum(tile.n_sets for tile in shipped) < n_pairs / 10
+    assert max(tile.n_pairs for tile in shipped) < n_pairs / 10
 
 
 def test_an_empty_table_and_impossible_settings(spark):
