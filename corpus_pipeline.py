@@ -43,10 +43,14 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     The first is in the document with the least id, and keeping it saves a much-copied document from
     vanishing altogether. Null, empty and blank texts stay as they are, and repeated rows count as
-    one document and lose the same lines. ``n_chars`` is counted again, and is null for a null text.
+    one document and lose the same lines. An integer ``n_chars`` is counted again, and is null for a
+    null text; a column of that name with another type passes through.
     """
     stripped = drop_repeated_lines(docs, BOILERPLATE_DOCUMENTS, keep_first=True)
-    return stripped.withColumn("n_chars", F.length("text").cast("bigint"))
+    kind = dict(docs.dtypes).get("n_chars")
+    if kind not in ("int", "bigint"):
+        return stripped
+    return stripped.withColumn("n_chars", F.length("text").cast(kind))
 
 
 def merge_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
