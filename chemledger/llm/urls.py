@@ -44,7 +44,7 @@ def filter_urls(
 
     A null URL, or one without ``://``, has an empty host and path, is never listed and lists
     nothing. Every page gives one row, however often it or its list entry is repeated, and an empty
-    list blocks nothing.
+    list blocks nothing. A URL is judged whole, however long it is.
     """
     located = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     rule = _longest_rule(F.col("host"), F.col("path"), rules)

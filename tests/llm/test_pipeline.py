@@ -59,6 +59,15 @@ def test_every_stage_takes_odd_and_empty_tables(spark, tmp_path, rows):
     assert_rows(tokens.select("doc_id", "lossless"), [(doc_id, True) for doc_id, _ in rows])
 
 
+def test_stripping_boilerplate_recounts_only_an_integer_length(spark):
+    docs = documents(spark, [(1, "four")])
+    assert corpus_pipeline.strip_boilerplate(spark, docs, "").columns == docs.columns
+    for given, expected in ((99, 4), ("mine", "mine")):
+        measured = docs.withColumn("n_chars", F.lit(given))
+        result = corpus_pipeline.strip_boilerplate(spark, measured, "")
+        assert result.dtypes == measured.dtypes and result.first().n_chars == expected
+
+
 def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
     calls = []
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
@@ -7,9 +8,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chemledger.llm import quality
+from chemledger.llm import quality, rule_ensemble
 from chemledger.llm.quality import drop_low_quality, score_quality, train_quality_model
-from chemledger.llm.queries import quality_report
+from chemledger.llm.queries import quality_model, quality_report
 from chemledger.llm.rule_ensemble import fit_rule_ensemble, holds
 from chemledger.llm.text_statistics import text_statistics
 from tests.helpers import assert_rows, data_dir, frame
@@ -41,6 +42,34 @@ def test_a_noisy_conjunction_gives_few_rules_that_spark_evaluates_alike(spark):
     assert ((chances > 0.5) == truth).mean() > 0.99
 
 
+def test_the_weights_meet_the_conditions_of_the_lasso_optimum():
+    random, penalty = np.random.default_rng(1), 0.005
+    design = np.column_stack([np.ones(2000), random.random((2000, 30)) < 0.4])
+    labels = random.random(2000) < 1 / (1 + np.exp(1 - design[:, 1:5] @ [3, -2, 1, 0.5]))
+    weights = rule_ensemble._lasso_logistic(design, labels.astype(float), 0.0, penalty)
+    slopes = (1 / (1 + np.exp(-design @ weights)) - labels) @ design / 2000
+    used = np.flatnonzero(weights[1:]) + 1
+    assert {1, 2, 3, 4} <= set(used) and len(used) < 15
+    assert abs(slopes[0]) < penalty / 10 and np.abs(slopes).max() < 1.1 * penalty
+    assert slopes[used] == pytest.approx(-penalty * np.sign(weights[used]), abs=penalty / 10)
+
+
+def test_the_report_gives_what_the_rules_give_in_plain_python(spark):
+    def chance(measures) -> float:
+        log_odds = model.intercept
+        for rule, weight in model.weights.items():
+            if all((measures[name] > limit) == above for name, above, limit in rule):
+                log_odds += weight
+        return 1 / (1 + math.exp(-log_odds))
+
+    docs = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet")
+    model = quality_model(docs, data_dir("sf0.1"))
+    measured = docs.select("doc_id", text_statistics(F.col("text"))).collect()
+    expected = [(i, chance(measures), int(chance(measures) >= 0.7)) for i, measures in measured]
+    assert len(model.weights) > 1
+    assert_rows(quality_report(spark, data_dir("sf0.1")).drop("held_out"), expected)
+
+
 def test_odd_rows_and_odd_labels(spark):
     # The junk is prose deliberately corrupted for this test.
     good = [(100 + i, prose(i, 20 + i)) for i in range(40)]

@@ -79,6 +79,17 @@ def test_the_join_removes_the_false_hits_of_an_overfull_filter(spark, monkeypatc
     assert_rows(marked.groupBy("listed").count(), [(True, 1000), (False, 2000)])
 
 
+def test_a_long_list_in_other_spellings_is_matched_exactly_despite_false_hits(spark):
+    pages = numbered(spark, 5000)
+    spelling = F.format_string("HTTPS://www.A.example:443/%d/?utm_source=x#top", "id")
+    blocklist = spark.range(0, 70_000, 7).select(spelling.alias("url"))
+    canonical = (rows.select(canonical_url(F.col("url")).alias("c")) for rows in (pages, blocklist))
+    possible, _ = bloom.split_by_filter(next(canonical), "c", next(canonical), bits_per_entry=6)
+    assert 715 + 100 < possible.count() < 2000
+    marked = mark_listed(pages, blocklist, bits_per_url=6)
+    assert_rows(marked.where("listed").select("url"), numbered(spark, 0, 5000, 7))
+
+
 def test_empty_tables_and_a_wrong_verdict(spark):
     none, some = addresses(spark, []), numbered(spark, 2)
     assert filter_urls(none, some, RULES).count() == 0
