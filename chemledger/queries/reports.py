@@ -136,7 +136,7 @@ def export_completed(spark: SparkSession, data_dir: str) -> DataFrame:
     store = read_tables(spark, data_dir, CALCULATIONS, PROPERTIES)
     path = new_folder(spark, "export")
     publish.export_json(*store, path)
-    return flatten_export(publish.read_export(spark, path))
+    return flatten_export(publish.read_export(spark, path, dict(store[0].dtypes)["id"]))
 
 
 EXPORT_COMPLETED_SQL = """

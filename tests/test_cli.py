@@ -31,6 +31,8 @@ def test_from_a_list_to_reports(spark, root, tmp_path, capsys):
     summary = run("check", "--responses", responses)
     assert "total 2 completed 1 failed 1" in summary and "still_queued 1" in summary
     assert "rejected 1" in run("outcomes")
+    assert "1 1 FAILED" in run("answers", 1, "job-1")
+    assert run("structures", "--responses", responses, "--path", tmp_path / "xyz") == "Frames: 1"
 
     write_file(tmp_path / "lab" / "7.json", document(7, smiles="F", properties={"band_gap": 9}), 0)
     run("load", "--folder", tmp_path / "lab")
@@ -48,6 +50,10 @@ def test_from_a_list_to_reports(spark, root, tmp_path, capsys):
     write_file(tmp_path / "lab" / "8_submit.json", document(8, "SUBMITTED"), 0)
     assert "8 false" in run("recover", "--folder", tmp_path / "lab")
     assert "queued: 1" in run("collect", "--responses", responses, "--folder", tmp_path / "lab")
+    run("textids")
+    summary = run("check", "--responses", responses, "--folder", tmp_path / "lab")
+    assert "n_finished 0 still_queued 1 total 4" in summary
+    assert "2 O O dft SUBMITTED" in run("jobs")
     assert main(["rebuild", "--root", f"{root}/again", "--folder", str(tmp_path / "lab")]) == 0
 
 

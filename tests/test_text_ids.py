@@ -74,7 +74,7 @@ def text_store(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", STORE_QUERIES)
 def test_every_query_on_the_store_takes_text_ids(spark, text_store, name):
     query = all_queries()[name]
-    result = query(spark, text_store)
+    result = query(spark, text_store, *([["CO"]] if name == "substructure_screen" else []))
     if statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
         assert_matches_sql(result, text_store, statement)
     else:
