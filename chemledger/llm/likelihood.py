@@ -59,8 +59,8 @@ _UPDATE_SCHEMA = "slice bigint, targets bigint, change array<float>"
 class Predictor:
     """What tasks hold of a model. It works on blocks, each a batch of one row.
 
-    A block has its ``doc_ids`` and their ``n_tokens``, the ``ranks`` of its distinct tokens, and as
-    ``codes`` the place of every token among those.
+    A block has its ``doc_ids`` and their ``n_tokens``, and as ``codes`` the place of every token
+    among its distinct ones. Each number of ``ranks`` has two digits: such a code, and its rank.
     """
 
     tree: RankTree
@@ -98,7 +98,8 @@ class Predictor:
 
     def _examples(self, block: pa.RecordBatch, targets: np.ndarray) -> Iterator[tuple]:
         """The contexts and paths of some of a block's tokens. Rank 0 lies beyond a text's ends."""
-        ranks, counts = (block[name][0].values.to_numpy() for name in ("ranks", "n_tokens"))
+        coded, counts = (block[name][0].values.to_numpy() for name in ("ranks", "n_tokens"))
+        ranks = np.sort(coded) % (self.tree.unseen + 1)
         codes = np.frombuffer(block["codes"][0].as_buffer(), np.min_scalar_type(len(ranks)))
         radius = self.network.radius
         places = np.arange(len(codes)) + radius * np.repeat(np.arange(1, len(counts) + 1), counts)
@@ -157,7 +158,7 @@ def train_masked_model(
     """
     blocks = _blocks(_dealt(_texts(docs), max(passes, 1)))
     vocabulary, tree = _vocabulary(blocks)
-    corpus = settle(_ranked(blocks, vocabulary, tree.unseen))
+    corpus = _ranked(blocks, vocabulary, tree.unseen)
     predictor = Predictor(tree, network, network.initial_weights())
     for number in range(passes):
         due = corpus.where(F.col("lot") % passes == number)
@@ -206,13 +207,16 @@ def _vocabulary(blocks: DataFrame) -> tuple[DataFrame, RankTree]:
 
 
 def _ranked(blocks: DataFrame, vocabulary: DataFrame, unseen: int) -> DataFrame:
-    """Replaces each block's hashes by ``ranks``, which is ``unseen`` for an unknown token."""
-    rank = F.struct("code", F.coalesce("rank", F.lit(unseen)).alias("rank"))
-    ranks = (
+    """Replaces each block's hashes by ``ranks``, which is ``unseen`` for an unknown token.
+
+    Only the ranks are stored. They are joined on at each use, which spares a copy of the corpus.
+    """
+    coded = F.col("code").cast("bigint") * (unseen + 1) + F.coalesce("rank", F.lit(unseen))
+    ranks = settle(
         blocks.select("block", F.posexplode("hashes").alias("code", "hash"))
         .join(vocabulary.hint("merge"), "hash", "left")
         .groupBy("block")
-        .agg(F.sort_array(F.collect_list(rank))["rank"].alias("ranks"))
+        .agg(F.collect_list(coded).alias("ranks"))
     )
     ranked = blocks.drop("hashes", "uses").join(ranks.hint("merge"), "block", "left")
     return ranked.withColumn("ranks", F.coalesce("ranks", F.array()))
