@@ -31,7 +31,6 @@ from chemledger.llm.batches import (
     ASCII_SPACE,
     Batches,
     byte_classes,
-    expand_ranges,
     hash_strings,
     list_array,
     tokenize,
@@ -49,7 +48,8 @@ LOTS_PER_SHARD = 8
 _WORDS_AND_MARKS = byte_classes(ASCII_SPACE, string.punctuation)
 _BLOCK_BYTES = 3 << 20
 _DOCUMENT_BYTES = 32
-_TOKENS_AT_ONCE = 1024
+_TOKENS_PER_STEP = 1024
+_TOKENS_SCORED_AT_ONCE = 2048
 _LEARNING_RATE = 0.2
 _WEIGHTS_PER_SLICE = 1024
 _UPDATE_SCHEMA = "slice bigint, targets bigint, change array<float>"
@@ -72,9 +72,10 @@ class Predictor:
         for block in _rows(batches):
             counts = block["n_tokens"][0].values.to_numpy()
             owners = np.repeat(np.arange(len(counts)), counts)
-            examples = self._examples(block, np.arange(len(owners)))
-            logs = [self.network.log_probabilities(self.weights, *some) for some in examples]
-            totals = np.bincount(owners, np.concatenate([[], *logs]), len(counts)).astype(float)
+            logs = np.zeros(len(owners))
+            for some, context, paths in self._examples(block, np.arange(len(logs)), by_rank=True):
+                logs[some] = self.network.log_probabilities(self.weights, context, paths)
+            totals = np.bincount(owners, logs, len(counts)).astype(float)
             columns = [block["doc_ids"][0].values, counts, totals]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "log_likelihood"])
 
@@ -86,18 +87,22 @@ class Predictor:
                 random = np.random.default_rng([block["lot"][0].as_py(), number])
                 drawn = random.random(block["n_tokens"][0].values.to_numpy().sum()) < mask_rate
                 masked = random.permutation(np.flatnonzero(drawn))
-                for context, paths in self._examples(block, masked):
+                for _, context, paths in self._examples(block, masked, by_rank=False):
                     rows, slopes = self.network.gradient(weights, context, paths)
                     squares[rows] = summed = squares.take(rows, 0) + slopes * slopes
-                    weights[rows] += _LEARNING_RATE * slopes / np.sqrt(summed)
+                    step = _LEARNING_RATE * slopes / np.sqrt(summed)
+                    weights[rows] = weights.take(rows, 0) + step
                 n_targets += len(masked)
             if n_targets:
                 cuts = range(_WEIGHTS_PER_SLICE, weights.size, _WEIGHTS_PER_SLICE)
                 changes = np.split((weights - self.weights).ravel(), cuts)
                 yield _updates(range(len(changes)), [n_targets] * len(changes), changes)
 
-    def _examples(self, block: pa.RecordBatch, targets: np.ndarray) -> Iterator[tuple]:
-        """The contexts and paths of some of a block's tokens. Rank 0 lies beyond a text's ends."""
+    def _examples(self, block: pa.RecordBatch, targets: np.ndarray, by_rank: bool) -> Iterator:
+        """A block's targets, some at a time, with their contexts and paths.
+
+        Rank 0 lies beyond a text's ends. Taken ``by_rank``, tokens share most of their forks.
+        """
         coded, counts = (block[name][0].values.to_numpy() for name in ("ranks", "n_tokens"))
         ranks = np.sort(coded) % (self.tree.unseen + 1)
         codes = np.frombuffer(block["codes"][0].as_buffer(), np.min_scalar_type(len(ranks)))
@@ -106,16 +111,16 @@ class Predictor:
         rows = self.network.rows(ranks)
         line = np.zeros(len(codes) + radius * (len(counts) + 1), rows.dtype)
         line[places] = rows[codes]
-
-        needed = np.flatnonzero(np.bincount(codes[targets]))
-        known = self.tree.paths(ranks[needed])
-        lengths = np.bincount(needed[known.leaves], minlength=len(ranks))
-        starts, forks = np.cumsum(lengths) - lengths, self.network.rows(known.forks)
-        for start in range(0, len(targets), _TOKENS_AT_ONCE):
-            some = targets[start : start + _TOKENS_AT_ONCE]
-            steps, leaves = expand_ranges(starts[codes[some]], lengths[codes[some]])
-            context = line[places[some, None] + np.r_[-radius:0, 1 : radius + 1]]
-            yield context, Paths(leaves, *(a.take(steps) for a in (forks, known.turns, known.odds)))
+        around = np.r_[-radius:0, 1 : radius + 1]
+        at_once = _TOKENS_SCORED_AT_ONCE if by_rank else _TOKENS_PER_STEP
+        if by_rank:
+            order = np.argsort(np.argsort(ranks)).astype(codes.dtype)
+            targets = targets[np.argsort(order[codes[targets]], kind="stable")]
+        for start in range(0, len(targets), at_once):
+            some = targets[start : start + at_once]
+            distinct, which = np.unique(ranks.take(codes.take(some)), return_inverse=True)
+            paths = Paths(*(a.take(which, 0) for a in self.tree.paths(distinct, self.network.rows)))
+            yield some, line.take(places.take(some)[:, None] + around), paths
 
 
 @dataclass(frozen=True)

@@ -11,22 +11,25 @@ frequent tokens and their forks have vectors to themselves, and the others share
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from chemledger.llm.batches import expand_ranges, scramble
+from chemledger.llm.batches import scramble
+
+# The odds of a fork that offers no choice.
+_CERTAIN = 40
 
 
 class Paths(NamedTuple):
-    """The forks on the way to some leaves, leaf after leaf.
+    """The forks on the way to some leaves, in a row for each leaf.
 
-    A fork is named by the first rank on its right. Its turn is 1 to the right and -1 to the left,
-    and its odds are the logarithm of the count on its right over that on its left.
+    A turn is 1 to the right and -1 to the left. The odds are the logarithm of the count on a fork's
+    right over that on its left. Short paths are filled up with certain turns to the right.
     """
 
-    leaves: np.ndarray
     forks: np.ndarray
     turns: np.ndarray
     odds: np.ndarray
@@ -54,20 +57,32 @@ class RankTree:
         """The last rank, which stands for any token that the corpus lacks."""
         return int(self.edges[-1]) - 1
 
-    def paths(self, ranks: np.ndarray) -> Paths:
-        """The ways to these ranks. A fork with nothing on its right is left out."""
-        levels = np.frexp(ranks)[1] - 1
-        n_forks = levels + (self.unseen.bit_length() - 1).bit_length()
-        steps, leaves = expand_ranges(np.zeros_like(n_forks), n_forks)
-        in_level = steps < levels[leaves]
-        bits = np.where(in_level, steps, steps - levels[leaves])
-        above = np.where(in_level, ranks[leaves], levels[leaves]) >> bits
-        bounds = (above & ~1) + np.arange(3)[:, None] << bits
-        bounds = np.where(in_level, bounds, 1 << np.minimum(bounds, 62))
-        left, right = np.diff(np.interp(bounds, self.edges, self.totals), axis=0)
-        real = bounds[1] <= self.unseen
-        turns, odds = (above[real] & 1) * 2 - 1, np.log(right[real] / left[real])
-        return Paths(leaves[real], bounds[1, real], np.float32(turns), np.float32(odds))
+    def paths(self, ranks: np.ndarray, name: Callable[[np.ndarray], np.ndarray]) -> Paths:
+        """The ways to these ranks. A fork is the ``name`` of the first rank on its right, or of 0.
+
+        Neighbours that share a fork share the work for it, so the ranks are best sorted.
+        """
+        levels = np.frexp(ranks)[1].astype(np.int64) - 1
+        bits = np.arange(levels.max())[:, None]
+        within_level = ((ranks >> bits | 1) << bits) * (bits < levels)
+        bits = np.arange((self.unseen.bit_length() - 1).bit_length())[:, None]
+        forks = np.concatenate([within_level, 1 << np.minimum((levels >> bits | 1) << bits, 62)])
+        forks[forks > self.unseen] = 0
+        line = forks.ravel()
+        firsts = np.flatnonzero(np.append(True, line[1:] != line[:-1])[: len(line)])
+        distinct, runs = line[firsts], np.diff(firsts, append=len(line))
+        names, odds = (f(distinct).repeat(runs).reshape(forks.shape) for f in (name, self._odds))
+        return Paths(names.T, (np.float32(2) * (ranks >= forks) - 1).T, odds.T)
+
+    def _odds(self, forks: np.ndarray) -> np.ndarray:
+        """A fork's lowest set bit tells how far it reaches; between levels, that of its level."""
+        reach, level = forks & -forks, np.frexp(forks)[1] - 1
+        factor = np.exp2(level & -level)
+        low = np.where(reach == forks, forks / factor, forks - reach)
+        high = np.where(reach == forks, forks * factor, forks + reach)
+        below = np.interp(np.stack([low, forks, high]), self.edges, self.totals)
+        left, right = np.maximum(np.diff(below, axis=0), 1)
+        return np.where(forks > 0, np.log(right / left), _CERTAIN).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -103,8 +118,7 @@ class WindowNetwork:
     ) -> np.ndarray:
         """log P(token | its neighbours) for each token."""
         *_, margins = self._forward(weights, context, paths)
-        at_forks = np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
-        return np.bincount(paths.leaves, at_forks, len(context))
+        return np.minimum(margins, 0).sum(1) - np.log((1 + np.exp(-np.abs(margins))).prod(1))
 
     def gradient(
         self, weights: np.ndarray, context: np.ndarray, paths: Paths
@@ -112,12 +126,12 @@ class WindowNetwork:
         """The rows of the weights on which the summed ``log_probabilities`` depend, and how."""
         mixing = weights[2 * self.n_rows :]
         inputs, hidden, vectors, margins = self._forward(weights, context, paths)
-        errors = (paths.turns * (0.5 - 0.5 * np.tanh(margins / 2)))[:, None]
-        starts = np.flatnonzero(np.diff(paths.leaves, prepend=-1))
-        into_hidden = np.add.reduceat(errors * vectors, starts) * (1 - hidden * hidden)
+        errors = paths.turns / (1 + np.exp(np.minimum(margins, _CERTAIN)))
+        into_hidden = np.einsum("nf,nfw->nw", errors, vectors) * (1 - hidden * hidden)
+        real = np.nonzero(paths.odds < _CERTAIN)
         layers = (
-            _sum_by_row(context.ravel(), (into_hidden @ mixing.T).reshape(-1, self.width)),
-            _sum_by_row(paths.forks, errors * hidden.take(paths.leaves, 0)),
+            _sum_by_row(context.ravel(), (into_hidden @ mixing.T).reshape(-1, self.width).T),
+            _sum_by_row(paths.forks[real], errors[real] * hidden.T.take(real[0], 1)),
             (np.arange(len(mixing)), inputs.T @ into_hidden),
         )
         rows = [rows + layer * self.n_rows for layer, (rows, _) in enumerate(layers)]
@@ -127,12 +141,12 @@ class WindowNetwork:
         inputs = weights.take(context, 0).reshape(len(context), -1)
         hidden = np.tanh(inputs @ weights[2 * self.n_rows :])
         vectors = weights[self.n_rows :].take(paths.forks, 0)
-        odds = np.einsum("fw,fw->f", vectors, hidden.take(paths.leaves, 0)) + paths.odds
+        odds = np.einsum("nfw,nw->nf", vectors, hidden) + paths.odds
         return inputs, hidden, vectors, paths.turns * odds
 
 
-def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order].astype(np.int64)
-    starts = np.flatnonzero(np.diff(rows, prepend=-1))
-    return rows[starts], np.add.reduceat(values.take(order, 0), starts)
+def _sum_by_row(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    used = np.bincount(rows) > 0
+    places = (np.cumsum(used) - 1).take(rows)
+    sums = np.array([np.bincount(places, column) for column in columns], columns.dtype)
+    return np.flatnonzero(used), sums.T.copy()

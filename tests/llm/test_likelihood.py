@@ -64,8 +64,7 @@ def brute_force(corpus, rows, model) -> list[tuple]:
 
 
 def small_paths(ranks):
-    paths = TREE.paths(ranks)
-    return paths._replace(forks=SMALL.rows(paths.forks))
+    return TREE.paths(ranks, SMALL.rows)
 
 
 @pytest.fixture(scope="module")
