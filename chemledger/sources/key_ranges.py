@@ -71,6 +71,11 @@ def copy_writer(table: Table, rows: DataFrame, origin: str, size: int) -> DataFr
     return _with_bloom_filter(table, writer, size)
 
 
+def describe_rows(table: Table, rows: DataFrame) -> Part:
+    """The rows as if they were one file without a name."""
+    return Part("", *rows.agg(F.min(_key(table)), F.max(_key(table)), F.count("*")).collect()[0])
+
+
 def describe_files(table: Table, scan: DataFrame) -> list[Part]:
     """The files of a scan that have rows, each named by its URI."""
     keys = scan.select(F.input_file_name().alias("path"), _key(table).alias("key"))

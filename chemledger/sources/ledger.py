@@ -285,7 +285,10 @@ class Commit:
             self._start(table, self._add_folder, stored, rows)
             return
         added = self._added[table.name] = self._submit(materialize, _typed(table, rows))
-        staying = self._submit(self._staying_files, stored, outdated)
+        keys = None
+        if outdated and (stored.adopted or stored.parts):
+            keys = self._submit(lambda: materialize(_typed(table, outdated())))
+        staying = self._submit(self._staying_files, stored, keys)
 
         def both() -> _Stored:
             files = [*self._add_files(stored, added.result()), *staying.result()]
@@ -304,18 +307,15 @@ class Commit:
         return replace(stored, parts=(*stored.parts, self._own))
 
     def _add_files(self, stored: _Stored, rows: DataFrame) -> list[Part]:
-        if not (n_rows := rows.count()):
+        table, whole = stored.table, key_ranges.describe_rows(stored.table, rows)
+        if not whole.rows:
             return []
-        size = key_ranges.rows_per_file(stored.parts, n_rows)
-        return self._save(stored.table, key_ranges.range_writer(stored.table, rows, n_rows, size))
+        size = key_ranges.rows_per_file(stored.parts, whole.rows)
+        return self._save(table, key_ranges.range_writer(table, rows, whole.rows, size), whole)
 
-    def _staying_files(
-        self, stored: _Stored, outdated: Callable[[], DataFrame] | None
-    ) -> list[Part]:
+    def _staying_files(self, stored: _Stored, outdated: Future[DataFrame] | None) -> list[Part]:
         files = [*stored.parts, *self._adopted_files(stored)]
-        if not (files and outdated):
-            return files
-        return self._without(stored.table, files, materialize(_typed(stored.table, outdated())))
+        return self._without(stored.table, files, outdated.result()) if outdated else files
 
     def _adopted_files(self, stored: _Stored) -> list[Part]:
         """Finds the ranges of adopted files. Those that leave a column to their path are copied."""
@@ -324,7 +324,7 @@ class Commit:
         rows = self.ledger._read(replace(stored, parts=()))
         if any(f"/{name}=" in uri for uri in rows.inputFiles() for name in stored.table.types):
             return self._add_files(stored, rows)
-        return self._describe(stored.table, rows)
+        return self._named(stored.table, key_ranges.describe_files(stored.table, rows))
 
     def _without(self, table: Table, files: Sequence[Part], keys: DataFrame) -> list[Part]:
         """The files, with a copy that lacks the keys in place of each that holds one."""
@@ -335,30 +335,33 @@ class Commit:
         keys = F.broadcast(keys) if few else splittable(keys.distinct(), table.key[0])
         scan = partial(self.ledger._scan, table)
         candidates = scan(near).select(*table.key, "_metadata.file_path").where(wanted)
-        holders = candidates.join(keys, list(table.key), "left_semi").select("file_path")
-        paths = {path_of_uri(uri) for (uri,) in holders.distinct().collect()}
-        touched = {file for file in near if self.ledger._path(table, file) in paths}
-        if len(touched) != len(paths):
+        holders = candidates.join(keys, list(table.key), "left_semi").groupBy("file_path").count()
+        losses = {path_of_uri(uri): n_rows for uri, n_rows in holders.collect()}
+        touched = {file for file in near if self.ledger._path(table, file) in losses}
+        if len(touched) != len(losses):
             raise RuntimeError(f"Spark names the files of {table.name} otherwise than the ledger")
-        if not touched:
-            return list(files)
+        others = [file for file in files if file not in touched]
+        if not (n_left := sum(file.rows for file in touched) - sum(losses.values())):
+            return others
         rows = scan(sorted(touched)).withColumn(_ORIGIN, F.xxhash64("_metadata.file_path"))
         rest = rows.join(keys, list(table.key), "left_anti").select(*rows.columns)
         rest = rest if few else rest.hint("rebalance", _ORIGIN)
-        writer = key_ranges.copy_writer(table, rest, _ORIGIN, max(file.rows for file in touched))
-        return [*(file for file in files if file not in touched), *self._save(table, writer)]
+        _, lows, highs, sizes = zip(*touched)
+        writer = key_ranges.copy_writer(table, rest, _ORIGIN, max(sizes))
+        return others + self._save(table, writer, Part("", min(lows), max(highs), n_left))
 
-    def _save(self, table: Table, writer: DataFrameWriter) -> list[Part]:
+    def _save(self, table: Table, writer: DataFrameWriter, whole: Part) -> list[Part]:
+        """Writes the rows that ``whole`` describes. Only several files have to be looked into."""
         folder = self._new_folder()
         writer.save(self.ledger._path(table, folder), table.format, ignoreNullFields=False)
-        return self._describe(table, self.ledger._scan(table, [folder]))
+        scan = self.ledger._scan(table, [folder])
+        if len(uris := scan.inputFiles()) == 1:
+            return self._named(table, [whole._replace(path=uris[0])])
+        return self._named(table, key_ranges.describe_files(table, scan))
 
-    def _describe(self, table: Table, scan: DataFrame) -> list[Part]:
+    def _named(self, table: Table, files: Sequence[Part]) -> list[Part]:
         inside = f"{self.ledger._folder(table)}/"
-        return [
-            file._replace(path=path_of_uri(file.path).removeprefix(inside))
-            for file in key_ranges.describe_files(table, scan)
-        ]
+        return [file._replace(path=path_of_uri(file.path).removeprefix(inside)) for file in files]
 
 
 def _typed(table: Table, rows: DataFrame) -> DataFrame:

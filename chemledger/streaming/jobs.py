@@ -105,7 +105,7 @@ def _job_states(responses: DataFrame, disorder: int) -> DataFrame:
     code = F.array_position(F.lit(_ENDINGS), F.col("status")).cast("int").alias("code")
     endings = terminal_responses(responses).select("job_id", "seq", code, "polled_at")
     return (
-        polls.unionByName(endings, allowMissingColumns=True)
+        endings.unionByName(polls, allowMissingColumns=True)
         .groupBy("job_id")
         .agg(
             F.count("is_poll").alias("polls"),
