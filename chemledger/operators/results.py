@@ -134,7 +134,7 @@ def file_documents(files: DataFrame, *keep: str, id_type: str = "bigint") -> Dat
 
 def submission_records(files: DataFrame) -> DataFrame:
     """The files ``ID_submit.json`` with their text ``id``, a ``verdict`` and what they record."""
-    records = files.where(F.col("path").endswith(RECORD_SUFFIX))
+    records = with_read_error(files).where(F.col("path").endswith(RECORD_SUFFIX))
     records = records.withColumn("id", non_empty(without_suffix(file_name("path"), RECORD_SUFFIX)))
     return _with_fields(with_object(records, "doc", F.col("content"), _HEADER_SCHEMA)).select(
         F.col("path").alias("source"),
