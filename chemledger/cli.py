@@ -156,7 +156,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streams on a folder of campaign tables."""
-    watch_tables(spark, args.stream, args.tables, args.root, args.every).awaitTermination()
+    query = watch_tables(spark, args.stream, args.tables, args.root, args.every, args.text_ids)
+    query.awaitTermination()
 
 
 def _recover(spark: SparkSession, args: Namespace) -> None:
@@ -311,6 +312,7 @@ def _parser() -> argparse.ArgumentParser:
     option("stream", choices=STREAMS)
     option("--tables", required=True)
     option("--every", help=_EVERY_HELP)
+    option("--text-ids", action="store_true", help="expect text job ids in logs with no file yet")
     command(_recover, output=True)("--folder", required=True)
     command(_rebuild)("--folder", required=True)
     command(_resubmit)

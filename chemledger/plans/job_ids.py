@@ -12,6 +12,8 @@ from chemledger.operators.queue import stored_id
 from chemledger.schemas import ID_COLUMNS, Table, with_text_ids
 from chemledger.sources.ledger import Ledger
 
+_ADVICE = "The command textids switches it to text ids."
+
 
 def switch_to_text_ids(ledger: Ledger) -> None:
     """Rewrites the tables that have integer job ids with those ids in decimal, in one commit."""
@@ -23,6 +25,13 @@ def switch_to_text_ids(ledger: Ledger) -> None:
             commit.replace(table, ledger.read(table).withColumns(as_text))
 
 
+def require_text_ids(ledger: Ledger) -> None:
+    """Gives text ids to a ledger that knows of no job yet, and refuses one that keeps integers."""
+    _switch_if_unused(ledger)
+    if ledger.id_type != "string":
+        raise ValueError(f"{ledger.root} keeps integer job ids, but these are text. {_ADVICE}")
+
+
 def with_ledger_ids(ledger: Ledger, rows: DataFrame) -> DataFrame:
     """The rows with ``job_id`` as the ledger keeps it; null if it is empty or cannot be kept.
 
@@ -30,9 +39,7 @@ def with_ledger_ids(ledger: Ledger, rows: DataFrame) -> DataFrame:
     """
     if not _has_text_ids(rows):
         return rows.withColumn("job_id", F.col("job_id").cast(ledger.id_type))
-    if ledger.id_type != "string":
-        if all(ledger.read(table).isEmpty() for table in _numbered_tables(ledger)):
-            switch_to_text_ids(ledger)
+    _switch_if_unused(ledger)
     return rows.withColumn("job_id", stored_id(ledger.id_type))
 
 
@@ -42,12 +49,17 @@ def with_storable_ids(ledger: Ledger, rows: DataFrame) -> DataFrame:
     if _has_text_ids(rows) and ledger.id_type != "string":
         if misfit := rows.where((F.col("job_id") != "") & stored_id("bigint").isNull()).first():
             raise ValueError(
-                f"{ledger.root} keeps integer job ids, which {misfit.job_id!r} is not. "
-                "The command textids switches it to text ids."
+                f"{ledger.root} keeps integer job ids, which {misfit.job_id!r} is not. {_ADVICE}"
             )
     return converted
 
 
+def _switch_if_unused(ledger: Ledger) -> None:
+    if ledger.id_type != "string":
+        if all(ledger.read(table).isEmpty() for table in _numbered_tables(ledger)):
+            switch_to_text_ids(ledger)
+
+
 def _has_text_ids(rows: DataFrame) -> bool:
     return dict(rows.dtypes)["job_id"] == "string"
 

@@ -47,6 +47,11 @@ def with_text_ids(table: Table) -> Table:
     return replace(table, schema=re.sub(numbered, r"\1 string", table.schema))
 
 
+def with_id_type(table: Table, id_type: str | None) -> Table:
+    """The table with text job ids if ``id_type`` is ``string``, and otherwise as it is."""
+    return with_text_ids(table) if id_type == "string" else table
+
+
 # Inputs
 
 ELEMENTS = Table(

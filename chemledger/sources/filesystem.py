@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
+from collections.abc import Iterator
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+_PARQUET = "org.apache.parquet"
+_VIEWS = "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme"
+
 
 def literal_path(path: str) -> str:
     """A path escaped so that Spark's readers do not take any of it for a pattern."""
@@ -24,14 +29,30 @@ class FileSystem:
     """The Hadoop file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._path = getattr(jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._spark, self._jvm = spark, spark.sparkContext._jvm
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(root).getFileSystem(self._settings)
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def plain_name(self, folder: str) -> str:
+        """A name for the folder that has nothing to escape, for readers that escape paths twice.
+
+        If its own will not do, it is mounted in a Hadoop view that lasts as long as the session.
+        The view gets a scheme of its own, because one of the two readers of ``viewfs`` has the
+        same fault.
+        """
+        uri = self._fs.makeQualified(self._path(folder)).toUri().toString()
+        if "%" not in uri:
+            return uri
+        view = f"view{hashlib.sha256(uri.encode()).hexdigest()[:24]}"
+        self._spark.conf.set("fs.mounted.impl", _VIEWS)
+        self._spark.conf.set(f"fs.viewfs.mounttable.{view}.link./folder", uri)
+        return f"mounted://{view}/folder"
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
@@ -55,6 +76,17 @@ class FileSystem:
         finally:
             stream.close()
 
+    def parquet_types(self, path: str) -> dict[str, str]:
+        """The physical types of a table's flat columns, from the footer of one file, if any."""
+        status = next(self._data_files(self._path(path)), None) if self.exists(path) else None
+        if status is None:
+            return {}
+        reader = getattr(self._jvm, f"{_PARQUET}.hadoop.ParquetFileReader")
+        parts = getattr(self._jvm, f"{_PARQUET}.format.converter.ParquetMetadataConverter")
+        footer = reader.readFooter(self._settings, status, parts.SKIP_ROW_GROUPS)
+        schema = footer.getFileMetaData().getSchema().toString()
+        return {name: kind for kind, name in re.findall(r"(?m)^  \w+ (\w+) (\w+)", schema)}
+
     def publish_text(self, path: str, text: str) -> bool:
         """Makes a small file appear whole or not at all. False if the path is taken."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
@@ -64,3 +96,15 @@ class FileSystem:
         finally:
             stream.close()
         return not self.exists(path) and self._fs.rename(draft, self._path(path))
+
+    def _data_files(self, path) -> Iterator:
+        """The files at or below a path that Spark's readers would take, found one at a time."""
+        entries = self._fs.listStatusIterator(path)
+        while entries.hasNext():
+            status = entries.next()
+            if re.fullmatch(r"_[^=]*|\..*|.*\._COPYING_", status.getPath().getName()):
+                continue
+            if status.isDirectory():
+                yield from self._data_files(status.getPath())
+            elif status.getLen():
+                yield status

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from chemledger.scaling.joins import is_small, splittable
-from chemledger.schemas import CALCULATIONS, Table, with_text_ids
+from chemledger.schemas import CALCULATIONS, Table, with_id_type
 from chemledger.session import configure, empty_frame, materialize
 from chemledger.sources import key_ranges
 from chemledger.sources.filesystem import FileSystem, literal_path, path_of_uri
@@ -162,7 +162,7 @@ class Ledger:
         return stored
 
     def _blank(self, table: Table) -> _Stored:
-        return _Stored(with_text_ids(table) if self.id_type == "string" else table)
+        return _Stored(with_id_type(table, self.id_type))
 
     def _read(self, stored: _Stored) -> DataFrame:
         if not stored.adopted:

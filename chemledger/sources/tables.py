@@ -1,13 +1,17 @@
-"""Campaign tables kept side by side in one folder as ``NAME.parquet``, or under a ledger's root."""
+"""Campaign tables kept side by side in one folder as ``NAME.parquet``, or under a ledger's root.
+
+Tables are read with their declared schemas. Only the kind of job ids, integers or text, is taken
+from the files.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chemledger.schemas import CALCULATIONS, PROPERTIES, Table, with_text_ids
+from chemledger.schemas import CALCULATIONS, ID_COLUMNS, PROPERTIES, Table, with_id_type
 from chemledger.session import new_folder
 from chemledger.sources.files import file_stream
-from chemledger.sources.filesystem import literal_path
+from chemledger.sources.filesystem import FileSystem, literal_path
 from chemledger.sources.ledger import Ledger
 
 
@@ -20,11 +24,27 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def id_type_of(spark: SparkSession, data_dir: str, *tables: Table) -> str | None:
+    """``bigint`` or ``string``, as the tables' files have their job ids; None if none has any.
+
+    One footer is read for each table, without a Spark job. Tables that disagree are an error.
+    """
+    files, found = FileSystem(spark, str(data_dir)), {}
+    for table in tables:
+        for column in table.types.keys() & ID_COLUMNS:
+            if kind := files.parquet_types(table_path(data_dir, table)).get(column):
+                found[table.name] = "string" if kind == "binary" else "bigint"
+    if len(set(found.values())) > 1:
+        raise ValueError(f"The tables of {data_dir} have different kinds of job ids: {found}")
+    return next(iter(found.values()), None)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Scans a table with its declared schema, as the folder's ledger has it if there is one."""
+    """Scans a table, as the folder's ledger has it if there is one."""
     ledger = Ledger(spark, data_dir)
     if ledger.has(table):
         return ledger.read(table)
+    table = with_id_type(table, id_type_of(spark, data_dir, table))
     return spark.read.schema(table.schema).parquet(literal_path(table_path(data_dir, table)))
 
 
@@ -35,8 +55,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 def read_service_log(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Scans receipts or responses, whose job ids are integers or text as their files have them."""
-    if dict(spark.read.parquet(path).dtypes).get("job_id") == "string":
-        table = with_text_ids(table)
+    table = with_id_type(table, dict(spark.read.parquet(path).dtypes).get("job_id"))
     return spark.read.schema(table.schema).parquet(path)
 
 
@@ -44,6 +63,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follows a table as a stream, taking its files from the oldest on."""
+    table = with_id_type(table, id_type_of(spark, data_dir, table))
     reader = file_stream(spark, files_per_batch).schema(table.schema)
     # Streams refuse the plain path of a single file but accept a pattern that matches only it.
     return reader.parquet(f"{literal_path(str(data_dir))}/{{{table.name}.parquet}}")
@@ -63,15 +83,17 @@ def open_tables(ledger: Ledger, create: bool = False) -> tuple[DataFrame, DataFr
 def adopt_tables(spark: SparkSession, root: str, data_dir: str, *tables: Table) -> None:
     """Lets the ledger at ``root`` continue from existing tables without copying them."""
     source, target = Ledger(spark, data_dir), Ledger(spark, root)
-    if target.tables and target.id_type != source.id_type:
+    kinds = {ledger.id_type for ledger in (source, target) if ledger.tables}
+    kinds |= {id_type_of(spark, data_dir, *(t for t in tables if not source.has(t)))} - {None}
+    if len(kinds) > 1:
         raise ValueError(f"{source.root} and {target.root} have different kinds of job ids")
-    target.id_type = source.id_type
+    target.id_type = next(iter(kinds), target.id_type)
     with target.commit() as commit:
         for table in tables:
             if source.has(table):
                 commit.adopt(source.tables[table.name], *source.paths(table))
             else:
-                commit.adopt(table, table_path(data_dir, table))
+                commit.adopt(with_id_type(table, target.id_type), table_path(data_dir, table))
 
 
 def trial_root(spark: SparkSession, data_dir: str, *tables: Table) -> str:

@@ -18,8 +18,9 @@ from chemledger.operators.polling import may_mention, terminal_responses, with_s
 from chemledger.operators.results import extract_properties
 from chemledger.operators.statistics import named
 from chemledger.scaling.joins import broadcast_if_small, matching, splittable
-from chemledger.schemas import Table, with_text_ids
+from chemledger.schemas import Table
 from chemledger.session import empty_frame, materialize
+from chemledger.sources.filesystem import FileSystem
 from chemledger.sources.ledger import Commit, Ledger
 from chemledger.streaming.runner import checkpoint_of, start
 
@@ -58,18 +59,16 @@ def stream_job_states(
     A job's responses must arrive in ``seq`` order, apart from repeats. Those of different jobs may
     overtake each other by ``disorder`` numbers; a poll that is later still counts as a repeat.
     """
-    has_text_ids = dict(responses.dtypes)["job_id"] == "string"
-    table = with_text_ids(FINISHED_JOBS) if has_text_ids else FINISHED_JOBS
     ended = _job_states(responses, disorder).where("status IS NOT NULL")
 
     def handle(commit: Commit, batch: DataFrame) -> None:
         batch.persist()
         try:
             endings = batch.where("status IS NOT NULL")
-            announced = commit.ledger.read(table, near=endings.select("job_id"))
+            announced = commit.ledger.read(FINISHED_JOBS, near=endings.select("job_id"))
             fresh = endings.join(matching(announced, endings, "job_id"), "job_id", "left_anti")
-            commit.append(table, _with_polls_before(broadcast_if_small(fresh), batch))
-            commit.written(table)
+            commit.append(FINISHED_JOBS, _with_polls_before(broadcast_if_small(fresh), batch))
+            commit.written(FINISHED_JOBS)
         finally:
             batch.unpersist()
 
@@ -78,13 +77,12 @@ def stream_job_states(
 
 
 def waiting_jobs(spark: SparkSession, root: str) -> DataFrame:
-    """(job_id, polls) for the jobs that ``stream_job_states`` has seen and that have not ended.
-
-    Spark's reader of state cannot open a root with spaces or other characters that a URI escapes.
-    """
-    if _JOB_STATES not in Ledger(spark, root).marks:
-        return empty_frame(spark, "job_id bigint, polls bigint")
-    states = spark.read.format("statestore").load(checkpoint_of(spark, root, _JOB_STATES))
+    """(job_id, polls) for the jobs that ``stream_job_states`` has seen and that have not ended."""
+    ledger = Ledger(spark, root)
+    if _JOB_STATES not in ledger.marks:
+        return empty_frame(spark, f"job_id {ledger.id_type}, polls bigint")
+    checkpoint = FileSystem(spark, ledger.root).plain_name(checkpoint_of(ledger, _JOB_STATES))
+    states = spark.read.format("statestore").load(checkpoint)
     return states.where("value.min IS NULL").selectExpr("key.job_id", "value.count AS polls")
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chemledger.plans.job_ids import require_text_ids, with_ledger_ids
 from chemledger.schemas import Table
 from chemledger.session import PARTITIONS_SETTING, materialize, setting, shuffle_partitions
 from chemledger.sources.ledger import Commit, Ledger
@@ -37,17 +38,25 @@ def start(
 
     It looks for input at the interval ``every``, such as "1 minute"; without one it processes what
     has arrived and stops. A commit notes its batch's number, so a replayed batch changes nothing.
+
+    A stream with text job ids is refused at once by a ledger that keeps integers.
     """
-    spark = stream.sparkSession
+    spark, id_type = stream.sparkSession, dict(stream.dtypes).get("job_id")
 
-    def on_batch(rows: DataFrame, batch_no: int) -> None:
+    def opened() -> Ledger:
         ledger = Ledger(spark, root)
+        if id_type == "string":
+            require_text_ids(ledger)
+        return ledger
+
+    def on_batch(rows: DataFrame, batch_no: int) -> None:
+        ledger = opened()
         if batch_no <= ledger.marks.get(name, -1):
             # The stream's own state still has to see the replayed rows.
             rows.write.format("noop").mode("append").save()
             return
         with ledger.commit() as commit:
-            handle(commit, rows)
+            handle(commit, with_ledger_ids(ledger, rows) if id_type == "bigint" else rows)
             commit.marks[name] = batch_no
         ledger.join_small_files()
 
@@ -58,12 +67,12 @@ def start(
     with ExitStack() as scope:
         for key, value in defaults.items():
             scope.enter_context(setting(spark, key, spark.conf.get(key, None) or value))
-        return writer.start(checkpointLocation=checkpoint_of(spark, root, name))
+        return writer.start(checkpointLocation=checkpoint_of(opened(), name))
 
 
-def checkpoint_of(spark: SparkSession, root: str, name: str) -> str:
+def checkpoint_of(ledger: Ledger, name: str) -> str:
     """The folder in which Spark keeps a stream's offsets and state."""
-    return f"{Ledger(spark, root).root}/_streams/{name}"
+    return f"{ledger.root}/_streams/{name}"
 
 
 def add_counts(commit: Commit, table: Table, increments: DataFrame) -> None:

@@ -8,8 +8,17 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chemledger.plans.submit import Structures
-from chemledger.schemas import CALCULATIONS, RECEIPTS, RESPONSES, RESULT_FILES, RUNS, SMILES_LINES
-from chemledger.sources.tables import read_table, stream_table
+from chemledger.schemas import (
+    CALCULATIONS,
+    RECEIPTS,
+    RESPONSES,
+    RESULT_FILES,
+    RUNS,
+    SMILES_LINES,
+    with_id_type,
+)
+from chemledger.sources.ledger import Ledger
+from chemledger.sources.tables import id_type_of, read_table, stream_table
 from chemledger.streaming import intake, jobs, monitors
 
 # Each stream's function, the tables that it follows, and readers for the inputs that stand still.
@@ -34,9 +43,20 @@ STREAMS = {
 
 
 def watch_tables(
-    spark: SparkSession, name: str, data_dir: str, root: str, every: str | None = None
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    root: str,
+    every: str | None = None,
+    text_ids: bool = False,
 ) -> StreamingQuery:
-    """Starts one of the ``STREAMS``. It goes on from where it last stopped under ``root``."""
+    """Starts one of the ``STREAMS``. It goes on from where it last stopped under ``root``.
+
+    Job ids are of the kind that the followed tables have. If these have no file yet, ids are text
+    if ``text_ids`` says so, and otherwise as the root keeps them.
+    """
     start, followed, standing = STREAMS[name]
-    streams = [stream_table(spark, data_dir, table) for table in followed]
+    expected = "string" if text_ids else Ledger(spark, root).id_type
+    id_type = id_type_of(spark, data_dir, *followed) or expected
+    streams = [stream_table(spark, data_dir, with_id_type(table, id_type)) for table in followed]
     return start(*streams, root, *(read(spark, data_dir) for read in standing), every=every)

@@ -86,8 +86,7 @@ def replay(spark, root, tmp_path, monkeypatch):
     return run
 
 
-def test_job_states(spark, replay, tmp_path, odd_dir):
-    root = str(tmp_path / "states")
+def test_job_states(spark, replay, root, odd_dir):
     feeds = {RESPONSES: in_seq_order_with_late_repeats()}
     replay(lambda responses: jobs.stream_job_states(responses, root), feeds)
     ledger = Ledger(spark, root)
