@@ -25,21 +25,27 @@ _FULL_BLOCK = 256
 
 
 def split_by_filter(
-    rows: DataFrame, column: str, entries: DataFrame, bits_per_entry: int = 16
+    rows: DataFrame,
+    column: str,
+    entries: DataFrame,
+    bits_per_entry: int = 16,
+    spared: Column | bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``column`` may be among the entries, and those where it certainly is not.
 
     ``entries`` has one column of the same type and is read twice. A null is never among them. If
-    they would fill up the largest filter, it is not built, and only nulls are cleared.
+    they would fill up the largest filter, it is not built, and only nulls are cleared. Rows that
+    are ``spared`` are never cleared.
     """
     n_entries, value = entries.count(), F.col(column)
     if n_entries > MAX_BLOCKS * _FULL_BLOCK:
-        return rows.where(value.isNotNull()), rows.where(value.isNull())
+        possible = value.isNotNull() | spared
+        return rows.where(possible), rows.where(~possible)
     n_blocks = min(n_entries * bits_per_entry // (64 * _BLOCK_WORDS) + 1, MAX_BLOCKS)
     block, bits = unused_name(rows, "block"), unused_name(rows, "bits")
     blocks = F.broadcast(bloom_blocks(entries, n_blocks).toDF(block, bits))
     probed = rows.join(blocks, block_of(value, n_blocks) == F.col(block), "left")
-    possible = value.isNotNull() & may_hold(F.col(bits), value)
+    possible = (value.isNotNull() & may_hold(F.col(bits), value)) | spared
     return probed.where(possible).drop(block, bits), probed.where(~possible).drop(block, bits)
 
 
@@ -65,6 +71,19 @@ def sparse_join(
     return joined.unionByName(cleared, allowMissingColumns=True)
 
 
+def sift(rows: DataFrame, facts: DataFrame, key: str, spared: Column) -> DataFrame:
+    """The rows whose numeric key may have a fact, and the ``spared`` ones, from one scan.
+
+    The rows are not shuffled. If the facts are many, a few rows without one get through.
+    """
+    keys = settle(facts.select(key).distinct())
+    if not is_light(keys):
+        return split_by_filter(rows, key, keys, spared=spared)[0]
+    known = unused_name(rows, "known")
+    marked = rows.join(F.broadcast(keys.withColumn(known, F.lit(True))), key, "left")
+    return marked.where(F.col(known) | spared).drop(known)
+
+
 def bloom_blocks(entries: DataFrame, n_blocks: int) -> DataFrame:
     """(block, bits) for each block in which some value of the one column falls."""
     value = F.col("value")

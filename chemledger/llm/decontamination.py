@@ -13,14 +13,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chemledger.llm.bloom import sparse_join
-from chemledger.llm.corpus import keyed, with_key
-from chemledger.llm.words import word, word_count, word_windows, words
+from chemledger.llm.bloom import sift, sparse_join
+from chemledger.llm.corpus import keyed, settle, with_key
+from chemledger.llm.words import counted_words, word, word_windows, words
 from chemledger.scaling.joins import splittable
 
+# The items that share a passage are kept in lists of about this many at most.
+LIST_ITEMS = 1024
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """(doc_id, n_words, n_hit, spans, item_ids) for every row of ``docs``.
@@ -34,17 +37,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     hits words but is not listed. Repeated rows each get their result, null document ids are kept,
     other columns are ignored, and the work is linear in the length of a text.
     """
-    texts = keyed(docs)
-    of_docs, of_items = _extended_hits(texts, benchmark, window)
-    listed = of_items.groupBy("passage").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    row_bytes = F.octet_length(F.concat("passage", F.to_json("items"))) + 16 * F.size("items")
-    spans = _merge_overlaps(sparse_join(of_docs, listed, "passage", "inner", row_bytes))
-    found = spans.groupBy("key").agg(
+    of_docs, of_items = _fingerprints(counted_words(keyed(docs), window), benchmark, window)
+    hits = settle(sift(of_docs, of_items, "fingerprint", F.col("opens")))
+    owners = settle(_extend(of_items).select("passage", "item_id").distinct())
+    passages = owners.groupBy("passage").agg(F.ceil(F.count("*") / LIST_ITEMS).alias("n_lists"))
+    copies = sparse_join(_windows(hits), passages, "passage", "inner", F.octet_length("passage"))
+    copies = settle(copies.select("key", "first_word", "last_word", "passage", "n_lists"))
+    found = _merge_overlaps(copies).groupBy("key").agg(
         F.sum(F.col("last_word") - F.col("first_word") + 1).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("first_word", "last_word"))).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
-    counted = texts.select("key", word_count(F.col("text")).alias("n_words"))
+    owners = owners.join(splittable(passages, "passage"), "passage")
+    found = found.join(_items_found(copies, owners), "key", "left")
+    counted = hits.where("opens").select("key", "n_words")
     return counted.join(splittable(found, "key"), "key", "left").select(
         "key.doc_id",
         "n_words",
@@ -57,16 +62,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` hits no word."""
     rows, key = with_key(docs)
-    of_docs, of_items = _extended_hits(keyed(docs), benchmark, window)
-    passages = of_items.select("passage").distinct()
-    copies = sparse_join(of_docs, passages, "passage", "left_semi", F.octet_length("passage"))
+    worded = keyed(docs).select("key", words(F.col("text")).alias("words"))
+    of_docs, of_items = _fingerprints(worded, benchmark, window)
+    fingerprints = of_items.select("fingerprint").distinct()
+    windows = _windows(sparse_join(of_docs, fingerprints, "fingerprint", "left_semi"))
+    passages = _extend(of_items).select("passage").distinct()
+    copies = sparse_join(windows, passages, "passage", "left_semi", F.octet_length("passage"))
     return sparse_join(rows, copies.select("key").distinct().toDF(key), key, "left_anti").drop(key)
 
 
-def _extended_hits(
-    texts: DataFrame, benchmark: DataFrame, window: int
+def _fingerprints(
+    worded: DataFrame, benchmark: DataFrame, window: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The documents' windows around the fingerprints that an item has too, and all the items'."""
+    """The documents' fingerprints, of which one ``opens`` each row, and the items'."""
     if window < 1:
         raise ValueError("A window has at least one word")
     items = benchmark.select("item_id", words(F.col("text")).alias("words"))
@@ -76,14 +84,12 @@ def _extended_hits(
     for (length,) in sorted(items.select("length").distinct().collect()) or [(window,)]:
         lengths.setdefault(_guarantee(length, window), []).append(length)
 
-    worded = texts.select("key", words(F.col("text")).alias("words"))
     of_items, of_docs = [], []
     for guarantee, served in lengths.items():
         of_items.append(winnow(items.where(F.col("length").isin(served)), guarantee, window))
-        of_docs.append(winnow(worded, guarantee, window).withColumn("lengths", F.lit(served)))
-    fingerprints = _union(of_items).select("fingerprint").distinct()
-    hits = sparse_join(_union(of_docs), fingerprints, "fingerprint", "left_semi")
-    return _extend(hits.withColumn("length", F.explode("lengths"))), _extend(_union(of_items))
+        marks = {"lengths": F.lit(served), "opens": F.col("opens") & F.lit(not of_docs)}
+        of_docs.append(winnow(worded, guarantee, window).withColumns(marks))
+    return _union(of_docs), _union(of_items)
 
 
 def _guarantee(length: int, window: int) -> int:
@@ -100,7 +106,8 @@ def winnow(worded: DataFrame, guarantee: int, reach: int) -> DataFrame:
     """Replaces ``words`` by fingerprints, of which any ``guarantee`` consecutive words hold one.
 
     Each stands from ``at`` to before ``end``. The words ``around`` it, which start at
-    ``around_at``, are enough to see every span of ``reach`` words that holds it.
+    ``around_at``, are enough to see every span of ``reach`` words that holds it. The first
+    ``opens`` its text.
     """
     n_grams = max(guarantee // 2, 1)
     k = guarantee - n_grams + 1
@@ -117,8 +124,9 @@ def winnow(worded: DataFrame, guarantee: int, reach: int) -> DataFrame:
     if_new = F.when((F.col("at") == 0) | (least != previous), F.array(place))
     windows = word_windows(worded, guarantee, reach).withColumns(of_words).withColumns(of_grams)
     around_at = F.greatest(F.col("at") + k - reach, F.lit(0))
-    return windows.withColumn("at", F.explode(if_new)).select(
+    return windows.withColumn("opens", F.col("at") == 0).withColumn("at", F.explode(if_new)).select(
         *worded.drop("words").columns,
+        "opens",
         "at",
         (F.col("at") + k).alias("end"),
         F.xxhash64(F.lit(guarantee), *map(word, range(k))).alias("fingerprint"),
@@ -127,6 +135,11 @@ def winnow(worded: DataFrame, guarantee: int, reach: int) -> DataFrame:
     )
 
 
+def _windows(hits: DataFrame) -> DataFrame:
+    """The documents' passages around their hits, of each length that an item may have there."""
+    return _extend(hits.withColumn("length", F.explode("lengths")))
+
+
 def _extend(fingerprints: DataFrame) -> DataFrame:
     """A row with (first_word, last_word, passage) for any ``length`` words around a fingerprint."""
     first, length, around_at = F.col("first_word"), F.col("length"), F.col("around_at")
@@ -139,8 +152,8 @@ def _extend(fingerprints: DataFrame) -> DataFrame:
 
 
 def _merge_overlaps(copies: DataFrame) -> DataFrame:
-    """Joins a document's windows that overlap or touch, and lists the items of each result."""
-    distinct = copies.select("key", "first_word", "last_word", "items").distinct()
+    """Joins a document's windows that overlap or touch."""
+    distinct = copies.select("key", "first_word", "last_word").distinct()
     in_order = Window.partitionBy("key").orderBy("first_word", "last_word")
     reached = F.max("last_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = distinct.withColumn("after_gap", F.col("first_word") > reached + 1)
@@ -148,9 +161,27 @@ def _merge_overlaps(copies: DataFrame) -> DataFrame:
     return numbered.groupBy("key", "span").agg(
         F.min("first_word").alias("first_word"),
         F.max("last_word").alias("last_word"),
-        F.array_distinct(F.flatten(F.collect_set("items"))).alias("item_ids"),
     )
 
 
+def _items_found(copies: DataFrame, owners: DataFrame) -> DataFrame:
+    """(key, item_ids): the owners of each document's passages, however often it repeats them.
+
+    The owners of one passage lie in ``n_lists`` short lists, which different tasks hand out.
+    """
+
+    def listed(rows: DataFrame, number: Column) -> DataFrame:
+        return rows.withColumn("number", number).withColumn("list", F.struct("passage", "number"))
+
+    dealt = listed(owners, F.pmod(F.xxhash64("item_id"), "n_lists"))
+    lists = dealt.groupBy("list").agg(F.collect_list("item_id").alias("items"))
+    row_bytes = F.octet_length(F.concat("list.passage", F.to_json("items"))) + 16 * F.size("items")
+    passages = copies.select("key", "passage", "n_lists").distinct()
+    wanted = listed(passages, F.explode(F.sequence(F.lit(0), F.col("n_lists") - 1)))
+    items = sparse_join(wanted.select("key", "list"), lists, "list", "inner", row_bytes)
+    each = items.select("key", F.explode("items").alias("item_id"))
+    return each.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -4,7 +4,7 @@ Every word k-gram of a document is hashed and joined to the places where templat
 votes for a diagonal: its place in the document minus its place in the template. A verbatim copy
 puts all votes on one diagonal, and each added or missing word moves the rest to the next one. So
 the strongest diagonal takes over its neighbours' votes, and the span they mark is then verified
-on the words themselves. Only hits are shuffled, never texts.
+on the words themselves. Each text is read and split once, and only hits are shuffled.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chemledger.functions.evaluation import with_once
-from chemledger.llm.bloom import sparse_join
-from chemledger.llm.corpus import keyed
+from chemledger.llm.bloom import sift, sparse_join
+from chemledger.llm.corpus import keyed, settle
 from chemledger.llm.license_templates import TEMPLATES, Template
-from chemledger.llm.words import WORD, word, word_count, word_windows, words
+from chemledger.llm.words import WORD, counted_words, word, word_windows, words
 from chemledger.scaling.joins import splittable
 from chemledger.session import small_frame
 
@@ -42,14 +42,14 @@ def scan_licenses(
     """
     if any(len(re.findall(WORD, template.text)) < gram_words for template in templates):
         raise ValueError(f"Every template needs at least {gram_words} words")
-    texts = keyed(docs)
-    grams = _grams(texts.select("key", words(F.col("text")).alias("words")), gram_words)
-    places = _template_grams(docs.sparkSession, templates, gram_words)
+    places, opens = _template_grams(docs.sparkSession, templates, gram_words), F.col("at") == 0
+    hashed = _hashed_grams(counted_words(keyed(docs), gram_words), gram_words)
+    grams = settle(_spelt(sift(hashed, places, "gram_hash", opens), gram_words))
     place_bytes = F.octet_length(F.concat("template_gram", "template.label"))
     hits = sparse_join(grams, places, "gram_hash", "inner", place_bytes)
     spans = _verify(_merge_neighbours(_vote(hits), max_drift), gram_words)
     found = spans.groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
-    counted = texts.select("key", word_count(F.col("text")).alias("n_words"))
+    counted = grams.where(opens).select("key", "n_words")
     listed = F.coalesce("spans", F.array())
     return counted.join(splittable(found, "key"), "key", "left").select(
         "key.doc_id",
@@ -60,15 +60,15 @@ def scan_licenses(
     )
 
 
-def _grams(worded: DataFrame, width: int) -> DataFrame:
+def _hashed_grams(worded: DataFrame, width: int) -> DataFrame:
     """Replaces ``words`` by a row for each k-gram, with its place and hash."""
-    gram = [word(offset) for offset in range(width)]
-    return word_windows(worded, width).select(
-        *worded.drop("words").columns,
-        "at",
-        F.xxhash64(*gram).alias("gram_hash"),
-        F.concat_ws(" ", *gram).alias("gram"),
-    )
+    return word_windows(worded, width).withColumn("gram_hash", F.xxhash64(*map(word, range(width))))
+
+
+def _spelt(grams: DataFrame, width: int) -> DataFrame:
+    """Gives each k-gram its own words in place of the block that it lies in."""
+    gram = F.concat_ws(" ", *map(word, range(width)))
+    return grams.withColumn("gram", gram).drop("block", "block_at")
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], width: int) -> DataFrame:
@@ -78,7 +78,7 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], width: i
         "number int, label string, text string, min_similarity double",
     ).withColumn("words", words(F.col("text")))
     template = F.struct("number", "label", "min_similarity", F.size("words").alias("length"))
-    grams = _grams(rows.select(template.alias("template"), "words"), width)
+    grams = _spelt(_hashed_grams(rows.select(template.alias("template"), "words"), width), width)
     return grams.withColumnsRenamed({"at": "template_at", "gram": "template_gram"})
 
 

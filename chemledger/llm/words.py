@@ -29,9 +29,19 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(plain, " "), "")
 
 
-def word_count(text: Column) -> Column:
-    """How many words a text has."""
-    return F.size(words(text)).cast("bigint")
+def counted_words(texts: DataFrame, at_least: int) -> DataFrame:
+    """Replaces ``text`` by ``n_words`` and ``words``, of which there are ``at_least`` so many.
+
+    A shorter text is filled up with empty words, which equal no real one. So every text has a first
+    window that can carry its count, and none has to be split a second time.
+    """
+    found = F.col("words")
+    filled = F.concat(found, F.array_repeat(F.lit(""), at_least - F.size(found)))
+    return texts.withColumn("words", words(F.col("text"))).select(
+        *texts.drop("text").columns,
+        F.size(found).cast("bigint").alias("n_words"),
+        F.when(F.size(found) < at_least, filled).otherwise(found).alias("words"),
+    )
 
 
 def word_windows(worded: DataFrame, width: int, margin: int = 0) -> DataFrame:

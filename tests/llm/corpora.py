@@ -69,3 +69,15 @@ def id_order(doc_id: int | None) -> tuple:
 
 def runs_python(rows) -> bool:
     return bool(re.search("Python|Arrow|Pandas", plan_of(rows)))
+
+
+def with_counted_reads(docs):
+    """The documents, and a counter of how often Spark has read one of their texts."""
+    reads = docs.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return docs.mapInArrow(counting, docs.schema), reads

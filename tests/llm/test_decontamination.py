@@ -17,6 +17,7 @@ from tests.llm.corpora import (
     runs_python,
     sample_rows,
     with_clashing_columns,
+    with_counted_reads,
     words_of,
 )
 
@@ -112,6 +113,32 @@ def test_a_phrase_that_all_items_share_gives_one_row_for_each_copy(spark, monkey
     assert merged == [20]
 
 
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "short_items", "passes"),
+    [(corpus.BROADCAST_BYTES, [], 1), (0, [(200, "one"), (201, "lost its id")], 3)],
+)
+def test_counting_words_takes_no_pass_and_the_items_of_a_common_passage_stay_split(
+    spark, monkeypatch, broadcast_bytes, short_items, passes
+):
+    """Texts are read once for each length at which they are winnowed: here ten, two and one."""
+    join, longest = decontamination.sparse_join, []
+
+    def measuring(rows, facts, key, *options):
+        if key == "list":
+            longest.append(facts.selectExpr("max(size(items))").first()[0])
+        return join(rows, facts, key, *options)
+
+    monkeypatch.setattr(decontamination, "sparse_join", measuring)
+    monkeypatch.setattr(decontamination, "LIST_ITEMS", 8)
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", broadcast_bytes)
+    common = prose("common", 12)
+    items = [*((i, f"{common} own{i}") for i in range(200)), *short_items]
+    rows = [*ODD_ROWS, (20, f"{common} " * 30), (21, f"{common} own5"), (21, f"{common} own5")]
+    docs, reads = with_counted_reads(documents(spark, rows))
+    assert_rows(find_contamination(docs, frame(spark, ITEMS, items)), brute_force(rows, items))
+    assert reads.value == passes * len(rows) and max(longest) <= 24
+
+
 def test_empty_tables(spark):
     none, some = frame(spark, ITEMS, []), frame(spark, ITEMS, [(1, "a b")])
     assert_rows(find_contamination(documents(spark, [(1, "a b")]), none), [(1, 2, 0, [], [])])

@@ -16,6 +16,7 @@ from tests.llm.corpora import (
     runs_python,
     sample_rows,
     with_clashing_columns,
+    with_counted_reads,
     words_of,
 )
 
@@ -46,6 +47,16 @@ def test_every_place_of_an_exact_phrase_is_found(spark, monkeypatch, broadcast_b
     assert not runs_python(result)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [corpus.BROADCAST_BYTES, 0])
+def test_each_text_is_read_once(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", broadcast_bytes)
+    rows = [*ODD_ROWS, (8, "cc by nc"), (8, "cc by nc"), (9, "cc by"), (10, "see CC-BY-NC")]
+    docs, reads = with_counted_reads(documents(spark, rows))
+    result = scan_licenses(docs, BASE_PHRASES).select("doc_id", "n_words", "spans")
+    assert_rows(result, [(i, len(words_of(text)), exact_spans(text)) for i, text in rows])
+    assert reads.value == len(rows)
+
+
 def test_neighbouring_diagonals_join_into_one_span(spark):
     notice = words_of(next(t.text for t in NOTICES if t.label == "mit"))
     reworded = [*notice[:9], "extra", "words", *notice[9:18], *notice[19:]]
