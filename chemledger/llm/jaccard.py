@@ -24,11 +24,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chemledger.llm.bloom import sparse_join
-from chemledger.llm.corpus import broadcast_if_light, keyed, settle, unused_name, with_key
+from chemledger.llm.corpus import broadcast_if_light, keyed, settle
+from chemledger.llm.leaders import keep_leaders
 from chemledger.llm.shingles import Similarity
 from chemledger.scaling.components import connected_components, smallest_linked
 from chemledger.scaling.groups import spread_by
@@ -69,17 +70,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     It is the row with the least id. Ties, as among repeated rows, are settled by hashes of the text
     and of the other columns, so the same row stays in every run.
     """
-    (rows, key), copy = with_key(docs), unused_name(docs, "copy")
-    grouped = _grouped(docs, similarity).groupBy("key", "leader").count()
-    affected = settle(grouped.where("key != leader OR count > 1"))
-    single = sparse_join(rows, affected.select("key").toDF(key), key, "left_anti")
-    repeated_leaders = affected.where("key = leader").select("key").toDF(key)
-    if repeated_leaders.isEmpty():
-        return single.drop(key)
-    repeats = sparse_join(rows, repeated_leaders, key, "left_semi")
-    by_content = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
-    first = repeats.withColumn(copy, F.row_number().over(by_content)).where(F.col(copy) == 1)
-    return single.union(first.drop(copy)).drop(key)
+    return keep_leaders(docs, _grouped(docs, similarity))
 
 
 def similar_pairs(

@@ -13,16 +13,17 @@ a time, and ranks the few documents that the shards offer.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chemledger.llm.batches import (
@@ -39,6 +40,8 @@ from chemledger.llm.index_shards import Shard, kth_largest
 from chemledger.llm.words import SEPARATORS, words
 from chemledger.scaling.joins import splittable
 from chemledger.session import configure
+from chemledger.sources.filesystem import FileSystem, literal_path
+from chemledger.sources.outputs import publish_folder
 
 # A shard is closed once it has this many postings or documents.
 SHARD_POSTINGS = 1 << 20
@@ -47,6 +50,8 @@ SHARD_DOCUMENTS = 1 << 14
 QUERY_BLOCK_BYTES = 8 << 20
 _TERM_BYTES = 16
 _SHARDS_PER_RANKING = 1024
+# Parquet reads and writes many rows at once, and a shard is a row of some megabytes.
+_SHARDS_PER_FILE = 4
 _TERMS = byte_classes(SEPARATORS)
 
 
@@ -96,6 +101,17 @@ class SearchIndex:
         found = [self._ranked(weighted.where(block == number), k) for number in range(n_blocks)]
         return reduce(DataFrame.union, found)
 
+    def save(self, path: str) -> None:
+        """Publishes the index at a path, whole or not at all, for ``open_index``."""
+        spark = self.shards.sparkSession
+
+        def write(folder: str) -> None:
+            self.shards.write.option("maxRecordsPerFile", _SHARDS_PER_FILE).parquet(folder)
+            statistics = json.dumps(asdict(self.bm25))
+            FileSystem(spark, folder).publish_text(f"{folder}/_bm25.json", statistics)
+
+        publish_folder(spark, path, write)
+
     def _weighted(self, queries: DataFrame) -> DataFrame:
         """Each query's terms that have a weight, by their frequency in the whole corpus."""
         terms = queries.select("item_id", F.explode(words(F.col("text"))).alias("term"))
@@ -156,6 +172,12 @@ def build_index(
     return SearchIndex(settle(texts.mapInArrow(partial(_index, bm25, paired_terms), schema)), bm25)
 
 
+def open_index(spark: SparkSession, path: str) -> SearchIndex:
+    """The index that was saved at a path. It answers without the documents."""
+    statistics = json.loads(FileSystem(spark, str(path)).read_text(f"{path}/_bm25.json"))
+    return SearchIndex(configure(spark).read.parquet(literal_path(str(path))), Bm25(**statistics))
+
+
 class _Run(NamedTuple):
     """The postings of a few texts, with terms and documents numbered among these alone."""
 

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from chemledger.llm.batches import map_texts
 from chemledger.llm.bloom import sparse_join
-from chemledger.llm.corpus import broadcast_if_light, settle
+from chemledger.llm.corpus import broadcast_if_light, keyed, settle
+from chemledger.llm.leaders import keep_leaders
 from chemledger.scaling.components import connected_components, smallest_linked
 from chemledger.scaling.joins import splittable
 from chemledger.scaling.pairs import VISITOR, Pairs, map_groups, map_tiles
@@ -74,6 +75,18 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -
     )
 
 
+def drop_simhash_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_bits: int = 4
+) -> DataFrame:
+    """Keeps one row, with all its columns, of each of the ``simhash_groups``.
+
+    It is the row with the least id, null last. Ties, as among repeated rows, are settled by hashes
+    of the text and of the other columns. Of all texts without a word, one stays.
+    """
+    groups = simhash_groups(keyed(docs).toDF("doc_id", "text"), shingle_words, max_bits)
+    return keep_leaders(docs, groups.selectExpr("doc_id AS key", "component_id AS leader"))
+
+
 def linked_fingerprints(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
     """The ``connected_components`` of one column of distinct fingerprints, which is read often."""
     if not 0 <= max_bits < _BYTES:

@@ -14,6 +14,7 @@ All arithmetic is exact in integers, so no result depends on partitions or on th
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -22,13 +23,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemledger.llm.batches import Batches, list_array, struct_array
 from chemledger.llm.corpus import with_fields
 from chemledger.scaling.overlaps import set_sizes
 from chemledger.session import configure, shared_folder
+from chemledger.sources.filesystem import FileSystem
 
 # However the parts fall, an owner has those of about this many different vectors at most.
 OWNER_VECTORS = 1 << 20
@@ -72,6 +74,13 @@ class Codebooks:
         vector = F.arrow_udf(self._decode, "array<double>")(F.coalesce(code, F.lit(b"")))
         return F.when(code.isNotNull(), vector)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Writes a new JSON file. None is replaced, as stored codes mean nothing without it."""
+        files, shape = FileSystem(spark, str(path)), self.entries.shape
+        text = json.dumps({"scale": self.scale, "shape": shape, "entries": self.entries.tolist()})
+        if files.exists(str(path)) or not files.publish_text(str(path), text):
+            raise FileExistsError(f"There is a {path} already")
+
     def nearest(self, position: int, parts: np.ndarray) -> np.ndarray:
         """The index of the nearest entry for each part; the lowest of equally near ones."""
         entries, found = self.entries[position], np.zeros(len(parts), np.int64)
@@ -110,6 +119,12 @@ class Codebooks:
         return list_array(vectors, np.float64)
 
 
+def load_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """Saved codebooks, to decode stored codes or to give later vectors codes of the same kind."""
+    saved = json.loads(FileSystem(spark, str(path)).read_text(str(path)))
+    return Codebooks(np.array(saved["entries"], np.int64).reshape(saved["shape"]), saved["scale"])
+
+
 def train_codebooks(
     vectors: DataFrame, parts: int = 4, size: int = 256, rounds: int = 4, scale: int = 1024
 ) -> Codebooks:

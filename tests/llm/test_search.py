@@ -9,7 +9,7 @@ import pytest
 
 from chemledger.llm import corpus, search
 from chemledger.llm.index_shards import Shard
-from chemledger.llm.search import build_index
+from chemledger.llm.search import build_index, open_index
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import ODD_ROWS, documents, id_order, prose, with_clashing_columns, words_of
 
@@ -112,3 +112,13 @@ def test_a_corpus_without_terms_answers_nothing(spark):
         assert index.search(queries).collect() == []
     with pytest.raises(ValueError):
         index.search(queries, k=0)
+
+
+def test_a_saved_index_answers_with_its_own_settings_until_it_is_replaced(spark, root):
+    rows = [*ODD_ROWS, *((100 + i, prose(i, 5 + i, vocabulary=40)) for i in range(60))]
+    asked = [("a", "w1 w2 w3"), ("b", "twice ONE café"), (None, "lost")]
+    queries = frame(spark, QUERIES, asked)
+    build_index(documents(spark, rows), k1_tenths=12, b_percent=75).save(root)
+    assert_rows(open_index(spark, root).search(queries), brute_force(rows, asked, k1=12, b=75))
+    build_index(documents(spark, [])).save(root)
+    assert open_index(spark, root).search(queries).isEmpty()

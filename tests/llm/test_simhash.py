@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chemledger.llm import corpus, simhash
 from chemledger.llm.queries import simhash_report
-from chemledger.llm.simhash import linked_fingerprints, simhash_groups
+from chemledger.llm.simhash import drop_simhash_duplicates, linked_fingerprints, simhash_groups
 from chemledger.scaling import pairs
 from tests.helpers import assert_rows, data_dir, frame
 from tests.llm.corpora import (
@@ -116,3 +116,18 @@ def test_an_empty_table_and_impossible_settings(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
         linked_fingerprints(spark.range(1), max_bits=8)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [corpus.BROADCAST_BYTES, 0])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", broadcast_bytes)
+    rows = [*ODD_ROWS, *((100 - i, f"{prose(i % 3, 2000)} own{i}") for i in range(12))]
+    group_of, ids = components([fingerprint(text) for _, text in rows], 4), defaultdict(list)
+    for doc_id, text in rows:
+        ids[group_of[fingerprint(text)]].append(doc_id)
+    docs = with_clashing_columns(documents(spark, rows))
+    kept = drop_simhash_duplicates(docs)
+    assert kept.dtypes == docs.dtypes and len(ids) < len(rows) - 9
+    found = [(group_of[fingerprint(row.text)], row.doc_id) for row in kept.collect()]
+    assert_rows(found, [(group, min(members, key=id_order)) for group, members in ids.items()])
+    assert drop_simhash_duplicates(documents(spark, [])).isEmpty()

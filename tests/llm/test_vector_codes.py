@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chemledger.llm import vector_codes
 from chemledger.llm.queries import vector_code_report
-from chemledger.llm.vector_codes import train_codebooks
+from chemledger.llm.vector_codes import load_codebooks, train_codebooks
 from tests.helpers import INF, NAN, assert_rows, data_dir, frame
 from tests.llm.corpora import id_order, sample_rows, with_clashing_columns
 
@@ -131,3 +131,16 @@ def test_null_labels_are_summed_together_and_empty_tables_stay_empty(spark, tmp_
     assert_rows(books.encode(frame(spark, VECTORS, [(1, [])])).select("code"), [(None,)])
     with pytest.raises(ValueError):
         encoded(spark, [], size=257)
+
+
+def test_saved_codebooks_give_the_same_codes_and_are_never_replaced(spark, root):
+    rows = cloud(50, 8)
+    vectors = frame(spark, VECTORS, rows)
+    train_codebooks(vectors, size=8).save(spark, f"{root}/books.json")
+    unlearnt = train_codebooks(frame(spark, VECTORS, []))
+    with pytest.raises(FileExistsError):
+        unlearnt.save(spark, f"{root}/books.json")
+    coded = load_codebooks(spark, f"{root}/books.json").encode(vectors)
+    assert_rows(coded.drop("embedding"), brute_force(rows, size=8)[0])
+    unlearnt.save(spark, f"{root}/none.json")
+    assert load_codebooks(spark, f"{root}/none.json").entries.shape == unlearnt.entries.shape
