@@ -47,8 +47,12 @@ def upsert_calculations(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     A known job keeps its description, even where that is null, and takes only the new outcome.
     """
-    known = matching(stored, incoming, "id").select("id", F.struct(*_DESCRIPTION).alias("known"))
-    merged = incoming.join(known, "id", "left")
+    return renew_calculations(matching(stored, incoming, "id"), incoming)
+
+
+def renew_calculations(known: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``upsert_calculations`` where the stored rows of the incoming jobs are picked out already."""
+    merged = incoming.join(known.select("id", F.struct(*_DESCRIPTION).alias("known")), "id", "left")
     merged = merged.withColumn("known", F.coalesce("known", F.struct(*_DESCRIPTION)))
     return merged.select(
         *(f"known.{name}" if name in _DESCRIPTION else name for name in CALCULATION_COLUMNS)

@@ -97,6 +97,5 @@ def archived_answers(ledger: Ledger, *job_ids: int | str) -> DataFrame:
 
 
 def answers_of(ledger: Ledger, jobs: DataFrame) -> DataFrame:
-    """The latest archived answer of each ``job_id`` of a table, from files that may have one."""
-    nearby = ledger.read(ANSWER_ARCHIVE, near=jobs.select("job_id"))
-    return polling.latest_answers(matching(nearby, jobs, "job_id"))
+    """The latest archived answer of each ``job_id`` of a table, from the files that have one."""
+    return polling.latest_answers(ledger.fetch(ANSWER_ARCHIVE, jobs.select("job_id")))

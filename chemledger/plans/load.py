@@ -15,12 +15,12 @@ from chemledger.sources.ledger import Commit, Ledger
 def merge_into_store(commit: Commit, incoming: DataFrame) -> None:
     """Adds the upsert of one document a job to the commit, for both tables of the store.
 
-    New jobs only add files. A stored file is copied only if it holds rows of an incoming job.
+    New jobs only add files. A stored file is read beyond its ids, and copied, only if it holds rows
+    of an incoming job.
     """
     values, ids = merge.replace_properties(incoming)
     commit.upsert(PROPERTIES, values, ids)
-    stored = commit.ledger.read(CALCULATIONS, near=ids)
-    commit.upsert(CALCULATIONS, merge.upsert_calculations(stored, incoming), ids)
+    commit.merge(CALCULATIONS, ids, lambda known: merge.renew_calculations(known, incoming))
 
 
 def quarantine(commit: Commit, examined: DataFrame, faults: DataFrame) -> None:

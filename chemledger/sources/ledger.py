@@ -4,8 +4,8 @@ A job must be able to stop at any point. So it writes each table's new files int
 ``TABLE/commit_id=ID``, then publishes one small file ``_commits/VERSION.json`` that lists what now
 counts. Reading a table is a plain scan of the listed files, and none is overwritten or deleted.
 
-A change costs what it changes. New rows go to new files, and a stored file is copied only if it
-holds a row that has to go.
+A change costs what it changes. New rows go to new files. Of the stored files only the key column is
+searched, and one is read in full and copied only if it holds a row that has to go.
 
 One job at a time should write to a ledger. A second one fails at its commit and can be rerun.
 """
@@ -18,15 +18,14 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
-from functools import partial
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from chemledger.scaling.joins import is_small, splittable
+from chemledger.scaling.joins import is_small, matching, splittable
 from chemledger.schemas import CALCULATIONS, Table, with_id_type
 from chemledger.session import configure, empty_frame, materialize
 from chemledger.sources import key_ranges
@@ -57,6 +56,21 @@ class _Stored:
         return cls(Table(**fields), tuple(entry["adopted"]), tuple(map(Part._make, entry["parts"])))
 
 
+@dataclass(frozen=True)
+class _Found:
+    """Searched files: the ``holders`` with their numbers of rows that have a key, and the others.
+
+    If there are holders, ``keys`` is ready for a join, by broadcast if they are ``few``, and all
+    rows with one pass the filter ``wanted``.
+    """
+
+    others: list[Part]
+    holders: dict[Part, int] = field(default_factory=dict)
+    keys: DataFrame | None = None
+    wanted: Column | None = None
+    few: bool = False
+
+
 class Ledger:
     """The tables under ``root`` as of one commit: the newest at opening, or its own last.
 
@@ -99,6 +113,19 @@ class Ledger:
         parts, wanted = key_ranges.look_up(stored.table, stored.parts, near.toDF(table.key[0]))
         return self._read(replace(stored, parts=tuple(parts))).where(wanted)
 
+    def fetch(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Exactly the rows whose first key is in the one column of ``keys``.
+
+        Many scattered keys are ``near`` every file. So this searches the key column first, and
+        reads the others, such as the bodies of an archive, only from the files that hold a key.
+        """
+        stored, key = self._stored(table), table.key[0]
+        keys = materialize(keys.toDF(key))
+        rows = self._rows_of(stored.table, self._search(stored.table, stored.parts, keys))
+        if not stored.adopted:
+            return rows
+        return rows.unionByName(matching(self._read(replace(stored, parts=())), keys, key))
+
     def paths(self, table: Table) -> list[str]:
         """The folders and files in which other tools find exactly the table's rows."""
         stored = self._stored(table)
@@ -183,6 +210,27 @@ class Ledger:
         scan = self.spark.read.load(paths, table.format, table.schema, basePath=base)
         return scan.drop(*(name for name in scan.columns if name not in table.types))
 
+    def _search(self, table: Table, files: Sequence[Part], keys: DataFrame) -> _Found:
+        """Finds the files that hold the keys, by a semi join that reads no other column."""
+        near, wanted = key_ranges.look_up(table, files, keys) if files else ([], None)
+        if not near:
+            return _Found(list(files))
+        few = is_small(keys)
+        keys = F.broadcast(keys) if few else splittable(keys.distinct(), table.key[0])
+        candidates = self._scan(table, near).select(*keys.columns, "_metadata.file_path")
+        hits = candidates.where(wanted).join(keys, keys.columns, "left_semi").groupBy("file_path")
+        counts = {path_of_uri(uri): n_rows for uri, n_rows in hits.count().collect()}
+        holders = {file: n for file in near if (n := counts.get(self._path(table, file)))}
+        if len(holders) != len(counts):
+            raise RuntimeError(f"Spark names the files of {table.name} otherwise than the ledger")
+        return _Found([file for file in files if file not in holders], holders, keys, wanted, few)
+
+    def _rows_of(self, table: Table, found: _Found) -> DataFrame:
+        rows = self._scan(table, sorted(found.holders))
+        if not found.holders:
+            return rows
+        return rows.where(found.wanted).join(found.keys, found.keys.columns, "semi")[rows.columns]
+
     def _folder(self, table: Table, draft: bool = False) -> str:
         return f"{self.root}/{'_drafts/' if draft else ''}{quote(table.name, safe='')}"
 
@@ -247,6 +295,21 @@ class Commit:
 
         self._write(self.ledger._stored(table), rows, outdated)
 
+    def merge(self, table: Table, keys: DataFrame, renew: Callable[[DataFrame], DataFrame]) -> None:
+        """An upsert whose rows ``renew`` makes of the earlier rows with the keys.
+
+        One search serves both ends, so a file without such a row is read for its keys alone.
+        """
+        stored = self.ledger._stored(table)
+        table = stored.table
+        found = self._search(stored, lambda: keys.toDF(*table.key))
+
+        def added() -> DataFrame:
+            rows = renew(self.ledger._rows_of(table, found.result()))
+            return materialize(_typed(table, _fitting(table, rows)))
+
+        self._exchange(stored, self._submit(added), found)
+
     def written(self, table: Table) -> DataFrame:
         """Waits for the rows that this commit adds to a table, to build on them."""
         if table.name in self._added:
@@ -278,17 +341,18 @@ class Commit:
     def _write(
         self, stored: _Stored, rows: DataFrame, outdated: Callable[[], DataFrame] | None = None
     ) -> None:
-        table = stored.table
-        if set(rows.columns) != set(table.types):
-            raise ValueError(f"{table.name} does not have the columns {rows.columns}")
+        table, rows = stored.table, _fitting(stored.table, rows)
         if not table.key:
             self._start(table, self._add_folder, stored, rows)
             return
         added = self._added[table.name] = self._submit(materialize, _typed(table, rows))
-        keys = None
-        if outdated and (stored.adopted or stored.parts):
-            keys = self._submit(lambda: materialize(_typed(table, outdated())))
-        staying = self._submit(self._staying_files, stored, keys)
+        self._exchange(stored, added, self._search(stored, outdated))
+
+    def _exchange(self, stored: _Stored, added: Future[DataFrame], found: Future[_Found]) -> None:
+        """Writes the added rows and, side by side with that, the files that lose the found ones."""
+        table = stored.table
+        self._added[table.name] = added
+        staying = self._submit(lambda: self._without(table, found.result()))
 
         def both() -> _Stored:
             files = [*self._add_files(stored, added.result()), *staying.result()]
@@ -313,9 +377,17 @@ class Commit:
         size = key_ranges.rows_per_file(stored.parts, whole.rows)
         return self._save(table, key_ranges.range_writer(table, rows, whole.rows, size), whole)
 
-    def _staying_files(self, stored: _Stored, outdated: Future[DataFrame] | None) -> list[Part]:
-        files = [*stored.parts, *self._adopted_files(stored)]
-        return self._without(stored.table, files, outdated.result()) if outdated else files
+    def _search(self, stored: _Stored, outdated: Callable[[], DataFrame] | None) -> Future[_Found]:
+        """Starts looking for the outdated keys, which are not computed if there are no files."""
+        table, keys = stored.table, None
+        if outdated and (stored.adopted or stored.parts):
+            keys = self._submit(lambda: materialize(_typed(table, outdated())))
+
+        def search() -> _Found:
+            files = [*stored.parts, *self._adopted_files(stored)]
+            return self.ledger._search(table, files, keys.result()) if keys else _Found(files)
+
+        return self._submit(search)
 
     def _adopted_files(self, stored: _Stored) -> list[Part]:
         """Finds the ranges of adopted files. Those that leave a column to their path are copied."""
@@ -326,29 +398,17 @@ class Commit:
             return self._add_files(stored, rows)
         return self._named(stored.table, key_ranges.describe_files(stored.table, rows))
 
-    def _without(self, table: Table, files: Sequence[Part], keys: DataFrame) -> list[Part]:
-        """The files, with a copy that lacks the keys in place of each that holds one."""
-        near, wanted = key_ranges.look_up(table, files, keys)
-        if not near:
-            return list(files)
-        few = is_small(keys)
-        keys = F.broadcast(keys) if few else splittable(keys.distinct(), table.key[0])
-        scan = partial(self.ledger._scan, table)
-        candidates = scan(near).select(*table.key, "_metadata.file_path").where(wanted)
-        holders = candidates.join(keys, list(table.key), "left_semi").groupBy("file_path").count()
-        losses = {path_of_uri(uri): n_rows for uri, n_rows in holders.collect()}
-        touched = {file for file in near if self.ledger._path(table, file) in losses}
-        if len(touched) != len(losses):
-            raise RuntimeError(f"Spark names the files of {table.name} otherwise than the ledger")
-        others = [file for file in files if file not in touched]
-        if not (n_left := sum(file.rows for file in touched) - sum(losses.values())):
-            return others
-        rows = scan(sorted(touched)).withColumn(_ORIGIN, F.xxhash64("_metadata.file_path"))
-        rest = rows.join(keys, list(table.key), "left_anti").select(*rows.columns)
-        rest = rest if few else rest.hint("rebalance", _ORIGIN)
-        _, lows, highs, sizes = zip(*touched)
+    def _without(self, table: Table, found: _Found) -> list[Part]:
+        """The searched files, with a copy that lacks the keys in place of each that holds one."""
+        if not (n_left := sum(file.rows - n_lost for file, n_lost in found.holders.items())):
+            return found.others
+        rows = self.ledger._scan(table, sorted(found.holders))
+        rows = rows.withColumn(_ORIGIN, F.xxhash64("_metadata.file_path"))
+        rest = rows.join(found.keys, list(table.key), "left_anti").select(*rows.columns)
+        rest = rest if found.few else rest.hint("rebalance", _ORIGIN)
+        _, lows, highs, sizes = zip(*found.holders)
         writer = key_ranges.copy_writer(table, rest, _ORIGIN, max(sizes))
-        return others + self._save(table, writer, Part("", min(lows), max(highs), n_left))
+        return found.others + self._save(table, writer, Part("", min(lows), max(highs), n_left))
 
     def _save(self, table: Table, writer: DataFrameWriter, whole: Part) -> list[Part]:
         """Writes the rows that ``whole`` describes. Only several files have to be looked into."""
@@ -364,5 +424,11 @@ class Commit:
         return [file._replace(path=path_of_uri(file.path).removeprefix(inside)) for file in files]
 
 
+def _fitting(table: Table, rows: DataFrame) -> DataFrame:
+    if set(rows.columns) != set(table.types):
+        raise ValueError(f"{table.name} does not have the columns {rows.columns}")
+    return rows
+
+
 def _typed(table: Table, rows: DataFrame) -> DataFrame:
     return rows.select(*(F.col(name).cast(table.types[name]) for name in rows.columns))

@@ -9,7 +9,9 @@ import hashlib
 
 import pytest
 
+from chemledger.operators import merge
 from chemledger.plans import collect, load
+from chemledger.scaling import joins
 from chemledger.schemas import (
     ANSWER_ARCHIVE,
     CALCULATIONS,
@@ -20,7 +22,15 @@ from chemledger.schemas import (
 )
 from chemledger.sources import key_ranges
 from chemledger.sources.ledger import Ledger
-from tests.helpers import assert_rows, at, document, frame, rows_scanned, written_files
+from tests.helpers import (
+    assert_rows,
+    at,
+    document,
+    frame,
+    rows_scanned,
+    write_parquet,
+    written_files,
+)
 
 STORE = (CALCULATIONS, PROPERTIES)
 JOB = "concat('job-', md5(string(id)))"
@@ -78,6 +88,44 @@ def test_an_insert_only_load_writes_bytes_for_the_accepted_rows_alone(spark, roo
     assert sum(size_of(f"{root}/{table.name}") for table in STORE) < 1.02 * before
 
 
+@pytest.mark.parametrize("updated", [[], [77]])
+def test_a_large_load_reads_old_rows_only_from_files_it_updates(spark, store, monkeypatch, updated):
+    renew, read = merge.renew_calculations, []
+
+    def watched(known, incoming):
+        read.append((len(known.inputFiles()), known.count()))
+        return renew(known, incoming)
+
+    monkeypatch.setattr(merge, "renew_calculations", watched)
+    new = range(-2 * key_ranges.LOOKUP_KEYS, 0)
+    ledger = load.load_result_files(spark, store.root, results(spark, [*new, *updated]))
+    assert read == [(len(updated), len(updated))] and files_lost(store) == 2 * [len(updated)]
+    completed = ledger.read(CALCULATIONS).where("status = 'COMPLETED'").select("id", "smiles")
+    assert_rows(completed, [*((job(n), "CCO") for n in new), *((job(n), None) for n in updated)])
+
+
+@pytest.mark.parametrize("broadcast_rows", [-1, 250_000])
+def test_many_scattered_keys_are_fetched_from_their_own_files(
+    spark, store, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    numbers = [5, 5, *range(-2 * key_ranges.LOOKUP_KEYS, 0)]
+    keys = frame(spark, "job_id string", [(None,), *((job(n),) for n in numbers)])
+    fetched = store.fetch(PROPERTIES, keys)
+    assert [len(r.inputFiles()) for r in (store.read(PROPERTIES, near=keys), fetched)] == [10, 1]
+    assert_rows(fetched, [(job(5), name, 5.0, "eV") for name in ("energy", "gap")])
+    assert_rows(store.fetch(PROPERTIES, keys.limit(0)), [])
+    assert store.fetch(ANSWER_ARCHIVE, keys).dtypes[0] == ("job_id", "string")
+
+
+def test_a_fetch_finds_adopted_rows_too(spark, root, tmp_path):
+    write_parquet(tmp_path / "old.parquet", PROPERTIES, [(1, "gap", 1.0), (2, "gap", 2.0)])
+    ledger = Ledger(spark, root)
+    with ledger.commit() as commit:
+        commit.adopt(PROPERTIES, str(tmp_path / "old.parquet"))
+    assert_rows(ledger.fetch(PROPERTIES, spark.range(2, 9)), [(2, "gap", 2.0, None)])
+
+
 def test_a_lookup_reads_no_more_as_the_archive_grows(spark, root):
     wanted, scanned = frame(spark, "job_id string", [(job(n),) for n in (5, 6, -1)]), []
     for start in range(0, 12_000, 3000):
