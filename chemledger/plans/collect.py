@@ -12,7 +12,7 @@ from chemledger.operators.queue import stored_id
 from chemledger.operators.summaries import store_summary
 from chemledger.plans.job_ids import with_ledger_ids, with_storable_ids
 from chemledger.plans.load import merge_into_store, quarantine
-from chemledger.scaling.joins import matching
+from chemledger.scaling.joins import unseen
 from chemledger.schemas import ANSWER_ARCHIVE, PENDING_JOBS
 from chemledger.session import materialize, small_frame
 from chemledger.sources.ledger import Commit, Ledger
@@ -83,8 +83,7 @@ def add_to_archive(commit: Commit, answers: DataFrame) -> None:
         answers = materialize(answers)
         low, high = answers.agg(F.min("seq"), F.max("seq")).first()
         nearby = commit.ledger.read(ANSWER_ARCHIVE, near=answers.select("job_id"))
-        archived = matching(nearby.where(F.col("seq").between(low, high)), answers, "seq")
-        answers = answers.join(archived, "seq", "left_anti")
+        answers = unseen(answers, nearby.where(F.col("seq").between(low, high)), "seq")
     commit.append(ANSWER_ARCHIVE, answers)
 
 

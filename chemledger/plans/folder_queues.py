@@ -14,7 +14,7 @@ from chemledger.operators.results import QUEUE_FILE
 from chemledger.plans.collect import add_to_archive, summary_of
 from chemledger.plans.job_ids import with_ledger_ids
 from chemledger.plans.load import merge_into_store, quarantine
-from chemledger.scaling.joins import matching
+from chemledger.scaling.joins import matching, unseen
 from chemledger.schemas import CALCULATIONS, PENDING_JOBS, PROPERTIES, QUARANTINE, Table
 from chemledger.session import materialize, small_frame
 from chemledger.sources.filesystem import FileSystem
@@ -158,10 +158,10 @@ def _recover(ledger: Ledger, files: DataFrame, queues: QueueFiles) -> DataFrame:
     job_id = queue.stored_id(ledger.id_type).alias("job_id")
     ended = ledger.read(CALCULATIONS, near=unfinished.select(job_id)).where(is_terminal())
     ended = ended.selectExpr("string(id) AS job_id")
-    waiting = materialize(unfinished.join(ended, "job_id", "left_anti"))
+    waiting = materialize(unseen(unfinished, ended, "job_id"))
     pending = ledger.read(PENDING_JOBS)
     jobs = waiting.select(job_id).dropna().distinct()
-    forgotten = materialize(jobs.join(pending, "job_id", "left_anti"))
+    forgotten = materialize(unseen(jobs, pending, "job_id"))
     with ledger.commit() as commit:
         commit.append(PENDING_JOBS, queue.entries_behind(pending, forgotten, ["job_id"]))
         commit.replace(REPAIRED_QUEUES, queue.repaired_queues(queues.entries, waiting))

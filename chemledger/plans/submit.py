@@ -15,7 +15,7 @@ from chemledger.operators.molecules import assign_batches, resubmission_list
 from chemledger.operators.queue import queue_additions
 from chemledger.operators.structures import describe_structures, molecular_formula
 from chemledger.plans.job_ids import with_storable_ids
-from chemledger.scaling.joins import matching
+from chemledger.scaling.joins import matching, unseen
 from chemledger.schemas import (
     ATOMS,
     CALCULATIONS,
@@ -98,7 +98,7 @@ def submit_molecule_lists(
     open_tables(ledger, create=True)
     batched = assign_batches(lines, runs).drop("position")
     if ledger.has(HANDLED_LINES):
-        batched = materialize(batched.join(ledger.read(HANDLED_LINES), "mol_id", "left_anti"))
+        batched = materialize(unseen(batched, ledger.read(HANDLED_LINES), "mol_id"))
         structures = structures.of(batched)
     with ledger.commit() as commit:
         write_requests(commit, batched, runs, structures)

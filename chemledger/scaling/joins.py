@@ -12,11 +12,17 @@ from chemledger.session import configure, materialize
 
 # Rows of a key and a few numbers; this many come to some tens of megabytes.
 BROADCAST_ROWS = 250_000
+# A row counts once more for each such length of its texts, as paths and SMILES can be long.
+_TEXT_BYTES_PER_ROW = 128
 
 
 def is_small(facts: DataFrame) -> bool:
-    """Counts narrow rows, and tells whether they are few enough to broadcast."""
-    return facts.count() <= BROADCAST_ROWS
+    """Weighs rows of numbers and texts, and tells whether they are few enough to broadcast."""
+    texts = [f"`{name.replace('`', '``')}`" for name, kind in facts.dtypes if kind == "string"]
+    if not texts:
+        return facts.count() <= BROADCAST_ROWS
+    weight = F.floor(F.octet_length(F.concat_ws("", *texts)) / _TEXT_BYTES_PER_ROW) + 1
+    return (facts.agg(F.sum(weight)).collect()[0][0] or 0) <= BROADCAST_ROWS
 
 
 def broadcast_if_small(facts: DataFrame) -> DataFrame:
@@ -41,10 +47,19 @@ def splittable(facts: DataFrame, key: str) -> DataFrame:
 def matching(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs among some changes.
 
-    Put before an outer or anti join, which cannot broadcast the changes, this lets Spark pick the
-    rows out while scanning if it finds the changes small.
+    It goes before an outer or anti join, which cannot broadcast the changes. Their keys are weighed
+    now; if they are few, the rows are picked out while scanning and no others move.
     """
-    return table.join(splittable(changes.select(key).distinct(), key), key, "left_semi")
+    keys = materialize(changes.select(key).distinct())
+    return table.join(F.broadcast(keys) if is_small(keys) else splittable(keys, key), key, "semi")
+
+
+def unseen(changes: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The changes whose key is null or is missing from a large table. They are read twice.
+
+    A plain anti join would shuffle the whole history, however few the changes are.
+    """
+    return changes.join(matching(history.select(key), changes, key), key, "left_anti")
 
 
 def join_groups(

@@ -17,7 +17,7 @@ from chemledger.functions.times import seconds_between
 from chemledger.operators.polling import may_mention, terminal_responses, with_status
 from chemledger.operators.results import extract_properties
 from chemledger.operators.statistics import named
-from chemledger.scaling.joins import broadcast_if_small, matching, splittable
+from chemledger.scaling.joins import broadcast_if_small, matching, splittable, unseen
 from chemledger.schemas import Table
 from chemledger.session import empty_frame, materialize
 from chemledger.sources.filesystem import FileSystem
@@ -64,9 +64,10 @@ def stream_job_states(
     def handle(commit: Commit, batch: DataFrame) -> None:
         batch.persist()
         try:
-            endings = batch.where("status IS NOT NULL")
-            announced = commit.ledger.read(FINISHED_JOBS, near=endings.select("job_id"))
-            fresh = endings.join(matching(announced, endings, "job_id"), "job_id", "left_anti")
+            fresh = batch.where("status IS NOT NULL")
+            if commit.ledger.has(FINISHED_JOBS):
+                announced = commit.ledger.read(FINISHED_JOBS, near=fresh.select("job_id"))
+                fresh = unseen(fresh, announced, "job_id")
             commit.append(FINISHED_JOBS, _with_polls_before(broadcast_if_small(fresh), batch))
             commit.written(FINISHED_JOBS)
         finally:
@@ -164,7 +165,7 @@ def stream_screen_hits(
             known = commit.ledger.read(KNOWN_MOLECULES, near=firsts.select("smiles"))
         known = matching(known, firsts, "smiles").withColumn("is_known", F.lit(True))
         announced = (
-            firsts.join(earlier, "job_id", "left_anti")
+            unseen(firsts, earlier, "job_id")
             .join(splittable(known, "smiles"), "smiles", "left")
             .withColumn("is_new_molecule", F.expr("if(smiles IS NULL, NULL, is_known IS NULL)"))
         )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chemledger.plans.job_ids import require_text_ids, with_ledger_ids
+from chemledger.scaling.joins import matching
 from chemledger.schemas import Table
 from chemledger.session import PARTITIONS_SETTING, materialize, setting, shuffle_partitions
 from chemledger.sources.ledger import Commit, Ledger
@@ -79,7 +80,8 @@ def add_counts(commit: Commit, table: Table, increments: DataFrame) -> None:
     """Adds a batch's counts to a table of running counts, reading only the files it touches."""
     counters = [name for name in increments.columns if name not in table.key]
     increments = materialize(increments)
-    earlier = commit.ledger.read(table, near=increments.select(table.key[0]))
+    nearby = commit.ledger.read(table, near=increments.select(table.key[0]))
+    earlier = matching(nearby, increments, table.key[0])
     earlier = earlier.select(*table.key, F.struct(*counters).alias("earlier"))
     totals = increments.join(earlier, list(table.key), "left").selectExpr(
         *table.key, *(f"{name} + coalesce(earlier.{name}, 0) AS {name}" for name in counters)

@@ -142,6 +142,17 @@ def assert_matches_sql(result, folder: str, statement: str) -> None:
         assert_rows(result, cursor.fetchall(), tolerance=1e-7)
 
 
+def rows_shuffled(spark, job) -> int:
+    """Runs a job, and tells how many rows all its stages wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+    stages = filter(tracker.getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def rows_scanned(rows) -> int:
     """Runs a DataFrame without a shuffle, and tells how many rows its scans took from files."""
     rows.collect()

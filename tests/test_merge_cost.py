@@ -6,6 +6,7 @@ The job ids are random text, as a service gives them, so that every range of ids
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
 import pytest
 
@@ -20,6 +21,7 @@ from chemledger.schemas import (
     RESULT_FILES,
     with_text_ids,
 )
+from chemledger.session import setting
 from chemledger.sources import key_ranges
 from chemledger.sources.ledger import Ledger
 from tests.helpers import (
@@ -28,6 +30,7 @@ from tests.helpers import (
     document,
     frame,
     rows_scanned,
+    rows_shuffled,
     write_parquet,
     written_files,
 )
@@ -118,6 +121,27 @@ def test_many_scattered_keys_are_fetched_from_their_own_files(
     assert store.fetch(ANSWER_ARCHIVE, keys).dtypes[0] == ("job_id", "string")
 
 
+def test_few_changes_shuffle_no_history_even_if_spark_takes_both_for_large(spark, root, store):
+    numbers = range(-1500, 3)
+    changes = frame(spark, "id string", [(None,), *((job(n),) for n in numbers)])
+    history, files = store.read(CALCULATIONS), results(spark, numbers)
+    limit = "spark.sql.{}autoBroadcastJoinThreshold".format
+    with setting(spark, limit(""), -1), setting(spark, limit("adaptive."), "200k"):
+        plain, fresh = changes.join(history, "id", "anti"), joins.unseen(changes, history, "id")
+        assert rows_shuffled(spark, plain.collect) > N_STORED
+        assert rows_shuffled(spark, fresh.collect) < N_STORED / 2
+        assert_rows(fresh, plain)
+        for loader in (load.append_new_results, load.load_result_files):
+            assert rows_shuffled(spark, partial(loader, spark, root, files)) < N_STORED
+
+
+def test_long_text_keys_weigh_more_than_their_number(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    short, long = ([(None,), *[("C" * length,)] * 9] for length in (100, 1000))
+    verdicts = [joins.is_small(frame(spark, "`a.b` string", rows)) for rows in (short, long, [])]
+    assert verdicts == [True, False, True]
+
+
 def test_a_fetch_finds_adopted_rows_too(spark, root, tmp_path):
     write_parquet(tmp_path / "old.parquet", PROPERTIES, [(1, "gap", 1.0), (2, "gap", 2.0)])
     ledger = Ledger(spark, root)
