@@ -9,6 +9,10 @@ The index is divided by document. Each task indexes the texts that it reads, so
 postings are ever shuffled, and the most common word is spread like any other. Spark adds up the
 corpus's statistics, weighs the queries' terms, takes the queries past all shards a bounded block at
 a time, and ranks the few documents that the shards offer.
+
+A task knows only its own best scores, and in a large corpus those are a low bar. So a large index
+is first searched in a pilot sample of its shards. The k-th score there is at most the k-th of the
+whole corpus; every task starts from it, and no result changes.
 """
 
 from __future__ import annotations
@@ -38,7 +42,7 @@ from chemledger.llm.bloom import sparse_join
 from chemledger.llm.corpus import settle
 from chemledger.llm.index_shards import Shard, kth_largest
 from chemledger.llm.words import SEPARATORS, words
-from chemledger.scaling.joins import splittable
+from chemledger.scaling.joins import join_groups, splittable
 from chemledger.session import configure
 from chemledger.sources.filesystem import FileSystem, literal_path
 from chemledger.sources.outputs import publish_folder
@@ -48,6 +52,9 @@ SHARD_POSTINGS = 1 << 20
 SHARD_DOCUMENTS = 1 << 14
 # Queries reach the tasks in blocks of about this size.
 QUERY_BLOCK_BYTES = 8 << 20
+# Shards of more terms than this get a pilot, which has one in so many of them and may get its own.
+PILOT_TERMS = 1 << 30
+PILOT_RATIO = 32
 _TERM_BYTES = 16
 _SHARDS_PER_RANKING = 1024
 # Parquet reads and writes many rows at once, and a shard is a row of some megabytes.
@@ -97,8 +104,8 @@ class SearchIndex:
         weighted = self._weighted(queries)
         (n_bytes,) = weighted.agg(F.sum("bytes")).first()
         n_blocks = math.ceil((n_bytes or 1) / QUERY_BLOCK_BYTES)
-        block = F.pmod(F.xxhash64("item_id"), F.lit(n_blocks))
-        found = [self._ranked(weighted.where(block == number), k) for number in range(n_blocks)]
+        block, pilots = F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)), self._pilots()
+        found = [self._best(weighted.where(block == n), pilots, k) for n in range(n_blocks)]
         return reduce(DataFrame.union, found)
 
     def save(self, path: str) -> None:
@@ -133,10 +140,27 @@ class SearchIndex:
             )
         )
 
-    def _ranked(self, block: DataFrame, k: int) -> DataFrame:
+    def _pilots(self) -> list[DataFrame]:
+        """Samples of the shards, each drawn from the next. A small index needs none."""
+        samples, n_terms = [self.shards], self.bm25.n_terms
+        while n_terms > PILOT_TERMS:
+            samples.insert(0, settle(samples[0].sample(1 / PILOT_RATIO, seed=len(samples))))
+            n_terms /= PILOT_RATIO
+        return samples[:-1]
+
+    def _best(self, block: DataFrame, pilots: list[DataFrame], k: int) -> DataFrame:
+        """Ranks a block of queries over all shards, from the ``bar`` that the pilots have set."""
+        queries = block.withColumn("bar", F.lit(1))
+        for pilot in pilots:
+            last = self._ranked(pilot, queries, k).where(F.col("rank") == k)
+            bars = last.selectExpr("item_id", "score AS bar")
+            queries = join_groups(block, bars, ["item_id"], "left").fillna({"bar": 1})
+        return self._ranked(self.shards, queries, k)
+
+    def _ranked(self, shards: DataFrame, block: DataFrame, k: int) -> DataFrame:
         item_type = block.schema["item_id"].dataType.simpleString()
-        doc_type = self.shards.schema["doc_ids"].dataType.elementType.simpleString()
-        offers = self.shards.drop("dfs").mapInArrow(
+        doc_type = shards.schema["doc_ids"].dataType.elementType.simpleString()
+        offers = shards.drop("dfs").mapInArrow(
             partial(_offers, block.toArrow(), k),
             f"item_id {item_type}, doc_id {doc_type}, score bigint",
         )
@@ -254,7 +278,7 @@ def _offers(queries: pa.Table, k: int, batches: Batches) -> Batches:
     lists = queries["terms"].combine_chunks()
     asked, weights = lists.flatten().field("term"), lists.flatten().field("weight").to_numpy()
     distinct, edges = asked.dictionary_encode(), lists.offsets.to_numpy()
-    best = [np.zeros(0, np.int64)] * len(queries)
+    best, bars = [np.zeros(0, np.int64)] * len(queries), queries["bar"].to_pylist()
     for batch in batches:
         for row in range(len(batch)):
             doc_ids = batch["doc_ids"][row].values
@@ -263,7 +287,7 @@ def _offers(queries: pa.Table, k: int, batches: Batches) -> Batches:
             numbers, hits = _term_numbers(distinct, batch["terms"][row].values), []
             for query, scores_so_far in enumerate(best):
                 own = edges[query] + np.flatnonzero(numbers[edges[query] : edges[query + 1]] >= 0)
-                bar = max(kth_largest(scores_so_far, k), 1)
+                bar = max(kth_largest(scores_so_far, k), bars[query])
                 docs, scores = shard.top(len(doc_ids), numbers[own], weights[own], k, bar)
                 if len(docs):
                     best[query] = np.sort(np.append(scores_so_far, scores))[-k:]

@@ -7,8 +7,10 @@ import pytest
 from chemledger.llm.decontamination import drop_contaminated
 from chemledger.llm.jaccard import similarity_groups
 from chemledger.llm.lines import dedup_lines
+from chemledger.llm.search import build_index
+from chemledger.llm.simhash import simhash_groups
 from tests.helpers import assert_rows, frame
-from tests.llm import test_jaccard, test_lines
+from tests.llm import test_jaccard, test_lines, test_search, test_simhash
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 
@@ -56,3 +58,18 @@ def test_decontamination(spark, losses):
     kept = drop_contaminated(documents(spark, rows), benchmark)
     assert_rows(kept, [row for row in rows if row[0] % 3])
     assert sum(losses) > 2
+
+
+def test_simhash_groups(spark, losses):
+    rows = [*ODD_ROWS, *((100 + i, f"{prose(i % 5, 400)} own{i}") for i in range(60))]
+    expected = [(i, leader) for i, _, leader in test_simhash.brute_force(rows)]
+    assert_rows(simhash_groups(documents(spark, rows)).drop("fingerprint"), expected)
+    assert sum(losses) > 2
+
+
+def test_ranked_search(spark, losses):
+    rows = [*ODD_ROWS, *((100 + i, prose(i, 5 + i, vocabulary=40)) for i in range(60))]
+    asked = [("a", "w1 w2 w3"), ("b", "twice ONE café"), (None, "lost")]
+    found = build_index(documents(spark, rows)).search(frame(spark, test_search.QUERIES, asked))
+    assert_rows(found, test_search.brute_force(rows, asked))
+    assert sum(losses) > 2

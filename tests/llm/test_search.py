@@ -10,7 +10,7 @@ import pytest
 from chemledger.llm import corpus, search
 from chemledger.llm.index_shards import Shard
 from chemledger.llm.search import build_index, open_index
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, rows_shuffled
 from tests.llm.corpora import ODD_ROWS, documents, id_order, prose, with_clashing_columns, words_of
 
 QUERIES = "item_id string, text string"
@@ -105,6 +105,25 @@ def test_many_shards_and_blocks_of_queries_give_the_same_ranking(spark, monkeypa
     assert_rows(found, brute_force(rows, queries, k=3, k1=12, b=75))
 
 
+def test_pilots_spare_most_offers_and_change_no_ranking(spark, monkeypatch):
+    rows = [(i, prose(i, 3 + i % 40, vocabulary=300)) for i in range(4000)]
+    rows += [*ODD_ROWS, *((9000 - i, "one of many copies") for i in range(2000))]
+    asked = [(str(i), prose(f"item {i}", 6, vocabulary=300)) for i in range(40)]
+    asked += [("tied", "copies"), ("rare", "twice"), (None, "w7"), ("none", "unknown")]
+    index = build_index(documents(spark, rows, partitions=32))
+    queries, expected = frame(spark, QUERIES, asked), brute_force(rows, asked)
+    for_weights = rows_shuffled(spark, lambda: index._weighted(queries))
+
+    def offers() -> int:
+        in_all = rows_shuffled(spark, lambda: assert_rows(index.search(queries), expected))
+        return in_all - for_weights
+
+    unaided = offers()
+    monkeypatch.setattr(search, "PILOT_RATIO", 5)
+    monkeypatch.setattr(search, "PILOT_TERMS", index.bm25.n_terms // 10)
+    assert offers() < unaided / 2
+
+
 def test_a_corpus_without_terms_answers_nothing(spark):
     queries = frame(spark, QUERIES, [("a", "word")])
     for rows in ([], [(1, None), (2, "?!")]):
