@@ -17,6 +17,7 @@ from chemledger.functions.times import seconds_between
 from chemledger.operators.polling import may_mention, terminal_responses, with_status
 from chemledger.operators.results import extract_properties
 from chemledger.operators.statistics import named
+from chemledger.scaling.groups import reduce_children
 from chemledger.scaling.joins import broadcast_if_small, matching, splittable, unseen
 from chemledger.schemas import Table
 from chemledger.session import empty_frame, materialize
@@ -117,14 +118,16 @@ def _job_states(responses: DataFrame, disorder: int) -> DataFrame:
 
 def _with_polls_before(endings: DataFrame, batch: DataFrame) -> DataFrame:
     """The state also counts a job's polls from its ending on, which are all in this very batch."""
-    return (
-        batch.selectExpr("job_id", "seq AS later")
-        .join(endings, "job_id")
-        .where("later >= seq")
-        .groupBy(*endings.columns)
-        .agg(F.expr("greatest(polls - count(DISTINCT later), 0) AS polls_before"))
-        .drop("polls")
-    )
+
+    def corrected(polls: DataFrame) -> DataFrame:
+        return (
+            polls.where("later >= seq")
+            .groupBy(*endings.columns)
+            .agg(F.expr("greatest(polls - count(DISTINCT later), 0) AS polls_before"))
+            .drop("polls")
+        )
+
+    return reduce_children(endings, batch.selectExpr("job_id", "seq AS later"), "job_id", corrected)
 
 
 def stream_screen_hits(

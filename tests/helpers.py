@@ -142,6 +142,19 @@ def assert_matches_sql(result, folder: str, statement: str) -> None:
         assert_rows(result, cursor.fetchall(), tolerance=1e-7)
 
 
+def most_rows_in_a_task(spark, job) -> int:
+    """Runs a job, and tells the most rows that any of its tasks read from shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+    stages = filter(tracker.getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    lists = (store.taskList(stage, 0, 10_000) for stage in stages)
+    metrics = (tasks.apply(n).taskMetrics() for tasks in lists for n in range(tasks.size()))
+    return max(m.get().shuffleReadMetrics().recordsRead() for m in metrics if m.isDefined())
+
+
 def rows_shuffled(spark, job) -> int:
     """Runs a job, and tells how many rows all its stages wrote to shuffles."""
     context = spark.sparkContext._jsc.sc()
