@@ -41,3 +41,8 @@ def poll_log(tmp_path) -> str:
 def test_finished_jobs(spark, poll_log, assert_in_small_tasks):
     expected = [(job, "COMPLETED", 300 + job, at(0), 3) for job in range(0, 100, 2)]
     assert_in_small_tasks(lambda: streams.stream_job_states(spark, poll_log), expected)
+
+
+def test_waiting_jobs(spark, poll_log, assert_in_small_tasks):
+    expected = [(job, 20) for job in range(1, 100, 2)]
+    assert_in_small_tasks(lambda: streams.stream_waiting_jobs(spark, poll_log), expected)
