@@ -6,30 +6,35 @@ molecule in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemledger.functions.formulas import chemical_system
 from chemledger.functions.status import is_completed, is_failure
 from chemledger.functions.text import non_empty
-from chemledger.operators.screening import completed_values, is_standard
+from chemledger.operators.screening import is_standard
 from chemledger.operators.statistics import finite_rows
 from chemledger.scaling.components import connected_components
-from chemledger.scaling.groups import by_group_size
+from chemledger.scaling.groups import by_group_size, reduce_children
 from chemledger.scaling.joins import join_groups
 from chemledger.scaling.quantiles import exact_median
 from chemledger.scaling.ranges import RANGE, Ranges
 from chemledger.session import materialize
 
 
-def _measurements(calculations: DataFrame, properties: DataFrame) -> DataFrame:
-    """The finite values of the completed calculations that name their molecule."""
-    return completed_values(calculations.where("smiles IS NOT NULL"), finite_rows(properties))
+def _measurements(
+    calculations: DataFrame, properties: DataFrame, group: list[str], summary: Column
+) -> DataFrame:
+    """The ``summary`` of the finite values for each group and completed calculation of a SMILES."""
+    done = calculations.where(is_completed()).where("smiles IS NOT NULL")
+    values = finite_rows(properties).withColumnRenamed("calculation_id", "id")
+    each = reduce_children(done, values, "id", lambda rows: rows.groupBy("id", *group).agg(summary))
+    return each.drop("id")
 
 
-def _one_value_each(measurements: DataFrame, group: list[str]) -> DataFrame:
+def _one_value_each(calculations: DataFrame, properties: DataFrame, group: list[str]) -> DataFrame:
     """Each calculation's largest ``value`` in each group."""
-    return measurements.groupBy("id", *group).agg(F.max("property_value").alias("value")).drop("id")
+    return _measurements(calculations, properties, group, F.max("property_value").alias("value"))
 
 
 def latest_molecule_properties(calculations: DataFrame, properties: DataFrame) -> DataFrame:
@@ -40,9 +45,7 @@ def latest_molecule_properties(calculations: DataFrame, properties: DataFrame) -
     group = ["smiles", "calculation_type", "property_name"]
     newest = F.max(F.struct("completion_time", "id", "property_value", "units")).alias("newest")
     return (
-        _measurements(calculations, properties)
-        .groupBy("id", *group)
-        .agg(newest)
+        _measurements(calculations, properties, group, newest)
         .groupBy(*group)
         .agg(F.max("newest").alias("newest"), F.count("*").alias("n_calculations"))
         .select(
@@ -58,7 +61,7 @@ def repeat_agreement(calculations: DataFrame, properties: DataFrame) -> DataFram
     group = ["smiles", "calculation_type", "property_name", "units"]
 
     def values_of(some: DataFrame) -> DataFrame:
-        return _one_value_each(_measurements(some, properties), group)
+        return _one_value_each(some, properties, group)
 
     def from_lists(some: DataFrame) -> DataFrame:
         lists = values_of(some).groupBy(*group).agg(F.expr("sort_array(collect_list(value)) AS v"))
@@ -87,10 +90,10 @@ def repeat_agreement(calculations: DataFrame, properties: DataFrame) -> DataFram
 def dft_md_comparison(calculations: DataFrame, properties: DataFrame) -> DataFrame:
     """Static and molecular-dynamics means side by side, where a molecule has both."""
     group, types = ["smiles", "property_name", "units"], ("dft", "md")
-    measured = _measurements(calculations.where(F.col("calculation_type").isin(*types)), properties)
+    compared = calculations.where(F.col("calculation_type").isin(*types))
     of_type = {t: F.when(F.col("calculation_type") == t, F.col("value")) for t in types}
     return (
-        _one_value_each(measured, [*group, "calculation_type"])
+        _one_value_each(compared, properties, [*group, "calculation_type"])
         .groupBy(*group)
         .agg(
             *(F.count(of_type[t]).alias(f"n_{t}") for t in types),
@@ -103,10 +106,11 @@ def dft_md_comparison(calculations: DataFrame, properties: DataFrame) -> DataFra
 def isomer_energy_ranking(calculations: DataFrame, properties: DataFrame) -> DataFrame:
     """Ranks the structures of each formula that has several by their lowest DFT total energy."""
     static = calculations.where("calculation_type = 'dft' AND formula IS NOT NULL")
+    energies, lowest = properties.where(is_standard("total_energy")), F.min("property_value")
     structures = materialize(
-        _measurements(static, properties.where(is_standard("total_energy")))
+        _measurements(static, energies, ["formula", "smiles"], lowest.alias("property_value"))
         .groupBy("formula", "smiles")
-        .agg(F.min("property_value").alias("total_energy"))
+        .agg(lowest.alias("total_energy"))
     )
     levels = structures.groupBy("formula", "total_energy").agg(F.count("*").alias("n"))
 

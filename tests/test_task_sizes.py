@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from chemledger.operators import compounds
 from chemledger.queries import streams
 from chemledger.scaling import groups, joins
-from chemledger.schemas import RESPONSES
+from chemledger.schemas import CALCULATIONS, PROPERTIES, RESPONSES
 from chemledger.session import setting
-from tests.helpers import assert_rows, at, document, most_rows_in_a_task, write_parquet
+from tests.helpers import assert_rows, at, document, frame, most_rows_in_a_task, write_parquet
 
 TASK_ROWS = 500
 
@@ -46,3 +47,16 @@ def test_finished_jobs(spark, poll_log, assert_in_small_tasks):
 def test_waiting_jobs(spark, poll_log, assert_in_small_tasks):
     expected = [(job, 20) for job in range(1, 100, 2)]
     assert_in_small_tasks(lambda: streams.stream_waiting_jobs(spark, poll_log), expected)
+
+
+@pytest.fixture
+def store(spark) -> tuple:
+    """A calculation's largest value is its id. Even ones are static, and 0 has very many rows."""
+    jobs = [(job, "C", None, "CH4", ("dft", "md")[job % 2], "COMPLETED") for job in range(200)]
+    values = [(job, "gap", job - n, "eV") for job in range(200) for n in range(20 if job else 2000)]
+    return frame(spark, CALCULATIONS, jobs), frame(spark, PROPERTIES, values)
+
+
+def test_means_by_type(store, assert_in_small_tasks):
+    expected = [("C", "gap", "eV", 100, 100, 99, 100)]
+    assert_in_small_tasks(lambda: compounds.dft_md_comparison(*store), expected)
