@@ -60,3 +60,9 @@ def store(spark) -> tuple:
 def test_means_by_type(store, assert_in_small_tasks):
     expected = [("C", "gap", "eV", 100, 100, 99, 100)]
     assert_in_small_tasks(lambda: compounds.dft_md_comparison(*store), expected)
+
+
+def test_agreement_of_repeats(store, assert_in_small_tasks):
+    ranges = {"dft": (0, 99, 198), "md": (1, 100, 199)}
+    expected = [("C", kind, "gap", "eV", 100, *values, 198) for kind, values in ranges.items()]
+    assert_in_small_tasks(lambda: compounds.repeat_agreement(*store), expected)
