@@ -66,3 +66,9 @@ def test_agreement_of_repeats(store, assert_in_small_tasks):
     ranges = {"dft": (0, 99, 198), "md": (1, 100, 199)}
     expected = [("C", kind, "gap", "eV", 100, *values, 198) for kind, values in ranges.items()]
     assert_in_small_tasks(lambda: compounds.repeat_agreement(*store), expected)
+
+
+def test_latest_values(store, assert_in_small_tasks):
+    newest = {"dft": 198, "md": 199}
+    expected = [("C", kind, "gap", job, "eV", job, None, 100) for kind, job in newest.items()]
+    assert_in_small_tasks(lambda: compounds.latest_molecule_properties(*store), expected)
