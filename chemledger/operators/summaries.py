@@ -121,10 +121,14 @@ def unit_conflicts(properties: DataFrame) -> DataFrame:
 def property_coverage(calculations: DataFrame, properties: DataFrame) -> DataFrame:
     """For every type and property, the share of completed calculations with a finite value."""
     done = calculations.where(is_completed()).selectExpr("id AS calculation_id", "calculation_type")
+
+    def by_calculation(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("calculation_id", "calculation_type", "property_name").agg(
+            F.bool_or(is_finite("property_value")).alias("has_value"), F.count("*").alias("n")
+        )
+
     delivered = (
-        properties.join(done, "calculation_id")
-        .groupBy("calculation_id", "calculation_type", "property_name")
-        .agg(F.bool_or(is_finite("property_value")).alias("has_value"), F.count("*").alias("n"))
+        groups.reduce_children(done, properties, "calculation_id", by_calculation)
         .groupBy("calculation_type", "property_name")
         .agg(F.expr("struct(count_if(has_value) AS valued, count_if(n > 1) AS repeated) AS counts"))
         .groupBy("property_name")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chemledger.operators import compounds
+from chemledger.operators import compounds, summaries
 from chemledger.queries import streams
 from chemledger.scaling import groups, joins
 from chemledger.schemas import CALCULATIONS, PROPERTIES, RESPONSES
@@ -72,3 +72,8 @@ def test_latest_values(store, assert_in_small_tasks):
     newest = {"dft": 198, "md": 199}
     expected = [("C", kind, "gap", job, "eV", job, None, 100) for kind, job in newest.items()]
     assert_in_small_tasks(lambda: compounds.latest_molecule_properties(*store), expected)
+
+
+def test_coverage(store, assert_in_small_tasks):
+    expected = [(kind, "gap", 100, 100, 100, 1) for kind in ("dft", "md")]
+    assert_in_small_tasks(lambda: summaries.property_coverage(*store), expected)
