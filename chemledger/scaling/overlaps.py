@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chemledger.scaling.joins import splittable
-from chemledger.scaling.pairs import VISITOR, Pairs, cut_tiles, run_tiles
+from chemledger.scaling.set_index import closest_in_tile
 from chemledger.session import materialize
 
 _CELLS_AT_ONCE = 1 << 21
-_PAIRS_PER_CHUNK = 256
-# A set looks under its two rarest features, then under the next four, and then under the rest.
-_PROBES = (0, 2, 6, 2**31 - 1)
+# A block has about this many features, some 25 megabytes.
+BLOCK_FEATURES = 3_000_000
+_FEATURES_WORTH_A_TASK = 300_000
+# A set looks under its two rarest features, and then under the rest.
+_PROBES = (range(2), range(2, 2**31))
 _MATCHES = "id bigint, match bigint, similarity double"
 
 
@@ -55,31 +57,37 @@ def closest_sets(queries: DataFrame, known: DataFrame, floor: float) -> DataFram
     Both sides are distinct (id, features) with sorted features, and are read several times. A query
     whose best is below ``floor`` gets no row, and of equally good sets any may be named.
 
+    Both sides are written as blocks of bounded size. Every two blocks form a tile, whose task reads
+    them and indexes the known sets by feature. So what is shuffled and written grows in step with
+    the sets, however many share a feature, and no pair of sets ever becomes a row.
+
     Features are ordered by rarity. The later the first one that two sets share, the less alike they
-    can be. So a query looks under its rare features first, and goes on to more common ones only
-    while a set that it first meets there could beat its best. The sets under one feature are cut
-    into tiles, and no pair ever becomes a row.
+    can be. So a query looks under its rare features in all tiles first, and goes on to more common
+    ones only while a set that it first meets there could beat its best.
     """
     if not 0 < floor <= 1:
         raise ValueError("The least similarity must be above 0 and at most 1")
-    twins = known.where("size(features) > 0").withColumnRenamed("id", "match")
-    equal = queries.join(twins, "features")
+    queries, known = (
+        sets.select("id", "features").where("size(features) > 0") for sets in (queries, known)
+    )
+    equal = queries.join(known.withColumnRenamed("id", "match"), "features")
     best = materialize(equal.selectExpr("id", "match", "1D AS similarity"))
-    rarity = materialize(known.select(F.explode("features").alias("feature")).groupBy(1).count())
-    postings = _rarest_first(known, rarity, floor)
-    probes = _rarest_first(queries.join(best, "id", "left_anti"), rarity, floor)
-    sets = _as_sides(known, queries)
-    for first, end in pairwise(_PROBES):
-        due = probes.where(F.col("place").between(first, end - 1)).join(best, "id", "left")
-        due = materialize(due.fillna({"similarity": 0}).where("ceiling > similarity"))
-        to_beat = due.groupBy("feature").agg(F.min("similarity").alias("similarity"))
-        rivals = postings.join(splittable(to_beat, "feature"), "feature")
-        meeting = _as_sides(rivals.where("ceiling > similarity"), due, "feature", "id")
-        tiles = cut_tiles(meeting, ["feature"], "id", among_residents=False)
-        filled = tiles.join(sets, ["id", VISITOR])
-        found = run_tiles(filled, ["feature"], "id", _best_matches, _MATCHES, _PAIRS_PER_CHUNK)
-        offers = best.union(found.where(F.col("similarity") >= floor)).groupBy("id")
-        best = offers.agg(F.max(F.struct("similarity", "match")).alias("best"))
+    unmatched = materialize(queries.join(best, "id", "left_anti"))
+    if unmatched.isEmpty():
+        return best
+    n_blocks = math.ceil(_n_features(known) / BLOCK_FEATURES)
+    if not n_blocks:
+        return best
+    blocks = _blocks(known, n_blocks, "known")
+    n_asked, cores = _n_features(unmatched), known.sparkSession.sparkContext.defaultParallelism
+    for_all_cores = min(cores / n_blocks, n_asked / _FEATURES_WORTH_A_TASK)
+    n_lots = math.ceil(max(n_asked / BLOCK_FEATURES, for_all_cores))
+    for places in _PROBES:
+        due = unmatched.join(best.drop("match"), "id", "left")
+        lots = _blocks(due.fillna({"similarity": math.nextafter(floor, 0)}), n_lots, "queries")
+        tiles = blocks.crossJoin(lots.hint("shuffle_replicate_nl"))
+        found = tiles.mapInArrow(partial(_best_matches, places), _MATCHES)
+        best = best.union(found).groupBy("id").agg(F.expr("max(struct(similarity, match)) AS best"))
         best = materialize(best.select("id", "best.match", "best.similarity"))
     return best
 
@@ -90,31 +98,23 @@ def _incidence(n: int, rows: np.ndarray, columns: np.ndarray, start: int, width:
     return table
 
 
-def _as_sides(known: DataFrame, queries: DataFrame, *columns: str) -> DataFrame:
-    residents, visitors = (rows.select(*columns or ("id", "features")) for rows in (known, queries))
-    return residents.withColumn(VISITOR, F.lit(False)).union(visitors.select("*", F.lit(True)))
+def _n_features(sets: DataFrame) -> int:
+    return sets.agg(F.sum(F.size("features"))).first()[0] or 0
 
 
-def _rarest_first(sets: DataFrame, rarity: DataFrame, floor: float) -> DataFrame:
-    """(feature, id, place, ceiling), the last being the most a set first met there can reach."""
-    sized = sets.select("id", F.size("features").alias("size"), "features")
-    features = sized.select("id", "size", F.explode("features").alias("feature"))
-    of_set = Window.partitionBy("id")
-    place = F.row_number().over(of_set.orderBy("count", "feature")) - 1
-    ceiling = (F.count("*").over(of_set) - place) / F.col("size")
-    placed = features.join(splittable(rarity, "feature"), "feature").select(
-        "feature", "id", place.alias("place"), ceiling.alias("ceiling")
-    )
-    return materialize(placed.where(F.col("ceiling") >= floor))
-
-
-def _best_matches(chunks: Iterator[Pairs]) -> Iterator[dict]:
-    """Small tiles are compared as one, which only shows a query more sets than it asked for."""
-    for chunk in chunks:
-        known, queries = chunk.residents_and_visitors()
-        if len(known) and len(queries):
-            shared = overlaps(queries["features"], known["features"])
-            either = np.add.outer(set_sizes(queries["features"]), set_sizes(known["features"]))
-            alike = shared / (either - shared)
-            match = known["id"].take(alike.argmax(1))
-            yield {"id": queries["id"], "match": match, "similarity": alike.max(1)}
+def _blocks(sets: DataFrame, n_blocks: int, name: str) -> DataFrame:
+    """One row, in a partition of its own, for each block of the sets."""
+    dealt = sets.withColumn("block", F.pmod(F.hash("id"), F.lit(n_blocks)))
+    blocks = dealt.repartitionById(n_blocks, "block").groupBy("block")
+    return materialize(blocks.agg(F.collect_list(F.struct(*sets.columns)).alias(name)).select(name))
+
+
+def _best_matches(places: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tiles in batches:
+        for block, lot in zip(tiles["known"], tiles["queries"]):
+            known_ids, sets = block.values.flatten()
+            ids, queries, to_beat = lot.values.flatten()
+            match, alike = closest_in_tile(queries, sets, to_beat.to_numpy(), places)
+            better = match >= 0
+            found = [ids.filter(better), known_ids.take(match[better]), pa.array(alike[better])]
+            yield pa.record_batch(found, names=["id", "match", "similarity"])

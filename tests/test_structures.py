@@ -15,12 +15,21 @@ from chemledger.chemistry.toolkit import with_graphs
 from chemledger.operators.molecules import listed_molecules
 from chemledger.plans.publish import export_structures, read_structures
 from chemledger.queries import chemistry
-from chemledger.scaling import pairs
+from chemledger.scaling import overlaps, pairs
 from chemledger.scaling.overlaps import closest_sets
 from chemledger.schemas import ATOMS, CALCULATIONS, PROPERTIES, RECEIPTS, RESPONSES, SMILES_LINES
 from chemledger.session import setting
 from chemledger.sources.tables import read_tables
-from tests.helpers import NAN, assert_rows, at, data_dir, document, frame, written_files
+from tests.helpers import (
+    NAN,
+    assert_rows,
+    at,
+    data_dir,
+    document,
+    frame,
+    rows_shuffled,
+    written_files,
+)
 
 
 def molecules(spark, *smiles):
@@ -78,6 +87,7 @@ def test_closest_structures_by_hand(spark):
 
 def test_the_closest_set_is_exact_when_common_features_are_tiled(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 16)
+    monkeypatch.setattr(overlaps, "BLOCK_FEATURES", 400)
     draw = random.Random(0)
     known, asked = (
         list({frozenset(draw.choices(range(30), k=draw.randrange(25))) for _ in range(200)})
@@ -92,6 +102,35 @@ def test_the_closest_set_is_exact_when_common_features_are_tiled(spark, monkeypa
         closest_sets(found, found, floor=0)
 
 
+def random_sides(spark, n_features: int, sizes: range) -> tuple[list, list[float]]:
+    """Queries and known sets, and the best similarity of each query."""
+    draw = random.Random(1)
+    asked, known = (
+        list({frozenset(draw.sample(range(n_features), draw.choice(sizes))) for _ in range(300)})
+        for _ in range(2)
+    )
+    schema = "id bigint, features array<bigint>"
+    sides = [frame(spark, schema, list(enumerate(map(sorted, sets)))) for sets in (asked, known)]
+    return sides, [max(tanimoto(own, other) for other in known) for own in asked]
+
+
+def test_a_set_is_not_shuffled_once_for_each_of_its_features(spark, no_broadcasts):
+    sides, best = random_sides(spark, 600, range(60, 90))
+
+    def search() -> None:
+        assert_rows(closest_sets(*sides, floor=0.05).select("id", "similarity"), enumerate(best))
+
+    assert rows_shuffled(spark, search) < 15 * 600
+
+
+def test_the_closest_set_is_exact_across_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "BLOCK_FEATURES", 700)
+    sides, best = random_sides(spark, 30, range(20))
+    found = closest_sets(*sides, floor=0.5).select("id", "similarity")
+    assert 0.5 in best
+    assert_rows(found, [(i, value) for i, value in enumerate(best) if value >= 0.5])
+
+
 def test_a_padded_smiles_is_screened_and_returned_as_it_is_stored(spark):
     found = count_matches(molecules(spark, " CC#N", "CC#N\n", "CC #N"), ["C#N"])
     assert_rows(found, [("C#N", " CC#N", 1), ("C#N", "CC#N\n", 1)])
