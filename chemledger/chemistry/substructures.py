@@ -2,15 +2,20 @@
 
 A pattern is laid on a molecule atom by atom: every partial match grows by the neighbours that fit
 the pattern's next atom. That is an expression on the molecule's own row, so it needs no shuffle.
+It is tried only where the text spells enough of the pattern's atoms and bonds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from chemledger.chemistry.graphs import AROMATIC
 from chemledger.chemistry.toolkit import for_each_smiles, with_graphs
 from chemledger.functions.evaluation import with_once
 from chemledger.functions.status import is_completed
@@ -18,6 +23,10 @@ from chemledger.operators.screening import is_standard
 from chemledger.scaling.joins import splittable
 from chemledger.session import materialize, small_frame
 
+_MARKS = {2: "=", 3: "#", 4: "$"}
+# A link is one number for a bond: this times the atom that it leads to, plus twice its order.
+_LINKS_PER_ATOM = 16
+
 
 def count_matches(molecules: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """(pattern, smiles, n_matches) for the distinct sound SMILES that contain a pattern.
@@ -26,8 +35,14 @@ def count_matches(molecules: DataFrame, patterns: Sequence[str]) -> DataFrame:
     agree, aromatic being an order of its own; charges, isotopes, stereo marks and further bonds
     do not matter. Matches are counted as distinct sets of atoms, so a benzene ring is one.
     """
-    plans = F.array(*_plans(molecules.sparkSession, patterns))
-    tried = for_each_smiles(molecules, _adjacency).select("*", F.inline(plans))
+    graphs = _graphs(molecules.sparkSession, patterns)
+    plans, possible = F.array(*map(_plan, graphs)), F.array(*map(_may_contain, graphs))
+    tried = (
+        for_each_smiles(molecules.where(F.array_contains(possible, True)), _adjacency)
+        .select("*", F.posexplode(possible).alias("number", "possible"))
+        .where("possible")
+        .select("smiles", "atoms", F.inline(F.array(plans[F.col("number")])))
+    )
     atom_sets = F.array_distinct(F.transform(_matches(), lambda match: F.sort_array(match)))
     counted = with_once(tried, "n_matches", F.size(atom_sets).cast("bigint"))
     return counted.where("n_matches > 0").select("pattern", "smiles", "n_matches")
@@ -54,9 +69,31 @@ def calculated_molecules(calculations: DataFrame, properties: DataFrame) -> Data
     )
 
 
+def _may_contain(graph: Row) -> Column:
+    """A cheap test that is true for every ``smiles`` with the pattern in it.
+
+    All atoms but hydrogen are spelt out, those on an aromatic bond in lower case, and every
+    multiple bond has a mark of its own.
+    """
+    symbols = {atom.atom_idx: atom.symbol.lower() for atom in graph.atoms if atom.symbol != "H"}
+    bonds = [bond for bond in graph.bonds if bond.atom_a in symbols and bond.atom_b in symbols]
+    aromatic = {end for b in bonds if b.order == AROMATIC for end in (b.atom_a, b.atom_b)}
+    marks = [_MARKS[bond.order] for bond in bonds if bond.order in _MARKS]
+
+    def spells(text: Column, parts: Iterable[str]) -> list[Column]:
+        return [
+            F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part))) >= n * len(part)
+            for part, n in Counter(parts).items()
+        ]
+
+    as_written = spells(F.col("smiles"), marks + [symbols[atom] for atom in aromatic])
+    return reduce(and_, as_written + spells(F.lower("smiles"), symbols.values()))
+
+
 def _adjacency(atoms: DataFrame) -> DataFrame:
-    """Each sound molecule's ``atoms`` by index, with their neighbours and bond orders."""
-    atom = F.expr("struct(atom_idx, symbol, bonds.to AS neighbours, bonds.order AS orders)")
+    """Each sound molecule's ``atoms`` by index, with their bonds as ``links``."""
+    links = f"transform(bonds, bond -> bond.to * {_LINKS_PER_ATOM} + int(2 * bond.order))"
+    atom = F.expr(f"struct(atom_idx, symbol, {links} AS links)")
     sound = atoms.where("fault IS NULL").groupBy("mol_id")
     return sound.agg(F.sort_array(F.collect_list(atom)).alias("atoms"))
 
@@ -66,14 +103,24 @@ def _matches() -> Column:
     atoms = F.col("atoms")
 
     def grown(match: Column, step: Column) -> Column:
-        def fits(candidate: Column) -> Column:
-            atom = atoms[candidate]
-            order_to = F.map_from_arrays(atom.neighbours, atom.orders)
-            bonded = F.forall(step.bonds, lambda bond: order_to[match[bond.to]] == bond.order)
-            return (atom.symbol == step.symbol) & ~F.array_contains(match, candidate) & bonded
+        def end_of(link: Column) -> Column:
+            return (link / _LINKS_PER_ATOM).cast("int")
+
+        def fits(link: Column) -> Column:
+            atom = atoms[end_of(link)]
+
+            def closed(ring: Column) -> Column:
+                return F.array_contains(atom.links, match[ring.to] * _LINKS_PER_ATOM + ring.order)
+
+            return (
+                (link % _LINKS_PER_ATOM == step.bond.order)
+                & (atom.symbol == step.symbol)
+                & ~F.array_contains(match, end_of(link))
+                & F.forall(step.rings, closed)
+            )
 
-        candidates = F.filter(atoms[match[step.bonds[0].to]].neighbours, fits)
-        return F.transform(candidates, lambda candidate: F.array_append(match, candidate))
+        links = F.filter(atoms[match[step.bond.to]].links, fits)
+        return F.transform(links, lambda link: F.concat(match, F.array(end_of(link))))
 
     seeds = F.filter(atoms, lambda atom: atom.symbol == F.col("first_symbol"))
     return F.aggregate(
@@ -83,34 +130,38 @@ def _matches() -> Column:
     )
 
 
-def _plans(spark: SparkSession, patterns: Sequence[str]) -> list[Column]:
+def _graphs(spark: SparkSession, patterns: Sequence[str]) -> list[Row]:
     if not patterns:
         raise ValueError("A screen needs at least one pattern")
     given = small_frame(spark, [(pattern,) for pattern in set(patterns)], "smiles string")
-    return [_plan(graph) for graph in with_graphs(given).collect()]
+    return with_graphs(given).collect()
 
 
 def _plan(graph: Row) -> Column:
-    """A pattern's atoms in an order in which each has ``bonds`` to earlier ones."""
+    """A pattern's atoms in an order in which each has a ``bond`` to an earlier one.
+
+    Further bonds to earlier atoms close ``rings``. Carbon comes last, as it fits in most places.
+    """
     symbols = {atom.atom_idx: atom.symbol for atom in graph.atoms or [] if atom.symbol != "H"}
     if not symbols:
         raise ValueError(f"{graph.smiles} is no pattern: {graph.reject_reason or 'no heavy atom'}")
     orders = {frozenset((bond.atom_a, bond.atom_b)): bond.order for bond in graph.bonds}
-    placed, steps = [min(symbols)], []
+    in_turn = sorted(symbols, key=lambda atom: symbols[atom] == "C")
+    placed, steps = in_turn[:1], []
 
     def bonds_back(atom: int) -> list[Column]:
         found = enumerate(orders.get(frozenset((atom, other))) for other in placed)
-        return [_constant(to=place, order=order) for place, order in found if order]
+        return [_constant(to=place, order=int(2 * order)) for place, order in found if order]
 
     while len(placed) < len(symbols):
-        atom = next((atom for atom in symbols if atom not in placed and bonds_back(atom)), None)
+        atom = next((atom for atom in in_turn if atom not in placed and bonds_back(atom)), None)
         if atom is None:
             raise ValueError(f"{graph.smiles} is no pattern: it falls into several parts")
-        steps.append(_constant(symbol=symbols[atom], bonds=F.array(*bonds_back(atom))))
+        bond, *rings = bonds_back(atom)
+        steps.append(_constant(symbol=symbols[atom], bond=bond, rings=F.array(*rings)))
         placed.append(atom)
-    typed = F.array(*steps).cast(
-        "array<struct<symbol string, bonds array<struct<to int, order double>>>>"
-    )
+    back = "struct<to int, order int>"
+    typed = F.array(*steps).cast(f"array<struct<symbol string, bond {back}, rings array<{back}>>>")
     return _constant(pattern=graph.smiles, first_symbol=symbols[placed[0]], steps=typed)
 
 

@@ -10,20 +10,23 @@ from pyspark.sql import functions as F
 from chemledger.chemistry.graphs import gather_molecules, parse_atoms
 from chemledger.functions.smiles import reject_reason
 from chemledger.functions.text import stripped
-from chemledger.scaling.groups import spread_by
+from chemledger.scaling import groups
 from chemledger.scaling.joins import join_groups
-from chemledger.session import materialize
+from chemledger.session import materialize, shuffle_partitions
 
 
 def for_each_smiles(rows: DataFrame, gather: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each distinct ``smiles`` with the one row that ``gather`` makes of its ``parse_atoms``.
 
     Outer white space is ignored, and kept in the result. Spark would estimate these rows from the
-    size of their text, so broadcasts are ruled out.
+    size of their text, so broadcasts are ruled out. The parser sorts a row for nearly every
+    character many times over, so more text gets more tasks and the sorts stay in memory.
     """
     distinct = rows.select("smiles").distinct()
     numbered = materialize(distinct.withColumn("mol_id", F.monotonically_increasing_id()))
-    bare = spread_by(numbered, "mol_id").withColumn("smiles", stripped("smiles"))
+    n_characters = numbered.agg(F.sum(F.length("smiles"))).first()[0] or 0
+    n_tasks = max(n_characters // groups.TASK_ROWS, shuffle_partitions(rows.sparkSession))
+    bare = numbered.repartition(n_tasks, "mol_id").withColumn("smiles", stripped("smiles"))
     gathered = gather(parse_atoms(bare))
     return numbered.join(gathered.hint("merge"), "mol_id").drop("mol_id").hint("merge")
 

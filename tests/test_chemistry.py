@@ -7,6 +7,7 @@ from itertools import permutations
 
 import pytest
 
+from chemledger.chemistry import substructures
 from chemledger.chemistry.audits import formula_mismatches
 from chemledger.chemistry.elements import SYMBOLS
 from chemledger.chemistry.substructures import count_matches, substructure_screen
@@ -146,6 +147,27 @@ def test_groups_by_hand(spark):
             count_matches(store[0], [wrong])
 
 
+def test_only_molecules_that_spell_a_patterns_parts_are_searched(spark, monkeypatch):
+    expected = [
+        ("C#N", "N#[13C]C", 1),
+        ("C=C", "C=1CC1", 1),
+        ("c1cc[se]c1", "[se]1cccc1C", 1),
+        ("CCl", "Clc1ccccc1", 1),
+        ("C*", "*CC*", 2),
+    ]
+    spelt, others = [(row[1],) for row in expected] + [("C#CN",)], [("CCN",), ("C1CC[Se]C1",)]
+    parse, parsed = substructures.for_each_smiles, []
+
+    def noting(rows, gather):
+        parsed.extend(rows.collect())
+        return parse(rows, gather)
+
+    monkeypatch.setattr(substructures, "for_each_smiles", noting)
+    molecules = frame(spark, "smiles string", spelt + others)
+    assert_rows(count_matches(molecules, [row[0] for row in expected]), expected)
+    assert_rows(parsed, spelt)
+
+
 def random_skeleton(chance: random.Random) -> list[set]:
     links = [set() for _ in range(chance.randrange(4, 16))]
     tree = [(atom, chance.randrange(max(0, atom - 3), atom)) for atom in range(1, len(links))]
