@@ -15,7 +15,7 @@ from chemledger.functions.text import non_empty
 from chemledger.operators.screening import is_standard
 from chemledger.operators.statistics import finite_rows
 from chemledger.scaling.components import connected_components
-from chemledger.scaling.groups import by_group_size, reduce_children
+from chemledger.scaling.groups import by_group_size, gather_groups, reduce_children
 from chemledger.scaling.joins import join_groups
 from chemledger.scaling.quantiles import exact_median
 from chemledger.scaling.ranges import RANGE, Ranges
@@ -64,7 +64,8 @@ def repeat_agreement(calculations: DataFrame, properties: DataFrame) -> DataFram
         return _one_value_each(some, properties, group)
 
     def from_lists(some: DataFrame) -> DataFrame:
-        lists = values_of(some).groupBy(*group).agg(F.expr("sort_array(collect_list(value)) AS v"))
+        values = gather_groups(values_of(some), group, sized_like=properties)
+        lists = values.groupBy(*group).agg(F.expr("sort_array(collect_list(value)) AS v"))
         return lists.selectExpr(
             *group,
             "bigint(size(v)) AS n",

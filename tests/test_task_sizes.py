@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pytest
 
 from chemledger.operators import compounds, summaries
@@ -77,3 +79,31 @@ def test_latest_values(store, assert_in_small_tasks):
 def test_coverage(store, assert_in_small_tasks):
     expected = [(kind, "gap", 100, 100, 100, 1) for kind in ("dft", "md")]
     assert_in_small_tasks(lambda: summaries.property_coverage(*store), expected)
+
+
+MOLECULES = ["C" * length for length in range(1, 201)]
+NAMES = [f"level_{n}" for n in range(40)]
+
+
+@pytest.fixture
+def wide_store(spark) -> Iterator[tuple]:
+    """Each of many molecules is calculated twice, and water 2,001 times. A value is its job's id.
+
+    Partitions are not coalesced, as those of a large table would not be.
+    """
+    twice, water = range(2 * len(MOLECULES)), range(1000, 3001)
+    smiles = [(job, MOLECULES[job // 2]) for job in twice] + [(job, "O") for job in water]
+    jobs = [(job, text, None, None, "dft", "COMPLETED") for job, text in smiles]
+    values = [(job, name, job, "eV") for job in twice for name in NAMES]
+    values += [(job, "gap", job, "eV") for job in water]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield frame(spark, CALCULATIONS, jobs), frame(spark, PROPERTIES, values)
+
+
+def test_agreement_of_many_molecules(wide_store, assert_in_small_tasks):
+    expected = [("O", "dft", "gap", "eV", 2001, 1000, 2000, 3000, 2000)] + [
+        (smiles, "dft", name, "eV", 2, 2 * n, 2 * n + 0.5, 2 * n + 1, 1)
+        for n, smiles in enumerate(MOLECULES)
+        for name in NAMES
+    ]
+    assert_in_small_tasks(lambda: compounds.repeat_agreement(*wide_store), expected)
