@@ -6,6 +6,8 @@ molecule in one place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,11 +24,15 @@ from chemledger.scaling.ranges import RANGE, Ranges
 from chemledger.session import materialize
 
 
+def _completed(calculations: DataFrame) -> DataFrame:
+    return calculations.where(is_completed()).where("smiles IS NOT NULL")
+
+
 def _measurements(
     calculations: DataFrame, properties: DataFrame, group: list[str], summary: Column
 ) -> DataFrame:
     """The ``summary`` of the finite values for each group and completed calculation of a SMILES."""
-    done = calculations.where(is_completed()).where("smiles IS NOT NULL")
+    done = _completed(calculations)
     values = finite_rows(properties).withColumnRenamed("calculation_id", "id")
     each = reduce_children(done, values, "id", lambda rows: rows.groupBy("id", *group).agg(summary))
     return each.drop("id")
@@ -37,6 +43,29 @@ def _one_value_each(calculations: DataFrame, properties: DataFrame, group: list[
     return _measurements(calculations, properties, group, F.max("property_value").alias("value"))
 
 
+def _by_molecule(
+    calculations: DataFrame,
+    properties: DataFrame,
+    measure: Callable[[DataFrame], DataFrame],
+    group: list[str],
+    *summaries: Column,
+) -> DataFrame:
+    """Summarizes by group the rows, one a calculation at most, that ``measure`` gives each group.
+
+    More properties get more tasks. A molecule with too many calculations for one task is reduced
+    where its rows lie, which leaves only a row for each of its groups and each task to shuffle.
+    """
+
+    def gathered(some: DataFrame) -> DataFrame:
+        rows = gather_groups(measure(some), group, sized_like=properties)
+        return rows.groupBy(*group).agg(*summaries)
+
+    def scattered(some: DataFrame) -> DataFrame:
+        return measure(some).groupBy(*group).agg(*summaries)
+
+    return by_group_size(_completed(calculations), ["smiles"], small=gathered, large=scattered)
+
+
 def latest_molecule_properties(calculations: DataFrame, properties: DataFrame) -> DataFrame:
     """Each molecule's newest finite value of each property, by calculation type.
 
@@ -44,15 +73,18 @@ def latest_molecule_properties(calculations: DataFrame, properties: DataFrame) -
     """
     group = ["smiles", "calculation_type", "property_name"]
     newest = F.max(F.struct("completion_time", "id", "property_value", "units")).alias("newest")
-    return (
-        _measurements(calculations, properties, group, newest)
-        .groupBy(*group)
-        .agg(F.max("newest").alias("newest"), F.count("*").alias("n_calculations"))
-        .select(
-            *group,
-            *(f"newest.{name}" for name in ("property_value", "units", "id", "completion_time")),
-            "n_calculations",
-        )
+    latest = _by_molecule(
+        calculations.select("id", "smiles", "calculation_type", "status", "completion_time"),
+        properties,
+        lambda some: _measurements(some, properties, group, newest),
+        group,
+        F.max("newest").alias("newest"),
+        F.count("*").alias("n_calculations"),
+    )
+    return latest.select(
+        *group,
+        *(f"newest.{name}" for name in ("property_value", "units", "id", "completion_time")),
+        "n_calculations",
     )
 
 
@@ -93,25 +125,28 @@ def dft_md_comparison(calculations: DataFrame, properties: DataFrame) -> DataFra
     group, types = ["smiles", "property_name", "units"], ("dft", "md")
     compared = calculations.where(F.col("calculation_type").isin(*types))
     of_type = {t: F.when(F.col("calculation_type") == t, F.col("value")) for t in types}
-    return (
-        _one_value_each(compared, properties, [*group, "calculation_type"])
-        .groupBy(*group)
-        .agg(
-            *(F.count(of_type[t]).alias(f"n_{t}") for t in types),
-            *(F.avg(of_type[t]).alias(f"{t}_mean") for t in types),
-        )
-        .where("n_dft > 0 AND n_md > 0")
+    means = _by_molecule(
+        compared,
+        properties,
+        lambda some: _one_value_each(some, properties, [*group, "calculation_type"]),
+        group,
+        *(F.count(of_type[t]).alias(f"n_{t}") for t in types),
+        *(F.avg(of_type[t]).alias(f"{t}_mean") for t in types),
     )
+    return means.where("n_dft > 0 AND n_md > 0")
 
 
 def isomer_energy_ranking(calculations: DataFrame, properties: DataFrame) -> DataFrame:
     """Ranks the structures of each formula that has several by their lowest DFT total energy."""
     static = calculations.where("calculation_type = 'dft' AND formula IS NOT NULL")
     energies, lowest = properties.where(is_standard("total_energy")), F.min("property_value")
+    group = ["formula", "smiles"]
+
+    def energies_of(some: DataFrame) -> DataFrame:
+        return _measurements(some, energies, group, lowest.alias("property_value"))
+
     structures = materialize(
-        _measurements(static, energies, ["formula", "smiles"], lowest.alias("property_value"))
-        .groupBy("formula", "smiles")
-        .agg(lowest.alias("total_energy"))
+        _by_molecule(static, energies, energies_of, group, lowest.alias("total_energy"))
     )
     levels = structures.groupBy("formula", "total_energy").agg(F.count("*").alias("n"))
 

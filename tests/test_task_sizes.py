@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import functions as F
 
 from chemledger.operators import compounds, summaries
 from chemledger.queries import streams
@@ -107,3 +108,23 @@ def test_agreement_of_many_molecules(wide_store, assert_in_small_tasks):
         for name in NAMES
     ]
     assert_in_small_tasks(lambda: compounds.repeat_agreement(*wide_store), expected)
+
+
+def test_latest_values_of_many_molecules(wide_store, assert_in_small_tasks):
+    expected = [("O", "dft", "gap", 3000, "eV", 3000, None, 2001)] + [
+        (smiles, "dft", name, 2 * n + 1, "eV", 2 * n + 1, None, 2)
+        for n, smiles in enumerate(MOLECULES)
+        for name in NAMES
+    ]
+    assert_in_small_tasks(lambda: compounds.latest_molecule_properties(*wide_store), expected)
+
+
+def test_means_of_many_molecules(wide_store, assert_in_small_tasks):
+    jobs, values = wide_store
+    jobs = jobs.withColumn("calculation_type", F.expr("if(id % 2 = 0, 'dft', 'md')"))
+    expected = [("O", "gap", "eV", 1001, 1000, 2000, 2000)] + [
+        (smiles, name, "eV", 1, 1, 2 * n, 2 * n + 1)
+        for n, smiles in enumerate(MOLECULES)
+        for name in NAMES
+    ]
+    assert_in_small_tasks(lambda: compounds.dft_md_comparison(jobs, values), expected)
